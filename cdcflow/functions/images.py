@@ -11,24 +11,24 @@ from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from cdcflow.functions.counts import list_total
 from cdcflow.functions.json_text import parse_object
-from cdcflow.specs import Field, Number, Records
+from cdcflow.specs import Field, Number, Records, schema_of
 
 _INTEGER = r"\A-?[0-9]+\z"
 
 
 def typed_schema(fields: tuple[Field, ...]) -> StructType:
-    """The schema of an image in which each attribute has the tag it should have."""
+    """The schema of an image. A scalar is a map from its tag to its text, which parses faster than a struct."""
 
-    def wrapper(field: Field) -> StructField:
+    def wrapper(field: Field) -> DataType:
         if isinstance(field, Records):
-            return StructField("L", ArrayType(StructType([StructField("M", typed_schema(field.fields))])))
-        return StructField("N" if isinstance(field, Number) else "S", StringType())
+            return schema_of(L=ArrayType(schema_of(M=typed_schema(field.fields))))
+        return MapType(StringType(), StringType())
 
-    return StructType([StructField(field.attribute, StructType([wrapper(field)])) for field in fields])
+    return schema_of(**{field.attribute: wrapper(field) for field in fields})
 
 
 def parse_image(text: Column, fields: tuple[Field, ...]) -> Column:
@@ -64,16 +64,21 @@ def unwrap_record(record: Column, fields: tuple[Field, ...]) -> Column:
     return F.struct(*[_unwrap(record, field).alias(field.column) for field in fields])
 
 
-def faulty_attribute(record: Column, fields: tuple[Field, ...], prefix: str = "") -> Column:
-    """The path of an attribute that a parsed image lacks or has wrong; null if it is well-formed."""
+def decode_image(text: Column, fields: tuple[Field, ...]) -> Column:
+    """Image text as a plain struct, null in each faulty attribute; null as a whole unless it is a JSON object."""
+    return parse_object(text, typed_schema(fields), lambda image: unwrap_record(image, fields))
+
+
+def faulty_attribute(item: Column, fields: tuple[Field, ...], prefix: str = "") -> Column:
+    """The path of an attribute that a decoded image lacked or had wrong; null if it was well-formed."""
 
     def fault(field: Field) -> Column:
-        path = prefix + field.attribute
+        path, value = prefix + field.attribute, item[field.column]
+        missing = F.when(value.isNull(), path)
         if not isinstance(field, Records):
-            return F.when(_unwrap(record, field).isNull(), path)
-        elements = record[field.attribute]["L"]
-        inner = F.transform(elements, lambda element: faulty_attribute(element["M"], field.fields, f"{path}[]."))
-        return F.when(elements.isNull(), path).otherwise(F.array_min(inner))
+            return missing
+        inner = F.transform(value, lambda element: faulty_attribute(element, field.fields, f"{path}[]."))
+        return missing.otherwise(F.array_min(inner))
 
     return F.coalesce(*[fault(field) for field in fields])
 

@@ -16,33 +16,37 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType, Va
 
 from cdcflow.specs import Field, Number, Records, TableSpec
 
+Conversion = Callable[[Column], Column]
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 _ANY_OBJECT = StructType([StructField("_", StringType())])
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, evaluating ``value`` once however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
-def _parse_enclosed(text: Column, schema: StructType, accept: Callable[[Column], Column]) -> Column:
+def _parse_enclosed(text: Column, schema: StructType, accept: Conversion, convert: Conversion) -> Column:
     enclosing = StructType([StructField("values", ArrayType(schema)), StructField("error", StringType())])
     parsed = F.from_json(F.concat(F.lit('{"values":['), text, F.lit(",null]}")), enclosing, _STRICT)
-    return let(parsed, lambda p: F.when((F.array_size(p["values"]) == 2) & accept(p["error"]), p["values"][0]))
+
+    def result(document: Column) -> Column:
+        values = document["values"]
+        is_one_object = (F.array_size(values) == 2) & accept(document["error"])
+        return F.when(is_one_object, F.when(values[0].isNotNull(), convert(values[0])))
+
+    # As the only element of a list, the text is parsed once however often the result is used.
+    return F.transform(F.array(parsed), result)[0]
 
 
 def is_json_object(text: Column) -> Column:
     """Whether the text is exactly one JSON object. Never null."""
-    return _parse_enclosed(text, _ANY_OBJECT, F.isnull).isNotNull()
+    return _parse_enclosed(text, _ANY_OBJECT, F.isnull, F.isnotnull).isNotNull()
 
 
-def parse_object(text: Column, schema: StructType) -> Column:
-    """The text as a struct, or null unless it is exactly one JSON object.
+def parse_object(text: Column, schema: StructType, convert: Conversion = lambda record: record) -> Column:
+    """The text as a struct, passed through ``convert``; null unless it is exactly one JSON object.
 
-    Attributes that are missing or don't fit the schema are null. Only then is the text read a second
-    time, to tell a misfit from a syntax error.
+    Attributes that are missing or don't fit the schema are null. Only on a misfit is the text read a
+    second time, to tell that from a syntax error.
     """
-    return _parse_enclosed(text, schema, lambda error: error.isNull() | is_json_object(text))
+    return _parse_enclosed(text, schema, lambda error: error.isNull() | is_json_object(text), convert)
 
 
 def _variant_leaves(fields: tuple[Field, ...]) -> StructType:
@@ -69,8 +73,7 @@ def parse_plain_item(column: str, spec: TableSpec) -> Column:
     No value is converted: a number where text belongs, or a number that is quoted, fractional or
     beyond 32 bits, becomes null, and the rest of the item is kept.
     """
-    parsed = parse_object(F.col(column), _variant_leaves(spec.fields))
-    return let(parsed, lambda record: F.when(record.isNotNull(), _exactly_typed(record, spec.fields)))
+    return parse_object(F.col(column), _variant_leaves(spec.fields), lambda record: _exactly_typed(record, spec.fields))
 
 
 def with_attribute_names(item: Column, spec: TableSpec) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cdcflow.functions.identity import source_table_name
-from cdcflow.functions.images import faulty_attribute, parse_image, unwrap_record
+from cdcflow.functions.images import decode_image, faulty_attribute
 from cdcflow.operators.keyed import first_by_key
 from cdcflow.operators.reshape import with_pinned
 from cdcflow.specs import TableSpec
@@ -24,6 +24,9 @@ from cdcflow.specs import TableSpec
 WRITE_EVENTS = ("INSERT", "MODIFY")
 DELETE_EVENT = "REMOVE"
 
+# Records arrive in this order: by delivery, and within a delivery that is a batch by their place in it.
+ARRIVAL_ORDER = ("arrival_no", "record_pos")
+
 
 def is_write_event() -> Column:
     return F.col("event_name").isin(*WRITE_EVENTS)
@@ -41,6 +44,11 @@ def with_source_table(records: DataFrame) -> DataFrame:
     return records if "source_table" in records.columns else records.withColumn("source_table", source_table_name("source_arn"))
 
 
+def with_record_pos(records: DataFrame) -> DataFrame:
+    """A record that was delivered on its own has position 0."""
+    return records if "record_pos" in records.columns else records.withColumn("record_pos", F.lit(0))
+
+
 def filter_changes(records: DataFrame, events: Sequence[str] = WRITE_EVENTS) -> DataFrame:
     """Keep the records with one of these event names."""
     return records.where(F.col("event_name").isin(*events))
@@ -53,13 +61,12 @@ def route_by_table(records: DataFrame, specs: Sequence[TableSpec]) -> dict[str,
 
 
 @cache
-def _decoding(spec: TableSpec) -> tuple[Column, Column, Column]:
-    """Expressions to parse a table's images, to find a parsed image's fault, and to unwrap it."""
-    parsed = F.col(f"_parsed_{spec.name}")
+def _decoding(spec: TableSpec) -> tuple[Column, Column]:
+    """Expressions to decode a table's images into the column named after it, and to find a fault there."""
+    item = F.col(spec.name)
     return (
-        F.when(is_write_event() & is_from(spec), parse_image(F.col("new_image"), spec.fields)),
-        F.when(parsed.isNotNull(), faulty_attribute(parsed, spec.fields)),
-        F.when(parsed.isNotNull(), unwrap_record(parsed, spec.fields)),
+        F.when(is_write_event() & is_from(spec), decode_image(F.col("new_image"), spec.fields)),
+        F.when(item.isNotNull(), faulty_attribute(item, spec.fields)),
     )
 
 
@@ -70,20 +77,20 @@ def decode_records(records: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     the record is a write of that table. An INSERT or MODIFY that can't be processed gets a ``fault``:
     ``bad_source``, ``no_image``, ``bad_json`` or ``bad_attribute``, the last with an ``attribute_path``.
     """
-    parsed_names = [f"_parsed_{spec.name}" for spec in specs]
-    parsers, checks, items = zip(*map(_decoding, specs), strict=True)
-    parsed = with_pinned(with_source_table(records), **dict(zip(parsed_names, parsers, strict=True)))
-    checked = with_pinned(parsed, attribute_path=F.coalesce(*checks))
+    names = [spec.name for spec in specs]
+    items, checks = zip(*map(_decoding, specs), strict=True)
+    decoded = with_pinned(with_record_pos(with_source_table(records)), **dict(zip(names, items, strict=True)))
+    checked = with_pinned(decoded, attribute_path=F.coalesce(*checks))
     is_sound = F.col("attribute_path").isNull()
     fault = (
         F.when(F.col("source_table").isNull(), "bad_source")
         .when(~F.col("source_table").isin([spec.source_name for spec in specs]), None)
         .when(F.col("new_image").isNull(), "no_image")
-        .when(reduce(and_, map(F.isnull, parsed_names)), "bad_json")
+        .when(reduce(and_, map(F.isnull, names)), "bad_json")
         .when(~is_sound, "bad_attribute")
     )
-    decoded = {spec.name: F.when(is_sound, item) for spec, item in zip(specs, items, strict=True)}
-    return checked.withColumns({"fault": F.when(is_write_event(), fault)} | decoded).drop(*parsed_names)
+    sound_items = {name: F.when(is_sound, F.col(name)) for name in names}
+    return checked.withColumn("fault", F.when(is_write_event(), fault)).withColumns(sound_items)
 
 
 def fail_on_faults(decoded: DataFrame) -> DataFrame:
@@ -129,7 +136,7 @@ def writes(records: DataFrame, spec: TableSpec) -> DataFrame:
 
 def first_deliveries(records: DataFrame) -> DataFrame:
     """Drop redeliveries: of the records with equal source table and ``seq``, keep the first to arrive."""
-    return first_by_key(records, ["source_table", "seq"], ["arrival_no"])
+    return first_by_key(with_record_pos(records), ["source_table", "seq"], ARRIVAL_ORDER)
 
 
 def changes_in(decoded: DataFrame, spec: TableSpec) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cdcflow.campaigns import ITEM_KEY
@@ -32,7 +32,7 @@ def audience_overlap(progress: DataFrame) -> DataFrame:
     return named.withColumn("jaccard", F.col("shared_users") / _union_size())
 
 
-def _union_size():
+def _union_size() -> Column:
     return F.col("users_a") + F.col("users_b") - F.col("shared_users")
 
 

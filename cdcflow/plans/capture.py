@@ -11,7 +11,7 @@ from cdcflow.campaigns import CAMPAIGN, PROGRESS, SOURCE_TABLES
 from cdcflow.functions.counts import list_total
 from cdcflow.functions.identity import object_key, raw_table_name
 from cdcflow.functions.json_text import parse_plain_item, with_attribute_names
-from cdcflow.operators.changes import decode_records, is_write
+from cdcflow.operators.changes import ARRIVAL_ORDER, decode_records, is_write
 from cdcflow.operators.joins import join_on
 from cdcflow.operators.reshape import conform_items, with_pinned
 from cdcflow.session import cached
@@ -53,7 +53,7 @@ class RawZone:
 
     def __init__(self, spark: SparkSession, root: str):
         self.table = KeyedTable(
-            spark, root, _ZONE_SCHEMA, ["object_key"], ["arrival_no", "record_pos"], file_format="json", partition_by="dataset"
+            spark, root, _ZONE_SCHEMA, ["object_key"], ARRIVAL_ORDER, file_format="json", partition_by="dataset"
         )
 
     def land(self, decoded: DataFrame, batch: str | None = None) -> None:

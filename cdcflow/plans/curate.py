@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdcflow.campaigns import CAMPAIGN, CURATED_PARTITION, CURATED_SCHEMA, PROGRESS, TASK_STATE
+from cdcflow.campaigns import CAMPAIGN, CURATED_COLUMNS, CURATED_PARTITION, CURATED_SCHEMA, PROGRESS, TASK_STATE
 from cdcflow.operators.joins import composite_key_join, join_on
 from cdcflow.operators.lists import first_of_each
 from cdcflow.operators.reshape import (
@@ -21,6 +21,7 @@ from cdcflow.operators.reshape import (
     prefix_columns,
 )
 from cdcflow.sources.catalog import publish_table
+from cdcflow.sources.files import read_files, write_partitioned
 from cdcflow.sources.run_log import Run, RunLog
 from cdcflow.sources.tables import StoredTable
 
@@ -105,6 +106,16 @@ def with_source_names(rows: DataFrame) -> DataFrame:
     return apply_mapping(rows, [Mapping(name, ddl, attributes[name], ddl) for name, ddl in types.items()])
 
 
+def export_with_source_names(rows: DataFrame, path: str) -> DataFrame:
+    """Write task rows to a new, plain folder of CSV with one subfolder per ``createdAt``, and read them back.
+
+    This is for tools that list a folder and know nothing of commits or the catalog.
+    """
+    renamed = with_source_names(rows)
+    write_partitioned(renamed, path, "csv", renamed.columns[CURATED_COLUMNS.index(CURATED_PARTITION)])
+    return read_files(rows.sparkSession, path, "csv", renamed.schema)
+
+
 def curated_table(spark: SparkSession, root: str) -> StoredTable:
     """The curated table: task rows as CSV, one folder per ``created_at``. An empty one reads back as null."""
     return StoredTable(spark, root, CURATED_SCHEMA, "csv", CURATED_PARTITION)

@@ -9,6 +9,7 @@ from cdcflow.campaigns import CAMPAIGN, ITEM_KEY, PROGRESS, SOURCE_TABLES
 from cdcflow.functions import json_trees
 from cdcflow.functions.times import utc_day
 from cdcflow.operators.changes import (
+    ARRIVAL_ORDER,
     decode_records,
     filter_changes,
     first_deliveries,
@@ -64,7 +65,8 @@ def daily_route_counts(routed: DataFrame) -> DataFrame:
 
 def quarantine_table(spark: SparkSession, root: str) -> KeyedTable:
     """Bad records as delivered, each with its fault, so that they can be mended and replayed."""
-    return KeyedTable(spark, root, schema_of(_STORED_RECORD, fault="string", attribute_path="string"), ["arrival_no"], ["received_at"])
+    schema = schema_of(_STORED_RECORD, record_pos="int", fault="string", attribute_path="string")
+    return KeyedTable(spark, root, schema, ARRIVAL_ORDER, ["received_at"])
 
 
 def bad_records(records: DataFrame) -> DataFrame:

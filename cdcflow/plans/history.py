@@ -6,7 +6,9 @@ redeliveries affect them. Where they take an export, it is the table's state bef
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cdcflow.campaigns import CAMPAIGN, ITEM_KEY, ITEM_STATE, ITEM_TOTAL, PROGRESS, TASK_STATE
@@ -40,6 +42,12 @@ def latest_progress(records: DataFrame) -> DataFrame:
     return newest.select(*ITEM_KEY, "item.*", "version_count")
 
 
+def table_as_of(export: DataFrame, records: DataFrame, spec: TableSpec, instant: datetime) -> DataFrame:
+    """A source table's live items as they stood just before ``instant``."""
+    earlier = records.where(F.col("changed_at") < F.lit(instant))
+    return latest_by_key(_timeline(export, earlier, spec), spec.keys, ["seq"]).where(~F.col("deleted")).select(*spec.columns)
+
+
 def version_history(records: DataFrame) -> DataFrame:
     """One row per write, numbered per item, with the period in which it was valid and what ended it."""
     steps = changes(records, PROGRESS).withColumns(
@@ -141,7 +149,7 @@ def _task_differences(export: DataFrame, records: DataFrame, spec: TableSpec, la
     return diff_lists(paired.where(F.col("seq").isNotNull() & ~F.col("deleted")), "old", "new", "task_id")
 
 
-def _both_sides(**fields: str) -> list:
+def _both_sides(**fields: str) -> list[Column]:
     return [F.col(side)[field].alias(f"{side}_{name}") for name, field in fields.items() for side in ("old", "new")]
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cdcflow.campaigns import COMPLETED_STATES, FAILED, ITEM_KEY, ITEM_STATE, ITEM_TOTAL, PROGRESS, TASK_STATE, VALIDATED
@@ -22,7 +22,7 @@ from cdcflow.session import materialize
 ABUSE_SIGNALS = ("write_count", "peak_hour_writes", "excess_reward", "unexplained_reward")
 
 
-def _is_completed():
+def _is_completed() -> Column:
     return F.coalesce(F.col(ITEM_STATE).isin(*COMPLETED_STATES), F.lit(False))
 
 

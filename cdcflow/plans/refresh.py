@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcflow.campaigns import CAMPAIGN, CURATED_PARTITION, PROGRESS, SOURCE_TABLES
-from cdcflow.operators.changes import changes_in, decode_records, is_write_or_delete, writes_in
+from cdcflow.operators.changes import ARRIVAL_ORDER, changes_in, decode_records, is_write_or_delete, writes_in
 from cdcflow.operators.joins import join_on
 from cdcflow.plans.curate import curated_table, task_rows
 from cdcflow.plans.feed_log import quarantine_table
@@ -40,8 +40,9 @@ class Replica(KeyedTable):
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec, faithful: bool = True):
-        schema = schema_of(spec.schema, seq="bigint", arrival_no="bigint", deleted="boolean")
-        super().__init__(spark, root, schema, spec.keys if faithful else spec.object_keys, ["seq" if faithful else "arrival_no"])
+        schema = schema_of(spec.schema, seq="bigint", arrival_no="bigint", record_pos="int", deleted="boolean")
+        keys, version = (spec.keys, ["seq"]) if faithful else (spec.object_keys, ARRIVAL_ORDER)
+        super().__init__(spark, root, schema, keys, version)
         self.spec = spec
         self.faithful = faithful
 
@@ -62,7 +63,7 @@ class Replica(KeyedTable):
 
     def live(self) -> DataFrame:
         """The current items, each with the ``seq`` of its last write, or null if it was never changed."""
-        return self.read().where(~F.col("deleted").eqNullSafe(True)).drop("arrival_no", "deleted")
+        return self.read().where(~F.col("deleted").eqNullSafe(True)).drop(*ARRIVAL_ORDER, "deleted")
 
 
 class CuratedRefresher:

@@ -5,3 +5,24 @@ a new workspace under the session's shared folder, and returns its result as rea
 
 The ``*_sql`` modules state the same results independently in DuckDB SQL; the tests compare the two.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cdcflow.queries import building_blocks, feed, history, insights, loads, reports, streams, workflows
+
+MODULES = (workflows, feed, loads, history, reports, insights, streams, building_blocks)
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query, under its function's name."""
+    return {
+        name: function
+        for module in MODULES
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }

@@ -6,6 +6,7 @@ from cdcflow.queries.common_sql import (
     OFFER,
     PROGRESS_IMAGE,
     PROGRESS_KEY,
+    SOURCE_NAMES,
     TASK,
     WITH_BATCH_FEED,
     WITH_FEED,
@@ -82,12 +83,7 @@ FROM {unrolled("user_campaign", "progress_details")}"""
 
 PREFIXED_CAMPAIGNS = f"SELECT {', '.join(f'{column} AS right_{column}' for column in CAMPAIGN.split(', '))} FROM campaign_info"
 
-TASK_ROWS_BY_ATTRIBUTE = f"""
-SELECT user_id AS userID, campaign_id AS campaignID, user_campaign_progress_state AS userCampaignProgressState, created_at AS createdAt,
-       updated_at AS updatedAt, total_task_rewards_earned AS totalTaskRewardsEarned, task_id AS taskID,
-       user_campaign_task_progress_state AS userCampaignTaskProgressState, validated_at AS validatedAt,
-       validation_failure_reason AS validationFailureReason, reward_earned AS rewardEarned, task_deadline AS taskDeadline
-FROM {task_rows()}"""
+TASK_ROWS_BY_ATTRIBUTE = f"SELECT {SOURCE_NAMES} FROM {task_rows()}"
 
 TASKS_WITH_OFFERS = f"""
 SELECT user_id, campaign_id, task_id, reward_earned, title AS right_title, offered.pos AS right_pos,

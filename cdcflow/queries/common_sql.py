@@ -6,6 +6,12 @@ CAMPAIGN = "campaign_id, title, reward_claim_deadline, ends_at_timestamp, create
 OFFER = "task_id, reward_amount, task_deadline"
 CURATED = f"{ITEM}, {TASK}, task_deadline"
 STORED = CURATED.replace("created_at", "nullif(created_at, '') AS created_at")
+SOURCE_NAMES = """user_id AS userID, campaign_id AS campaignID,
+    user_campaign_progress_state AS userCampaignProgressState, created_at AS createdAt, updated_at AS updatedAt,
+    total_task_rewards_earned AS totalTaskRewardsEarned, task_id AS taskID,
+    user_campaign_task_progress_state AS userCampaignTaskProgressState, validated_at AS validatedAt,
+    validation_failure_reason AS validationFailureReason, reward_earned AS rewardEarned,
+    task_deadline AS taskDeadline"""
 
 PROGRESS_KEY = "'raw_data/user_campaign/' || user_id || '_' || created_at || '.json'"
 CAMPAIGN_KEY = "'raw_data/campaign_info/' || campaign_id || '.json'"

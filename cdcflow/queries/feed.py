@@ -45,6 +45,14 @@ def strict_capture_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return capture.capture_batches_strictly(_batches(spark, data_dir), space.path("raw"), space.path("report"))
 
 
+def replay_stopped_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capture strictly, then land what the stopped batches held back, and list the zone's objects."""
+    space = Workspace(spark, "replay")
+    capture.capture_batches_strictly(_batches(spark, data_dir), space.path("raw"), space.path("report"))
+    zone = capture.capture_batches(capture.batches_to_replay(spark, space.path("report")), space.path("raw"))
+    return zone.summary().withColumnRenamed("arrival_no", "batch_id")
+
+
 def route_change_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the feed into one output per route, and count the records per day and route."""
     return feed_log.daily_route_counts(feed_log.route_records(_records(spark, data_dir), Workspace(spark, "routes").root).read())

@@ -4,10 +4,10 @@ from cdcflow.queries.common_sql import (
     CAMPAIGN,
     ITEM,
     OFFER,
+    RECORDS,
     TASK,
     WITH_BATCH_FEED,
     WITH_FEED,
-    RECORDS,
     json_object,
     unrolled,
     zone_objects,
@@ -19,6 +19,9 @@ FROM records"""
 
 CAPTURE_RAW_ZONE = f"{WITH_BATCH_FEED}\n{zone_objects('batch_id, record_pos')}"
 
+# Replaying the stopped batches leaves the zone as if no batch had been stopped.
+REPLAY_STOPPED_BATCHES = CAPTURE_RAW_ZONE
+
 _ROUTE = """CASE WHEN event_name IS NULL OR event_name NOT IN ('INSERT', 'MODIFY') THEN 'skipped_event'
      WHEN source_table IS NULL THEN 'bad_source'
      WHEN source_table NOT IN ('user_Campaign', 'campaignInfo') THEN 'other_table'

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdcflow.campaigns import PROGRESS
+from cdcflow.campaigns import CAMPAIGN, PROGRESS
 from cdcflow.operators.changes import decode_records
 from cdcflow.operators.reshape import item_rows
 from cdcflow.plans import audits, history
+from cdcflow.plans.curate import task_rows
 from cdcflow.plans.refresh import Replica
 from cdcflow.session import Workspace
 from cdcflow.sources.datasets import load, load_for_parsing
@@ -46,6 +49,14 @@ def progress_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def task_progress_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The task rows as they stood at the end of July 2025, for closing the month whatever changed since."""
+    records, month_end = _records(spark, data_dir), datetime(2025, 8, 1, tzinfo=timezone.utc)
+    progress = history.table_as_of(load(spark, data_dir, "progress_items"), records, PROGRESS, month_end)
+    campaigns = history.table_as_of(load(spark, data_dir, "campaign_info"), records, CAMPAIGN, month_end)
+    return task_rows(progress, campaigns)
+
+
 def daily_state_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live items per campaign and state at the end of every day."""
     return history.daily_snapshots(load(spark, data_dir, "progress_items"), _records(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from cdcflow.queries.common_sql import (
     CAMPAIGN_KEY,
+    CURATED,
     ITEM,
     PROGRESS_KEY,
     TASK,
@@ -9,6 +10,7 @@ from cdcflow.queries.common_sql import (
     first_offers,
     merged,
     seconds,
+    task_rows,
     unrolled,
 )
 
@@ -24,6 +26,13 @@ MERGE_CHANGES_WITH_DELETES = f"""{WITH_FEED}
 SELECT {ITEM}, seq, pos, {TASK}
 FROM {unrolled(merged("progress_items", "progress_changes", "user_id, campaign_id"), "progress_details", outer=True)}"""
 
+_IN_JULY = "WHERE changed_at < TIMESTAMP '2025-08-01'"
+
+TASK_PROGRESS_AS_OF = f"""{WITH_FEED},
+progress AS {merged("progress_items", f"(FROM progress_changes {_IN_JULY})", "user_id, campaign_id")},
+campaigns AS {merged("campaign_info", f"(FROM campaign_changes {_IN_JULY})", "campaign_id")}
+SELECT {CURATED} FROM {task_rows("progress", "campaigns")}"""
+
 PROGRESS_VERSION_HISTORY = f"""{WITH_FEED}
 SELECT user_id, campaign_id, (count(*) FILTER (NOT deleted) OVER item)::INTEGER AS version_no, seq, user_campaign_progress_state AS state,
        total_task_rewards_earned, changed_at AS valid_from, lead(changed_at) OVER item AS valid_to,

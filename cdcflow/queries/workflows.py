@@ -147,6 +147,11 @@ def repartition_curated_by_month(spark: SparkSession, data_dir: str) -> DataFram
     return published(space, maintain.repartition_by_month(stored_task_rows(space, data_dir), space.path("monthly")))
 
 
+def export_curated_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Task rows as a plain folder of partitioned CSV under the source's attribute names, read back."""
+    return curate.export_with_source_names(raw_task_rows(spark, data_dir), Workspace(spark, "export").root)
+
+
 def curated_row_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """The task rows to add and retract between the builds from the older and the newer export."""
     return multiset_delta(raw_task_rows(spark, data_dir, "progress_backup"), raw_task_rows(spark, data_dir, "progress_items"))

@@ -6,6 +6,7 @@ from cdcflow.queries.common_sql import (
     ITEM,
     OFFER,
     PROGRESS_KEY,
+    SOURCE_NAMES,
     STORED,
     TASK,
     WITH_BATCH_FEED,
@@ -111,6 +112,8 @@ ANTI JOIN (SELECT * FROM {latest("progress_changes", "user_id, campaign_id", "se
 
 REPARTITION_CURATED_BY_MONTH = f"SELECT *, {month('created_at')} AS created_month FROM ({TASK_PROGRESS_ETL})"
 
+EXPORT_CURATED_FOLDER = f"SELECT {SOURCE_NAMES} FROM ({TASK_PROGRESS_ETL})"
+
 CURATED_ROW_DELTA = f"""
 SELECT {CURATED}, sum(sign)::BIGINT AS delta
 FROM (SELECT {CURATED}, 1 AS sign FROM {task_rows("progress_items")} UNION ALL SELECT {CURATED}, -1 FROM {task_rows("progress_backup")})

@@ -39,7 +39,6 @@ _ENVELOPE = schema_of(
 )
 
 RECORDS_PER_BATCH = 100
-_MAX_BATCH_RECORDS = 100_000
 
 
 def read_table_or_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -96,15 +95,13 @@ def unpack_batches(batches: DataFrame) -> DataFrame:
 
 
 def records_of(batches: DataFrame) -> DataFrame:
-    """Batches as a feed of single records, numbered in their order of arrival.
+    """Batches as a feed of single records, which share their batch's id as ``arrival_no``.
 
     A batch doesn't say when its changes happened, so ``changed_at`` is null.
     """
-    position = F.col("record_pos")
-    too_long = F.raise_error(F.lit(f"A batch has more than {_MAX_BATCH_RECORDS} records"))
-    arrival_no = F.col("batch_id") * _MAX_BATCH_RECORDS + F.when(position < _MAX_BATCH_RECORDS, position).otherwise(too_long)
-    records = unpack_batches(batches).where(position.isNotNull())
-    return records.withColumns({"arrival_no": arrival_no, "changed_at": F.lit(None).cast("timestamp")}).select(*RECORD_SCHEMA.names)
+    records = unpack_batches(batches).where(F.col("record_pos").isNotNull())
+    filled = records.withColumns({"arrival_no": F.col("batch_id"), "changed_at": F.lit(None).cast("timestamp")})
+    return filled.select(*RECORD_SCHEMA.names, "record_pos")
 
 
 def _envelope_text() -> Column:

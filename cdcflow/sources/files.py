@@ -7,6 +7,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cdcflow.functions.names import quoted
 from cdcflow.session import session_settings
 
 # Spark's name for the one partition that null and empty values share.
@@ -51,7 +52,10 @@ def write_partitioned(df: DataFrame, path: str, file_format: str, partition_by:
 def read_files(spark: SparkSession, paths: str | list[str], file_format: str, schema: StructType, **options: str) -> DataFrame:
     """Read with declared types, in the schema's column order wherever the partition column stands."""
     reader = spark.read.format(file_format).schema(schema).options(**READ_OPTIONS[file_format], **options)
-    return reader.load(paths).select(*[f"`{name}`" for name in schema.fieldNames()])
+    # Spark would list partition folders with one task each; one task per core does the same sooner.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    with session_settings(spark, listing):
+        return reader.load(paths).select(*map(quoted, schema.fieldNames()))
 
 
 def partition_value(folder: str) -> str | None:

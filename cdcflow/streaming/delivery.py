@@ -38,7 +38,8 @@ class CleanFeed:
         since = records.agg(F.min("seq")).collect()[0][0] if self.table.exists else None
         fresh = not_yet_stored(first_deliveries(records.where(has_source)), self.read(), ["source_table", "seq"], since)
         output = F.when(has_source, "clean").otherwise("no_source")
-        self.table.append_once(fresh.unionByName(records.where(~has_source)).withColumn("output", output), batch)
+        rows = fresh.select(*records.columns).union(records.where(~has_source))
+        self.table.append_once(rows.withColumn("output", output), batch)
 
     def read(self) -> DataFrame:
         return self.table.read(["clean"]).drop("output")

@@ -7,7 +7,6 @@ It resumes from ``checkpoint`` without loss or duplicates, and drops nothing for
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cdcflow.campaigns import CURATED_SCHEMA, PROGRESS, SOURCE_TABLES
 from cdcflow.operators.changes import decode_records, writes
@@ -24,7 +23,7 @@ TASK_LOG_SCHEMA = schema_of(schema_of(arrival_no="bigint"), CURATED_SCHEMA)
 
 def capture_records(spark: SparkSession, feed: str, zone_root: str, checkpoint: str, interval: str | None = None) -> None:
     """Land a feed of change records in the raw zone."""
-    decoded = decode_records(read_feed_stream(spark, feed), SOURCE_TABLES).withColumn("record_pos", F.lit(0))
+    decoded = decode_records(read_feed_stream(spark, feed), SOURCE_TABLES)
     run_batches(decoded, RawZone(spark, zone_root).land, checkpoint, interval)
 
 
