@@ -11,6 +11,8 @@ import re
 import sys
 from collections.abc import Callable, Iterator
 from decimal import Decimal
+from functools import cache
+from json.encoder import encode_basestring_ascii
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -24,12 +26,15 @@ TAGGED_SHAPE = "array<struct<attribute_path: string, tag: string>>"
 PLAIN_SHAPE = "array<struct<steps: array<string>, kinds: array<string>>>"
 LIST_STEP = "[]"
 
+Steps = tuple[str, ...]
+
 _NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,9})?")
 _KINDS = {str: "string", bool: "boolean", int: "bigint", float: "double", list: "array", dict: "struct"}
-_ELEMENT_TAGS = {"SS": "S", "NS": "N"}
+# The feed's type tags, each with the JSON type of what it wraps. SS and NS are lists of S and N contents.
+_CONTENT_TYPES = {"S": str, "N": str, "B": str, "BOOL": bool, "NULL": bool, "M": dict, "L": list, "SS": list, "NS": list}
 
 
-def _refuse(text: str):
+def _refuse(text: str) -> None:
     raise ValueError(f"{text} is not JSON")
 
 
@@ -44,68 +49,87 @@ def _each_object(texts: pd.Series, convert: Callable[[dict], object], default: o
             yield default
 
 
-def _untag_object(attributes: dict) -> tuple[str, int]:
-    values = [_untag(value) for value in attributes.values()]
-    members = (f"{json.dumps(name)}:{text}" for name, (text, _) in zip(attributes, values))
-    return "{" + ",".join(members) + "}", sum(leaves for _, leaves in values)
-
-
-def _untag(value: object) -> tuple[str, int]:
-    """A tagged value as plain JSON text, and its number of leaves. Numbers keep every digit."""
-    if not isinstance(value, dict) or len(value) != 1:
+def _untag(value: object, leaves: list[str]) -> str:
+    """A tagged value as plain JSON text, with every digit of its numbers. Its leaves are added to ``leaves``."""
+    if type(value) is not dict or len(value) != 1:
         raise ValueError("not a tagged value")
     ((tag, content),) = value.items()
-    if (tag in ("S", "B") and isinstance(content, str)) or (tag == "BOOL" and isinstance(content, bool)):
-        return json.dumps(content), 1
-    if tag == "N" and isinstance(content, str) and _NUMBER.fullmatch(content):
-        return str(Decimal(content)), 1
-    if tag == "NULL" and content is True:
-        return "null", 1
-    if tag == "M" and isinstance(content, dict):
-        return _untag_object(content)
-    if tag in ("L", *_ELEMENT_TAGS) and isinstance(content, list):
-        values = [_untag(element if tag == "L" else {_ELEMENT_TAGS[tag]: element}) for element in content]
-        return "[" + ",".join(text for text, _ in values) + "]", sum(leaves for _, leaves in values)
-    raise ValueError(f"{tag} is unknown or has the wrong content")
-
-
-def _tagged_shape(image: dict) -> str:
+    if type(content) is not _CONTENT_TYPES.get(tag):
+        raise ValueError(f"{tag} is unknown or has the wrong content")
+    if tag in ("S", "B"):
+        leaf = encode_basestring_ascii(content)
+    elif tag == "M":
+        members = [f"{encode_basestring_ascii(name)}:{_untag(inner, leaves)}" for name, inner in content.items()]
+        return "{" + ",".join(members) + "}"
+    elif tag == "N" and _NUMBER.fullmatch(content):
+        leaf = str(Decimal(content))
+    elif tag in ("L", "SS", "NS"):
+        elements = content if tag == "L" else [{tag[0]: element} for element in content]
+        return "[" + ",".join([_untag(element, leaves) for element in elements]) + "]"
+    elif tag == "BOOL":
+        leaf = json.dumps(content)
+    elif tag == "NULL" and content:
+        leaf = "null"
+    else:
+        raise ValueError(f"{tag} has the wrong content")
+    leaves.append(leaf)
+    return leaf
+
+
+def _untag_image(image: dict) -> tuple[int, str, int]:
+    leaves: list[str] = []
+    return len(image), _untag({"M": image}, leaves), len(leaves)
+
+
+def _untag_batch(images: pd.Series) -> pd.DataFrame:
+    rows = _each_object(images, _untag_image, default=(0, None, 0))
+    return pd.DataFrame(rows, columns=["attribute_count", "plain_json", "leaf_count"])
+
+
+def _tagged_paths(image: dict) -> frozenset[tuple[str, str]]:
     found, pending = set(), list(image.items())
-    while pending:
-        path, value = pending.pop()
-        if isinstance(value, dict) and len(value) == 1:
+    for path, value in pending:
+        if type(value) is dict and len(value) == 1:
             ((tag, content),) = value.items()
             found.add((path, tag))
-            if tag == "M" and isinstance(content, dict):
+            if tag == "M" and type(content) is dict:
                 pending += [(f"{path}.{name}", inner) for name, inner in content.items()]
-            elif tag == "L" and isinstance(content, list):
+            elif tag == "L" and type(content) is list:
                 pending += [(path + LIST_STEP, inner) for inner in content]
-    return json.dumps([{"attribute_path": path, "tag": tag} for path, tag in sorted(found)])
-
-
-def _plain_shape(document: dict) -> str:
-    found: dict[str, tuple[tuple[str, ...], set[str]]] = {}
-    pending = [((name,), value) for name, value in document.items()]
-    while pending:
-        steps, value = pending.pop()
-        _, kinds = found.setdefault("".join(steps), (steps, set()))
-        if value is not None:
-            is_huge = type(value) is int and not -(2**63) <= value < 2**63
-            kinds.add("double" if is_huge else _KINDS[type(value)])
-        if isinstance(value, dict):
+    return frozenset(found)
+
+
+def _tagged_text(paths: frozenset[tuple[str, str]]) -> str:
+    return json.dumps([{"attribute_path": path, "tag": tag} for path, tag in sorted(paths)])
+
+
+def _plain_paths(document: dict) -> frozenset[tuple[Steps, type]]:
+    found, pending = set(), [((name,), value) for name, value in document.items()]
+    for steps, value in pending:
+        kind = type(value)
+        found.add((steps, float if kind is int and not -(2**63) <= value < 2**63 else kind))
+        if kind is dict:
             pending += [((*steps, f".{name}"), inner) for name, inner in value.items()]
-        elif isinstance(value, list):
+        elif kind is list:
             pending += [((*steps, LIST_STEP), inner) for inner in value]
-    return json.dumps([{"steps": steps, "kinds": sorted(kinds)} for _, (steps, kinds) in sorted(found.items())])
+    return frozenset(found)
 
 
-def _untag_batch(images: pd.Series) -> pd.DataFrame:
-    rows = _each_object(images, lambda image: (len(image), *_untag_object(image)), default=(0, None, 0))
-    return pd.DataFrame(rows, columns=["attribute_count", "plain_json", "leaf_count"])
+def _plain_text(paths: frozenset[tuple[Steps, type]]) -> str:
+    by_text: dict[str, tuple[Steps, set[str]]] = {}
+    for steps, kind in sorted(paths, key=lambda path: path[0]):
+        _, kinds = by_text.setdefault("".join(steps), (steps, set()))
+        if kind in _KINDS:
+            kinds.add(_KINDS[kind])
+    return json.dumps([{"steps": steps, "kinds": sorted(kinds)} for steps, kinds in by_text.values()])
+
 
+def _shapes(texts: Column, find_paths: Callable[[dict], frozenset], as_text: Callable[[frozenset], str]) -> Column:
+    def shapes(batch: pd.Series) -> pd.Series:
+        text_once = cache(as_text)
+        return pd.Series(_each_object(batch, lambda document: text_once(find_paths(document))), dtype=object)
 
-def _shape_udf(shape: Callable[[dict], str]):
-    return F.pandas_udf(lambda texts: pd.Series(_each_object(texts, shape), dtype=object), "string")
+    return F.pandas_udf(shapes, "string")(texts)
 
 
 def untag_image(image: Column) -> Column:
@@ -118,7 +142,7 @@ def untag_image(image: Column) -> Column:
 
 def tagged_shape(image: Column) -> Column:
     """The distinct paths and tags in a typed image, as JSON of type ``TAGGED_SHAPE``."""
-    return _shape_udf(_tagged_shape)(image)
+    return _shapes(image, _tagged_paths, _tagged_text)
 
 
 def plain_shape(body: Column) -> Column:
@@ -126,4 +150,4 @@ def plain_shape(body: Column) -> Column:
 
     A path's ``steps`` join to its text: ``["tasks", "[]", ".id"]`` is ``tasks[].id``.
     """
-    return _shape_udf(_plain_shape)(body)
+    return _shapes(body, _plain_paths, _plain_text)

@@ -81,13 +81,7 @@ def _trending(progress: DataFrame) -> DataFrame:
     """Each campaign's ``trend``, its share of recent joins, and ``freshness``, how recent its own joins are."""
     joined = F.unix_seconds(parse_time("created_at"))
     # A high quantile stands for the present, so that one stray future date can't make every join look old.
-    present = progress.select((joined - F.pmod(joined, F.lit(DAY))).alias("day")).groupBy("day").count()
-    days = sorted((row.day, row["count"]) for row in present.collect() if row.day is not None)
-    left, today = 0.99 * sum(count for _, count in days), 0
-    for today, count in days:
-        left -= count
-        if left <= 0:
-            break
+    today = progress.agg(F.percentile(joined - F.pmod(joined, F.lit(DAY)), 0.99)).collect()[0][0] or 0
     recency = F.floor(F.pow(0.5, F.greatest(F.lit(today) - joined, F.lit(0)) / (DAY * _HALF_LIFE_DAYS)) * _UNIT)
     weights = materialize(
         progress.groupBy("campaign_id").agg((total(F.when(joined.isNotNull(), recency)) + 1).alias("recent"), F.count("*").alias("joins"))

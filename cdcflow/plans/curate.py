@@ -125,10 +125,11 @@ def run_log(spark: SparkSession, root: str) -> RunLog:
     return RunLog(spark, f"{root}/runs")
 
 
-def build_curated(run: Run, progress: DataFrame, campaigns: DataFrame, output: str, table_name: str | None) -> StoredTable:
+def build_curated(
+    run: Run, progress: DataFrame, campaigns: DataFrame, table: StoredTable, table_name: str | None
+) -> StoredTable:
     """Rebuild the curated table as steps of ``run``. Readers see the old table until the new one is whole."""
     run.step("transform")
-    table = curated_table(progress.sparkSession, output)
     table.replace(task_rows(conform_items(progress, PROGRESS), conform_items(campaigns, CAMPAIGN)))
     if table_name:
         run.step("register output")
@@ -136,16 +137,24 @@ def build_curated(run: Run, progress: DataFrame, campaigns: DataFrame, output: s
     return table
 
 
-def publish_curated(job_name: str, progress: DataFrame, campaigns: DataFrame, output: str, table_name: str | None = None) -> StoredTable:
-    """Build the curated table in ``output`` from two DataFrames, and log the run in ``output/runs``."""
-    with run_log(progress.sparkSession, output).record(job_name) as run:
-        return build_curated(run, progress, campaigns, output, table_name)
+def publish_curated(
+    job_name: str, progress: DataFrame, campaigns: DataFrame, table: StoredTable, table_name: str | None = None
+) -> StoredTable:
+    """Rebuild a curated table from two DataFrames, and log the run in ``runs`` under the table's folder."""
+    with run_log(table.spark, table.root.location).record(job_name) as run:
+        return build_curated(run, progress, campaigns, table, table_name)
 
 
 def run_transform(
-    spark: SparkSession, job_name: str, progress_table: str, campaign_table: str, output: str, table_name: str | None = None
+    spark: SparkSession,
+    job_name: str,
+    progress_table: str,
+    campaign_table: str,
+    output: str,
+    table_name: str | None = None,
 ) -> StoredTable:
     """Build the curated table in ``output`` from two catalog tables, and log the run in ``output/runs``."""
     with run_log(spark, output).record(job_name) as run:
         run.step("read inputs")
-        return build_curated(run, spark.table(progress_table), spark.table(campaign_table), output, table_name)
+        progress, campaigns = spark.table(progress_table), spark.table(campaign_table)
+        return build_curated(run, progress, campaigns, curated_table(spark, output), table_name)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +31,16 @@ def not_yet_stored(records: DataFrame, stored: DataFrame, identity: list[str], s
     return join_on(records, stored.where(F.col("seq") >= since).select(*identity), identity, "left_anti")
 
 
+def _is_live() -> Column:
+    return ~F.col("deleted").eqNullSafe(True)
+
+
+def _deadlines(campaigns: DataFrame) -> DataFrame:
+    """All that task rows take from a campaign."""
+    tasks = F.col("campaign_tasks")
+    return campaigns.select("campaign_id", tasks["task_id"].alias("ids"), tasks["task_deadline"].alias("deadlines"))
+
+
 class Replica(KeyedTable):
     """A copy of a source table that follows its change feed, in one of two ways.
 
@@ -57,13 +68,15 @@ class Replica(KeyedTable):
             updates = not_yet_stored(updates, self.versions(), ["seq"], since)
         self.upsert(updates, batch)
 
-    def increment_folders(self) -> list[str]:
-        folders = self.head.folders
-        return folders[len(folders) - self.increments :]
-
-    def live(self) -> DataFrame:
+    def live(self, condition: Column | None = None) -> DataFrame:
         """The current items, each with the ``seq`` of its last write, or null if it was never changed."""
-        return self.read().where(~F.col("deleted").eqNullSafe(True)).drop(*ARRIVAL_ORDER, "deleted")
+        current = self.read() if condition is None else self.read_where(condition)
+        return current.where(_is_live()).drop(*ARRIVAL_ORDER, "deleted")
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        # Sorted files let a refresh skip the items of all partitions that it doesn't rebuild.
+        is_partitioned_later = self.spec is PROGRESS
+        super()._write(rows.sortWithinPartitions(CURATED_PARTITION) if is_partitioned_later else rows, path)
 
 
 class CuratedRefresher:
@@ -85,7 +98,7 @@ class CuratedRefresher:
         if not self.curated.exists:
             self.progress.replace(progress)
             self.campaigns.replace(campaigns)
-            self.curated.replace(self._rows())
+            self.curated.replace(task_rows(self.progress.live(), self.campaigns.live()))
         self._publish()
 
     def refresh(self, records: DataFrame, until: datetime | None = None) -> None:
@@ -107,37 +120,34 @@ class CuratedRefresher:
             self.quarantine.upsert(decoded.where(is_bad), batch)
 
         partitions = self._affected_partitions()
+        rows = task_rows(self.progress.live(self.curated.is_in_partitions(partitions)), self.campaigns.live())
         covered = self.progress.increment_folders() + self.campaigns.increment_folders()
-        self.curated.replace_partitions(self._rows(self.curated.is_in_partitions(partitions)), partitions, covered=covered, **notes)
+        self.curated.replace_partitions(rows, partitions, covered=covered, **notes)
         self._publish()
         for table in (self.progress, self.campaigns, self.quarantine):
             table.tidy()
 
-    def _rows(self, condition: Column | None = None) -> DataFrame:
-        progress = self.progress.live()
-        return task_rows(progress if condition is None else progress.where(condition), self.campaigns.live())
-
     def _split(self, replica: Replica) -> tuple[DataFrame, DataFrame]:
         """A replica's stored versions: those that the curated table already reflects, and the others."""
         pending = set(replica.increment_folders()) - set(self.curated.head.notes.get("covered", []))
-        return replica.read_folders([f for f in replica.head.folders if f not in pending]), replica.read_folders(sorted(pending))
+        reflected = [folder for folder in replica.head.folders if folder not in pending]
+        return replica.read_folders(reflected), replica.read_folders(sorted(pending))
+
+    def _revised_campaigns(self) -> DataFrame:
+        """The ids of the campaigns whose tasks or deadlines may differ from those in the curated table."""
+        old, new = self._split(self.campaigns)
+        before = self.campaigns.latest(join_on(old, new.select("campaign_id"), ["campaign_id"], "left_semi"))
+        after = _deadlines(new)
+        return join_on(after, _deadlines(before), after.columns, "left_anti", match_nulls=True).select("campaign_id")
 
     def _affected_partitions(self) -> list[str | None]:
-        """Where a changed item was or now is, and where a campaign whose deadlines changed has users."""
-        old_items, new_items = self._split(self.progress)
-        old_campaigns, new_campaigns = self._split(self.campaigns)
-
-        tasks = F.col("campaign_tasks")
-        deadlines = ["campaign_id", F.struct(tasks["task_id"].alias("ids"), tasks["task_deadline"].alias("times")).alias("deadlines")]
-        earlier = self.campaigns.latest(join_on(old_campaigns, new_campaigns.select("campaign_id"), ["campaign_id"], "left_semi"))
-        revised = join_on(new_campaigns.select(*deadlines), earlier.select(*deadlines), ["campaign_id", "deadlines"], "left_anti")
-
-        touched = [new_items.where(~F.col("deleted").eqNullSafe(True)), join_on(old_items, revised.select("campaign_id"), ["campaign_id"], "left_semi")]
-        if CURATED_PARTITION not in self.progress.keys:
-            touched.append(join_on(old_items, new_items.select(*self.progress.keys).distinct(), self.progress.keys, "left_semi"))
-        values = touched[0].select(CURATED_PARTITION)
-        for items in touched[1:]:
-            values = values.union(items.select(CURATED_PARTITION))
+        """Where a changed item was or now is, and where a revised campaign has users."""
+        old, new = self._split(self.progress)
+        touched = [new.where(_is_live()), join_on(old, self._revised_campaigns(), ["campaign_id"], "left_semi")]
+        keys = self.progress.keys
+        if CURATED_PARTITION not in keys:
+            touched.append(join_on(old, new.select(*keys).distinct(), keys, "left_semi"))
+        values = reduce(DataFrame.union, [items.select(CURATED_PARTITION) for items in touched])
         return [row[0] for row in values.distinct().collect()]
 
     def _publish(self) -> None:

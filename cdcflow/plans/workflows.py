@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cdcflow.campaigns import CAMPAIGN, PROGRESS
 from cdcflow.operators.ordered import range_number
 from cdcflow.plans.capture import RawZone, capture_batches
-from cdcflow.plans.curate import build_curated, run_log
+from cdcflow.plans.curate import build_curated, curated_table, run_log
 from cdcflow.plans.load import SourceTable, feed_table
 from cdcflow.sources.feed import pack_batches
 from cdcflow.sources.run_log import Run
@@ -23,7 +23,8 @@ from cdcflow.sources.run_log import Run
 def _curate(spark: SparkSession, run: Run, zone: RawZone, root: str, table_name: str) -> DataFrame:
     run.step("register raw tables")
     names = zone.register(table_name.rpartition(".")[0] or spark.catalog.currentDatabase())
-    build_curated(run, spark.table(names[PROGRESS.name]), spark.table(names[CAMPAIGN.name]), f"{root}/curated", table_name)
+    progress, campaigns = spark.table(names[PROGRESS.name]), spark.table(names[CAMPAIGN.name])
+    build_curated(run, progress, campaigns, curated_table(spark, f"{root}/curated"), table_name)
     return spark.table(table_name)
 
 

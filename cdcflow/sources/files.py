@@ -55,7 +55,7 @@ def read_files(spark: SparkSession, paths: str | list[str], file_format: str, sc
     # Spark would list partition folders with one task each; one task per core does the same sooner.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
     with session_settings(spark, listing):
-        return reader.load(paths).select(*map(quoted, schema.fieldNames()))
+        return reader.load(paths).selectExpr(*map(quoted, schema.names))
 
 
 def partition_value(folder: str) -> str | None:

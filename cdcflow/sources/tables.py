@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from cdcflow.functions.names import named
+from cdcflow.functions.names import named, quoted
 from cdcflow.operators.joins import join_on
 from cdcflow.operators.keyed import latest_by_key
 from cdcflow.sources.files import partition_value, read_files, write_files, write_partitioned
@@ -109,7 +109,7 @@ class StoredTable:
     def stage(self, rows: DataFrame) -> list[str]:
         """Write rows to new folders, which are no part of the table until they are committed."""
         load = f"load=l{uuid.uuid4().hex}"
-        self._write(rows.select(*map(named, self.schema.fieldNames())), self.location(load))
+        self._write(rows.selectExpr(*map(quoted, self.schema.names)), self.location(load))
         return [f"{load}/{name}" for name in self.root.names(f"data/{load}")] if self.partition_by else [load]
 
     def _write(self, rows: DataFrame, path: str) -> None:
@@ -212,6 +212,13 @@ class KeyedTable(SplitTable):
         """How many upserts the table has taken since it was last rewritten."""
         return self.head.notes.get("increments", 0)
 
+    def increment_folders(self) -> list[str]:
+        """The folders that those upserts added."""
+        folders = self.head.folders
+        loads = list(dict.fromkeys(folder.split("/")[0] for folder in folders))
+        recent = set(loads[max(len(loads) - self.increments, 0) :])
+        return [folder for folder in folders if folder.split("/")[0] in recent]
+
     def versions(self, partitions: Iterable[str | None] | None = None) -> DataFrame:
         """Every stored row, superseded ones included."""
         return super().read(partitions)
@@ -220,6 +227,22 @@ class KeyedTable(SplitTable):
         stored = self.versions(partitions)
         return self.latest(stored) if self.increments else stored
 
+    def read_where(self, condition: Column) -> DataFrame:
+        """The current rows that meet ``condition``, without reading or shuffling the others whole.
+
+        Any other row matters only as a rival version, which takes a key that was upserted since the last
+        rewrite. Of such rivals only key and version are read.
+        """
+        stored = self.versions()
+        wanted = stored.where(condition)
+        if not self.increments:
+            return wanted
+        others = stored.where(~F.coalesce(condition, F.lit(False))).select(*self.keys, *self.version)
+        upserted = self.read_folders(self.increment_folders()).select(*self.keys)
+        rivals = join_on(others, upserted, self.keys, "left_semi", match_nulls=True).withColumn("_is_rival", F.lit(True))
+        winners = self.latest(wanted.unionByName(rivals, allowMissingColumns=True))
+        return winners.where(F.col("_is_rival").isNull()).drop("_is_rival")
+
     def latest(self, rows: DataFrame) -> DataFrame:
         return latest_by_key(rows, self.keys, self.version)
 
@@ -244,8 +267,9 @@ class KeyedTable(SplitTable):
             self.compact()
 
     def _padded(self, rows: DataFrame) -> DataFrame:
-        present = set(rows.columns)
-        return rows.select(*[c.name if c.name in present else F.lit(None).cast(c.dataType).alias(c.name) for c in self.schema])
+        missing = [column for column in self.schema if column.name not in rows.columns]
+        padded = rows.withColumns({column.name: F.lit(None).cast(column.dataType) for column in missing})
+        return padded.selectExpr(*map(quoted, self.schema.names))
 
 
 class GroupedTable:

@@ -6,6 +6,7 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from cdcflow.campaigns import CAMPAIGN, PROGRESS
 from cdcflow.plans import curate, load, maintain, workflows
@@ -134,10 +135,11 @@ def test_loading_again_changes_nothing(spark, root):
 
 def test_a_failed_transform_is_logged_and_the_published_table_stays(spark, root, database):
     name, defined = f"{database}.progress", campaigns(spark, campaign())
-    curate.publish_curated("job", items(spark, progress()), defined, f"{root}/curated", name)
-    failing = spark.range(1).selectExpr("string(raise_error('disk full')) AS user_id").join(items(spark, progress()).drop("user_id"))
+    table = curate.curated_table(spark, f"{root}/curated")
+    curate.publish_curated("job", items(spark, progress()), defined, table, name)
+    failing = items(spark, progress()).withColumn("user_id", F.raise_error("disk full").cast("string"))
     with pytest.raises(Exception, match="disk full"):
-        curate.publish_curated("job", failing, defined, f"{root}/curated", name)
+        curate.publish_curated("job", failing, defined, table, name)
 
     last = curate.run_log(spark, f"{root}/curated").last()
     assert (last["status"], last["step"]) == ("FAILED", "transform") and "disk full" in last["error"]
@@ -180,7 +182,7 @@ def test_intake_takes_a_rewritten_object_again_and_nothing_twice(spark, root):
 def curated(spark, root):
     rows = [progress("u1", created_at=MARCH), progress("u1", created_at=APRIL), progress("u2", created_at=APRIL)]
     rows += [progress("u3", created_at=MAY), progress("u4", created_at="")]
-    return curate.publish_curated("job", items(spark, *rows), campaigns(spark, campaign()), root)
+    return curate.publish_curated("job", items(spark, *rows), campaigns(spark, campaign()), curate.curated_table(spark, root))
 
 
 def test_backfill_replaces_only_its_period(spark, curated):

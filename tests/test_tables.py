@@ -107,6 +107,13 @@ def test_a_keyed_table_folds_its_increments(spark, root):
     assert bag(table.read(), "number") == Counter([(MAX_INCREMENTS,), (MAX_INCREMENTS - 1,)])
 
 
+def test_a_filtered_read_knows_of_newer_versions_outside_the_filter(spark, root):
+    table = KeyedTable(spark, root, SCHEMA, ["text"], ["number"])
+    table.replace(rows(spark, ("leaves", "a", 1), ("stays", "a", 1), ("enters", "b", 1), ("stale", "b", 9)))
+    table.upsert(rows(spark, ("leaves", None, 2), ("enters", "a", 2), ("stale", "a", 2)))
+    assert bag(table.read_where(F.col("day") == "a")) == Counter([("stays", "a", 1), ("enters", "a", 2)])
+
+
 def test_groups_are_replaced_whole_and_can_end_up_empty(spark, root):
     table = GroupedTable(spark, root, SCHEMA, ["day"])
     first = rows(spark, ("x", "a", 1), ("y", "a", 2), ("x", "b", 3), ("x", None, 4))
