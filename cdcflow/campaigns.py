@@ -69,7 +69,9 @@ FAILED = "FAILED"
 
 # One row per user, campaign and task: the item's scalars, the task's fields and the task's deadline.
 CURATED_SCHEMA = schema_of(
-    [PROGRESS.schema[column] for column in PROGRESS.scalar_columns], struct_type(PROGRESS.list_field.fields), task_deadline="string"
+    [PROGRESS.schema[column] for column in PROGRESS.scalar_columns],
+    struct_type(PROGRESS.list_field.fields),
+    task_deadline="string",
 )
 CURATED_COLUMNS = CURATED_SCHEMA.fieldNames()
 CURATED_PARTITION = "created_at"

@@ -31,7 +31,17 @@ Steps = tuple[str, ...]
 _NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,9})?")
 _KINDS = {str: "string", bool: "boolean", int: "bigint", float: "double", list: "array", dict: "struct"}
 # The feed's type tags, each with the JSON type of what it wraps. SS and NS are lists of S and N contents.
-_CONTENT_TYPES = {"S": str, "N": str, "B": str, "BOOL": bool, "NULL": bool, "M": dict, "L": list, "SS": list, "NS": list}
+_CONTENT_TYPES = {
+    "S": str,
+    "N": str,
+    "B": str,
+    "BOOL": bool,
+    "NULL": bool,
+    "M": dict,
+    "L": list,
+    "SS": list,
+    "NS": list,
+}
 
 
 def _refuse(text: str) -> None:

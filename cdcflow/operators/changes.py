@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cdcflow.functions.identity import source_table_name
 from cdcflow.functions.images import decode_image, faulty_attribute
+from cdcflow.operators.joins import join_on
 from cdcflow.operators.keyed import first_by_key
 from cdcflow.operators.reshape import with_pinned
 from cdcflow.specs import TableSpec
@@ -37,11 +38,17 @@ def is_from(spec: TableSpec) -> Column:
 
 
 def is_delete(spec: TableSpec) -> Column:
-    return reduce(and_, [F.col(key).isNotNull() for key in spec.keys], (F.col("event_name") == DELETE_EVENT) & is_from(spec))
+    return reduce(
+        and_, [F.col(key).isNotNull() for key in spec.keys], (F.col("event_name") == DELETE_EVENT) & is_from(spec)
+    )
 
 
 def with_source_table(records: DataFrame) -> DataFrame:
-    return records if "source_table" in records.columns else records.withColumn("source_table", source_table_name("source_arn"))
+    return (
+        records
+        if "source_table" in records.columns
+        else records.withColumn("source_table", source_table_name("source_arn"))
+    )
 
 
 def with_record_pos(records: DataFrame) -> DataFrame:
@@ -111,7 +118,9 @@ def is_write_or_delete(specs: Sequence[TableSpec]) -> Column:
 def item_key(column: str, specs: Sequence[TableSpec]) -> Column:
     """For decoded records: a key column, from the image of a write and from the record of a delete."""
     owners = [spec for spec in specs if column in spec.keys]
-    return F.coalesce(*[value for spec in owners for value in (F.col(spec.name)[column], F.when(is_delete(spec), F.col(column)))])
+    return F.coalesce(
+        *[value for spec in owners for value in (F.col(spec.name)[column], F.when(is_delete(spec), F.col(column)))]
+    )
 
 
 def _with_item_columns(decoded: DataFrame, spec: TableSpec) -> DataFrame:
@@ -139,6 +148,20 @@ def first_deliveries(records: DataFrame) -> DataFrame:
     return first_by_key(with_record_pos(records), ["source_table", "seq"], ARRIVAL_ORDER)
 
 
+def lowest_seq(records: DataFrame) -> int | None:
+    return records.agg(F.min("seq")).collect()[0][0]
+
+
+def not_yet_stored(records: DataFrame, stored: DataFrame, identity: Sequence[str], since: int | None) -> DataFrame:
+    """Drop the records whose ``identity``, which includes ``seq``, is already stored.
+
+    ``since`` is the :func:`lowest_seq` among them; the scan of the stored rows skips everything older.
+    """
+    if since is None:
+        return records
+    return join_on(records, stored.where(F.col("seq") >= since).select(*identity), identity, "left_anti")
+
+
 def changes_in(decoded: DataFrame, spec: TableSpec) -> DataFrame:
     """A table's changes among decoded records. A delete is marked ``deleted`` and has only its key."""
     usable = _with_item_columns(decoded.where(is_write_or_delete([spec])), spec)

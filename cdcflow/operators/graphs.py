@@ -28,14 +28,20 @@ def overlapping_groups(memberships: DataFrame) -> DataFrame:
     ranked = join_on(memberships, degrees, ["member"]).withColumn("rank", F.struct("degree", "member"))
     groups = ranked.groupBy("group").agg(F.count("*").alias("size"), F.max("rank").alias("busiest"))
     proposing = materialize(
-        join_on(ranked.where(F.col("degree") > 1), groups, ["group"]).where(F.col("rank") != F.col("busiest")).drop("rank")
+        join_on(ranked.where(F.col("degree") > 1), groups, ["group"])
+        .where(F.col("rank") != F.col("busiest"))
+        .drop("rank")
     )
 
     blocks = F.ceil(F.col("degree") / _TILE_SIDE)
     own, each = F.pmod(F.xxhash64("group"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
 
     def side(name: str, row: Column, column: Column) -> DataFrame:
-        details = [F.col("group").alias(name), F.col("size").alias(f"size_{name}"), F.col("busiest").alias(f"busiest_{name}")]
+        details = [
+            F.col("group").alias(name),
+            F.col("size").alias(f"size_{name}"),
+            F.col("busiest").alias(f"busiest_{name}"),
+        ]
         return proposing.select("member", row.alias("row"), column.alias("column"), *details)
 
     pairs = side("a", own, each).join(side("b", each, own), ["member", "row", "column"]).where(F.col("a") < F.col("b"))
@@ -68,7 +74,12 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _is_stars(links: DataFrame) -> bool:
     ends = links.select(F.posexplode(F.array("low", "high")).alias("is_leaf", "node"))
-    return ends.groupBy("node").agg(F.sum("is_leaf").alias("up"), F.count("*").alias("all")).where("up > 0 AND all > 1").isEmpty()
+    return (
+        ends.groupBy("node")
+        .agg(F.sum("is_leaf").alias("up"), F.count("*").alias("all"))
+        .where("up > 0 AND all > 1")
+        .isEmpty()
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -77,7 +88,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes that are the smallest of their component get no row. Alternates the large-star and small-star
     steps of Kiveris et al. (2014), so even a long chain takes few passes and no task holds a component.
     """
-    links = edges.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+    links = edges.where(F.col("a") != F.col("b")).select(
+        F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")
+    )
     while True:
         links = materialize(_small_star(_large_star(links)))
         if _is_stars(links):
@@ -89,7 +102,9 @@ def _spread_residual(state: DataFrame, links: DataFrame) -> DataFrame:
     for step in range(_STEPS_PER_CYCLE):
         kept = [f"sum(if(share IS NULL, {name}, 0)) AS {name}" for name in state.columns if name != "node"]
         passed = f"coalesce(sum(share * r{step}), 0) AS r{step + 1}"
-        state = join_on(links, state, ["node"]).groupBy(F.col("target").alias("node")).agg(*map(F.expr, [*kept, passed]))
+        state = (
+            join_on(links, state, ["node"]).groupBy(F.col("target").alias("node")).agg(*map(F.expr, [*kept, passed]))
+        )
     return state
 
 
@@ -98,7 +113,9 @@ def _best_weights(spread: DataFrame) -> np.ndarray | None:
     size = _STEPS_PER_CYCLE + 1
     cells = list(combinations_with_replacement(range(size), 2))
     gram = np.zeros((size, size))
-    for (i, j), product in zip(cells, spread.selectExpr(*[f"sum(r{i} * r{j})" for i, j in cells]).collect()[0], strict=True):
+    for (i, j), product in zip(
+        cells, spread.selectExpr(*[f"sum(r{i} * r{j})" for i, j in cells]).collect()[0], strict=True
+    ):
         gram[i, j] = gram[j, i] = product
     effect = np.eye(size, size - 1) - np.eye(size, size - 1, -1)
     normal = effect.T @ gram @ effect
@@ -125,7 +142,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         F.col("source").alias("node"), "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
     )
     # A link without a share carries a node's own columns to the next step, so each step reads its input once.
-    links = materialize(shares.unionByName(nodes.select("node", F.col("node").alias("target")), allowMissingColumns=True))
+    links = materialize(
+        shares.unionByName(nodes.select("node", F.col("node").alias("target")), allowMissingColumns=True)
+    )
 
     state, is_accelerated = nodes.selectExpr("node", "0D AS x", "1D AS r0"), not nodes.isEmpty()
     residual = mass = 1.0 if is_accelerated else 0.0

@@ -36,10 +36,14 @@ def composite_key_join(
     return left.join(right, [a.eqNullSafe(b) for a, b in pairs], how)
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", match_nulls: bool = False) -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", match_nulls: bool = False
+) -> DataFrame:
     """:func:`composite_key_join` for keys of the same name, which the result has once."""
     if how not in _LEFT_DRIVEN:
         raise ValueError(f"how must be one of {', '.join(_LEFT_DRIVEN)}")
     aliases = {key: f"_right_{key}" for key in keys}
     right_keys = list(aliases.values())
-    return composite_key_join(left, right.withColumnsRenamed(aliases), keys, right_keys, how, match_nulls).drop(*right_keys)
+    return composite_key_join(
+        left, right.withColumnsRenamed(aliases), keys, right_keys, how, match_nulls
+    ).drop(*right_keys)

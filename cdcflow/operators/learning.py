@@ -14,7 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cdcflow.functions.counts import or_zero
+from cdcflow.functions.counts import or_zero, total
 from cdcflow.operators.joins import join_on
 from cdcflow.session import cached, materialize
 
@@ -23,21 +23,28 @@ _DECIMALS = 4
 _SEEDS = (1, 2, 3)
 
 
-def _with_label_rate(examples: DataFrame, training: DataFrame, name: str, keys: Sequence[str], prior: float, strength: float) -> DataFrame:
+def _with_label_rate(
+    examples: DataFrame, training: DataFrame, name: str, keys: Sequence[str], prior: float, strength: float
+) -> DataFrame:
     """Add how far the key's training labels lie above ``prior``, shrunk towards 0 for rare keys.
 
     A training row sees only the other folds, so that its own label doesn't leak into its feature.
     """
-    rates = [
-        f"coalesce(sum(if(fold != {fold}, label, 0)) - {prior!r}D * count_if(fold != {fold}), 0) / (count_if(fold != {fold}) + {strength!r}D)"
-        for fold in range(_FOLDS + 1)
-    ]
-    learned = training.groupBy(*keys).agg(F.expr(f"array({', '.join(rates)})").alias(name))
+
+    def rate_without(fold: int) -> Column:
+        others = F.col("fold") != fold
+        rows = F.count_if(others)
+        return (total(F.when(others, F.col("label"))) - prior * rows) / (rows + strength)
+
+    learned = training.groupBy(*keys).agg(F.array(*map(rate_without, range(_FOLDS + 1))).alias(name))
     return join_on(examples, learned, keys, "left").withColumn(name, or_zero(F.get(name, F.col("fold"))))
 
 
 def predict_labels(
-    examples: DataFrame, identity: Sequence[str], numbers: Sequence[str], categories: Mapping[str, tuple[Sequence[str], float]]
+    examples: DataFrame,
+    identity: Sequence[str],
+    numbers: Sequence[str],
+    categories: Mapping[str, tuple[Sequence[str], float]],
 ) -> DataFrame:
     """Learn ``label`` from the rows marked ``is_training``, and return the others with a ``probability``.
 
@@ -58,17 +65,23 @@ def predict_labels(
         featured = _with_label_rate(featured, training, name, keys, prior, strength)
     featured = materialize(featured)
     features = [*numbers, *categories]
-    vectors = featured.where("is_training").select("label", array_to_vector(F.array(*features).cast("array<double>")).alias("features"))
+    vectors = featured.where("is_training").select(
+        "label", array_to_vector(F.array(*features).cast("array<double>")).alias("features")
+    )
     model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-6).fit(vectors)
 
-    terms = [F.col(name) * round(float(weight), _DECIMALS) for name, weight in zip(features, model.coefficients, strict=True)]
+    terms = [
+        F.col(name) * round(float(weight), _DECIMALS) for name, weight in zip(features, model.coefficients, strict=True)
+    ]
     log_odds = sum(terms, F.lit(round(model.intercept, _DECIMALS)))
     return featured.where(~F.col("is_training")).withColumn("probability", 1 / (1 + F.exp(-log_odds)))
 
 
 def standardized(df: DataFrame, values: Mapping[str, Column]) -> dict[str, Column]:
     """Each value scaled to mean 0 and variance 1 over ``df``; 0 if it is constant."""
-    moments = df.agg(*[F.struct(F.avg(value), F.stddev_pop(value), F.min(value) < F.max(value)) for value in values.values()]).collect()[0]
+    moments = df.agg(
+        *[F.struct(F.avg(value), F.stddev_pop(value), F.min(value) < F.max(value)) for value in values.values()]
+    ).collect()[0]
     return {
         name: (value - float(f"{mean:.9g}")) / float(f"{spread:.9g}") if varies else F.lit(0.0)
         for (name, value), (mean, spread, varies) in zip(values.items(), moments, strict=True)

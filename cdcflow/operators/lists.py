@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 def first_of_each(elements: Column, id_field: str) -> Column:
     """The list with only the first element for each id, and without those that have none."""
-    return F.filter(elements, lambda element, index: F.array_position(elements[id_field], element[id_field]) == index + 1)
+    return F.filter(
+        elements, lambda element, index: F.array_position(elements[id_field], element[id_field]) == index + 1
+    )
 
 
 def last_of_each(elements: Column, id_field: str) -> Column:
@@ -23,7 +25,10 @@ def diff_lists(df: DataFrame, old: str, new: str, id_field: str) -> DataFrame:
     ids = F.array_union(*[F.coalesce(side[id_field], F.array()) for side in (before, after)])
     per_id = df.where(~before.eqNullSafe(after)).withColumn(id_field, F.explode(F.array_compact(ids)))
     paired = per_id.withColumns(
-        {side: F.get(side, (F.array_position(F.col(side)[id_field], F.col(id_field)) - 1).cast("int")) for side in (old, new)}
+        {
+            side: F.get(side, (F.array_position(F.col(side)[id_field], F.col(id_field)) - 1).cast("int"))
+            for side in (old, new)
+        }
     )
     kind = F.when(before.isNull(), "ADDED").when(after.isNull(), "DROPPED").otherwise("CHANGED")
     return paired.where(~before.eqNullSafe(after)).withColumn("change_kind", kind)

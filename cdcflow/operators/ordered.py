@@ -36,7 +36,9 @@ def range_number(df: DataFrame, column: str) -> Column:
     bounds = F.expr("array(" + ",".join(f"{cut!r}D" for cut in cuts) + ")")
     strides = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
     return F.aggregate(
-        strides, F.lit(0), lambda passed, stride: F.when(F.get(bounds, passed + stride - 1) <= value, passed + stride).otherwise(passed)
+        strides,
+        F.lit(0),
+        lambda passed, stride: F.when(F.get(bounds, passed + stride - 1) <= value, passed + stride).otherwise(passed),
     )
 
 
@@ -59,7 +61,9 @@ def scan_in_order(
     The input is read once and shuffled twice, or three times for running values.
     """
     previous, following, sums, maxima = previous or {}, following or {}, sums or {}, maxima or {}
-    running = {name: (F.sum, source) for name, source in sums.items()} | {name: (F.max, source) for name, source in maxima.items()}
+    running = {name: (F.sum, source) for name, source in sums.items()} | {
+        name: (F.max, source) for name, source in maxima.items()
+    }
     is_first, is_last = F.col("_row") == 1, F.col("_is_last")
 
     inside = Window.partitionBy(*keys, "_range").orderBy(*order)
@@ -76,12 +80,19 @@ def scan_in_order(
     carried = {name: f"_carried_{name}" for name in running}
     linked = local.withColumn("_lane", F.when(is_first | is_last, -1).otherwise(F.col("_range"))).withColumns(
         {name: F.when(is_first, F.lag(source).over(across)).otherwise(F.col(name)) for name, source in previous.items()}
-        | {name: F.when(is_last, F.lead(source).over(across)).otherwise(F.col(name)) for name, source in following.items()}
+        | {
+            name: F.when(is_last, F.lead(source).over(across)).otherwise(F.col(name))
+            for name, source in following.items()
+        }
         | {carried[name]: combine(F.when(is_last, F.col(name))).over(earlier) for name, (combine, _) in running.items()}
     )
 
     if running:
-        from_first = Window.partitionBy(*keys, "_range").orderBy("_row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        from_first = (
+            Window.partitionBy(*keys, "_range")
+            .orderBy("_row")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
         linked = linked.withColumns(
             {name: or_zero(name) + or_zero(F.first(carried[name]).over(from_first)) for name in sums}
             | {name: F.greatest(F.col(name), F.first(carried[name]).over(from_first)) for name in maxima}

@@ -134,7 +134,10 @@ def with_pinned(df: DataFrame, **columns: Column) -> DataFrame:
 def _from_attribute(value: Column, field: Field) -> Column:
     if isinstance(field, Records):
         return F.transform(
-            value, lambda e: F.when(e.isNotNull(), F.struct(*[_from_attribute(e[f.attribute], f).alias(f.column) for f in field.fields]))
+            value,
+            lambda e: F.when(
+                e.isNotNull(), F.struct(*[_from_attribute(e[f.attribute], f).alias(f.column) for f in field.fields])
+            ),
         )
     return value.try_cast("int" if isinstance(field, Number) else "string")
 
@@ -146,4 +149,6 @@ def conform_items(df: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> D
     """
     if set(spec.columns) <= set(df.columns):
         return df.select(*keep, *spec.columns)
-    return df.select(*keep, *[_from_attribute(named(field.attribute), field).alias(field.column) for field in spec.fields])
+    return df.select(
+        *keep, *[_from_attribute(named(field.attribute), field).alias(field.column) for field in spec.fields]
+    )

@@ -42,11 +42,16 @@ def audience_clusters(progress: DataFrame, one_in: int = 10) -> DataFrame:
     links = materialize(strong.select(F.col("campaign_a").alias("a"), F.col("campaign_b").alias("b")))
     facts = (
         progress.select("campaign_id")
-        .unionByName(links.select(F.explode(F.array("a", "b")).alias("campaign_id"), F.lit(1).alias("link")), allowMissingColumns=True)
+        .unionByName(
+            links.select(F.explode(F.array("a", "b")).alias("campaign_id"), F.lit(1).alias("link")),
+            allowMissingColumns=True,
+        )
         .unionByName(connected_components(links).toDF("campaign_id", "component"), allowMissingColumns=True)
     )
     members = materialize(
-        facts.groupBy("campaign_id").agg(F.coalesce(F.min("component"), "campaign_id").alias("cluster_id"), total("link").alias("link_count"))
+        facts.groupBy("campaign_id").agg(
+            F.coalesce(F.min("component"), "campaign_id").alias("cluster_id"), total("link").alias("link_count")
+        )
     )
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     return join_on(members, sizes, ["cluster_id"]).select("campaign_id", "cluster_id", "cluster_size", "link_count")
@@ -59,7 +64,13 @@ def _dated_joins(progress: DataFrame) -> DataFrame:
 def campaign_moves(progress: DataFrame) -> DataFrame:
     """How many users joined campaign ``target`` right after ``source``; a null source is a user's first."""
     joins = _dated_joins(progress)
-    journeys = scan_in_order(joins, ["user_id"], ["joined_at", "campaign_id"], range_number(joins, "joined_at"), previous={"source": "campaign_id"})
+    journeys = scan_in_order(
+        joins,
+        ["user_id"],
+        ["joined_at", "campaign_id"],
+        range_number(joins, "joined_at"),
+        previous={"source": "campaign_id"},
+    )
     return journeys.groupBy("source", F.col("campaign_id").alias("target")).agg(F.count("*").alias("weight"))
 
 
@@ -71,7 +82,10 @@ def flow_rank(progress: DataFrame) -> DataFrame:
     nodes = materialize(
         ends.where(F.col("node").isNotNull())
         .groupBy("node")
-        .agg(total(F.col("weight") * F.col("is_target")).alias("moves_in"), total(F.col("weight") * (1 - F.col("is_target"))).alias("moves_out"))
+        .agg(
+            total(F.col("weight") * F.col("is_target")).alias("moves_in"),
+            total(F.col("weight") * (1 - F.col("is_target"))).alias("moves_out"),
+        )
     )
     scores = page_rank(nodes, moves.where(F.col("source").isNotNull()))
     return nodes.join(scores, "node").withColumnRenamed("node", "campaign_id")
@@ -84,19 +98,32 @@ def _trending(progress: DataFrame) -> DataFrame:
     today = progress.agg(F.percentile(joined - F.pmod(joined, F.lit(DAY)), 0.99)).collect()[0][0] or 0
     recency = F.floor(F.pow(0.5, F.greatest(F.lit(today) - joined, F.lit(0)) / (DAY * _HALF_LIFE_DAYS)) * _UNIT)
     weights = materialize(
-        progress.groupBy("campaign_id").agg((total(F.when(joined.isNotNull(), recency)) + 1).alias("recent"), F.count("*").alias("joins"))
+        progress.groupBy("campaign_id").agg(
+            (total(F.when(joined.isNotNull(), recency)) + 1).alias("recent"), F.count("*").alias("joins")
+        )
     )
     all_recent = weights.agg(F.sum("recent")).collect()[0][0] or 1
     return weights.select(
-        "campaign_id", (F.col("recent") / all_recent).alias("trend"), F.sqrt(F.col("recent") / F.col("joins") / _UNIT).alias("freshness")
+        "campaign_id",
+        (F.col("recent") / all_recent).alias("trend"),
+        F.sqrt(F.col("recent") / F.col("joins") / _UNIT).alias("freshness"),
     )
 
 
 def _related(progress: DataFrame, trending: DataFrame) -> DataFrame:
     """For each ``campaign_id``, the campaigns that its users often join just before or after, with a ``pull``."""
     moves = campaign_moves(progress).where(F.col("source").isNotNull())
-    both_ways = F.array(*[F.struct(F.col(a).alias("origin"), F.col(b).alias("campaign_id")) for a, b in (("source", "target"), ("target", "source"))])
-    links = materialize(moves.select(F.inline(both_ways), "weight").groupBy("origin", "campaign_id").agg(F.sum("weight").alias("weight")))
+    both_ways = F.array(
+        *[
+            F.struct(F.col(a).alias("origin"), F.col(b).alias("campaign_id"))
+            for a, b in (("source", "target"), ("target", "source"))
+        ]
+    )
+    links = materialize(
+        moves.select(F.inline(both_ways), "weight")
+        .groupBy("origin", "campaign_id")
+        .agg(F.sum("weight").alias("weight"))
+    )
     totals = links.groupBy("origin").agg(F.sum("weight").alias("all"))
     shares = join_on(links, totals, ["origin"]).where(F.col("weight") >= F.col("all") * _MIN_LINK_SHARE)
     pull = F.floor(F.col("weight") / (F.col("all") + 10) * F.col("freshness") * _LINK_WEIGHT * _UNIT)
@@ -111,8 +138,12 @@ def _top_trending(progress: DataFrame, trending: DataFrame, count: int) -> DataF
     keyed = trending.withColumns({"order": -F.col("trend") * (1 + F.hash("campaign_id") * 1e-21), "one": F.lit(1)})
     ranked = scan_in_order(keyed, [], ["order", "campaign_id"], range_number(keyed, "order"), sums={"rank": "one"})
     needed = progress.groupBy("user_id").agg((F.count("*") + count).alias("needed"))
-    starts = needed.withColumn("start", F.explode(F.sequence(F.lit(1), "needed", F.lit(_RANKS_PER_ROW)))).hint("rebalance")
-    ranks = starts.select("user_id", F.explode(F.sequence("start", F.least("needed", F.col("start") + _RANKS_PER_ROW - 1))).alias("rank"))
+    starts = needed.withColumn(
+        "start", F.explode(F.sequence(F.lit(1), "needed", F.lit(_RANKS_PER_ROW)))
+    ).hint("rebalance")
+    ranks = starts.select(
+        "user_id", F.explode(F.sequence("start", F.least("needed", F.col("start") + _RANKS_PER_ROW - 1))).alias("rank")
+    )
     return join_on(ranks, ranked, ["rank"]).select("user_id", F.col("campaign_id").alias("candidate"), "trend")
 
 
@@ -136,7 +167,9 @@ def recommend_campaigns(progress: DataFrame, count: int = 5) -> DataFrame:
         .agg((F.max("trend") + or_zero(F.sum("pull")) / _UNIT).alias("score"), F.count("joined").alias("joined"))
         .where(F.col("joined") == 0)
     )
-    return top_per_key(scored, ["user_id"], [F.desc("score"), "campaign_id"], count, "place").select("user_id", "place", "campaign_id", "score")
+    return top_per_key(scored, ["user_id"], [F.desc("score"), "campaign_id"], count, "place").select(
+        "user_id", "place", "campaign_id", "score"
+    )
 
 
 def with_later_joins(recommendations: DataFrame, later: DataFrame) -> DataFrame:

@@ -59,7 +59,9 @@ def key_collisions(records: DataFrame) -> DataFrame:
             F.count("*").alias("item_count"),
             F.sum("writes").alias("write_count"),
             winner.alias("winner_campaign_id"),
-            F.array_join(F.sort_array(F.array_remove(F.collect_set("campaign_id"), winner)), ",").alias("lost_campaign_ids"),
+            F.array_join(
+                F.sort_array(F.array_remove(F.collect_set("campaign_id"), winner)), ","
+            ).alias("lost_campaign_ids"),
         )
         .where(F.col("item_count") > 1)
     )
@@ -70,7 +72,9 @@ def stale_objects(records: DataFrame) -> DataFrame:
     key = F.coalesce(*[object_key(spec, F.col(spec.name)) for spec in SOURCE_TABLES])
     written = decode_records(filter_changes(records), SOURCE_TABLES).where(is_write(SOURCE_TABLES))
     versions = materialize(
-        written.groupBy(key.alias("object_key"), "seq").agg(F.max("arrival_no").alias("arrival_no"), F.count("*").alias("deliveries"))
+        written.groupBy(key.alias("object_key"), "seq").agg(
+            F.max("arrival_no").alias("arrival_no"), F.count("*").alias("deliveries")
+        )
     )
     landed = versions.groupBy("object_key").agg(
         F.max("arrival_no").alias("landed_arrival_no"),
@@ -79,7 +83,9 @@ def stale_objects(records: DataFrame) -> DataFrame:
         (F.max_by("deliveries", "arrival_no") > 1).alias("redelivered"),
     )
     stale = landed.where(F.col("landed_seq") < F.col("newest_seq"))
-    newer = join_on(versions.select("object_key", "seq"), stale, ["object_key"]).where(F.col("seq") > F.col("landed_seq"))
+    newer = join_on(versions.select("object_key", "seq"), stale, ["object_key"]).where(
+        F.col("seq") > F.col("landed_seq")
+    )
     return newer.groupBy(*stale.columns).agg(F.count("*").alias("versions_behind")).select(
         "object_key", "landed_arrival_no", "landed_seq", "newest_seq", "versions_behind", "redelivered"
     )
@@ -105,7 +111,9 @@ def excess_reward() -> Column:
 
 def rule_violations(progress: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Validated tasks that earned more than the campaign offered or were validated after their deadline."""
-    rows = task_rows(progress, campaigns, [TASK_STATE, "validated_at", "reward_earned"], ["reward_amount", "task_deadline"])
+    rows = task_rows(
+        progress, campaigns, [TASK_STATE, "validated_at", "reward_earned"], ["reward_amount", "task_deadline"]
+    )
     lateness = F.greatest(seconds_between(parse_time("task_deadline"), parse_time("validated_at")), F.lit(0))
     judged = rows.where(F.col(TASK_STATE) == VALIDATED).select(
         *ITEM_KEY, "created_at", "task_id", excess_reward().alias("excess_reward"), lateness.alias("seconds_late")
@@ -122,11 +130,16 @@ def definition_problems(campaigns: DataFrame) -> DataFrame:
         "no_tasks": or_zero(F.array_size(ids)) == 0,
         "missing_task_id": count_where(ids, lambda task_id: task_id.isNull() | (task_id == "")),
         "repeated_task": F.array_size(F.array_distinct(repeats)),
-        "bad_time": count_where(F.concat(F.array(*_CAMPAIGN_TIMES), F.coalesce(deadlines, F.array())), lambda text: parse_time(text).isNull()),
+        "bad_time": count_where(
+            F.concat(F.array(*_CAMPAIGN_TIMES), F.coalesce(deadlines, F.array())),
+            lambda text: parse_time(text).isNull(),
+        ),
         "deadline_after_end": count_where(deadlines, lambda text: parse_time(text) > end),
         "claim_before_end": parse_time("reward_claim_deadline") < end,
     }
-    counted = F.array(*[F.struct(F.lit(name).alias("problem"), n.cast("int").alias("occurrences")) for name, n in problems.items()])
+    counted = F.array(
+        *[F.struct(F.lit(name).alias("problem"), n.cast("int").alias("occurrences")) for name, n in problems.items()]
+    )
     return campaigns.select("campaign_id", F.inline(counted)).where(F.col("occurrences") > 0)
 
 
@@ -139,7 +152,9 @@ def column_profile(df: DataFrame) -> DataFrame:
         F.struct(
             F.lit(field.name).alias("column_name"),
             named(field.name).cast("string").alias("text"),
-            (named(field.name) if isinstance(field.dataType, IntegralType) else F.lit(None)).cast("bigint").alias("number"),
+            (named(field.name) if isinstance(field.dataType, IntegralType) else F.lit(None))
+            .cast("bigint")
+            .alias("number"),
         )
         for field in df.schema
     ]

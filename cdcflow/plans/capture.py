@@ -23,11 +23,19 @@ from cdcflow.specs import TableSpec, schema_of
 QUARANTINE = "quarantine"
 
 _ORIGIN = schema_of(object_key="string", arrival_no="bigint", record_pos="int")
-_REJECTED = schema_of(fault="string", attribute_path="string", event_name="string", source_arn="string", seq="bigint", text="string")
+_REJECTED = schema_of(
+    fault="string", attribute_path="string", event_name="string", source_arn="string", seq="bigint", text="string"
+)
 _ATTRIBUTES = {field.name: field for spec in SOURCE_TABLES for field in spec.attribute_schema}
 _ZONE_SCHEMA = schema_of(_ORIGIN, _ATTRIBUTES.values(), _REJECTED, dataset="string")
 _REPORT_SCHEMA = schema_of(
-    BATCH_SCHEMA, status="string", record_count="int", failed_pos="int", written_count="int", skipped_count="int", attempt="int"
+    BATCH_SCHEMA,
+    status="string",
+    record_count="int",
+    failed_pos="int",
+    written_count="int",
+    skipped_count="int",
+    attempt="int",
 )
 _REWARD_FIELD = {PROGRESS.name: "reward_earned", CAMPAIGN.name: "reward_amount"}
 
@@ -36,11 +44,15 @@ def _as_zone_rows(df: DataFrame, dataset: Column, key: Column, **rejected: Colum
     """Lay the item structs of all tables side by side. JSON omits nulls, so each line has only its own."""
     renamed = df.withColumns({spec.name: with_attribute_names(F.col(spec.name), spec) for spec in SOURCE_TABLES})
     attributes = [
-        F.coalesce(*[F.col(spec.name)[name] for spec in SOURCE_TABLES if name in spec.attribute_schema.names]).alias(name)
+        F.coalesce(
+            *[F.col(spec.name)[name] for spec in SOURCE_TABLES if name in spec.attribute_schema.names]
+        ).alias(name)
         for name in _ATTRIBUTES
     ]
     details = [F.when(dataset == QUARANTINE, value).alias(name) for name, value in rejected.items()]
-    return renamed.select(dataset.alias("dataset"), key.alias("object_key"), "arrival_no", "record_pos", *attributes, *details)
+    return renamed.select(
+        dataset.alias("dataset"), key.alias("object_key"), "arrival_no", "record_pos", *attributes, *details
+    )
 
 
 class RawZone:
@@ -64,7 +76,10 @@ class RawZone:
         is_bad = F.col("fault").isNotNull()
         place = F.concat_ws("/", F.lit(QUARANTINE), "source_table", "arrival_no", "record_pos")
         kept = decoded.where(is_bad | is_write(SOURCE_TABLES)).withColumn(
-            "key", F.when(is_bad, place).otherwise(F.coalesce(*[object_key(spec, F.col(spec.name)) for spec in SOURCE_TABLES]))
+            "key",
+            F.when(is_bad, place).otherwise(
+                F.coalesce(*[object_key(spec, F.col(spec.name)) for spec in SOURCE_TABLES])
+            ),
         )
         rows = _as_zone_rows(
             kept,
@@ -90,7 +105,9 @@ class RawZone:
             {"arrival_no": F.unix_micros("modified_at"), "record_pos": F.lit(0)}
         )
         dataset = F.coalesce(*[F.when(F.col(name).isNotNull(), name) for name in items], F.lit(QUARANTINE))
-        self.table.replace(_as_zone_rows(parsed, dataset, F.col("object_key"), fault=F.lit("bad_json"), text=F.col("body")))
+        self.table.replace(
+            _as_zone_rows(parsed, dataset, F.col("object_key"), fault=F.lit("bad_json"), text=F.col("body"))
+        )
 
     def objects(self, spec: TableSpec) -> DataFrame:
         """A table's current items, with each one's object key and place in the feed."""

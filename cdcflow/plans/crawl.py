@@ -9,7 +9,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from cdcflow.campaigns import SOURCE_TABLES
 from cdcflow.functions import json_trees
@@ -41,7 +50,9 @@ def discover_fields(documents: DataFrame) -> DataFrame:
     shapes = documents.withColumn("shape", json_trees.plain_shape(F.col("body"))).groupBy("table_name", "shape").count()
     paths = shapes.select("table_name", "count", F.inline(F.from_json("shape", json_trees.PLAIN_SHAPE)))
     kinds = F.array_sort(F.array_distinct(F.flatten(F.collect_set("kinds"))))
-    field_type = F.when(F.size(kinds) == 1, kinds[0]).when(kinds == F.lit(["bigint", "double"]), "double").otherwise("string")
+    field_type = (
+        F.when(F.size(kinds) == 1, kinds[0]).when(kinds == F.lit(["bigint", "double"]), "double").otherwise("string")
+    )
     fields = materialize(
         paths.groupBy("table_name", F.array_join("steps", "").alias("field_path")).agg(
             field_type.alias("field_type"),
@@ -49,7 +60,9 @@ def discover_fields(documents: DataFrame) -> DataFrame:
             F.min("steps").alias("steps"),
         )
     )
-    ancestors = F.transform(F.slice("steps", 2, F.size("steps")), lambda _, i: F.array_join(F.slice("steps", 1, i + 1), ""))
+    ancestors = F.transform(
+        F.slice("steps", 2, F.size("steps")), lambda _, i: F.array_join(F.slice("steps", 1, i + 1), "")
+    )
     strings = fields.where(F.col("field_type") == "string").select("table_name", F.col("field_path").alias("ancestor"))
     lineage = fields.select("table_name", "field_path", F.explode(ancestors).alias("ancestor"))
     hidden = join_on(lineage, strings, ["table_name", "ancestor"], "left_semi")
@@ -95,21 +108,33 @@ class Crawler:
         table_name, readable = raw_table_name("object_key", SOURCE_TABLES), F.col("readable")
         checked = objects.where(table_name.isNotNull()).withColumn("readable", is_json_object(F.col("body")))
         # In valid JSON a raw line break can only be spacing between tokens.
-        line = F.when(readable, F.translate("body", "\r\n", "  ")).otherwise(record_to_json(F.struct("object_key", "body")))
-        self.lines.replace(checked.select(line.alias("body"), F.when(readable, table_name).otherwise(UNREADABLE).alias("table_name")))
+        line = F.when(readable, F.translate("body", "\r\n", "  ")).otherwise(
+            record_to_json(F.struct("object_key", "body"))
+        )
+        self.lines.replace(
+            checked.select(line.alias("body"), F.when(readable, table_name).otherwise(UNREADABLE).alias("table_name"))
+        )
 
         fields = materialize(discover_fields(self.lines.read(spec.name for spec in SOURCE_TABLES)))
         found = fields.limit(MAX_SCHEMA_PATHS + 1).collect()
         if len(found) > MAX_SCHEMA_PATHS:
             raise ValueError(f"The raw objects have more than {MAX_SCHEMA_PATHS} paths, too many for a table schema")
         for spec in SOURCE_TABLES:
-            schema = schema_from_fields(field for field in found if field.table_name == spec.name) or spec.attribute_schema
-            publish_folders(self.spark, f"{database}.{spec.name}", self.lines.single_location(spec.name), "json", schema)
+            schema = (
+                schema_from_fields(field for field in found if field.table_name == spec.name) or spec.attribute_schema
+            )
+            publish_folders(
+                self.spark, f"{database}.{spec.name}", self.lines.single_location(spec.name), "json", schema
+            )
         return fields.drop("steps")
 
     def unreadable(self) -> DataFrame:
         """The key and body of each object that the last crawl could not read."""
-        return self.lines.read([UNREADABLE]).select(F.from_json("body", "object_key string, body string").alias("o")).select("o.*")
+        return (
+            self.lines.read([UNREADABLE])
+            .select(F.from_json("body", "object_key string, body string").alias("o"))
+            .select("o.*")
+        )
 
 
 @dataclass(frozen=True)
@@ -134,7 +159,9 @@ class Intake:
 
     def prepare(self, objects: DataFrame, until: datetime | None = None) -> PendingScan:
         base = self.table.head
-        known = objects.withColumn("table_name", raw_table_name("object_key", SOURCE_TABLES)).where(F.col("table_name").isNotNull())
+        known = objects.withColumn("table_name", raw_table_name("object_key", SOURCE_TABLES)).where(
+            F.col("table_name").isNotNull()
+        )
         fresh, bookmark = rows_after(known, "modified_at", "object_key", base.notes.get("bookmark"), until)
         if bookmark == base.notes.get("bookmark"):
             return PendingScan(base, [], bookmark)

@@ -56,10 +56,16 @@ def task_rows(
     """
     task_fields = ["task_id", *(name for name in task_fields if name != "task_id")]
     tried = flatten_structs(explode_rows(progress, "progress_details", fields=task_fields))
-    defined = explode_rows(campaigns.select("campaign_id", "campaign_tasks"), "campaign_tasks", fields=["task_id", *offer_fields])
+    defined = explode_rows(
+        campaigns.select("campaign_id", "campaign_tasks"), "campaign_tasks", fields=["task_id", *offer_fields]
+    )
     offered = prefix_columns(flatten_structs(defined), "right_")
     joined = composite_key_join(
-        tried, offered, ["campaign_id", "progress_details.task_id"], ["right_campaign_id", "right_campaign_tasks.task_id"], how
+        tried,
+        offered,
+        ["campaign_id", "progress_details.task_id"],
+        ["right_campaign_id", "right_campaign_tasks.task_id"],
+        how,
     )
     types = dict(joined.dtypes)
     kept = [*tried.columns, *(f"right_campaign_tasks.{name}" for name in offer_fields)]
@@ -80,7 +86,9 @@ def distinct_offers(campaigns: DataFrame, *keys: str) -> DataFrame:
 
 def all_task_rows(progress: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Task rows plus everything that :func:`task_rows` drops, with the reason in ``match_status``."""
-    offers = list_rows(campaigns.select("campaign_id", "campaign_tasks"), "campaign_tasks", fields=["task_id", "task_deadline"])
+    offers = list_rows(
+        campaigns.select("campaign_id", "campaign_tasks"), "campaign_tasks", fields=["task_id", "task_deadline"]
+    )
     known = campaigns.select("campaign_id", F.lit(True).alias("campaign_known"))
     tasks = item_rows(join_on(progress, known, ["campaign_id"], "left"), PROGRESS)
     joined = join_on(tasks, offers.withColumn("task_known", F.lit(True)), ["campaign_id", "task_id"], "left")

@@ -30,7 +30,7 @@ _STORED_RECORD = schema_of(RECORD_SCHEMA, source_table="string")
 
 
 def unpack_to_table(batches: DataFrame, root: str) -> SplitTable:
-    """Store batches with one row per record in the partition ``records``; payloads that can't be read go to ``unreadable``."""
+    """Store one row per record in the partition ``records``, and each bad payload in ``unreadable``."""
     rows = unpack_batches(batches).where(~F.col("record_count").eqNullSafe(0))
     rows = rows.withColumn("output", F.when(F.col("record_count").isNull(), UNREADABLE).otherwise(RECORDS))
     table = SplitTable(batches.sparkSession, root, rows.schema, partition_by="output")
@@ -86,7 +86,9 @@ def compact_log(records: DataFrame, root: str) -> SplitTable:
     last = first_deliveries(keyed).groupBy(*identity).agg(
         F.max_by(record, "seq").alias("record"), (F.count("*") - 1).alias("superseded_count")
     )
-    table = SplitTable(records.sparkSession, root, schema_of(_STORED_RECORD, superseded_count="bigint"), partition_by="source_table")
+    table = SplitTable(
+        records.sparkSession, root, schema_of(_STORED_RECORD, superseded_count="bigint"), partition_by="source_table"
+    )
     table.replace(last.select(*identity, "record.*", "superseded_count"))
     return table
 
@@ -106,10 +108,18 @@ def attribute_drift(records: DataFrame) -> DataFrame:
     shapes = (
         images.withColumn("shape", json_trees.tagged_shape(F.col("new_image")))
         .groupBy("source_table", "shape")
-        .agg(F.count("*").alias("records"), F.min("changed_at").alias("first_seen"), F.max("changed_at").alias("last_seen"))
+        .agg(
+            F.count("*").alias("records"),
+            F.min("changed_at").alias("first_seen"),
+            F.max("changed_at").alias("last_seen"),
+        )
     )
     return (
         shapes.select("*", F.inline(F.from_json("shape", json_trees.TAGGED_SHAPE)))
         .groupBy("source_table", "attribute_path", "tag")
-        .agg(F.sum("records").alias("record_count"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+        .agg(
+            F.sum("records").alias("record_count"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
     )

@@ -34,7 +34,8 @@ def _timeline(export: DataFrame, records: DataFrame, spec: TableSpec) -> DataFra
 
 def latest_progress(records: DataFrame) -> DataFrame:
     """Each progress item's newest write, with the number of its versions. Deletes are ignored."""
-    versions = first_by_key(writes(records, PROGRESS).withColumn("task_count", F.array_size("progress_details")), [*ITEM_KEY, "seq"], ["arrival_no"])
+    written = writes(records, PROGRESS).withColumn("task_count", F.array_size("progress_details"))
+    versions = first_by_key(written, [*ITEM_KEY, "seq"], ["arrival_no"])
     values = [column for column in PROGRESS.scalar_columns if column not in ITEM_KEY]
     newest = versions.groupBy(*ITEM_KEY).agg(
         F.max_by(F.struct(*values, "seq", "task_count"), "seq").alias("item"), F.count("*").alias("version_count")
@@ -45,7 +46,11 @@ def latest_progress(records: DataFrame) -> DataFrame:
 def table_as_of(export: DataFrame, records: DataFrame, spec: TableSpec, instant: datetime) -> DataFrame:
     """A source table's live items as they stood just before ``instant``."""
     earlier = records.where(F.col("changed_at") < F.lit(instant))
-    return latest_by_key(_timeline(export, earlier, spec), spec.keys, ["seq"]).where(~F.col("deleted")).select(*spec.columns)
+    return (
+        latest_by_key(_timeline(export, earlier, spec), spec.keys, ["seq"])
+        .where(~F.col("deleted"))
+        .select(*spec.columns)
+    )
 
 
 def version_history(records: DataFrame) -> DataFrame:
@@ -86,7 +91,8 @@ def daily_snapshots(export: DataFrame, records: DataFrame) -> DataFrame:
     first_day, last_day = (F.lit(day).cast("bigint") for day in per_day.agg(F.min("day"), F.max("day")).collect()[0])
 
     day, seq = F.col("day"), F.col("seq")
-    exported = export.select(*columns, F.lit(False).alias("deleted"), (first_day - 1).alias("day")).where(day.isNotNull())
+    eve = first_day - 1
+    exported = export.where(eve.isNotNull()).select(*columns, F.lit(False).alias("deleted"), eve.alias("day"))
     item_days = Window.partitionBy(*ITEM_KEY).orderBy("day")
     versions = (
         per_day.unionByName(exported, allowMissingColumns=True)
@@ -126,13 +132,25 @@ def deadlines_as_of(campaign_export: DataFrame, records: DataFrame) -> DataFrame
     names the version in force. What remains are plain equi-joins.
     """
     progress = changes(records, PROGRESS).where(~F.col("deleted"))
-    written = materialize(progress.select("seq", *ITEM_KEY, "changed_at", F.col("progress_details.task_id").alias("task_id")))
-    versions = materialize(changes(records, CAMPAIGN).select("campaign_id", "changed_at", F.col("seq").alias("campaign_seq"), "campaign_tasks"))
+    written = materialize(
+        progress.select("seq", *ITEM_KEY, "changed_at", F.col("progress_details.task_id").alias("task_id"))
+    )
+    versions = materialize(
+        changes(records, CAMPAIGN).select(
+            "campaign_id", "changed_at", F.col("seq").alias("campaign_seq"), "campaign_tasks"
+        )
+    )
 
     moment = ["campaign_id", "changed_at"]
     moments = written.select(*moment).unionByName(versions.drop("campaign_tasks"), allowMissingColumns=True)
     timeline = moments.groupBy(*moment).agg(F.max("campaign_seq").alias("changed_seq"))
-    in_force = scan_in_order(timeline, ["campaign_id"], ["changed_at"], range_number(moments, "changed_at"), maxima={"campaign_seq": "changed_seq"})
+    in_force = scan_in_order(
+        timeline,
+        ["campaign_id"],
+        ["changed_at"],
+        range_number(moments, "changed_at"),
+        maxima={"campaign_seq": "changed_seq"},
+    )
 
     tasks = explode_rows(join_on(written, in_force.drop("changed_seq"), moment), "task_id", position="pos")
     offers = distinct_offers(versions.unionByName(campaign_export, allowMissingColumns=True), "campaign_seq")
@@ -144,7 +162,9 @@ def deadlines_as_of(campaign_export: DataFrame, records: DataFrame) -> DataFrame
 def _task_differences(export: DataFrame, records: DataFrame, spec: TableSpec, last_counts: bool) -> DataFrame:
     """Each write's task list against the item's previous one, as ``old`` and ``new`` elements."""
     tasks = F.col(spec.list_field.column)
-    lists = _timeline(export, records, spec).select(*spec.keys, "seq", "deleted", (F.reverse(tasks) if last_counts else tasks).alias("new"))
+    lists = _timeline(export, records, spec).select(
+        *spec.keys, "seq", "deleted", (F.reverse(tasks) if last_counts else tasks).alias("new")
+    )
     paired = scan_in_order(lists, spec.keys, ["seq"], range_number(records, "seq"), previous={"old": "new"})
     return diff_lists(paired.where(F.col("seq").isNotNull() & ~F.col("deleted")), "old", "new", "task_id")
 
@@ -200,7 +220,8 @@ def state_transitions(records: DataFrame) -> DataFrame:
     steps = changes(records, PROGRESS).withColumn("to_state", state)
     compared = scan_in_order(steps, ITEM_KEY, ["seq"], ranges, previous={"from_state": "to_state"})
     stays = compared.where(~F.col("to_state").eqNullSafe(F.col("from_state")))
-    moves = scan_in_order(stays, ITEM_KEY, ["seq"], ranges, previous={"since": "changed_at"}).where(F.col("from_state").isNotNull())
+    timed = scan_in_order(stays, ITEM_KEY, ["seq"], ranges, previous={"since": "changed_at"})
+    moves = timed.where(F.col("from_state").isNotNull())
     stayed = seconds_between("since", "changed_at")
     return moves.groupBy("from_state", "to_state").agg(
         F.count("*").alias("transition_count"),
@@ -218,7 +239,9 @@ def reward_ledger(export: DataFrame, records: DataFrame) -> DataFrame:
     moves = compared.withColumn("amount", F.col("value") - or_zero("old_value")).where(F.col("amount") != 0)
     # A user's exported totals become one opening entry, however many items they have.
     entries = moves.groupBy("user_id", "seq").agg(
-        F.max("campaign_id").alias("campaign_id"), F.max("changed_at").alias("changed_at"), F.sum("amount").alias("amount")
+        F.max("campaign_id").alias("campaign_id"),
+        F.max("changed_at").alias("changed_at"),
+        F.sum("amount").alias("amount"),
     )
     balances = scan_in_order(entries, ["user_id"], ["seq"], ranges, sums={"balance": "amount"})
     return balances.where(F.col("seq").isNotNull()).select("seq", *ITEM_KEY, "changed_at", "amount", "balance")

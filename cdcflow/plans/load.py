@@ -52,7 +52,9 @@ class SourceTable:
         stored, ranges = self.items.read(), range_number(puts, "put_no")
         if self.items.exists:
             applied = stored.select(*self.spec.keys, F.col("put_no").alias("applied_no"))
-            puts = join_on(puts, applied, self.spec.keys, "left").where(~F.coalesce(F.col("put_no") <= F.col("applied_no"), F.lit(False)))
+            puts = join_on(puts, applied, self.spec.keys, "left").where(
+                ~F.coalesce(F.col("put_no") <= F.col("applied_no"), F.lit(False))
+            )
         return put_changes(stored, puts, self.spec, ranges)
 
 
@@ -60,7 +62,9 @@ def _key_columns(spec: TableSpec) -> list[Column]:
     return [F.col(key) if key in spec.keys else F.lit(None).cast("string").alias(key) for key in ITEM_KEY]
 
 
-def as_change_records(items: DataFrame, spec: TableSpec, event_name: Column, seq: Column | None = None, **extra: Column) -> DataFrame:
+def as_change_records(
+    items: DataFrame, spec: TableSpec, event_name: Column, seq: Column | None = None, **extra: Column
+) -> DataFrame:
     """Items as change records with typed images. Records made from a snapshot have no ``seq``."""
     return items.select(
         F.lit(spec.source_name).alias("source_table"),
@@ -81,7 +85,9 @@ def put_changes(stored: DataFrame, puts: DataFrame, spec: TableSpec, ranges: Col
     ranges = range_number(puts, "put_no") if ranges is None else ranges
     accepted = first_by_key(reject_bad_items(puts, spec.keys)[0], ["put_no"], ["put_no"])
     item = F.struct(*[column for column in spec.columns if column not in spec.keys]).alias("item")
-    timeline = accepted.select(*spec.keys, "put_no", item).unionByName(stored.select(*spec.keys, item), allowMissingColumns=True)
+    timeline = accepted.select(*spec.keys, "put_no", item).unionByName(
+        stored.select(*spec.keys, item), allowMissingColumns=True
+    )
     compared = scan_in_order(timeline, spec.keys, ["put_no"], ranges, previous={"before": "item"})
     altering = compared.where(F.col("put_no").isNotNull() & ~F.col("item").eqNullSafe(F.col("before")))
     return as_change_records(
@@ -124,7 +130,9 @@ def write_feed(records: DataFrame, root: str, ranges: Column | None = None) -> S
 def refused_puts(loads: Mapping[str, tuple[TableSpec, DataFrame]]) -> DataFrame:
     """Each named load's refused puts, with the key at fault, the reason and how often the put was tried."""
     refused = [
-        reject_bad_items(puts, spec.keys)[1].select(F.lit(name).alias("load_name"), "put_no", *_key_columns(spec), "bad_column", "reason")
+        reject_bad_items(puts, spec.keys)[1].select(
+            F.lit(name).alias("load_name"), "put_no", *_key_columns(spec), "bad_column", "reason"
+        )
         for name, (spec, puts) in loads.items()
     ]
     together = reduce(DataFrame.unionByName, refused)
@@ -141,4 +149,6 @@ def export_objects(items: DataFrame, spec: TableSpec, root: str) -> DataFrame:
     objects = items.withColumns({"object_key": object_key(spec), "body": item_to_json(spec)})
     table.replace(objects.withColumn("dataset", F.when(F.col("object_key").isNull(), WITHOUT_KEY).otherwise(EXPORTED)))
     holders = objects.groupBy("object_key").agg(F.count("*").alias("key_holders"))
-    return join_on(table.read([EXPORTED]), holders, ["object_key"]).select(*spec.keys, "object_key", "key_holders", "body")
+    return join_on(table.read([EXPORTED]), holders, ["object_key"]).select(
+        *spec.keys, "object_key", "key_holders", "body"
+    )

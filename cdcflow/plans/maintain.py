@@ -43,7 +43,9 @@ def purge_items(table: StoredTable, keys: DataFrame) -> list[str | None]:
 
 def repartition_by_month(table: StoredTable, root: str) -> StoredTable:
     """Copy the table to Parquet with one partition per ``created_month``, ``unknown`` for invalid times."""
-    monthly = StoredTable(table.spark, root, schema_of(table.schema, created_month="string"), "parquet", "created_month")
+    monthly = StoredTable(
+        table.spark, root, schema_of(table.schema, created_month="string"), "parquet", "created_month"
+    )
     monthly.replace(table.read().withColumn("created_month", month_of(CURATED_PARTITION)))
     return monthly
 

@@ -7,7 +7,16 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cdcflow.campaigns import COMPLETED_STATES, FAILED, ITEM_KEY, ITEM_STATE, ITEM_TOTAL, PROGRESS, TASK_STATE, VALIDATED
+from cdcflow.campaigns import (
+    COMPLETED_STATES,
+    FAILED,
+    ITEM_KEY,
+    ITEM_STATE,
+    ITEM_TOTAL,
+    PROGRESS,
+    TASK_STATE,
+    VALIDATED,
+)
 from cdcflow.functions.counts import count_where, list_total, or_zero, total
 from cdcflow.functions.times import DAY, HOUR, parse_time, period_number, seconds_between
 from cdcflow.operators.changes import changes
@@ -32,7 +41,9 @@ def predict_completion(progress: DataFrame, campaigns: DataFrame, cutoff: dateti
     It goes by the campaign's length and remaining time, and by how the user and the campaign did before.
     """
     joined_at = parse_time("created_at")
-    facts = campaigns.select("campaign_id", F.array_size("campaign_tasks").alias("tasks"), parse_time("ends_at_timestamp").alias("ends_at"))
+    facts = campaigns.select(
+        "campaign_id", F.array_size("campaign_tasks").alias("tasks"), parse_time("ends_at_timestamp").alias("ends_at")
+    )
     days_left = seconds_between(joined_at, "ends_at") / DAY
     examples = join_on(progress.where(joined_at.isNotNull()), facts, ["campaign_id"], "left").select(
         *ITEM_KEY,
@@ -43,7 +54,9 @@ def predict_completion(progress: DataFrame, campaigns: DataFrame, cutoff: dateti
         F.log1p(F.greatest(F.least(days_left, F.lit(30)), F.lit(0))).alias("time_left"),
     )
     rates = {"user_rate": (["user_id"], 4.0), "campaign_rate": (["campaign_id"], 15.0)}
-    return predict_labels(examples, ITEM_KEY, ["length", "is_undefined", "time_left"], rates).select(*ITEM_KEY, "label", "probability")
+    return predict_labels(examples, ITEM_KEY, ["length", "is_undefined", "time_left"], rates).select(
+        *ITEM_KEY, "label", "probability"
+    )
 
 
 def predict_failure(progress: DataFrame, campaigns: DataFrame, cutoff: datetime) -> DataFrame:
@@ -51,7 +64,12 @@ def predict_failure(progress: DataFrame, campaigns: DataFrame, cutoff: datetime)
 
     It goes by the offer, the try's place in the list, and the earlier verdicts on that user, task and campaign.
     """
-    tries = list_rows(progress.select(*ITEM_KEY, "progress_details"), "progress_details", position="pos", fields=["task_id", TASK_STATE, "validated_at"])
+    tries = list_rows(
+        progress.select(*ITEM_KEY, "progress_details"),
+        "progress_details",
+        position="pos",
+        fields=["task_id", TASK_STATE, "validated_at"],
+    )
     checked_at = parse_time("validated_at")
     decided = tries.where(F.col(TASK_STATE).isin(VALIDATED, FAILED) & checked_at.isNotNull())
     examples = join_on(decided, distinct_offers(campaigns), ["campaign_id", "task_id"], "left").select(
@@ -63,7 +81,11 @@ def predict_failure(progress: DataFrame, campaigns: DataFrame, cutoff: datetime)
         F.log1p(F.greatest("reward_amount", F.lit(0))).alias("offer"),
         F.log1p("pos").alias("depth"),
     )
-    rates = {"task_rate": (["task_id"], 20.0), "user_rate": (["user_id"], 12.0), "campaign_rate": (["campaign_id"], 60.0)}
+    rates = {
+        "task_rate": (["task_id"], 20.0),
+        "user_rate": (["user_id"], 12.0),
+        "campaign_rate": (["campaign_id"], 60.0),
+    }
     predicted = predict_labels(examples, [*ITEM_KEY, "pos"], ["offer", "depth"], rates)
     return predicted.select(*ITEM_KEY, "pos", "task_id", "label", "probability")
 
@@ -75,10 +97,14 @@ def user_segments(progress: DataFrame, segments: int = 5) -> DataFrame:
         progress.groupBy("user_id").agg(
             F.count("*").alias("item_count"),
             (F.count_if(_is_completed()) / F.count("*")).alias("completion_share"),
-            or_zero(F.try_divide(F.sum(count_where(states, lambda state: state == FAILED)), F.sum(F.array_size(states)))).alias("failure_share"),
+            or_zero(
+                F.try_divide(F.sum(count_where(states, lambda state: state == FAILED)), F.sum(F.array_size(states)))
+            ).alias("failure_share"),
         )
     )
-    axes = standardized(users, {"joins": F.log("item_count"), "completes": F.col("completion_share"), "fails": F.col("failure_share")})
+    axes = standardized(
+        users, {"joins": F.log("item_count"), "completes": F.col("completion_share"), "fails": F.col("failure_share")}
+    )
     return users.withColumn("segment", cluster_number(users, F.array(*axes.values()), segments))
 
 
@@ -89,7 +115,11 @@ def abuse_signals(records: DataFrame, export: DataFrame, campaigns: DataFrame) -
     what validated tasks earned above the offer, and what the stated totals claim above the tasks' sum.
     """
     tasks = F.col("progress_details")
-    kept = [*ITEM_KEY, ITEM_TOTAL, F.arrays_zip(*[tasks[name].alias(name) for name in ("task_id", TASK_STATE, "reward_earned")]).alias("tasks")]
+    kept = [
+        *ITEM_KEY,
+        ITEM_TOTAL,
+        F.arrays_zip(*[tasks[name].alias(name) for name in ("task_id", TASK_STATE, "reward_earned")]).alias("tasks"),
+    ]
     changed = materialize(changes(records, PROGRESS).select(*kept, "seq", "changed_at", "deleted"))
     hours = changed.where(~F.col("deleted")).groupBy("user_id", period_number("changed_at", HOUR)).count()
 
@@ -121,7 +151,10 @@ def abuse_scores(signals: DataFrame, threshold: float = 4.0) -> DataFrame:
     Euclidean length, and ``main_signal`` names the largest.
     """
     signals = materialize(signals)
-    above = {name: F.greatest(z, F.lit(0.0)) for name, z in standardized(signals, {name: F.log1p(name) for name in ABUSE_SIGNALS}).items()}
+    above = {
+        name: F.greatest(z, F.lit(0.0))
+        for name, z in standardized(signals, {name: F.log1p(name) for name in ABUSE_SIGNALS}).items()
+    }
     score = F.round(F.sqrt(sum(z * z for z in above.values())), 6)
     main = F.greatest(*[F.struct(z.alias("z"), F.lit(name).alias("name")) for name, z in above.items()])["name"]
     return signals.withColumn("score", score).withColumns(

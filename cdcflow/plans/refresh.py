@@ -10,7 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcflow.campaigns import CAMPAIGN, CURATED_PARTITION, PROGRESS, SOURCE_TABLES
-from cdcflow.operators.changes import ARRIVAL_ORDER, changes_in, decode_records, is_write_or_delete, writes_in
+from cdcflow.operators.changes import (
+    ARRIVAL_ORDER,
+    changes_in,
+    decode_records,
+    is_write_or_delete,
+    lowest_seq,
+    not_yet_stored,
+    writes_in,
+)
 from cdcflow.operators.joins import join_on
 from cdcflow.plans.curate import curated_table, task_rows
 from cdcflow.plans.feed_log import quarantine_table
@@ -21,16 +29,6 @@ from cdcflow.sources.tables import KeyedTable
 from cdcflow.specs import TableSpec, schema_of
 
 
-def not_yet_stored(records: DataFrame, stored: DataFrame, identity: list[str], since: int | None) -> DataFrame:
-    """Drop the records whose ``identity``, which includes ``seq``, is already stored.
-
-    ``since`` is the lowest ``seq`` among them; the scan of the stored rows skips everything older.
-    """
-    if since is None:
-        return records
-    return join_on(records, stored.where(F.col("seq") >= since).select(*identity), identity, "left_anti")
-
-
 def _is_live() -> Column:
     return ~F.col("deleted").eqNullSafe(True)
 
@@ -64,8 +62,7 @@ class Replica(KeyedTable):
             return
         updates = changes_in(decoded, self.spec)
         if self.increments:
-            since = decoded.agg(F.min("seq")).collect()[0][0]
-            updates = not_yet_stored(updates, self.versions(), ["seq"], since)
+            updates = not_yet_stored(updates, self.versions(), ["seq"], lowest_seq(decoded))
         self.upsert(updates, batch)
 
     def live(self, condition: Column | None = None) -> DataFrame:

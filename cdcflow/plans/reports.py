@@ -35,7 +35,9 @@ GROUP BY campaign_id, user_campaign_task_progress_state
 """
 
 
-def query_period(spark: SparkSession, table_name: str, start: str, end: str, sql: str = PERIOD_SUMMARY_SQL) -> DataFrame:
+def query_period(
+    spark: SparkSession, table_name: str, start: str, end: str, sql: str = PERIOD_SUMMARY_SQL
+) -> DataFrame:
     """Run SQL on the curated table with ``:curated``, ``:period_start`` and ``:period_end`` bound.
 
     Comparing ``created_at`` with the parameters makes Spark read only that period's partitions.
@@ -73,7 +75,9 @@ def scorecard(progress: DataFrame, campaigns: DataFrame) -> DataFrame:
 def task_funnel(progress: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Per campaign task, in the listed order: users who tried it, passed it, and passed all up to it."""
     steps = distinct_offers(campaigns).select("campaign_id", "step_no", "task_id")
-    tries = list_rows(progress.select(*ITEM_KEY, "progress_details"), "progress_details", fields=["task_id", TASK_STATE])
+    tries = list_rows(
+        progress.select(*ITEM_KEY, "progress_details"), "progress_details", fields=["task_id", TASK_STATE]
+    )
     # Both sets are at most as long as the campaign's own task list.
     per_user = (
         join_on(tries, steps, ["campaign_id", "task_id"])
@@ -102,7 +106,12 @@ def reward_rollup(progress: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Rewards paid by joining month, campaign and task (level 0), with subtotals up to the grand total (3)."""
     levels = ["created_month", "campaign_id", "task_id"]
     paid = _tasks_in_state(progress, campaigns, VALIDATED, "reward_earned").select(
-        month_of("created_at").alias("created_month"), "campaign_id", "task_id", "user_id", "reward_earned", F.lit(1).alias("rows")
+        month_of("created_at").alias("created_month"),
+        "campaign_id",
+        "task_id",
+        "user_id",
+        "reward_earned",
+        F.lit(1).alias("rows"),
     )
     # A row of no weight makes sure that there is a grand total even when nothing was paid.
     weightless = progress.sparkSession.range(1).select(F.lit(0).alias("rows"))
@@ -163,15 +172,22 @@ def validation_trend(progress: DataFrame, campaigns: DataFrame) -> DataFrame:
     )
     days = Window.partitionBy("campaign_id").orderBy(F.unix_date("validated_day"))
     return daily.withColumns(
-        {"validations_7d": F.sum("validations").over(days.rangeBetween(-6, 0)), "reward_to_date": F.sum("reward_sum").over(days)}
+        {
+            "validations_7d": F.sum("validations").over(days.rangeBetween(-6, 0)),
+            "reward_to_date": F.sum("reward_sum").over(days),
+        }
     )
 
 
-def open_tasks(progress: DataFrame, campaigns: DataFrame, start: datetime, horizon: timedelta = timedelta(days=7)) -> DataFrame:
+def open_tasks(
+    progress: DataFrame, campaigns: DataFrame, start: datetime, horizon: timedelta = timedelta(days=7)
+) -> DataFrame:
     """Tasks that users in progress have not had validated and whose deadline lies within ``horizon`` of ``start``."""
     deadline = parse_time("task_deadline")
     due = distinct_offers(campaigns).where((deadline >= F.lit(start)) & (deadline < F.lit(start + horizon)))
-    tries = F.arrays_zip(F.col("progress_details.task_id").alias("task_id"), F.col("progress_details")[TASK_STATE].alias("state"))
+    tries = F.arrays_zip(
+        F.col("progress_details.task_id").alias("task_id"), F.col("progress_details")[TASK_STATE].alias("state")
+    )
     active = progress.where(F.col(ITEM_STATE) == IN_PROGRESS).select(*ITEM_KEY, tries.alias("tries"))
     own = F.filter("tries", lambda attempt: attempt["task_id"] == F.col("task_id"))
     return (
@@ -195,10 +211,16 @@ def validation_times(progress: DataFrame, campaigns: DataFrame, percents: tuple[
         .count()
     )
     totals = durations.groupBy("task_id").agg(
-        F.sum(rows).alias("row_count"), (F.sum(seconds.cast("decimal(19,0)") * rows).cast("double") / F.sum(rows)).alias("mean_seconds")
+        F.sum(rows).alias("row_count"),
+        (F.sum(seconds.cast("decimal(19,0)") * rows).cast("double") / F.sum(rows)).alias("mean_seconds"),
     )
-    ranked = scan_in_order(durations, ["task_id"], ["seconds"], range_number(durations, "seconds"), sums={"at_most": "count"})
-    percentiles = [F.min(F.when(F.col("at_most") * 100 >= F.col("row_count") * p, seconds)).alias(f"p{p}_seconds") for p in percents]
+    ranked = scan_in_order(
+        durations, ["task_id"], ["seconds"], range_number(durations, "seconds"), sums={"at_most": "count"}
+    )
+    percentiles = [
+        F.min(F.when(F.col("at_most") * 100 >= F.col("row_count") * p, seconds)).alias(f"p{p}_seconds")
+        for p in percents
+    ]
     return join_on(ranked, totals, ["task_id"]).groupBy(*totals.columns).agg(*percentiles)
 
 
@@ -223,5 +245,11 @@ def cohort_retention(progress: DataFrame) -> DataFrame:
     return (
         counts.withColumn("cohort_users", size)
         .where(F.col("week_no") >= 0)
-        .select("cohort_week", "week_no", "cohort_users", "active_users", (F.col("active_users") / F.col("cohort_users")).alias("retention"))
+        .select(
+            "cohort_week",
+            "week_no",
+            "cohort_users",
+            "active_users",
+            (F.col("active_users") / F.col("cohort_users")).alias("retention"),
+        )
     )

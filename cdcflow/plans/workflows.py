@@ -54,14 +54,17 @@ def puts_to_curated(progress_puts: DataFrame, campaign_puts: DataFrame, root: st
     """
     spark = progress_puts.sparkSession
     loads = [
-        (SourceTable(spark, f"{root}/source/{spec.name}", spec), puts) for spec, puts in ((PROGRESS, progress_puts), (CAMPAIGN, campaign_puts))
+        (SourceTable(spark, f"{root}/source/{spec.name}", spec), puts)
+        for spec, puts in ((PROGRESS, progress_puts), (CAMPAIGN, campaign_puts))
     ]
     with run_log(spark, root).record("puts_to_curated") as run:
         run.step("emit changes")
         emitted = []
         for table, puts in loads:
             feed = feed_table(spark, f"{root}/feed/{table.spec.name}")
-            feed.append(pack_batches(table.changes_from(puts), range_number(puts.withColumnRenamed("put_no", "seq"), "seq")))
+            feed.append(
+                pack_batches(table.changes_from(puts), range_number(puts.withColumnRenamed("put_no", "seq"), "seq"))
+            )
             emitted.append(feed.read_folders(feed.head.added))
         run.step("capture")
         zone = capture_batches(reduce(DataFrame.unionByName, emitted), f"{root}/raw")

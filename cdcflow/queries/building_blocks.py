@@ -36,7 +36,9 @@ def json_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nested progress items written as JSON Lines under their attribute names, and read back by task."""
     path = Workspace(spark, "json").root
     item = json_text.with_attribute_names(F.struct(*PROGRESS.columns), PROGRESS)
-    objects = load(spark, data_dir, "user_campaign").select(identity.object_key(PROGRESS).alias("object_key"), item.alias("item"))
+    objects = load(spark, data_dir, "user_campaign").select(
+        identity.object_key(PROGRESS).alias("object_key"), item.alias("item")
+    )
     write_files(objects.select("object_key", "item.*"), path, "json")
     stored = read_files(spark, path, "json", StructType([objects.schema["object_key"], *PROGRESS.attribute_schema]))
     return reshape.item_rows(reshape.conform_items(stored, PROGRESS, keep=["object_key"]), PROGRESS)
@@ -50,17 +52,25 @@ def discovered_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     def describe(name: str) -> DataFrame:
         table = spark.table(space.table(name))
         columns = [
-            F.struct(F.lit(column).alias("column_name"), F.lit(ddl).alias("column_type"), F.count(named(column)).alias("filled_rows"))
+            F.struct(
+                F.lit(column).alias("column_name"),
+                F.lit(ddl).alias("column_type"),
+                F.count(named(column)).alias("filled_rows"),
+            )
             for column, ddl in table.dtypes
         ]
-        return table.agg(F.array(*columns).alias("columns")).select(F.lit(name).alias("table_name"), F.inline("columns"))
+        return table.agg(F.array(*columns).alias("columns")).select(
+            F.lit(name).alias("table_name"), F.inline("columns")
+        )
 
     return reduce(DataFrame.union, [describe(spec.name) for spec in SOURCE_TABLES])
 
 
 def table_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw campaign table read from the catalog, one row per task."""
-    return reshape.item_rows(spark.table(register_input(Workspace(spark, "catalog"), data_dir, "campaign_info")), CAMPAIGN)
+    return reshape.item_rows(
+        spark.table(register_input(Workspace(spark, "catalog"), data_dir, "campaign_info")), CAMPAIGN
+    )
 
 
 def new_files_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +92,10 @@ def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_partition_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Task rows written with a folder per month and registered, counted per partition through the catalog."""
-    space, rows = Workspace(spark, "months"), raw_task_rows(spark, data_dir).withColumn("created_month", month_of(CURATED_PARTITION))
+    space, rows = (
+        Workspace(spark, "months"),
+        raw_task_rows(spark, data_dir).withColumn("created_month", month_of(CURATED_PARTITION)),
+    )
     write_partitioned(rows, space.path("curated"), "csv", "created_month")
     register_folder(spark, space.table("task_progress"), space.path("curated"), "csv", rows.schema, "created_month")
     return spark.table(space.table("task_progress")).groupBy("created_month").agg(F.count("*").alias("row_count"))
@@ -97,18 +110,25 @@ def task_summary_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insert_and_modify_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records named exactly INSERT or MODIFY."""
-    return changes.filter_changes(load(spark, data_dir, "change_records")).select("arrival_no", "seq", "event_name", *ITEM_KEY)
+    return changes.filter_changes(load(spark, data_dir, "change_records")).select(
+        "arrival_no", "seq", "event_name", *ITEM_KEY
+    )
 
 
 def records_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the two known tables, each labelled with the raw table it is routed to."""
     routes = changes.route_by_table(load(spark, data_dir, "change_records"), SOURCE_TABLES)
-    return reduce(DataFrame.union, [rows.select(F.lit(name).alias("table_name"), "arrival_no", "event_name") for name, rows in routes.items()])
+    return reduce(
+        DataFrame.union,
+        [rows.select(F.lit(name).alias("table_name"), "arrival_no", "event_name") for name, rows in routes.items()],
+    )
 
 
 def source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table named in each record's source identifier."""
-    return changes.with_source_table(load(spark, data_dir, "change_records")).select("arrival_no", "source_arn", "source_table")
+    return changes.with_source_table(load(spark, data_dir, "change_records")).select(
+        "arrival_no", "source_arn", "source_table"
+    )
 
 
 def _decoded_batches(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
@@ -135,25 +155,32 @@ def image_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state and creation time in each progress record's image; null where missing or wrongly tagged."""
     values = {"state": "userCampaignProgressState", "created_at": "createdAt"}
     return _progress_images(spark, data_dir).select(
-        "arrival_no", *[images.unwrap_string(F.col("image")[attribute]).alias(name) for name, attribute in values.items()]
+        "arrival_no",
+        *[images.unwrap_string(F.col("image")[attribute]).alias(name) for name, attribute in values.items()],
     )
 
 
 def image_integers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reward total in each progress record's image, as sent and as an integer if it is one."""
     value = F.col("image.totalTaskRewardsEarned")
-    return _progress_images(spark, data_dir).select("arrival_no", value["N"].alias("number_text"), images.unwrap_int(value).alias("number"))
+    return _progress_images(spark, data_dir).select(
+        "arrival_no", value["N"].alias("number_text"), images.unwrap_int(value).alias("number")
+    )
 
 
 def image_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The task list in each progress record's image, one row per element, with null for a faulty field."""
     tasks = images.unwrap_list_of_maps(F.col("image.progressDetails"), PROGRESS.list_field.fields)
-    return reshape.list_rows(_progress_images(spark, data_dir).select("arrival_no", tasks.alias("tasks")), "tasks", position="pos")
+    return reshape.list_rows(
+        _progress_images(spark, data_dir).select("arrival_no", tasks.alias("tasks")), "tasks", position="pos"
+    )
 
 
 def typed_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw progress item as a typed image."""
-    return load(spark, data_dir, "user_campaign").select(*PROGRESS.object_keys, images.encode_image(PROGRESS.fields).alias("new_image"))
+    return load(spark, data_dir, "user_campaign").select(
+        *PROGRESS.object_keys, images.encode_image(PROGRESS.fields).alias("new_image")
+    )
 
 
 def object_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,18 +195,24 @@ def campaigns_as_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def put_key_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each progress put with the reason why its key is refused, or null if it is accepted."""
-    return keyed.with_key_fault(load(spark, data_dir, "progress_puts"), PROGRESS.keys).select("put_no", *ITEM_KEY, "bad_column", "reason")
+    return keyed.with_key_fault(load(spark, data_dir, "progress_puts"), PROGRESS.keys).select(
+        "put_no", *ITEM_KEY, "bad_column", "reason"
+    )
 
 
 def exploded_task_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per task id in each item's list, with its position."""
-    ids = load(spark, data_dir, "user_campaign").select(*ITEM_KEY, "created_at", F.col("progress_details.task_id").alias("task_id"))
+    ids = load(spark, data_dir, "user_campaign").select(
+        *ITEM_KEY, "created_at", F.col("progress_details.task_id").alias("task_id")
+    )
     return reshape.explode_rows(ids, "task_id", position="pos")
 
 
 def flattened_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's tasks with their fields lifted to columns named ``progress_details_<field>``."""
-    return reshape.flatten_structs(reshape.explode_rows(load(spark, data_dir, "user_campaign"), "progress_details"), "_")
+    return reshape.flatten_structs(
+        reshape.explode_rows(load(spark, data_dir, "user_campaign"), "progress_details"), "_"
+    )
 
 
 def prefixed_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,8 +229,12 @@ def tasks_with_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users' tasks joined to the campaigns' on campaign and task id, which each side names differently."""
     tried = reshape.list_rows(load(spark, data_dir, "user_campaign"), "progress_details")
     offered = curate.flat_campaign_tasks(load(spark, data_dir, "campaign_info"))
-    joined = joins.composite_key_join(tried, offered, ["campaign_id", "task_id"], ["right_campaign_id", "right_task_id"])
-    return joined.select(*ITEM_KEY, "task_id", "reward_earned", "right_title", "right_pos", "right_reward_amount", "right_task_deadline")
+    joined = joins.composite_key_join(
+        tried, offered, ["campaign_id", "task_id"], ["right_campaign_id", "right_task_id"]
+    )
+    return joined.select(
+        *ITEM_KEY, "task_id", "reward_earned", "right_title", "right_pos", "right_reward_amount", "right_task_deadline"
+    )
 
 
 def _with_task_count(items: DataFrame) -> DataFrame:
@@ -207,18 +244,28 @@ def _with_task_count(items: DataFrame) -> DataFrame:
 def upserted_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The progress export with its accepted puts applied, one row per item."""
     accepted, _ = keyed.reject_bad_items(load(spark, data_dir, "progress_puts"), PROGRESS.keys)
-    return keyed.keyed_upsert(_with_task_count(load(spark, data_dir, "progress_items")), _with_task_count(accepted), PROGRESS.keys, ["put_no"])
+    return keyed.keyed_upsert(
+        _with_task_count(load(spark, data_dir, "progress_items")), _with_task_count(accepted), PROGRESS.keys, ["put_no"]
+    )
 
 
 def raw_zone_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, updates and deletes that would make the raw zone equal the source export, by object key."""
-    items = keyed.first_by_key(load(spark, data_dir, "progress_items").where(F.col("created_at").isNotNull()), PROGRESS.object_keys, ["campaign_id"])
+    items = keyed.first_by_key(
+        load(spark, data_dir, "progress_items").where(F.col("created_at").isNotNull()),
+        PROGRESS.object_keys,
+        ["campaign_id"],
+    )
     differences = keyed.snapshot_changes(load(spark, data_dir, "user_campaign"), items, PROGRESS.object_keys)
-    return differences.select(*PROGRESS.object_keys, "event_name", F.array_join("changed_columns", ",").alias("changed_columns"))
+    return differences.select(
+        *PROGRESS.object_keys, "event_name", F.array_join("changed_columns", ",").alias("changed_columns")
+    )
 
 
 def last_record_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last record to arrive for each source table and key."""
     records = changes.with_source_table(load(spark, data_dir, "change_records"))
     identity_columns = ["source_table", *ITEM_KEY]
-    return keyed.latest_by_key(records, identity_columns, ["arrival_no"]).select(*identity_columns, "arrival_no", "seq", "event_name")
+    return keyed.latest_by_key(records, identity_columns, ["arrival_no"]).select(
+        *identity_columns, "arrival_no", "seq", "event_name"
+    )

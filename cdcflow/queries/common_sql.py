@@ -65,12 +65,14 @@ def accepted(puts: str, keys: str) -> str:
 
 
 RECORDS = f"""records AS (
-    SELECT * REPLACE (make_timestamp(epoch_us(received_at)) AS received_at, make_timestamp(epoch_us(changed_at)) AS changed_at),
+    SELECT * REPLACE (make_timestamp(epoch_us(received_at)) AS received_at,
+           make_timestamp(epoch_us(changed_at)) AS changed_at),
            {SOURCE_TABLE} AS source_table, {json_object("new_image")} AS image
     FROM change_records)"""
 
 BATCH_RECORDS = f"""payloads AS (
-    SELECT batch_id, CASE WHEN json_type(body, '$.Records') = 'ARRAY' THEN json_extract(body, '$.Records[*]') END AS elements
+    SELECT batch_id, CASE WHEN json_type(body, '$.Records') = 'ARRAY' THEN json_extract(body, '$.Records[*]') END
+           AS elements
     FROM (SELECT batch_id, {json_object("payload")} AS body FROM change_batches)),
 records AS (
     SELECT *, row_number() OVER (ORDER BY batch_id, record_pos) AS arrival_no,
@@ -78,10 +80,12 @@ records AS (
     FROM (SELECT batch_id, record_pos, (r ->> '$.eventName') AS event_name, (r ->> '$.eventSourceARN') AS source_arn,
                  (r ->> '$.seq')::BIGINT AS seq, (r ->> '$.dynamodb.Keys.userID.S') AS user_id,
                  (r ->> '$.dynamodb.Keys.campaignID.S') AS campaign_id, (r ->> '$.dynamodb.NewImage') AS new_image
-          FROM (SELECT batch_id, unnest(elements) AS r, unnest(range(len(elements)))::INTEGER AS record_pos FROM payloads)))"""
+          FROM (SELECT batch_id, unnest(elements) AS r, unnest(range(len(elements)))::INTEGER AS record_pos
+              FROM payloads)))"""
 
 _DECODED = f"""progress_images AS (
-    SELECT * EXCLUDE (user_id, campaign_id), (image ->> '$.userID.S') AS user_id, (image ->> '$.campaignID.S') AS campaign_id,
+    SELECT * EXCLUDE (user_id, campaign_id), (image ->> '$.userID.S') AS user_id,
+           (image ->> '$.campaignID.S') AS campaign_id,
            (image ->> '$.userCampaignProgressState.S') AS user_campaign_progress_state,
            (image ->> '$.createdAt.S') AS created_at, (image ->> '$.updatedAt.S') AS updated_at,
            {integer("(image ->> '$.totalTaskRewardsEarned.N')")} AS total_task_rewards_earned,
@@ -95,8 +99,10 @@ _DECODED = f"""progress_images AS (
                    reward_earned := {integer("(e ->> '$.M.rewardEarned.N')")})) END AS progress_details
     FROM records WHERE source_table = 'user_Campaign'),
 campaign_images AS (
-    SELECT * EXCLUDE (user_id, campaign_id), (image ->> '$.campaignID.S') AS campaign_id, (image ->> '$.title.S') AS title,
-           (image ->> '$.rewardClaimDeadline.S') AS reward_claim_deadline, (image ->> '$.endsAtTimestamp.S') AS ends_at_timestamp,
+    SELECT * EXCLUDE (user_id, campaign_id), (image ->> '$.campaignID.S') AS campaign_id,
+           (image ->> '$.title.S') AS title,
+           (image ->> '$.rewardClaimDeadline.S') AS reward_claim_deadline,
+           (image ->> '$.endsAtTimestamp.S') AS ends_at_timestamp,
            (image ->> '$.createdAt.S') AS created_at, (image ->> '$.updatedAt.S') AS updated_at,
            CASE WHEN json_type(image, '$.campaignTasks.L') = 'ARRAY' THEN list_transform(
                json_extract(image, '$.campaignTasks.L[*]'),
@@ -119,15 +125,18 @@ def _changes(table: str, source: str, keys: str) -> str:
     return f"""{table}_changes AS (
     SELECT *, event_name = 'REMOVE' AS deleted FROM (
         SELECT * FROM {table}_writes UNION ALL BY NAME
-        SELECT * EXCLUDE (user_id, campaign_id), {keys} FROM records WHERE event_name = 'REMOVE' AND source_table = '{source}' AND {filled})
+        SELECT * EXCLUDE (user_id, campaign_id), {keys} FROM records
+        WHERE event_name = 'REMOVE' AND source_table = '{source}' AND {filled})
     QUALIFY row_number() OVER (PARTITION BY seq ORDER BY arrival_no) = 1)"""
 
 
 _WRITES_AND_CHANGES = f"""{_DECODED},
 progress_writes AS (
-    SELECT * FROM progress_images WHERE event_name IN ('INSERT', 'MODIFY') AND {complete(ITEM, "progress_details", TASK)}),
+    SELECT * FROM progress_images WHERE event_name IN ('INSERT', 'MODIFY')
+           AND {complete(ITEM, "progress_details", TASK)}),
 campaign_writes AS (
-    SELECT * FROM campaign_images WHERE event_name IN ('INSERT', 'MODIFY') AND {complete(CAMPAIGN, "campaign_tasks", OFFER)}),
+    SELECT * FROM campaign_images WHERE event_name IN ('INSERT', 'MODIFY')
+           AND {complete(CAMPAIGN, "campaign_tasks", OFFER)}),
 written AS (SELECT arrival_no FROM progress_writes UNION ALL SELECT arrival_no FROM campaign_writes),
 {_changes("progress", "user_Campaign", "user_id, campaign_id")},
 {_changes("campaign", "campaignInfo", "campaign_id")}"""
@@ -171,7 +180,8 @@ _TASK_IMAGE = f"""json_object(
     'rewardEarned', {_tagged("e.reward_earned", "N")})"""
 
 _OFFER_IMAGE = f"""json_object(
-    'taskID', {_tagged("e.task_id")}, 'rewardAmount', {_tagged("e.reward_amount", "N")}, 'taskDeadline', {_tagged("e.task_deadline")})"""
+    'taskID', {_tagged("e.task_id")}, 'rewardAmount', {_tagged("e.reward_amount", "N")}, 'taskDeadline',
+    {_tagged("e.task_deadline")})"""
 
 PROGRESS_IMAGE = f"""json_object(
     'userID', {_tagged("user_id")}, 'campaignID', {_tagged("campaign_id")},
@@ -181,11 +191,17 @@ PROGRESS_IMAGE = f"""json_object(
     'progressDetails', {_tagged_list("progress_details", _TASK_IMAGE)})::VARCHAR"""
 
 CAMPAIGN_IMAGE = f"""json_object(
-    'campaignID', {_tagged("campaign_id")}, 'title', {_tagged("title")}, 'rewardClaimDeadline', {_tagged("reward_claim_deadline")},
-    'endsAtTimestamp', {_tagged("ends_at_timestamp")}, 'createdAt', {_tagged("created_at")}, 'updatedAt', {_tagged("updated_at")},
+    'campaignID', {_tagged("campaign_id")}, 'title', {_tagged("title")}, 'rewardClaimDeadline',
+    {_tagged("reward_claim_deadline")},
+    'endsAtTimestamp', {_tagged("ends_at_timestamp")}, 'createdAt', {_tagged("created_at")}, 'updatedAt',
+    {_tagged("updated_at")},
     'campaignTasks', {_tagged_list("campaign_tasks", _OFFER_IMAGE)})::VARCHAR"""
 
 
 def changed_columns(columns: str) -> str:
     """The names, joined by commas, of the columns that differ between the tables ``a`` and ``b``."""
-    return "concat_ws(',', " + ", ".join(f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in columns.split(", ")) + ")"
+    return (
+        "concat_ws(',', "
+        + ", ".join(f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in columns.split(", "))
+        + ")"
+    )

@@ -27,9 +27,18 @@ def _batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per record of every delivered batch. Unreadable payloads are stored apart."""
-    records = feed_log.unpack_to_table(_batches(spark, data_dir), Workspace(spark, "scan").root).read([feed_log.RECORDS])
+    records = feed_log.unpack_to_table(
+        _batches(spark, data_dir), Workspace(spark, "scan").root
+    ).read([feed_log.RECORDS])
     return with_source_table(records).select(
-        "batch_id", "record_pos", "event_name", "source_arn", "source_table", "seq", *ITEM_KEY, F.col("new_image").isNotNull().alias("has_image")
+        "batch_id",
+        "record_pos",
+        "event_name",
+        "source_arn",
+        "source_table",
+        "seq",
+        *ITEM_KEY,
+        F.col("new_image").isNotNull().alias("has_image"),
     )
 
 
@@ -55,7 +64,9 @@ def replay_stopped_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_change_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the feed into one output per route, and count the records per day and route."""
-    return feed_log.daily_route_counts(feed_log.route_records(_records(spark, data_dir), Workspace(spark, "routes").root).read())
+    return feed_log.daily_route_counts(
+        feed_log.route_records(_records(spark, data_dir), Workspace(spark, "routes").root).read()
+    )
 
 
 def _decoded(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
@@ -92,7 +103,9 @@ def image_attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shrink the log to each item's last change."""
     log = feed_log.compact_log(_records(spark, data_dir), Workspace(spark, "compact").root)
-    return log.read().select("source_table", *ITEM_KEY, "seq", "arrival_no", "event_name", "new_image", "superseded_count")
+    return log.read().select(
+        "source_table", *ITEM_KEY, "seq", "arrival_no", "event_name", "new_image", "superseded_count"
+    )
 
 
 def crawl_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ from cdcflow.queries.common_sql import (
 )
 
 CHANGE_FEED_SCAN = f"""{WITH_BATCH_FEED}
-SELECT batch_id, record_pos, event_name, source_arn, source_table, seq, user_id, campaign_id, new_image IS NOT NULL AS has_image
+SELECT batch_id, record_pos, event_name, source_arn, source_table, seq, user_id, campaign_id,
+       new_image IS NOT NULL AS has_image
 FROM records"""
 
 CAPTURE_RAW_ZONE = f"{WITH_BATCH_FEED}\n{zone_objects('batch_id, record_pos')}"
@@ -32,9 +33,11 @@ STRICT_CAPTURE_REPORT = f"""{WITH_BATCH_FEED},
 routed AS (SELECT batch_id, record_pos, {_ROUTE} AS route FROM records),
 stops AS (SELECT batch_id, min(record_pos) AS failed_pos FROM routed WHERE route LIKE 'bad%' GROUP BY batch_id),
 reached AS (
-    SELECT batch_id, count(*) FILTER (route IN ('progress', 'campaign')) AS kept, count(*) FILTER (route NOT IN ('progress', 'campaign')) AS passed
+    SELECT batch_id, count(*) FILTER (route IN ('progress', 'campaign')) AS kept,
+           count(*) FILTER (route NOT IN ('progress', 'campaign')) AS passed
     FROM routed LEFT JOIN stops USING (batch_id) WHERE failed_pos IS NULL OR record_pos < failed_pos GROUP BY batch_id)
-SELECT batch_id, CASE WHEN elements IS NULL THEN 'unreadable' WHEN failed_pos IS NULL THEN 'ok' ELSE 'failed' END AS status,
+SELECT batch_id, CASE WHEN elements IS NULL THEN 'unreadable' WHEN failed_pos IS NULL THEN 'ok' ELSE 'failed' END
+       AS status,
        len(elements)::INTEGER AS record_count, failed_pos,
        CASE WHEN elements IS NOT NULL THEN coalesce(kept, 0)::INTEGER END AS written_count,
        CASE WHEN elements IS NOT NULL THEN coalesce(passed, 0)::INTEGER END AS skipped_count
@@ -42,7 +45,8 @@ FROM payloads LEFT JOIN stops USING (batch_id) LEFT JOIN reached USING (batch_id
 
 ROUTE_CHANGE_RECORDS = f"""{WITH_FEED}
 SELECT received_day, source_table, event_name, route, count(*) AS record_count
-FROM (SELECT received_at::DATE AS received_day, source_table, event_name, {_ROUTE} AS route FROM records) GROUP BY ALL"""
+FROM (SELECT received_at::DATE AS received_day, source_table, event_name, {_ROUTE} AS route FROM records)
+GROUP BY ALL"""
 
 DECODE_PROGRESS_IMAGES = f"""{WITH_FEED}
 SELECT arrival_no, {ITEM}, pos, {TASK} FROM {unrolled("progress_writes", "progress_details", outer=True)}"""
@@ -59,17 +63,22 @@ FROM records WHERE {_ROUTE} LIKE 'bad%'"""
 
 IMAGE_ATTRIBUTE_DRIFT = f"""WITH RECURSIVE {RECORDS},
 walk AS (
-    SELECT arrival_no, e.key AS attribute_path, e.value AS tagged FROM records, json_each(image) e WHERE source_table IS NOT NULL
+    SELECT arrival_no, e.key AS attribute_path, e.value AS tagged FROM records, json_each(image) e
+    WHERE source_table IS NOT NULL
     UNION ALL
     SELECT arrival_no, attribute_path || CASE WHEN json_keys(tagged) = ['L'] THEN '[]' ELSE '.' || e.key END, e.value
     FROM walk, json_each(CASE WHEN json_keys(tagged) = ['L'] AND json_type(tagged, '$.L') = 'ARRAY' THEN tagged -> '$.L'
-                              WHEN json_keys(tagged) = ['M'] AND json_type(tagged, '$.M') = 'OBJECT' THEN tagged -> '$.M' END) e)
-SELECT source_table, attribute_path, tag, count(*) AS record_count, min(changed_at) AS first_seen, max(changed_at) AS last_seen
-FROM (SELECT DISTINCT arrival_no, attribute_path, json_keys(tagged)[1] AS tag FROM walk WHERE len(json_keys(tagged)) = 1)
+                              WHEN json_keys(tagged) = ['M'] AND json_type(tagged, '$.M') = 'OBJECT'
+                                  THEN tagged -> '$.M' END) e)
+SELECT source_table, attribute_path, tag, count(*) AS record_count, min(changed_at) AS first_seen,
+       max(changed_at) AS last_seen
+FROM (SELECT DISTINCT arrival_no, attribute_path, json_keys(tagged)[1] AS tag FROM walk
+    WHERE len(json_keys(tagged)) = 1)
 JOIN records USING (arrival_no) GROUP BY ALL"""
 
 COMPACT_CHANGE_LOG = f"""{WITH_FEED}
-SELECT source_table, user_id, campaign_id, seq, arrival_no, event_name, new_image, count(*) OVER item - 1 AS superseded_count
+SELECT source_table, user_id, campaign_id, seq, arrival_no, event_name, new_image,
+       count(*) OVER item - 1 AS superseded_count
 FROM (FROM progress_changes UNION ALL BY NAME FROM campaign_changes)
 WINDOW item AS (PARTITION BY source_table, user_id, campaign_id) QUALIFY seq = max(seq) OVER item"""
 
@@ -79,22 +88,27 @@ _OBJECTS = f"""objects AS (
 
 CRAWL_RAW_ZONE = f"""WITH RECURSIVE {_OBJECTS},
 walk AS (
-    SELECT table_name, object_key, e.key AS field_path, []::VARCHAR[] AS above, e.value AS content FROM objects, json_each(document) e
+    SELECT table_name, object_key, e.key AS field_path, []::VARCHAR[] AS above, e.value AS content
+    FROM objects, json_each(document) e
     UNION ALL
     SELECT table_name, object_key, field_path || CASE WHEN json_type(content) = 'ARRAY' THEN '[]' ELSE '.' || e.key END,
            list_append(above, field_path), e.value
     FROM walk, json_each(CASE WHEN json_type(content) IN ('ARRAY', 'OBJECT') THEN content END) e),
 kinds AS (
-    SELECT *, CASE json_type(content) WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'ARRAY' THEN 'array'
+    SELECT *, CASE json_type(content) WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'ARRAY'
+           THEN 'array'
                    WHEN 'OBJECT' THEN 'struct' WHEN 'DOUBLE' THEN 'double' WHEN 'BIGINT' THEN 'bigint'
                    WHEN 'UBIGINT' THEN if(try_cast(content::VARCHAR AS BIGINT) IS NULL, 'double', 'bigint') END AS kind
     FROM walk),
 fields AS (
-    SELECT table_name, field_path, any_value(above) AS above, count(DISTINCT object_key) FILTER (kind IS NOT NULL) AS object_count,
-           CASE WHEN min(kind) = max(kind) THEN min(kind) WHEN bool_and(kind IN ('bigint', 'double')) THEN 'double' ELSE 'string' END AS field_type
+    SELECT table_name, field_path, any_value(above) AS above,
+           count(DISTINCT object_key) FILTER (kind IS NOT NULL) AS object_count,
+           CASE WHEN min(kind) = max(kind) THEN min(kind) WHEN bool_and(kind IN ('bigint', 'double')) THEN 'double'
+               ELSE 'string' END AS field_type
     FROM kinds GROUP BY table_name, field_path)
 SELECT table_name, field_path, field_type, object_count FROM fields f
-WHERE NOT EXISTS (FROM fields s WHERE s.table_name = f.table_name AND s.field_type = 'string' AND list_contains(f.above, s.field_path))"""
+WHERE NOT EXISTS (FROM fields s
+    WHERE s.table_name = f.table_name AND s.field_type = 'string' AND list_contains(f.above, s.field_path))"""
 
 BOOKMARKED_RAW_SCAN = f"""WITH {_OBJECTS}
 SELECT object_key,

@@ -74,7 +74,9 @@ def task_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_task_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change to a campaign's tasks, with the number of users it touches."""
-    return history.task_revisions(load(spark, data_dir, "campaign_info"), _records(spark, data_dir), load(spark, data_dir, "progress_items"))
+    return history.task_revisions(
+        load(spark, data_dir, "campaign_info"), _records(spark, data_dir), load(spark, data_dir, "progress_items")
+    )
 
 
 def feed_sequence_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

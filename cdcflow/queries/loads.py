@@ -39,7 +39,9 @@ def refused_puts_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def emit_progress_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change records that the progress load causes, also stored as a feed of batches."""
-    records = materialize(loading.put_changes(load(spark, data_dir, "progress_items"), load(spark, data_dir, "progress_puts"), PROGRESS))
+    records = materialize(
+        loading.put_changes(load(spark, data_dir, "progress_items"), load(spark, data_dir, "progress_puts"), PROGRESS)
+    )
     loading.write_feed(records, Workspace(spark, "emit").root, range_number(records, "seq"))
     return records.select(F.col("seq").alias("put_no"), "event_name", *ITEM_KEY, "task_count", "new_image")
 
@@ -55,7 +57,9 @@ def seed_feed_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def diff_progress_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changed between the two progress exports, also stored as a feed of batches."""
     details = {"changed_columns": F.array_join("changed_columns", ",")} | {
-        f"{side}_{name}": F.col(side)[column] for name, column in (("state", ITEM_STATE), ("total", ITEM_TOTAL)) for side in ("old", "new")
+        f"{side}_{name}": F.col(side)[column]
+        for name, column in (("state", ITEM_STATE), ("total", ITEM_TOTAL))
+        for side in ("old", "new")
     }
     before, after = load(spark, data_dir, "progress_backup"), load(spark, data_dir, "progress_items")
     records = materialize(loading.snapshot_records(before, after, PROGRESS, **details))

@@ -29,18 +29,22 @@ FROM {unrolled(loaded("campaign_info", "campaign_puts", "campaign_id"), "campaig
 
 REFUSED_PUTS_REPORT = """
 SELECT load_name, put_no, user_id, campaign_id, bad_column,
-       if(if(bad_column = 'user_id', user_id, campaign_id) IS NULL, 'null_key', 'empty_key') AS reason, count(*) AS attempts
+       if(if(bad_column = 'user_id', user_id, campaign_id) IS NULL, 'null_key', 'empty_key') AS reason,
+       count(*) AS attempts
 FROM (SELECT 'progress_puts' AS load_name, put_no, user_id, campaign_id,
-             CASE WHEN coalesce(user_id, '') = '' THEN 'user_id' WHEN coalesce(campaign_id, '') = '' THEN 'campaign_id' END AS bad_column
+             CASE WHEN coalesce(user_id, '') = '' THEN 'user_id' WHEN coalesce(campaign_id, '') = ''
+                 THEN 'campaign_id' END AS bad_column
       FROM progress_puts
       UNION ALL
-      SELECT 'campaign_puts', put_no, NULL, campaign_id, CASE WHEN coalesce(campaign_id, '') = '' THEN 'campaign_id' END FROM campaign_puts)
+      SELECT 'campaign_puts', put_no, NULL, campaign_id, CASE WHEN coalesce(campaign_id, '') = '' THEN 'campaign_id' END
+      FROM campaign_puts)
 WHERE bad_column IS NOT NULL GROUP BY ALL"""
 
 EMIT_PROGRESS_CHANGE_FEED = f"""
 SELECT put_no, if(earlier IS NULL, 'INSERT', 'MODIFY') AS event_name, user_id, campaign_id, task_count, new_image
 FROM (SELECT *, lag(new_image) OVER (PARTITION BY user_id, campaign_id ORDER BY put_no NULLS FIRST) AS earlier
-      FROM (SELECT put_no, user_id, campaign_id, len(progress_details)::INTEGER AS task_count, {PROGRESS_IMAGE} AS new_image
+      FROM (SELECT put_no, user_id, campaign_id, len(progress_details)::INTEGER AS task_count,
+          {PROGRESS_IMAGE} AS new_image
             FROM (FROM {accepted("progress_puts", "user_id, campaign_id")} UNION ALL BY NAME FROM progress_items)))
 WHERE put_no IS NOT NULL AND new_image IS DISTINCT FROM earlier"""
 
@@ -53,7 +57,8 @@ FROM (SELECT 'user_Campaign' AS source_table, user_id, campaign_id, {PROGRESS_IM
 DIFF_PROGRESS_SNAPSHOTS = f"""
 SELECT * FROM (
     SELECT user_id, campaign_id,
-           CASE WHEN a.user_id IS NULL THEN 'INSERT' WHEN b.user_id IS NULL THEN 'REMOVE' ELSE 'MODIFY' END AS event_name,
+           CASE WHEN a.user_id IS NULL THEN 'INSERT' WHEN b.user_id IS NULL THEN 'REMOVE' ELSE 'MODIFY' END
+               AS event_name,
            CASE WHEN event_name = 'MODIFY' THEN {changed_columns(f"{ITEM}, progress_details")} END AS changed_columns,
            a.user_campaign_progress_state AS old_state, b.user_campaign_progress_state AS new_state,
            a.total_task_rewards_earned AS old_total, b.total_task_rewards_earned AS new_total
@@ -66,6 +71,8 @@ SELECT user_id, campaign_id, {PROGRESS_KEY} AS object_key, count(*) OVER (PARTIT
            'userID', user_id, 'campaignID', campaign_id, 'userCampaignProgressState', user_campaign_progress_state,
            'createdAt', created_at, 'updatedAt', updated_at, 'totalTaskRewardsEarned', total_task_rewards_earned,
            'progressDetails', list_transform(progress_details, lambda e: CASE WHEN e IS NOT NULL THEN json_object(
-               'taskID', e.task_id, 'userCampaignTaskProgressState', e.user_campaign_task_progress_state, 'validatedAt', e.validated_at,
-               'validationFailureReason', e.validation_failure_reason, 'rewardEarned', e.reward_earned) END))::VARCHAR AS body
+               'taskID', e.task_id, 'userCampaignTaskProgressState', e.user_campaign_task_progress_state, 'validatedAt',
+               e.validated_at,
+               'validationFailureReason', e.validation_failure_reason, 'rewardEarned', e.reward_earned) END))::VARCHAR
+                   AS body
 FROM progress_items WHERE created_at IS NOT NULL"""

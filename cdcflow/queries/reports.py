@@ -74,7 +74,9 @@ def daily_validation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_tasks_due_soon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unfinished tasks that fall due in the week after the export."""
-    return reports.open_tasks(load(spark, data_dir, "progress_items"), load(spark, data_dir, "campaign_info"), EXPORTED_AT)
+    return reports.open_tasks(
+        load(spark, data_dir, "progress_items"), load(spark, data_dir, "campaign_info"), EXPORTED_AT
+    )
 
 
 def validation_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

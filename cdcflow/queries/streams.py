@@ -37,14 +37,21 @@ def _replayed(spark: SparkSession, data_dir: str, job_class):
 def stream_capture_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw zone kept from the feed of records, as a list of its objects."""
     space = Workspace(spark, "stream")
-    _replay(space, data_dir, lambda feed, checkpoint: tables.capture_records(spark, feed, space.path("raw"), checkpoint))
+    _replay(
+        space, data_dir, lambda feed, checkpoint: tables.capture_records(spark, feed, space.path("raw"), checkpoint)
+    )
     return RawZone(spark, space.path("raw")).summary().drop("record_pos")
 
 
 def stream_capture_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw zone kept from the feed of batches, as a list of its objects."""
     space = Workspace(spark, "stream")
-    _replay(space, data_dir, lambda feed, checkpoint: tables.capture_batch_stream(spark, feed, space.path("raw"), checkpoint), "change_batches")
+    _replay(
+        space,
+        data_dir,
+        lambda feed, checkpoint: tables.capture_batch_stream(spark, feed, space.path("raw"), checkpoint),
+        "change_batches",
+    )
     return RawZone(spark, space.path("raw")).summary().withColumnRenamed("arrival_no", "batch_id")
 
 
@@ -60,18 +67,28 @@ def stream_curated_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_attach_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of every progress write's task rows."""
     space, campaigns = Workspace(spark, "stream"), load(spark, data_dir, "campaign_info")
-    _replay(space, data_dir, lambda feed, checkpoint: tables.log_task_rows(campaigns, feed, space.path("log"), checkpoint))
+    _replay(
+        space, data_dir, lambda feed, checkpoint: tables.log_task_rows(campaigns, feed, space.path("log"), checkpoint)
+    )
     return tables.read_task_log(spark, space.path("log"))
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed with each change once."""
-    return _replayed(spark, data_dir, CleanFeed).read().select("source_table", "seq", "arrival_no", "event_name", *ITEM_KEY, "changed_at")
+    return (
+        _replayed(spark, data_dir, CleanFeed)
+        .read()
+        .select("source_table", "seq", "arrival_no", "event_name", *ITEM_KEY, "changed_at")
+    )
 
 
 def stream_late_record_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that arrived more than an hour behind the feed's progress."""
-    return _replayed(spark, data_dir, LateSplit).late().select("arrival_no", "seq", "changed_at", "high_mark", "seconds_behind")
+    return (
+        _replayed(spark, data_dir, LateSplit)
+        .late()
+        .select("arrival_no", "seq", "changed_at", "high_mark", "seconds_behind")
+    )
 
 
 def stream_hourly_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:

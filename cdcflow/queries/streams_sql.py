@@ -1,7 +1,17 @@
 """What the queries in :mod:`cdcflow.queries.streams` must return, stated over the whole feed in DuckDB SQL."""
 
 from cdcflow.queries import feed_sql, workflows_sql
-from cdcflow.queries.common_sql import CURATED, WITH_FEED, WITH_RECORDS, latest, merged, seconds, task_rows, unrolled, zone_objects
+from cdcflow.queries.common_sql import (
+    CURATED,
+    WITH_FEED,
+    WITH_RECORDS,
+    latest,
+    merged,
+    seconds,
+    task_rows,
+    unrolled,
+    zone_objects,
+)
 
 STREAM_CAPTURE_RAW_ZONE = f"{WITH_FEED}\n{zone_objects('arrival_no')}"
 
@@ -18,7 +28,8 @@ FROM {latest("records", "source_table, seq", "arrival_no")} WHERE source_table I
 STREAM_LATE_RECORD_SPLIT = f"""{WITH_RECORDS}
 SELECT *, {seconds("changed_at", "high_mark")} AS seconds_behind
 FROM (SELECT arrival_no, seq, changed_at,
-             max(changed_at) OVER (ORDER BY arrival_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_mark FROM records)
+             max(changed_at) OVER (ORDER BY arrival_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_mark
+             FROM records)
 WHERE changed_at < high_mark - INTERVAL 3600 SECONDS"""
 
 STREAM_HOURLY_FEED_HEALTH = f"""{WITH_RECORDS}
@@ -30,14 +41,17 @@ SELECT date_trunc('hour', changed_at) AS hour_start, source_table, count(*) AS r
 FROM records GROUP BY ALL"""
 
 STREAM_CAMPAIGN_REWARD_TOTALS = f"""{WITH_FEED}
-SELECT campaign_id, count(*) AS item_count, count(*) FILTER (user_campaign_progress_state IN ('COMPLETED', 'CLAIMED')) AS completed_count,
+SELECT campaign_id, count(*) AS item_count,
+       count(*) FILTER (user_campaign_progress_state IN ('COMPLETED', 'CLAIMED')) AS completed_count,
        coalesce(sum(total_task_rewards_earned), 0)::BIGINT AS reward_total
 FROM {merged("progress_items", "progress_changes", "user_id, campaign_id")} GROUP BY campaign_id"""
 
 STREAM_USER_SESSIONS = f"""{WITH_FEED},
-gaps AS (SELECT *, changed_at > lag(changed_at) OVER (PARTITION BY user_id ORDER BY changed_at, seq) + INTERVAL 30 MINUTES AS opens
+gaps AS (SELECT *, changed_at > lag(changed_at)
+    OVER (PARTITION BY user_id ORDER BY changed_at, seq) + INTERVAL 30 MINUTES AS opens
          FROM {latest("progress_writes", "seq", "arrival_no")}),
-numbered AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY changed_at, seq) AS session_no FROM gaps)
+numbered AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY changed_at, seq) AS session_no
+    FROM gaps)
 SELECT user_id, min(changed_at) AS session_start, max(changed_at) AS session_end, count(*) AS write_count,
        count(DISTINCT campaign_id) AS campaign_count
 FROM numbered GROUP BY user_id, session_no"""
@@ -46,16 +60,19 @@ STREAM_STALLED_ITEMS = f"""{WITH_FEED}
 SELECT seq, user_id, campaign_id, changed_at AS stalled_since,
        lead(changed_at) OVER (PARTITION BY user_id, campaign_id ORDER BY seq) AS resumed_at
 FROM progress_changes
-QUALIFY user_campaign_progress_state = 'INPROGRESS' AND coalesce(resumed_at, max(changed_at) OVER ()) > changed_at + INTERVAL 7 DAYS"""
+QUALIFY user_campaign_progress_state = 'INPROGRESS'
+    AND coalesce(resumed_at, max(changed_at) OVER ()) > changed_at + INTERVAL 7 DAYS"""
 
 STREAM_TASK_REVIEW_TIMES = f"""{WITH_FEED},
 sightings AS (
     SELECT user_id, campaign_id, task_id, user_campaign_task_progress_state AS state, seq, arrival_no, changed_at
-    FROM {unrolled("progress_writes", "progress_details")} QUALIFY pos = max(pos) OVER (PARTITION BY arrival_no, task_id)),
+    FROM {unrolled("progress_writes", "progress_details")}
+    QUALIFY pos = max(pos) OVER (PARTITION BY arrival_no, task_id)),
 pending AS {latest("(FROM sightings WHERE state = 'PENDING')", "user_id, campaign_id, task_id", "seq, arrival_no")}
 SELECT p.user_id, p.campaign_id, p.task_id, p.changed_at AS pending_at, v.state AS verdict,
        {seconds("p.changed_at", "v.changed_at")} AS review_seconds
 FROM pending p LEFT JOIN sightings v
-ON v.user_id = p.user_id AND v.campaign_id = p.campaign_id AND v.task_id = p.task_id AND v.state IN ('VALIDATED', 'FAILED')
+ON v.user_id = p.user_id AND v.campaign_id = p.campaign_id AND v.task_id = p.task_id
+    AND v.state IN ('VALIDATED', 'FAILED')
    AND v.seq > p.seq AND v.changed_at <= p.changed_at + INTERVAL 7 DAYS
 QUALIFY row_number() OVER (PARTITION BY p.user_id, p.campaign_id, p.task_id ORDER BY v.seq, v.arrival_no) = 1"""

@@ -53,13 +53,17 @@ def task_progress_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_zone_to_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw JSON objects to the registered curated table."""
     space = Workspace(spark, "objects")
-    return workflows.objects_to_curated(load_for_parsing(spark, data_dir, "raw_objects"), space.root, space.table("task_progress"))
+    return workflows.objects_to_curated(
+        load_for_parsing(spark, data_dir, "raw_objects"), space.root, space.table("task_progress")
+    )
 
 
 def feed_to_curated_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """From change batches through the raw zone to the registered curated table."""
     space = Workspace(spark, "feed")
-    return workflows.feed_to_curated(load_for_parsing(spark, data_dir, "change_batches"), space.root, space.table("task_progress"))
+    return workflows.feed_to_curated(
+        load_for_parsing(spark, data_dir, "change_batches"), space.root, space.table("task_progress")
+    )
 
 
 def puts_to_curated_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +134,13 @@ def backfill_curated_range(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace(spark, "backfill")
     table = stored_task_rows(space, data_dir)
     publish_table(table, space.table("task_progress"))
-    maintain.backfill_period(table, load(spark, data_dir, "progress_items"), load(spark, data_dir, "campaign_info"), "2025-04-01", "2025-05-01")
+    maintain.backfill_period(
+        table,
+        load(spark, data_dir, "progress_items"),
+        load(spark, data_dir, "campaign_info"),
+        "2025-04-01",
+        "2025-05-01",
+    )
     return published(space, table)
 
 
@@ -154,7 +164,9 @@ def export_curated_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curated_row_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """The task rows to add and retract between the builds from the older and the newer export."""
-    return multiset_delta(raw_task_rows(spark, data_dir, "progress_backup"), raw_task_rows(spark, data_dir, "progress_items"))
+    return multiset_delta(
+        raw_task_rows(spark, data_dir, "progress_backup"), raw_task_rows(spark, data_dir, "progress_items")
+    )
 
 
 def flatten_campaign_tasks(spark: SparkSession, data_dir: str) -> DataFrame:

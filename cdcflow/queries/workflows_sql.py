@@ -54,7 +54,8 @@ progress AS (
 campaigns AS (
     SELECT {_text("o", "campaignID")} AS campaign_id,
            list_transform(json_extract(o, '$.campaignTasks[*]'), lambda e: struct_pack(
-               task_id := {_text("e", "taskID")}, reward_amount := 0, task_deadline := {_text("e", "taskDeadline")})) AS campaign_tasks
+               task_id := {_text("e", "taskID")}, reward_amount := 0, task_deadline := {_text("e", "taskDeadline")}))
+                   AS campaign_tasks
     FROM objects WHERE starts_with(object_key, 'raw_data/campaign_info/'))
 SELECT {STORED} FROM {task_rows("progress", "campaigns")}"""
 
@@ -71,18 +72,24 @@ SELECT {STORED} FROM {task_rows("progress", "campaigns")}"""
 
 def _emitted(puts: str, keys: str, scalars: str, column: str, fields: str) -> str:
     item = f"row({scalars}, {column})"
-    altering = f"SELECT * FROM {accepted(puts, keys)} QUALIFY {item} IS DISTINCT FROM lag({item}) OVER (PARTITION BY {keys} ORDER BY put_no)"
-    return f"(SELECT * FROM ({altering}) WHERE {complete(scalars, column, fields)})"
+    return f"""(SELECT * FROM (
+        SELECT * FROM {accepted(puts, keys)}
+        QUALIFY {item} IS DISTINCT FROM lag({item}) OVER (PARTITION BY {keys} ORDER BY put_no))
+    WHERE {complete(scalars, column, fields)})"""
 
 
 PUTS_TO_CURATED_TABLE = f"""
-WITH progress AS {latest(_emitted("progress_puts", "user_id, campaign_id", ITEM, "progress_details", TASK), "user_id, created_at", "put_no DESC")},
-campaigns AS {latest(_emitted("campaign_puts", "campaign_id", CAMPAIGN, "campaign_tasks", OFFER), "campaign_id", "put_no DESC")}
+WITH progress_feed AS {_emitted("progress_puts", "user_id, campaign_id", ITEM, "progress_details", TASK)},
+campaign_feed AS {_emitted("campaign_puts", "campaign_id", CAMPAIGN, "campaign_tasks", OFFER)},
+progress AS {latest("progress_feed", "user_id, created_at", "put_no DESC")},
+campaigns AS {latest("campaign_feed", "campaign_id", "put_no DESC")}
 SELECT {STORED} FROM {task_rows("progress", "campaigns")}"""
 
 REFRESH_CURATED_TABLE = f"""{WITH_FEED},
-progress AS {latest("(FROM progress_writes UNION ALL BY NAME FROM user_campaign)", "user_id, created_at", "arrival_no DESC NULLS LAST")},
-campaigns AS {latest("(FROM campaign_writes UNION ALL BY NAME FROM campaign_info)", "campaign_id", "arrival_no DESC NULLS LAST")}
+progress_versions AS (FROM progress_writes UNION ALL BY NAME FROM user_campaign),
+campaign_versions AS (FROM campaign_writes UNION ALL BY NAME FROM campaign_info),
+progress AS {latest("progress_versions", "user_id, created_at", "arrival_no DESC NULLS LAST")},
+campaigns AS {latest("campaign_versions", "campaign_id", "arrival_no DESC NULLS LAST")}
 SELECT {STORED} FROM {task_rows("progress", "campaigns")}"""
 
 REFRESH_FAITHFUL_TABLE = f"""{WITH_FEED},
@@ -108,7 +115,8 @@ UNION ALL SELECT {STORED} FROM {task_rows("progress_items")} WHERE {_IN_APRIL}""
 
 PURGE_DELETED_ITEMS = f"""{WITH_FEED}
 SELECT {STORED} FROM {task_rows()}
-ANTI JOIN (SELECT * FROM {latest("progress_changes", "user_id, campaign_id", "seq DESC")} WHERE deleted) USING (user_id, campaign_id)"""
+ANTI JOIN (SELECT * FROM {latest("progress_changes", "user_id, campaign_id", "seq DESC")} WHERE deleted)
+USING (user_id, campaign_id)"""
 
 REPARTITION_CURATED_BY_MONTH = f"SELECT *, {month('created_at')} AS created_month FROM ({TASK_PROGRESS_ETL})"
 
@@ -116,17 +124,20 @@ EXPORT_CURATED_FOLDER = f"SELECT {SOURCE_NAMES} FROM ({TASK_PROGRESS_ETL})"
 
 CURATED_ROW_DELTA = f"""
 SELECT {CURATED}, sum(sign)::BIGINT AS delta
-FROM (SELECT {CURATED}, 1 AS sign FROM {task_rows("progress_items")} UNION ALL SELECT {CURATED}, -1 FROM {task_rows("progress_backup")})
+FROM (SELECT {CURATED}, 1 AS sign FROM {task_rows("progress_items")} UNION ALL SELECT {CURATED}, -1
+    FROM {task_rows("progress_backup")})
 GROUP BY ALL HAVING sum(sign) <> 0"""
 
 FLATTEN_CAMPAIGN_TASKS = f"""
 SELECT COLUMNS('(.*)') AS 'right_\\1'
-FROM (SELECT {CAMPAIGN}, len(campaign_tasks)::INTEGER AS task_count, pos, {OFFER} FROM {unrolled("campaign_info", "campaign_tasks")})"""
+FROM (SELECT {CAMPAIGN}, len(campaign_tasks)::INTEGER AS task_count, pos, {OFFER}
+    FROM {unrolled("campaign_info", "campaign_tasks")})"""
 
 TASK_PROGRESS_KEEP_UNMATCHED = f"""
 SELECT {ITEM}, pos, {TASK}, task_deadline,
        CASE WHEN pos IS NULL THEN 'no_tasks' WHEN found THEN 'matched'
-            WHEN campaign_id IN (SELECT campaign_id FROM campaign_info) THEN 'unknown_task' ELSE 'unknown_campaign' END AS match_status
+            WHEN campaign_id IN (SELECT campaign_id FROM campaign_info) THEN 'unknown_task' ELSE 'unknown_campaign' END
+                AS match_status
 FROM {unrolled("user_campaign", "progress_details", outer=True)}
 LEFT JOIN (SELECT campaign_id, task_id, task_deadline, true AS found FROM {unrolled("campaign_info", "campaign_tasks")})
 USING (campaign_id, task_id)"""
@@ -134,7 +145,9 @@ USING (campaign_id, task_id)"""
 _TIMES = ("created_at", "updated_at", "validated_at", "task_deadline")
 
 TYPED_TASK_PROGRESS = f"""
-SELECT user_id, campaign_id, task_id, user_campaign_task_progress_state AS task_state, reward_earned::BIGINT AS reward_earned,
+SELECT user_id, campaign_id, task_id, user_campaign_task_progress_state AS task_state,
+       reward_earned::BIGINT AS reward_earned,
        {", ".join(f"{valid_time(f't.{name}')} AS {name}" for name in _TIMES)},
-       {" + ".join(f"(coalesce(t.{name}, '') <> '' AND {valid_time(f't.{name}')} IS NULL)::INTEGER" for name in _TIMES)} AS bad_time_count
+       {" + ".join(f"(coalesce(t.{name}, '') <> '' AND {valid_time(f't.{name}')} IS NULL)::INTEGER" for name in _TIMES)}
+           AS bad_time_count
 FROM {task_rows()} t"""

@@ -18,7 +18,9 @@ def _identifier(name: str) -> str:
     return ".".join(map(quoted, name.split(".")))
 
 
-def _create_table(spark: SparkSession, name: str, path: str, file_format: str, schema: StructType, partition_by: str | None) -> None:
+def _create_table(
+    spark: SparkSession, name: str, path: str, file_format: str, schema: StructType, partition_by: str | None
+) -> None:
     options = ", ".join(f"{key} {sql_text(value)}" for key, value in READ_OPTIONS[file_format].items())
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {_identifier(name)} ({schema.toDDL()}) USING {file_format}"
@@ -94,7 +96,9 @@ def publish_table(table: StoredTable, name: str) -> None:
     partitions = {partition_value(folder): table.location(folder) for folder in folders}
     if len(partitions) < len(folders):
         raise ValueError(f"The table at {table.root.location} has increments; rewrite it before publishing")
-    publish_folders(table.spark, name, table.location(), table.file_format, table.schema, table.partition_by, partitions)
+    publish_folders(
+        table.spark, name, table.location(), table.file_format, table.schema, table.partition_by, partitions
+    )
 
 
 def listed_partitions(spark: SparkSession, table_name: str) -> list[str | None]:

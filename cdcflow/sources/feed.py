@@ -44,7 +44,9 @@ RECORDS_PER_BATCH = 100
 def read_table_or_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Parquet files under ``path``; if a :class:`StoredTable` lives there, only its committed ones."""
     table = StoredTable(spark, path, schema)
-    return table.read() if table.exists else spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+    return (
+        table.read() if table.exists else spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+    )
 
 
 def spread_for_parsing(df: DataFrame, key: str) -> DataFrame:
@@ -106,7 +108,10 @@ def records_of(batches: DataFrame) -> DataFrame:
 
 def _envelope_text() -> Column:
     compact = {"ignoreNullFields": "true"}
-    keys = [F.when(F.col(k.column).isNotNull(), F.struct(F.col(k.column).alias("S"))).alias(k.attribute) for k in PROGRESS.key_fields]
+    keys = [
+        F.when(F.col(k.column).isNotNull(), F.struct(F.col(k.column).alias("S"))).alias(k.attribute)
+        for k in PROGRESS.key_fields
+    ]
     header = F.struct(
         F.col("event_name").alias("eventName"), source_identifier(F.col("source_table")).alias("eventSourceARN"), "seq"
     )
@@ -128,7 +133,9 @@ def pack_batches(changes: DataFrame, ranges: Column | None = None, batch_size: i
     """
     identity = ["source_table", *PROGRESS.keys]
     if ranges is None:
-        ranges = F.pmod(F.xxhash64(*identity), F.lit(4 * int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+        ranges = F.pmod(
+            F.xxhash64(*identity), F.lit(4 * int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        )
     texts = changes.select(ranges.cast("bigint").alias("_range"), "seq", *identity, _envelope_text().alias("text"))
     numbered = texts.withColumn("_row", F.row_number().over(Window.partitionBy("_range").orderBy("seq", *identity)) - 1)
     in_order = F.array_sort(F.collect_list(F.struct("_row", "text")))["text"]

@@ -24,7 +24,11 @@ READ_OPTIONS = {
 }
 WRITE_OPTIONS = {
     # CSV with line breaks inside values can't be split between tasks, so its files are kept small.
-    "csv": _CSV | {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "maxRecordsPerFile": "1000000"},
+    "csv": _CSV | {
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        "maxRecordsPerFile": "1000000",
+    },
     "json": {"lineSep": "\n", "ignoreNullFields": "true"},
     "parquet": {},
     "text": {},
@@ -34,9 +38,13 @@ WRITE_OPTIONS = {
 _KEEP_CORES_BUSY = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
-def write_files(df: DataFrame, path: str, file_format: str, partition_by: str | None = None, append: bool = False) -> None:
+def write_files(
+    df: DataFrame, path: str, file_format: str, partition_by: str | None = None, append: bool = False
+) -> None:
     """Write ``df`` as it is distributed, to a new folder or, if ``append``, beside earlier files."""
-    writer = df.write.format(file_format).options(**WRITE_OPTIONS[file_format]).mode("append" if append else "errorifexists")
+    writer = (
+        df.write.format(file_format).options(**WRITE_OPTIONS[file_format]).mode("append" if append else "errorifexists")
+    )
     (writer.partitionBy(partition_by) if partition_by else writer).save(path)
 
 
@@ -49,7 +57,9 @@ def write_partitioned(df: DataFrame, path: str, file_format: str, partition_by:
         write_files(df.hint("rebalance", partition_by), path, file_format, partition_by, append)
 
 
-def read_files(spark: SparkSession, paths: str | list[str], file_format: str, schema: StructType, **options: str) -> DataFrame:
+def read_files(
+    spark: SparkSession, paths: str | list[str], file_format: str, schema: StructType, **options: str
+) -> DataFrame:
     """Read with declared types, in the schema's column order wherever the partition column stands."""
     reader = spark.read.format(file_format).schema(schema).options(**READ_OPTIONS[file_format], **options)
     # Spark would list partition folders with one task each; one task per core does the same sooner.

@@ -51,7 +51,12 @@ class StoredTable:
     """A table that is replaced or appended to, as a whole or by partition."""
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: StructType, file_format: str = "parquet", partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        file_format: str = "parquet",
+        partition_by: str | None = None,
     ):
         self.spark = spark
         self.root = Folder(spark, root)
@@ -155,7 +160,9 @@ class StoredTable:
         strays = [value for value in map(partition_value, added) if not is_replaced(value)]
         if strays:
             raise ValueError(f"Got rows for partitions that are not being replaced: {strays}")
-        self.commit(base, [folder for folder in base.folders if not is_replaced(partition_value(folder))], added, **notes)
+        self.commit(
+            base, [folder for folder in base.folders if not is_replaced(partition_value(folder))], added, **notes
+        )
 
     def is_in_partitions(self, partitions: Iterable[str | None]) -> Column:
         """A filter for the rows that would be stored in one of these partitions."""
@@ -202,7 +209,15 @@ class KeyedTable(SplitTable):
     the choice between versions to readers; ``merge`` rewrites the table with one row per key.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str], version: Sequence[str], **layout: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        keys: Sequence[str],
+        version: Sequence[str],
+        **layout: str,
+    ):
         super().__init__(spark, root, schema, **layout)
         self.keys = list(keys)
         self.version = list(version)
@@ -239,7 +254,9 @@ class KeyedTable(SplitTable):
             return wanted
         others = stored.where(~F.coalesce(condition, F.lit(False))).select(*self.keys, *self.version)
         upserted = self.read_folders(self.increment_folders()).select(*self.keys)
-        rivals = join_on(others, upserted, self.keys, "left_semi", match_nulls=True).withColumn("_is_rival", F.lit(True))
+        rivals = join_on(others, upserted, self.keys, "left_semi", match_nulls=True).withColumn(
+            "_is_rival", F.lit(True)
+        )
         winners = self.latest(wanted.unionByName(rivals, allowMissingColumns=True))
         return winners.where(F.col("_is_rival").isNull()).drop("_is_rival")
 
@@ -288,7 +305,9 @@ class GroupedTable:
         """Make ``rows`` the whole content of ``groups``, once per ``batch``. A group without rows ends up empty."""
         markers = groups.select(*self.keys, F.lit(True).alias("_is_marker"))
         increment = rows.withColumn("_is_marker", F.lit(False)).unionByName(markers, allowMissingColumns=True)
-        self.log.append_once(increment.withColumn("_version", F.lit(self.log.head.version + 1).cast("bigint")), batch, **notes)
+        self.log.append_once(
+            increment.withColumn("_version", F.lit(self.log.head.version + 1).cast("bigint")), batch, **notes
+        )
 
     def _current(self) -> DataFrame:
         stored = self.log.read()

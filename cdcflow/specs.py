@@ -5,14 +5,29 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql.types import ArrayType, BooleanType, DataType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
-
-_SCALAR_TYPES = {scalar.simpleString(): scalar for scalar in (StringType(), IntegerType(), LongType(), BooleanType(), TimestampType())}
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+_SCALAR_TYPES = {
+    scalar.simpleString(): scalar
+    for scalar in (StringType(), IntegerType(), LongType(), BooleanType(), TimestampType())
+}
 
 
 def schema_of(*parts: Iterable[StructField], **columns: DataType | str) -> StructType:
     """A schema of the fields of ``parts`` followed by ``columns``. Unlike DDL text, it needs no session."""
-    added = [StructField(name, _SCALAR_TYPES[kind] if isinstance(kind, str) else kind) for name, kind in columns.items()]
+    added = [
+        StructField(name, _SCALAR_TYPES[kind] if isinstance(kind, str) else kind) for name, kind in columns.items()
+    ]
     return StructType([field for part in parts for field in part] + added)
 
 

@@ -11,39 +11,38 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cdcflow.campaigns import COMPLETED_STATES, FAILED, IN_PROGRESS, ITEM_KEY, ITEM_STATE, ITEM_TOTAL, PENDING, PROGRESS, TASK_STATE, VALIDATED
+from cdcflow.campaigns import COMPLETED_STATES, IN_PROGRESS, ITEM_KEY, ITEM_STATE, ITEM_TOTAL, PROGRESS
 from cdcflow.functions.counts import or_zero, total
-from cdcflow.functions.times import DAY, more_than_apart, period_number, seconds_between
-from cdcflow.operators.changes import changes, first_deliveries, writes
+from cdcflow.functions.times import more_than_apart
+from cdcflow.operators.changes import changes, first_deliveries, lowest_seq, not_yet_stored, writes
 from cdcflow.operators.joins import join_on
-from cdcflow.operators.keyed import first_by_key
-from cdcflow.operators.lists import last_of_each
-from cdcflow.operators.ordered import range_number, scan_in_order
-from cdcflow.operators.reshape import list_rows
-from cdcflow.plans.refresh import not_yet_stored
+from cdcflow.operators.keyed import latest_by_key
+from cdcflow.operators.ordered import range_number
+from cdcflow.plans.activity import TASK_KEY, WEEK, review_times, sessions, silences, task_sightings
 from cdcflow.sources.tables import MAX_INCREMENTS, GroupedTable, KeyedTable, StoredTable
+from cdcflow.specs import schema_of
 from cdcflow.streaming.feed import read_feed_stream, run_batches
 
-SESSION_GAP = 30 * 60
-WEEK = 7 * DAY
+_ITEM = schema_of(user_id="string", campaign_id="string")
+_MEASURES = schema_of(item_count="bigint", completed_count="bigint", reward_total="bigint")
 
-_TASK_KEY = [*ITEM_KEY, "task_id"]
-_LOWEST_SEQ = -(2**63)
+# Stands for the seq of an exported item, which any change supersedes.
+_BEFORE_THE_FEED = -(2**63)
 
 
 class JournalledStream(ABC):
     """A stored result that follows the feed by way of a journal of facts."""
 
-    fact_schema: str
+    fact_schema: StructType
     drops_redeliveries = True
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.journal = StoredTable(spark, f"{root}/journal", StructType.fromDDL(self.fact_schema))
+        self.journal = StoredTable(spark, f"{root}/journal", self.fact_schema)
 
     @abstractmethod
     def facts(self, records: DataFrame) -> DataFrame:
@@ -57,27 +56,31 @@ class JournalledStream(ABC):
     def read(self) -> DataFrame:
         """The current result."""
 
+    def worth_keeping(self, facts: DataFrame) -> DataFrame:
+        """The facts that can still affect the result, for when the journal is compacted."""
+        return facts
+
     def run(self, feed: str, checkpoint: str, interval: str | None = None) -> None:
         run_batches(read_feed_stream(self.spark, feed), self.apply, checkpoint, interval)
 
     def apply(self, records: DataFrame, batch: str) -> None:
         facts = self.facts(records)
         if self.drops_redeliveries and self.journal.exists:
-            facts = not_yet_stored(facts, self.journal.read(), ["seq"], records.agg(F.min("seq")).collect()[0][0])
+            facts = not_yet_stored(facts, self.journal.read(), ["seq"], lowest_seq(records))
         self.update(self.journal.append_once(facts, batch), batch)
         if len(self.journal.head.folders) > MAX_INCREMENTS:
-            self.journal.replace(self.journal.read())
+            self.journal.replace(self.worth_keeping(self.journal.read()))
 
 
 class RegroupedStream(JournalledStream):
     """A result whose rows for each of ``keys`` are a function of that key's facts alone."""
 
     keys: list[str]
-    result_schema: str
+    result_schema: StructType
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.result = GroupedTable(spark, f"{root}/result", StructType.fromDDL(self.result_schema), self.keys)
+        self.result = GroupedTable(spark, f"{root}/result", self.result_schema, self.keys)
 
     @abstractmethod
     def compute(self, history: DataFrame) -> DataFrame:
@@ -89,7 +92,8 @@ class RegroupedStream(JournalledStream):
 
     def update(self, fresh: DataFrame, batch: str) -> None:
         touched = fresh.select(*self.keys).distinct()
-        history = join_on(self.journal.read(), touched, self.keys, "left_semi")
+        is_first_batch = self.journal.head.version == 1
+        history = fresh if is_first_batch else join_on(self.journal.read(), touched, self.keys, "left_semi")
         self.result.replace_groups(touched, self.compute(history), batch, **self.notes(fresh))
         self.result.tidy()
 
@@ -104,43 +108,40 @@ class CampaignTotals(JournalledStream):
     and the new one's put in, so a large campaign is never summed again.
     """
 
-    MEASURES = ("item_count", "completed_count", "reward_total")
-    fact_schema = "user_id string, campaign_id string, seq bigint, item_count bigint, completed_count bigint, reward_total bigint"
+    fact_schema = schema_of(_ITEM, _MEASURES, seq="bigint")
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        schema = StructType.fromDDL("campaign_id string, item_count bigint, completed_count bigint, reward_total bigint, version int")
+        schema = schema_of([_ITEM["campaign_id"]], _MEASURES, version="int")
         self.totals = KeyedTable(spark, f"{root}/totals", schema, ["campaign_id"], ["version"])
 
     def initialize(self, export: DataFrame) -> None:
         """Start from the table's state before the feed, unless an earlier run already has."""
         if not self.totals.exists:
-            self.journal.replace(self._contributions(export.withColumns({"seq": F.lit(_LOWEST_SEQ), "deleted": F.lit(False)})))
-            self.totals.replace(self.journal.read().groupBy("campaign_id").agg(*self._sums()))
-
-    def _sums(self) -> list[Column]:
-        return [total(name).alias(name) for name in self.MEASURES]
-
-    def _contributions(self, items: DataFrame) -> DataFrame:
-        values = (~F.col("deleted"), F.col(ITEM_STATE).isin(*COMPLETED_STATES), F.col(ITEM_TOTAL))
-        return items.select(*ITEM_KEY, "seq", *[or_zero(value.cast("bigint")).alias(name) for name, value in zip(self.MEASURES, values)])
+            items = export.withColumns({"seq": F.lit(_BEFORE_THE_FEED), "deleted": F.lit(False)})
+            self.journal.replace(_contributions(items))
+            self.totals.replace(self.journal.read().groupBy("campaign_id").agg(*_summed_measures()))
 
     def facts(self, records: DataFrame) -> DataFrame:
-        return self._contributions(changes(records, PROGRESS))
+        return _contributions(changes(records, PROGRESS))
+
+    def worth_keeping(self, facts: DataFrame) -> DataFrame:
+        return latest_by_key(facts, ITEM_KEY, ["seq"])
 
     def update(self, fresh: DataFrame, batch: str) -> None:
         head = self.journal.head
         earlier = self.journal.read_folders([folder for folder in head.folders if folder not in head.added])
-        known = join_on(earlier, fresh.select(*ITEM_KEY).distinct(), ITEM_KEY, "left_semi").withColumn("known_seq", F.col("seq"))
-        moves = known.unionByName(fresh, allowMissingColumns=True).groupBy(*ITEM_KEY).agg(
-            *[(F.max_by(name, "seq") - or_zero(F.max_by(name, "known_seq"))).alias(name) for name in self.MEASURES]
+        known = join_on(earlier, fresh.select(*ITEM_KEY).distinct(), ITEM_KEY, "left_semi")
+        versions = known.withColumn("known_seq", F.col("seq")).unionByName(fresh, allowMissingColumns=True)
+        moves = versions.groupBy(*ITEM_KEY).agg(
+            *[(F.max_by(name, "seq") - or_zero(F.max_by(name, "known_seq"))).alias(name) for name in _MEASURES.names]
         )
         version = F.lit(self.totals.head.version + 1)
         updated = (
             moves.withColumn("version", version)
             .unionByName(self.totals.read(), allowMissingColumns=True)
             .groupBy("campaign_id")
-            .agg(*self._sums(), F.max("version").alias("version"))
+            .agg(*_summed_measures(), F.max("version").alias("version"))
         )
         self.totals.upsert(updated.where(F.col("version") == version), batch)
         self.totals.tidy()
@@ -149,33 +150,33 @@ class CampaignTotals(JournalledStream):
         return self.totals.read().where(F.col("item_count") > 0).drop("version")
 
 
-def sessions(written: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
-    """Each user's writes grouped into sessions, where more than ``gap`` seconds of silence starts a new one.
+def _contributions(items: DataFrame) -> DataFrame:
+    """What each version of an item adds to its campaign's totals; a delete adds nothing."""
+    values = {
+        "item_count": ~F.col("deleted"),
+        "completed_count": F.col(ITEM_STATE).isin(*COMPLETED_STATES),
+        "reward_total": F.col(ITEM_TOTAL),
+    }
+    measures = [or_zero(value.cast("bigint")).alias(name) for name, value in values.items()]
+    return items.select(*ITEM_KEY, *measures, "seq")
 
-    Writes within one slot of ``gap`` seconds always share a session, so they are reduced first. A user's
-    window then has one row per slot at most, however many writes they make.
-    """
-    slots = written.groupBy("user_id", period_number("changed_at", gap).alias("slot"), "campaign_id").agg(
-        F.min("changed_at").alias("first"), F.max("changed_at").alias("last"), F.count("*").alias("writes")
-    )
-    spans = slots.groupBy("user_id", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    in_order = Window.partitionBy("user_id").orderBy("slot")
-    continues = ~more_than_apart(F.lag("last").over(in_order), "first", gap)
-    opening = spans.withColumn("opens_at", F.when(continues, None).otherwise(F.col("first")))
-    starts = opening.select("user_id", "slot", F.max("opens_at").over(in_order).alias("session_start"))
-    return (
-        join_on(slots, starts, ["user_id", "slot"])
-        .groupBy("user_id", "session_start")
-        .agg(F.max("last").alias("session_end"), F.sum("writes").alias("write_count"), F.count_distinct("campaign_id").alias("campaign_count"))
-    )
+
+def _summed_measures() -> list[Column]:
+    return [total(name).alias(name) for name in _MEASURES.names]
 
 
 class UserSessions(RegroupedStream):
-    """:func:`sessions` of progress writes, open ones included. A late write can join two sessions."""
+    """The ``sessions`` of progress writes, open ones included. A late write can join two sessions."""
 
     keys = ["user_id"]
-    fact_schema = "user_id string, campaign_id string, seq bigint, changed_at timestamp"
-    result_schema = "user_id string, session_start timestamp, session_end timestamp, write_count bigint, campaign_count bigint"
+    fact_schema = schema_of(_ITEM, seq="bigint", changed_at="timestamp")
+    result_schema = schema_of(
+        user_id="string",
+        session_start="timestamp",
+        session_end="timestamp",
+        write_count="bigint",
+        campaign_count="bigint",
+    )
 
     def facts(self, records: DataFrame) -> DataFrame:
         return first_deliveries(writes(records, PROGRESS))
@@ -191,8 +192,8 @@ class StalledItems(RegroupedStream):
     """
 
     keys = ITEM_KEY
-    fact_schema = "user_id string, campaign_id string, seq bigint, changed_at timestamp, in_progress boolean"
-    result_schema = "seq bigint, user_id string, campaign_id string, stalled_since timestamp, resumed_at timestamp"
+    fact_schema = schema_of(_ITEM, seq="bigint", changed_at="timestamp", in_progress="boolean")
+    result_schema = schema_of(schema_of(seq="bigint"), _ITEM, stalled_since="timestamp", resumed_at="timestamp")
 
     def facts(self, records: DataFrame) -> DataFrame:
         return changes(records, PROGRESS).withColumn("in_progress", F.col(ITEM_STATE).eqNullSafe(IN_PROGRESS))
@@ -201,42 +202,31 @@ class StalledItems(RegroupedStream):
         return F.timestamp_micros(F.lit(self.result.notes.get("feed_time")).cast("bigint"))
 
     def notes(self, fresh: DataFrame) -> dict[str, Any]:
-        return {"feed_time": fresh.agg(F.unix_micros(F.greatest(F.max("changed_at"), self._feed_time()))).collect()[0][0]}
+        latest = F.greatest(F.max("changed_at"), self._feed_time())
+        return {"feed_time": fresh.agg(F.unix_micros(latest)).collect()[0][0]}
 
     def compute(self, history: DataFrame) -> DataFrame:
-        linked = scan_in_order(history, ITEM_KEY, ["seq"], range_number(self.journal.read(), "seq"), following={"resumed_at": "changed_at"})
-        quiet = F.col("resumed_at").isNull() | more_than_apart("changed_at", "resumed_at", WEEK)
-        return linked.where(F.col("in_progress") & quiet).select("seq", *ITEM_KEY, F.col("changed_at").alias("stalled_since"), "resumed_at")
+        return silences(history, range_number(self.journal.read(), "seq"))
 
     def read(self) -> DataFrame:
-        return super().read().where(more_than_apart("stalled_since", F.coalesce("resumed_at", self._feed_time()), WEEK))
-
-
-def review_times(sightings: DataFrame, within: int = WEEK) -> DataFrame:
-    """Each task's first PENDING sighting, with the first later verdict that came ``within`` that many seconds."""
-    first = first_by_key(sightings.where(F.col("state") == PENDING), _TASK_KEY, ["seq", "arrival_no"])
-    pending = first.select(*_TASK_KEY, F.col("seq").alias("pending_seq"), F.col("changed_at").alias("pending_at"))
-    is_verdict = (F.col("state") != PENDING) & (F.col("seq") > F.col("pending_seq")) & ~more_than_apart("pending_at", "changed_at", within)
-    verdict = F.min(F.when(is_verdict, F.struct("seq", "arrival_no", "state", "changed_at")))
-    return (
-        join_on(sightings, pending, _TASK_KEY)
-        .groupBy(*_TASK_KEY, "pending_at")
-        .agg(verdict["state"].alias("verdict"), seconds_between("pending_at", verdict["changed_at"]).alias("review_seconds"))
-    )
+        silent_until = F.coalesce("resumed_at", self._feed_time())
+        return super().read().where(more_than_apart("stalled_since", silent_until, WEEK))
 
 
 class ReviewTimes(RegroupedStream):
-    """:func:`review_times` of the feed. A verdict that arrives before its pending record still matches."""
+    """The ``review_times`` of the feed. A verdict that arrives before its pending record still matches."""
 
-    keys = _TASK_KEY
+    keys = TASK_KEY
     drops_redeliveries = False
-    fact_schema = "user_id string, campaign_id string, task_id string, state string, seq bigint, arrival_no bigint, changed_at timestamp"
-    result_schema = "user_id string, campaign_id string, task_id string, pending_at timestamp, verdict string, review_seconds bigint"
+    fact_schema = schema_of(
+        _ITEM, task_id="string", state="string", seq="bigint", arrival_no="bigint", changed_at="timestamp"
+    )
+    result_schema = schema_of(
+        _ITEM, task_id="string", pending_at="timestamp", verdict="string", review_seconds="bigint"
+    )
 
     def facts(self, records: DataFrame) -> DataFrame:
-        written = writes(records, PROGRESS).select(*ITEM_KEY, "seq", "arrival_no", "changed_at", "progress_details")
-        tasks = list_rows(written.withColumn("progress_details", last_of_each(F.col("progress_details"), "task_id")), "progress_details")
-        return tasks.withColumnRenamed(TASK_STATE, "state").where(F.col("state").isin(PENDING, VALIDATED, FAILED))
+        return task_sightings(writes(records, PROGRESS))
 
     def compute(self, history: DataFrame) -> DataFrame:
         return review_times(history)

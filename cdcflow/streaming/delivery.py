@@ -10,9 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcflow.functions.times import HOUR, more_than_apart, seconds_between, utc_hour
-from cdcflow.operators.changes import DELETE_EVENT, WRITE_EVENTS, first_deliveries, with_source_table
+from cdcflow.operators.changes import (
+    DELETE_EVENT,
+    WRITE_EVENTS,
+    first_deliveries,
+    lowest_seq,
+    not_yet_stored,
+    with_source_table,
+)
 from cdcflow.operators.ordered import range_number, scan_in_order
-from cdcflow.plans.refresh import not_yet_stored
 from cdcflow.sources.feed import RECORD_SCHEMA
 from cdcflow.sources.tables import KeyedTable, SplitTable
 from cdcflow.specs import schema_of
@@ -35,7 +41,7 @@ class CleanFeed:
 
     def apply(self, records: DataFrame, batch: str) -> None:
         has_source = F.col("source_table").isNotNull()
-        since = records.agg(F.min("seq")).collect()[0][0] if self.table.exists else None
+        since = lowest_seq(records) if self.table.exists else None
         fresh = not_yet_stored(first_deliveries(records.where(has_source)), self.read(), ["source_table", "seq"], since)
         output = F.when(has_source, "clean").otherwise("no_source")
         rows = fresh.select(*records.columns).union(records.where(~has_source))
@@ -69,7 +75,9 @@ class LateSplit:
         carried = F.timestamp_micros(F.lit(self.table.head.notes.get("high_mark")).cast("bigint"))
         times = records.select("arrival_no", "changed_at")
         # Counting a record's own time into its mark changes nothing for those that are late.
-        marked = scan_in_order(times, [], ["arrival_no"], range_number(times, "arrival_no"), maxima={"high_mark": "changed_at"})
+        marked = scan_in_order(
+            times, [], ["arrival_no"], range_number(times, "arrival_no"), maxima={"high_mark": "changed_at"}
+        )
         late = marked.withColumn("high_mark", F.greatest("high_mark", carried)).where(
             more_than_apart("changed_at", "high_mark", self.allowed_seconds)
         )
@@ -82,7 +90,11 @@ class LateSplit:
         return self.table.read(["timely"]).select(*RECORD_SCHEMA.names)
 
     def late(self) -> DataFrame:
-        return self.table.read(["late"]).drop("output").withColumn("seconds_behind", seconds_between("changed_at", "high_mark"))
+        return (
+            self.table.read(["late"])
+            .drop("output")
+            .withColumn("seconds_behind", seconds_between("changed_at", "high_mark"))
+        )
 
 
 def hourly_health(records: DataFrame, prompt_seconds: int = 60) -> DataFrame:
@@ -92,7 +104,10 @@ def hourly_health(records: DataFrame, prompt_seconds: int = 60) -> DataFrame:
         .groupBy(utc_hour("changed_at").alias("hour_start"), "source_table")
         .agg(
             F.count("*").alias("record_count"),
-            *[F.count_if(F.col("event_name") == name).alias(f"{name.lower()}_count") for name in (*WRITE_EVENTS, DELETE_EVENT)],
+            *[
+                F.count_if(F.col("event_name") == name).alias(f"{name.lower()}_count")
+                for name in (*WRITE_EVENTS, DELETE_EVENT)
+            ],
             F.count_if(more_than_apart("changed_at", "received_at", prompt_seconds)).alias("delayed_count"),
             F.max(seconds_between("changed_at", "received_at")).alias("max_delay_seconds"),
         )

@@ -36,7 +36,9 @@ def run_stream(writer: DataStreamWriter, checkpoint: str, interval: str | None =
         query.stop()
 
 
-def run_batches(stream: DataFrame, handle: BatchHandler, checkpoint: str, interval: str | None = None, output_mode: str = "append") -> None:
+def run_batches(
+    stream: DataFrame, handle: BatchHandler, checkpoint: str, interval: str | None = None, output_mode: str = "append"
+) -> None:
     """Call ``handle`` with each micro-batch and a name for it.
 
     After a failure Spark offers the last batch again, under the same name, which lets the handler's tables
@@ -50,7 +52,9 @@ def run_batches(stream: DataFrame, handle: BatchHandler, checkpoint: str, interv
     run_stream(stream.writeStream.outputMode(output_mode).foreachBatch(named_batch), checkpoint, interval)
 
 
-def copy_new_files(spark: SparkSession, feed: str, schema: StructType, output: str, checkpoint: str, run_no: int) -> None:
+def copy_new_files(
+    spark: SparkSession, feed: str, schema: StructType, output: str, checkpoint: str, run_no: int
+) -> None:
     """Append the rows of all files that no earlier run has committed to ``output``, marked with ``run_no``."""
     marked = read_feed_stream(spark, feed, schema).withColumn("run_no", F.lit(run_no))
     run_stream(marked.writeStream.format("parquet").option("path", output), checkpoint)

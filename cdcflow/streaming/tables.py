@@ -21,18 +21,29 @@ from cdcflow.streaming.feed import read_feed_stream, run_batches, run_stream
 TASK_LOG_SCHEMA = schema_of(schema_of(arrival_no="bigint"), CURATED_SCHEMA)
 
 
-def capture_records(spark: SparkSession, feed: str, zone_root: str, checkpoint: str, interval: str | None = None) -> None:
+def capture_records(
+    spark: SparkSession, feed: str, zone_root: str, checkpoint: str, interval: str | None = None
+) -> None:
     """Land a feed of change records in the raw zone."""
     decoded = decode_records(read_feed_stream(spark, feed), SOURCE_TABLES)
     run_batches(decoded, RawZone(spark, zone_root).land, checkpoint, interval)
 
 
-def capture_batch_stream(spark: SparkSession, feed: str, zone_root: str, checkpoint: str, interval: str | None = None) -> None:
+def capture_batch_stream(
+    spark: SparkSession, feed: str, zone_root: str, checkpoint: str, interval: str | None = None
+) -> None:
     """Land a feed of change batches in the raw zone."""
-    run_batches(decode_batches(read_feed_stream(spark, feed, BATCH_SCHEMA)), RawZone(spark, zone_root).land, checkpoint, interval)
+    run_batches(
+        decode_batches(read_feed_stream(spark, feed, BATCH_SCHEMA)),
+        RawZone(spark, zone_root).land,
+        checkpoint,
+        interval,
+    )
 
 
-def maintain_curated(spark: SparkSession, feed: str, refresher: CuratedRefresher, checkpoint: str, interval: str | None = None) -> None:
+def maintain_curated(
+    spark: SparkSession, feed: str, refresher: CuratedRefresher, checkpoint: str, interval: str | None = None
+) -> None:
     """Update the curated table after every micro-batch, rewriting only the partitions it affects."""
     run_batches(read_feed_stream(spark, feed), refresher.apply, checkpoint, interval)
 
@@ -40,7 +51,9 @@ def maintain_curated(spark: SparkSession, feed: str, refresher: CuratedRefresher
 def log_task_rows(campaigns: DataFrame, feed: str, log_root: str, checkpoint: str, interval: str | None = None) -> None:
     """Append the task rows of every progress write to a log, taking deadlines from fixed ``campaigns``."""
     progress = writes(read_feed_stream(campaigns.sparkSession, feed), PROGRESS).select("arrival_no", *PROGRESS.columns)
-    run_stream(task_rows(progress, campaigns).writeStream.format("parquet").option("path", log_root), checkpoint, interval)
+    run_stream(
+        task_rows(progress, campaigns).writeStream.format("parquet").option("path", log_root), checkpoint, interval
+    )
 
 
 def read_task_log(spark: SparkSession, log_root: str) -> DataFrame:

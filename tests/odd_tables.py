@@ -34,7 +34,9 @@ CAMPAIGNS = [
 
 DATED_ITEMS = [
     progress("odd-texts", "odd", [task("t2", "FAILED", reason=text) for text in AWKWARD_TEXTS], MAY),
-    progress("odd-big", "odd ", [task(reward=BIGGEST), task(reward=BIGGEST), task("T1", reward=-7)], APRIL, total=BIGGEST),
+    progress(
+        "odd-big", "odd ", [task(reward=BIGGEST), task(reward=BIGGEST), task("T1", reward=-7)], APRIL, total=BIGGEST
+    ),
     progress("odd-big", "odd", [None, task(None), task("t1", None, None, None, None)], MAY, None, None),
     progress("odd-big", "odd-null", [task()], "2025-02-30T00:00:00Z"),
     progress("odd-big", "nowhere", [task()], "2025-04-31"),

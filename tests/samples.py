@@ -129,7 +129,12 @@ def batch(batch_id, *records):
     def envelope(row):
         keys = {key.attribute: {"S": row[key.column]} for key in PROGRESS.key_fields if row[key.column]}
         content = {"Keys": keys} | ({"NewImage": json.loads(row["new_image"])} if row["new_image"] else {})
-        return {"eventName": row["event_name"], "eventSourceARN": row["source_arn"], "seq": row["seq"], "dynamodb": content}
+        return {
+            "eventName": row["event_name"],
+            "eventSourceARN": row["source_arn"],
+            "seq": row["seq"],
+            "dynamodb": content,
+        }
 
     return raw_batch(batch_id, json.dumps({"Records": [envelope(row) for row in records]}))
 

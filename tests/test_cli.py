@@ -34,7 +34,9 @@ def run(spark, root):
 
 def test_from_a_feed_through_maintenance_to_sql(spark, root, database, run, capsys):
     rows = [progress("u1"), progress("u2", created_at=APRIL)]
-    batches(spark, batch(1, *[record(n, row) for n, row in enumerate([*rows, campaign()])])).write.parquet(f"{root}/batches")
+    batches(
+        spark, batch(1, *[record(n, row) for n, row in enumerate([*rows, campaign()])])
+    ).write.parquet(f"{root}/batches")
     feed(spark, record(9, rows[0], "REMOVE")).write.parquet(f"{root}/records")
 
     run(f"feed-to-table --feed ~/batches --root ~/lake --table {database}.progress")

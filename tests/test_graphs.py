@@ -51,7 +51,9 @@ def test_page_rank_solves_the_linear_system(spark):
     nodes = list(range(60))
     edges = [(chance.randrange(40), chance.choice([0, chance.randrange(50)]), chance.randint(1, 9)) for _ in range(120)]
     edges += [(50, 51, 1), (51, 52, 1), (52, 50, 1), (3, 50, 1), (53, 53, 2)]
-    ranked = page_rank(frame(spark, "node int", [(n,) for n in nodes]), frame(spark, "source int, target int, weight int", edges))
+    ranked = page_rank(
+        frame(spark, "node int", [(n,) for n in nodes]), frame(spark, "source int, target int, weight int", edges)
+    )
     assert dict(ranked.collect()) == pytest.approx(solved_rank(nodes, edges), rel=1e-8)
 
 

@@ -90,7 +90,20 @@ def test_failing_on_faults_survives_column_pruning(spark):
 
 def test_only_one_whole_object_counts_as_json(spark):
     good = ["{}", ' {"a": [1, {"b": null}]}\n', '{"_": {"x": 1}}']
-    bad = [None, "", "1", "[{}]", "{} {}", "{},{}", "{}]}", '{}],"x":[1', "{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a":']
+    bad = [
+        None,
+        "",
+        "1",
+        "[{}]",
+        "{} {}",
+        "{},{}",
+        "{}]}",
+        '{}],"x":[1',
+        "{'a': 1}",
+        '{"a": NaN}',
+        '{"a": 01}',
+        '{"a":',
+    ]
     checked = frame(spark, "text string", [(text,) for text in good + bad]).select(is_json_object(F.col("text")))
     assert [row[0] for row in checked.collect()] == [True] * len(good) + [False] * len(bad)
 
@@ -119,7 +132,13 @@ def test_any_properly_tagged_image_is_untagged(spark):
         "none": {"NULL": True},
         "sets": {"L": [{"SS": ["x", "y"]}, {"NS": ["-1e3", "007"]}, {"L": []}, {"M": {"deep": {"M": {}}}}]},
     }
-    improper = [{"a": "bare"}, {"a": {"X": 1}}, {"a": {"S": "x", "N": "1"}}, {"a": {"N": "ten"}}, {"a": {"L": [{"S": 1}]}}]
+    improper = [
+        {"a": "bare"},
+        {"a": {"X": 1}},
+        {"a": {"S": "x", "N": "1"}},
+        {"a": {"N": "ten"}},
+        {"a": {"L": [{"S": 1}]}},
+    ]
     texts = [json.dumps(every_tag), "{}", *map(json.dumps, improper), "[]", "{", None]
     records = feed(spark, *[record(n, progress(), "odd name", new_image=text) for n, text in enumerate(texts)])
     whole, empty = dicts(untagged_images(records).orderBy("arrival_no"))

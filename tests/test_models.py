@@ -49,7 +49,12 @@ def test_predictions_depend_neither_on_the_answers_nor_on_row_order(spark, data_
 
 
 def test_without_anything_to_learn_from_every_row_still_gets_a_probability(spark):
-    tasks = [None, task(None, "FAILED", validated_at=JUNE), task(validated_at="soon"), task(state="PENDING", validated_at=JUNE)]
+    tasks = [
+        None,
+        task(None, "FAILED", validated_at=JUNE),
+        task(validated_at="soon"),
+        task(state="PENDING", validated_at=JUNE),
+    ]
     rows, defined = items(spark, progress(tasks=tasks, created_at=JUNE, state=None)), campaigns(spark)
     assert bag(models.predict_completion(rows, defined, insights.TRAINING_CUTOFF)) == {("u1", "101", 0, 0.5): 1}
     assert bag(models.predict_failure(rows, defined, insights.TRAINING_CUTOFF)) == {("u1", "101", 1, None, 1, 0.5): 1}
@@ -71,7 +76,9 @@ def assert_sound_suggestions(suggestions, joins):
 
 
 def test_suggestions_come_true_more_often_than_the_most_popular_campaigns(spark, large):
-    earlier, later = (bag(load(spark, large, name), "user_id", "campaign_id") for name in ("progress_backup", "progress_items"))
+    earlier, later = (
+        bag(load(spark, large, name), "user_id", "campaign_id") for name in ("progress_backup", "progress_items")
+    )
     suggestions = dicts(insights.recommend_next_campaigns(spark, large))
     joined = assert_sound_suggestions(suggestions, earlier)
     assert all(row["joined_later"] == ((row["user_id"], row["campaign_id"]) in later) for row in suggestions)
@@ -102,8 +109,15 @@ def test_segments_are_tight_and_repeatable(spark, data_root):
 
 
 def test_segments_of_few_users(spark):
-    rows = [progress("a", tasks=None), progress("b", tasks=[]), progress("c", "1", [None, task(state="FAILED")], state="CLAIMED")]
-    found = {row.pop("user_id"): tuple(row.values()) for row in dicts(models.user_segments(items(spark, *rows, progress("c", "2", []))))}
+    rows = [
+        progress("a", tasks=None),
+        progress("b", tasks=[]),
+        progress("c", "1", [None, task(state="FAILED")], state="CLAIMED"),
+    ]
+    found = {
+        row.pop("user_id"): tuple(row.values())
+        for row in dicts(models.user_segments(items(spark, *rows, progress("c", "2", []))))
+    }
     assert found == {"a": (1, 0.0, 0.0, 0), "b": (1, 0.0, 0.0, 0), "c": (2, 0.5, 0.5, 1)}
 
 
@@ -111,9 +125,17 @@ def test_planted_abusers_are_flagged_for_the_right_reason(spark):
     honest = [record(n, progress(f"u{n % 150}"), at=timedelta(hours=n)) for n in range(200)]
     bot = [record(1_000 + n, progress("bot"), at=timedelta(seconds=n)) for n in range(80)]
     reformed = record(2_000, progress("reformed"), "REMOVE")
-    export = [progress("greedy", tasks=[task(reward=900)], total=900), progress("liar", total=5_000), progress("reformed", total=5_000)]
-    signals = models.abuse_signals(feed(spark, *honest, *bot, reformed), items(spark, *export), campaigns(spark, campaign()))
-    flagged = dicts(models.abuse_scores(signals).where("flagged").select("user_id", "main_signal", *models.ABUSE_SIGNALS))
+    export = [
+        progress("greedy", tasks=[task(reward=900)], total=900),
+        progress("liar", total=5_000),
+        progress("reformed", total=5_000),
+    ]
+    signals = models.abuse_signals(
+        feed(spark, *honest, *bot, reformed), items(spark, *export), campaigns(spark, campaign())
+    )
+    flagged = dicts(
+        models.abuse_scores(signals).where("flagged").select("user_id", "main_signal", *models.ABUSE_SIGNALS)
+    )
     assert {row.pop("user_id"): tuple(row.values()) for row in flagged} == {
         "bot": ("peak_hour_writes", 80, 80, 0, 0),
         "greedy": ("excess_reward", 0, 0, 890, 0),

@@ -91,7 +91,9 @@ def test_upsert_is_idempotent(spark):
 
 
 def test_null_and_empty_keys_are_refused(spark):
-    accepted, refused = reject_bad_items(frame(spark, "a string, b string", [(" ", "x"), ("", None), ("x", None)]), "ab")
+    accepted, refused = reject_bad_items(
+        frame(spark, "a string, b string", [(" ", "x"), ("", None), ("x", None)]), "ab"
+    )
     assert bag(accepted) == Counter([(" ", "x")])
     assert bag(refused) == Counter([("", None, "a", "empty_key"), ("x", None, "b", "null_key")])
 
@@ -100,7 +102,9 @@ def test_snapshot_changes_tell_null_from_empty_and_mind_list_order(spark):
     schema = "k int, text string, xs array<int>"
     before = frame(spark, schema, [(1, None, None), (2, None, [1, 2]), (3, "a", None), (4, None, None)])
     after = frame(spark, schema, [(1, None, None), (2, "", [2, 1]), (3, "a", []), (5, None, None)])
-    found = {row["k"]: (row["event_name"], row["changed_columns"]) for row in dicts(snapshot_changes(before, after, ["k"]))}
+    found = {
+        row["k"]: (row["event_name"], row["changed_columns"]) for row in dicts(snapshot_changes(before, after, ["k"]))
+    }
     assert found == {2: ("MODIFY", ["text", "xs"]), 3: ("MODIFY", ["xs"]), 4: ("REMOVE", None), 5: ("INSERT", None)}
 
 
@@ -115,7 +119,9 @@ def test_lists_differ_by_each_ids_first_element(spark):
 
     old, new = elements(("a", 1), ("b", 1), ("c", None), ("a", 9)), elements(("d", 1), ("c", 0), ("a", 1), (None, 1))
     kind = "array<struct<id: string, v: int>>"
-    differences = diff_lists(frame(spark, f"old {kind}, new {kind}", [(old, [None, *new]), (None, [])]), "old", "new", "id")
+    differences = diff_lists(
+        frame(spark, f"old {kind}, new {kind}", [(old, [None, *new]), (None, [])]), "old", "new", "id"
+    )
     assert bag(differences, "id", "change_kind") == Counter([("b", "DROPPED"), ("c", "CHANGED"), ("d", "ADDED")])
 
 
@@ -132,7 +138,14 @@ def test_ordered_scan_equals_a_plain_pass_wherever_ranges_are_cut(spark, timelin
     df = frame(spark, "k string, n int, v int", timeline)
     ranges = {"even": range_number(df, "n"), "one range": F.lit(0), "one per row": F.col("n")}[cut]
     scanned = scan_in_order(
-        df, keys, ["n"], ranges, previous={"before": "v"}, following={"after": "v"}, sums={"sum": "v"}, maxima={"max": "v"}
+        df,
+        keys,
+        ["n"],
+        ranges,
+        previous={"before": "v"},
+        following={"after": "v"},
+        sums={"sum": "v"},
+        maxima={"max": "v"},
     )
 
     expected = Counter()

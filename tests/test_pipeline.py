@@ -41,10 +41,17 @@ from tests.samples import (
 
 
 def test_one_user_with_two_tasks_from_load_to_sql(spark, root, database):
-    tasks = [task("task002", reward=20, validated_at="2024-01-10T00:00:00Z"), task("task005", reward=30, validated_at="2024-05-10T00:00:00Z")]
+    tasks = [
+        task("task002", reward=20, validated_at="2024-01-10T00:00:00Z"),
+        task("task005", reward=30, validated_at="2024-05-10T00:00:00Z"),
+    ]
     item = progress("user-002", "101", tasks, "2024-01-01T00:00:00Z", total=20) | {"updated_at": "2024-01-19T00:00:00Z"}
-    defined = campaign("101", [offer("task002", 20, "2024-01-20T23:59:59Z"), offer("task005", 10, "2024-05-20T23:59:59Z")])
-    puts = [frame(spark, puts_schema(spec), [{"put_no": 1} | row]) for spec, row in ((PROGRESS, item), (CAMPAIGN, defined))]
+    defined = campaign(
+        "101", [offer("task002", 20, "2024-01-20T23:59:59Z"), offer("task005", 10, "2024-05-20T23:59:59Z")]
+    )
+    puts = [
+        frame(spark, puts_schema(spec), [{"put_no": 1} | row]) for spec, row in ((PROGRESS, item), (CAMPAIGN, defined))
+    ]
 
     user = ("user-002", "101", "INPROGRESS", "2024-01-01T00:00:00Z", "2024-01-19T00:00:00Z", 20)
     expected = [
@@ -80,13 +87,21 @@ def test_the_last_arrival_per_object_key_wins_across_runs(spark, root, database)
     table = workflows.feed_to_curated(batches(spark, batch(2, *second)), f"{root}/lake", name)
 
     # A stale write that came last stays, two campaigns joined at once collide, and a moved item is there twice.
-    landed = [replaced, stale, progress("u3", "102"), progress("u4", created_at=MARCH), progress("u4", created_at=APRIL)]
+    landed = [
+        replaced,
+        stale,
+        progress("u3", "102"),
+        progress("u4", created_at=MARCH),
+        progress("u4", created_at=APRIL),
+    ]
     assert bag(table) == curated_by_hand(landed, [campaign("101"), campaign("102")])
 
 
 def test_the_raw_zone_holds_plain_json_and_a_rerun_changes_nothing(spark, root):
     item = progress(tasks=[task(reason=text) for text in AWKWARD_TEXTS])
-    delivered = batches(spark, batch(1, record(1, item), record(2, progress(total="ten"))), raw_batch(2, '{"Records": ['))
+    delivered = batches(
+        spark, batch(1, record(1, item), record(2, progress(total="ten"))), raw_batch(2, '{"Records": [')
+    )
     for _ in range(2):
         zone = capture_batches(delivered, root)
         (line,) = spark.read.text(zone.table.single_location(PROGRESS.name)).collect()
@@ -147,7 +162,9 @@ def test_a_failed_transform_is_logged_and_the_published_table_stays(spark, root,
 
 
 def objects(spark, *rows):
-    return frame(spark, OBJECT_SCHEMA, [(f"raw_data/{key}", START + timedelta(days=day), body) for key, day, body in rows])
+    return frame(
+        spark, OBJECT_SCHEMA, [(f"raw_data/{key}", START + timedelta(days=day), body) for key, day, body in rows]
+    )
 
 
 def test_crawled_tables_feed_the_transform_and_follow_new_attributes(spark, root, database):
@@ -159,7 +176,9 @@ def test_crawled_tables_feed_the_transform_and_follow_new_attributes(spark, root
     crawler = Crawler(spark, f"{root}/lines")
     crawler.crawl(objects(spark, *rows), database)
     assert bag(crawler.unreadable()) == Counter([("raw_data/user_campaign/2.json", '{"userID": ')])
-    table = curate.run_transform(spark, "job", f"{database}.user_campaign", f"{database}.campaign_info", f"{root}/curated")
+    table = curate.run_transform(
+        spark, "job", f"{database}.user_campaign", f"{database}.campaign_info", f"{root}/curated"
+    )
     assert bag(table.read()) == curated_by_hand([progress()], [campaign()])
 
     crawler.crawl(objects(spark, *rows, ("campaign_info/2.json", 0, '{"budget": {"cap": [1, 2.5]}}')), database)
@@ -182,7 +201,9 @@ def test_intake_takes_a_rewritten_object_again_and_nothing_twice(spark, root):
 def curated(spark, root):
     rows = [progress("u1", created_at=MARCH), progress("u1", created_at=APRIL), progress("u2", created_at=APRIL)]
     rows += [progress("u3", created_at=MAY), progress("u4", created_at="")]
-    return curate.publish_curated("job", items(spark, *rows), campaigns(spark, campaign()), curate.curated_table(spark, root))
+    return curate.publish_curated(
+        "job", items(spark, *rows), campaigns(spark, campaign()), curate.curated_table(spark, root)
+    )
 
 
 def test_backfill_replaces_only_its_period(spark, curated):

@@ -24,7 +24,14 @@ def plan_of(spark, data_root):
 
 
 @pytest.mark.parametrize(
-    "name", ["raw_task_rows", "latest_progress_by_key", "task_deadline_as_of_change", "open_tasks_due_soon", "campaign_audience_overlap"]
+    "name",
+    [
+        "raw_task_rows",
+        "latest_progress_by_key",
+        "task_deadline_as_of_change",
+        "open_tasks_due_soon",
+        "campaign_audience_overlap",
+    ],
 )
 def test_no_cross_join_python_or_single_task(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoop|Python|SinglePartition", plan_of(name))
@@ -64,19 +71,27 @@ def test_a_hot_join_key_is_split_even_between_two_aggregations(spark, skewed):
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     }
     with session_settings(spark, small_partitions):
-        joined = join_on(skewed, skewed.groupBy("key").count(), ["key"]).groupBy("key").agg(F.sum(F.col("id") * F.col("count")))
+        joined = (
+            join_on(skewed, skewed.groupBy("key").count(), ["key"])
+            .groupBy("key")
+            .agg(F.sum(F.col("id") * F.col("count")))
+        )
         assert "skew=true" in final_plan(joined)
 
 
 def test_an_ordered_scan_spreads_a_hot_key_over_tasks(spark, skewed):
     scanned = scan_in_order(skewed, ["key"], ["id"], range_number(skewed, "id"), previous={"before": "id"})
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        shares = scanned.where("key = 0 AND id - coalesce(before, -3) = 3").groupBy(F.spark_partition_id()).count().collect()
+        shares = (
+            scanned.where("key = 0 AND id - coalesce(before, -3) = 3").groupBy(F.spark_partition_id()).count().collect()
+        )
     assert sum(row["count"] for row in shares) == 20_000
     assert max(row["count"] for row in shares) < 20_000 / 3
 
 
 def test_the_shared_folder_is_the_one_the_session_names(spark, root):
     shared_folder(spark)
-    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": root}):
+    with session_settings(
+        spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": root}
+    ):
         assert shared_folder(spark) == root

@@ -27,7 +27,9 @@ def data_dir(data_root, tmp_path_factory):
     folder = tmp_path_factory.mktemp("tables")
     for name, rows in ODD_ROWS.items():
         sample = pq.read_table(data_root / "sf0.001" / f"{name}.parquet")
-        pq.write_table(pa.concat_tables([sample, pa.Table.from_pylist(rows, sample.schema)]), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.concat_tables([sample, pa.Table.from_pylist(rows, sample.schema)]), folder / f"{name}.parquet"
+        )
     return str(folder)
 
 

@@ -32,7 +32,9 @@ JUNE = "2025-06-01T00:00:00Z"
 
 def test_each_refresh_rewrites_only_what_its_changes_affect(spark, root, database):
     name = f"{database}.progress"
-    march, april, early = progress("u1", "101"), progress("u2", "102", created_at=APRIL), progress("u3", "103", created_at=MAY)
+    march, april, early = (
+        progress("u1", "101"), progress("u2", "102", created_at=APRIL), progress("u3", "103", created_at=MAY)
+    )
     emptied, postponed = progress("u1", "101", []), campaign("102", [offer(deadline=JUNE)])
     records = feed(
         spark,
@@ -43,7 +45,9 @@ def test_each_refresh_rewrites_only_what_its_changes_affect(spark, root, databas
         record(5, emptied, at=2 * DAY),
         record(6, progress(total=None), at=2 * DAY),
     )
-    CuratedRefresher(spark, f"{root}/t", name).initialize(items(spark, march, april), campaigns(spark, campaign("101"), campaign("102")))
+    CuratedRefresher(spark, f"{root}/t", name).initialize(
+        items(spark, march, april), campaigns(spark, campaign("101"), campaign("102"))
+    )
     steps = [
         (START + DAY, [march, april], [campaign("101"), campaign("102")], {MARCH, APRIL}),
         (START + 2 * DAY, [march, april, early], [campaign("101"), postponed, campaign("103")], {MARCH}),
@@ -87,7 +91,11 @@ def test_a_faithful_table_follows_moves_deletes_and_compaction(spark, root, monk
     twins = [progress("u2", "101", created_at=MAY), progress("u2", "102", created_at=MAY)]
     moved, defined = progress("u1", tasks=[task("t2")], created_at=APRIL), [campaign("101"), campaign("102")]
     steps = [
-        ([record(n, row) for n, row in enumerate([progress("u1"), *twins, *defined])], [progress("u1"), *twins], defined),
+        (
+            [record(n, row) for n, row in enumerate([progress("u1"), *twins, *defined])],
+            [progress("u1"), *twins],
+            defined,
+        ),
         ([record(20, moved), record(21, defined[1], "REMOVE")], [moved, *twins], defined[:1]),
         ([record(30, twins[0], "REMOVE"), record(10, progress("u1"), arrival_no=31)], [moved, twins[1]], defined[:1]),
         ([record(25, twins[0], arrival_no=40), record(41, defined[1], "INSERT")], [moved, twins[1]], defined),
@@ -108,4 +116,6 @@ def test_a_late_write_never_revives_a_deleted_item(spark, root, order):
     replica.replace(items(spark, progress("gone"), progress("back"), progress("idle")))
     for number in order:
         replica.apply(decode_records(portions[number], [PROGRESS]))
-    assert bag(replica.live(), "user_id", "total_task_rewards_earned", "seq") == {("back", 4, 4): 1, ("idle", 10, None): 1}
+    assert (
+        bag(replica.live(), "user_id", "total_task_rewards_earned", "seq") == {("back", 4, 4): 1, ("idle", 10, None): 1}
+    )

@@ -82,8 +82,16 @@ def test_the_task_log_has_each_delivery_once(spark, root):
 
 
 def test_redeliveries_are_dropped_however_late(played):
-    first = [record(7, progress(), arrival_no=1), record(7, progress(), arrival_no=2), record(3, progress(), source_arn="")]
-    second = [record(7, progress(), at=900 * DAY, arrival_no=4), record(7, campaign(), arrival_no=5), record(1, progress(), arrival_no=6)]
+    first = [
+        record(7, progress(), arrival_no=1),
+        record(7, progress(), arrival_no=2),
+        record(3, progress(), source_arn=""),
+    ]
+    second = [
+        record(7, progress(), at=900 * DAY, arrival_no=4),
+        record(7, campaign(), arrival_no=5),
+        record(1, progress(), arrival_no=6),
+    ]
     job = played(CleanFeed, first, second)
     assert bag(job.read(), "arrival_no") == {(1,): 1, (5,): 1, (6,): 1}
     assert bag(job.set_aside(), "arrival_no") == {(3,): 1}
@@ -105,7 +113,9 @@ def test_late_records_count_in_their_own_hour(played):
 
 
 def test_a_new_version_replaces_the_old_ones_contribution(spark, root, played):
-    CampaignTotals(spark, f"{root}/output").initialize(items(spark, progress("u1"), progress("u2", total=None), progress("u3", "102")))
+    CampaignTotals(spark, f"{root}/output").initialize(
+        items(spark, progress("u1"), progress("u2", total=None), progress("u3", "102"))
+    )
     done = record(5, progress("u1", state="CLAIMED", total=2**31 - 1), arrival_no=1)
     second = [done | {"arrival_no": 3}, record(4, progress("u1", total=3)), record(6, progress("u3", "102"), "REMOVE")]
     job = played(CampaignTotals, [done, record(2, progress("u2", total=7))], second)
@@ -116,24 +126,40 @@ def test_a_late_write_joins_two_sessions(played, monkeypatch):
     monkeypatch.setattr(activity, "MAX_INCREMENTS", 1)
     first = [record(1, progress()), record(3, progress(), at=HOUR), record(4, progress("u2"))]
     bridge = record(2, progress(campaign="102"), at=30 * MINUTE, arrival_no=5)
-    second = [bridge, bridge | {"arrival_no": 6}, first[0] | {"arrival_no": 7}, record(8, progress("u2"), at=31 * MINUTE)]
+    second = [
+        bridge,
+        bridge | {"arrival_no": 6},
+        first[0] | {"arrival_no": 7},
+        record(8, progress("u2"), at=31 * MINUTE),
+    ]
     later = START + 31 * MINUTE
     expected = [("u1", START, START + HOUR, 3, 2), ("u2", START, START, 1, 1), ("u2", later, later, 1, 1)]
     assert bag(played(UserSessions, first, second).read()) == Counter(expected)
 
 
 def test_a_late_record_withdraws_an_alert(played):
-    first = [record(1, progress("disproved")), record(2, progress("resumed")), record(3, progress("silent"), at=2 * DAY)]
+    first = [
+        record(1, progress("disproved")),
+        record(2, progress("resumed")),
+        record(3, progress("silent"), at=2 * DAY),
+    ]
     first += [record(4, progress("exact"), at=3 * DAY), record(8, progress("resumed", state="COMPLETED"), at=8 * DAY)]
-    second = [record(5, progress("disproved"), "REMOVE", 7 * DAY, arrival_no=9), record(10, progress("recent"), at=10 * DAY)]
+    second = [
+        record(5, progress("disproved"), "REMOVE", 7 * DAY, arrival_no=9),
+        record(10, progress("recent"), at=10 * DAY),
+    ]
     alerts = played(StalledItems, first, second).read()
     assert bag(alerts, "user_id", "resumed_at") == Counter([("resumed", START + 8 * DAY), ("silent", None)])
 
 
 def test_a_verdict_that_arrives_first_still_matches(played):
     def showing(seq, at, arrival_no, **states):
-        return record(seq, progress(tasks=[task(name, state) for name, state in states.items()]), at=at, arrival_no=arrival_no)
+        return record(
+            seq, progress(tasks=[task(name, state) for name, state in states.items()]), at=at, arrival_no=arrival_no
+        )
 
     first = [showing(2, HOUR, 1, quick="FAILED"), showing(3, 8 * DAY, 2, quick="VALIDATED", slow="VALIDATED")]
     job = played(ReviewTimes, first, [showing(1, timedelta(0), 3, quick="PENDING", slow="PENDING")])
-    assert bag(job.read(), "task_id", "verdict", "review_seconds") == Counter([("quick", "FAILED", 3600), ("slow", None, None)])
+    assert bag(job.read(), "task_id", "verdict", "review_seconds") == Counter(
+        [("quick", "FAILED", 3600), ("slow", None, None)]
+    )

@@ -50,7 +50,9 @@ def test_a_registered_folder_gains_partitions_load_by_load(spark, root, database
 def test_a_failed_write_leaves_the_table_as_it_was(spark, root):
     table = StoredTable(spark, root, SCHEMA, "csv", "day")
     table.replace(rows(spark, ("old", "a", 1)))
-    failing = spark.range(20).select(F.lit("new").alias("text"), F.lit("a").alias("day"), F.raise_error("lost").alias("number"))
+    failing = spark.range(20).select(
+        F.lit("new").alias("text"), F.lit("a").alias("day"), F.raise_error("lost").alias("number")
+    )
     with pytest.raises(Exception, match="lost"):
         table.replace(failing.withColumn("number", F.col("number").cast("int")))
     leftover = table.stage(rows(spark, ("uncommitted", "b", 2)))
