@@ -44,6 +44,5 @@ def join_on(
         raise ValueError(f"how must be one of {', '.join(_LEFT_DRIVEN)}")
     aliases = {key: f"_right_{key}" for key in keys}
     right_keys = list(aliases.values())
-    return composite_key_join(
-        left, right.withColumnsRenamed(aliases), keys, right_keys, how, match_nulls
-    ).drop(*right_keys)
+    joined = composite_key_join(left, right.withColumnsRenamed(aliases), keys, right_keys, how, match_nulls)
+    return joined.drop(*right_keys)
