@@ -53,15 +53,14 @@ def key_collisions(records: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("writes"), F.max("arrival_no").alias("arrival_no"))
     )
     winner = F.max_by("campaign_id", "arrival_no")
+    losers = F.sort_array(F.array_remove(F.collect_set("campaign_id"), winner))
     return (
         items.groupBy("object_key")
         .agg(
             F.count("*").alias("item_count"),
             F.sum("writes").alias("write_count"),
             winner.alias("winner_campaign_id"),
-            F.array_join(
-                F.sort_array(F.array_remove(F.collect_set("campaign_id"), winner)), ","
-            ).alias("lost_campaign_ids"),
+            F.array_join(losers, ",").alias("lost_campaign_ids"),
         )
         .where(F.col("item_count") > 1)
     )

@@ -43,12 +43,12 @@ _REWARD_FIELD = {PROGRESS.name: "reward_earned", CAMPAIGN.name: "reward_amount"}
 def _as_zone_rows(df: DataFrame, dataset: Column, key: Column, **rejected: Column) -> DataFrame:
     """Lay the item structs of all tables side by side. JSON omits nulls, so each line has only its own."""
     renamed = df.withColumns({spec.name: with_attribute_names(F.col(spec.name), spec) for spec in SOURCE_TABLES})
-    attributes = [
-        F.coalesce(
-            *[F.col(spec.name)[name] for spec in SOURCE_TABLES if name in spec.attribute_schema.names]
-        ).alias(name)
-        for name in _ATTRIBUTES
-    ]
+
+    def attribute(name: str) -> Column:
+        owners = [spec for spec in SOURCE_TABLES if name in spec.attribute_schema.names]
+        return F.coalesce(*[F.col(spec.name)[name] for spec in owners]).alias(name)
+
+    attributes = map(attribute, _ATTRIBUTES)
     details = [F.when(dataset == QUARANTINE, value).alias(name) for name, value in rejected.items()]
     return renamed.select(
         dataset.alias("dataset"), key.alias("object_key"), "arrival_no", "record_pos", *attributes, *details

@@ -93,13 +93,12 @@ def predict_failure(progress: DataFrame, campaigns: DataFrame, cutoff: datetime)
 def user_segments(progress: DataFrame, segments: int = 5) -> DataFrame:
     """Users grouped by how many campaigns they join, how many they complete and how often their tasks fail."""
     states = F.col("progress_details")[TASK_STATE]
+    failures = F.sum(count_where(states, lambda state: state == FAILED))
     users = materialize(
         progress.groupBy("user_id").agg(
             F.count("*").alias("item_count"),
             (F.count_if(_is_completed()) / F.count("*")).alias("completion_share"),
-            or_zero(
-                F.try_divide(F.sum(count_where(states, lambda state: state == FAILED)), F.sum(F.array_size(states)))
-            ).alias("failure_share"),
+            or_zero(F.try_divide(failures, F.sum(F.array_size(states)))).alias("failure_share"),
         )
     )
     axes = standardized(
