@@ -11,35 +11,58 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from cdcflow.functions.counts import or_zero
 
 _RANGES_PER_PARTITION = 4
 _MIN_RANGES = 32
 _MAX_RANGES = 4_096
+_SAMPLES_PER_RANGE = 20
+
+
+def _range_count(df: DataFrame) -> int:
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(partitions * _RANGES_PER_PARTITION, _MIN_RANGES), _MAX_RANGES)
+
+
+def _cuts_passed(value: Column, cuts: Column, at_most: int) -> Column:
+    """How many of the sorted ``cuts`` are at or below ``value``, by binary search."""
+    strides = F.lit([2**power for power in reversed(range(at_most.bit_length()))])
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(cuts, passed + stride - 1) <= value, passed + stride).otherwise(passed)
+
+    return F.aggregate(strides, F.lit(0), advance)
 
 
 def range_number(df: DataFrame, column: str) -> Column:
-    """A number that never falls as ``column`` rises and cuts ``df`` into ranges of about equal size.
+    """A number that never falls as a numeric or time ``column`` rises, and cuts ``df`` into about equal ranges.
 
     Finding the cuts scans that one column of ``df``, which should therefore be cheap to read, such as
     the stored feed before it is decoded. The expression then serves any table that has the column.
     Nulls are in range 0.
     """
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = min(max(partitions * _RANGES_PER_PARTITION, _MIN_RANGES), _MAX_RANGES)
-    value = F.col(column).cast("double")
+    ranges, value = _range_count(df), F.col(column).cast("double")
     shares = [step / ranges for step in range(1, ranges)]
     cuts = sorted(set(df.select(value.alias("value")).approxQuantile("value", shares, 0.25 / ranges)))
     if not cuts:
         return F.lit(0)
-    bounds = F.expr("array(" + ",".join(f"{cut!r}D" for cut in cuts) + ")")
-    strides = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda passed, stride: F.when(F.get(bounds, passed + stride - 1) <= value, passed + stride).otherwise(passed),
-    )
+    return _cuts_passed(value, F.expr("array(" + ",".join(f"{cut!r}D" for cut in cuts) + ")"), ranges)
+
+
+def composite_range_number(df: DataFrame, columns: Sequence[str]) -> Column:
+    """:func:`range_number` for an order by several columns of any type, whose first may be full of ties.
+
+    The cuts come from a sample of fixed size, which takes a second scan of ``df``.
+    """
+    ranges, values = _range_count(df), df.select(F.struct(*columns).alias("value"))
+    sample = values.sample(min(1.0, ranges * _SAMPLES_PER_RANGE / max(values.count(), 1)), seed=0)
+    in_order = F.sort_array(F.collect_list("value"))
+    stride = F.ceil(F.count("*") / ranges)
+    cuts = sample.agg(F.to_json(F.filter(in_order, lambda _, index: index % stride == 0))).collect()[0][0]
+    parsed = F.from_json(F.lit(cuts), ArrayType(values.schema["value"].dataType))
+    return _cuts_passed(F.struct(*columns), F.sort_array(parsed), ranges)
 
 
 def scan_in_order(

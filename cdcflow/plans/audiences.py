@@ -11,7 +11,7 @@ from cdcflow.functions.times import DAY, parse_time
 from cdcflow.operators.graphs import connected_components, overlapping_groups, page_rank
 from cdcflow.operators.joins import join_on
 from cdcflow.operators.keyed import top_per_key
-from cdcflow.operators.ordered import range_number, scan_in_order
+from cdcflow.operators.ordered import composite_range_number, scan_in_order
 from cdcflow.session import materialize
 
 # The recommendation model: a join counts half after this many days, ...
@@ -63,14 +63,9 @@ def _dated_joins(progress: DataFrame) -> DataFrame:
 
 def campaign_moves(progress: DataFrame) -> DataFrame:
     """How many users joined campaign ``target`` right after ``source``; a null source is a user's first."""
-    joins = _dated_joins(progress)
-    journeys = scan_in_order(
-        joins,
-        ["user_id"],
-        ["joined_at", "campaign_id"],
-        range_number(joins, "joined_at"),
-        previous={"source": "campaign_id"},
-    )
+    joins, order = _dated_joins(progress), ["joined_at", "campaign_id"]
+    ranges = composite_range_number(joins, order)
+    journeys = scan_in_order(joins, ["user_id"], order, ranges, previous={"source": "campaign_id"})
     return journeys.groupBy("source", F.col("campaign_id").alias("target")).agg(F.count("*").alias("weight"))
 
 
@@ -134,9 +129,9 @@ def _related(progress: DataFrame, trending: DataFrame) -> DataFrame:
 
 def _top_trending(progress: DataFrame, trending: DataFrame, count: int) -> DataFrame:
     """For each user, enough of the top trending campaigns that ``count`` remain without those they joined."""
-    # The hash orders equal trends, and spreads them over ranges.
-    keyed = trending.withColumns({"order": -F.col("trend") * (1 + F.hash("campaign_id") * 1e-21), "one": F.lit(1)})
-    ranked = scan_in_order(keyed, [], ["order", "campaign_id"], range_number(keyed, "order"), sums={"rank": "one"})
+    keyed = trending.withColumns({"minus_trend": -F.col("trend"), "one": F.lit(1)})
+    order = ["minus_trend", "campaign_id"]
+    ranked = scan_in_order(keyed, [], order, composite_range_number(keyed, order), sums={"rank": "one"})
     needed = progress.groupBy("user_id").agg((F.count("*") + count).alias("needed"))
     starts = needed.withColumn(
         "start", F.explode(F.sequence(F.lit(1), "needed", F.lit(_RANKS_PER_ROW)))

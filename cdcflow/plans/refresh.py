@@ -133,14 +133,15 @@ class CuratedRefresher:
     def _revised_campaigns(self) -> DataFrame:
         """The ids of the campaigns whose tasks or deadlines may differ from those in the curated table."""
         old, new = self._split(self.campaigns)
-        before = self.campaigns.latest(join_on(old, new.select("campaign_id"), ["campaign_id"], "left_semi"))
-        after = _deadlines(new)
+        before = self.campaigns.latest(join_on(old, new.select("campaign_id").distinct(), ["campaign_id"], "left_semi"))
+        after = _deadlines(self.campaigns.latest(new))
         return join_on(after, _deadlines(before), after.columns, "left_anti", match_nulls=True).select("campaign_id")
 
     def _affected_partitions(self) -> list[str | None]:
         """Where a changed item was or now is, and where a revised campaign has users."""
         old, new = self._split(self.progress)
-        touched = [new.where(_is_live()), join_on(old, self._revised_campaigns(), ["campaign_id"], "left_semi")]
+        audiences = old.select("campaign_id", CURATED_PARTITION).distinct()
+        touched = [new.where(_is_live()), join_on(audiences, self._revised_campaigns(), ["campaign_id"], "left_semi")]
         keys = self.progress.keys
         if CURATED_PARTITION not in keys:
             touched.append(join_on(old, new.select(*keys).distinct(), keys, "left_semi"))

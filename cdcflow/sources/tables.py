@@ -253,7 +253,7 @@ class KeyedTable(SplitTable):
         if not self.increments:
             return wanted
         others = stored.where(~F.coalesce(condition, F.lit(False))).select(*self.keys, *self.version)
-        upserted = self.read_folders(self.increment_folders()).select(*self.keys)
+        upserted = self.read_folders(self.increment_folders()).select(*self.keys).distinct()
         rivals = join_on(others, upserted, self.keys, "left_semi", match_nulls=True).withColumn(
             "_is_rival", F.lit(True)
         )

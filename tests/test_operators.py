@@ -12,7 +12,7 @@ from cdcflow.functions.times import parse_time, utc_week
 from cdcflow.operators.joins import composite_key_join, join_on
 from cdcflow.operators.keyed import keyed_upsert, latest_by_key, multiset_delta, reject_bad_items, snapshot_changes
 from cdcflow.operators.lists import diff_lists
-from cdcflow.operators.ordered import range_number, scan_in_order
+from cdcflow.operators.ordered import composite_range_number, range_number, scan_in_order
 from cdcflow.operators.reshape import apply_mapping, explode_rows, flatten_structs, prefix_columns
 from tests.samples import bag, dicts, frame
 
@@ -158,6 +158,16 @@ def test_ordered_scan_equals_a_plain_pass_wherever_ranges_are_cut(spark, timelin
     assert bag(scanned, "k", "n", "v", "before", "after", "sum", "max") == expected
 
 
+def test_composite_ranges_split_ties_of_the_first_column(spark):
+    rows = spark.range(20_000).selectExpr(
+        "timestamp_seconds(id div 15000) AS at", "if(id % 99 = 0, null, md5(string(id))) AS name"
+    )
+    ranged = rows.withColumn("range", composite_range_number(rows, ["at", "name"])).orderBy("at", "name")
+    numbers = [row["range"] for row in dicts(ranged)]
+    assert numbers == sorted(numbers)
+    assert max(Counter(numbers).values()) < len(numbers) / 10
+
+
 def test_ranges_rise_with_the_column_and_are_even(spark):
     df = spark.range(20_000).select((F.col("id") * F.col("id")).alias("n"))
     numbers = [row["range"] for row in dicts(df.withColumn("range", range_number(df, "n")).orderBy("n"))]
