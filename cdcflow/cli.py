@@ -202,6 +202,12 @@ def runs(spark: SparkSession, root: str) -> None:
     curate.run_log(spark, root).read().orderBy("started_at", ascending=False).show(truncate=80)
 
 
+def unused(spark: SparkSession, curated: str) -> None:
+    """List the curated table's folders that neither of its last two versions needs. Nothing is deleted."""
+    for folder in _existing_curated(spark, curated).unused_folders():
+        print(folder)
+
+
 def stream_capture(
     spark: SparkSession, feed: str, raw_zone: str, checkpoint: str, batches: bool = False, interval: str | None = None
 ) -> None:
@@ -285,6 +291,7 @@ COMMANDS: tuple[Callable[..., None], ...] = (
     export,
     sql,
     runs,
+    unused,
     stream_capture,
     stream_curated,
     stream_task_log,

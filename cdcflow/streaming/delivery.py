@@ -20,81 +20,84 @@ from cdcflow.operators.changes import (
 )
 from cdcflow.operators.ordered import range_number, scan_in_order
 from cdcflow.sources.feed import RECORD_SCHEMA
-from cdcflow.sources.tables import KeyedTable, SplitTable
+from cdcflow.sources.tables import KeyedTable, StoredTable
 from cdcflow.specs import schema_of
-from cdcflow.streaming.feed import read_feed_stream, run_batches
+from cdcflow.streaming.feed import deliver_split, read_feed, read_feed_stream, run_batches
+
+_SOURCED_RECORD = schema_of(RECORD_SCHEMA, source_table="string")
+_MARKED_RECORD = schema_of(RECORD_SCHEMA, high_mark="timestamp")
 
 
 class CleanFeed:
     """A copy of an at-least-once feed that has each change once: its first delivery, whole.
 
-    The copy itself is the memory of what was seen, so a repeat is recognised however late it comes.
+    The copy is the feed folder ``clean`` under ``root``, which other streams can read. It is also the
+    memory of what was seen, so a repeat is recognised however late it comes.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        schema = schema_of(RECORD_SCHEMA, source_table="string", output="string")
-        self.table = SplitTable(spark, root, schema, partition_by="output")
+        self.root = root
 
     def run(self, feed: str, checkpoint: str, interval: str | None = None) -> None:
         run_batches(with_source_table(read_feed_stream(self.spark, feed)), self.apply, checkpoint, interval)
 
     def apply(self, records: DataFrame, batch: str) -> None:
         has_source = F.col("source_table").isNotNull()
-        since = lowest_seq(records) if self.table.exists else None
-        fresh = not_yet_stored(first_deliveries(records.where(has_source)), self.read(), ["source_table", "seq"], since)
-        output = F.when(has_source, "clean").otherwise("no_source")
+        firsts = first_deliveries(records.where(has_source))
+        fresh = not_yet_stored(firsts, self.read(), ["source_table", "seq"], lowest_seq(records))
         rows = fresh.select(*records.columns).union(records.where(~has_source))
-        self.table.append_once(rows.withColumn("output", output), batch)
+        deliver_split(rows, F.when(has_source, "clean").otherwise("no_source"), self.root, batch)
 
     def read(self) -> DataFrame:
-        return self.table.read(["clean"]).drop("output")
+        return read_feed(self.spark, f"{self.root}/clean", _SOURCED_RECORD)
 
     def set_aside(self) -> DataFrame:
         """The records that name no source table, for which repeats can't be told."""
-        return self.table.read(["no_source"]).drop("output")
+        return read_feed(self.spark, f"{self.root}/no_source")
 
 
 class LateSplit:
-    """The feed split into timely records and those that arrived far behind its progress.
+    """The feed split into the feed folders ``timely`` and ``late`` under ``root``.
 
-    A record's ``high_mark`` is the latest change among all earlier arrivals. It is exact per record, where
-    a watermark would move only between micro-batches. The mark is committed with each batch's output.
+    A record is late if its change lies more than ``allowed_seconds`` before its ``high_mark``, the latest
+    change among all earlier arrivals. The mark is exact per record, where a watermark would move only
+    between micro-batches.
     """
 
     def __init__(self, spark: SparkSession, root: str, allowed_seconds: int = HOUR):
         self.spark = spark
+        self.root = root
         self.allowed_seconds = allowed_seconds
-        schema = schema_of(RECORD_SCHEMA, high_mark="timestamp", output="string")
-        self.table = SplitTable(spark, root, schema, partition_by="output")
+        # The mark is a single value, so it needs only a table's notes and no rows.
+        self.mark = StoredTable(spark, f"{root}/mark", schema_of())
 
     def run(self, feed: str, checkpoint: str, interval: str | None = None) -> None:
         run_batches(read_feed_stream(self.spark, feed), self.apply, checkpoint, interval)
 
     def apply(self, records: DataFrame, batch: str) -> None:
-        carried = F.timestamp_micros(F.lit(self.table.head.notes.get("high_mark")).cast("bigint"))
+        before = self.mark.head
+        if before.notes.get("batch") == batch:
+            return
+        carried = F.timestamp_micros(F.lit(before.notes.get("high_mark")).cast("bigint"))
         times = records.select("arrival_no", "changed_at")
+        ranges = range_number(times, "arrival_no")
         # Counting a record's own time into its mark changes nothing for those that are late.
-        marked = scan_in_order(
-            times, [], ["arrival_no"], range_number(times, "arrival_no"), maxima={"high_mark": "changed_at"}
-        )
-        late = marked.withColumn("high_mark", F.greatest("high_mark", carried)).where(
-            more_than_apart("changed_at", "high_mark", self.allowed_seconds)
-        )
+        running = scan_in_order(times, [], ["arrival_no"], ranges, maxima={"high_mark": "changed_at"})
+        marked = running.withColumn("high_mark", F.greatest("high_mark", carried))
+        late = marked.where(more_than_apart("changed_at", "high_mark", self.allowed_seconds))
+
         split = records.join(late.drop("changed_at"), "arrival_no", "left")
-        output = F.when(F.col("high_mark").isNull(), "timely").otherwise("late")
+        deliver_split(split, F.when(F.col("high_mark").isNull(), "timely").otherwise("late"), self.root, batch)
         high_mark = times.agg(F.unix_micros(F.greatest(F.max("changed_at"), carried))).collect()[0][0]
-        self.table.append_once(split.withColumn("output", output), batch, high_mark=high_mark)
+        self.mark.commit(before, [], [], batch=batch, high_mark=high_mark)
 
     def timely(self) -> DataFrame:
-        return self.table.read(["timely"]).select(*RECORD_SCHEMA.names)
+        return read_feed(self.spark, f"{self.root}/timely")
 
     def late(self) -> DataFrame:
-        return (
-            self.table.read(["late"])
-            .drop("output")
-            .withColumn("seconds_behind", seconds_between("changed_at", "high_mark"))
-        )
+        late = read_feed(self.spark, f"{self.root}/late", _MARKED_RECORD)
+        return late.withColumn("seconds_behind", seconds_between("changed_at", "high_mark"))
 
 
 def hourly_health(records: DataFrame, prompt_seconds: int = 60) -> DataFrame:

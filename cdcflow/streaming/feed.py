@@ -10,13 +10,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from cdcflow.sources.feed import RECORD_SCHEMA
-from cdcflow.sources.files import write_files
+from cdcflow.sources.files import partition_value, read_files, write_files
 from cdcflow.sources.folders import Folder
 
 BatchHandler = Callable[[DataFrame, str], None]
@@ -47,7 +47,7 @@ def run_batches(
     context = stream.sparkSession.sparkContext
 
     def named_batch(batch: DataFrame, number: int) -> None:
-        handle(batch, f"{context.getLocalProperty('sql.streaming.queryId')}/{number}")
+        handle(batch, f"{context.getLocalProperty('sql.streaming.queryId')}-{number}")
 
     run_stream(stream.writeStream.outputMode(output_mode).foreachBatch(named_batch), checkpoint, interval)
 
@@ -60,6 +60,11 @@ def copy_new_files(
     run_stream(marked.writeStream.format("parquet").option("path", output), checkpoint)
 
 
+def read_feed(spark: SparkSession, feed: str, schema: StructType = RECORD_SCHEMA) -> DataFrame:
+    """All that a feed folder holds so far."""
+    return read_files(spark, Folder(spark, feed).make(), "parquet", schema, recursiveFileLookup="true")
+
+
 def deliver(rows: DataFrame, feed: str) -> None:
     """Add rows to a feed folder as one delivery."""
     folder, name = Folder(rows.sparkSession, feed), uuid.uuid4().hex
@@ -67,17 +72,31 @@ def deliver(rows: DataFrame, feed: str) -> None:
     folder.reveal(f"_{name}", f"delivery-{name}")
 
 
+def _draft_parts(rows: DataFrame, part: Column, folder: Folder) -> dict[str, str]:
+    """Write rows in one pass to hidden subfolders, and return those by their value of ``part``."""
+    draft = f"_{uuid.uuid4().hex}"
+    write_files(rows.withColumn("part", part), folder.path(draft), "parquet", "part")
+    return {partition_value(name): f"{draft}/{name}" for name in folder.names(draft)}
+
+
+def deliver_split(rows: DataFrame, output: Column, root: str, batch: str) -> None:
+    """Deliver each row to the feed folder under ``root`` that ``output`` names, once per ``batch``."""
+    folder = Folder(rows.sparkSession, root)
+    for feed, draft in _draft_parts(rows, output, folder).items():
+        delivery = f"{feed}/delivery-{batch}"
+        if not folder.has(delivery):
+            folder.reveal(draft, delivery)
+
+
 def replay(rows: DataFrame, order: str, feed: str, catch_up: Callable[[], None], deliveries: int = 3) -> None:
     """Play a stored feed into a feed folder in deliveries of about equal size, cut along ``order``.
 
     ``catch_up`` runs the stream after each delivery, so the job is stopped and restarted in between.
     """
-    folder, draft = Folder(rows.sparkSession, feed), f"_{uuid.uuid4().hex}"
+    folder = Folder(rows.sparkSession, feed)
     cuts = rows.approxQuantile(order, [step / deliveries for step in range(1, deliveries)], 0.01)
-    number = sum(((F.col(order) > cut).cast("int") for cut in cuts), F.lit(0))
-    write_files(rows.withColumn("delivery", number), folder.path(draft), "parquet", "delivery")
-    ready = set(folder.names(draft))
-    for delivery in range(deliveries):
-        if f"delivery={delivery}" in ready:
-            folder.reveal(f"{draft}/delivery={delivery}", f"delivery-{draft[1:]}-{delivery}")
+    drafts = _draft_parts(rows, sum(((F.col(order) > cut).cast("int") for cut in cuts), F.lit(0)), folder)
+    for number in map(str, range(deliveries)):
+        if number in drafts:
+            folder.reveal(drafts[number], f"delivery-{uuid.uuid4().hex}")
         catch_up()

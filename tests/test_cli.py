@@ -52,6 +52,13 @@ def test_from_a_feed_through_maintenance_to_sql(spark, root, database, run, caps
     run("runs --root ~/lake")
     assert "SUCCEEDED" in capsys.readouterr().out
 
+    items(spark).write.parquet(f"{root}/nobody")
+    campaigns(spark).write.parquet(f"{root}/nothing")
+    run("backfill --curated ~/lake/curated --progress ~/nobody --campaigns ~/nothing --start 2025-01 --end 2026-01")
+    assert curated_table(spark, f"{root}/lake/curated").read().isEmpty()
+    run("unused --curated ~/lake/curated")
+    assert capsys.readouterr().out.strip().endswith("created_at=2025-03-01T00%3A00%3A00Z")
+
 
 def test_from_object_files_to_a_table(spark, root, database, run):
     for key, item in ((f"user_campaign/u1_{MARCH}", progress()), ("campaign_info/101", campaign())):

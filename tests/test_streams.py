@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from cdcflow.plans.capture import RawZone
 from cdcflow.plans.refresh import CuratedRefresher
-from cdcflow.sources.tables import StoredTable
+from cdcflow.sources.folders import Folder
 from cdcflow.streaming import activity, tables
 from cdcflow.streaming.activity import CampaignTotals, ReviewTimes, StalledItems, UserSessions
 from cdcflow.streaming.delivery import CleanFeed, FeedHealth, LateSplit
@@ -22,7 +22,7 @@ MINUTE, HOUR, DAY = timedelta(minutes=1), timedelta(hours=1), timedelta(days=1)
 def play(spark, root, monkeypatch):
     """Deliver two sets of records, restarting the job for each.
 
-    The second micro-batch fails right after its first table commit, so Spark offers it again.
+    The second micro-batch fails right after its first output becomes visible, so Spark offers it again.
     """
 
     def run(start, first, second):
@@ -30,14 +30,14 @@ def play(spark, root, monkeypatch):
         deliver(feed(spark, *first), folder)
         start(folder, checkpoint)
         deliver(feed(spark, *second), folder)
-        commit = StoredTable.commit
+        reveal = Folder.reveal
 
-        def commit_and_crash(*args, **notes):
-            commit(*args, **notes)
+        def commit_and_crash(*args):
+            reveal(*args)
             raise OSError("lost after a commit")
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost after a commit"):
-            patch.setattr(StoredTable, "commit", commit_and_crash)
+            patch.setattr(Folder, "reveal", commit_and_crash)
             start(folder, checkpoint)
         start(folder, checkpoint)
 
@@ -97,6 +97,14 @@ def test_redeliveries_are_dropped_however_late(played):
     assert bag(job.set_aside(), "arrival_no") == {(3,): 1}
 
 
+def test_the_clean_feed_can_feed_another_stream(spark, root):
+    deliver(feed(spark, record(1, progress()), record(1, progress(), arrival_no=2)), f"{root}/feed")
+    CleanFeed(spark, f"{root}/deduplicated").run(f"{root}/feed", f"{root}/first")
+    health = FeedHealth(spark, f"{root}/health")
+    health.run(f"{root}/deduplicated/clean", f"{root}/second")
+    assert bag(health.read(), "record_count") == {(1,): 1}
+
+
 def test_the_high_mark_outlives_a_restart(played):
     times = [5 * HOUR, 4 * HOUR, 3 * HOUR, 4 * HOUR - timedelta(seconds=1), 9 * HOUR, 7 * HOUR]
     records = [record(n, progress(), at=time) for n, time in enumerate(times)]
