@@ -301,6 +301,13 @@ COMMANDS: tuple[Callable[..., None], ...] = (
 )
 
 
+class _ListQueries(argparse.Action):
+    def __call__(self, parser: argparse.ArgumentParser, *_: object) -> None:
+        for name, function in queries.by_name().items():
+            print(f"{name}: {' '.join(function.__doc__.split())}")
+        parser.exit()
+
+
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = "--" + parameter.name.replace("_", "-")
     if parameter.annotation is bool:
@@ -314,6 +321,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cdcflow", description="From change feeds to flat, catalogued tables.")
     parser.add_argument("--master", help="Spark master; by default the one that spark-submit sets")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    parser.add_argument("--list-queries", action=_ListQueries, nargs=0, help="describe the ready-made queries and exit")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
         name = command.__name__.replace("_", "-")

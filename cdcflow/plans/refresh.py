@@ -89,13 +89,16 @@ class CuratedRefresher:
         self.quarantine = quarantine_table(spark, f"{root}/quarantine")
         self.curated = curated_table(spark, f"{root}/curated")
         self.table_name = table_name
+        self.faithful = faithful
+        if self.curated.head.notes.get("faithful", faithful) != faithful:
+            raise ValueError(f"The table at {root} is kept with faithful={not faithful}, and the two ways don't mix")
 
     def initialize(self, progress: DataFrame, campaigns: DataFrame) -> None:
         """Build everything from a snapshot of each table, unless an earlier run already has."""
         if not self.curated.exists:
             self.progress.replace(progress)
             self.campaigns.replace(campaigns)
-            self.curated.replace(task_rows(self.progress.live(), self.campaigns.live()))
+            self.curated.replace(task_rows(self.progress.live(), self.campaigns.live()), faithful=self.faithful)
         self._publish()
 
     def refresh(self, records: DataFrame, until: datetime | None = None) -> None:
@@ -119,7 +122,7 @@ class CuratedRefresher:
         partitions = self._affected_partitions()
         rows = task_rows(self.progress.live(self.curated.is_in_partitions(partitions)), self.campaigns.live())
         covered = self.progress.increment_folders() + self.campaigns.increment_folders()
-        self.curated.replace_partitions(rows, partitions, covered=covered, **notes)
+        self.curated.replace_partitions(rows, partitions, covered=covered, faithful=self.faithful, **notes)
         self._publish()
         for table in (self.progress, self.campaigns, self.quarantine):
             table.tidy()

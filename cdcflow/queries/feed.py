@@ -43,13 +43,19 @@ def change_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def capture_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the change batches in a raw zone, and list its objects."""
+    """Land the change batches in a raw zone, and list its objects.
+
+    Bad payloads and records are quarantined and the rest go on, so one of them can't hold up the feed.
+    """
     zone = capture.capture_batches(_batches(spark, data_dir), Workspace(spark, "capture").root)
     return zone.summary().withColumnRenamed("arrival_no", "batch_id")
 
 
 def strict_capture_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land each batch up to its first bad record, and account for every batch."""
+    """Land each batch up to its first bad record, and account for every batch.
+
+    For feeds where nothing may land ahead of a bad record. Stopped batches are kept for replay.
+    """
     space = Workspace(spark, "strict")
     return capture.capture_batches_strictly(_batches(spark, data_dir), space.path("raw"), space.path("report"))
 
@@ -63,7 +69,10 @@ def replay_stopped_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_change_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the feed into one output per route, and count the records per day and route."""
+    """Split the feed into one output per route, and count the records per day and route.
+
+    The counts add up to the feed, which shows that capture loses nothing unnoticed.
+    """
     return feed_log.daily_route_counts(
         feed_log.route_records(_records(spark, data_dir), Workspace(spark, "routes").root).read()
     )
@@ -84,24 +93,36 @@ def decode_campaign_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the records that can't be processed, and list them with their faults."""
+    """Store the records that can't be processed, and list them with their faults.
+
+    They are stored as delivered, so that they can be mended and sent again.
+    """
     table = feed_log.quarantine_table(spark, Workspace(spark, "quarantine").root)
     table.replace(feed_log.bad_records(_records(spark, data_dir)))
     return table.read().select("arrival_no", "seq", "source_table", "fault", "attribute_path")
 
 
 def untag_any_image(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every properly tagged image, of any table, as plain JSON."""
+    """Every properly tagged image, of any table, as plain JSON.
+
+    Shows attributes and tables that the fixed decoders know nothing of.
+    """
     return feed_log.untagged_images(_records(spark, data_dir))
 
 
 def image_attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The attribute paths and tags in each table's images, and when they were seen."""
+    """The attribute paths and tags in each table's images, and when they were seen.
+
+    A new path or tag is the first sign that a producer has changed its schema.
+    """
     return feed_log.attribute_drift(_records(spark, data_dir))
 
 
 def compact_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shrink the log to each item's last change."""
+    """Shrink the log to each item's last change.
+
+    Deletes stay, so a new consumer that replays the short log ends in the same state.
+    """
     log = feed_log.compact_log(_records(spark, data_dir), Workspace(spark, "compact").root)
     return log.read().select(
         "source_table", *ITEM_KEY, "seq", "arrival_no", "event_name", "new_image", "superseded_count"
@@ -109,7 +130,10 @@ def compact_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crawl_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the raw objects as two tables with discovered schemas, and list their fields."""
+    """Register the raw objects as two tables with discovered schemas, and list their fields.
+
+    Every object counts towards the schema, so a rare attribute isn't missed as it would be in a sample.
+    """
     space = Workspace(spark, "crawl")
     return Crawler(spark, space.path("lines")).crawl(load_for_parsing(spark, data_dir, "raw_objects"), space.database)
 

@@ -23,7 +23,10 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_progress_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each progress item's newest write in true change order."""
+    """Each progress item's newest write in true change order.
+
+    Going by ``seq`` keeps a late or repeated record from winning, as it can in the raw zone.
+    """
     return history.latest_progress(_records(spark, data_dir))
 
 
@@ -58,47 +61,74 @@ def task_progress_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_state_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live items per campaign and state at the end of every day."""
+    """Live items per campaign and state at the end of every day.
+
+    Gives a trend line for days on which nobody took an export.
+    """
     return history.daily_snapshots(load(spark, data_dir, "progress_items"), _records(spark, data_dir))
 
 
 def task_deadline_as_of_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each progress write's tasks with the deadlines in force at that moment."""
+    """Each progress write's tasks with the deadlines in force at that moment.
+
+    A deadline that was moved later must not change the verdict on what a user did earlier.
+    """
     return history.deadlines_as_of(load(spark, data_dir, "campaign_info"), _records(spark, data_dir))
 
 
 def task_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which task each progress write added, changed or dropped."""
+    """Which task each progress write added, changed or dropped.
+
+    The feed repeats the whole list each time, which hides what actually happened.
+    """
     return history.task_events(load(spark, data_dir, "progress_items"), _records(spark, data_dir))
 
 
 def campaign_task_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every change to a campaign's tasks, with the number of users it touches."""
+    """Every change to a campaign's tasks, with the number of users it touches.
+
+    An audit trail for offers and deadlines that changed while users were working on them.
+    """
     return history.task_revisions(
         load(spark, data_dir, "campaign_info"), _records(spark, data_dir), load(spark, data_dir, "progress_items")
     )
 
 
 def feed_sequence_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Changes that don't fit their item's state."""
+    """Changes that don't fit their item's state.
+
+    An update without an insert, for example, means that a record went missing on the way.
+    """
     return history.sequence_anomalies(load(spark, data_dir, "progress_items"), _records(spark, data_dir))
 
 
 def progress_state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How items move between states, and how long they stay."""
+    """How items move between states, and how long they stay.
+
+    Shows where users get stuck, and moves that should never occur.
+    """
     return history.state_transitions(_records(spark, data_dir))
 
 
 def user_reward_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reward movements with each user's balance."""
+    """Reward movements with each user's balance.
+
+    Images carry only running totals; the ledger says when each amount was earned or taken back.
+    """
     return history.reward_ledger(load(spark, data_dir, "progress_items"), _records(spark, data_dir))
 
 
 def object_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw objects in which one campaign's progress overwrites another's."""
+    """Raw objects in which one campaign's progress overwrites another's.
+
+    The object key leaves out the campaign, so of those joined at the same time only one survives.
+    """
     return audits.key_collisions(_records(spark, data_dir))
 
 
 def out_of_order_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw objects left stale because an older or repeated change arrived last."""
+    """Raw objects left stale because an older or repeated change arrived last.
+
+    These are the objects to repair from the source.
+    """
     return audits.stale_objects(_records(spark, data_dir))

@@ -22,23 +22,35 @@ def _loaded(spark: SparkSession, data_dir: str, spec: TableSpec, export: str, pu
 
 
 def load_progress_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The progress table after its bulk load, one row per task."""
+    """The progress table after its bulk load, one row per task.
+
+    A put replaces its item whole. Puts with a null or empty key are stored apart and don't stop the load.
+    """
     return _loaded(spark, data_dir, PROGRESS, "progress_items", "progress_puts")
 
 
 def load_campaign_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The campaign table after its bulk load, one row per task."""
+    """The campaign table after its bulk load, one row per task.
+
+    A put replaces its campaign whole, task list included.
+    """
     return _loaded(spark, data_dir, CAMPAIGN, "campaign_info", "campaign_puts")
 
 
 def refused_puts_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The puts of both bulk loads that the keyed tables refuse."""
+    """The puts of both bulk loads that the keyed tables refuse.
+
+    Names the key at fault, so that the sender can correct the put.
+    """
     loads = {"progress_puts": PROGRESS, "campaign_puts": CAMPAIGN}
     return loading.refused_puts({name: (spec, load(spark, data_dir, name)) for name, spec in loads.items()})
 
 
 def emit_progress_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change records that the progress load causes, also stored as a feed of batches."""
+    """The change records that the progress load causes, also stored as a feed of batches.
+
+    A put that equals the stored item causes none, which keeps retries out of the feed.
+    """
     records = materialize(
         loading.put_changes(load(spark, data_dir, "progress_items"), load(spark, data_dir, "progress_puts"), PROGRESS)
     )
@@ -47,7 +59,10 @@ def emit_progress_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seed_feed_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both source tables as INSERT records, also stored as a feed of batches."""
+    """Both source tables as INSERT records, also stored as a feed of batches.
+
+    Brings a new consumer up to the current state through its usual input.
+    """
     tables = {PROGRESS: load(spark, data_dir, "progress_items"), CAMPAIGN: load(spark, data_dir, "campaign_info")}
     records = materialize(loading.seed_records(tables))
     loading.write_feed(records, Workspace(spark, "seed").root)
@@ -55,7 +70,10 @@ def seed_feed_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def diff_progress_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What changed between the two progress exports, also stored as a feed of batches."""
+    """What changed between the two progress exports, also stored as a feed of batches.
+
+    Stands in for the feed over a period in which it was off or lost.
+    """
     details = {"changed_columns": F.array_join("changed_columns", ",")} | {
         f"{side}_{name}": F.col(side)[column]
         for name, column in (("state", ITEM_STATE), ("total", ITEM_TOTAL))
@@ -68,5 +86,8 @@ def diff_progress_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_raw_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The progress export as raw-zone objects, showing where object keys collide."""
+    """The progress export as raw-zone objects, showing where object keys collide.
+
+    Items that share a key would overwrite each other in a raw zone, so check this before a first load.
+    """
     return loading.export_objects(load(spark, data_dir, "progress_items"), PROGRESS, Workspace(spark, "export").root)

@@ -18,37 +18,58 @@ def _raw_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 
 def reconcile_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the raw zone disagrees with the source export."""
+    """Where the raw zone disagrees with the source export.
+
+    Each item that is missing, left over, held twice or different gets one row.
+    """
     return audits.reconcile(load(spark, data_dir, "progress_items"), load(spark, data_dir, "user_campaign"))
 
 
 def reward_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Items whose stated total isn't the sum of their tasks' rewards."""
+    """Items whose stated total isn't the sum of their tasks' rewards.
+
+    The source states the total and nothing checks it, so either side may be what was paid.
+    """
     return audits.total_mismatches(load(spark, data_dir, "user_campaign"))
 
 
 def task_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validated tasks that earned too much or came too late."""
+    """Validated tasks that earned too much or came too late.
+
+    The transform passes values on unchecked; this finds the payouts to look into.
+    """
     return audits.rule_violations(*_raw_tables(spark, data_dir))
 
 
 def campaign_definition_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Faults in campaign definitions."""
+    """Faults in campaign definitions.
+
+    A missing or repeated task silently drops or doubles rows of the curated table.
+    """
     return audits.definition_problems(load(spark, data_dir, "campaign_info"))
 
 
 def curated_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, empty strings, distinct values and range of every curated column."""
+    """Nulls, empty strings, distinct values and range of every curated column.
+
+    A last look at a build before it is announced.
+    """
     return audits.column_profile(task_rows(*_raw_tables(spark, data_dir)))
 
 
 def campaign_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Participation, completion and rewards paid per campaign."""
+    """Participation, completion and rewards paid per campaign.
+
+    Rewards are summed over validated tasks, since the item's total repeats on each of its rows.
+    """
     return reports.scorecard(*_raw_tables(spark, data_dir))
 
 
 def campaign_task_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many users get through each campaign's tasks in order."""
+    """How many users get through each campaign's tasks in order.
+
+    The step at which the count falls is the task that loses users.
+    """
     return reports.task_funnel(*_raw_tables(spark, data_dir))
 
 
@@ -63,7 +84,10 @@ def top_earners_per_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failure_reason_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why each kind of task fails, ranked."""
+    """Why each kind of task fails, ranked.
+
+    Reasons are free text, so those that differ only in case or spacing count together.
+    """
     return reports.failure_reasons(*_raw_tables(spark, data_dir))
 
 
@@ -73,14 +97,20 @@ def daily_validation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_tasks_due_soon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unfinished tasks that fall due in the week after the export."""
+    """Unfinished tasks that fall due in the week after the export.
+
+    The list to send reminders from.
+    """
     return reports.open_tasks(
         load(spark, data_dir, "progress_items"), load(spark, data_dir, "campaign_info"), EXPORTED_AT
     )
 
 
 def validation_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long after joining each kind of task gets validated."""
+    """How long after joining each kind of task gets validated.
+
+    The percentiles are exact, and help to set deadlines that users can meet.
+    """
     return reports.validation_times(*_raw_tables(spark, data_dir))
 
 

@@ -65,7 +65,10 @@ def stream_curated_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_attach_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log of every progress write's task rows."""
+    """The log of every progress write's task rows.
+
+    Unlike the curated table it keeps every version, with deadlines from a fixed campaign table.
+    """
     space, campaigns = Workspace(spark, "stream"), load(spark, data_dir, "campaign_info")
     _replay(
         space, data_dir, lambda feed, checkpoint: tables.log_task_rows(campaigns, feed, space.path("log"), checkpoint)
@@ -74,7 +77,10 @@ def stream_attach_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed with each change once."""
+    """The feed with each change once.
+
+    Consumers that count or append can then ignore that delivery is at least once.
+    """
     return (
         _replayed(spark, data_dir, CleanFeed)
         .read()
@@ -83,7 +89,10 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_record_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that arrived more than an hour behind the feed's progress."""
+    """The records that arrived more than an hour behind the feed's progress.
+
+    Consumers of the timely output can close an hour soon after it ends.
+    """
     return (
         _replayed(spark, data_dir, LateSplit)
         .late()
@@ -92,12 +101,18 @@ def stream_late_record_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume and delay of the feed per hour and table."""
+    """Volume and delay of the feed per hour and table.
+
+    A late record still counts in the hour of its change.
+    """
     return _replayed(spark, data_dir, FeedHealth).read()
 
 
 def stream_campaign_reward_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live items, completions and rewards per campaign."""
+    """Live items, completions and rewards per campaign.
+
+    Every image carries an item's whole total, so a new version replaces the old one's share.
+    """
     space = Workspace(spark, "stream")
     totals = CampaignTotals(spark, space.path("output"))
     totals.initialize(load(spark, data_dir, "progress_items"))
@@ -106,15 +121,24 @@ def stream_campaign_reward_totals(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's sessions of activity."""
+    """Each user's sessions of activity.
+
+    More than half an hour without a write starts a new one.
+    """
     return _replayed(spark, data_dir, UserSessions).read()
 
 
 def stream_stalled_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Items in progress that saw no change for over a week."""
+    """Items in progress that saw no change for over a week.
+
+    An alert that a late record disproves is withdrawn.
+    """
     return _replayed(spark, data_dir, StalledItems).read()
 
 
 def stream_task_review_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each pending task waited for its verdict."""
+    """How long each pending task waited for its verdict.
+
+    A verdict counts only if it comes within a week.
+    """
     return _replayed(spark, data_dir, ReviewTimes).read()

@@ -44,14 +44,20 @@ def published(space: Workspace, table: StoredTable, name: str = "task_progress")
 
 
 def task_progress_etl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job: read both raw tables by name, write task rows as partitioned CSV, and read them back."""
+    """The main job: read both raw tables by name, write task rows as partitioned CSV, and read them back.
+
+    This is the table that analysts query: one row per user, campaign and task, with the task's deadline.
+    """
     space = Workspace(spark, "transform")
     inputs = [register_input(space, data_dir, name) for name in ("user_campaign", "campaign_info")]
     return curate.run_transform(spark, "task_progress", *inputs, space.path("curated")).read()
 
 
 def raw_zone_to_curated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From raw JSON objects to the registered curated table."""
+    """From raw JSON objects to the registered curated table.
+
+    For a raw zone that another system fills. A mistyped value becomes null and an unreadable object is set aside.
+    """
     space = Workspace(spark, "objects")
     return workflows.objects_to_curated(
         load_for_parsing(spark, data_dir, "raw_objects"), space.root, space.table("task_progress")
@@ -59,7 +65,10 @@ def raw_zone_to_curated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_to_curated_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From change batches through the raw zone to the registered curated table."""
+    """From change batches through the raw zone to the registered curated table.
+
+    The last arrival per object key wins and deletes are ignored, as everywhere in the raw zone.
+    """
     space = Workspace(spark, "feed")
     return workflows.feed_to_curated(
         load_for_parsing(spark, data_dir, "change_batches"), space.root, space.table("task_progress")
@@ -67,7 +76,10 @@ def feed_to_curated_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def puts_to_curated_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From bulk loads through keyed tables, their feeds and the raw zone to the registered curated table."""
+    """From bulk loads through keyed tables, their feeds and the raw zone to the registered curated table.
+
+    Exercises every stage at once, so it suits a first load or a full rehearsal.
+    """
     space = Workspace(spark, "puts")
     puts = [load(spark, data_dir, name) for name in ("progress_puts", "campaign_puts")]
     return workflows.puts_to_curated(*puts, space.root, space.table("task_progress"))
@@ -82,7 +94,10 @@ def feed_to_faithful_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_curated_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the curated table, then refresh it after the feed's first day, its first month and its end."""
+    """Build the curated table, then refresh it after the feed's first day, its first month and its end.
+
+    Each run reads only new records and rewrites only the partitions they affect, yet ends as a full rebuild would.
+    """
     space = Workspace(spark, "refresh")
     refresher = CuratedRefresher(spark, space.root, space.table("task_progress"))
     refresher.initialize(load(spark, data_dir, "user_campaign"), load(spark, data_dir, "campaign_info"))
@@ -102,7 +117,10 @@ def refresh_faithful_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def register_curated_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write task rows in two loads, catalog each load's partitions, and describe every listed partition."""
+    """Write task rows in two loads, catalog each load's partitions, and describe every listed partition.
+
+    Files that the catalog doesn't list are invisible to SQL, so ``load_no`` shows when each partition appeared.
+    """
     space = Workspace(spark, "partitions")
     path, name, rows = space.path("curated"), space.table("task_progress"), raw_task_rows(spark, data_dir)
     created = F.col(CURATED_PARTITION)
@@ -130,7 +148,10 @@ def curated_sql_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_curated_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair April 2025 of the curated table from the source export."""
+    """Repair April 2025 of the curated table from the source export.
+
+    Mends what the raw zone lost or kept stale in that month, without the cost of rebuilding the others.
+    """
     space = Workspace(spark, "backfill")
     table = stored_task_rows(space, data_dir)
     publish_table(table, space.table("task_progress"))
@@ -145,14 +166,20 @@ def backfill_curated_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purge_deleted_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove from the curated table the items that the feed shows as deleted at the source."""
+    """Remove from the curated table the items that the feed shows as deleted at the source.
+
+    Capture skips deletes, so without this such items would stay for good.
+    """
     table = stored_task_rows(Workspace(spark, "purge"), data_dir)
     maintain.purge_items(table, maintain.deleted_items(load_for_parsing(spark, data_dir, "change_records")))
     return table.read()
 
 
 def repartition_curated_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the curated table's many CSV folders into Parquet partitioned by month."""
+    """Compact the curated table's many CSV folders into Parquet partitioned by month.
+
+    Scans over long periods then open a few columnar files instead of a folder per day.
+    """
     space = Workspace(spark, "monthly")
     return published(space, maintain.repartition_by_month(stored_task_rows(space, data_dir), space.path("monthly")))
 
@@ -163,22 +190,34 @@ def export_curated_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curated_row_delta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The task rows to add and retract between the builds from the older and the newer export."""
+    """The task rows to add and retract between the builds from the older and the newer export.
+
+    A downstream copy can apply ``delta`` instead of reloading the table.
+    """
     return multiset_delta(
         raw_task_rows(spark, data_dir, "progress_backup"), raw_task_rows(spark, data_dir, "progress_items")
     )
 
 
 def flatten_campaign_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per task definition, with every column prefixed by ``right_``."""
+    """One row per task definition, with every column prefixed by ``right_``.
+
+    The prefix keeps the campaign's own id and times apart from the user's in a join.
+    """
     return curate.flat_campaign_tasks(load(spark, data_dir, "campaign_info"))
 
 
 def task_progress_keep_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All progress with deadlines where known, and the reason where not."""
+    """All progress with deadlines where known, and the reason where not.
+
+    Explains why the curated table has fewer rows than users have tasks.
+    """
     return curate.all_task_rows(load(spark, data_dir, "user_campaign"), load(spark, data_dir, "campaign_info"))
 
 
 def typed_task_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Task rows with real timestamps."""
+    """Task rows with real timestamps.
+
+    The source keeps times as text; a value that isn't a valid UTC time becomes null and is counted.
+    """
     return curate.typed_task_rows(raw_task_rows(spark, data_dir))

@@ -13,11 +13,19 @@ from cdcflow.session import session_settings
 # Spark's name for the one partition that null and empty values share.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# CSV follows RFC 4180: an empty field is a null and "" is the empty string. The reader would take
-# both for null, unless its null marker is some other text; these noncharacters are never written.
+# CSV follows RFC 4180.
 _CSV = {"header": "true", "escape": '"', "lineSep": "\n"}
 READ_OPTIONS = {
-    "csv": _CSV | {"multiLine": "true", "nullValue": "\ufdd0null\ufdd1", "mode": "FAILFAST"},
+    "csv": {
+        **_CSV,
+        "multiLine": "true",
+        "mode": "FAILFAST",
+        # An empty field is a null and "" the empty string. The reader would take both for null, unless its
+        # null marker is some other text; these noncharacters are never written.
+        "nullValue": "\ufdd0null\ufdd1",
+        # The default is the NUL character, which would then vanish from values that hold a quote.
+        "charToEscapeQuoteEscaping": '"',
+    },
     "json": {"lineSep": "\n"},
     "parquet": {},
     "text": {},

@@ -254,10 +254,8 @@ class KeyedTable(SplitTable):
             return wanted
         others = stored.where(~F.coalesce(condition, F.lit(False))).select(*self.keys, *self.version)
         upserted = self.read_folders(self.increment_folders()).select(*self.keys).distinct()
-        rivals = join_on(others, upserted, self.keys, "left_semi", match_nulls=True).withColumn(
-            "_is_rival", F.lit(True)
-        )
-        winners = self.latest(wanted.unionByName(rivals, allowMissingColumns=True))
+        rivals = join_on(others, upserted, self.keys, "left_semi", match_nulls=True)
+        winners = self.latest(wanted.unionByName(rivals.withColumn("_is_rival", F.lit(True)), allowMissingColumns=True))
         return winners.where(F.col("_is_rival").isNull()).drop("_is_rival")
 
     def latest(self, rows: DataFrame) -> DataFrame:

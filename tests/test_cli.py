@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from cdcflow import cli
+from cdcflow import cli, queries
 from cdcflow.campaigns import PROGRESS
 from cdcflow.plans.capture import RawZone
 from cdcflow.plans.curate import curated_table
@@ -89,6 +89,13 @@ def test_capture_can_be_told_to_fail_on_a_bad_record(spark, root, run):
     assert RawZone(spark, f"{root}/zone").objects(PROGRESS).count() == 1
 
 
+def test_every_query_is_listed_with_a_description(run, capsys):
+    with pytest.raises(SystemExit):
+        run("--list-queries")
+    described = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
+    assert described.keys() == queries.by_name().keys() and all(described.values())
+
+
 def test_mistakes_are_reported(run):
     with pytest.raises(SystemExit):
         run("backfill --curated ~/none")

@@ -23,7 +23,7 @@ TASKS = st.none() | st.builds(task, TEXTS, TEXTS, NUMBERS, TEXTS, TEXTS)
 ITEMS = st.builds(progress, TEXTS, TEXTS, st.none() | st.lists(TASKS, max_size=3), TEXTS, TEXTS, NUMBERS)
 
 
-@settings(max_examples=6, deadline=None, database=None)
+@settings(max_examples=6, deadline=None, database=None, derandomize=True)
 @given(st.lists(ITEMS, min_size=10, max_size=30))
 def test_encoding_keeps_every_value(spark, rows):
     encoded = items(spark, *rows).select(

@@ -1,10 +1,11 @@
 """Refreshing the curated table must always leave what a full rebuild would."""
 
+import random
 from datetime import timedelta
 
 import pytest
 
-from cdcflow.campaigns import PROGRESS
+from cdcflow.campaigns import CAMPAIGN, PROGRESS
 from cdcflow.operators.changes import decode_records
 from cdcflow.plans.refresh import CuratedRefresher, Replica
 from cdcflow.sources import tables
@@ -23,6 +24,7 @@ from tests.samples import (
     offer,
     progress,
     record,
+    spec_of,
     task,
 )
 
@@ -106,6 +108,45 @@ def test_a_faithful_table_follows_moves_deletes_and_compaction(spark, root, monk
         assert bag(refresher.curated.read()) == curated_by_hand(live, live_campaigns)
 
 
+def random_changes(chance, count):
+    """Changes to few keys, in an order of arrival that has nothing to do with ``seq``, some delivered twice."""
+
+    def made_up():
+        name, ids = chance.choice(["101", "102", "103"]), chance.choices(["t1", "t2", "t3"], k=chance.randrange(4))
+        if chance.random() < 0.15:
+            return campaign(name, [offer(task_id, deadline=chance.choice([MAY, JUNE])) for task_id in ids])
+        day = chance.choice(["", *[f"2025-03-{n:02}T00:00:00Z" for n in range(1, 25)]])
+        return progress(
+            f"u{chance.randrange(5)}", name, [task(task_id) for task_id in ids], day, total=chance.randrange(99)
+        )
+
+    made = [(seq, made_up(), chance.choice(["INSERT", "MODIFY", "MODIFY", "MODIFY", "REMOVE"])) for seq in range(count)]
+    return chance.sample(made + made[::5], count + len(made[::5]))
+
+
+def replayed_by_hand(arrivals, spec, faithful):
+    live = {}
+    for _, item, event in sorted(arrivals, key=lambda change: change[0]) if faithful else arrivals:
+        if spec_of(item) is spec and (faithful or event != "REMOVE"):
+            key = tuple(item[column] for column in (spec.keys if faithful else spec.object_keys))
+            live[key] = None if event == "REMOVE" else item
+    return list(filter(None, live.values()))
+
+
+@pytest.mark.parametrize("faithful", [False, True], ids=["raw-zone rules", "faithful"])
+def test_any_split_of_a_random_feed_equals_a_full_rebuild(spark, root, monkeypatch, faithful):
+    monkeypatch.setattr(tables, "MAX_INCREMENTS", 2)
+    arrivals = random_changes(random.Random(2), 60)
+    records = [record(seq, item, event, arrival_no=n) for n, (seq, item, event) in enumerate(arrivals)]
+    for start, end in ((0, 40), (40, 46), (46, 64), (64, 72)):
+        refresher = CuratedRefresher(spark, root, faithful=faithful)
+        refresher.apply(feed(spark, *records[start:end]))
+        expected = curated_by_hand(*[replayed_by_hand(arrivals[:end], spec, faithful) for spec in (PROGRESS, CAMPAIGN)])
+        assert expected and bag(refresher.curated.read()) == expected
+    with pytest.raises(ValueError, match="don't mix"):
+        CuratedRefresher(spark, root, faithful=not faithful)
+
+
 @pytest.mark.parametrize("order", [(0, 1), (1, 0, 1)], ids=["in order", "newer first and twice"])
 def test_a_late_write_never_revives_a_deleted_item(spark, root, order):
     portions = [

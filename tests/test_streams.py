@@ -70,7 +70,7 @@ def test_the_curated_table_retracts_and_catches_up(spark, root, play):
     first = [record(1, progress("u1")), record(2, early), record(3, campaign("101"))]
     play(start, first, [record(4, moved), record(5, campaign("102"))])
     expected = curated_by_hand([moved, early], [campaign("101"), campaign("102")])
-    assert bag(CuratedRefresher(spark, f"{root}/t").curated.read()) == expected
+    assert bag(CuratedRefresher(spark, f"{root}/t", faithful=True).curated.read()) == expected
 
 
 def test_the_task_log_has_each_delivery_once(spark, root):

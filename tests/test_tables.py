@@ -1,6 +1,7 @@
 """Files, stored tables and the catalog: values survive, and a failed or repeated write does no harm."""
 
 import os
+import random
 from collections import Counter
 from pathlib import Path
 
@@ -36,6 +37,21 @@ def test_values_survive_storage_and_the_catalog(spark, root, database, file_form
     assert set(listed_partitions(spark, backing_table(spark, f"{database}.t"))) == {None, "day", *AWKWARD_DAYS}
 
 
+def test_random_awkward_text_survives_csv_in_every_position(spark, root):
+    chance, alphabet = (
+        random.Random(1), ['"', '"', ",", "\\", "\n", "\r", " ", "\t", "#", "a", "\0", "\ufeff", "\u2028"]
+    )
+
+    def text():
+        return None if chance.random() < 0.1 else "".join(chance.choices(alphabet, k=chance.randrange(5)))
+
+    values = [(text(), text(), text()) for _ in range(20_000)]
+    table = StoredTable(spark, root, schema_of(first="string", middle="string", last="string"), "csv")
+    table.replace(frame(spark, table.schema, values))
+    found, expected = bag(table.read()), Counter(values)
+    assert (found - expected, expected - found) == ({}, {})
+
+
 def test_a_registered_folder_gains_partitions_load_by_load(spark, root, database):
     name, path = f"{database}.t", f"{root}/table"
     for day, listed in (("a", ["a"]), ("b", ["a", "b"])):
