@@ -102,21 +102,23 @@ def _spread_residual(state: DataFrame, links: DataFrame) -> DataFrame:
     for step in range(_STEPS_PER_CYCLE):
         kept = [f"sum(if(share IS NULL, {name}, 0)) AS {name}" for name in state.columns if name != "node"]
         passed = f"coalesce(sum(share * r{step}), 0) AS r{step + 1}"
-        state = (
-            join_on(links, state, ["node"]).groupBy(F.col("target").alias("node")).agg(*map(F.expr, [*kept, passed]))
-        )
+        arriving = join_on(links, state, ["node"]).groupBy(F.col("target").alias("node"))
+        state = arriving.agg(*map(F.expr, [*kept, passed]))
     return state
 
 
 def _best_weights(spread: DataFrame) -> np.ndarray | None:
-    """How much of each spread residual to add so that the least remains; None if that barely helps."""
+    """How much of each spread residual to add so that the least remains; None if that barely helps.
+
+    This least-squares problem needs only the inner products of the residuals, whatever the graph's size.
+    """
     size = _STEPS_PER_CYCLE + 1
     cells = list(combinations_with_replacement(range(size), 2))
+    products = spread.selectExpr(*[f"sum(r{i} * r{j})" for i, j in cells]).collect()[0]
     gram = np.zeros((size, size))
-    for (i, j), product in zip(
-        cells, spread.selectExpr(*[f"sum(r{i} * r{j})" for i, j in cells]).collect()[0], strict=True
-    ):
+    for (i, j), product in zip(cells, products, strict=True):
         gram[i, j] = gram[j, i] = product
+    # Adding one residual to the scores takes it out of what remains and puts the next one in.
     effect = np.eye(size, size - 1) - np.eye(size, size - 1, -1)
     normal = effect.T @ gram @ effect
     scale = 1 / np.sqrt(np.where(np.diag(normal) > 0, np.diag(normal), 1))

@@ -32,7 +32,8 @@ READ_OPTIONS = {
 }
 WRITE_OPTIONS = {
     # CSV with line breaks inside values can't be split between tasks, so its files are kept small.
-    "csv": _CSV | {
+    "csv": {
+        **_CSV,
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "maxRecordsPerFile": "1000000",
