@@ -321,7 +321,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cdcflow", description="From change feeds to flat, catalogued tables.")
     parser.add_argument("--master", help="Spark master; by default the one that spark-submit sets")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
-    parser.add_argument("--list-queries", action=_ListQueries, nargs=0, help="describe the ready-made queries and exit")
+    parser.add_argument(
+        "--list-queries", action=_ListQueries, nargs=0, default=argparse.SUPPRESS, help="describe the queries and exit"
+    )
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
         name = command.__name__.replace("_", "-")

@@ -41,6 +41,7 @@ from tests.samples import (
 
 
 def test_one_user_with_two_tasks_from_load_to_sql(spark, root, database):
+    """A worked example with its rows written out. Its total and rewards don't add up, and must pass unchanged."""
     tasks = [
         task("task002", reward=20, validated_at="2024-01-10T00:00:00Z"),
         task("task005", reward=30, validated_at="2024-05-10T00:00:00Z"),
