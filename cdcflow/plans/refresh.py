@@ -33,6 +33,10 @@ def _is_live() -> Column:
     return ~F.col("deleted").eqNullSafe(True)
 
 
+def _live_items(current: DataFrame) -> DataFrame:
+    return current.where(_is_live()).drop(*ARRIVAL_ORDER, "deleted")
+
+
 def _deadlines(campaigns: DataFrame) -> DataFrame:
     """All that task rows take from a campaign."""
     tasks = F.col("campaign_tasks")
@@ -65,10 +69,15 @@ class Replica(KeyedTable):
             updates = not_yet_stored(updates, self.versions(), ["seq"], lowest_seq(decoded))
         self.upsert(updates, batch)
 
-    def live(self, condition: Column | None = None) -> DataFrame:
+    def live(self) -> DataFrame:
         """The current items, each with the ``seq`` of its last write, or null if it was never changed."""
-        current = self.read() if condition is None else self.read_where(condition)
-        return current.where(_is_live()).drop(*ARRIVAL_ORDER, "deleted")
+        return _live_items(self.read())
+
+    def live_in(self, partitions: Column) -> DataFrame:
+        """The current items whose ``created_at`` meets a condition, at about the cost of those alone."""
+        if CURATED_PARTITION in self.keys:
+            return _live_items(self.latest(self.versions().where(partitions)))
+        return _live_items(self.read_where(partitions))
 
     def _write(self, rows: DataFrame, path: str) -> None:
         # Sorted files let a refresh skip the items of all partitions that it doesn't rebuild.
@@ -120,7 +129,7 @@ class CuratedRefresher:
             self.quarantine.upsert(decoded.where(is_bad), batch)
 
         partitions = self._affected_partitions()
-        rows = task_rows(self.progress.live(self.curated.is_in_partitions(partitions)), self.campaigns.live())
+        rows = task_rows(self.progress.live_in(self.curated.is_in_partitions(partitions)), self.campaigns.live())
         covered = self.progress.increment_folders() + self.campaigns.increment_folders()
         self.curated.replace_partitions(rows, partitions, covered=covered, faithful=self.faithful, **notes)
         self._publish()
