@@ -1,9 +1,10 @@
 """Quality rules: simple counts, then perplexity under a modified Kneser-Ney model of the corpus itself.
 
-The model predicts each UTF-8 byte from the two before it (Chen and Goodman, 1998). That needs no vocabulary or
-tokenizer, so every n-gram of every document is counted and nothing is pruned, and yet the model has a size bound
-that holds for any corpus: 2^24 + 2^16 + 2^8 entries of 16 bytes, under a third of that for valid UTF-8. It is also
-too small to memorise a much copied document, which would otherwise look too predictable.
+The model is a class-based word trigram model (Chen and Goodman, 1998). The corpus's most frequent short words, its
+function words, stand for themselves; every other word stands for its shape: how it starts, how it ends and how long
+it is. With 256 symbols, every n-gram of every document is counted and nothing is pruned, and yet the model has a
+size bound that holds for any corpus: 2^24 + 2^16 + 2^8 entries of 16 bytes. It is also too coarse to memorise a
+much copied document, which would otherwise look too predictable.
 
 Text that is far more predictable than its language usually is, is a list, a table or spam; text that is far less
 predictable is noise or in another language. Both are rejected.
@@ -11,9 +12,10 @@ predictable is noise or in another language. Both are rejected.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import astuple, dataclass
 from functools import partial, reduce
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
@@ -28,24 +30,57 @@ from cdcflow.llm.rows import named, row_key, text_or_empty, without
 from cdcflow.operators.joins import join_on
 
 ORDER = 3
-# The marks before and after a text are the two bytes that UTF-8 never uses.
-BEGIN, END = 0xFE, 0xFF
+# Symbols are the frequent words, then 60 shapes, and the marks before and after a text.
+FREQUENT_WORDS, BEGIN, END = 192, 254, 255
 # The discounts for counts of 1, 2 and more, where the counts of counts are too sparse to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
+_SHORT_WORD = 4
 _REPEAT_WINDOW = 5
 _SLICE_BYTES = 1 << 20
 _BINS_PER_DECADE = 2000
 _MEASURES = (
     "doc_id long, row_hash long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-    "n_repeat_words long, n_bytes long, perplexity double"
+    "n_repeat_words long, perplexity double"
 )
 
 
-def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte and each text's end with the bytes before it, packed into one number; and the texts' offsets."""
-    closed, offsets = np.insert(data, offsets[1:], END).astype(np.uint32), offsets + np.arange(len(offsets))
+def _byte_kinds(*kinds: bytes) -> np.ndarray:
+    """For each byte, the number of the first of ``kinds`` that has it, or else the next number."""
+    return np.array([next((n for n, kind in enumerate(kinds) if byte in kind), len(kinds)) for byte in range(256)])
+
+
+_SMALL, _CAPITALS, _DIGITS = ascii_lowercase.encode() + bytes(range(128, 256)), ascii_uppercase.encode(), digits.encode()
+_OPENINGS, _ENDINGS = _byte_kinds(_SMALL, _CAPITALS, _DIGITS), _byte_kinds(_SMALL + _CAPITALS + _DIGITS, b".!?", b",;:")
+
+
+def _spell(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Short words as numbers, with their lengths."""
+    return arrays.low_bytes(arrays.eight_bytes(data)[starts], ends - starts).astype(np.int64) * 8 + (ends - starts)
+
+
+def _short_words(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    starts, ends, _ = arrays.spans(arrays.in_words(data), offsets)
+    is_short = ends - starts <= _SHORT_WORD
+    return _spell(data, starts[is_short], ends[is_short])
+
+
+def word_symbols(data: np.ndarray, offsets: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The symbol of each word of the texts, and the texts' offsets among them."""
+    starts, ends, word_offsets = arrays.spans(arrays.in_words(data), offsets)
+    lengths, opening = ends - starts, _OPENINGS[data[starts]]
+    is_shouted = (opening == 1) & (lengths > 1) & (_OPENINGS[data.take(starts + 1, mode="clip")] == 1)
+    shapes = (np.where(is_shouted, 4, opening) * 4 + _ENDINGS[data[ends - 1]]) * 3 + np.minimum((lengths - 1) // 4, 2)
+    symbols, short = FREQUENT_WORDS + shapes, np.flatnonzero(lengths <= _SHORT_WORD)
+    own = pc.index_in(_spell(data, starts[short], ends[short]), pa.array(frequent)).fill_null(-1).to_numpy()
+    symbols[short[own >= 0]] = own[own >= 0]
+    return symbols, word_offsets
+
+
+def _grams(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each symbol and each text's end with the symbols before it, packed into one number; and the texts' offsets."""
+    closed, offsets = np.insert(symbols, offsets[1:], END).astype(np.uint32), offsets + np.arange(len(offsets))
     grams, before = closed.copy(), closed
     for distance in range(1, ORDER):
         before = np.roll(before, 1)
@@ -54,13 +89,19 @@ def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return grams, offsets
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    grams, counts = np.empty(0, np.uint32), np.empty(0, np.int64)
-    for rows in arrays.slices(batches, "text", _SLICE_BYTES):
-        found = pc.value_counts(_grams(*arrays.flat_bytes(rows["text"]))[0])
-        grams, places = np.unique(np.append(grams, found.field("values")), return_inverse=True)
-        counts = arrays.totals_by(places, np.append(counts, found.field("counts")), len(grams))
-    yield {"gram": grams, "count": counts}
+def _count(docs: DataFrame, grams_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """The ``count`` of each ``gram`` in all texts. A task sends each of its grams once."""
+
+    def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        grams, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+        for rows in arrays.slices(batches, "text", _SLICE_BYTES):
+            found, times = np.unique(grams_of(*arrays.flat_bytes(rows["text"])), return_counts=True)
+            grams, places = np.unique(np.append(grams, found), return_inverse=True)
+            counts = arrays.totals_by(places, np.append(counts, times), len(grams))
+        yield {"gram": grams, "count": counts}
+
+    partial_counts = map_batches(docs.select(text_or_empty()), count_in_task, "gram long, count long")
+    return partial_counts.groupBy("gram").agg(F.sum("count").alias("count"))
 
 
 def _suffix(order: int) -> Column:
@@ -133,13 +174,14 @@ class SortedHashes:
 
 @dataclass(frozen=True)
 class KneserNey:
-    """Log10 probabilities by n-gram, and log10 back-off weights by context."""
+    """The frequent words, log10 probabilities by n-gram, and log10 back-off weights by context."""
 
+    frequent: np.ndarray
     probabilities: SortedHashes
     backoffs: SortedHashes
 
     def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """For each packed n-gram, the log10 probability of its last byte after the others."""
+        """For each packed n-gram, the log10 probability of its last symbol after the others."""
         scores = np.log10(1 / 256)
         for order in range(1, ORDER + 1):
             suffixes = grams & np.uint32((1 << 8 * order) - 1)
@@ -148,20 +190,20 @@ class KneserNey:
         return scores
 
     def perplexities(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        grams, offsets = _grams(data, offsets)
+        grams, offsets = _grams(*word_symbols(data, offsets, self.frequent))
         found, places = arrays.distinct(grams)
         return 10 ** (-arrays.sums(self.log_probabilities(found)[places], offsets, np.float64) / np.diff(offsets))
 
 
 def fit_kneser_ney(docs: DataFrame) -> KneserNey:
     """Count and smooth the n-grams of all of ``text`` in Spark. No documents give the uniform model."""
-    partial_counts = map_batches(docs.select(text_or_empty()), _count_grams, "gram long, count long")
-    top = Interim(partial_counts.groupBy("gram").agg(F.sum("count").alias("count"))).rows
+    ranked = _count(docs, _short_words).orderBy(F.desc("count"), "gram").limit(FREQUENT_WORDS)
+    frequent = np.array([row["gram"] for row in ranked.collect()], np.int64)
+    top = Interim(_count(docs, lambda data, offsets: _grams(*word_symbols(data, offsets, frequent))[0])).rows
     table = _estimate(Interim(_adjusted_counts(top)).rows).toArrow()
     order, gram, p, backoff = (table[name].to_numpy() for name in ("order", "gram", "p", "backoff"))
-    return KneserNey(
-        SortedHashes.of(_hash(order, gram), np.log10(p)), SortedHashes.of(_hash(order, gram >> 8), np.log10(backoff))
-    )
+    probabilities = SortedHashes.of(_hash(order, gram), np.log10(p))
+    return KneserNey(frequent, probabilities, SortedHashes.of(_hash(order, gram >> 8), np.log10(backoff)))
 
 
 def _repeated_words(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -180,6 +222,7 @@ def _repeated_lines(text: bytes) -> int:
 
 
 def _measure(rows: pa.RecordBatch, model: Broadcast) -> Columns:
+    frequent, *tables = model.value
     data, offsets = arrays.flat_bytes(rows["text"])
     hashes, word_offsets = arrays.word_hashes(data, offsets)
     starts_character = ~arrays.is_between(data, 0x80, 0xBF)
@@ -189,8 +232,7 @@ def _measure(rows: pa.RecordBatch, model: Broadcast) -> Columns:
         "n_symbols": arrays.sums(_SYMBOLS.take(data), offsets),
         "n_dup_lines": [_repeated_lines(text) for text in rows["text"].cast(pa.binary()).to_pylist()],
         "n_repeat_words": _repeated_words(hashes, word_offsets),
-        "n_bytes": np.diff(offsets),
-        "perplexity": KneserNey(*(SortedHashes(*table) for table in model.value)).perplexities(data, offsets),
+        "perplexity": KneserNey(frequent, *(SortedHashes(*table) for table in tables)).perplexities(data, offsets),
     }
 
 
@@ -199,15 +241,15 @@ class QualityRules:
     """The base rules, and how far a perplexity may lie ``below`` and ``above`` its language's median.
 
     Distances are in standard deviations of the log10 perplexity, estimated from the quartiles and at least
-    ``min_deviation``. The band widens for texts under ``steady_bytes``, whose perplexity varies more by chance.
+    ``min_deviation``. The band widens for texts under ``steady_words``, whose perplexity varies more by chance.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    below: float = 4.0
-    above: float = 12.0
-    min_deviation: float = 0.01
-    steady_bytes: int = 500
+    below: float = 6.0
+    above: float = 8.0
+    min_deviation: float = 0.02
+    steady_words: int = 100
 
 
 def _language_norms(measures: DataFrame, min_deviation: float) -> DataFrame:
@@ -229,7 +271,7 @@ def _judge(docs: DataFrame, rules: QualityRules) -> DataFrame:
     measures = measures.withColumn("base_failed", (F.col("n_words") < rules.min_words) | repeats)
 
     norms = Interim(_language_norms(measures.where(~F.col("base_failed")), rules.min_deviation)).rows
-    step = F.col("deviation") * F.sqrt(F.greatest(rules.steady_bytes / (F.col("n_bytes") + 1), F.lit(1)))
+    step = F.col("deviation") * F.sqrt(F.greatest(rules.steady_words / (F.col("n_words") + 1), F.lit(1)))
     banded = join_on(measures, norms, ["lang"], "left").withColumns(
         {
             "min_perplexity": F.pow(10, F.col("median") - rules.below * step),
