@@ -216,13 +216,14 @@ def by_bucket(mail: Mail, work: Callable[[int, np.ndarray, np.ndarray], Columns]
 def visit(blocks: DataFrame, work: Callable[..., Columns], schema: str, *mails: Mail) -> DataFrame:
     """Call ``work(number, block, *received)`` once per block, with its ``(records, senders)`` from each mail."""
     dtypes, types = [mail.dtype for mail in mails], _arrow_schema(schema)
-    tagged = reduce(DataFrame.union, [mail.parcels.withColumn("kind", F.lit(kind)) for kind, mail in enumerate(mails)])
+    columns = StructType.fromDDL(PARCEL_SCHEMA).names
+    kinds = [mail.parcels.select(*columns, F.lit(kind).alias("kind")) for kind, mail in enumerate(mails)]
 
     def run(key: tuple[pa.Scalar], block: pa.Table, parcels: pa.Table) -> pa.Table:
-        received = [receive(parcels.filter(pc.equal(parcels["kind"], kind)), dtype) for kind, dtype in enumerate(dtypes)]
+        received = [receive(parcels.filter(pc.field("kind") == kind), dtype) for kind, dtype in enumerate(dtypes)]
         return pa.table(work(key[0].as_py(), _unpack(block["body"][0]), *received), schema=types)
 
-    return blocks.groupBy("block").cogroup(tagged.groupBy("receiver")).applyInArrow(run, schema)
+    return blocks.groupBy("block").cogroup(reduce(DataFrame.union, kinds).groupBy("receiver")).applyInArrow(run, schema)
 
 
 def count_keys(

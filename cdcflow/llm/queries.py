@@ -8,10 +8,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cdcflow.llm.blocks import Interim
 from cdcflow.llm.boilerplate import drop_boilerplate
 from cdcflow.llm.bpe import decode_tokens, encode_texts, read_ranks
 from cdcflow.llm.decontamination import find_contamination
+from cdcflow.llm.near_duplicates import near_duplicate_groups
+from cdcflow.llm.pitman_yor import score_documents
 from cdcflow.llm.quality import judge_quality
+from cdcflow.llm.repeats import remove_repeats
+from cdcflow.llm.sharding import shard_documents
+from cdcflow.llm.warc import assemble_captures, read_warc, write_warc
+from cdcflow.operators.joins import join_on
+from cdcflow.session import Workspace
 from cdcflow.sources.datasets import table_path
 
 
@@ -45,3 +53,56 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, as it is or with other values."""
     return find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in 16 shards of nearly equal bytes, with equal texts together."""
+    placed = shard_documents(read_table(spark, data_dir, "documents"))
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document loses to passages of 50 bytes that an earlier one has, and a digest of the rest."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def pitman_yor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a model of nine tenths of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    return score_documents(read_table(spark, data_dir, "documents").withColumn("held_out", held_out))
+
+
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies: five-word shingles, linked from a similarity of 0.8."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages, and describe each capture as it is read back."""
+    path = Workspace(spark, "warc").path("archives")
+    write_warc(read_table(spark, data_dir, "pages"), path)
+    # The pages' bodies have been measured and digested on reading, and aren't needed again.
+    records = read_warc(spark, path).withColumn("payload", F.when(F.col("type") == "metadata", F.col("payload")))
+    page_id = F.regexp_extract(F.get("metadata", 0)["payload"].cast("string"), r"page-id: (-?\d+)", 1)
+    full = [F.coalesce(f"original.{name}", f"response.{name}").alias(name) for name in ("payload_bytes", "payload_digest")]
+    captures = assemble_captures(Interim(records).rows).select(
+        "capture_id",
+        page_id.try_cast("long").alias("page_id"),
+        *full,
+        F.col("response.type").alias("record_type"),
+        F.coalesce("original.record_id", "capture_id").alias("source_id"),
+        F.size("requests").alias("n_requests"),
+    )
+    captures = Interim(captures).rows
+    sources = captures.select(F.col("capture_id").alias("source_id"), F.col("page_id").alias("source_page"))
+    refers_to = F.when(F.col("record_type") == "revisit", F.col("source_page")).alias("refers_to")
+    return join_on(captures, sources, ["source_id"]).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", refers_to, "n_requests"
+    )

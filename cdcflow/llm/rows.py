@@ -26,12 +26,17 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def fresh_name(label: str) -> str:
+    """A column name that no input has."""
+    return f"{label}_{uuid.uuid4().hex}"
+
+
 def look_up(docs: DataFrame, key: Mapping[str, Column], found: DataFrame, how: str = "left") -> tuple[DataFrame, str]:
     """Join ``docs`` to ``found``, which has the ``key`` columns, as one struct column with a name that can't clash.
 
     Returns the joined rows and that name. Nulls match, and Spark can split the partition of a hot key.
     """
-    name = f"found_{uuid.uuid4().hex}"
+    name = fresh_name("found")
     matches = [column.eqNullSafe(F.col(name)[field]) for field, column in key.items()]
     return docs.join(found.select(F.struct("*").alias(name)), matches, how), name
 
