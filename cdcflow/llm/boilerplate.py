@@ -1,8 +1,9 @@
 """Line deduplication by site-relative frequency, in DataFrame functions only.
 
 A line is boilerplate on a host if too large a share of that host's pages contain it. The same line may be content
-on another host. Hosts and lines are only ever counted, with partial sums before each shuffle, and the joins that
-carry the verdicts back can be split by Spark, so a host or line with a third of all rows fills no single task.
+on another host. Hosts and lines are only ever counted, with partial sums before each shuffle. A host has at most its
+mean lines per page, divided by the ratio, boilerplate lines, however many pages it has. So they travel as one list
+per host, which Spark broadcasts if all lists are small; otherwise it can split the partition of a hot host.
 """
 
 from __future__ import annotations
@@ -11,40 +12,50 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cdcflow.llm.blocks import Interim
-from cdcflow.llm.rows import look_up, named, once, row_key, text_or_empty
+from cdcflow.llm.rows import fresh_name, look_up, once, text_or_empty
 from cdcflow.operators.joins import join_on
 
 _BLANKS = " \t\r\x0b\x0c"
 
 
-def _split(text: Column) -> Column:
-    return F.split(text, "\n")
+def _line_hash(line: Column) -> Column:
+    """Null for a blank line."""
+    trimmed = F.btrim(line, F.lit(_BLANKS))
+    return F.when(trimmed != "", F.xxhash64(trimmed))
 
 
-def _line_table(docs: DataFrame, host: str) -> DataFrame:
-    """A row per line that isn't blank, and one with a null ``line`` that stands for the page itself."""
-    pages = docs.select(*named(row_key(host, "text")), text_or_empty(host).alias("host"), text_or_empty())
-    lines = pages.select("*", F.posexplode(F.concat(F.array(F.lit(None)), _split(F.col("text")))).alias("n", "line"))
-    line = F.btrim("line", F.lit(_BLANKS))
-    return lines.where(F.col("line").isNull() | (line != "")).select(
-        "doc_id",
-        "row_hash",
-        "host",
-        (F.col("n") - 1).alias("position"),
-        F.when(F.col("line").isNotNull(), F.xxhash64(line)).alias("line"),
-    )
-
-
-def _frequent_lines(lines: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    counts = lines.groupBy("host", "line").agg(F.count_distinct("row_hash").alias("pages"))
+def _boilerplate_by_host(docs: DataFrame, host: str, max_ratio: float, min_pages: int) -> DataFrame:
+    """Each ``host`` with the sorted hashes of its boilerplate ``lines``."""
+    pages = docs.select(text_or_empty(host).alias("host"), text_or_empty()).withColumn("page", F.xxhash64("text"))
+    # Every page is given a blank line, so that the count of blank lines is the host's count of pages.
+    lines = pages.select("host", "page", F.explode(F.split(F.concat("text", F.lit("\n")), "\n")).alias("line"))
+    counts = lines.groupBy("host", _line_hash(F.col("line")).alias("line")).agg(F.count_distinct("page").alias("pages"))
     counts = Interim(counts.where(F.col("pages") >= min_pages)).rows
     hosts = counts.where(F.col("line").isNull()).select("host", F.col("pages").alias("host_pages"))
     ratios = join_on(counts.where(F.col("line").isNotNull()), hosts, ["host"])
-    return ratios.where(F.col("pages") / F.col("host_pages") > max_ratio).select("host", "line")
+    frequent = ratios.where(F.col("pages") / F.col("host_pages") > max_ratio)
+    return frequent.groupBy("host").agg(F.sort_array(F.collect_list("line")).alias("lines"))
+
+
+def _is_among(value: Column, ordered: Column) -> Column:
+    """Binary search in a sorted array that isn't empty."""
 
+    def advance(place: Column, step: Column) -> Column:
+        ahead = place + F.call_function("shiftleft", F.lit(1), step)
+        return F.when(F.get(ordered, ahead) <= value, ahead).otherwise(place)
 
-def drop_boilerplate(docs: DataFrame, host: str = "source", max_ratio: float = 0.02, min_pages: int = 5) -> DataFrame:
-    """``docs`` with the boilerplate lines taken out of ``text``, and their number in ``n_dropped_lines``.
+    steps = F.sequence(F.log2(F.size(ordered)).cast("int"), F.lit(0), F.lit(-1))
+    return F.get(ordered, F.aggregate(steps, F.lit(0), advance)).eqNullSafe(value)
+
+
+def drop_boilerplate(
+    docs: DataFrame,
+    host: str = "source",
+    max_ratio: float = 0.02,
+    min_pages: int = 5,
+    count_as: str = "n_dropped_lines",
+) -> DataFrame:
+    """``docs`` with the boilerplate lines taken out of ``text``, and their number in the column ``count_as``.
 
     A line goes from every page of a host if more than ``max_ratio`` of the host's pages, and at least
     ``min_pages``, contain it. Lines end at ``\\n`` and are compared without their outer blanks, by a 64-bit hash.
@@ -52,25 +63,18 @@ def drop_boilerplate(docs: DataFrame, host: str = "source", max_ratio: float = 0
     - Rows with the same host and text are one page, so a much copied article isn't taken for boilerplate. A line
       counts once per page, and is dropped wherever the page repeats it. A ratio equal to ``max_ratio`` stays.
     - Blank lines always stay. A null text stays null and counts as an empty page. A page of nothing but
-      boilerplate becomes empty. A null host is the empty host. Texts of any length take linear time.
+      boilerplate becomes empty. A null host is the empty host. Texts may have any length.
     - Every input row comes back once, also with a null or repeated ``doc_id``; no rows give no rows.
-    - Other columns pass through. One named ``n_dropped_lines`` is replaced.
+    - Other columns pass through. One named like ``count_as`` is replaced.
     """
-    lines = Interim(_line_table(docs, host)).rows
-    boilerplate = Interim(_frequent_lines(lines, max_ratio, min_pages)).rows
-    hits = join_on(lines, boilerplate, ["host", "line"], "left_semi")
-    drops = hits.groupBy("doc_id", "row_hash").agg(F.collect_set("position").alias("positions"))
-    joined, found = look_up(docs, row_key(host, "text"), Interim(drops).rows)
-    dropped = F.col(found)["positions"]
-
-    def remaining(own: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(own) - 1), dropped)
-        return F.array_join(F.transform(kept, lambda position: own[position]), "\n")
-
-    text = F.col("text").cast("string")
-    return joined.withColumns(
-        {
-            "text": F.when(dropped.isNull(), text).otherwise(once(_split(text), remaining)),
-            "n_dropped_lines": F.coalesce(F.array_size(dropped), F.lit(0)).cast("long"),
-        }
-    ).drop(found)
+    lists = Interim(_boilerplate_by_host(docs, host, max_ratio, min_pages)).rows
+    joined, found = look_up(docs, {"host": F.coalesce(F.col(host).cast("string"), F.lit(""))}, lists)
+    text, boilerplate, kept = F.col("text").cast("string"), F.col(found)["lines"], fresh_name("kept")
+
+    def is_content(line: Column) -> Column:
+        return boilerplate.isNull() | once(_line_hash(line), lambda hashed: ~_is_among(hashed, boilerplate))
+
+    lines = F.split(text, "\n")
+    dropped = F.coalesce(F.array_size(lines) - F.array_size(kept), F.lit(0)).cast("long")
+    cleaned = joined.withColumn(kept, F.filter(lines, is_content))
+    return cleaned.withColumns({"text": F.array_join(kept, "\n"), count_as: dropped}).drop(found, kept)
