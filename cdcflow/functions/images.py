@@ -18,6 +18,8 @@ from cdcflow.functions.json_text import parse_object
 from cdcflow.specs import Field, Number, Records, schema_of
 
 _INTEGER = r"\A-?[0-9]+\z"
+# An S or N tag around anything but text. Inside a JSON string the quotes would be escaped, so this finds only names.
+_TAG_WITHOUT_TEXT = r'"[SN]"(?=\s*+:\s*+[^"])'
 
 
 def typed_schema(fields: tuple[Field, ...]) -> StructType:
@@ -31,20 +33,28 @@ def typed_schema(fields: tuple[Field, ...]) -> StructType:
     return schema_of(**{field.attribute: wrapper(field) for field in fields})
 
 
+def _with_text_tags_only(text: Column) -> Column:
+    """Spark would read any JSON value as text, so a tag with other content is made an unknown tag first."""
+    return F.regexp_replace(text, _TAG_WITHOUT_TEXT, '"?"')
+
+
+def _content(value: Column, tag: str) -> Column:
+    return F.when(F.size(value) == 1, value[tag])
+
+
 def parse_image(text: Column, fields: tuple[Field, ...]) -> Column:
     """Image text as a struct that still has its tags; null unless the text is one JSON object."""
-    return parse_object(text, typed_schema(fields))
+    return parse_object(_with_text_tags_only(text), typed_schema(fields))
 
 
 def unwrap_string(value: Column) -> Column:
-    """The text of an ``S`` value; null under any other tag."""
-    return value["S"]
+    """The text of an ``S`` value; null under any other tag, or beside one."""
+    return _content(value, "S")
 
 
 def unwrap_int(value: Column) -> Column:
     """The integer of an ``N`` value; null unless it is an optional minus and digits within 32 bits."""
-    digits = value["N"]
-    return F.when(digits.rlike(_INTEGER), digits.try_cast("int"))
+    return F.when(_content(value, "N").rlike(_INTEGER), value["N"].try_cast("int"))
 
 
 def unwrap_list_of_maps(value: Column, fields: tuple[Field, ...]) -> Column:
@@ -66,7 +76,7 @@ def unwrap_record(record: Column, fields: tuple[Field, ...]) -> Column:
 
 def decode_image(text: Column, fields: tuple[Field, ...]) -> Column:
     """Image text as a plain struct, null in each faulty attribute; null as a whole unless it is a JSON object."""
-    return parse_object(text, typed_schema(fields), lambda image: unwrap_record(image, fields))
+    return parse_object(_with_text_tags_only(text), typed_schema(fields), lambda image: unwrap_record(image, fields))
 
 
 def faulty_attribute(item: Column, fields: tuple[Field, ...], prefix: str = "") -> Column:

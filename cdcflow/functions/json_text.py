@@ -7,7 +7,7 @@ anything cut off or left over shows.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cache
 
 from pyspark.sql import Column
@@ -53,15 +53,23 @@ def _variant_leaves(fields: tuple[Field, ...]) -> StructType:
     return StructType([StructField(field.attribute, VariantType()) for field in fields])
 
 
-def _exactly_typed(record: Column, fields: tuple[Field, ...]) -> Column:
+def exactly(value: Column, json_types: Sequence[str], spark_type: str) -> Column:
+    """A variant as ``spark_type`` if it is of one of the ``json_types``; otherwise null."""
+    return F.when(F.substring_index(F.schema_of_variant(value), "(", 1).isin(*json_types), value.try_cast(spark_type))
+
+
+def _exactly_typed(record: Column, fields: tuple[Field, ...], text: Column | None = None) -> Column:
     def value(field: Field) -> Column:
         leaf = record[field.attribute]
-        if isinstance(field, Records):
-            element = _variant_leaves(field.fields)
-            elements = leaf.try_cast(ArrayType(element))
-            return F.transform(elements, lambda e: F.when(e.isNotNull(), _exactly_typed(e, field.fields)))
-        json_type, spark_type = ("BIGINT", "int") if isinstance(field, Number) else ("STRING", "string")
-        return F.when(F.schema_of_variant(leaf) == json_type, leaf.try_cast(spark_type))
+        if not isinstance(field, Records):
+            return exactly(leaf, ["BIGINT"], "int") if isinstance(field, Number) else exactly(leaf, ["STRING"], "string")
+        listed = ArrayType(_variant_leaves(field.fields))
+        elements = leaf.try_cast(listed)
+        if text is not None:
+            # A variant can't hold an attribute twice, not even one of no interest. This reads only the named ones.
+            named_only = F.from_json(text, StructType([StructField(field.attribute, listed)]))[field.attribute]
+            elements = F.when(leaf.isNull(), named_only).otherwise(elements)
+        return F.transform(elements, lambda e: F.when(e.isNotNull(), _exactly_typed(e, field.fields)))
 
     return F.struct(*[value(field).alias(field.column) for field in fields])
 
@@ -73,7 +81,8 @@ def parse_plain_item(column: str, spec: TableSpec) -> Column:
     No value is converted: a number where text belongs, or a number that is quoted, fractional or
     beyond 32 bits, becomes null, and the rest of the item is kept.
     """
-    return parse_object(F.col(column), _variant_leaves(spec.fields), lambda record: _exactly_typed(record, spec.fields))
+    text = F.col(column)
+    return parse_object(text, _variant_leaves(spec.fields), lambda record: _exactly_typed(record, spec.fields, text))
 
 
 def with_attribute_names(item: Column, spec: TableSpec) -> Column:

@@ -28,6 +28,7 @@ LIST_STEP = "[]"
 
 Steps = tuple[str, ...]
 
+_SPACING = re.compile(r"[ \t\n\r]*")
 _NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,9})?")
 _KINDS = {str: "string", bool: "boolean", int: "bigint", float: "double", list: "array", dict: "struct"}
 # The feed's type tags, each with the JSON type of what it wraps. SS and NS are lists of S and N contents.
@@ -48,47 +49,111 @@ def _refuse(text: str) -> None:
     raise ValueError(f"{text} is not JSON")
 
 
+def _decode_deep(text: str, decoder: json.JSONDecoder) -> object:
+    """JSON that is nested too deeply for the recursive decoder, which here reads only the names and scalars."""
+    document: list = []
+    parents, position, is_after_value = [document], 0, False
+
+    def take(sign: str) -> bool:
+        nonlocal position
+        position = _SPACING.match(text, position).end()
+        found = text.startswith(sign, position)
+        position = _SPACING.match(text, position + found).end()
+        return found
+
+    while len(parents) > 1 or not document:
+        parent, name = parents[-1], None
+        if parent is not document and take("}" if type(parent) is dict else "]"):
+            parents.pop()
+            is_after_value = True
+            continue
+        if is_after_value and not take(","):
+            _refuse(text[position : position + 20])
+        if type(parent) is dict:
+            name, position = decoder.raw_decode(text, position)
+            if type(name) is not str or not take(":"):
+                _refuse(text[position : position + 20])
+        value = {} if take("{") else [] if take("[") else None
+        is_after_value = value is None
+        if is_after_value:
+            value, position = decoder.raw_decode(text, position)
+        else:
+            parents.append(value)
+        if name is None:
+            parent.append(value)
+        else:
+            parent[name] = value
+    if position < len(text):
+        _refuse(text[position : position + 20])
+    return document[0]
+
+
+def _decode(text: str, decoder: json.JSONDecoder) -> object:
+    try:
+        return decoder.decode(text)
+    except RecursionError:
+        return _decode_deep(text, decoder)
+
+
 def _each_object(texts: pd.Series, convert: Callable[[dict], object], default: object = None) -> Iterator:
     """``convert`` of each text that is one JSON object; ``default`` for the rest and on a ValueError."""
-    decode = json.JSONDecoder(parse_constant=_refuse).decode
+    decoder = json.JSONDecoder(parse_constant=_refuse)
     for text in texts:
         try:
-            document = decode(text) if isinstance(text, str) else None
+            document = _decode(text, decoder) if isinstance(text, str) else None
             yield convert(document) if isinstance(document, dict) else default
-        except (ValueError, RecursionError):
+        except ValueError:
             yield default
 
 
-def _untag(value: object, leaves: list[str]) -> str:
-    """A tagged value as plain JSON text, with every digit of its numbers. Its leaves are added to ``leaves``."""
+def _tag_and_content(value: object) -> tuple[str, object]:
     if type(value) is not dict or len(value) != 1:
         raise ValueError("not a tagged value")
     ((tag, content),) = value.items()
     if type(content) is not _CONTENT_TYPES.get(tag):
         raise ValueError(f"{tag} is unknown or has the wrong content")
+    return tag, content
+
+
+def _leaf_text(tag: str, content: object) -> str:
+    """A scalar as plain JSON text, with every digit of a number."""
     if tag in ("S", "B"):
-        leaf = encode_basestring_ascii(content)
-    elif tag == "M":
-        members = [f"{encode_basestring_ascii(name)}:{_untag(inner, leaves)}" for name, inner in content.items()]
-        return "{" + ",".join(members) + "}"
-    elif tag == "N" and _NUMBER.fullmatch(content):
-        leaf = str(Decimal(content))
-    elif tag in ("L", "SS", "NS"):
-        elements = content if tag == "L" else [{tag[0]: element} for element in content]
-        return "[" + ",".join([_untag(element, leaves) for element in elements]) + "]"
-    elif tag == "BOOL":
-        leaf = json.dumps(content)
-    elif tag == "NULL" and content:
-        leaf = "null"
-    else:
-        raise ValueError(f"{tag} has the wrong content")
-    leaves.append(leaf)
-    return leaf
+        return encode_basestring_ascii(content)
+    if tag == "N" and _NUMBER.fullmatch(content):
+        return str(Decimal(content))
+    if tag == "BOOL":
+        return json.dumps(content)
+    if tag == "NULL" and content:
+        return "null"
+    raise ValueError(f"{tag} has the wrong content")
 
 
 def _untag_image(image: dict) -> tuple[int, str, int]:
-    leaves: list[str] = []
-    return len(image), _untag({"M": image}, leaves), len(leaves)
+    """The image's attribute count, plain JSON and leaf count. A stack stands in for recursion, so any depth works."""
+    texts, leaves = ["{"], 0
+    unfinished = [(iter(image.items()), "}")]
+    while unfinished:
+        members, closing = unfinished[-1]
+        for name, value in members:
+            tag, content = _tag_and_content(value)
+            if texts[-1] not in ("{", "["):
+                texts.append(",")
+            if name is not None:
+                texts.append(encode_basestring_ascii(name) + ":")
+            if tag == "M":
+                texts.append("{")
+                unfinished.append((iter(content.items()), "}"))
+                break
+            if tag in ("L", "SS", "NS"):
+                texts.append("[")
+                unfinished.append((iter([(None, e if tag == "L" else {tag[0]: e}) for e in content]), "]"))
+                break
+            texts.append(_leaf_text(tag, content))
+            leaves += 1
+        else:
+            texts.append(closing)
+            unfinished.pop()
+    return len(image), "".join(texts), leaves
 
 
 def _untag_batch(images: pd.Series) -> pd.DataFrame:

@@ -23,6 +23,11 @@ def month_of(text: Column | str) -> Column:
     return F.when(parse_time(text).isNotNull(), F.substring(as_column(text), 1, 7)).otherwise("unknown")
 
 
+def day_of(text: Column | str) -> Column:
+    """``2025-03-09`` for a valid time on that day, and ``unknown`` for any other text."""
+    return F.when(parse_time(text).isNotNull(), F.substring(as_column(text), 1, 10)).otherwise("unknown")
+
+
 def period_number(instant: Column | str, seconds: int) -> Column:
     """How many whole periods of ``seconds`` lie between the epoch and the instant."""
     return F.floor(F.unix_seconds(as_column(instant)) / seconds)

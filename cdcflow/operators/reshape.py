@@ -139,13 +139,16 @@ def _from_attribute(value: Column, field: Field) -> Column:
                 e.isNotNull(), F.struct(*[_from_attribute(e[f.attribute], f).alias(f.column) for f in field.fields])
             ),
         )
-    return value.try_cast("int" if isinstance(field, Number) else "string")
+    if isinstance(field, Number):
+        return F.when(value.try_cast("double") == value.try_cast("int"), value.try_cast("int"))
+    return value.try_cast("string")
 
 
 def conform_items(df: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
     """Items under the spec's column names and types, after the columns in ``keep``.
 
     The table may have those already, or have JSON attribute names and looser types, as a crawled one does.
+    A number that isn't whole becomes null.
     """
     if set(spec.columns) <= set(df.columns):
         return df.select(*keep, *spec.columns)
