@@ -16,14 +16,21 @@ _TILE_SIDE = 256
 _STEPS_PER_CYCLE = 12
 
 
-def overlapping_groups(memberships: DataFrame) -> DataFrame:
+def overlapping_groups(memberships: DataFrame, one_in: int | None = None) -> DataFrame:
     """The pairs of groups ``a < b`` with at least two members in common, from distinct ``(group, member)`` rows.
 
     Returns ``size_a``, ``size_b`` and the exact number ``shared``. Such a pair must share someone besides
     each group's busiest member, so those members propose no pairs and are only looked up afterwards: one
     who is in every group costs no more than their rows. What other busy members propose is cut into
     tiles of bounded size, which spread over tasks.
+
+    With ``one_in``, only pairs that share at least one in that many of their members are returned. Groups whose
+    sizes rule that out are never paired, and a pair that is short by more than one member isn't looked up.
     """
+
+    def is_close(shared: Column) -> Column:
+        return F.lit(True) if one_in is None else shared * (one_in + 1) >= F.col("size_a") + F.col("size_b")
+
     degrees = memberships.groupBy("member").agg(F.count("*").alias("degree"))
     ranked = join_on(memberships, degrees, ["member"]).withColumn("rank", F.struct("degree", "member"))
     groups = ranked.groupBy("group").agg(F.count("*").alias("size"), F.max("rank").alias("busiest"))
@@ -45,7 +52,9 @@ def overlapping_groups(memberships: DataFrame) -> DataFrame:
         return proposing.select("member", row.alias("row"), column.alias("column"), *details)
 
     pairs = side("a", own, each).join(side("b", each, own), ["member", "row", "column"]).where(F.col("a") < F.col("b"))
+    pairs = pairs.where(is_close(F.least("size_a", "size_b")))
     counted = pairs.groupBy("a", "b", "size_a", "size_b", "busiest_a", "busiest_b").count()
+    counted = counted.where(is_close(F.col("count") + 1))
 
     # The busier of the two busiest members can't be in the other group, so one lookup settles the rest.
     lookups = counted.withColumns(
@@ -56,7 +65,7 @@ def overlapping_groups(memberships: DataFrame) -> DataFrame:
     )
     checked = join_on(lookups, memberships.withColumn("found", F.lit(1)), ["member", "group"], "left")
     shared = F.col("count") + F.coalesce("found", F.lit(0))
-    return checked.select("a", "b", "size_a", "size_b", shared.alias("shared")).where(F.col("shared") >= 2)
+    return checked.where((shared >= 2) & is_close(shared)).select("a", "b", "size_a", "size_b", shared.alias("shared"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from cdcflow.functions.counts import or_zero
 
 _RANGES_PER_PARTITION = 4
 _MIN_RANGES = 32
-_MAX_RANGES = 4_096
+_MAX_RANGES = 65_536
 _SAMPLES_PER_RANGE = 20
 
 
@@ -81,7 +81,8 @@ def scan_in_order(
     Each mapping goes from a new column's name to an existing column: its value in the ``previous`` or
     ``following`` row (null at the ends), or its running sum or maximum up to and including this row.
     ``ranges`` must never fall along ``order``; see :func:`range_number`. The result doesn't depend on it.
-    The input is read once and shuffled twice, or three times for running values.
+    The input is read and shuffled once, and the edges of the ranges once more. Running values go back to all
+    rows of a range, which takes two more shuffles.
     """
     previous, following, sums, maxima = previous or {}, following or {}, sums or {}, maxima or {}
     running = {name: (F.sum, source) for name, source in sums.items()} | {
@@ -101,7 +102,9 @@ def scan_in_order(
     across = Window.partitionBy(*keys, "_lane").orderBy("_range", "_row")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     carried = {name: f"_carried_{name}" for name in running}
-    linked = local.withColumn("_lane", F.when(is_first | is_last, -1).otherwise(F.col("_range"))).withColumns(
+    is_edge = is_first | is_last
+    crossing = local if running else local.where(is_edge)
+    linked = crossing.withColumn("_lane", F.when(is_edge, -1).otherwise(F.col("_range"))).withColumns(
         {name: F.when(is_first, F.lag(source).over(across)).otherwise(F.col(name)) for name, source in previous.items()}
         | {
             name: F.when(is_last, F.lead(source).over(across)).otherwise(F.col(name))
@@ -120,4 +123,5 @@ def scan_in_order(
             {name: or_zero(name) + or_zero(F.first(carried[name]).over(from_first)) for name in sums}
             | {name: F.greatest(F.col(name), F.first(carried[name]).over(from_first)) for name in maxima}
         )
-    return linked.drop("_range", "_row", "_is_last", "_lane", *carried.values())
+    linked = linked.drop("_lane", *carried.values())
+    return (linked if running else linked.unionByName(local.where(~is_edge))).drop("_range", "_row", "_is_last")

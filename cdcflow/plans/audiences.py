@@ -17,7 +17,7 @@ from cdcflow.session import materialize
 # The recommendation model: a join counts half after this many days, ...
 _HALF_LIFE_DAYS = 7
 # ... a campaign suggests another that makes up this share of its users' neighbouring joins, ...
-_MIN_LINK_SHARE = 0.02
+MIN_LINK_SHARE = 0.02
 # ... and suggestions weigh this much against what is trending.
 _LINK_WEIGHT = 0.5
 # Weights are added as integers, so that the order of the rows can't change a score.
@@ -25,21 +25,20 @@ _UNIT = 1_000_000
 _RANKS_PER_ROW = 4_096
 
 
+def _memberships(progress: DataFrame) -> DataFrame:
+    return progress.select(F.col("campaign_id").alias("group"), F.col("user_id").alias("member"))
+
+
 def audience_overlap(progress: DataFrame) -> DataFrame:
     """Pairs of campaigns with at least two users in common, from one row per user and campaign."""
-    pairs = overlapping_groups(progress.select(F.col("campaign_id").alias("group"), F.col("user_id").alias("member")))
+    pairs = overlapping_groups(_memberships(progress))
     named = pairs.toDF("campaign_a", "campaign_b", "users_a", "users_b", "shared_users")
-    return named.withColumn("jaccard", F.col("shared_users") / _union_size())
-
-
-def _union_size() -> Column:
-    return F.col("users_a") + F.col("users_b") - F.col("shared_users")
+    return named.withColumn("jaccard", F.expr("shared_users / (users_a + users_b - shared_users)"))
 
 
 def audience_clusters(progress: DataFrame, one_in: int = 10) -> DataFrame:
     """Families of campaigns, where two are linked if at least one in ``one_in`` of their users is shared."""
-    strong = audience_overlap(progress).where(F.col("shared_users") * one_in >= _union_size())
-    links = materialize(strong.select(F.col("campaign_a").alias("a"), F.col("campaign_b").alias("b")))
+    links = materialize(overlapping_groups(_memberships(progress), one_in).select("a", "b"))
     facts = (
         progress.select("campaign_id")
         .unionByName(
@@ -105,7 +104,7 @@ def _trending(progress: DataFrame) -> DataFrame:
     )
 
 
-def _related(progress: DataFrame, trending: DataFrame) -> DataFrame:
+def _related(progress: DataFrame, trending: DataFrame, min_link_share: float) -> DataFrame:
     """For each ``campaign_id``, the campaigns that its users often join just before or after, with a ``pull``."""
     moves = campaign_moves(progress).where(F.col("source").isNotNull())
     both_ways = F.array(
@@ -120,7 +119,7 @@ def _related(progress: DataFrame, trending: DataFrame) -> DataFrame:
         .agg(F.sum("weight").alias("weight"))
     )
     totals = links.groupBy("origin").agg(F.sum("weight").alias("all"))
-    shares = join_on(links, totals, ["origin"]).where(F.col("weight") >= F.col("all") * _MIN_LINK_SHARE)
+    shares = join_on(links, totals, ["origin"]).where(F.col("weight") >= F.col("all") * min_link_share)
     pull = F.floor(F.col("weight") / (F.col("all") + 10) * F.col("freshness") * _LINK_WEIGHT * _UNIT)
     return join_on(shares, trending, ["campaign_id"]).select(
         F.col("origin").alias("campaign_id"), F.col("campaign_id").alias("candidate"), pull.alias("pull"), "trend"
@@ -142,7 +141,7 @@ def _top_trending(progress: DataFrame, trending: DataFrame, count: int) -> DataF
     return join_on(ranks, ranked, ["rank"]).select("user_id", F.col("campaign_id").alias("candidate"), "trend")
 
 
-def recommend_campaigns(progress: DataFrame, count: int = 5) -> DataFrame:
+def recommend_campaigns(progress: DataFrame, count: int = 5, min_link_share: float = MIN_LINK_SHARE) -> DataFrame:
     """For every user, the ``count`` campaigns they haven't joined and are most likely to join next.
 
     A campaign's score is its share of everyone's recent joins, plus a pull from each of the user's
@@ -152,7 +151,7 @@ def recommend_campaigns(progress: DataFrame, count: int = 5) -> DataFrame:
     trending = _trending(progress)
     joined = progress.select(*ITEM_KEY)
     evidence = (
-        join_on(joined, _related(progress, trending), ["campaign_id"])
+        join_on(joined, _related(progress, trending, min_link_share), ["campaign_id"])
         .drop("campaign_id")
         .unionByName(_top_trending(progress, trending, count), allowMissingColumns=True)
         .unionByName(joined.toDF("user_id", "candidate").withColumn("joined", F.lit(True)), allowMissingColumns=True)
