@@ -9,6 +9,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from functools import reduce
 from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,15 @@ from cdcflow import queries
 from cdcflow.campaigns import CAMPAIGN, PROGRESS
 from cdcflow.operators.changes import fail_on_faults
 from cdcflow.plans import capture as capturing
-from cdcflow.plans import curate, maintain, reports, workflows
+from cdcflow.plans import curate, evolve, maintain, reports, workflows
 from cdcflow.plans.crawl import Crawler, Intake
+from cdcflow.plans.curate import Grain
+from cdcflow.plans.erasure import Erasure
 from cdcflow.plans.load import SourceTable
 from cdcflow.plans.refresh import CuratedRefresher
+from cdcflow.plans.replicas import Mirror, Rules
 from cdcflow.session import build_session
+from cdcflow.sources.bookmarks import FileBookmark
 from cdcflow.sources.catalog import publish_table
 from cdcflow.sources.datasets import puts_schema
 from cdcflow.sources.feed import BATCH_SCHEMA, RECORD_SCHEMA, read_table_or_folder
@@ -53,8 +58,8 @@ def _instant(text: str | None) -> datetime | None:
     return instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
 
 
-def _existing_curated(spark: SparkSession, location: str) -> StoredTable:
-    table = curate.curated_table(spark, location)
+def _existing_curated(spark: SparkSession, location: str) -> curate.CuratedTable:
+    table = curate.CuratedTable(spark, location)
     if not table.exists:
         raise FileNotFoundError(f"There is no curated table at {location}")
     return table
@@ -72,34 +77,44 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(truncate=60)
 
 
-def _refresher(
-    spark: SparkSession, root: str, table: str | None, faithful: bool, progress: str | None, campaigns: str | None
-) -> CuratedRefresher:
+def _started(refresher: CuratedRefresher, progress: str | None, campaigns: str | None) -> CuratedRefresher:
     if bool(progress) != bool(campaigns):
         raise ValueError("Give both --progress and --campaigns to start from exports, or neither to start empty")
-    refresher = CuratedRefresher(spark, root, table, faithful)
     if progress:
-        refresher.initialize(*_exports(spark, progress, campaigns))
+        refresher.initialize(*_exports(refresher.curated.spark, progress, campaigns))
     return refresher
 
 
-def load(spark: SparkSession, source: Literal["progress", "campaign"], puts: str, target: str) -> None:
-    """Apply a bulk load to the keyed table in TARGET, keeping refused puts beside it."""
+def load(
+    spark: SparkSession, source: Literal["progress", "campaign"], puts: str, target: str, load_id: str | None = None
+) -> None:
+    """Apply a bulk load to the keyed table in TARGET, keeping refused puts beside it. No load is applied twice."""
     spec = PROGRESS if source == "progress" else CAMPAIGN
-    SourceTable(spark, target, spec).load(read_table_or_folder(spark, puts, puts_schema(spec)))
+    SourceTable(spark, target, spec).load(read_table_or_folder(spark, puts, puts_schema(spec)), load_id)
 
 
 def capture(
     spark: SparkSession, feed: str, raw_zone: str, on_error: Literal["quarantine", "stop-batch", "fail"] = "quarantine"
 ) -> None:
-    """Land change batches in the raw zone. A bad record is set aside, stops its batch, or fails the run."""
-    batches = read_table_or_folder(spark, feed, BATCH_SCHEMA)
-    if on_error == "quarantine":
-        capturing.capture_batches(batches, raw_zone)
-    elif on_error == "stop-batch":
-        capturing.capture_batches_strictly(batches, raw_zone, f"{raw_zone}/report").groupBy("status").count().show()
-    else:
-        capturing.RawZone(spark, raw_zone).land(fail_on_faults(capturing.decode_batches(batches)))
+    """Land the new files of change batches in the raw zone. A bad record is set aside, stops its batch, or fails."""
+    with FileBookmark(spark, f"{raw_zone}/files_read").unread(feed, BATCH_SCHEMA) as batches:
+        if batches is None:
+            return
+        if on_error == "quarantine":
+            capturing.capture_batches(batches, raw_zone)
+        elif on_error == "stop-batch":
+            capturing.capture_batches_strictly(batches, raw_zone, f"{raw_zone}/report").groupBy("status").count().show()
+        else:
+            capturing.RawZone(spark, raw_zone).land(fail_on_faults(capturing.decode_batches(batches)))
+
+
+def mirror(spark: SparkSession, feed: str, root: str, batches: bool = False) -> None:
+    """Apply a feed's new files of records, or of --batches, with or without seq, to copies of both source tables."""
+    with FileBookmark(spark, f"{root}/files_read").unread(feed, BATCH_SCHEMA if batches else RECORD_SCHEMA) as fresh:
+        if fresh is not None:
+            copies = Mirror(spark, root)
+            copies.apply(fresh)
+            copies.tidy()
 
 
 def crawl(spark: SparkSession, objects: str, output: str, database: str, object_format: ObjectFormat = "files") -> None:
@@ -115,10 +130,24 @@ def intake(
 
 
 def transform(
-    spark: SparkSession, job_name: str, progress_table: str, campaign_table: str, output: str, table: str | None = None
+    spark: SparkSession,
+    job_name: str,
+    progress_table: str,
+    campaign_table: str,
+    output: str,
+    table: str | None = None,
+    grain: Grain | None = None,
+) -> None:
+    """Build the curated table in OUTPUT from two catalog tables, partitioned by created_at, day or month."""
+    curate.run_transform(spark, job_name, progress_table, campaign_table, output, table, grain)
+
+
+def append_objects(
+    spark: SparkSession, objects: str, root: str, table: str, add: str = "", object_format: ObjectFormat = "files"
 ) -> None:
-    """Build the curated table in OUTPUT from two catalog tables."""
-    curate.run_transform(spark, job_name, progress_table, campaign_table, output, table)
+    """Append the task rows of new raw objects to TABLE. ADD lists more columns as column:path:type, by commas."""
+    added = [evolve.Attribute(*attribute.split(":")) for attribute in add.split(",") if attribute]
+    evolve.GrowingTable(spark, root).append(_objects(spark, objects, object_format), table, added)
 
 
 def objects_to_table(
@@ -129,8 +158,10 @@ def objects_to_table(
 
 
 def feed_to_table(spark: SparkSession, feed: str, root: str, table: str) -> None:
-    """Go from change batches through the raw zone to the registered curated TABLE."""
-    workflows.feed_to_curated(read_table_or_folder(spark, feed, BATCH_SCHEMA), root, table)
+    """Go from the new files of change batches through the raw zone to a rebuilt and registered curated TABLE."""
+    with FileBookmark(spark, f"{root}/raw/files_read").unread(feed, BATCH_SCHEMA) as batches:
+        if batches is not None:
+            workflows.feed_to_curated(batches, root, table)
 
 
 def puts_to_table(spark: SparkSession, progress_puts: str, campaign_puts: str, root: str, table: str) -> None:
@@ -148,30 +179,60 @@ def refresh(
     feed: str,
     root: str,
     table: str | None = None,
+    batches: bool = False,
     until: str | None = None,
-    faithful: bool = False,
+    rules: Rules = "raw",
+    grain: Grain | None = None,
+    measured: bool = False,
     progress: str | None = None,
     campaigns: str | None = None,
 ) -> None:
-    """Apply the change records received since the last refresh. The first run may start from two exports."""
-    refresher = _refresher(spark, root, table, faithful, progress, campaigns)
-    refresher.refresh(read_table_or_folder(spark, feed, RECORD_SCHEMA), _instant(until))
+    """Apply a feed's new files of change records, or of --batches; with UNTIL, what was received before then.
+
+    The first run may start from two exports.
+    """
+    refresher = _started(CuratedRefresher(spark, root, table, rules, grain, measured), progress, campaigns)
+    schema = BATCH_SCHEMA if batches else RECORD_SCHEMA
+    if until:
+        refresher.refresh(read_table_or_folder(spark, feed, schema), _instant(until))
+    else:
+        refresher.refresh_from(feed, schema)
 
 
 def backfill(
     spark: SparkSession, curated: str, progress: str, campaigns: str, start: str, end: str, table: str | None = None
 ) -> None:
     """Rebuild the curated partitions from START up to END from exports of the source tables."""
-    stored = _existing_curated(spark, curated)
-    maintain.backfill_period(stored, *_exports(spark, progress, campaigns), start, end)
-    _publish(stored, table)
+    maintain.backfill_period(_existing_curated(spark, curated), *_exports(spark, progress, campaigns), start, end, table)
 
 
 def purge(spark: SparkSession, curated: str, feed: str, table: str | None = None) -> None:
     """Remove from the curated table the items that the change records show as deleted."""
-    stored = _existing_curated(spark, curated)
-    maintain.purge_items(stored, maintain.deleted_items(read_table_or_folder(spark, feed, RECORD_SCHEMA)))
-    _publish(stored, table)
+    deleted = maintain.deleted_items(read_table_or_folder(spark, feed, RECORD_SCHEMA))
+    maintain.purge_items(_existing_curated(spark, curated), deleted, table)
+
+
+def erase(
+    spark: SparkSession,
+    users: str,
+    requests: str,
+    change_log: str | None = None,
+    raw_zone: str | None = None,
+    curated: str | None = None,
+    table: str | None = None,
+) -> None:
+    """Erase the USERS, a table of user_id, from stored tables. Prints the old folders that must still be deleted."""
+    erasure = Erasure(spark, requests)
+    erasure.request(spark.read.parquet(users))
+    left = erasure.erase(_existing_curated(spark, curated), table) if curated else []
+    for location, schema in ((change_log, RECORD_SCHEMA), (raw_zone, PROGRESS.schema)):
+        if location:
+            stored = StoredTable(spark, location, schema)
+            if not stored.exists or any("/" in folder for folder in stored.head.folders):
+                raise ValueError(f"There is no unpartitioned stored table at {location}")
+            left += erasure.erase(stored)
+    for folder in left:
+        print(folder)
 
 
 def repartition(spark: SparkSession, curated: str, output: str, table: str | None = None) -> None:
@@ -199,7 +260,10 @@ def sql(
 
 def runs(spark: SparkSession, root: str) -> None:
     """Show how the runs that wrote to ROOT ended, the latest first."""
-    curate.run_log(spark, root).read().orderBy("started_at", ascending=False).show(truncate=80)
+    logs = [curate.run_log(spark, folder) for folder in (root, f"{root}/curated")]
+    written = [log.read() for log in logs if log.last()]
+    if written:
+        reduce(DataFrame.union, written).orderBy("started_at", ascending=False).show(truncate=80)
 
 
 def unused(spark: SparkSession, curated: str) -> None:
@@ -225,10 +289,12 @@ def stream_curated(
     progress: str | None = None,
     campaigns: str | None = None,
     interval: str | None = None,
+    batches: bool = False,
+    grain: Grain | None = None,
 ) -> None:
-    """Keep the curated table equal to the source tables, deletes included, as change records arrive."""
-    refresher = _refresher(spark, root, table, True, progress, campaigns)
-    tables.maintain_curated(spark, feed, refresher, checkpoint, interval)
+    """Keep the curated table equal to the source tables, deletes included, as change records or --batches arrive."""
+    refresher = _started(CuratedRefresher(spark, root, table, "faithful", grain), progress, campaigns)
+    tables.maintain_curated(spark, feed, refresher, checkpoint, interval, BATCH_SCHEMA if batches else RECORD_SCHEMA)
 
 
 def stream_task_log(
@@ -278,15 +344,18 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None = No
 COMMANDS: tuple[Callable[..., None], ...] = (
     load,
     capture,
+    mirror,
     crawl,
     intake,
     transform,
+    append_objects,
     objects_to_table,
     feed_to_table,
     puts_to_table,
     refresh,
     backfill,
     purge,
+    erase,
     repartition,
     export,
     sql,
@@ -313,7 +382,8 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     if parameter.annotation is bool:
         parser.add_argument(flag, action="store_true")
         return
-    choices = get_args(parameter.annotation) if get_origin(parameter.annotation) is Literal else None
+    kinds = (parameter.annotation, *get_args(parameter.annotation))
+    choices = next((get_args(kind) for kind in kinds if get_origin(kind) is Literal), None)
     parser.add_argument(flag, choices=choices, required=parameter.default is parameter.empty, default=parameter.default)
 
 

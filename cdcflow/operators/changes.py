@@ -144,30 +144,41 @@ def writes(records: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def first_deliveries(records: DataFrame) -> DataFrame:
-    """Drop redeliveries: of the records with equal source table and ``seq``, keep the first to arrive."""
-    return first_by_key(with_record_pos(records), ["source_table", "seq"], ARRIVAL_ORDER)
+    """Drop redeliveries: of the records with equal source table and ``seq``, keep the first to arrive.
 
-
-def lowest_seq(records: DataFrame) -> int | None:
-    return records.agg(F.min("seq")).collect()[0][0]
+    A record without a ``seq`` can't be told to be one, and always stays.
+    """
+    own_place = F.when(F.col("seq").isNull(), F.struct(*ARRIVAL_ORDER))
+    placed = with_record_pos(records).withColumn("_own_place", own_place)
+    return first_by_key(placed, ["source_table", "seq", "_own_place"], ARRIVAL_ORDER).drop("_own_place")
 
 
 def not_yet_stored(records: DataFrame, stored: DataFrame, identity: Sequence[str], since: int | None) -> DataFrame:
     """Drop the records whose ``identity``, which includes ``seq``, is already stored.
 
-    ``since`` is the :func:`lowest_seq` among them; the scan of the stored rows skips everything older.
+    ``since`` is the lowest ``seq`` among them; the scan of the stored rows skips everything older. Without one,
+    all records stay.
     """
     if since is None:
         return records
     return join_on(records, stored.where(F.col("seq") >= since).select(*identity), identity, "left_anti")
 
 
+def _writes_and_deletes(decoded: DataFrame, spec: TableSpec) -> DataFrame:
+    usable = _with_item_columns(decoded.where(is_write_or_delete([spec])), spec)
+    return usable.withColumn("deleted", F.col("event_name") == DELETE_EVENT)
+
+
 def changes_in(decoded: DataFrame, spec: TableSpec) -> DataFrame:
     """A table's changes among decoded records. A delete is marked ``deleted`` and has only its key."""
-    usable = _with_item_columns(decoded.where(is_write_or_delete([spec])), spec)
-    return first_deliveries(usable.withColumn("deleted", F.col("event_name") == DELETE_EVENT))
+    return first_deliveries(_writes_and_deletes(decoded, spec))
+
+
+def change_deliveries(records: DataFrame, spec: TableSpec) -> DataFrame:
+    """A table's writes and deletes as in :func:`changes`, redeliveries included."""
+    return _writes_and_deletes(_decode_table(records, spec, (*WRITE_EVENTS, DELETE_EVENT)), spec)
 
 
 def changes(records: DataFrame, spec: TableSpec) -> DataFrame:
     """A table's changes, with the item's values as columns. A delete is marked ``deleted``."""
-    return changes_in(_decode_table(records, spec, (*WRITE_EVENTS, DELETE_EVENT)), spec)
+    return first_deliveries(change_deliveries(records, spec))

@@ -1,7 +1,7 @@
 """Patterns in users' activity over time: sessions, silences and how long verdicts take.
 
-Each function needs the whole history of the keys it is given, and nothing of any other key. That lets
-:mod:`cdcflow.streaming.activity` apply it to just the keys that a micro-batch touches.
+Each comes in two steps. The first is an aggregation into groups of bounded size that any late record can still
+join, so it works on a stream, with Spark's keyed state. The second links each key's few groups.
 """
 
 from __future__ import annotations
@@ -12,25 +12,25 @@ from pyspark.sql import functions as F
 from cdcflow.campaigns import FAILED, ITEM_KEY, PENDING, TASK_STATE, VALIDATED
 from cdcflow.functions.times import DAY, more_than_apart, period_number, seconds_between
 from cdcflow.operators.joins import join_on
-from cdcflow.operators.keyed import first_by_key
 from cdcflow.operators.lists import last_of_each
-from cdcflow.operators.ordered import scan_in_order
 from cdcflow.operators.reshape import list_rows
 
 SESSION_GAP = 30 * 60
 WEEK = 7 * DAY
 TASK_KEY = [*ITEM_KEY, "task_id"]
+# An item's changes are grouped by this many numbers of ``seq``, which bounds a group however hot the item is.
+STRETCH = 1 << 16
 
 
-def sessions(written: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
-    """Each user's writes grouped into sessions, where more than ``gap`` seconds of silence starts a new one.
-
-    Writes within one slot of ``gap`` seconds always share a session, so they are reduced first. A user's
-    window then has one row per slot at most, however many writes they make.
-    """
-    slots = written.groupBy("user_id", period_number("changed_at", gap).alias("slot"), "campaign_id").agg(
-        F.min("changed_at").alias("first"), F.max("changed_at").alias("last"), F.count("*").alias("writes")
+def session_slots(written: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """The writes per user, campaign and slot of ``gap`` seconds. Those within one slot always share a session."""
+    return written.groupBy("user_id", period_number("changed_at", gap).alias("slot"), "campaign_id").agg(
+        F.min("changed_at").alias("first"), F.max("changed_at").alias("last"), F.count("*").alias("facts")
     )
+
+
+def sessions(slots: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """Each user's sessions, where more than ``gap`` seconds of silence starts a new one."""
     spans = slots.groupBy("user_id", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
     in_order = Window.partitionBy("user_id").orderBy("slot")
     continues = ~more_than_apart(F.lag("last").over(in_order), "first", gap)
@@ -41,21 +41,50 @@ def sessions(written: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
         .groupBy("user_id", "session_start")
         .agg(
             F.max("last").alias("session_end"),
-            F.sum("writes").alias("write_count"),
+            F.sum("facts").alias("write_count"),
             F.count_distinct("campaign_id").alias("campaign_count"),
         )
     )
 
 
-def silences(steps: DataFrame, ranges: Column, longer_than: int = WEEK) -> DataFrame:
-    """The changes marked ``in_progress`` that no other followed for ``longer_than`` seconds, or none has yet.
+def _stretch() -> Column:
+    return F.floor(F.col("seq") / STRETCH).alias("stretch")
+
 
-    ``ranges`` cuts ``seq``; see ``range_number``.
+def change_stretches(steps: DataFrame, longer_than: int = WEEK) -> DataFrame:
+    """Per item and stretch of ``seq``: its first and latest times, and the changes that may start a silence.
+
+    Those are the ones marked ``in_progress`` that no other in the stretch followed within ``longer_than`` seconds.
     """
-    linked = scan_in_order(steps, ITEM_KEY, ["seq"], ranges, following={"resumed_at": "changed_at"})
-    is_quiet = F.col("resumed_at").isNull() | more_than_apart("changed_at", "resumed_at", longer_than)
-    quiet = linked.where(F.col("in_progress") & is_quiet)
-    return quiet.select("seq", *ITEM_KEY, F.col("changed_at").alias("stalled_since"), "resumed_at")
+    ordered = F.sort_array(F.collect_list(F.struct("seq", "changed_at", "in_progress")))
+    grouped = steps.groupBy(*ITEM_KEY, _stretch()).agg(ordered.alias("steps"), F.count("*").alias("facts"))
+    own = F.col("steps")
+
+    def link(step: Column, place: Column) -> Column:
+        following = F.get(own, place + 1)["changed_at"]
+        is_quiet = following.isNull() | more_than_apart(step["changed_at"], following, longer_than)
+        silence = F.struct(step["seq"].alias("seq"), step["changed_at"].alias("since"), following.alias("until"))
+        return F.when(step["in_progress"] & is_quiet, silence)
+
+    return grouped.select(
+        *ITEM_KEY,
+        "stretch",
+        "facts",
+        own[0]["changed_at"].alias("first"),
+        F.array_max(own["changed_at"]).alias("latest"),
+        F.array_compact(F.transform(own, link)).alias("silences"),
+    )
+
+
+def stalls(stretches: DataFrame, longer_than: int = WEEK) -> DataFrame:
+    """The silences of over ``longer_than`` seconds. One that still lasts is measured to the feed's latest change."""
+    feed_time = F.timestamp_micros(F.lit(stretches.agg(F.unix_micros(F.max("latest"))).collect()[0][0]).cast("bigint"))
+    following = F.lead("first").over(Window.partitionBy(*ITEM_KEY).orderBy("stretch"))
+    silences = stretches.withColumn("following", following).select(*ITEM_KEY, "following", F.inline("silences"))
+    resumed_at = F.coalesce("until", "following")
+    return silences.where(more_than_apart("since", F.coalesce(resumed_at, feed_time), longer_than)).select(
+        "seq", *ITEM_KEY, F.col("since").alias("stalled_since"), resumed_at.alias("resumed_at")
+    )
 
 
 def task_sightings(written: DataFrame) -> DataFrame:
@@ -65,18 +94,30 @@ def task_sightings(written: DataFrame) -> DataFrame:
     return rows.withColumnRenamed(TASK_STATE, "state").where(F.col("state").isin(PENDING, VALIDATED, FAILED))
 
 
-def review_times(sightings: DataFrame, within: int = WEEK) -> DataFrame:
+def sighting_stretches(sightings: DataFrame) -> DataFrame:
+    """Per task and stretch of ``seq``: the first ``pending`` sighting, and the ``verdicts``."""
+    sighting, is_pending = F.struct("seq", "arrival_no", "state", "changed_at"), F.col("state") == PENDING
+    return sightings.groupBy(*TASK_KEY, _stretch()).agg(
+        F.min(F.when(is_pending, sighting)).alias("pending"),
+        F.collect_list(F.when(~is_pending, sighting)).alias("verdicts"),
+        F.count("*").alias("facts"),
+    )
+
+
+def review_times(stretches: DataFrame, within: int = WEEK) -> DataFrame:
     """Each task's first PENDING sighting, with the first later verdict that came ``within`` that many seconds."""
-    is_pending = F.col("state") == PENDING
-    first = first_by_key(sightings.where(is_pending), TASK_KEY, ["seq", "arrival_no"])
-    pending = first.select(*TASK_KEY, F.col("seq").alias("pending_seq"), F.col("changed_at").alias("pending_at"))
-    is_in_time = (F.col("seq") > F.col("pending_seq")) & ~more_than_apart("pending_at", "changed_at", within)
-    verdict = F.min(F.when(~is_pending & is_in_time, F.struct("seq", "arrival_no", "state", "changed_at")))
+    first = F.col("first")
+    pending = stretches.withColumn("first", F.min("pending").over(Window.partitionBy(*TASK_KEY)))
+
+    def is_in_time(verdict: Column) -> Column:
+        return (verdict["seq"] > first["seq"]) & ~more_than_apart(first["changed_at"], verdict["changed_at"], within)
+
+    verdict = F.min(F.array_min(F.filter("verdicts", is_in_time)))
     return (
-        join_on(sightings, pending, TASK_KEY)
-        .groupBy(*TASK_KEY, "pending_at")
+        pending.where(first.isNotNull())
+        .groupBy(*TASK_KEY, first["changed_at"].alias("pending_at"))
         .agg(
             verdict["state"].alias("verdict"),
-            seconds_between("pending_at", verdict["changed_at"]).alias("review_seconds"),
+            seconds_between(F.min(first["changed_at"]), verdict["changed_at"]).alias("review_seconds"),
         )
     )

@@ -16,7 +16,7 @@ from cdcflow.operators.joins import join_on
 from cdcflow.operators.reshape import conform_items, with_pinned
 from cdcflow.session import cached
 from cdcflow.sources.catalog import publish_folders
-from cdcflow.sources.feed import BATCH_SCHEMA, unpack_batches
+from cdcflow.sources.feed import BATCH_SCHEMA, snapshot_place, unpack_batches
 from cdcflow.sources.tables import KeyedTable
 from cdcflow.specs import TableSpec, schema_of
 
@@ -60,19 +60,19 @@ class RawZone:
 
     An object's key is made of its table's ``object_keys``. The last arrival for a key wins whole,
     whatever its ``seq``, and deletes are not applied. All datasets are filled in one pass over the input
-    and committed together, and landing the same input again changes nothing.
+    and committed together, and landing the same input again changes nothing. Landing adds files and rewrites none.
+
+    The keys of ("a_b", "c") and ("a", "b_c") are the same text. With ``exact_keys`` they are two objects anyway.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, exact_keys: bool = False):
+        keys = ["object_key", "userID"] if exact_keys else ["object_key"]
         self.table = KeyedTable(
-            spark, root, _ZONE_SCHEMA, ["object_key"], ARRIVAL_ORDER, file_format="json", partition_by="dataset"
+            spark, root, _ZONE_SCHEMA, keys, ARRIVAL_ORDER, file_format="json", partition_by="dataset"
         )
 
     def land(self, decoded: DataFrame, batch: str | None = None) -> None:
-        """Land decoded records that have an ``arrival_no`` and a ``record_pos`` within that arrival.
-
-        A stream's ``batch`` is added as an increment; without one the zone is rewritten in compact form.
-        """
+        """Land decoded records that have an ``arrival_no`` and a ``record_pos`` within it, once per ``batch``."""
         is_bad = F.col("fault").isNotNull()
         place = F.concat_ws("/", F.lit(QUARANTINE), "source_table", "arrival_no", "record_pos")
         kept = decoded.where(is_bad | is_write(SOURCE_TABLES)).withColumn(
@@ -88,26 +88,22 @@ class RawZone:
             text=F.col("new_image"),
             **{name: F.col(name) for name in _REJECTED.names if name != "text"},
         )
-        if batch is None:
-            self.table.merge(rows)
-        else:
-            self.table.upsert(self.table.latest(rows), batch)
-            self.table.tidy()
+        self.table.merge(rows, batch)
 
     def replace_with_objects(self, objects: DataFrame) -> None:
         """Make the zone a copy of a raw zone that has one plain JSON object per file.
 
-        Objects outside the tables' folders are ignored, and unreadable ones are quarantined.
+        Objects outside the tables' folders are ignored, and unreadable ones are quarantined. Of several versions
+        of an object, as an intake table has, the last modified counts. Any change captured later beats the copy.
         """
         table_name = raw_table_name("object_key", SOURCE_TABLES)
         items = {spec.name: F.when(table_name == spec.name, parse_plain_item("body", spec)) for spec in SOURCE_TABLES}
         parsed = with_pinned(objects.where(table_name.isNotNull()), **items).withColumns(
-            {"arrival_no": F.unix_micros("modified_at"), "record_pos": F.lit(0)}
+            {"arrival_no": snapshot_place(F.col("modified_at")), "record_pos": F.lit(0)}
         )
         dataset = F.coalesce(*[F.when(F.col(name).isNotNull(), name) for name in items], F.lit(QUARANTINE))
-        self.table.replace(
-            _as_zone_rows(parsed, dataset, F.col("object_key"), fault=F.lit("bad_json"), text=F.col("body"))
-        )
+        rows = _as_zone_rows(parsed, dataset, F.col("object_key"), fault=F.lit("bad_json"), text=F.col("body"))
+        self.table.replace(self.table.latest(rows))
 
     def objects(self, spec: TableSpec) -> DataFrame:
         """A table's current items, with each one's object key and place in the feed."""
@@ -155,9 +151,18 @@ def decode_batches(batches: DataFrame) -> DataFrame:
     )
 
 
-def capture_batches(batches: DataFrame, zone_root: str) -> RawZone:
+def decode_feed(feed: DataFrame) -> DataFrame:
+    """Change batches or change records, with or without ``seq``, decoded. A decoded feed is left as it is."""
+    if "fault" in feed.columns:
+        return feed
+    if "seq" not in feed.columns and "payload" not in feed.columns:
+        feed = feed.withColumn("seq", F.lit(None).cast("bigint"))
+    return decode_batches(feed) if "payload" in feed.columns else decode_records(feed, SOURCE_TABLES)
+
+
+def capture_batches(batches: DataFrame, zone_root: str, exact_keys: bool = False) -> RawZone:
     """Land change batches in the raw zone, setting bad payloads and records aside and going on."""
-    zone = RawZone(batches.sparkSession, zone_root)
+    zone = RawZone(batches.sparkSession, zone_root, exact_keys)
     zone.land(decode_batches(batches))
     return zone
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -26,17 +27,22 @@ from cdcflow.functions.counts import total
 from cdcflow.functions.identity import raw_table_name
 from cdcflow.functions.json_text import is_json_object, record_to_json
 from cdcflow.operators.joins import join_on
+from cdcflow.operators.keyed import top_per_key
 from cdcflow.session import materialize
-from cdcflow.sources.bookmarks import rows_after
-from cdcflow.sources.catalog import publish_folders
+from cdcflow.sources.bookmarks import is_after, rows_after
+from cdcflow.sources.catalog import JSON_TEXT_SUFFIX, publish_folders
 from cdcflow.sources.raw_objects import OBJECT_SCHEMA
 from cdcflow.sources.tables import Commit, SplitTable, StoredTable
 from cdcflow.specs import schema_of
 
+logger = logging.getLogger(__name__)
+
 UNREADABLE = "unreadable"
 
-# A schema has to fit in the catalog. More paths than this mean that data is being used as names.
-MAX_SCHEMA_PATHS = 20_000
+# The catalog and the driver hold a table's schema, so it has the most frequent paths up to these bounds.
+MAX_SCHEMA_PATHS = 2_000
+MAX_SCHEMA_DEPTH = 32
+LOOKBACK = timedelta(days=7)
 
 _SCALARS = {"string": StringType(), "boolean": BooleanType(), "bigint": LongType(), "double": DoubleType()}
 
@@ -69,6 +75,16 @@ def discover_fields(documents: DataFrame) -> DataFrame:
     return join_on(fields, hidden.drop("ancestor"), ["table_name", "field_path"], "left_anti")
 
 
+def schema_paths(schema: DataType, path: str = "") -> list[str]:
+    """The paths that a schema has columns or nested fields for."""
+    if isinstance(schema, ArrayType):
+        inner = {path + json_trees.LIST_STEP: schema.elementType}
+    else:
+        members = schema if isinstance(schema, StructType) else []
+        inner = {f"{path}.{member.name}" if path else member.name: member.dataType for member in members}
+    return [found for name, below in inner.items() for found in (name, *schema_paths(below, name))]
+
+
 def schema_from_fields(fields: Iterable[Row]) -> StructType:
     """One table's discovered fields as a Spark schema.
 
@@ -97,14 +113,21 @@ def schema_from_fields(fields: Iterable[Row]) -> StructType:
 
 
 class Crawler:
-    """Gathers raw objects into one JSON Lines dataset per folder and registers each with the schema it finds."""
+    """Gathers raw objects into one JSON Lines dataset per folder and registers each with the schema it finds.
+
+    A schema can't have every path: not very many or very deep ones, nor two that differ only in case. Nothing is
+    lost by that. Each table has a twin named ``<table>_json`` with every whole ``body`` as text, and the paths that
+    only the twin has are logged and kept in ``left_out``.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.lines = SplitTable(spark, root, schema_of(body="string", table_name="string"), "text", "table_name")
+        described = schema_of(table_name="string", field_path="string", field_type="string", object_count="bigint")
+        self.left_out = StoredTable(spark, f"{root}/left_out", described)
 
     def crawl(self, objects: DataFrame, database: str) -> DataFrame:
-        """Register or update the tables in ``database``, and return their fields."""
+        """Register or update the tables in ``database``, and return all their fields."""
         table_name, readable = raw_table_name("object_key", SOURCE_TABLES), F.col("readable")
         checked = objects.where(table_name.isNotNull()).withColumn("readable", is_json_object(F.col("body")))
         # In valid JSON a raw line break can only be spacing between tokens.
@@ -116,16 +139,25 @@ class Crawler:
         )
 
         fields = materialize(discover_fields(self.lines.read(spec.name for spec in SOURCE_TABLES)))
-        found = fields.limit(MAX_SCHEMA_PATHS + 1).collect()
-        if len(found) > MAX_SCHEMA_PATHS:
-            raise ValueError(f"The raw objects have more than {MAX_SCHEMA_PATHS} paths, too many for a table schema")
+        shallow = fields.where(F.size("steps") <= MAX_SCHEMA_DEPTH)
+        frequency = [F.desc("object_count"), F.size("steps"), "field_path"]
+        found = top_per_key(shallow, ["table_name"], frequency, MAX_SCHEMA_PATHS, "place").collect()
+        is_registered, registered = F.lit(False), 0
         for spec in SOURCE_TABLES:
-            schema = (
-                schema_from_fields(field for field in found if field.table_name == spec.name) or spec.attribute_schema
-            )
-            publish_folders(
-                self.spark, f"{database}.{spec.name}", self.lines.single_location(spec.name), "json", schema
-            )
+            own = [field for field in found if field.table_name == spec.name]
+            schema, folder = schema_from_fields(own) or spec.attribute_schema, self.lines.single_location(spec.name)
+            publish_folders(self.spark, f"{database}.{spec.name}", folder, "json", schema)
+            twin = f"{database}.{spec.name}{JSON_TEXT_SUFFIX}"
+            publish_folders(self.spark, twin, folder, "text", schema_of(body="string"))
+            paths = sorted({field.field_path for field in own} & set(schema_paths(schema)))
+            is_registered |= (F.col("table_name") == spec.name) & F.col("field_path").isin(paths)
+            registered += len(paths)
+        missing = fields.count() - registered
+        if missing:
+            logger.warning("%d paths have no column; read them from the %s tables", missing, JSON_TEXT_SUFFIX)
+            self.left_out.replace(fields.where(~is_registered))
+        elif self.left_out.head.folders:
+            self.left_out.commit(self.left_out.head, [], [])
         return fields.drop("steps")
 
     def unreadable(self) -> DataFrame:
@@ -150,10 +182,12 @@ class Intake:
     """An append-only table of raw objects in which each run adds only what no committed run has read.
 
     Rows and bookmark are committed together, so a run that stops early leaves no trace. An object that
-    is rewritten gets a later modification time and is taken in again.
+    is rewritten gets a later modification time and is taken in again. One that lands late, with a time up to
+    ``lookback`` before the bookmark, is found too: that stretch is compared with what the table has.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, lookback: timedelta = LOOKBACK):
+        self.lookback = lookback
         schema = schema_of(OBJECT_SCHEMA, run_no="int", table_name="string", body_bytes="bigint", parsed="boolean")
         self.table = StoredTable(spark, root, schema)
 
@@ -162,9 +196,16 @@ class Intake:
         known = objects.withColumn("table_name", raw_table_name("object_key", SOURCE_TABLES)).where(
             F.col("table_name").isNotNull()
         )
-        fresh, bookmark = rows_after(known, "modified_at", "object_key", base.notes.get("bookmark"), until)
-        if bookmark == base.notes.get("bookmark"):
-            return PendingScan(base, [], bookmark)
+        committed = base.notes.get("bookmark")
+        fresh, bookmark = rows_after(known, "modified_at", "object_key", committed, until)
+        if committed is not None:
+            since = F.col("modified_at") >= F.timestamp_micros(F.lit(committed[0])) - F.lit(self.lookback)
+            identity = ["object_key", "modified_at"]
+            passed = known.where(since & ~is_after("modified_at", "object_key", committed))
+            late = join_on(passed, self.table.read().where(since).select(*identity), identity, "left_anti")
+            if bookmark == committed and late.isEmpty():
+                return PendingScan(base, [], bookmark)
+            fresh = fresh.unionByName(late)
         described = fresh.withColumns(
             {
                 "run_no": F.lit(base.version + 1),

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any, Literal
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcflow.campaigns import CAMPAIGN, CURATED_COLUMNS, CURATED_PARTITION, CURATED_SCHEMA, PROGRESS, TASK_STATE
+from cdcflow.functions.counts import total
+from cdcflow.functions.json_text import parse_plain_item
+from cdcflow.functions.times import day_of, month_of
 from cdcflow.operators.joins import composite_key_join, join_on
 from cdcflow.operators.lists import first_of_each
 from cdcflow.operators.reshape import (
@@ -19,14 +24,21 @@ from cdcflow.operators.reshape import (
     item_rows,
     list_rows,
     prefix_columns,
+    with_pinned,
 )
-from cdcflow.sources.catalog import publish_table
-from cdcflow.sources.files import read_files, write_partitioned
+from cdcflow.sources.catalog import JSON_TEXT_SUFFIX, publish_table
+from cdcflow.sources.files import fit_for_folder, partition_value, read_files, write_partitioned
 from cdcflow.sources.run_log import Run, RunLog
-from cdcflow.sources.tables import StoredTable
+from cdcflow.sources.tables import Commit, StoredTable, load_of
+from cdcflow.specs import TableSpec, schema_of
+
+Grain = Literal["created_at", "day", "month"]
 
 TASK_FIELDS = tuple(field.column for field in PROGRESS.list_field.fields)
 
+_PARTITION_COLUMNS = {"created_at": CURATED_PARTITION, "day": "created_day", "month": "created_month"}
+_FOLDER_FIGURES = schema_of(load="string", value="string", row_count="bigint", reward_sum="bigint")
+
 TYPED_MAPPING = (
     Mapping("user_id", "string", "user_id", "string"),
     Mapping("campaign_id", "string", "campaign_id", "string"),
@@ -124,9 +136,66 @@ def export_with_source_names(rows: DataFrame, path: str) -> DataFrame:
     return read_files(rows.sparkSession, path, "csv", renamed.schema)
 
 
-def curated_table(spark: SparkSession, root: str) -> StoredTable:
-    """The curated table: task rows as CSV, one folder per ``created_at``. An empty one reads back as null."""
-    return StoredTable(spark, root, CURATED_SCHEMA, "csv", CURATED_PARTITION)
+class CuratedTable(StoredTable):
+    """The curated table: task rows as CSV, with a folder per ``created_at`` or per day or month of it.
+
+    The ``grain`` is fixed by the first commit. Lists of partitions are held in memory and in the catalog, so times
+    that go down to the second need ``day`` or ``month``; those add a column, and keep ``created_at`` exactly. As a
+    partition column, an empty ``created_at`` reads back as null, and one too long to name a folder is shortened.
+
+    Every job that changes the table logs its outcome in ``runs``. If the table is ``measured``, which is also
+    remembered, each entry has its rows, partitions and reward sum; that takes one more read of what the run wrote.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, grain: Grain | None = None, measured: bool = False):
+        super().__init__(spark, root, CURATED_SCHEMA, "csv")
+        notes = self.head.notes
+        self.grain = notes.get("grain", "created_at" if self.exists else grain or "created_at")
+        if grain not in (None, self.grain):
+            raise ValueError(f"The table at {root} is partitioned by {self.grain}, not by {grain}")
+        self.partition_by = _PARTITION_COLUMNS[self.grain]
+        self.measured = measured or notes.get("measured", False)
+        self.runs = RunLog(spark, f"{root}/runs", self.figures if self.measured else dict)
+        self.use_added_columns(notes.get("added_columns", {}))
+
+    def use_added_columns(self, added: dict[str, str]) -> None:
+        """Have these columns, by name and type, after the usual ones. Files from before read as null in them."""
+        self.added_columns = added
+        derived = {} if self.grain == "created_at" else {self.partition_by: "string"}
+        self.schema = schema_of(CURATED_SCHEMA, **added, **derived)
+        self.read_options = {"mode": "PERMISSIVE"} if added else {}
+
+    def partition_of(self) -> Column:
+        """The partition that a row with this ``created_at`` belongs to."""
+        if self.grain == "created_at":
+            return fit_for_folder(F.col(CURATED_PARTITION), CURATED_PARTITION)
+        return (day_of if self.grain == "day" else month_of)(CURATED_PARTITION)
+
+    def stage(self, rows: DataFrame) -> list[str]:
+        missing = {name: F.lit(None).cast(kind) for name, kind in self.added_columns.items() if name not in rows.columns}
+        return super().stage(rows.withColumns(missing | {self.partition_by: self.partition_of()}))
+
+    def commit(self, base: Commit, kept: Sequence[str], added: Sequence[str], **notes: Any) -> None:
+        layout = {"grain": self.grain, "measured": self.measured, "added_columns": self.added_columns}
+        super().commit(base, kept, added, **layout | notes)
+
+    def figures(self) -> dict[str, int]:
+        """The table's size, from figures per folder that are computed once."""
+        known, folders = StoredTable(self.spark, self.root.path("figures"), _FOLDER_FIGURES), self.head.folders
+        measured = set(known.head.notes.get("loads", []))
+        for load in self.loads():
+            if load not in measured:
+                rows = self.read_folders([folder for folder in folders if load_of(folder) == load])
+                partitions = rows.groupBy(F.lit(load).alias("load"), F.col(self.partition_by).alias("value"))
+                sizes = partitions.agg(F.count("*").alias("row_count"), total("reward_earned").alias("reward_sum"))
+                measured.add(load)
+                known.append(sizes, loads=sorted(measured.intersection(self.loads())))
+        known.tidy()
+        current = {"load": list(map(load_of, folders)), "value": list(map(partition_value, folders))}
+        current = self.spark.createDataFrame(pa.table(current, pa.schema(dict.fromkeys(current, pa.string()))))
+        sizes = join_on(known.read(), current, current.columns, "left_semi", match_nulls=True)
+        sums = sizes.agg(*[total(name).alias(name) for name in ("row_count", "reward_sum")]).collect()[0]
+        return sums.asDict() | {"partition_count": len(self.partitions())}
 
 
 def run_log(spark: SparkSession, root: str) -> RunLog:
@@ -134,8 +203,8 @@ def run_log(spark: SparkSession, root: str) -> RunLog:
 
 
 def build_curated(
-    run: Run, progress: DataFrame, campaigns: DataFrame, table: StoredTable, table_name: str | None
-) -> StoredTable:
+    run: Run, progress: DataFrame, campaigns: DataFrame, table: CuratedTable, table_name: str | None
+) -> CuratedTable:
     """Rebuild the curated table as steps of ``run``. Readers see the old table until the new one is whole."""
     run.step("transform")
     table.replace(task_rows(conform_items(progress, PROGRESS), conform_items(campaigns, CAMPAIGN)))
@@ -146,13 +215,20 @@ def build_curated(
 
 
 def publish_curated(
-    job_name: str, progress: DataFrame, campaigns: DataFrame, table: StoredTable, table_name: str | None = None
-) -> StoredTable:
+    job_name: str, progress: DataFrame, campaigns: DataFrame, table: CuratedTable, table_name: str | None = None
+) -> CuratedTable:
     """Rebuild a curated table from two DataFrames, and log the run in ``runs`` under the table's folder."""
-    with run_log(table.spark, table.root.location).record(job_name) as run:
+    with table.runs.record(job_name) as run:
         return build_curated(run, progress, campaigns, table, table_name)
 
 
+def read_items(spark: SparkSession, name: str, spec: TableSpec) -> DataFrame:
+    """The items of a catalog table. A crawled one is read from its JSON, since inferred types blur wrong values."""
+    if not spark.catalog.tableExists(name + JSON_TEXT_SUFFIX):
+        return spark.table(name)
+    return with_pinned(spark.table(name + JSON_TEXT_SUFFIX), item=parse_plain_item("body", spec)).select("item.*")
+
+
 def run_transform(
     spark: SparkSession,
     job_name: str,
@@ -160,9 +236,11 @@ def run_transform(
     campaign_table: str,
     output: str,
     table_name: str | None = None,
-) -> StoredTable:
+    grain: Grain | None = None,
+) -> CuratedTable:
     """Build the curated table in ``output`` from two catalog tables, and log the run in ``output/runs``."""
-    with run_log(spark, output).record(job_name) as run:
+    table = CuratedTable(spark, output, grain)
+    with table.runs.record(job_name) as run:
         run.step("read inputs")
-        progress, campaigns = spark.table(progress_table), spark.table(campaign_table)
-        return build_curated(run, progress, campaigns, curated_table(spark, output), table_name)
+        progress, campaigns = read_items(spark, progress_table, PROGRESS), read_items(spark, campaign_table, CAMPAIGN)
+        return build_curated(run, progress, campaigns, table, table_name)

@@ -66,7 +66,7 @@ def daily_route_counts(routed: DataFrame) -> DataFrame:
 def quarantine_table(spark: SparkSession, root: str) -> KeyedTable:
     """Bad records as delivered, each with its fault, so that they can be mended and replayed."""
     schema = schema_of(_STORED_RECORD, record_pos="int", fault="string", attribute_path="string")
-    return KeyedTable(spark, root, schema, ARRIVAL_ORDER, ["received_at"])
+    return KeyedTable(spark, root, schema, [*ARRIVAL_ORDER, "source_table"], ["received_at"])
 
 
 def bad_records(records: DataFrame) -> DataFrame:

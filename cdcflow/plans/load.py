@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,38 +26,67 @@ from cdcflow.specs import TableSpec, schema_of
 EXPORTED, WITHOUT_KEY = "objects", "without_key"
 
 
+@dataclass(frozen=True)
+class Load:
+    """Puts with their ``seq`` among all loads of a table, and what the table must note once it has them."""
+
+    puts: DataFrame
+    notes: dict[str, Any]
+
+
 class SourceTable:
     """A keyed table that is filled by bulk loads of *puts*: whole items, numbered in ``put_no``.
 
-    For each key the highest ``put_no`` wins, also across loads, so loading the same puts again changes
-    nothing. The table is created by its first write.
+    Within a load the highest ``put_no`` wins, and a later load wins over an earlier one however it is numbered.
+    A load is known by its ``load_id``, or else by its content, so loading it again changes nothing. The table is
+    created by its first write.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
         self.spec = spec
-        self.items = KeyedTable(spark, f"{root}/items", puts_schema(spec), spec.keys, ["put_no"])
-        refusal = schema_of(puts_schema(spec), bad_column="string", reason="string")
-        self.refused = KeyedTable(spark, f"{root}/refused", refusal, ["put_no"], ["put_no"])
+        numbered = schema_of(puts_schema(spec), seq="bigint")
+        self.items = KeyedTable(spark, f"{root}/items", numbered, spec.keys, ["seq"])
+        refusal = schema_of(numbered, bad_column="string", reason="string")
+        self.refused = KeyedTable(spark, f"{root}/refused", refusal, ["seq"], ["seq"])
 
     def restore(self, export: DataFrame) -> None:
         """Start over from an export with one row per key. Any put wins over these rows."""
-        self.items.replace(export)
-
-    def load(self, puts: DataFrame) -> None:
+        self.items.replace(export, shifts={})
+
+    def read(self) -> DataFrame:
+        """The items, each with the ``put_no`` that wrote it."""
+        return self.items.read().drop("seq")
+
+    def in_order(self, puts: DataFrame, load_id: str | None = None) -> Load:
+        """Place a load after those before it: ``seq`` is ``put_no``, shifted as far as that takes."""
+        content = F.sum(F.xxhash64(*puts_schema(self.spec).names).cast("decimal(38)"))
+        digest, lowest, highest = puts.agg(content, F.min("put_no"), F.max("put_no")).collect()[0]
+        notes, load_id = self.items.head.notes, load_id or str(digest)
+        shifts, last = notes.get("shifts", {}), notes.get("last_seq")
+        if highest is not None and load_id not in shifts:
+            shifts = shifts | {load_id: 0 if last is None else max(last + 1 - lowest, 0)}
+            last = highest + shifts[load_id]
+        numbered = puts.withColumn("seq", F.col("put_no") + shifts.get(load_id, 0))
+        return Load(numbered, {"shifts": shifts, "last_seq": last})
+
+    def load(self, puts: DataFrame | Load, load_id: str | None = None) -> None:
         """Apply the puts with sound keys, and keep the others, with the reason, in ``refused``."""
-        accepted, refused = reject_bad_items(puts, self.spec.keys)
+        load = puts if isinstance(puts, Load) else self.in_order(puts, load_id)
+        accepted, refused = reject_bad_items(load.puts, self.spec.keys)
         self.refused.merge(refused)
-        self.items.merge(accepted)
+        self.items.merge(accepted, **load.notes)
 
-    def changes_from(self, puts: DataFrame) -> DataFrame:
+    def changes_from(self, puts: DataFrame | Load) -> DataFrame:
         """The change records that loading ``puts`` would cause. Puts that are already applied cause none."""
-        stored, ranges = self.items.read(), range_number(puts, "put_no")
+        puts = (puts if isinstance(puts, Load) else self.in_order(puts)).puts
+        stored, ranges = self.items.read(), range_number(puts.withColumn("put_no", F.col("seq")), "put_no")
         if self.items.exists:
-            applied = stored.select(*self.spec.keys, F.col("put_no").alias("applied_no"))
+            stored = join_on(stored, puts.select(*self.spec.keys).distinct(), self.spec.keys, "left_semi")
+            applied = stored.select(*self.spec.keys, F.col("seq").alias("applied"))
             puts = join_on(puts, applied, self.spec.keys, "left").where(
-                ~F.coalesce(F.col("put_no") <= F.col("applied_no"), F.lit(False))
+                ~F.coalesce(F.col("seq") <= F.col("applied"), F.lit(False))
             )
-        return put_changes(stored, puts, self.spec, ranges)
+        return put_changes(stored, puts.withColumn("put_no", F.col("seq")), self.spec, ranges)
 
 
 def _key_columns(spec: TableSpec) -> list[Column]:
@@ -120,10 +151,10 @@ def feed_table(spark: SparkSession, root: str) -> StoredTable:
     return StoredTable(spark, root, BATCH_SCHEMA)
 
 
-def write_feed(records: DataFrame, root: str, ranges: Column | None = None) -> StoredTable:
-    """Store change records as a feed of batches; see ``pack_batches`` for ``ranges``."""
+def write_feed(records: DataFrame, root: str, ranges: Column | None = None, first_id: int | None = None) -> StoredTable:
+    """Store change records as a feed of batches; see ``pack_batches`` for ``ranges`` and ``first_id``."""
     feed = feed_table(records.sparkSession, root)
-    feed.replace(pack_batches(records, ranges))
+    feed.replace(pack_batches(records, ranges, first_id=first_id))
     return feed
 
 

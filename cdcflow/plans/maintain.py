@@ -1,4 +1,7 @@
-"""Repairs and clean-ups of a stored curated table. Each commits once, when its output is complete."""
+"""Repairs and clean-ups of a stored curated table. Each commits once, when its output is complete.
+
+Backfills and purges are logged in the table's ``runs``, and publish ``table_name`` only if they succeed.
+"""
 
 from __future__ import annotations
 
@@ -10,20 +13,40 @@ from cdcflow.functions.times import month_of
 from cdcflow.operators.changes import changes
 from cdcflow.operators.joins import join_on
 from cdcflow.operators.keyed import latest_by_key
-from cdcflow.plans.curate import task_rows
+from cdcflow.plans.curate import CuratedTable, task_rows
 from cdcflow.session import materialize
+from cdcflow.sources.catalog import publish_table
 from cdcflow.sources.tables import StoredTable
 from cdcflow.specs import schema_of
 
 
-def backfill_period(table: StoredTable, progress: DataFrame, campaigns: DataFrame, start: str, end: str) -> None:
-    """Rebuild the partitions from ``start`` up to but excluding ``end``, compared as text, from an export.
+def _partitions_of(table: CuratedTable, rows: DataFrame) -> list[str | None]:
+    return [value for (value,) in rows.select(table.partition_of()).distinct().collect()]
+
+
+def backfill_period(
+    table: CuratedTable, progress: DataFrame, campaigns: DataFrame, start: str, end: str, table_name: str | None = None
+) -> None:
+    """Rebuild the rows whose ``created_at`` is from ``start`` up to but excluding ``end``, as text, from an export.
 
-    A partition of the period that gets no new rows leaves the table. No other partition is touched.
+    A partition that ends up without rows leaves the table. One without rows of the period is not touched.
     """
     created = F.col(CURATED_PARTITION)
-    in_period = progress.where((created >= start) & (created < end) & (created != ""))
-    table.replace_where(task_rows(in_period, campaigns), lambda value: value is not None and start <= value < end)
+    in_period = F.coalesce((created >= start) & (created < end) & (created != ""), F.lit(False))
+    with table.runs.record("backfill") as run:
+        run.step("transform")
+        rows = task_rows(progress.where(in_period), campaigns)
+        if table.grain == "created_at":
+            table.replace_where(rows, lambda value: value is not None and start <= value < end)
+        else:
+            near = [day for day in table.partitions() if day == "unknown" or start[: len(day)] <= day < end]
+            old = _partitions_of(table, table.read(near).where(in_period))
+            partitions = {*old, *_partitions_of(table, progress.where(in_period))}
+            others = table.read(partitions).where(~in_period)
+            table.replace_partitions(others.unionByName(rows, allowMissingColumns=True), partitions)
+        if table_name:
+            run.step("register output")
+            publish_table(table, table_name)
 
 
 def deleted_items(records: DataFrame) -> DataFrame:
@@ -31,21 +54,24 @@ def deleted_items(records: DataFrame) -> DataFrame:
     return latest_by_key(changes(records, PROGRESS), ITEM_KEY, ["seq"]).where("deleted").select(*ITEM_KEY)
 
 
-def purge_items(table: StoredTable, keys: DataFrame) -> list[str | None]:
-    """Remove all rows of these items, rewriting only the partitions that hold any, and return those."""
-    keys = materialize(keys)
-    holding = join_on(table.read(), keys, ITEM_KEY, "left_semi").select(table.partition_by).distinct()
-    partitions = [row[0] for row in holding.collect()]
-    if partitions:
-        table.replace_partitions(join_on(table.read(partitions), keys, ITEM_KEY, "left_anti"), partitions)
-    return partitions
+def purge_items(table: CuratedTable, keys: DataFrame, table_name: str | None = None) -> list[str | None]:
+    """Remove all rows that match ``keys`` in its columns, rewriting only the partitions that hold any; return those."""
+    with table.runs.record("purge") as run:
+        run.step("remove rows")
+        keys = materialize(keys)
+        partitions = _partitions_of(table, join_on(table.read(), keys, keys.columns, "left_semi"))
+        if partitions:
+            table.replace_partitions(join_on(table.read(partitions), keys, keys.columns, "left_anti"), partitions)
+        if table_name:
+            run.step("register output")
+            publish_table(table, table_name)
+        return partitions
 
 
 def repartition_by_month(table: StoredTable, root: str) -> StoredTable:
     """Copy the table to Parquet with one partition per ``created_month``, ``unknown`` for invalid times."""
-    monthly = StoredTable(
-        table.spark, root, schema_of(table.schema, created_month="string"), "parquet", "created_month"
-    )
+    columns = [column for column in table.schema if column.name != "created_month"]
+    monthly = StoredTable(table.spark, root, schema_of(columns, created_month="string"), "parquet", "created_month")
     monthly.replace(table.read().withColumn("created_month", month_of(CURATED_PARTITION)))
     return monthly
 

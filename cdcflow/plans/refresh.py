@@ -1,4 +1,4 @@
-"""Keeping copies of the source tables, and the curated table made from them, up to date."""
+"""Keeping the curated table up to date at a cost that follows the changes, not the table."""
 
 from __future__ import annotations
 
@@ -8,33 +8,24 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cdcflow.campaigns import CAMPAIGN, CURATED_PARTITION, PROGRESS, SOURCE_TABLES
-from cdcflow.operators.changes import (
-    ARRIVAL_ORDER,
-    changes_in,
-    decode_records,
-    is_write_or_delete,
-    lowest_seq,
-    not_yet_stored,
-    writes_in,
-)
+from cdcflow.campaigns import CURATED_PARTITION
 from cdcflow.operators.joins import join_on
-from cdcflow.plans.curate import curated_table, task_rows
-from cdcflow.plans.feed_log import quarantine_table
-from cdcflow.session import cached
-from cdcflow.sources.bookmarks import rows_after
+from cdcflow.plans.curate import CuratedTable, Grain, task_rows
+from cdcflow.plans.replicas import MONTH, Mirror, Replica, Rules, is_live
+from cdcflow.sources.bookmarks import FileBookmark, rows_after
 from cdcflow.sources.catalog import publish_table
-from cdcflow.sources.tables import KeyedTable
-from cdcflow.specs import TableSpec, schema_of
+from cdcflow.sources.feed import BATCH_SCHEMA, spread_for_parsing
+from cdcflow.sources.files import partition_value
+from cdcflow.sources.run_log import Run
+from cdcflow.sources.tables import StoredTable, load_of
+from cdcflow.specs import schema_of
 
-
-def _is_live() -> Column:
-    return ~F.col("deleted").eqNullSafe(True)
-
-
-def _live_items(current: DataFrame) -> DataFrame:
-    return current.where(_is_live()).drop(*ARRIVAL_ORDER, "deleted")
+_PLACE = ["partition", MONTH]
+_AUDIENCE = schema_of(**dict.fromkeys(["campaign_id", *_PLACE], "string"))
+# No value of this many bytes or fewer is too long for a folder's name.
+_NEVER_SHORTENED = 80
 
 
 def _deadlines(campaigns: DataFrame) -> DataFrame:
@@ -43,123 +34,148 @@ def _deadlines(campaigns: DataFrame) -> DataFrame:
     return campaigns.select("campaign_id", tasks["task_id"].alias("ids"), tasks["task_deadline"].alias("deadlines"))
 
 
-class Replica(KeyedTable):
-    """A copy of a source table that follows its change feed, in one of two ways.
-
-    A *faithful* replica ends up equal to the source: items keep their table key, the highest ``seq``
-    wins and deletes apply. A deleted key stays as a marker, so that a late write can't revive it.
-    Otherwise it is the raw zone's view: one item per object key, the last arrival wins, and deletes
-    are ignored. Either way the order of the portions doesn't matter, nor whether one comes twice.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec, faithful: bool = True):
-        schema = schema_of(spec.schema, seq="bigint", arrival_no="bigint", record_pos="int", deleted="boolean")
-        keys, version = (spec.keys, ["seq"]) if faithful else (spec.object_keys, ARRIVAL_ORDER)
-        super().__init__(spark, root, schema, keys, version)
-        self.spec = spec
-        self.faithful = faithful
-
-    def apply(self, decoded: DataFrame, batch: str | None = None) -> None:
-        """Store the part of a decoded feed that concerns this table."""
-        if not self.faithful:
-            self.upsert(self.latest(writes_in(decoded, self.spec)), batch)
-            return
-        updates = changes_in(decoded, self.spec)
-        if self.increments:
-            updates = not_yet_stored(updates, self.versions(), ["seq"], lowest_seq(decoded))
-        self.upsert(updates, batch)
-
-    def live(self) -> DataFrame:
-        """The current items, each with the ``seq`` of its last write, or null if it was never changed."""
-        return _live_items(self.read())
-
-    def live_in(self, partitions: Column) -> DataFrame:
-        """The current items whose ``created_at`` meets a condition, at about the cost of those alone."""
-        if CURATED_PARTITION in self.keys:
-            return _live_items(self.latest(self.versions().where(partitions)))
-        return _live_items(self.read_where(partitions))
-
-    def _write(self, rows: DataFrame, path: str) -> None:
-        # Sorted files let a refresh skip the items of all partitions that it doesn't rebuild.
-        is_partitioned_later = self.spec is PROGRESS
-        super()._write(rows.sortWithinPartitions(CURATED_PARTITION) if is_partitioned_later else rows, path)
-
-
 class CuratedRefresher:
     """The curated table with replicas of its two inputs, all under one folder.
 
     Applying changes rewrites only the partitions that they affect, and always leaves what a full rebuild
     would. The table's commit comes last and records what it covers, so any run can simply be retried.
+    ``audiences`` lists the partitions in which each campaign ever had users, so a revised campaign needs no scan
+    of the progress. Every run is logged in the table's ``runs``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, table_name: str | None = None, faithful: bool = False):
-        self.progress = Replica(spark, f"{root}/{PROGRESS.name}", PROGRESS, faithful)
-        self.campaigns = Replica(spark, f"{root}/{CAMPAIGN.name}", CAMPAIGN, faithful)
-        self.quarantine = quarantine_table(spark, f"{root}/quarantine")
-        self.curated = curated_table(spark, f"{root}/curated")
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        table_name: str | None = None,
+        rules: Rules = "raw",
+        grain: Grain | None = None,
+        measured: bool = False,
+    ):
+        self.mirror = Mirror(spark, root, rules)
+        self.curated = CuratedTable(spark, f"{root}/curated", grain, measured)
+        self.audiences = StoredTable(spark, f"{root}/audiences", _AUDIENCE)
+        self.files = FileBookmark(spark, f"{root}/files_read")
         self.table_name = table_name
-        self.faithful = faithful
-        if self.curated.head.notes.get("faithful", faithful) != faithful:
-            raise ValueError(f"The table at {root} is kept with faithful={not faithful}, and the two ways don't mix")
+        self.rules = rules
+        kept_by = self.curated.head.notes.get("rules", rules)
+        if kept_by != rules:
+            raise ValueError(f"The table at {root} is kept by {kept_by} rules, and different rules don't mix")
 
     def initialize(self, progress: DataFrame, campaigns: DataFrame) -> None:
         """Build everything from a snapshot of each table, unless an earlier run already has."""
-        if not self.curated.exists:
-            self.progress.replace(progress)
-            self.campaigns.replace(campaigns)
-            self.curated.replace(task_rows(self.progress.live(), self.campaigns.live()), faithful=self.faithful)
-        self._publish()
+        if self.curated.exists:
+            return
+        with self.curated.runs.record("build") as run:
+            run.step("copy tables")
+            self.mirror.progress.replace(progress)
+            self.mirror.campaigns.replace(campaigns)
+            copied = self.mirror.progress.versions()
+            self.audiences.replace(self._audiences_of(copied))
+            run.step("transform")
+            self.curated.replace(task_rows(copied, self.mirror.campaigns.live()), **self._covering())
+            self._publish(run)
 
     def refresh(self, records: DataFrame, until: datetime | None = None) -> None:
-        """Apply the records received since the last committed refresh and before ``until``."""
-        committed = self.curated.head.notes.get("bookmark")
-        fresh, bookmark = rows_after(records, "received_at", "arrival_no", committed, until)
-        if bookmark == committed:
-            self._publish()
+        """Apply the records or batches received since the last committed refresh and before ``until``."""
+        with self.curated.runs.record("refresh") as run:
+            run.step("find changes")
+            committed = self.curated.head.notes.get("bookmark")
+            order = "batch_id" if "payload" in records.columns else "arrival_no"
+            fresh, bookmark = rows_after(records, "received_at", order, committed, until)
+            if bookmark != committed:
+                self._apply(run, fresh, bookmark=bookmark)
+            self._publish(run)
+
+    def refresh_from(self, feed: str, schema: StructType = BATCH_SCHEMA) -> int:
+        """Apply the files of a feed that no committed run has read, however late, and return how many rows they had."""
+        with self.curated.runs.record("refresh") as run:
+            run.step("find changes")
+            with self.files.unread(feed, schema) as fresh:
+                if fresh is not None:
+                    self._apply(run, spread_for_parsing(fresh, schema.names[0]))
+            self._publish(run)
+            return 0 if fresh is None else fresh.count()
+
+    def apply(self, feed: DataFrame, batch: str | None = None) -> None:
+        """Apply change records or batches, setting bad ones aside."""
+        with self.curated.runs.record("refresh") as run:
+            self._apply(run, feed, batch)
+            self._publish(run)
+
+    def _apply(self, run: Run, feed: DataFrame, batch: str | None = None, **notes: Any) -> None:
+        run.step("apply changes")
+        self.mirror.apply(feed, batch)
+        run.step("transform")
+        places = self._affected_places()
+        partitions = {partition for partition, _ in places}
+        progress = self.mirror.progress.live_in({month for _, month in places}, self._is_in(partitions))
+        rows = task_rows(progress, self.mirror.campaigns.live())
+        self.curated.replace_partitions(rows, partitions, **self._covering(), **notes)
+        self.audiences.tidy(DataFrame.distinct)
+        covered = self._covering()
+        self.mirror.tidy()
+        if self._covering() != covered:
+            self.curated.replace_partitions(rows, [], **self._covering())
+
+    def _covering(self) -> dict[str, Any]:
+        return {"rules": self.rules, "covered": self.mirror.progress.loads() + self.mirror.campaigns.loads()}
+
+    def _partition(self) -> Column:
+        return F.nullif(self.curated.partition_of(), F.lit(""))
+
+    def _is_in(self, partitions: set[str | None]) -> Column:
+        """Whether an item belongs to one of these partitions, in a form that reaches the scan where it can."""
+        values = sorted(partitions - {None})
+        if self.curated.grain != "created_at" or any(len(value.encode()) > _NEVER_SHORTENED for value in values):
+            value = self.curated.partition_of()
         else:
-            self.apply(fresh, bookmark=bookmark)
-
-    def apply(self, records: DataFrame, batch: str | None = None, **notes: Any) -> None:
-        """Apply change records, setting bad ones aside. ``notes`` are committed with the curated table."""
-        is_bad = F.col("fault").isNotNull()
-        relevant = decode_records(records, SOURCE_TABLES).where(is_bad | is_write_or_delete(SOURCE_TABLES))
-        with cached(relevant.withColumn("new_image", F.when(is_bad, F.col("new_image")))) as decoded:
-            self.progress.apply(decoded, batch)
-            self.campaigns.apply(decoded, batch)
-            self.quarantine.upsert(decoded.where(is_bad), batch)
-
-        partitions = self._affected_partitions()
-        rows = task_rows(self.progress.live_in(self.curated.is_in_partitions(partitions)), self.campaigns.live())
-        covered = self.progress.increment_folders() + self.campaigns.increment_folders()
-        self.curated.replace_partitions(rows, partitions, covered=covered, faithful=self.faithful, **notes)
-        self._publish()
-        for table in (self.progress, self.campaigns, self.quarantine):
-            table.tidy()
-
-    def _split(self, replica: Replica) -> tuple[DataFrame, DataFrame]:
-        """A replica's stored versions: those that the curated table already reflects, and the others."""
-        pending = set(replica.increment_folders()) - set(self.curated.head.notes.get("covered", []))
-        reflected = [folder for folder in replica.head.folders if folder not in pending]
-        return replica.read_folders(reflected), replica.read_folders(sorted(pending))
+            value = F.col(CURATED_PARTITION)
+        return value.isin([*values, ""]) | value.isNull() if None in partitions else value.isin(values)
+
+    def _audiences_of(self, progress: DataFrame) -> DataFrame:
+        return progress.where(is_live()).select("campaign_id", self._partition().alias("partition"), MONTH).distinct()
+
+    def _split(self, replica: Replica) -> tuple[list[str], list[str]]:
+        """A replica's folders: those that the curated table already reflects, and the others."""
+        covered, folders = set(self.curated.head.notes.get("covered", [])), replica.head.folders
+        return [f for f in folders if load_of(f) in covered], [f for f in folders if load_of(f) not in covered]
 
     def _revised_campaigns(self) -> DataFrame:
         """The ids of the campaigns whose tasks or deadlines may differ from those in the curated table."""
-        old, new = self._split(self.campaigns)
-        before = self.campaigns.latest(join_on(old, new.select("campaign_id").distinct(), ["campaign_id"], "left_semi"))
-        after = _deadlines(self.campaigns.latest(new))
+        campaigns = self.mirror.campaigns
+        old, new = map(campaigns.read_folders, self._split(campaigns))
+        before = campaigns.latest(join_on(old, new.select("campaign_id").distinct(), ["campaign_id"], "left_semi"))
+        after = _deadlines(campaigns.latest(new))
         return join_on(after, _deadlines(before), after.columns, "left_anti", match_nulls=True).select("campaign_id")
 
-    def _affected_partitions(self) -> list[str | None]:
-        """Where a changed item was or now is, and where a revised campaign has users."""
-        old, new = self._split(self.progress)
-        audiences = old.select("campaign_id", CURATED_PARTITION).distinct()
-        touched = [new.where(_is_live()), join_on(audiences, self._revised_campaigns(), ["campaign_id"], "left_semi")]
-        keys = self.progress.keys
-        if CURATED_PARTITION not in keys:
-            touched.append(join_on(old, new.select(*keys).distinct(), keys, "left_semi"))
-        values = reduce(DataFrame.union, [items.select(CURATED_PARTITION) for items in touched])
-        return [row[0] for row in values.distinct().collect()]
-
-    def _publish(self) -> None:
+    def _affected_places(self) -> list[tuple[str | None, str]]:
+        """Each partition where a changed item was or now is, or a revised campaign has users, with its months."""
+        progress, touched = self.mirror.progress, []
+        old, new = self._split(progress)
+        if new:
+            changed = progress.read_folders(new)
+            self.audiences.append(self._audiences_of(changed))
+            touched.append(self.audiences.read_folders(self.audiences.head.added))
+            if self.rules != "raw":
+                months = set(map(partition_value, new))
+                near = [folder for folder in old if self.rules == "faithful" or partition_value(folder) in months]
+                keys = changed.select(*progress.keys).distinct()
+                touched.append(self._audiences_of(join_on(progress.read_folders(near), keys, keys.columns, "left_semi")))
+        if self._split(self.mirror.campaigns)[1]:
+            touched.append(join_on(self.audiences.read(), self._revised_campaigns(), ["campaign_id"], "left_semi"))
+        if not touched:
+            return []
+        places = reduce(DataFrame.union, [rows.select(*_PLACE) for rows in touched])
+        if self.curated.grain != "created_at":
+            # The one partition of all invalid times can draw on any month.
+            places = places.union(
+                join_on(self.audiences.read().where("partition = 'unknown'"), places, ["partition"], "left_semi")
+                .select(*_PLACE)
+            )
+        return list(map(tuple, places.distinct().collect()))
+
+    def _publish(self, run: Run) -> None:
         if self.table_name:
+            run.step("register output")
             publish_table(self.curated, self.table_name)

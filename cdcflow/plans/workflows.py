@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cdcflow.campaigns import CAMPAIGN, PROGRESS
 from cdcflow.operators.ordered import range_number
 from cdcflow.plans.capture import RawZone, capture_batches
-from cdcflow.plans.curate import build_curated, curated_table, run_log
+from cdcflow.plans.curate import CuratedTable, build_curated, run_log
 from cdcflow.plans.load import SourceTable, feed_table
 from cdcflow.sources.feed import pack_batches
 from cdcflow.sources.run_log import Run
@@ -24,7 +24,7 @@ def _curate(spark: SparkSession, run: Run, zone: RawZone, root: str, table_name:
     run.step("register raw tables")
     names = zone.register(table_name.rpartition(".")[0] or spark.catalog.currentDatabase())
     progress, campaigns = spark.table(names[PROGRESS.name]), spark.table(names[CAMPAIGN.name])
-    build_curated(run, progress, campaigns, curated_table(spark, f"{root}/curated"), table_name)
+    build_curated(run, progress, campaigns, CuratedTable(spark, f"{root}/curated"), table_name)
     return spark.table(table_name)
 
 
@@ -53,22 +53,18 @@ def puts_to_curated(progress_puts: DataFrame, campaign_puts: DataFrame, root: st
     the same changes again.
     """
     spark = progress_puts.sparkSession
-    loads = [
-        (SourceTable(spark, f"{root}/source/{spec.name}", spec), puts)
-        for spec, puts in ((PROGRESS, progress_puts), (CAMPAIGN, campaign_puts))
-    ]
+    tables = [SourceTable(spark, f"{root}/source/{spec.name}", spec) for spec in (PROGRESS, CAMPAIGN)]
     with run_log(spark, root).record("puts_to_curated") as run:
         run.step("emit changes")
+        loads = [(table, table.in_order(puts)) for table, puts in zip(tables, (progress_puts, campaign_puts))]
         emitted = []
-        for table, puts in loads:
+        for table, load in loads:
             feed = feed_table(spark, f"{root}/feed/{table.spec.name}")
-            feed.append(
-                pack_batches(table.changes_from(puts), range_number(puts.withColumnRenamed("put_no", "seq"), "seq"))
-            )
+            feed.append(pack_batches(table.changes_from(load), range_number(load.puts, "seq")))
             emitted.append(feed.read_folders(feed.head.added))
         run.step("capture")
-        zone = capture_batches(reduce(DataFrame.unionByName, emitted), f"{root}/raw")
+        zone = capture_batches(reduce(DataFrame.unionByName, emitted), f"{root}/raw", exact_keys=True)
         run.step("load")
-        for table, puts in loads:
-            table.load(puts)
+        for table, load in loads:
+            table.load(load)
         return _curate(spark, run, zone, root, table_name)

@@ -250,15 +250,15 @@ def upserted_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_zone_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inserts, updates and deletes that would make the raw zone equal the source export, by object key."""
-    items = keyed.first_by_key(
-        load(spark, data_dir, "progress_items").where(F.col("created_at").isNotNull()),
-        PROGRESS.object_keys,
-        ["campaign_id"],
-    )
-    differences = keyed.snapshot_changes(load(spark, data_dir, "user_campaign"), items, PROGRESS.object_keys)
-    return differences.select(
-        *PROGRESS.object_keys, "event_name", F.array_join("changed_columns", ",").alias("changed_columns")
+    """The inserts, updates and deletes that would make the raw zone equal the source export.
+
+    A copy is told by its item key and ``created_at``, so an item lost to another's object key is an insert, and a
+    stale copy a delete.
+    """
+    keys = [*ITEM_KEY, CURATED_PARTITION]
+    zone, export = (load(spark, data_dir, name).dropDuplicates(keys) for name in ("user_campaign", "progress_items"))
+    return keyed.snapshot_changes(zone, export, keys).select(
+        *keys, "event_name", F.array_join("changed_columns", ",").alias("changed_columns")
     )
 
 

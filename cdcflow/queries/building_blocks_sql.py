@@ -109,13 +109,12 @@ FROM {loaded("progress_items", "progress_puts", "user_id, campaign_id")}"""
 
 RAW_ZONE_CATCH_UP = f"""
 SELECT * FROM (
-    SELECT user_id, created_at,
+    SELECT user_id, campaign_id, created_at,
            CASE WHEN a.user_id IS NULL THEN 'INSERT' WHEN b.user_id IS NULL THEN 'REMOVE' ELSE 'MODIFY' END
                AS event_name,
            CASE WHEN event_name = 'MODIFY' THEN {changed_columns(f"{ITEM}, progress_details")} END AS changed_columns
-    FROM user_campaign a
-    FULL JOIN {latest("(FROM progress_items WHERE created_at IS NOT NULL)", "user_id, created_at", "campaign_id")} b
-    USING (user_id, created_at))
+    FROM (SELECT DISTINCT * FROM user_campaign) a
+    FULL JOIN (SELECT DISTINCT * FROM progress_items) b USING (user_id, campaign_id, created_at))
 WHERE changed_columns IS DISTINCT FROM ''"""
 
 LAST_RECORD_PER_KEY = f"""{WITH_RECORDS}

@@ -12,7 +12,7 @@ from cdcflow.operators.changes import decode_records
 from cdcflow.operators.reshape import item_rows
 from cdcflow.plans import audits, history
 from cdcflow.plans.curate import task_rows
-from cdcflow.plans.refresh import Replica
+from cdcflow.plans.replicas import Replica
 from cdcflow.session import Workspace
 from cdcflow.sources.datasets import load, load_for_parsing
 from cdcflow.sources.tables import StoredTable

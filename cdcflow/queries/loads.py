@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcflow.campaigns import CAMPAIGN, ITEM_KEY, ITEM_STATE, ITEM_TOTAL, PROGRESS
+from cdcflow.functions.counts import list_total
 from cdcflow.operators.ordered import range_number
 from cdcflow.operators.reshape import item_rows
 from cdcflow.plans import load as loading
+from cdcflow.plans.replicas import Mirror, Replica
 from cdcflow.session import Workspace, materialize
-from cdcflow.sources.datasets import load
+from cdcflow.sources.datasets import load, load_for_parsing
+from cdcflow.sources.feed import LIVE_FROM
 from cdcflow.specs import TableSpec
 
 
@@ -18,7 +21,7 @@ def _loaded(spark: SparkSession, data_dir: str, spec: TableSpec, export: str, pu
     table = loading.SourceTable(spark, Workspace(spark, "load").root, spec)
     table.restore(load(spark, data_dir, export))
     table.load(load(spark, data_dir, puts))
-    return item_rows(table.items.read().select(*spec.columns, "put_no"), spec)
+    return item_rows(table.read().select(*spec.columns, "put_no"), spec)
 
 
 def load_progress_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +72,36 @@ def seed_feed_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("source_table", *ITEM_KEY, "event_name", "null_count", "new_image")
 
 
+def bootstrap_replica_without_seq(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copies of both source tables, seeded through a feed and then kept by a live feed that has no ``seq``.
+
+    The last arrival decides, so any change beats the seed. One row per live item; ``arrival_no`` is null if seeded.
+    """
+    space = Workspace(spark, "bootstrap")
+    mirror = Mirror(spark, space.path("copies"))
+    tables = {PROGRESS: load(spark, data_dir, "progress_items"), CAMPAIGN: load(spark, data_dir, "campaign_info")}
+    mirror.apply(loading.write_feed(loading.seed_records(tables), space.path("seed")).read())
+    records = load_for_parsing(spark, data_dir, "change_records").drop("seq")
+    (middle,) = records.approxQuantile("arrival_no", [0.5], 0.01) or [0]
+    for portion in (F.col("arrival_no") <= middle, F.col("arrival_no") > middle):
+        mirror.apply(records.where(portion))
+
+    def describe(replica: Replica, user_id: Column, reward: str) -> DataFrame:
+        tasks = F.col(replica.spec.list_field.column)
+        return replica.live("arrival_no").select(
+            F.lit(replica.spec.source_name).alias("source_table"),
+            user_id.cast("string").alias("user_id"),
+            "campaign_id",
+            F.when(F.col("arrival_no") >= LIVE_FROM, F.col("arrival_no")).alias("arrival_no"),
+            "updated_at",
+            F.array_size(tasks).alias("task_count"),
+            list_total(tasks[reward]).alias("reward_sum"),
+        )
+
+    progress = describe(mirror.progress, F.col("user_id"), "reward_earned")
+    return progress.union(describe(mirror.campaigns, F.lit(None), "reward_amount"))
+
+
 def diff_progress_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changed between the two progress exports, also stored as a feed of batches.
 

@@ -8,8 +8,10 @@ from cdcflow.queries.common_sql import (
     PROGRESS_IMAGE,
     PROGRESS_KEY,
     TASK,
+    WITH_FEED,
     accepted,
     changed_columns,
+    complete,
     latest,
     unrolled,
 )
@@ -19,6 +21,28 @@ def loaded(export: str, puts: str, keys: str) -> str:
     return latest(f"(FROM {accepted(puts, keys)} UNION ALL BY NAME FROM {export})", keys, "put_no DESC NULLS LAST")
 
 
+def _copy(table: str, source: str, export: str, keys: str, scalars: str, column: str, fields: str, reward: str) -> str:
+    filled = " AND ".join(f"{key} IS NOT NULL" for key in keys.split(", "))
+    arrivals = f"""(
+        SELECT arrival_no, {scalars}, {column} FROM {table}_writes
+        UNION ALL BY NAME FROM {export} WHERE {complete(scalars, column, fields)}
+        UNION ALL BY NAME SELECT arrival_no, {keys} FROM records
+        WHERE event_name = 'REMOVE' AND source_table = '{source}' AND {filled})"""
+    return f"""
+SELECT '{source}' AS source_table, {"user_id" if "user_id" in keys else "NULL"}, campaign_id, arrival_no, updated_at,
+       len({column})::INTEGER AS task_count,
+       coalesce(list_sum(list_transform({column}, lambda e: e.{reward})), 0)::BIGINT AS reward_sum
+FROM {latest(arrivals, keys, "arrival_no DESC NULLS LAST")} WHERE updated_at IS NOT NULL"""
+
+
+_PROGRESS_COPY = _copy(
+    "progress", "user_Campaign", "progress_items", "user_id, campaign_id", ITEM, "progress_details", TASK, "reward_earned"
+)
+_CAMPAIGN_COPY = _copy(
+    "campaign", "campaignInfo", "campaign_info", "campaign_id", CAMPAIGN, "campaign_tasks", OFFER, "reward_amount"
+)
+BOOTSTRAP_REPLICA_WITHOUT_SEQ = f"{WITH_FEED}{_PROGRESS_COPY} UNION ALL {_CAMPAIGN_COPY}"
+
 LOAD_PROGRESS_ITEMS = f"""
 SELECT {ITEM}, put_no, pos, {TASK}
 FROM {unrolled(loaded("progress_items", "progress_puts", "user_id, campaign_id"), "progress_details", outer=True)}"""

@@ -58,7 +58,7 @@ def stream_capture_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_curated_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table kept equal to the source while both progress and campaigns change."""
     space = Workspace(spark, "stream")
-    refresher = CuratedRefresher(spark, space.path("tables"), faithful=True)
+    refresher = CuratedRefresher(spark, space.path("tables"), rules="faithful")
     refresher.initialize(load(spark, data_dir, "progress_items"), load(spark, data_dir, "campaign_info"))
     _replay(space, data_dir, lambda feed, checkpoint: tables.maintain_curated(spark, feed, refresher, checkpoint))
     return refresher.curated.read()

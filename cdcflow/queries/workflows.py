@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdcflow.campaigns import CURATED_PARTITION, CURATED_SCHEMA
+from cdcflow.campaigns import CURATED_PARTITION, CURATED_SCHEMA, PROGRESS
+from cdcflow.functions.counts import total
+from cdcflow.operators.changes import is_delete, with_source_table
 from cdcflow.operators.keyed import multiset_delta
-from cdcflow.plans import curate, maintain, reports, workflows
+from cdcflow.plans import curate, evolve, maintain, reports, workflows
+from cdcflow.plans.erasure import Erasure
 from cdcflow.plans.refresh import CuratedRefresher
-from cdcflow.session import Workspace
+from cdcflow.session import Workspace, materialize
 from cdcflow.sources.catalog import listed_partitions, publish_table, register_folder
 from cdcflow.sources.datasets import SCHEMAS, load, load_for_parsing, table_path
-from cdcflow.sources.feed import records_of
 from cdcflow.sources.files import write_partitioned
 from cdcflow.sources.tables import StoredTable
+from cdcflow.streaming.feed import deliver
 
 
 def raw_task_rows(spark: SparkSession, data_dir: str, progress: str = "user_campaign") -> DataFrame:
@@ -30,9 +34,9 @@ def register_input(space: Workspace, data_dir: str, name: str) -> str:
     return space.table(name)
 
 
-def stored_task_rows(space: Workspace, data_dir: str) -> StoredTable:
+def stored_task_rows(space: Workspace, data_dir: str) -> curate.CuratedTable:
     """The curated table of the raw tables, stored in the workspace."""
-    table = curate.curated_table(space.spark, space.path("curated"))
+    table = curate.CuratedTable(space.spark, space.path("curated"))
     table.replace(raw_task_rows(space.spark, data_dir))
     return table
 
@@ -88,8 +92,8 @@ def puts_to_curated_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_to_faithful_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """From change batches to a curated table that mirrors the source: by item key and ``seq``, with deletes."""
     space = Workspace(spark, "mirror")
-    records = records_of(load_for_parsing(spark, data_dir, "change_batches"))
-    CuratedRefresher(spark, space.root, space.table("task_progress"), faithful=True).apply(records)
+    refresher = CuratedRefresher(spark, space.root, space.table("task_progress"), rules="faithful")
+    refresher.apply(load_for_parsing(spark, data_dir, "change_batches"))
     return spark.table(space.table("task_progress"))
 
 
@@ -110,12 +114,51 @@ def refresh_curated_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_faithful_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the curated table from the source exports, then apply the feed in true order, deletes included."""
     space = Workspace(spark, "refresh")
-    refresher = CuratedRefresher(spark, space.root, space.table("task_progress"), faithful=True)
+    refresher = CuratedRefresher(spark, space.root, space.table("task_progress"), rules="faithful")
     refresher.initialize(load(spark, data_dir, "progress_items"), load(spark, data_dir, "campaign_info"))
     refresher.refresh(load_for_parsing(spark, data_dir, "change_records"))
     return spark.table(space.table("task_progress"))
 
 
+def scheduled_feed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four scheduled runs over a feed folder, and the registered table's partitions after each.
+
+    The first sees the batches up to May without April's, which land late; the second those up to July; the third
+    the rest; and the fourth nothing new. Each reads only the files that no run before it has.
+    """
+    space, batches = Workspace(spark, "schedule"), load_for_parsing(spark, data_dir, "change_batches")
+    april, may, june, august = (F.col("received_at") < datetime(2025, m, 1, tzinfo=timezone.utc) for m in (4, 5, 6, 8))
+    first_seen = F.when(april | (june & ~may), 1).when(august, 2).otherwise(3)
+    name, seen = space.table("task_progress"), []
+    for run_no in range(1, 5):
+        if run_no < 4:
+            deliver(batches.where(first_seen == run_no), space.path("feed"))
+        read = CuratedRefresher(spark, space.path("lake"), name, rules="objects").refresh_from(space.path("feed"))
+        partitions = spark.table(name).groupBy(F.lit(run_no).alias("run_no"), CURATED_PARTITION)
+        sizes = partitions.agg(
+            F.lit(read).cast("bigint").alias("batches_read"),
+            F.count("*").alias("row_count"),
+            F.count_distinct("user_id").alias("user_count"),
+            total("reward_earned").alias("reward_sum"),
+            F.max("task_deadline").alias("last_deadline"),
+        )
+        seen.append(materialize(sizes))
+    return reduce(DataFrame.union, seen)
+
+
+def evolve_curated_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the progress objects up to June, then add three attributes as columns and append the later objects.
+
+    The first run's files stay as they are, and read as null in the new columns.
+    """
+    space, objects = Workspace(spark, "evolve"), load_for_parsing(spark, data_dir, "raw_objects")
+    table, name = evolve.GrowingTable(spark, space.root), space.table("task_progress")
+    table.append(objects, name, until=datetime(2025, 7, 1, tzinfo=timezone.utc))
+    added = [("trial", "trial", "boolean"), ("boost", "boost", "double"), ("device_kind", "device.kind", "string")]
+    table.append(objects, name, [evolve.Attribute(*attribute) for attribute in added])
+    return spark.table(name)
+
+
 def register_curated_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write task rows in two loads, catalog each load's partitions, and describe every listed partition.
 
@@ -175,6 +218,39 @@ def purge_deleted_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def erase_user_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the users who deleted progress before August from a change log, a raw zone and the curated table.
+
+    The rest of the feed is then appended without them. Counts the rows erased, held back and kept, by campaign.
+    """
+    space, records = Workspace(spark, "erase"), load_for_parsing(spark, data_dir, "change_records")
+    is_early = F.col("received_at") < datetime(2025, 8, 1, tzinfo=timezone.utc)
+    stores = {"curated": stored_task_rows(space, data_dir)}
+    for name, rows in (("change_log", records.where(is_early)), ("raw_zone", load(spark, data_dir, "user_campaign"))):
+        stores[name] = StoredTable(spark, space.path(name), rows.schema)
+        stores[name].replace(rows)
+    publish_table(stores["curated"], space.table("task_progress"))
+    erasure = Erasure(spark, space.path("requests"))
+    erasure.request(with_source_table(records.where(is_early)).where(is_delete(PROGRESS)))
+
+    def fates(store: str, rows: DataFrame, fate: str) -> DataFrame:
+        return rows.groupBy(F.lit(store).alias("store"), "campaign_id", F.lit(fate).alias("fate")).count()
+
+    gone = [fates(name, erasure.flag(table.read()).where("is_requested"), "erased") for name, table in stores.items()]
+    gone.append(fates("change_log", erasure.flag(records.where(~is_early)).where("is_requested"), "held_back"))
+    counts = materialize(reduce(DataFrame.union, gone))
+    for name, table in stores.items():
+        erasure.erase(table, space.table("task_progress") if name == "curated" else None)
+    stores["change_log"].append(erasure.admit(records.where(~is_early)))
+    counts = reduce(DataFrame.union, [fates(name, table.read(), "kept") for name, table in stores.items()], counts)
+    return counts.groupBy("store", "campaign_id").agg(
+        *[
+            total(F.when(F.col("fate") == fate, F.col("count"))).alias(f"{fate}_rows")
+            for fate in ("erased", "held_back", "kept")
+        ]
+    )
+
+
 def repartition_curated_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the curated table's many CSV folders into Parquet partitioned by month.
 

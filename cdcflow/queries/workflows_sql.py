@@ -37,10 +37,10 @@ def _number(record: str, name: str) -> str:
     return f"CASE WHEN json_type({record}, '$.{name}') IN ('BIGINT', 'UBIGINT') THEN {value} END"
 
 
-RAW_ZONE_TO_CURATED = f"""
-WITH objects AS (SELECT object_key, {json_object("body")} AS o FROM raw_objects),
+_RAW_ITEMS = f"""
+WITH objects AS (SELECT object_key, modified_at, {json_object("body")} AS o FROM raw_objects),
 progress AS (
-    SELECT {_text("o", "userID")} AS user_id, {_text("o", "campaignID")} AS campaign_id,
+    SELECT o, modified_at, {_text("o", "userID")} AS user_id, {_text("o", "campaignID")} AS campaign_id,
            {_text("o", "userCampaignProgressState")} AS user_campaign_progress_state,
            {_text("o", "createdAt")} AS created_at, {_text("o", "updatedAt")} AS updated_at,
            {_number("o", "totalTaskRewardsEarned")} AS total_task_rewards_earned,
@@ -56,8 +56,37 @@ campaigns AS (
            list_transform(json_extract(o, '$.campaignTasks[*]'), lambda e: struct_pack(
                task_id := {_text("e", "taskID")}, reward_amount := 0, task_deadline := {_text("e", "taskDeadline")}))
                    AS campaign_tasks
-    FROM objects WHERE starts_with(object_key, 'raw_data/campaign_info/'))
-SELECT {STORED} FROM {task_rows("progress", "campaigns")}"""
+    FROM objects WHERE starts_with(object_key, 'raw_data/campaign_info/'))"""
+
+RAW_ZONE_TO_CURATED = f"{_RAW_ITEMS} SELECT {STORED} FROM {task_rows('progress', 'campaigns')}"
+
+EVOLVE_CURATED_SCHEMA = f"""{_RAW_ITEMS}
+SELECT {STORED}, CASE WHEN json_type(later, '$.trial') = 'BOOLEAN' THEN (later ->> '$.trial')::BOOLEAN END AS trial,
+       CASE WHEN json_type(later, '$.boost') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (later ->> '$.boost')::DOUBLE END
+           AS boost,
+       {_text("later", "device.kind")} AS device_kind
+FROM (SELECT *, CASE WHEN epoch(modified_at) >= epoch(TIMESTAMP '2025-07-01') THEN o END AS later
+      FROM {task_rows("progress", "campaigns")})"""
+
+
+def _after_run(run_no: int) -> str:
+    def winners(writes: str, key: str) -> str:
+        return latest(f"(FROM {writes} JOIN seen USING (batch_id) WHERE first_run <= {run_no})", key, "arrival_no DESC")
+
+    return f"""
+SELECT {run_no} AS run_no, nullif(created_at, '') AS created_at,
+       (SELECT count(*) FROM seen WHERE first_run = {run_no}) AS batches_read, count(*) AS row_count,
+       count(DISTINCT user_id) AS user_count, sum(reward_earned)::BIGINT AS reward_sum,
+       max(task_deadline) AS last_deadline
+FROM {task_rows(winners("progress_writes", PROGRESS_KEY), winners("campaign_writes", "campaign_id"))} GROUP BY 2"""
+
+
+SCHEDULED_FEED_RUNS = f"""{WITH_BATCH_FEED},
+seen AS (
+    SELECT batch_id, CASE WHEN at_month < '2025-06' AND at_month <> '2025-04' THEN 1 WHEN at_month < '2025-08' THEN 2
+                     ELSE 3 END AS first_run
+    FROM (SELECT batch_id, strftime(make_timestamp(epoch_us(received_at)), '%Y-%m') AS at_month FROM change_batches))
+{" UNION ALL ".join(map(_after_run, range(1, 5)))}"""
 
 FEED_TO_CURATED_TABLE = f"""{WITH_BATCH_FEED},
 progress AS {latest("progress_writes", PROGRESS_KEY, "arrival_no DESC")},
@@ -118,6 +147,20 @@ SELECT {STORED} FROM {task_rows()}
 ANTI JOIN (SELECT * FROM {latest("progress_changes", "user_id, campaign_id", "seq DESC")} WHERE deleted)
 USING (user_id, campaign_id)"""
 
+ERASE_USER_DATA = f"""{WITH_FEED},
+dated AS (SELECT *, received_at < '2025-08-01' AS is_early FROM records),
+requests AS (
+    SELECT DISTINCT user_id FROM dated WHERE is_early AND event_name = 'REMOVE' AND source_table = 'user_Campaign'
+    AND user_id IS NOT NULL AND campaign_id IS NOT NULL),
+stored AS (
+    SELECT 'change_log' AS store, campaign_id, user_id, {_text("image", "userID.S")} AS image_user, is_early FROM dated
+    UNION ALL SELECT 'raw_zone', campaign_id, user_id, NULL, true FROM user_campaign
+    UNION ALL SELECT 'curated', campaign_id, user_id, NULL, true FROM {task_rows()})
+SELECT store, campaign_id, count(*) FILTER (theirs AND is_early) AS erased_rows,
+       count(*) FILTER (theirs AND NOT is_early) AS held_back_rows, count(*) FILTER (NOT theirs) AS kept_rows
+FROM (SELECT *, coalesce(user_id IN (FROM requests) OR image_user IN (FROM requests), false) AS theirs FROM stored)
+GROUP BY ALL"""
+
 REPARTITION_CURATED_BY_MONTH = f"SELECT *, {month('created_at')} AS created_month FROM ({TASK_PROGRESS_ETL})"
 
 EXPORT_CURATED_FOLDER = f"SELECT {SOURCE_NAMES} FROM ({TASK_PROGRESS_ETL})"

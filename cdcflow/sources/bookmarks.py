@@ -1,11 +1,26 @@
-"""Reading only the rows that arrived since the last committed run."""
+"""Reading only the rows or files that arrived since the last committed run."""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from cdcflow.sources.feed import read_table_or_folder
+from cdcflow.sources.tables import StoredTable
+from cdcflow.specs import schema_of
+
+
+def is_after(arrived_at: str, tie_break: str, bookmark: list) -> Column:
+    time, start = F.col(arrived_at), F.timestamp_micros(F.lit(bookmark[0]))
+    return (time >= start) & ((time > start) | (F.col(tie_break) > bookmark[1]))
 
 
 def rows_after(
@@ -15,17 +30,45 @@ def rows_after(
 
     A bookmark is the time and ``tie_break`` of the last row read, fit to be stored as JSON. Store it in
     the same commit as the run's output: a run that stops earlier then reads the same rows again. The
-    bounds reach the scan, so old files are skipped. If rows can still turn up with a past time, keep
-    ``until`` that far behind the clock.
+    bounds reach the scan, so old files are skipped. If rows can still turn up with a past time, use a
+    :class:`FileBookmark` instead.
     """
     time, tie = F.col(arrived_at), F.col(tie_break)
     if until is not None:
         df = df.where(time < F.lit(until))
     if bookmark is not None:
-        start = F.timestamp_micros(F.lit(bookmark[0]))
-        df = df.where((time >= start) & ((time > start) | (tie > bookmark[1])))
+        df = df.where(is_after(arrived_at, tie_break, bookmark))
     last = df.agg(F.max(F.struct(F.unix_micros(time), tie))).collect()[0][0]
     if last is None:
         return df.limit(0), bookmark
     end = F.timestamp_micros(F.lit(last[0]))
     return df.where((time <= end) & ((time < end) | (tie <= last[1]))), list(last)
+
+
+class FileBookmark:
+    """The Parquet files of a feed that committed runs have read, so that a late file is found whatever its times.
+
+    Files must not be rewritten. Their names are no more than Spark lists for any scan of the feed.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.table = StoredTable(spark, root, schema_of(file="string"))
+
+    @contextmanager
+    def unread(self, feed: str, schema: StructType) -> Iterator[DataFrame | None]:
+        """The rows of the new files, or None if there are none. They count as read once the block ends well.
+
+        A run that stops after its output is written gets the same rows again, so it must be safe to repeat.
+        """
+        listed = set(read_table_or_folder(self.spark, feed, schema).inputFiles())
+        files = sorted(listed.difference(self.table.read().toArrow()["file"].to_pylist()))
+        yield self.spark.read.schema(schema).parquet(*map(_literal_path, files)) if files else None
+        if files:
+            self.table.append(self.spark.createDataFrame(pa.table({"file": files})).coalesce(1))
+            self.table.tidy()
+
+
+def _literal_path(uri: str) -> str:
+    """A listed file as a path that is read as it stands, not as a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))

@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+from collections.abc import Iterable
+from itertools import islice
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from cdcflow.functions.names import quoted, sql_text
 from cdcflow.sources.files import NULL_PARTITION, READ_OPTIONS, partition_value
-from cdcflow.sources.tables import StoredTable
+from cdcflow.sources.tables import StoredTable, load_of
+from cdcflow.specs import schema_of
+
+# Added to a crawled table's name, this names the table with each of its objects as JSON text.
+JSON_TEXT_SUFFIX = "_json"
 
 _SLOTS = ("__blue", "__green")
+_STATE_PROPERTY = "cdcflow.state"
+_PARTITIONS_PER_STATEMENT = 500
 
 
 def _identifier(name: str) -> str:
@@ -19,13 +27,19 @@ def _identifier(name: str) -> str:
 
 
 def _create_table(
-    spark: SparkSession, name: str, path: str, file_format: str, schema: StructType, partition_by: str | None
+    spark: SparkSession,
+    name: str,
+    path: str,
+    file_format: str,
+    schema: StructType,
+    *partition_by: str,
+    **read_options: str,
 ) -> None:
-    options = ", ".join(f"{key} {sql_text(value)}" for key, value in READ_OPTIONS[file_format].items())
+    options = ", ".join(f"{key} {sql_text(value)}" for key, value in (READ_OPTIONS[file_format] | read_options).items())
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {_identifier(name)} ({schema.toDDL()}) USING {file_format}"
         + (f" OPTIONS ({options})" if options else "")
-        + (f" PARTITIONED BY ({quoted(partition_by)})" if partition_by else "")
+        + (f" PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else "")
         + f" LOCATION {sql_text(path)}"
     )
 
@@ -37,7 +51,7 @@ def register_folder(
 
     Call it again after each load; without new files that changes nothing.
     """
-    _create_table(spark, name, path, file_format, schema, partition_by)
+    _create_table(spark, name, path, file_format, schema, *filter(None, [partition_by]))
     if partition_by:
         spark.catalog.recoverPartitions(_identifier(name))
     else:
@@ -55,50 +69,88 @@ def backing_table(spark: SparkSession, name: str) -> str | None:
     raise ValueError(f"{name} exists and was not published by this library")
 
 
-def publish_folders(
-    spark: SparkSession,
-    name: str,
-    path: str,
-    file_format: str,
-    schema: StructType,
-    partition_by: str | None = None,
-    partitions: Mapping[str | None, str] | None = None,
-) -> None:
-    """Point ``name`` at a complete set of files in one step.
+def _idle_table(name: str, live: str | None) -> str:
+    return next(name + slot for slot in _SLOTS if name + slot != live)
+
+
+def _drop(spark: SparkSession, name: str) -> None:
+    if spark.catalog.tableExists(_identifier(name)):
+        if spark.catalog.getTable(_identifier(name)).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and was not published by this library")
+        spark.sql(f"DROP TABLE {_identifier(name)}")
+
+
+def _switch(spark: SparkSession, name: str, live: str | None, schema: StructType) -> None:
+    selection = f"SELECT {', '.join(map(quoted, schema.names))} FROM {_identifier(_idle_table(name, live))}"
+    spark.sql(f"{'ALTER' if live else 'CREATE'} VIEW {_identifier(name)} AS {selection}")
 
-    ``name`` is a view over one of two tables. The idle one is rebuilt with the new schema and
-    ``partitions`` (value to folder), and only then does the view switch, so a reader gets all of the
-    old state or all of the new. Filters on the partition column prune through the view.
+
+def publish_folders(spark: SparkSession, name: str, path: str, file_format: str, schema: StructType) -> None:
+    """Point ``name`` at a complete folder of files in one step.
+
+    ``name`` is a view over one of two tables. The idle one is brought up to date, and only then does the view
+    switch, so a reader gets all of the old state or all of the new.
     """
     live = backing_table(spark, name)
-    idle = next(name + slot for slot in _SLOTS if name + slot != live)
-    if spark.catalog.tableExists(_identifier(idle)):
-        if spark.catalog.getTable(_identifier(idle)).tableType != "EXTERNAL":
-            raise ValueError(f"{idle} exists and was not published by this library")
-        spark.sql(f"DROP TABLE {_identifier(idle)}")
-    _create_table(spark, idle, path, file_format, schema, partition_by)
-    if partitions:
-        clauses = [
-            f"PARTITION ({quoted(partition_by)} = {sql_text(value or NULL_PARTITION)}) LOCATION {sql_text(folder)}"
-            for value, folder in partitions.items()
-        ]
-        spark.sql(f"ALTER TABLE {_identifier(idle)} ADD {' '.join(clauses)}")
-    columns = ", ".join(map(quoted, schema.fieldNames()))
-    spark.sql(f"{'ALTER' if live else 'CREATE'} VIEW {_identifier(name)} AS SELECT {columns} FROM {_identifier(idle)}")
+    _drop(spark, _idle_table(name, live))
+    _create_table(spark, _idle_table(name, live), path, file_format, schema)
+    _switch(spark, name, live, schema)
+
+
+def _state_of(spark: SparkSession, name: str | None) -> dict:
+    """The layout and version that a backing table was last given in full; empty if that isn't known."""
+    if name is None or not spark.catalog.tableExists(_identifier(name)):
+        return {}
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {_identifier(name)}").collect())
+    return json.loads(properties.get(_STATE_PROPERTY, "{}"))
+
+
+def _set_state(spark: SparkSession, name: str, **state: object) -> None:
+    spark.sql(f"ALTER TABLE {_identifier(name)} SET TBLPROPERTIES ('{_STATE_PROPERTY}' = {sql_text(json.dumps(state))})")
+
+
+def _alter_partitions(spark: SparkSession, name: str, action: str, separator: str, clauses: Iterable[str]) -> None:
+    clauses = iter(clauses)
+    while part := list(islice(clauses, _PARTITIONS_PER_STATEMENT)):
+        spark.sql(f"ALTER TABLE {_identifier(name)} {action} {separator.join(part)}")
 
 
 def publish_table(table: StoredTable, name: str) -> None:
-    """Point ``name`` at the latest commit of a table that has one folder, or one per partition."""
+    """Point ``name`` at a table's latest commit, in one step as :func:`publish_folders` does.
+
+    Filters on the partition column prune through the view. The catalog is sent only the partitions that changed
+    since the idle table was last live, and nothing at all if the name is up to date. Where appends have left a
+    partition several folders, each is a sub-partition that the view hides.
+    """
+    spark, head = table.spark, table.head
     if not table.partition_by:
-        publish_folders(table.spark, name, table.single_location(), table.file_format, table.schema)
+        publish_folders(spark, name, table.single_location(), table.file_format, table.schema)
         return
-    folders = table.head.folders
-    partitions = {partition_value(folder): table.location(folder) for folder in folders}
-    if len(partitions) < len(folders):
-        raise ValueError(f"The table at {table.root.location} has increments; rewrite it before publishing")
-    publish_folders(
-        table.spark, name, table.location(), table.file_format, table.schema, table.partition_by, partitions
-    )
+    by_load = len(table.partitions()) < len(head.folders)
+    layout = [table.location(), table.schema.simpleString(), by_load]
+    live = backing_table(spark, name)
+    if _state_of(spark, live) == {"layout": layout, "version": head.version}:
+        return
+
+    def partition(folder: str) -> str:
+        load = f"load = {sql_text(load_of(folder).removeprefix('load='))}, " if by_load else ""
+        return f"PARTITION ({load}{quoted(table.partition_by)} = {sql_text(partition_value(folder) or NULL_PARTITION)})"
+
+    idle, listed = _idle_table(name, live), set()
+    state = _state_of(spark, idle)
+    if state.get("layout") == layout and 0 < state["version"] <= head.version:
+        listed = set(table.commit_at(state["version"]).folders)
+        _set_state(spark, idle)
+    else:
+        _drop(spark, idle)
+        schema = schema_of(table.schema, load="string") if by_load else table.schema
+        columns = ["load", table.partition_by] if by_load else [table.partition_by]
+        _create_table(spark, idle, table.location(), table.file_format, schema, *columns, **table.read_options)
+    _alter_partitions(spark, idle, "DROP", ", ", map(partition, sorted(listed.difference(head.folders))))
+    added = [folder for folder in head.folders if folder not in listed]
+    _alter_partitions(spark, idle, "ADD", " ", (f"{partition(f)} LOCATION {sql_text(table.location(f))}" for f in added))
+    _set_state(spark, idle, layout=layout, version=head.version)
+    _switch(spark, name, live, table.schema)
 
 
 def listed_partitions(spark: SparkSession, table_name: str) -> list[str | None]:

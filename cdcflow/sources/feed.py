@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -40,6 +41,17 @@ _ENVELOPE = schema_of(
 
 RECORDS_PER_BATCH = 100
 
+# Snapshots take their places in the order of arrival by their times, from the lowest number up. That leaves each
+# tenth of a second 2^28 places, and puts them all before any live batch.
+_FIRST_PLACE, _PLACE_BITS = -(2**63), 28
+LIVE_FROM = -(2**53)
+
+
+def snapshot_place(taken_at: Column) -> Column:
+    """The place in the order of arrival of what was copied, not delivered by the live feed, at that time."""
+    micros = F.greatest(F.unix_micros(taken_at), F.lit(0))
+    return F.lit(_FIRST_PLACE) + F.shiftleft(F.floor(micros / 100_000), _PLACE_BITS) + micros % 100_000
+
 
 def read_table_or_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Parquet files under ``path``; if a :class:`StoredTable` lives there, only its committed ones."""
@@ -96,16 +108,6 @@ def unpack_batches(batches: DataFrame) -> DataFrame:
     )
 
 
-def records_of(batches: DataFrame) -> DataFrame:
-    """Batches as a feed of single records, which share their batch's id as ``arrival_no``.
-
-    A batch doesn't say when its changes happened, so ``changed_at`` is null.
-    """
-    records = unpack_batches(batches).where(F.col("record_pos").isNotNull())
-    filled = records.withColumns({"arrival_no": F.col("batch_id"), "changed_at": F.lit(None).cast("timestamp")})
-    return filled.select(*RECORD_SCHEMA.names, "record_pos")
-
-
 def _envelope_text() -> Column:
     compact = {"ignoreNullFields": "true"}
     keys = [
@@ -124,18 +126,23 @@ def _envelope_text() -> Column:
     )
 
 
-def pack_batches(changes: DataFrame, ranges: Column | None = None, batch_size: int = RECORDS_PER_BATCH) -> DataFrame:
+def pack_batches(
+    changes: DataFrame, ranges: Column | None = None, batch_size: int = RECORDS_PER_BATCH, first_id: int | None = None
+) -> DataFrame:
     """Change records as batches of at most ``batch_size``: the inverse of :func:`unpack_batches`.
 
     ``changes`` has ``source_table``, ``event_name``, ``seq``, the key columns and ``new_image``. With
     ``ranges`` of one table's ``seq`` (see ``range_number``) the batches keep that order, and each takes its
     first ``seq`` as its id. Without, as for a snapshot with a null ``seq``, records are dealt out by key.
+
+    A snapshot's batches come after those of earlier snapshots and before the live feed's, so any change beats
+    them. To place one later, as when it stands in for a lost stretch of the feed, give its ``first_id``.
     """
     identity = ["source_table", *PROGRESS.keys]
+    lanes = 4 * int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    start = snapshot_place(F.lit(datetime.now(timezone.utc))) if first_id is None else F.lit(first_id)
     if ranges is None:
-        ranges = F.pmod(
-            F.xxhash64(*identity), F.lit(4 * int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        )
+        ranges = F.pmod(F.xxhash64(*identity), F.lit(lanes))
     texts = changes.select(ranges.cast("bigint").alias("_range"), "seq", *identity, _envelope_text().alias("text"))
     numbered = texts.withColumn("_row", F.row_number().over(Window.partitionBy("_range").orderBy("seq", *identity)) - 1)
     in_order = F.array_sort(F.collect_list(F.struct("_row", "text")))["text"]
@@ -143,7 +150,7 @@ def pack_batches(changes: DataFrame, ranges: Column | None = None, batch_size: i
         F.min("seq").alias("first_seq"), in_order.alias("texts")
     )
     return batches.select(
-        F.coalesce("first_seq", F.shiftleft("_range", 32) + F.col("_batch")).alias("batch_id"),
+        F.coalesce("first_seq", start + F.col("_batch") * lanes + F.col("_range")).alias("batch_id"),
         F.current_timestamp().alias("received_at"),
         F.concat(F.lit('{"Records":['), F.array_join("texts", ","), F.lit("]}")).alias("payload"),
     )

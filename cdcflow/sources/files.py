@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cdcflow.functions.names import quoted
@@ -13,6 +14,10 @@ from cdcflow.session import session_settings
 # Spark's name for the one partition that null and empty values share.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# File systems allow names of 255 bytes, and Spark writes these characters as three each.
+_NAME_BYTES = 255
+_ESCAPED_IN_NAMES = r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]"""
+
 # CSV follows RFC 4180.
 _CSV = {"header": "true", "escape": '"', "lineSep": "\n"}
 READ_OPTIONS = {
@@ -57,26 +62,38 @@ def write_files(
     (writer.partitionBy(partition_by) if partition_by else writer).save(path)
 
 
-def write_partitioned(df: DataFrame, path: str, file_format: str, partition_by: str, append: bool = False) -> None:
+def write_partitioned(
+    df: DataFrame, path: str, file_format: str, partition_by: str, append: bool = False, sort_by: str | None = None
+) -> None:
     """Write one folder per value of ``partition_by``, with few files in each.
 
     Rebalancing gathers a small partition in one task and spreads a large one over many.
     """
+    rebalanced = df.hint("rebalance", partition_by)
     with session_settings(df.sparkSession, _KEEP_CORES_BUSY):
-        write_files(df.hint("rebalance", partition_by), path, file_format, partition_by, append)
+        ordered = rebalanced.sortWithinPartitions(partition_by, sort_by) if sort_by else rebalanced
+        write_files(ordered, path, file_format, partition_by, append)
 
 
 def read_files(
     spark: SparkSession, paths: str | list[str], file_format: str, schema: StructType, **options: str
 ) -> DataFrame:
     """Read with declared types, in the schema's column order wherever the partition column stands."""
-    reader = spark.read.format(file_format).schema(schema).options(**READ_OPTIONS[file_format], **options)
+    reader = spark.read.format(file_format).schema(schema).options(**READ_OPTIONS[file_format] | options)
     # Spark would list partition folders with one task each; one task per core does the same sooner.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
     with session_settings(spark, listing):
         return reader.load(paths).selectExpr(*map(quoted, schema.names))
 
 
+def fit_for_folder(value: Column, column: str) -> Column:
+    """``value``, or if a partition folder of ``column`` can't have that long a name, its start and its digest."""
+    room = _NAME_BYTES - len(column) - 1
+    size = F.octet_length(value)
+    is_too_long = (size * 3 > room) & (size + 2 * F.regexp_count(value, F.lit(_ESCAPED_IN_NAMES)) > room)
+    return F.when(is_too_long, F.concat(F.left(value, F.lit(32)), F.lit("~"), F.sha2(value, 256))).otherwise(value)
+
+
 def partition_value(folder: str) -> str | None:
     """The value that a partition folder such as ``day=2025-03-09T17%3A05`` stands for."""
     value = unquote(folder.rsplit("/", 1)[-1].split("=", 1)[1])

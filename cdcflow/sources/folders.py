@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder that need not exist yet. It can gain entries, but nothing here replaces or deletes one."""
+    """A folder that need not exist yet. It can gain entries, but nothing here replaces one."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._jvm = spark.sparkContext._jvm
@@ -33,6 +33,10 @@ class Folder:
         found = [status.getPath().getName() for status in self._files.listStatus(self._entry(name))]
         return sorted(entry for entry in found if not entry.startswith(("_", ".")))
 
+    def size(self, name: str) -> int:
+        """The bytes under an entry."""
+        return self._files.getContentSummary(self._entry(name)).getLength()
+
     def make(self) -> str:
         """Create the folder if it is missing, and return its location."""
         self._files.mkdirs(self._path_class(self.location))
@@ -55,6 +59,10 @@ class Folder:
             stream.close()
         self.reveal(draft, name)
 
+    def remove(self, name: str) -> None:
+        """Delete an entry. Only for one that the caller has made itself, in this run."""
+        self._files.delete(self._entry(name), True)
+
     def reveal(self, draft: str, name: str) -> None:
         """Give a finished file or subfolder its final name in one step. Fails if the name is taken."""
         target = self._entry(name)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
@@ -15,7 +15,10 @@ from cdcflow.sources.folders import Folder
 
 logger = logging.getLogger(__name__)
 
-RUN_SCHEMA = "job string, status string, step string, error string, started_at timestamp, ended_at timestamp"
+RUN_SCHEMA = (
+    "run_no int, job string, status string, step string, error string, started_at timestamp, ended_at timestamp, "
+    "figures map<string, bigint>"
+)
 
 
 class Run:
@@ -31,10 +34,11 @@ class Run:
 
 
 class RunLog:
-    """One JSON file per finished run, with its status, its last step and its error."""
+    """One JSON file per finished run, with its status, its last step, its error and what ``measure`` gives."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, measure: Callable[[], dict[str, int]] = dict):
         self.spark = spark
+        self.measure = measure
         self.folder = Folder(spark, root)
 
     @contextmanager
@@ -50,12 +54,14 @@ class RunLog:
 
     def _write(self, run: Run, started: datetime, status: str, error: str | None) -> None:
         entry = {
+            "run_no": len(self.folder.names()) + 1,
             "job": run.job,
             "status": status,
             "step": run.current_step,
             "error": error,
             "started_at": started.isoformat(),
             "ended_at": datetime.now(timezone.utc).isoformat(),
+            "figures": self.measure(),
         }
         self.folder.create_text(f"{started:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}.json", json.dumps(entry))
         logger.log(logging.ERROR if error else logging.INFO, "%s %s at step %s", run.job, status, run.current_step)

@@ -5,9 +5,9 @@ A write goes to a new folder and then records, in one small file, which folders
     <root>/data/load=<id>/[<column>=<value>/]part-*
     <root>/commits/<version>.json
 
-Readers see only committed folders, so a table is always whole. No file is ever changed or deleted;
-:meth:`StoredTable.unused_folders` lists what a retention policy may clear. A table takes one writer
-at a time.
+Readers see only committed folders, so a table is always whole. No file is ever changed, and none from an
+earlier run is deleted; :meth:`StoredTable.unused_folders` lists what a retention policy may clear. A table
+takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -18,18 +18,16 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from cdcflow.functions.names import named, quoted
-from cdcflow.operators.joins import join_on
+from cdcflow.functions.names import quoted
 from cdcflow.operators.keyed import latest_by_key
 from cdcflow.sources.files import partition_value, read_files, write_files, write_partitioned
 from cdcflow.sources.folders import Folder
-from cdcflow.specs import schema_of
 
-# How many increments a table gathers before ``tidy`` folds them into one.
+# How many increments a table gathers before ``tidy`` folds some of them into one.
 MAX_INCREMENTS = 20
 
 
@@ -47,6 +45,10 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(F.inline(F.array().cast(ArrayType(schema)))).limit(0)
 
 
+def load_of(folder: str) -> str:
+    return folder.split("/")[0]
+
+
 class StoredTable:
     """A table that is replaced or appended to, as a whole or by partition."""
 
@@ -59,11 +61,13 @@ class StoredTable:
         partition_by: str | None = None,
     ):
         self.spark = spark
+        self.read_options: dict[str, str] = {}
         self.root = Folder(spark, root)
         self.schema = schema
         self.file_format = file_format
         self.partition_by = partition_by
         self._head = Commit()
+        self._written: list[str] = []
 
     @property
     def head(self) -> Commit:
@@ -75,7 +79,7 @@ class StoredTable:
             else:
                 stride //= 2
         if version != self._head.version:
-            self._head = self._commit_at(version)
+            self._head = self.commit_at(version)
         return self._head
 
     @property
@@ -109,13 +113,15 @@ class StoredTable:
         if not folders:
             return empty_frame(self.spark, self.schema)
         paths = [self.location(folder) for folder in folders]
-        return read_files(self.spark, paths, self.file_format, self.schema, basePath=self.location())
+        return read_files(self.spark, paths, self.file_format, self.schema, basePath=self.location(), **self.read_options)
 
     def stage(self, rows: DataFrame) -> list[str]:
         """Write rows to new folders, which are no part of the table until they are committed."""
         load = f"load=l{uuid.uuid4().hex}"
         self._write(rows.selectExpr(*map(quoted, self.schema.names)), self.location(load))
-        return [f"{load}/{name}" for name in self.root.names(f"data/{load}")] if self.partition_by else [load]
+        folders = [f"{load}/{name}" for name in self.root.names(f"data/{load}")] if self.partition_by else [load]
+        self._written += folders
+        return folders
 
     def _write(self, rows: DataFrame, path: str) -> None:
         if self.partition_by:
@@ -136,11 +142,39 @@ class StoredTable:
         base = self.head
         self.commit(base, base.folders, self.stage(rows), **notes)
 
-    def append_once(self, rows: DataFrame, batch: str, **notes: Any) -> DataFrame:
-        """Append a stream's batch unless an earlier attempt already did, and return its stored rows."""
+    def loads(self) -> list[str]:
+        """The writes that make up the table, the oldest first."""
+        return list(dict.fromkeys(map(load_of, self.head.folders)))
+
+    def _loads_to_fold(self) -> list[str]:
+        """The newest loads, back to one that is more than twice as large as they are together.
+
+        A row is thus rewritten only when its load has grown by half, however long the table lives.
+        """
+        loads = self.loads()
+        if len(loads) <= MAX_INCREMENTS:
+            return []
+        sizes = [self.root.size(f"data/{load}") for load in loads]
+        start = len(loads) - 2
+        while start and sizes[start - 1] <= 2 * sum(sizes[start:]):
+            start -= 1
+        return loads[start:]
+
+    def tidy(self, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Fold the small recent loads into one, through ``reduce``, once there are many. Large ones stay."""
+        base, folded = self.head, set(self._loads_to_fold())
+        if folded:
+            rows = reduce(self.read_folders([folder for folder in base.folders if load_of(folder) in folded]))
+            kept = [folder for folder in base.folders if load_of(folder) not in folded]
+            self.commit(base, kept, self.stage(rows), **self._notes_after_folding(kept))
+
+    def _notes_after_folding(self, kept: Sequence[str]) -> dict[str, Any]:
+        return {}
+
+    def append_once(self, rows: DataFrame, batch: str, **notes: Any) -> None:
+        """Append a stream's batch unless an earlier attempt already did."""
         if self.head.notes.get("batch") != batch:
             self.append(rows, batch=batch, **notes)
-        return self.read_folders(self.head.added)
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[str | None], **notes: Any) -> None:
         """Make ``rows`` the whole content of ``partitions``; one that gets no rows leaves the table.
@@ -164,27 +198,28 @@ class StoredTable:
             base, [folder for folder in base.folders if not is_replaced(partition_value(folder))], added, **notes
         )
 
-    def is_in_partitions(self, partitions: Iterable[str | None]) -> Column:
-        """A filter for the rows that would be stored in one of these partitions."""
-        values = {value or None for value in partitions}
-        column = named(self.partition_by)
-        in_named = column.isin(sorted(values - {None}))
-        return in_named | column.isNull() | (column == "") if None in values else in_named
-
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """Folders that none of the last commits refers to: old states, and leftovers of failed runs.
 
         The folder of a write that is still running is among them.
         """
         newest = self.head.version
-        recent = [self._commit_at(version) for version in range(max(newest - keep_versions, 0) + 1, newest + 1)]
+        recent = [self.commit_at(version) for version in range(max(newest - keep_versions, 0) + 1, newest + 1)]
         used = {folder for commit in recent for folder in commit.folders}
         stored = self.root.names("data")
         if self.partition_by:
             stored = [f"{load}/{name}" for load in stored for name in self.root.names(f"data/{load}")]
         return [self.location(folder) for folder in stored if folder not in used]
 
-    def _commit_at(self, version: int) -> Commit:
+    def discard_own_unused(self) -> None:
+        """Delete the folders that this object wrote and the latest commit no longer has."""
+        used = set(self.head.folders)
+        for folder in self._written:
+            if folder not in used:
+                self.root.remove(f"data/{folder}")
+        self._written = [folder for folder in self._written if folder in used]
+
+    def commit_at(self, version: int) -> Commit:
         return Commit(**json.loads(self.root.read_text(self._commit_name(version))))
 
     @staticmethod
@@ -205,8 +240,8 @@ class SplitTable(StoredTable):
 class KeyedTable(SplitTable):
     """A table with one row per key: the one with the highest version, in whatever order rows come.
 
-    Writing a row again therefore changes nothing. ``upsert`` costs only as much as its rows and leaves
-    the choice between versions to readers; ``merge`` rewrites the table with one row per key.
+    Writing a row again therefore changes nothing. A write costs only as much as its rows and leaves
+    the choice between versions to readers, until ``tidy`` or ``compact`` folds them.
     """
 
     def __init__(
@@ -223,16 +258,9 @@ class KeyedTable(SplitTable):
         self.version = list(version)
 
     @property
-    def increments(self) -> int:
-        """How many upserts the table has taken since it was last rewritten."""
-        return self.head.notes.get("increments", 0)
-
-    def increment_folders(self) -> list[str]:
-        """The folders that those upserts added."""
-        folders = self.head.folders
-        loads = list(dict.fromkeys(folder.split("/")[0] for folder in folders))
-        recent = set(loads[max(len(loads) - self.increments, 0) :])
-        return [folder for folder in folders if folder.split("/")[0] in recent]
+    def has_increments(self) -> bool:
+        """Whether a key may be stored more than once."""
+        return bool(self.head.notes.get("increments"))
 
     def versions(self, partitions: Iterable[str | None] | None = None) -> DataFrame:
         """Every stored row, superseded ones included."""
@@ -240,23 +268,7 @@ class KeyedTable(SplitTable):
 
     def read(self, partitions: Iterable[str | None] | None = None) -> DataFrame:
         stored = self.versions(partitions)
-        return self.latest(stored) if self.increments else stored
-
-    def read_where(self, condition: Column) -> DataFrame:
-        """The current rows that meet ``condition``, without reading or shuffling the others whole.
-
-        Any other row matters only as a rival version, which takes a key that was upserted since the last
-        rewrite. Of such rivals only key and version are read.
-        """
-        stored = self.versions()
-        wanted = stored.where(condition)
-        if not self.increments:
-            return wanted
-        others = stored.where(~F.coalesce(condition, F.lit(False))).select(*self.keys, *self.version)
-        upserted = self.read_folders(self.increment_folders()).select(*self.keys).distinct()
-        rivals = join_on(others, upserted, self.keys, "left_semi", match_nulls=True)
-        winners = self.latest(wanted.unionByName(rivals.withColumn("_is_rival", F.lit(True)), allowMissingColumns=True))
-        return winners.where(F.col("_is_rival").isNull()).drop("_is_rival")
+        return self.latest(stored) if self.has_increments else stored
 
     def latest(self, rows: DataFrame) -> DataFrame:
         return latest_by_key(rows, self.keys, self.version)
@@ -265,56 +277,30 @@ class KeyedTable(SplitTable):
         """Make ``rows``, which must have each key once, the whole table. Columns that they lack are null."""
         super().replace(self._padded(rows), increments=0, **notes)
 
-    def merge(self, rows: DataFrame, **notes: Any) -> None:
-        """Rewrite the table with ``rows`` applied."""
-        self.replace(self.latest(self.versions().unionByName(self._padded(rows))), **notes)
+    def merge(self, rows: DataFrame, batch: str | None = None, **notes: Any) -> None:
+        """Apply ``rows``, in which keys may repeat, once per ``batch``."""
+        latest = self.latest(self._padded(rows))
+        if self.head.folders:
+            self.upsert(latest, batch, **notes)
+            self.tidy()
+        else:
+            self.replace(latest, batch=batch, **notes)
 
-    def upsert(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
-        """Store ``rows`` as an increment, once per ``batch``, and return them as stored."""
-        return self.append_once(self._padded(rows), batch or uuid.uuid4().hex, increments=self.increments + 1)
+    def upsert(self, rows: DataFrame, batch: str | None = None, **notes: Any) -> None:
+        """Store ``rows`` as an increment as they are, once per ``batch``."""
+        self.append_once(self._padded(rows), batch or uuid.uuid4().hex, increments=1, **notes)
 
     def compact(self) -> None:
-        if self.increments:
+        if self.has_increments:
             self.replace(self.read())
 
     def tidy(self) -> None:
-        if self.increments >= MAX_INCREMENTS:
-            self.compact()
+        super().tidy(self.latest)
+
+    def _notes_after_folding(self, kept: Sequence[str]) -> dict[str, Any]:
+        return {"increments": int(bool(kept))}
 
     def _padded(self, rows: DataFrame) -> DataFrame:
         missing = [column for column in self.schema if column.name not in rows.columns]
         padded = rows.withColumns({column.name: F.lit(None).cast(column.dataType) for column in missing})
         return padded.selectExpr(*map(quoted, self.schema.names))
-
-
-class GroupedTable:
-    """A table in which all rows of a group are replaced together, at the cost of writing those groups only."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str]):
-        self.keys = list(keys)
-        self.columns = schema.fieldNames()
-        self.log = StoredTable(spark, root, schema_of(schema, _version="bigint", _is_marker="boolean"))
-
-    @property
-    def notes(self) -> dict[str, Any]:
-        return self.log.head.notes
-
-    def replace_groups(self, groups: DataFrame, rows: DataFrame, batch: str, **notes: Any) -> None:
-        """Make ``rows`` the whole content of ``groups``, once per ``batch``. A group without rows ends up empty."""
-        markers = groups.select(*self.keys, F.lit(True).alias("_is_marker"))
-        increment = rows.withColumn("_is_marker", F.lit(False)).unionByName(markers, allowMissingColumns=True)
-        self.log.append_once(
-            increment.withColumn("_version", F.lit(self.log.head.version + 1).cast("bigint")), batch, **notes
-        )
-
-    def _current(self) -> DataFrame:
-        stored = self.log.read()
-        newest = stored.where("_is_marker").groupBy(*self.keys).agg(F.max("_version").alias("_version"))
-        return join_on(stored, newest, [*self.keys, "_version"], "left_semi", match_nulls=True)
-
-    def read(self) -> DataFrame:
-        return self._current().where(~F.col("_is_marker")).select(*self.columns)
-
-    def tidy(self) -> None:
-        if len(self.log.head.folders) > MAX_INCREMENTS:
-            self.log.replace(self._current())

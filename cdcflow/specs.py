@@ -9,6 +9,7 @@ from pyspark.sql.types import (
     ArrayType,
     BooleanType,
     DataType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -19,7 +20,7 @@ from pyspark.sql.types import (
 
 _SCALAR_TYPES = {
     scalar.simpleString(): scalar
-    for scalar in (StringType(), IntegerType(), LongType(), BooleanType(), TimestampType())
+    for scalar in (StringType(), IntegerType(), LongType(), DoubleType(), BooleanType(), TimestampType())
 }
 
 

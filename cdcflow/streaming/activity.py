@@ -1,232 +1,225 @@
 """Streams about users' progress: campaign totals, sessions, stalled items and review times.
 
-A record may be any amount late and still change an old result, so none of these can forget the past
-behind a watermark, and a hot item's past would not fit in one state-store entry. Each instead appends
-the few facts it needs to a journal, and after every micro-batch recomputes only the keys that the
-batch touched. Images are parsed once, and the result doesn't depend on how the stream is cut.
+Each is two streaming queries. The first parses the images, drops redeliveries and writes the few facts that the job
+needs. The second folds those into Spark's keyed state and stores the entries that changed, so a micro-batch reads
+nothing but its own records. A record may be any amount late and still change an old result, so there is no
+watermark; instead no state entry grows with the age of the stream or the heat of an item.
 """
 
 from __future__ import annotations
 
+import sys
 from abc import ABC, abstractmethod
-from typing import Any
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from cdcflow.campaigns import COMPLETED_STATES, IN_PROGRESS, ITEM_KEY, ITEM_STATE, ITEM_TOTAL, PROGRESS
 from cdcflow.functions.counts import or_zero, total
-from cdcflow.functions.times import more_than_apart
-from cdcflow.operators.changes import changes, first_deliveries, lowest_seq, not_yet_stored, writes
-from cdcflow.operators.joins import join_on
+from cdcflow.operators.changes import change_deliveries, writes
 from cdcflow.operators.keyed import latest_by_key
-from cdcflow.operators.ordered import range_number
-from cdcflow.plans.activity import TASK_KEY, WEEK, review_times, sessions, silences, task_sightings
-from cdcflow.sources.tables import MAX_INCREMENTS, GroupedTable, KeyedTable, StoredTable
+from cdcflow.plans import activity
+from cdcflow.sources.folders import Folder
+from cdcflow.sources.tables import KeyedTable, StoredTable, empty_frame
 from cdcflow.specs import schema_of
-from cdcflow.streaming.feed import read_feed_stream, run_batches
+from cdcflow.streaming.feed import (
+    batch_writer,
+    computed,
+    deliver_split,
+    first_delivery_writer,
+    read_feed_stream,
+    run_streams,
+)
+
+# Executors get the state function with the task and need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ITEM = schema_of(user_id="string", campaign_id="string")
-_MEASURES = schema_of(item_count="bigint", completed_count="bigint", reward_total="bigint")
+_MEASURE_NAMES = ["item_count", "completed_count", "reward_total"]
+_MEASURES = schema_of(**dict.fromkeys(_MEASURE_NAMES, "bigint"))
+_DELIVERY = ["source_table", "seq", "arrival_no"]
 
 # Stands for the seq of an exported item, which any change supersedes.
 _BEFORE_THE_FEED = -(2**63)
 
 
-class JournalledStream(ABC):
-    """A stored result that follows the feed by way of a journal of facts."""
+class FactStream(ABC):
+    """A stored result that follows the feed by way of the feed folder ``facts`` under ``root``."""
 
     fact_schema: StructType
-    drops_redeliveries = True
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.journal = StoredTable(spark, f"{root}/journal", self.fact_schema)
+        self.root = root
 
     @abstractmethod
-    def facts(self, records: DataFrame) -> DataFrame:
-        """What the journal keeps of these records."""
+    def fact_writer(self, records: DataFrame) -> DataStreamWriter:
+        """A writer that passes the facts of a stream of records to :meth:`add_facts`."""
 
     @abstractmethod
-    def update(self, fresh: DataFrame, batch: str) -> None:
-        """Bring the result up to date with facts just journalled, once per ``batch``."""
+    def state_writer(self, facts: DataFrame) -> DataStreamWriter:
+        """A writer that folds a stream of facts into state, and stores what changed."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The current result."""
 
-    def worth_keeping(self, facts: DataFrame) -> DataFrame:
-        """The facts that can still affect the result, for when the journal is compacted."""
-        return facts
+    def add_facts(self, facts: DataFrame, batch: str) -> None:
+        deliver_split(facts.select(*self.fact_schema.names), F.lit("facts"), self.root, batch)
 
     def run(self, feed: str, checkpoint: str, interval: str | None = None) -> None:
-        run_batches(read_feed_stream(self.spark, feed), self.apply, checkpoint, interval)
-
-    def apply(self, records: DataFrame, batch: str) -> None:
-        facts = self.facts(records)
-        if self.drops_redeliveries and self.journal.exists:
-            facts = not_yet_stored(facts, self.journal.read(), ["seq"], lowest_seq(records))
-        self.update(self.journal.append_once(facts, batch), batch)
-        if len(self.journal.head.folders) > MAX_INCREMENTS:
-            self.journal.replace(self.worth_keeping(self.journal.read()))
-
-
-class RegroupedStream(JournalledStream):
-    """A result whose rows for each of ``keys`` are a function of that key's facts alone."""
-
-    keys: list[str]
-    result_schema: StructType
-
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self.result = GroupedTable(spark, f"{root}/result", self.result_schema, self.keys)
-
-    @abstractmethod
-    def compute(self, history: DataFrame) -> DataFrame:
-        """The result rows for the keys whose whole history this is."""
-
-    def notes(self, fresh: DataFrame) -> dict[str, Any]:
-        """Values to commit together with the result."""
-        return {}
+        facts = read_feed_stream(self.spark, f"{self.root}/facts", self.fact_schema)
+        stages = [
+            (self.fact_writer(read_feed_stream(self.spark, feed)), f"{checkpoint}/facts"),
+            (self.state_writer(facts), f"{checkpoint}/state"),
+        ]
+        run_streams(stages, interval)
+
+
+def _replace_contribution(key: tuple, versions: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep an item's newest version, and emit how that changes its campaign's totals."""
+    seq, *before = state.get if state.exists else (None, 0, 0, 0)
+    newest, *after = max(row for part in versions for row in part[["seq", *_MEASURE_NAMES]].to_numpy().tolist())
+    if seq is None or newest > seq:
+        state.update((newest, *after))
+        if after != before:
+            changes = [new - old for new, old in zip(after, before, strict=True)]
+            yield pd.DataFrame([[key[1], *changes]], columns=["campaign_id", *_MEASURE_NAMES])
+
+
+def _contributions(items: DataFrame, *kept: str) -> DataFrame:
+    """What each version of an item adds to its campaign's totals; a delete adds nothing."""
+    values = {
+        "item_count": ~F.col("deleted"),
+        "completed_count": F.col(ITEM_STATE).isin(*COMPLETED_STATES),
+        "reward_total": F.col(ITEM_TOTAL),
+    }
+    return items.select(*ITEM_KEY, *kept, *[or_zero(value.cast("bigint")).alias(name) for name, value in values.items()])
 
-    def update(self, fresh: DataFrame, batch: str) -> None:
-        touched = fresh.select(*self.keys).distinct()
-        is_first_batch = self.journal.head.version == 1
-        history = fresh if is_first_batch else join_on(self.journal.read(), touched, self.keys, "left_semi")
-        self.result.replace_groups(touched, self.compute(history), batch, **self.notes(fresh))
-        self.result.tidy()
 
-    def read(self) -> DataFrame:
-        return self.result.read()
+def _summed(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("campaign_id").agg(*[total(name).alias(name) for name in _MEASURE_NAMES])
 
 
-class CampaignTotals(JournalledStream):
+class CampaignTotals(FactStream):
     """Live items, completed items and rewards per campaign.
 
-    When an item gets a newer version, the old version's contribution is taken out of its campaign's totals
-    and the new one's put in, so a large campaign is never summed again.
+    The state holds each item's newest contribution. When that changes, the difference is added to the stored
+    totals, so a large campaign is never summed again. A hot item reaches the state once per micro-batch.
     """
 
-    fact_schema = schema_of(_ITEM, _MEASURES, seq="bigint")
+    fact_schema = schema_of(_ITEM, schema_of(seq="bigint"), _MEASURES)
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        schema = schema_of([_ITEM["campaign_id"]], _MEASURES, version="int")
-        self.totals = KeyedTable(spark, f"{root}/totals", schema, ["campaign_id"], ["version"])
+        self.totals = StoredTable(spark, f"{root}/totals", schema_of([_ITEM["campaign_id"]], _MEASURES))
 
     def initialize(self, export: DataFrame) -> None:
         """Start from the table's state before the feed, unless an earlier run already has."""
-        if not self.totals.exists:
+        if not Folder(self.spark, self.root).has("facts/delivery-export"):
             items = export.withColumns({"seq": F.lit(_BEFORE_THE_FEED), "deleted": F.lit(False)})
-            self.journal.replace(_contributions(items))
-            self.totals.replace(self.journal.read().groupBy("campaign_id").agg(*_summed_measures()))
-
-    def facts(self, records: DataFrame) -> DataFrame:
-        return _contributions(changes(records, PROGRESS))
-
-    def worth_keeping(self, facts: DataFrame) -> DataFrame:
-        return latest_by_key(facts, ITEM_KEY, ["seq"])
-
-    def update(self, fresh: DataFrame, batch: str) -> None:
-        head = self.journal.head
-        earlier = self.journal.read_folders([folder for folder in head.folders if folder not in head.added])
-        known = join_on(earlier, fresh.select(*ITEM_KEY).distinct(), ITEM_KEY, "left_semi")
-        versions = known.withColumn("known_seq", F.col("seq")).unionByName(fresh, allowMissingColumns=True)
-        moves = versions.groupBy(*ITEM_KEY).agg(
-            *[(F.max_by(name, "seq") - or_zero(F.max_by(name, "known_seq"))).alias(name) for name in _MEASURES.names]
+            self.add_facts(_contributions(items, "seq"), "export")
+
+    def fact_writer(self, records: DataFrame) -> DataStreamWriter:
+        return first_delivery_writer(
+            _contributions(change_deliveries(records, PROGRESS), *_DELIVERY),
+            lambda facts, batch: self.add_facts(latest_by_key(facts, ITEM_KEY, ["seq"]), batch),
         )
-        version = F.lit(self.totals.head.version + 1)
-        updated = (
-            moves.withColumn("version", version)
-            .unionByName(self.totals.read(), allowMissingColumns=True)
-            .groupBy("campaign_id")
-            .agg(*_summed_measures(), F.max("version").alias("version"))
+
+    def state_writer(self, facts: DataFrame) -> DataStreamWriter:
+        kept = schema_of(schema_of(seq="bigint"), _MEASURES)
+        changes = facts.groupBy(*ITEM_KEY).applyInPandasWithState(
+            _replace_contribution, self.totals.schema, kept, "append", GroupStateTimeout.NoTimeout
         )
-        self.totals.upsert(updated.where(F.col("version") == version), batch)
-        self.totals.tidy()
+        return batch_writer(changes, self._add)
+
+    def _add(self, changes: DataFrame, batch: str) -> None:
+        with computed(_summed(changes)) as sums:
+            self.totals.append_once(sums, batch)
+        self.totals.tidy(_summed)
 
     def read(self) -> DataFrame:
-        return self.totals.read().where(F.col("item_count") > 0).drop("version")
+        return _summed(self.totals.read()).where(F.col("item_count") > 0)
 
 
-def _contributions(items: DataFrame) -> DataFrame:
-    """What each version of an item adds to its campaign's totals; a delete adds nothing."""
-    values = {
-        "item_count": ~F.col("deleted"),
-        "completed_count": F.col(ITEM_STATE).isin(*COMPLETED_STATES),
-        "reward_total": F.col(ITEM_TOTAL),
-    }
-    measures = [or_zero(value.cast("bigint")).alias(name) for name, value in values.items()]
-    return items.select(*ITEM_KEY, *measures, "seq")
+class GroupedStream(FactStream):
+    """A result made of ``groups``, an aggregation by ``keys`` that counts its ``facts``."""
 
+    keys: list[str]
 
-def _summed_measures() -> list[Column]:
-    return [total(name).alias(name) for name in _MEASURES.names]
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        # A group's count only grows, so it also tells which of its stored rows is the newest.
+        schema = self.groups(empty_frame(spark, self.fact_schema)).schema
+        self.table = KeyedTable(spark, f"{root}/groups", schema, self.keys, ["facts"])
 
+    @abstractmethod
+    def groups(self, facts: DataFrame) -> DataFrame:
+        """The aggregation, of a table or a stream."""
 
-class UserSessions(RegroupedStream):
-    """The ``sessions`` of progress writes, open ones included. A late write can join two sessions."""
+    def state_writer(self, facts: DataFrame) -> DataStreamWriter:
+        return batch_writer(self.groups(facts), self._store, "update")
 
-    keys = ["user_id"]
-    fact_schema = schema_of(_ITEM, seq="bigint", changed_at="timestamp")
-    result_schema = schema_of(
-        user_id="string",
-        session_start="timestamp",
-        session_end="timestamp",
-        write_count="bigint",
-        campaign_count="bigint",
-    )
+    def _store(self, groups: DataFrame, batch: str) -> None:
+        # Spark saves the state only if it is made to compute it, so a repeated batch is written again.
+        self.table.upsert(groups)
+        self.table.tidy()
 
-    def facts(self, records: DataFrame) -> DataFrame:
-        return first_deliveries(writes(records, PROGRESS))
 
-    def compute(self, history: DataFrame) -> DataFrame:
-        return sessions(history)
+class UserSessions(GroupedStream):
+    """The ``sessions`` of progress writes, open ones included. A late write can join two sessions."""
 
+    keys = ["user_id", "slot", "campaign_id"]
+    fact_schema = schema_of(_ITEM, changed_at="timestamp")
 
-class StalledItems(RegroupedStream):
-    """Alerts for items in progress that saw no change for over a week. A late record withdraws an alert.
+    def fact_writer(self, records: DataFrame) -> DataStreamWriter:
+        written = writes(records, PROGRESS).select(*_DELIVERY, *self.fact_schema.names)
+        return first_delivery_writer(written, self.add_facts)
 
-    An item's last write is stored as a candidate, and becomes an alert once the feed has moved a week past it.
-    """
+    def groups(self, facts: DataFrame) -> DataFrame:
+        return activity.session_slots(facts)
 
-    keys = ITEM_KEY
-    fact_schema = schema_of(_ITEM, seq="bigint", changed_at="timestamp", in_progress="boolean")
-    result_schema = schema_of(schema_of(seq="bigint"), _ITEM, stalled_since="timestamp", resumed_at="timestamp")
+    def read(self) -> DataFrame:
+        return activity.sessions(self.table.read())
 
-    def facts(self, records: DataFrame) -> DataFrame:
-        return changes(records, PROGRESS).withColumn("in_progress", F.col(ITEM_STATE).eqNullSafe(IN_PROGRESS))
 
-    def _feed_time(self) -> Column:
-        return F.timestamp_micros(F.lit(self.result.notes.get("feed_time")).cast("bigint"))
+class StalledItems(GroupedStream):
+    """Alerts for items in progress that saw no change for over a week. A late record withdraws an alert."""
 
-    def notes(self, fresh: DataFrame) -> dict[str, Any]:
-        latest = F.greatest(F.max("changed_at"), self._feed_time())
-        return {"feed_time": fresh.agg(F.unix_micros(latest)).collect()[0][0]}
+    keys = [*ITEM_KEY, "stretch"]
+    fact_schema = schema_of(_ITEM, seq="bigint", changed_at="timestamp", in_progress="boolean")
+
+    def fact_writer(self, records: DataFrame) -> DataStreamWriter:
+        in_progress = F.col(ITEM_STATE).eqNullSafe(IN_PROGRESS).alias("in_progress")
+        steps = change_deliveries(records, PROGRESS).select(*_DELIVERY, *ITEM_KEY, "changed_at", in_progress)
+        return first_delivery_writer(steps, self.add_facts)
 
-    def compute(self, history: DataFrame) -> DataFrame:
-        return silences(history, range_number(self.journal.read(), "seq"))
+    def groups(self, facts: DataFrame) -> DataFrame:
+        return activity.change_stretches(facts)
 
     def read(self) -> DataFrame:
-        silent_until = F.coalesce("resumed_at", self._feed_time())
-        return super().read().where(more_than_apart("stalled_since", silent_until, WEEK))
+        return activity.stalls(self.table.read())
 
 
-class ReviewTimes(RegroupedStream):
+class ReviewTimes(GroupedStream):
     """The ``review_times`` of the feed. A verdict that arrives before its pending record still matches."""
 
-    keys = TASK_KEY
-    drops_redeliveries = False
+    keys = [*activity.TASK_KEY, "stretch"]
     fact_schema = schema_of(
         _ITEM, task_id="string", state="string", seq="bigint", arrival_no="bigint", changed_at="timestamp"
     )
-    result_schema = schema_of(
-        _ITEM, task_id="string", pending_at="timestamp", verdict="string", review_seconds="bigint"
-    )
 
-    def facts(self, records: DataFrame) -> DataFrame:
-        return task_sightings(writes(records, PROGRESS))
+    def fact_writer(self, records: DataFrame) -> DataStreamWriter:
+        return batch_writer(activity.task_sightings(writes(records, PROGRESS)), self.add_facts)
 
-    def compute(self, history: DataFrame) -> DataFrame:
-        return review_times(history)
+    def groups(self, facts: DataFrame) -> DataFrame:
+        return activity.sighting_stretches(facts)
+
+    def read(self) -> DataFrame:
+        return activity.review_times(self.table.read())

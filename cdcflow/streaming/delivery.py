@@ -10,19 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcflow.functions.times import HOUR, more_than_apart, seconds_between, utc_hour
-from cdcflow.operators.changes import (
-    DELETE_EVENT,
-    WRITE_EVENTS,
-    first_deliveries,
-    lowest_seq,
-    not_yet_stored,
-    with_source_table,
-)
+from cdcflow.operators.changes import DELETE_EVENT, WRITE_EVENTS, with_source_table
 from cdcflow.operators.ordered import range_number, scan_in_order
 from cdcflow.sources.feed import RECORD_SCHEMA
 from cdcflow.sources.tables import KeyedTable, StoredTable
 from cdcflow.specs import schema_of
-from cdcflow.streaming.feed import deliver_split, read_feed, read_feed_stream, run_batches
+from cdcflow.streaming.feed import deliver_split, first_delivery_writer, read_feed, read_feed_stream, run_batches, run_stream
 
 _SOURCED_RECORD = schema_of(RECORD_SCHEMA, source_table="string")
 _MARKED_RECORD = schema_of(RECORD_SCHEMA, high_mark="timestamp")
@@ -31,8 +24,8 @@ _MARKED_RECORD = schema_of(RECORD_SCHEMA, high_mark="timestamp")
 class CleanFeed:
     """A copy of an at-least-once feed that has each change once: its first delivery, whole.
 
-    The copy is the feed folder ``clean`` under ``root``, which other streams can read. It is also the
-    memory of what was seen, so a repeat is recognised however late it comes.
+    The copy is the feed folder ``clean`` under ``root``, which other streams can read. What was seen is kept
+    in Spark's state without a time limit, so a repeat is recognised however late it comes.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -40,14 +33,11 @@ class CleanFeed:
         self.root = root
 
     def run(self, feed: str, checkpoint: str, interval: str | None = None) -> None:
-        run_batches(with_source_table(read_feed_stream(self.spark, feed)), self.apply, checkpoint, interval)
+        records = with_source_table(read_feed_stream(self.spark, feed))
+        run_stream(first_delivery_writer(records, self._deliver), checkpoint, interval)
 
-    def apply(self, records: DataFrame, batch: str) -> None:
-        has_source = F.col("source_table").isNotNull()
-        firsts = first_deliveries(records.where(has_source))
-        fresh = not_yet_stored(firsts, self.read(), ["source_table", "seq"], lowest_seq(records))
-        rows = fresh.select(*records.columns).union(records.where(~has_source))
-        deliver_split(rows, F.when(has_source, "clean").otherwise("no_source"), self.root, batch)
+    def _deliver(self, records: DataFrame, batch: str) -> None:
+        deliver_split(records, F.when(F.col("source_table").isNull(), "no_source").otherwise("clean"), self.root, batch)
 
     def read(self) -> DataFrame:
         return read_feed(self.spark, f"{self.root}/clean", _SOURCED_RECORD)

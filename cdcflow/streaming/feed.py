@@ -8,13 +8,17 @@ micro-batch holds a later record without the earlier ones.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from cdcflow.operators.changes import first_deliveries
+from cdcflow.operators.joins import join_on
+from cdcflow.session import cached
 from cdcflow.sources.feed import RECORD_SCHEMA
 from cdcflow.sources.files import partition_value, read_files, write_files
 from cdcflow.sources.folders import Folder
@@ -26,20 +30,29 @@ def read_feed_stream(spark: SparkSession, feed: str, schema: StructType = RECORD
     return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(Folder(spark, feed).make())
 
 
-def run_stream(writer: DataStreamWriter, checkpoint: str, interval: str | None = None) -> None:
-    """Run a streaming query from its checkpoint: until it has caught up, or every ``interval`` for good."""
+def run_streams(stages: Sequence[tuple[DataStreamWriter, str]], interval: str | None = None) -> None:
+    """Run streaming queries, each from its checkpoint, of which later ones may read what earlier ones write.
+
+    They run in turn until each has caught up, or all together every ``interval`` until one of them fails.
+    """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    with ExitStack() as running:
+        queries = []
+        for writer, checkpoint in stages:
+            queries.append(writer.option("checkpointLocation", checkpoint).trigger(**trigger).start())
+            running.callback(queries[-1].stop)
+            if not interval:
+                queries[-1].awaitTermination()
+        while interval and not any(query.awaitTermination(1) for query in queries):
+            pass
 
 
-def run_batches(
-    stream: DataFrame, handle: BatchHandler, checkpoint: str, interval: str | None = None, output_mode: str = "append"
-) -> None:
-    """Call ``handle`` with each micro-batch and a name for it.
+def run_stream(writer: DataStreamWriter, checkpoint: str, interval: str | None = None) -> None:
+    run_streams([(writer, checkpoint)], interval)
+
+
+def batch_writer(stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> DataStreamWriter:
+    """A writer that calls ``handle`` with each micro-batch and a name for it.
 
     After a failure Spark offers the last batch again, under the same name, which lets the handler's tables
     take it only once. The name includes the query's id, so a new checkpoint never reuses one.
@@ -49,7 +62,41 @@ def run_batches(
     def named_batch(batch: DataFrame, number: int) -> None:
         handle(batch, f"{context.getLocalProperty('sql.streaming.queryId')}-{number}")
 
-    run_stream(stream.writeStream.outputMode(output_mode).foreachBatch(named_batch), checkpoint, interval)
+    return stream.writeStream.outputMode(output_mode).foreachBatch(named_batch)
+
+
+def run_batches(
+    stream: DataFrame, handle: BatchHandler, checkpoint: str, interval: str | None = None, output_mode: str = "append"
+) -> None:
+    run_stream(batch_writer(stream, handle, output_mode), checkpoint, interval)
+
+
+@contextmanager
+def computed(batch: DataFrame) -> Iterator[DataFrame]:
+    """A stateful micro-batch, computed in full and exactly once. Only then does Spark save its state."""
+    with cached(batch) as rows:
+        rows.count()
+        yield rows
+
+
+def first_delivery_writer(records: DataFrame, handle: BatchHandler) -> DataStreamWriter:
+    """A writer that gives ``handle`` each change once, as the delivery that arrived first, however late it repeats.
+
+    Spark's keyed state remembers each source table and ``seq``, and nothing else, and names those that are new in
+    a micro-batch. Which of their deliveries came first is then settled within the batch. Records that lack either
+    can't be told to repeat, and all pass.
+    """
+    identity = ["source_table", "seq"]
+    is_told = F.col("source_table").isNotNull() & F.col("seq").isNotNull()
+    new = records.where(is_told).select(*identity).dropDuplicates().withColumn("_is_new", F.lit(True))
+
+    def settle(batch: DataFrame, name: str) -> None:
+        with computed(batch) as rows:
+            delivered = rows.where(F.col("_is_new").isNull()).drop("_is_new")
+            fresh = join_on(delivered, rows.where("_is_new").select(*identity), identity, "left_semi")
+            handle(first_deliveries(fresh).select(*delivered.columns).union(delivered.where(~is_told)), name)
+
+    return batch_writer(records.unionByName(new, allowMissingColumns=True), settle)
 
 
 def copy_new_files(

@@ -7,13 +7,14 @@ It resumes from ``checkpoint`` without loss or duplicates, and drops nothing for
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cdcflow.campaigns import CURATED_SCHEMA, PROGRESS, SOURCE_TABLES
 from cdcflow.operators.changes import decode_records, writes
 from cdcflow.plans.capture import RawZone, decode_batches
 from cdcflow.plans.curate import task_rows
 from cdcflow.plans.refresh import CuratedRefresher
-from cdcflow.sources.feed import BATCH_SCHEMA
+from cdcflow.sources.feed import BATCH_SCHEMA, RECORD_SCHEMA
 from cdcflow.sources.folders import Folder
 from cdcflow.specs import schema_of
 from cdcflow.streaming.feed import read_feed_stream, run_batches, run_stream
@@ -42,10 +43,15 @@ def capture_batch_stream(
 
 
 def maintain_curated(
-    spark: SparkSession, feed: str, refresher: CuratedRefresher, checkpoint: str, interval: str | None = None
+    spark: SparkSession,
+    feed: str,
+    refresher: CuratedRefresher,
+    checkpoint: str,
+    interval: str | None = None,
+    schema: StructType = RECORD_SCHEMA,
 ) -> None:
-    """Update the curated table after every micro-batch, rewriting only the partitions it affects."""
-    run_batches(read_feed_stream(spark, feed), refresher.apply, checkpoint, interval)
+    """Update the curated table after every micro-batch of records or batches, rewriting only what it affects."""
+    run_batches(read_feed_stream(spark, feed, schema), refresher.apply, checkpoint, interval)
 
 
 def log_task_rows(campaigns: DataFrame, feed: str, log_root: str, checkpoint: str, interval: str | None = None) -> None:
