@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from cdcflow.campaigns import CAMPAIGN, CURATED_COLUMNS, PROGRESS
 from cdcflow.sources.feed import BATCH_SCHEMA, RECORD_SCHEMA
+from cdcflow.sources.raw_objects import OBJECT_SCHEMA
 from cdcflow.specs import Records
 
 START = datetime(2025, 7, 1, tzinfo=timezone.utc)
@@ -166,6 +167,11 @@ def batches(spark, *rows):
     return frame(spark, BATCH_SCHEMA, rows)
 
 
+def objects(spark, *rows):
+    """Raw objects from their keys below ``raw_data``, the days since ``START`` and their bodies."""
+    return frame(spark, OBJECT_SCHEMA, [(f"raw_data/{key}", START + timedelta(day), body) for key, day, body in rows])
+
+
 def dicts(df):
     return df.toArrow().to_pylist()
 

@@ -8,7 +8,7 @@ import pytest
 from cdcflow import cli, queries
 from cdcflow.campaigns import PROGRESS
 from cdcflow.plans.capture import RawZone
-from cdcflow.plans.curate import curated_table
+from cdcflow.plans.curate import CuratedTable
 from cdcflow.streaming.delivery import CleanFeed
 from tests.samples import (
     APRIL,
@@ -55,7 +55,7 @@ def test_from_a_feed_through_maintenance_to_sql(spark, root, database, run, caps
     items(spark).write.parquet(f"{root}/nobody")
     campaigns(spark).write.parquet(f"{root}/nothing")
     run("backfill --curated ~/lake/curated --progress ~/nobody --campaigns ~/nothing --start 2025-01 --end 2026-01")
-    assert curated_table(spark, f"{root}/lake/curated").read().isEmpty()
+    assert CuratedTable(spark, f"{root}/lake/curated").read().isEmpty()
     run("unused --curated ~/lake/curated")
     assert capsys.readouterr().out.strip().endswith("created_at=2025-03-01T00%3A00%3A00Z")
 
@@ -75,7 +75,7 @@ def test_refresh_starts_from_exports_and_streams_run_from_a_folder(spark, root,
     feed(spark, record(1, progress("u2")), record(1, progress("u2"), arrival_no=2)).write.parquet(f"{root}/feed/first")
 
     run("refresh --feed ~/feed --root ~/lake --progress ~/progress --campaigns ~/campaigns --until 2025-08-01")
-    assert bag(curated_table(spark, f"{root}/lake/curated").read(), "user_id") == {("u1",): 1, ("u2",): 1}
+    assert bag(CuratedTable(spark, f"{root}/lake/curated").read(), "user_id") == {("u1",): 1, ("u2",): 1}
     run("stream-watch --job redeliveries --feed ~/feed --output ~/clean --checkpoint ~/checkpoint")
     assert CleanFeed(spark, f"{root}/clean").read().count() == 1
 

@@ -2,7 +2,6 @@
 
 import json
 from collections import Counter
-from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -14,13 +13,11 @@ from cdcflow.plans.capture import RawZone, batches_to_replay, capture_batches, c
 from cdcflow.plans.crawl import Crawler, Intake
 from cdcflow.plans.feed_log import compact_log
 from cdcflow.sources.datasets import puts_schema
-from cdcflow.sources.raw_objects import OBJECT_SCHEMA
 from tests.samples import (
     APRIL,
     AWKWARD_TEXTS,
     MARCH,
     MAY,
-    START,
     bag,
     batch,
     batches,
@@ -31,6 +28,7 @@ from tests.samples import (
     feed,
     frame,
     items,
+    objects,
     offer,
     plain,
     progress,
@@ -105,6 +103,7 @@ def test_the_raw_zone_holds_plain_json_and_a_rerun_changes_nothing(spark, root):
     )
     for _ in range(2):
         zone = capture_batches(delivered, root)
+        zone.table.compact()
         (line,) = spark.read.text(zone.table.single_location(PROGRESS.name)).collect()
         origin = {"object_key": f"raw_data/user_campaign/u1_{MARCH}.json", "arrival_no": 1, "record_pos": 0}
         assert json.loads(line.value) == origin | plain(item)
@@ -144,14 +143,14 @@ def test_loading_again_changes_nothing(spark, root):
     assert bag(table.changes_from(puts), "seq", "event_name") == Counter([(0, "INSERT"), (1, "MODIFY")])
     for _ in range(2):
         table.load(puts)
-        assert dicts(table.items.read()) == [{"put_no": 2} | rows[2]]
+        assert dicts(table.read()) == [{"put_no": 2} | rows[2]]
         assert bag(table.refused.read(), "put_no", "reason") == Counter([(3, "empty_key")])
     assert table.changes_from(puts).isEmpty()
 
 
 def test_a_failed_transform_is_logged_and_the_published_table_stays(spark, root, database):
     name, defined = f"{database}.progress", campaigns(spark, campaign())
-    table = curate.curated_table(spark, f"{root}/curated")
+    table = curate.CuratedTable(spark, f"{root}/curated")
     curate.publish_curated("job", items(spark, progress()), defined, table, name)
     failing = items(spark, progress()).withColumn("user_id", F.raise_error("disk full").cast("string"))
     with pytest.raises(Exception, match="disk full"):
@@ -162,12 +161,6 @@ def test_a_failed_transform_is_logged_and_the_published_table_stays(spark, root,
     assert bag(spark.table(name)) == curated_by_hand([progress()], [campaign()])
 
 
-def objects(spark, *rows):
-    return frame(
-        spark, OBJECT_SCHEMA, [(f"raw_data/{key}", START + timedelta(days=day), body) for key, day, body in rows]
-    )
-
-
 def test_crawled_tables_feed_the_transform_and_follow_new_attributes(spark, root, database):
     rows = [
         ("user_campaign/1.json", 0, json.dumps(plain(progress()), indent=2)),
@@ -203,7 +196,7 @@ def curated(spark, root):
     rows = [progress("u1", created_at=MARCH), progress("u1", created_at=APRIL), progress("u2", created_at=APRIL)]
     rows += [progress("u3", created_at=MAY), progress("u4", created_at="")]
     return curate.publish_curated(
-        "job", items(spark, *rows), campaigns(spark, campaign()), curate.curated_table(spark, root)
+        "job", items(spark, *rows), campaigns(spark, campaign()), curate.CuratedTable(spark, root)
     )
 
 

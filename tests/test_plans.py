@@ -10,7 +10,7 @@ from cdcflow.campaigns import PROGRESS
 from cdcflow.operators.changes import decode_records
 from cdcflow.operators.joins import join_on
 from cdcflow.operators.ordered import range_number, scan_in_order
-from cdcflow.plans.refresh import Replica
+from cdcflow.plans.replicas import Replica
 from cdcflow.session import session_settings, shared_folder
 from tests.samples import APRIL, MARCH, feed, final_plan, items, progress, record
 
@@ -59,15 +59,16 @@ def test_sql_for_a_period_reads_only_its_partitions(plan_of):
     assert re.search(r"PartitionFilters: \[[^\]]*>= 2025-05-01\)[^\]]*< 2025-06-01\)", plan_of("curated_sql_by_period"))
 
 
-@pytest.mark.parametrize("faithful", [False, True], ids=["raw-zone rules", "faithful"])
-def test_a_refresh_reads_task_lists_only_for_the_partitions_it_rebuilds(spark, root, faithful):
-    replica = Replica(spark, root, PROGRESS, faithful)
+@pytest.mark.parametrize("rules", ["raw", "objects", "faithful"])
+def test_a_refresh_reads_task_lists_only_for_the_partitions_it_rebuilds(spark, root, rules):
+    replica = Replica(spark, root, PROGRESS, rules)
     replica.replace(items(spark, progress("u1"), progress("u2", created_at=APRIL)))
     replica.apply(decode_records(feed(spark, record(1, progress("u2", created_at=APRIL))), [PROGRESS]))
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
-        plan = final_plan(replica.live_in(F.col("created_at").isin(MARCH)))
+        plan = final_plan(replica.live_in(["2025-03"], F.col("created_at").isin(MARCH)))
     wide_scans = [line for line in plan.splitlines() if re.search("ReadSchema: .*progress_details", line)]
     assert len(wide_scans) == 1 and f"EqualTo(created_at,{MARCH})" in wide_scans[0]
+    assert "stored_month=2025-03" in wide_scans[0] and "stored_month=2025-04" not in wide_scans[0]
 
 
 @pytest.fixture

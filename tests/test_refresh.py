@@ -4,10 +4,12 @@ import random
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from cdcflow.campaigns import CAMPAIGN, PROGRESS
+from cdcflow.campaigns import CAMPAIGN, CURATED_COLUMNS, PROGRESS
 from cdcflow.operators.changes import decode_records
-from cdcflow.plans.refresh import CuratedRefresher, Replica
+from cdcflow.plans.refresh import CuratedRefresher
+from cdcflow.plans.replicas import Replica
 from cdcflow.sources import tables
 from cdcflow.sources.catalog import backing_table, listed_partitions
 from tests.samples import (
@@ -63,14 +65,14 @@ def test_each_refresh_rewrites_only_what_its_changes_affect(spark, root, databas
         assert bag(spark.table(name)) == curated_by_hand(live, defined)
         assert before & set(refresher.curated.head.folders) == set(refresher.curated.folders_of(untouched))
     assert listed_partitions(spark, backing_table(spark, name)) == [APRIL, MAY]
-    assert bag(refresher.quarantine.read(), "seq") == {(6,): 1}
+    assert bag(refresher.mirror.quarantine.read(), "seq") == {(6,): 1}
 
 
 def test_an_interrupted_refresh_is_finished_by_the_next(spark, root, monkeypatch):
     moved, postponed = progress("u1", created_at=APRIL), campaign("102", [offer(deadline=JUNE)])
     other = progress("u2", "102", created_at=MAY)
     records = feed(spark, record(1, moved), record(2, postponed))
-    refresher = CuratedRefresher(spark, root, faithful=True)
+    refresher = CuratedRefresher(spark, root, rules="faithful")
     refresher.initialize(items(spark, progress("u1"), other), campaigns(spark, campaign("101"), campaign("102")))
     before = bag(refresher.curated.read())
 
@@ -80,7 +82,7 @@ def test_an_interrupted_refresh_is_finished_by_the_next(spark, root, monkeypatch
     monkeypatch.setattr(refresher.curated, "commit", crash)
     with pytest.raises(OSError):
         refresher.refresh(records)
-    restarted = CuratedRefresher(spark, root, faithful=True)
+    restarted = CuratedRefresher(spark, root, rules="faithful")
     assert bag(restarted.curated.read()) == before
 
     restarted.refresh(records)
@@ -103,7 +105,7 @@ def test_a_faithful_table_follows_moves_deletes_and_compaction(spark, root, monk
         ([record(25, twins[0], arrival_no=40), record(41, defined[1], "INSERT")], [moved, twins[1]], defined),
     ]
     for records, live, live_campaigns in steps:
-        refresher = CuratedRefresher(spark, root, faithful=True)
+        refresher = CuratedRefresher(spark, root, rules="faithful")
         refresher.apply(feed(spark, *records))
         assert bag(refresher.curated.read()) == curated_by_hand(live, live_campaigns)
 
@@ -133,18 +135,20 @@ def replayed_by_hand(arrivals, spec, faithful):
     return list(filter(None, live.values()))
 
 
-@pytest.mark.parametrize("faithful", [False, True], ids=["raw-zone rules", "faithful"])
-def test_any_split_of_a_random_feed_equals_a_full_rebuild(spark, root, monkeypatch, faithful):
+@pytest.mark.parametrize(("rules", "grain"), [("raw", None), ("faithful", None), ("objects", "month")])
+def test_any_split_of_a_random_feed_equals_a_full_rebuild(spark, root, monkeypatch, rules, grain):
+    faithful = rules == "faithful"
     monkeypatch.setattr(tables, "MAX_INCREMENTS", 2)
     arrivals = random_changes(random.Random(2), 60)
     records = [record(seq, item, event, arrival_no=n) for n, (seq, item, event) in enumerate(arrivals)]
     for start, end in ((0, 40), (40, 46), (46, 64), (64, 72)):
-        refresher = CuratedRefresher(spark, root, faithful=faithful)
+        refresher = CuratedRefresher(spark, root, rules=rules, grain=grain)
         refresher.apply(feed(spark, *records[start:end]))
         expected = curated_by_hand(*[replayed_by_hand(arrivals[:end], spec, faithful) for spec in (PROGRESS, CAMPAIGN)])
-        assert expected and bag(refresher.curated.read()) == expected
+        stored = refresher.curated.read().withColumn("created_at", F.nullif("created_at", F.lit("")))
+        assert expected and bag(stored, *CURATED_COLUMNS) == expected
     with pytest.raises(ValueError, match="don't mix"):
-        CuratedRefresher(spark, root, faithful=not faithful)
+        CuratedRefresher(spark, root, rules="raw" if faithful else "faithful")
 
 
 @pytest.mark.parametrize("order", [(0, 1), (1, 0, 1)], ids=["in order", "newer first and twice"])

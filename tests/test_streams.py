@@ -2,14 +2,17 @@
 
 from collections import Counter
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cdcflow.plans import activity
 from cdcflow.plans.capture import RawZone
 from cdcflow.plans.refresh import CuratedRefresher
+from cdcflow.sources import tables as stored_tables
 from cdcflow.sources.folders import Folder
-from cdcflow.streaming import activity, tables
+from cdcflow.streaming import tables
 from cdcflow.streaming.activity import CampaignTotals, ReviewTimes, StalledItems, UserSessions
 from cdcflow.streaming.delivery import CleanFeed, FeedHealth, LateSplit
 from cdcflow.streaming.feed import deliver
@@ -64,13 +67,13 @@ def test_capture_keeps_the_last_arrival(spark, root, play):
 
 def test_the_curated_table_retracts_and_catches_up(spark, root, play):
     def start(folder, checkpoint):
-        tables.maintain_curated(spark, folder, CuratedRefresher(spark, f"{root}/t", faithful=True), checkpoint)
+        tables.maintain_curated(spark, folder, CuratedRefresher(spark, f"{root}/t", rules="faithful"), checkpoint)
 
     moved, early = progress("u1", created_at=APRIL), progress("u2", "102")
     first = [record(1, progress("u1")), record(2, early), record(3, campaign("101"))]
     play(start, first, [record(4, moved), record(5, campaign("102"))])
     expected = curated_by_hand([moved, early], [campaign("101"), campaign("102")])
-    assert bag(CuratedRefresher(spark, f"{root}/t", faithful=True).curated.read()) == expected
+    assert bag(CuratedRefresher(spark, f"{root}/t", rules="faithful").curated.read()) == expected
 
 
 def test_the_task_log_has_each_delivery_once(spark, root):
@@ -131,7 +134,7 @@ def test_a_new_version_replaces_the_old_ones_contribution(spark, root, played):
 
 
 def test_a_late_write_joins_two_sessions(played, monkeypatch):
-    monkeypatch.setattr(activity, "MAX_INCREMENTS", 1)
+    monkeypatch.setattr(stored_tables, "MAX_INCREMENTS", 1)
     first = [record(1, progress()), record(3, progress(), at=HOUR), record(4, progress("u2"))]
     bridge = record(2, progress(campaign="102"), at=30 * MINUTE, arrival_no=5)
     second = [
@@ -145,7 +148,21 @@ def test_a_late_write_joins_two_sessions(played, monkeypatch):
     assert bag(played(UserSessions, first, second).read()) == Counter(expected)
 
 
-def test_a_late_record_withdraws_an_alert(played):
+def test_a_micro_batch_reads_no_stored_history(spark, root):
+    job = StalledItems(spark, f"{root}/output")
+    deliver(feed(spark, record(1, progress("old")), record(2, progress("other"))), f"{root}/feed")
+    job.run(f"{root}/feed", f"{root}/checkpoint")
+    # Deliberately corrupted: reading any earlier input or output would now fail.
+    for file in [*Path(root, "feed").rglob("*.parquet"), *Path(root, "output").rglob("*.parquet")]:
+        file.write_bytes(b"gone")
+    deliver(feed(spark, record(1, progress("old"), arrival_no=3), record(4, progress("old"), at=9 * DAY)), f"{root}/feed")
+    job.run(f"{root}/feed", f"{root}/checkpoint")
+    assert bag(job.table.read_folders(job.table.head.added), "user_id", "facts") == {("old", 2): 1}
+
+
+@pytest.mark.parametrize("stretch", [4, activity.STRETCH])
+def test_a_late_record_withdraws_an_alert(played, monkeypatch, stretch):
+    monkeypatch.setattr(activity, "STRETCH", stretch)
     first = [
         record(1, progress("disproved")),
         record(2, progress("resumed")),

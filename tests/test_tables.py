@@ -8,11 +8,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from cdcflow.sources import tables
 from cdcflow.sources.catalog import backing_table, listed_partitions, publish_table, register_folder
 from cdcflow.sources.files import read_files, write_partitioned
 from cdcflow.sources.raw_objects import read_object_files
 from cdcflow.sources.run_log import RunLog
-from cdcflow.sources.tables import MAX_INCREMENTS, GroupedTable, KeyedTable, StoredTable
+from cdcflow.sources.tables import MAX_INCREMENTS, KeyedTable, StoredTable
 from cdcflow.specs import schema_of
 from tests.samples import AWKWARD_TEXTS, MARCH, bag, frame
 
@@ -111,8 +112,8 @@ def test_publishing_never_replaces_someone_elses_table(spark, root, database):
 def test_a_repeated_batch_is_appended_once(spark, root):
     table = StoredTable(spark, root, SCHEMA)
     for batch in ("1", "2", "2"):
-        stored = table.append_once(rows(spark, (batch, "a", 1)), batch)
-        assert bag(stored, "text") == Counter([(batch,)])
+        table.append_once(rows(spark, (batch, "a", 1)), batch)
+        assert bag(table.read_folders(table.head.added), "text") == Counter([(batch,)])
     assert table.read().count() == 2
 
 
@@ -121,23 +122,19 @@ def test_a_keyed_table_folds_its_increments(spark, root):
     for number in reversed(range(MAX_INCREMENTS + 1)):
         table.upsert(rows(spark, (f"v{number}", "odd" if number % 2 else "even", number)))
         table.tidy()
-    assert len(table.head.folders) == 2
+    assert len(table.head.folders) == 1
     assert bag(table.read(), "number") == Counter([(MAX_INCREMENTS,), (MAX_INCREMENTS - 1,)])
 
 
-def test_a_filtered_read_knows_of_newer_versions_outside_the_filter(spark, root):
+def test_small_writes_never_rewrite_a_large_load(spark, root, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_INCREMENTS", 2)
     table = KeyedTable(spark, root, SCHEMA, ["text"], ["number"])
-    table.replace(rows(spark, ("leaves", "a", 1), ("stays", "a", 1), ("enters", "b", 1), ("stale", "b", 9)))
-    table.upsert(rows(spark, ("leaves", None, 2), ("enters", "a", 2), ("stale", "a", 2)))
-    assert bag(table.read_where(F.col("day") == "a")) == Counter([("stays", "a", 1), ("enters", "a", 2)])
-
-
-def test_groups_are_replaced_whole_and_can_end_up_empty(spark, root):
-    table = GroupedTable(spark, root, SCHEMA, ["day"])
-    first = rows(spark, ("x", "a", 1), ("y", "a", 2), ("x", "b", 3), ("x", None, 4))
-    table.replace_groups(first.select("day").distinct(), first, "1")
-    table.replace_groups(frame(spark, "day string", [("a",), ("b",)]), rows(spark, ("z", "a", 5)), "2")
-    assert bag(table.read()) == Counter([("z", "a", 5), ("x", None, 4)])
+    table.merge(spark.range(20_000).selectExpr("md5(string(id)) AS text", "0 AS number"))
+    (large,) = table.head.folders
+    for number in range(1, 5):
+        table.merge(rows(spark, ("new", "a", number), ("new", "b", -number)))
+        assert table.head.folders[0] == large and len(table.head.folders) <= 2
+    assert table.read().count() == 20_001 and bag(table.read().where("text = 'new'")) == {("new", "a", 4): 1}
 
 
 def test_a_failed_run_is_logged_and_still_fails(spark, root):
