@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcflow.llm.blocks import Columns, Interim, map_batches
-from cdcflow.llm.rows import once, text_or_empty
+from cdcflow.llm.rows import text_or_empty
 from cdcflow.operators.joins import join_on
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisits/identical-payload-digest"
@@ -36,12 +36,10 @@ _RECORDS_PER_BATCH = 1024
 _CRLF = "\r\n"
 
 
-def base32_sha1(payload: Column) -> Column:
-    def recode(digest: Column) -> Column:
-        parts = [F.lpad(F.conv(F.substring(digest, start, 10), 16, 32), 8, "0") for start in (1, 11, 21, 31)]
-        return F.translate(F.concat(*parts), _SPARK_BASE32, _RFC_BASE32)
-
-    return once(F.sha1(payload), recode)
+def _base32(digest: Column) -> Column:
+    """A hexadecimal SHA-1 in the base 32 of RFC 4648."""
+    parts = [F.lpad(F.conv(F.substring(digest, start, 10), 16, 32), 8, "0") for start in (1, 11, 21, 31)]
+    return F.translate(F.concat(*parts), _SPARK_BASE32, _RFC_BASE32)
 
 
 def _join(*parts: str | Column) -> Column:
@@ -83,7 +81,7 @@ def _transaction(date: str) -> Column:
             "WARC-Concurrent-To": _record_id("request", "capture"),
             "WARC-Refers-To": _record_id("response", "original"),
             "WARC-Profile": F.when(is_revisit, REVISIT_PROFILE),
-            "WARC-Payload-Digest": _join("sha1:", F.col("digest")),
+            "WARC-Payload-Digest": _join("sha1:", _base32(F.col("digest"))),
             "Content-Type": "application/http;msgtype=response",
         },
         _join(status, F.col("size"), _CRLF * 2, F.col("html")),
@@ -97,6 +95,24 @@ def _transaction(date: str) -> Column:
     return F.concat_ws(_CRLF * 2, request, response, metadata)
 
 
+def _capture(copy: Column) -> Column:
+    """A digest that tells a page, and each further ``copy`` of the same row, from all others."""
+    return F.md5(F.concat_ws(" ", "uri", "digest", copy.cast("string"), F.col("page_id").cast("string")))
+
+
+def _sharing_captures(pages: DataFrame, revisit_from: int) -> DataFrame:
+    """The captures of pages that share payloads. Each payload is shuffled once, however many pages have it."""
+    counted = Interim(pages.groupBy("page_id", "uri", "digest", "size").agg(F.count("*").alias("copies"))).rows
+    order = F.struct(F.col("page_id").isNull(), "page_id", "uri", _capture(F.lit(1)).alias("capture"))
+    originals = counted.where(F.col("size") >= revisit_from).groupBy("digest").agg(F.min(order).alias("first"))
+    captures = counted.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    captures = join_on(captures.withColumn("capture", _capture(F.col("copy"))), originals, ["digest"], "left")
+    captures = captures.withColumn("original", F.nullif("first.capture", "capture")).drop("first", "copy", "copies")
+    responses = join_on(captures.where(F.col("original").isNull()), pages.select("digest", "html").distinct(), ["digest"])
+    revisits = captures.where(F.col("original").isNotNull()).withColumn("html", F.lit(""))
+    return responses.unionByName(revisits.hint("rebalance"))
+
+
 def write_warc(
     pages: DataFrame, path: str, revisit_from: int = 0, date: datetime | None = None, captures_per_file: int = 5000
 ) -> None:
@@ -119,31 +135,21 @@ def write_warc(
     described = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
         F.regexp_replace(uri, r"\p{Cntrl}", "").alias("uri"),
-        base32_sha1(html).alias("digest"),
+        F.sha1(html).alias("digest"),
         F.octet_length(html).alias("size"),
         html,
     )
-    page = ["page_id", "uri", "digest", "size"]
-    counted = Interim(described.groupBy(*page).agg(F.count("*").alias("copies"))).rows
-
-    def capture(copy: Column) -> Column:
-        return F.md5(F.concat_ws(" ", "uri", "digest", copy.cast("string"), F.col("page_id").cast("string")))
-
-    order = F.struct(F.col("page_id").isNull(), "page_id", "uri", capture(F.lit(1)).alias("capture"))
-    shared = counted.where(F.col("size") >= revisit_from).groupBy("digest")
-    originals = shared.agg(F.min(order)["capture"].alias("original"), F.sum("copies").alias("n")).where("n > 1")
-    captures = counted.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    captures = join_on(captures.withColumn("capture", capture(F.col("copy"))), originals, ["digest"], "left")
-    captures = captures.withColumn("original", F.nullif("original", "capture"))
-
-    # Each distinct payload is shuffled once, however many pages have it.
-    payloads = described.select("digest", "html").dropDuplicates(["digest"])
-    responses = captures.where(F.col("original").isNull()).join(payloads, "digest")
-    revisits = captures.where(F.col("original").isNotNull()).withColumn("html", F.lit("")).hint("rebalance")
+    repeated = Interim(described.groupBy("digest").count().where("count > 1").select("digest")).rows
+    # A page with a payload of its own is written where it is read, if the repeated digests are few enough to broadcast.
+    captures = join_on(described, repeated, ["digest"], "left_anti").withColumns(
+        {"capture": _capture(F.lit(1)), "original": F.lit(None).cast("string")}
+    )
+    if not repeated.isEmpty():
+        sharing = _sharing_captures(join_on(described, repeated, ["digest"], "left_semi"), revisit_from)
+        captures = captures.unionByName(sharing)
     written = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     options = {"lineSep": _CRLF * 2, "compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
-    transactions = responses.unionByName(revisits).select(_transaction(written))
-    transactions.write.options(**options, maxRecordsPerFile=captures_per_file).text(path)
+    captures.select(_transaction(written)).write.options(**options, maxRecordsPerFile=captures_per_file).text(path)
 
 
 def _read_headers(stream: io.BufferedIOBase) -> dict[str, list[str]]:
