@@ -1,10 +1,13 @@
 """Quality rules: simple counts, then perplexity under a modified Kneser-Ney model of the corpus itself.
 
-The model is a class-based word trigram model (Chen and Goodman, 1998). The corpus's most frequent short words, its
+The model is a class-based word n-gram model (Chen and Goodman, 1998). The corpus's most frequent short words, its
 function words, stand for themselves; every other word stands for its shape: how it starts, how it ends and how long
-it is. With 256 symbols, every n-gram of every document is counted and nothing is pruned, and yet the model has a
-size bound that holds for any corpus: 2^24 + 2^16 + 2^8 entries of 16 bytes. It is also too coarse to memorise a
-much copied document, which would otherwise look too predictable.
+it is. With under 80 symbols, every n-gram of every document is counted and nothing is pruned, and yet the model has
+a size bound that holds for any corpus: 80^3 entries of 16 bytes.
+
+A model memorises what it has learned from: noise would look normal to it, and much copied text too predictable. So
+there are two, and each scores the half of the corpus that the other has learned from. The halves are cut by a
+min-hash, which keeps a text together with its copies and with most of its near copies.
 
 Text that is far more predictable than its language usually is, is a list, a table or spam; text that is far less
 predictable is noise or in another language. Both are rejected.
@@ -12,9 +15,10 @@ predictable is noise or in another language. Both are rejected.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import astuple, dataclass
 from functools import partial, reduce
+from itertools import starmap
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
@@ -29,15 +33,16 @@ from cdcflow.llm.blocks import Columns, Interim, map_batches, map_slices
 from cdcflow.llm.rows import named, row_key, text_or_empty, without
 from cdcflow.operators.joins import join_on
 
-ORDER = 3
+MAX_ORDER = 3
+HALVES = 2
 # Symbols are the frequent words, then 60 shapes, and the marks before and after a text.
-FREQUENT_WORDS, BEGIN, END = 192, 254, 255
+FREQUENT_WORDS, BEGIN, END = 16, 254, 255
 # The discounts for counts of 1, 2 and more, where the counts of counts are too sparse to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _SHORT_WORD = 4
-_REPEAT_WINDOW = 5
+_WINDOW = 5
 _SLICE_BYTES = 1 << 20
 _BINS_PER_DECADE = 2000
 _MEASURES = (
@@ -61,8 +66,9 @@ def _spell(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
 
 
 def _short_words(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The words that can be function words: short ones that don't end in a sign."""
     starts, ends, _ = arrays.spans(arrays.in_words(data), offsets)
-    is_short = ends - starts <= _SHORT_WORD
+    is_short = (ends - starts <= _SHORT_WORD) & (_ENDINGS[data[ends - 1]] == 0)
     return _spell(data, starts[is_short], ends[is_short])
 
 
@@ -78,17 +84,25 @@ def word_symbols(data: np.ndarray, offsets: np.ndarray, frequent: np.ndarray) ->
     return symbols, word_offsets
 
 
-def _grams(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _grams(symbols: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """Each symbol and each text's end with the symbols before it, packed into one number; and the texts' offsets."""
     closed, offsets = np.insert(symbols, offsets[1:], END).astype(np.uint32), offsets + np.arange(len(offsets))
     grams, before = closed.copy(), closed
-    for distance in range(1, ORDER):
+    for distance in range(1, order):
         before = np.roll(before, 1)
         before[offsets[:-1]] = BEGIN
         grams |= before << np.uint32(8 * distance)
     return grams, offsets
 
 
+def half_of(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each text's half, by the smallest hash among its windows of words."""
+    starts, texts = arrays.window_starts(offsets, _WINDOW)
+    runs, halves = arrays.run_offsets(texts)[:-1], np.zeros(len(offsets) - 1, np.int64)
+    halves[texts[runs]] = np.minimum.reduceat(arrays.window_hashes(hashes, _WINDOW)[starts], runs) % np.uint64(HALVES)
+    return halves
+
+
 def _count(docs: DataFrame, grams_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
     """The ``count`` of each ``gram`` in all texts. A task sends each of its grams once."""
 
@@ -108,10 +122,10 @@ def _suffix(order: int) -> Column:
     return F.col("gram") % (1 << 8 * order)
 
 
-def _adjusted_counts(top: DataFrame) -> DataFrame:
+def _adjusted_counts(top: DataFrame, highest: int) -> DataFrame:
     """The counts of all orders. A shorter n-gram counts its distinct left extensions, unless it begins a text."""
-    levels = [top.withColumn("order", F.lit(ORDER))]
-    for order in range(ORDER - 1, 0, -1):
+    levels = [top.withColumn("order", F.lit(highest))]
+    for order in range(highest - 1, 0, -1):
         begins = F.shiftright(_suffix(order), 8 * (order - 1)) == BEGIN
         shorter = levels[-1].groupBy(_suffix(order).alias("gram"))
         levels.append(shorter.agg(F.sum(F.when(begins, F.col("count")).otherwise(1)).alias("count")))
@@ -128,13 +142,13 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
     return estimated if min(estimated) > 0 else FALLBACK_DISCOUNTS
 
 
-def _estimate(counts: DataFrame) -> DataFrame:
+def _estimate(counts: DataFrame, highest: int) -> DataFrame:
     """Each n-gram's interpolated probability ``p``, and the weight ``backoff`` that its context leaves to others."""
     rare = counts.groupBy("order").agg(*[F.count_if(F.col("count") == times) for times in (1, 2, 3, 4)])
     taken = {order: discounts(*counts_of_counts) for order, *counts_of_counts in rare.collect()}
     # A context has at most 256 continuations.
     context, levels = Window.partitionBy(F.shiftright("gram", 8)), []
-    for order in range(1, ORDER + 1):
+    for order in range(1, highest + 1):
         discount = F.lit(list(taken.get(order, FALLBACK_DISCOUNTS)))[F.least("count", F.lit(3)).cast("int") - 1]
         total = F.sum("count").over(context)
         level = counts.where(F.col("order") == order).withColumns(
@@ -176,6 +190,7 @@ class SortedHashes:
 class KneserNey:
     """The frequent words, log10 probabilities by n-gram, and log10 back-off weights by context."""
 
+    order: int
     frequent: np.ndarray
     probabilities: SortedHashes
     backoffs: SortedHashes
@@ -183,37 +198,51 @@ class KneserNey:
     def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
         """For each packed n-gram, the log10 probability of its last symbol after the others."""
         scores = np.log10(1 / 256)
-        for order in range(1, ORDER + 1):
+        for order in range(1, self.order + 1):
             suffixes = grams & np.uint32((1 << 8 * order) - 1)
             unseen = scores + self.backoffs.get(_hash(order, suffixes >> np.uint32(8)), 0.0)
             scores = self.probabilities.get(_hash(order, suffixes), unseen)
         return scores
 
-    def perplexities(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        grams, offsets = _grams(*word_symbols(data, offsets, self.frequent))
-        found, places = arrays.distinct(grams)
-        return 10 ** (-arrays.sums(self.log_probabilities(found)[places], offsets, np.float64) / np.diff(offsets))
 
+def perplexities(models: Sequence[KneserNey], data: np.ndarray, offsets: np.ndarray, halves: np.ndarray) -> np.ndarray:
+    """Each text's perplexity under the model of the half that it is not in."""
+    grams, offsets = _grams(*word_symbols(data, offsets, models[0].frequent), models[0].order)
+    found, places = arrays.distinct(grams)
+    scores = np.stack([model.log_probabilities(found) for model in models])
+    totals = arrays.sums(scores[np.repeat(1 - halves, np.diff(offsets)), places], offsets, np.float64)
+    return 10 ** (-totals / np.diff(offsets))
 
-def fit_kneser_ney(docs: DataFrame) -> KneserNey:
-    """Count and smooth the n-grams of all of ``text`` in Spark. No documents give the uniform model."""
+
+def fit_kneser_ney(docs: DataFrame, order: int) -> list[KneserNey]:
+    """Count and smooth the n-grams of ``text`` in Spark, for each half. No documents give the uniform model."""
+    if not 1 <= order <= MAX_ORDER:
+        raise ValueError(f"The order must be from 1 to {MAX_ORDER}, which bounds the model's size")
     ranked = _count(docs, _short_words).orderBy(F.desc("count"), "gram").limit(FREQUENT_WORDS)
     frequent = np.array([row["gram"] for row in ranked.collect()], np.int64)
-    top = Interim(_count(docs, lambda data, offsets: _grams(*word_symbols(data, offsets, frequent))[0])).rows
-    table = _estimate(Interim(_adjusted_counts(top)).rows).toArrow()
-    order, gram, p, backoff = (table[name].to_numpy() for name in ("order", "gram", "p", "backoff"))
-    probabilities = SortedHashes.of(_hash(order, gram), np.log10(p))
-    return KneserNey(frequent, probabilities, SortedHashes.of(_hash(order, gram >> 8), np.log10(backoff)))
+
+    def grams_by_half(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        grams, gram_offsets = _grams(*word_symbols(data, offsets, frequent), order)
+        return grams * HALVES + np.repeat(half_of(*arrays.word_hashes(data, offsets)), np.diff(gram_offsets))
+
+    counted, models = Interim(_count(docs, grams_by_half)).rows, []
+    for half in range(HALVES):
+        top = counted.where(F.col("gram") % HALVES == half).withColumn("gram", F.floor(F.col("gram") / HALVES))
+        table = _estimate(Interim(_adjusted_counts(top, order)).rows, order).toArrow()
+        length, gram, p, backoff = (table[name].to_numpy() for name in ("order", "gram", "p", "backoff"))
+        backoffs = SortedHashes.of(_hash(length, gram >> 8), np.log10(backoff))
+        models.append(KneserNey(order, frequent, SortedHashes.of(_hash(length, gram), np.log10(p)), backoffs))
+    return models
 
 
 def _repeated_words(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Per text, the words inside windows that it has more than once."""
-    starts, texts = arrays.window_starts(offsets, _REPEAT_WINDOW)
-    windows = arrays.window_hashes(hashes, _REPEAT_WINDOW)[starts] + texts.astype(np.uint64) * arrays.GOLDEN
+    starts, texts = arrays.window_starts(offsets, _WINDOW)
+    windows = arrays.window_hashes(hashes, _WINDOW)[starts] + texts.astype(np.uint64) * arrays.GOLDEN
     order = np.argsort(windows)
     times = np.diff(arrays.run_offsets(windows[order]))
     repeated = starts[order[np.repeat(times > 1, times)]]
-    return arrays.sums(arrays.covered(repeated, repeated + _REPEAT_WINDOW, len(hashes)), offsets)
+    return arrays.sums(arrays.covered(repeated, repeated + _WINDOW, len(hashes)), offsets)
 
 
 def _repeated_lines(text: bytes) -> int:
@@ -221,8 +250,8 @@ def _repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def _measure(rows: pa.RecordBatch, model: Broadcast) -> Columns:
-    frequent, *tables = model.value
+def _measure(rows: pa.RecordBatch, shared: Broadcast) -> Columns:
+    models = [KneserNey(order, words, *starmap(SortedHashes, tables)) for order, words, *tables in shared.value]
     data, offsets = arrays.flat_bytes(rows["text"])
     hashes, word_offsets = arrays.word_hashes(data, offsets)
     starts_character = ~arrays.is_between(data, 0x80, 0xBF)
@@ -232,20 +261,22 @@ def _measure(rows: pa.RecordBatch, model: Broadcast) -> Columns:
         "n_symbols": arrays.sums(_SYMBOLS.take(data), offsets),
         "n_dup_lines": [_repeated_lines(text) for text in rows["text"].cast(pa.binary()).to_pylist()],
         "n_repeat_words": _repeated_words(hashes, word_offsets),
-        "perplexity": KneserNey(frequent, *(SortedHashes(*table) for table in tables)).perplexities(data, offsets),
+        "perplexity": perplexities(models, data, offsets, half_of(hashes, word_offsets)),
     }
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The base rules, and how far a perplexity may lie ``below`` and ``above`` its language's median.
+    """The base rules, the model's ``order``, and how far a perplexity may lie ``below`` and ``above`` the median.
 
-    Distances are in standard deviations of the log10 perplexity, estimated from the quartiles and at least
-    ``min_deviation``. The band widens for texts under ``steady_words``, whose perplexity varies more by chance.
+    The median is that of the language. Distances are in standard deviations of the log10 perplexity, estimated
+    from the quartiles and at least ``min_deviation``. The band widens for texts under ``steady_words``, whose
+    perplexity varies more by chance.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
+    order: int = 3
     below: float = 6.0
     above: float = 8.0
     min_deviation: float = 0.02
@@ -264,9 +295,9 @@ def _language_norms(measures: DataFrame, min_deviation: float) -> DataFrame:
 
 
 def _judge(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    model = docs.sparkSession.sparkContext.broadcast(astuple(fit_kneser_ney(docs)))
+    shared = docs.sparkSession.sparkContext.broadcast(list(map(astuple, fit_kneser_ney(docs, rules.order))))
     texts = docs.select(*named(row_key("lang", "text")), text_or_empty("lang"), text_or_empty())
-    measures = Interim(map_slices(texts, partial(_measure, model=model), _MEASURES, "text", _SLICE_BYTES)).rows
+    measures = Interim(map_slices(texts, partial(_measure, shared=shared), _MEASURES, "text", _SLICE_BYTES)).rows
     repeats = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     measures = measures.withColumn("base_failed", (F.col("n_words") < rules.min_words) | repeats)
 

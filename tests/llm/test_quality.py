@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cdcflow.llm import quality
-from cdcflow.llm.arrays import flat_bytes
+from cdcflow.llm.arrays import flat_bytes, word_hashes
 from cdcflow.llm.queries import perplexity_quality, read_table
-from tests.llm.corpus import bag, documents, odd_rows, prose, words_of
+from tests.llm.corpus import bag, documents, edited, odd_rows, prose, words_of
 
 
 def base_figures(text):
@@ -23,9 +23,9 @@ def base_figures(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
-def textbook_kneser_ney(sequences):
-    counts = {3: Counter(tuple(own[n : n + 3]) for own in sequences for n in range(len(own) - 2))}
-    for order in (2, 1):
+def textbook_kneser_ney(sequences, highest):
+    counts = {highest: Counter(gram for own in sequences for gram in own)}
+    for order in range(highest - 1, 0, -1):
         counts[order] = Counter()
         for gram, count in counts[order + 1].items():
             counts[order][gram[1:]] += count if gram[1] == quality.BEGIN else 1
@@ -48,21 +48,22 @@ def textbook_kneser_ney(sequences):
     return probability
 
 
-def test_the_model_is_modified_kneser_ney(spark):
+@pytest.mark.parametrize("order", [2, 3])
+def test_the_model_is_modified_kneser_ney(spark, order):
     rng = random.Random(1)
     texts, unseen = [prose(rng, rng.randrange(80)) for _ in range(60)], [prose(rng, 50), "12 SHOUT | (x)", ""]
-    model = quality.fit_kneser_ney(documents(spark, list(enumerate(texts))))
+    model, _ = models = quality.fit_kneser_ney(documents(spark, list(enumerate(texts))), order)
 
-    def padded(text):
+    def grams(text):
         symbols, _ = quality.word_symbols(*flat_bytes(pa.array([text])), model.frequent)
-        return [quality.BEGIN, quality.BEGIN, *symbols.tolist(), quality.END]
-
-    probability = textbook_kneser_ney(list(map(padded, texts)))
-    expected = []
-    for own in map(padded, texts[:3] + unseen):
-        scores = [math.log10(probability(tuple(own[n : n + 3]))) for n in range(len(own) - 2)]
-        expected.append(10 ** (-sum(scores) / len(scores)))
-    assert model.perplexities(*flat_bytes(pa.array(texts[:3] + unseen))) == pytest.approx(expected)
+        padded = [*[quality.BEGIN] * (order - 1), *symbols.tolist(), quality.END]
+        return [tuple(padded[n : n + order]) for n in range(len(symbols) + 1)]
+
+    halves = quality.half_of(*word_hashes(*flat_bytes(pa.array(texts))))
+    probability = textbook_kneser_ney([grams(text) for text, half in zip(texts, halves) if half == 0], order)
+    expected = [10 ** -np.mean([math.log10(probability(gram)) for gram in grams(text)]) for text in texts[:3] + unseen]
+    found = quality.perplexities(models, *flat_bytes(pa.array(texts[:3] + unseen)), np.ones(6, int))
+    assert found == pytest.approx(expected)
     for context in (0, 1 << 8 | 2, 250 << 8 | 251, quality.BEGIN << 8 | quality.BEGIN):
         assert (10 ** model.log_probabilities(np.arange(256, dtype=np.uint32) | context << 8)).sum() == pytest.approx(1)
 
@@ -79,6 +80,7 @@ def test_base_rules_and_both_bands(spark):
     tables = [" | ".join(f"cell{rng.randrange(10**6)}" for _ in range(100)) for _ in range(12)]
     noise = " ".join(rng.choice([str.lower, str.capitalize])(word) for word in words_of(prose(rng, 400)))
     rows += [(200, tables[0], "en"), (201, noise, "en"), *((210 + n, t, "tables") for n, t in enumerate(tables[1:]))]
+    rows += [(400 + n, edited(rng, rows[0][1], n % 3), "en") for n in range(30)]
     tie = "a b c d e " * 2 + " ".join(f"w{n}" for n in range(40))
     rows += [(300, tie, "x"), (301, tie.rsplit(" ", 1)[0], "x"), (302, "same\n \n \nsame\nsame <b>", "y"), *odd_rows(rng)]
     docs = documents(spark, rows)
@@ -86,7 +88,8 @@ def test_base_rules_and_both_bands(spark):
     figures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     assert bag(verdicts, "doc_id", *figures) == Counter((row[0], *base_figures(row[1])) for row in rows)
     by_id = {row.doc_id: row for row in verdicts.collect()}
-    assert all(by_id[n].kept for n in [*range(150), *range(210, 221), 300])
+    assert all(by_id[n].kept for n in [*range(150), *range(210, 221), 300, *range(400, 430, 3)])
+    assert sum(by_id[n].kept for n in range(400, 430)) >= 26, "most near copies share their original's half"
     assert by_id[200].perplexity < by_id[200].min_perplexity and by_id[201].perplexity > by_id[201].max_perplexity
     assert [by_id[n].kept for n in (200, 201, 301, 302, 900)] == [False] * 5
     kept = quality.keep_quality(docs)
