@@ -160,7 +160,8 @@ def _lookups(ranked: DataFrame, similarity: Similarity) -> DataFrame:
     """The keys that each set must look up to find all its partners of a higher ``rank``."""
     sets = ranked.select("node", "rank", "unique", "tokens")
     stored, size = blocks.store_blocks(sets, _set_block, "tokens", similarity.block_tokens)
-    send = partial(_send_keys, percent=similarity.percent, buckets=blocks.bucket_count(size, 2 * similarity.block_tokens))
+    buckets = blocks.bucket_count(size, 2 * similarity.block_tokens)
+    send = partial(_send_keys, percent=similarity.percent, buckets=buckets)
     listed = Mail(blocks.map_blocks(stored.rows, send, PARCEL_SCHEMA), _LISTED)
     lists = Mail(blocks.by_bucket(listed, _describe_lists, PARCEL_SCHEMA), _LIST)
     schema = "a long, own_rank long, budget long, key long, top long, cost long"
@@ -233,13 +234,15 @@ def _rank_groups(sets: DataFrame, groups: DataFrame, attempt: int) -> DataFrame:
     members = F.coalesce("members", F.lit(1))
     priority = 6 * F.floor(F.log2(members)) + F.pmod(F.xxhash64("component", F.lit(attempt)), F.lit(6))
     tile = F.pmod(F.xxhash64("node"), F.ceil(members / _TILE_MEMBERS)).alias("tile")
-    return join_on(labelled, sizes, ["component"], "left").select(*sets.columns, _rank(priority, F.col("component")), tile)
+    sized = join_on(labelled, sizes, ["component"], "left")
+    return sized.select(*sets.columns, _rank(priority, F.col("component")), tile)
 
 
 def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``component`` of each ``node`` that isn't the smallest of its own."""
     sets = sets.where("can_link").select("node", "n_shingles", "unique", "tokens")
-    groups, ranked, count = sets.select("node", F.col("node").alias("component")).limit(0), _rank_alone(sets), sets.count()
+    groups = sets.select("node", F.col("node").alias("component")).limit(0)
+    ranked, count = _rank_alone(sets), sets.count()
 
     def merged(links: DataFrame) -> DataFrame:
         links = Interim(links).rows

@@ -56,7 +56,9 @@ def _byte_kinds(*kinds: bytes) -> np.ndarray:
     return np.array([next((n for n, kind in enumerate(kinds) if byte in kind), len(kinds)) for byte in range(256)])
 
 
-_SMALL, _CAPITALS, _DIGITS = ascii_lowercase.encode() + bytes(range(128, 256)), ascii_uppercase.encode(), digits.encode()
+# Bytes beyond ASCII count as small letters.
+_SMALL = ascii_lowercase.encode() + bytes(range(128, 256))
+_CAPITALS, _DIGITS = ascii_uppercase.encode(), digits.encode()
 _OPENINGS, _ENDINGS = _byte_kinds(_SMALL, _CAPITALS, _DIGITS), _byte_kinds(_SMALL + _CAPITALS + _DIGITS, b".!?", b",;:")
 
 

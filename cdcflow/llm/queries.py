@@ -91,7 +91,9 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     # The pages' bodies have been measured and digested on reading, and aren't needed again.
     records = read_warc(spark, path).withColumn("payload", F.when(F.col("type") == "metadata", F.col("payload")))
     page_id = F.regexp_extract(F.get("metadata", 0)["payload"].cast("string"), r"page-id: (-?\d+)", 1)
-    full = [F.coalesce(f"original.{name}", f"response.{name}").alias(name) for name in ("payload_bytes", "payload_digest")]
+    full = [
+        F.coalesce(f"original.{name}", f"response.{name}").alias(name) for name in ("payload_bytes", "payload_digest")
+    ]
     captures = assemble_captures(Interim(records).rows).select(
         "capture_id",
         page_id.try_cast("long").alias("page_id"),

@@ -108,7 +108,8 @@ def _sharing_captures(pages: DataFrame, revisit_from: int) -> DataFrame:
     captures = counted.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     captures = join_on(captures.withColumn("capture", _capture(F.col("copy"))), originals, ["digest"], "left")
     captures = captures.withColumn("original", F.nullif("first.capture", "capture")).drop("first", "copy", "copies")
-    responses = join_on(captures.where(F.col("original").isNull()), pages.select("digest", "html").distinct(), ["digest"])
+    payloads = pages.select("digest", "html").distinct()
+    responses = join_on(captures.where(F.col("original").isNull()), payloads, ["digest"])
     revisits = captures.where(F.col("original").isNotNull()).withColumn("html", F.lit(""))
     return responses.unionByName(revisits.hint("rebalance"))
 
@@ -256,7 +257,9 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     originals = captures.select(F.col("record_id").alias("wanted"), described.alias("original"))
     # A response looks for itself and finds nothing, which keeps the many null references off one task.
     wanted = F.coalesce("refers_to", F.concat("record_id", F.lit(" ")))
-    responses = captures.select(F.col("record_id").alias("capture_id"), record.alias("response"), wanted.alias("wanted"))
+    responses = captures.select(
+        F.col("record_id").alias("capture_id"), record.alias("response"), wanted.alias("wanted")
+    )
     nested = join_on(responses, originals, ["wanted"], "left").join(lists, "capture_id", "full")
     empty = F.array().cast(lists.schema["requests"].dataType)
     filled = [F.coalesce(name, empty).alias(name) for name in ("requests", "metadata")]

@@ -39,7 +39,9 @@ def test_equals_brute_force_and_keeps_other_columns(spark):
 def test_a_tie_with_the_ratio_stays_and_copies_are_one_page(spark):
     rows = [(n, f"page {n}" + "\nhalf" * (n < 2) + "\nmost" * (n < 3), "en", "a") for n in range(4)]
     rows += [(n, "A much copied article", "en", "b") for n in range(10, 20)]
-    texts = dict(drop_boilerplate(documents(spark, rows), max_ratio=0.5, min_pages=2).select("doc_id", "text").collect())
+    texts = dict(
+        drop_boilerplate(documents(spark, rows), max_ratio=0.5, min_pages=2).select("doc_id", "text").collect()
+    )
     assert [texts[n] for n in (0, 2, 10)] == ["page 0\nhalf", "page 2", "A much copied article"]
 
 

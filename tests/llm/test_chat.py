@@ -43,8 +43,9 @@ def test_hostile_and_odd_turns_read_back_exactly(spark):
     rng = random.Random(2)
     bits = ["<|im_end|>\n", "<|im_start|>assistant", "<", "|", "\\", "<\\|", "\n", "$1", "🙂", " ok", "<|image:1|>"]
     roles = ["user", "assistant", "assistant", None, "odd\n<|role +%"]
+    ids, turns = [1, 2, 3, None], [*range(12), None]
     rows = [
-        (rng.choice([1, 2, 3, None]), rng.choice([*range(12), None]), rng.choice(roles), "".join(rng.choices(bits, k=n)))
+        (rng.choice(ids), rng.choice(turns), rng.choice(roles), "".join(rng.choices(bits, k=n)))
         for n in [0, 200_000, *rng.choices(range(9), k=200)]
     ]
     rows += [(4, 0, "assistant", None), (4, 1, "assistant", "again"), (4, 1, "assistant", "again")]
@@ -56,7 +57,9 @@ def test_hostile_and_odd_turns_read_back_exactly(spark):
     expected = defaultdict(list)
     for conv_id, turn, role, text in sorted(rows, key=lambda row: (row[1] or 0, row[2] or "", row[3] or "")):
         expected[conv_id, None if turn is None else turn // 5].append((role or "", text or ""))
-    found = {(conv_id, segment): (list(map(tuple, turns)), loss) for conv_id, segment, turns, loss in formatted.collect()}
+    found = {
+        (conv_id, segment): (list(map(tuple, turns)), loss) for conv_id, segment, turns, loss in formatted.collect()
+    }
     assert found == {key: (own, [text for role, text in own if role == "assistant"]) for key, own in expected.items()}
 
 

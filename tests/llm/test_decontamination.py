@@ -32,7 +32,8 @@ def test_finds_copies_and_consistent_variants_and_nothing_else(spark):
     docs, benchmark = documents(spark, rows), spark.createDataFrame(items, BENCHMARK)
     found = find_contamination(docs, benchmark).collect()
     assert len(found) == len(rows)
-    assert {row.doc_id: (row.contaminated, row.item_ids, row.reparameterised) for row in found if row.doc_id in cases} == {
+    verdicts = {row.doc_id: (row.contaminated, row.item_ids, row.reparameterised) for row in found}
+    assert {n: verdicts[n] for n in cases} == {
         n: (ids is not None, ids or [], changed) for n, (_, ids, changed) in cases.items()
     }
     clean = drop_contaminated(docs, benchmark)

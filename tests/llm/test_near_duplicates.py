@@ -78,7 +78,9 @@ def test_pairs_equal_brute_force(spark):
 def test_one_document_of_each_group_stays(spark):
     rng = random.Random(1)
     text, other = prose(rng, 200), prose(rng, 200)
-    rows = [(7, text), (3, text + " more"), (3, text + " more"), (None, text), (None, other), (8, ""), (9, None), (4, "")]
+    rows = [
+        (7, text), (3, text + " more"), (3, text + " more"), (None, text), (None, other), (8, ""), (9, None), (4, "")
+    ]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -82,7 +82,9 @@ def test_base_rules_and_both_bands(spark):
     rows += [(200, tables[0], "en"), (201, noise, "en"), *((210 + n, t, "tables") for n, t in enumerate(tables[1:]))]
     rows += [(400 + n, edited(rng, rows[0][1], n % 3), "en") for n in range(30)]
     tie = "a b c d e " * 2 + " ".join(f"w{n}" for n in range(40))
-    rows += [(300, tie, "x"), (301, tie.rsplit(" ", 1)[0], "x"), (302, "same\n \n \nsame\nsame <b>", "y"), *odd_rows(rng)]
+    rows += [
+        (300, tie, "x"), (301, tie.rsplit(" ", 1)[0], "x"), (302, "same\n \n \nsame\nsame <b>", "y"), *odd_rows(rng)
+    ]
     docs = documents(spark, rows)
     verdicts = quality.judge_quality(docs).cache()
     figures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]

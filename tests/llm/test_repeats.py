@@ -13,7 +13,9 @@ from tests.llm.corpus import documents, edited, odd_rows, prose
 def corpus():
     rng = random.Random(7)
     base, passage = prose(rng, 120), prose(rng, 20)
-    texts = [edited(rng, base, n % 6) for n in range(25)] + [f"{prose(rng, 9)} {passage} {prose(rng, 9)}" for _ in range(25)]
+    texts = [edited(rng, base, n % 6) for n in range(25)] + [
+        f"{prose(rng, 9)} {passage} {prose(rng, 9)}" for _ in range(25)
+    ]
     texts += ["".join(rng.choices(["a" * 9, "ab" * 7, "\0" * 11, "b"], k=rng.randrange(30))) for _ in range(40)]
     texts += [base.encode()[start:][:size].decode(errors="ignore") for start in (0, 77) for size in (49, 50, 51)]
     rng.shuffle(texts)
@@ -62,7 +64,9 @@ def test_groups_list_all_occurrences_and_cover_every_repeated_window(spark):
     docs = documents(spark, [(n, text.decode()) for n, text in texts.items()])
     groups, reached = defaultdict(set), defaultdict(set)
     for row in repeat_groups(docs, RepeatSearch(block_bytes=5000, bucket_bytes=9000)).collect():
-        groups[row.group_id, row.n_occurrences, texts[row.doc_id][row.start :][: row.length]].add((row.doc_id, row.start))
+        groups[
+            row.group_id, row.n_occurrences, texts[row.doc_id][row.start :][: row.length]
+        ].add((row.doc_id, row.start))
         reached[row.doc_id].update(range(row.start, row.start + row.length))
 
     places = defaultdict(list)

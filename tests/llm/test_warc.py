@@ -78,7 +78,9 @@ def test_damage_is_reported_and_reading_goes_on():
     assert [(row[2], row[-1]) for row in parse_archive(damaged)] == [
         ("folded line", fault) for fault in ("no length", None, "cut off")
     ]
-    assert [row[-1] for row in parse_archive(gzip.compress(good) + gzip.compress(good)[:30])][-1] == "broken compression"
+    assert [
+        row[-1] for row in parse_archive(gzip.compress(good) + gzip.compress(good)[:30])
+    ][-1] == "broken compression"
 
 
 def test_no_rows(spark, root):
