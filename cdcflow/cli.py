@@ -203,7 +203,8 @@ def backfill(
     spark: SparkSession, curated: str, progress: str, campaigns: str, start: str, end: str, table: str | None = None
 ) -> None:
     """Rebuild the curated partitions from START up to END from exports of the source tables."""
-    maintain.backfill_period(_existing_curated(spark, curated), *_exports(spark, progress, campaigns), start, end, table)
+    stored = _existing_curated(spark, curated)
+    maintain.backfill_period(stored, *_exports(spark, progress, campaigns), start, end, table)
 
 
 def purge(spark: SparkSession, curated: str, feed: str, table: str | None = None) -> None:

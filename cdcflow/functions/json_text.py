@@ -61,8 +61,10 @@ def exactly(value: Column, json_types: Sequence[str], spark_type: str) -> Column
 def _exactly_typed(record: Column, fields: tuple[Field, ...], text: Column | None = None) -> Column:
     def value(field: Field) -> Column:
         leaf = record[field.attribute]
+        if isinstance(field, Number):
+            return exactly(leaf, ["BIGINT"], "int")
         if not isinstance(field, Records):
-            return exactly(leaf, ["BIGINT"], "int") if isinstance(field, Number) else exactly(leaf, ["STRING"], "string")
+            return exactly(leaf, ["STRING"], "string")
         listed = ArrayType(_variant_leaves(field.fields))
         elements = leaf.try_cast(listed)
         if text is not None:

@@ -172,7 +172,9 @@ class CuratedTable(StoredTable):
         return (day_of if self.grain == "day" else month_of)(CURATED_PARTITION)
 
     def stage(self, rows: DataFrame) -> list[str]:
-        missing = {name: F.lit(None).cast(kind) for name, kind in self.added_columns.items() if name not in rows.columns}
+        missing = {
+            name: F.lit(None).cast(kind) for name, kind in self.added_columns.items() if name not in rows.columns
+        }
         return super().stage(rows.withColumns(missing | {self.partition_by: self.partition_of()}))
 
     def commit(self, base: Commit, kept: Sequence[str], added: Sequence[str], **notes: Any) -> None:

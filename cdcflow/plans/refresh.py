@@ -161,7 +161,8 @@ class CuratedRefresher:
                 months = set(map(partition_value, new))
                 near = [folder for folder in old if self.rules == "faithful" or partition_value(folder) in months]
                 keys = changed.select(*progress.keys).distinct()
-                touched.append(self._audiences_of(join_on(progress.read_folders(near), keys, keys.columns, "left_semi")))
+                before = join_on(progress.read_folders(near), keys, keys.columns, "left_semi")
+                touched.append(self._audiences_of(before))
         if self._split(self.mirror.campaigns)[1]:
             touched.append(join_on(self.audiences.read(), self._revised_campaigns(), ["campaign_id"], "left_semi"))
         if not touched:

@@ -35,8 +35,9 @@ SELECT '{source}' AS source_table, {"user_id" if "user_id" in keys else "NULL"},
 FROM {latest(arrivals, keys, "arrival_no DESC NULLS LAST")} WHERE updated_at IS NOT NULL"""
 
 
+_ITEM_KEY = "user_id, campaign_id"
 _PROGRESS_COPY = _copy(
-    "progress", "user_Campaign", "progress_items", "user_id, campaign_id", ITEM, "progress_details", TASK, "reward_earned"
+    "progress", "user_Campaign", "progress_items", _ITEM_KEY, ITEM, "progress_details", TASK, "reward_earned"
 )
 _CAMPAIGN_COPY = _copy(
     "campaign", "campaignInfo", "campaign_info", "campaign_id", CAMPAIGN, "campaign_tasks", OFFER, "reward_amount"

@@ -106,7 +106,8 @@ def _state_of(spark: SparkSession, name: str | None) -> dict:
 
 
 def _set_state(spark: SparkSession, name: str, **state: object) -> None:
-    spark.sql(f"ALTER TABLE {_identifier(name)} SET TBLPROPERTIES ('{_STATE_PROPERTY}' = {sql_text(json.dumps(state))})")
+    text = sql_text(json.dumps(state))
+    spark.sql(f"ALTER TABLE {_identifier(name)} SET TBLPROPERTIES ('{_STATE_PROPERTY}' = {text})")
 
 
 def _alter_partitions(spark: SparkSession, name: str, action: str, separator: str, clauses: Iterable[str]) -> None:
@@ -147,8 +148,8 @@ def publish_table(table: StoredTable, name: str) -> None:
         columns = ["load", table.partition_by] if by_load else [table.partition_by]
         _create_table(spark, idle, table.location(), table.file_format, schema, *columns, **table.read_options)
     _alter_partitions(spark, idle, "DROP", ", ", map(partition, sorted(listed.difference(head.folders))))
-    added = [folder for folder in head.folders if folder not in listed]
-    _alter_partitions(spark, idle, "ADD", " ", (f"{partition(f)} LOCATION {sql_text(table.location(f))}" for f in added))
+    added = [f"{partition(f)} LOCATION {sql_text(table.location(f))}" for f in head.folders if f not in listed]
+    _alter_partitions(spark, idle, "ADD", " ", added)
     _set_state(spark, idle, layout=layout, version=head.version)
     _switch(spark, name, live, table.schema)
 

@@ -113,7 +113,9 @@ class StoredTable:
         if not folders:
             return empty_frame(self.spark, self.schema)
         paths = [self.location(folder) for folder in folders]
-        return read_files(self.spark, paths, self.file_format, self.schema, basePath=self.location(), **self.read_options)
+        return read_files(
+            self.spark, paths, self.file_format, self.schema, basePath=self.location(), **self.read_options
+        )
 
     def stage(self, rows: DataFrame) -> list[str]:
         """Write rows to new folders, which are no part of the table until they are committed."""

@@ -100,7 +100,9 @@ def _contributions(items: DataFrame, *kept: str) -> DataFrame:
         "completed_count": F.col(ITEM_STATE).isin(*COMPLETED_STATES),
         "reward_total": F.col(ITEM_TOTAL),
     }
-    return items.select(*ITEM_KEY, *kept, *[or_zero(value.cast("bigint")).alias(name) for name, value in values.items()])
+    return items.select(
+        *ITEM_KEY, *kept, *[or_zero(value.cast("bigint")).alias(name) for name, value in values.items()]
+    )
 
 
 def _summed(changes: DataFrame) -> DataFrame:

@@ -15,7 +15,14 @@ from cdcflow.operators.ordered import range_number, scan_in_order
 from cdcflow.sources.feed import RECORD_SCHEMA
 from cdcflow.sources.tables import KeyedTable, StoredTable
 from cdcflow.specs import schema_of
-from cdcflow.streaming.feed import deliver_split, first_delivery_writer, read_feed, read_feed_stream, run_batches, run_stream
+from cdcflow.streaming.feed import (
+    deliver_split,
+    first_delivery_writer,
+    read_feed,
+    read_feed_stream,
+    run_batches,
+    run_stream,
+)
 
 _SOURCED_RECORD = schema_of(RECORD_SCHEMA, source_table="string")
 _MARKED_RECORD = schema_of(RECORD_SCHEMA, high_mark="timestamp")

@@ -112,7 +112,9 @@ def test_a_file_that_lands_late_is_read_and_no_file_twice(spark, root):
 
     deliver(batches(spark, batch(9, record(1, progress("u1")))), f"{root}/feed/day=a b%[1]")
     capture()
-    deliver(batches(spark, batch(1, record(2, progress("u2"))) | {"received_at": START - timedelta(99)}), f"{root}/feed")
+    deliver(
+        batches(spark, batch(1, record(2, progress("u2"))) | {"received_at": START - timedelta(99)}), f"{root}/feed"
+    )
     late = capture().table
     assert bag(late.read_folders(late.head.added), "userID") == {("u2",): 1}
     version = late.head.version
@@ -141,7 +143,9 @@ def test_the_catalog_hears_only_of_changed_partitions_and_every_run_is_logged(sp
     refresher.refresh(feed(spark, *changes))
     assert all(text.startswith("SHOW") for text in statements)
     assert bag(spark.table(f"{database}.t"), ITEM_TOTAL) == {(10,): 2, (2,): 1}
-    assert bag(refresher.curated.runs.read(), "job", "status") == {("build", "SUCCEEDED"): 1, ("refresh", "SUCCEEDED"): 3}
+    assert bag(refresher.curated.runs.read(), "job", "status") == {
+        ("build", "SUCCEEDED"): 1, ("refresh", "SUCCEEDED"): 3
+    }
 
 
 def test_times_down_to_the_second_need_only_a_partition_per_day(spark, root, database):
@@ -156,7 +160,9 @@ def test_times_down_to_the_second_need_only_a_partition_per_day(spark, root, dat
     assert listed_partitions(spark, backing_table(spark, name)) == ["2025-03-01", "2025-03-02", "unknown"]
     assert refresher.curated.folders_of(["2025-03-02"]) == untouched
     changed = spark.table(name).where("user_id IN ('0', 'new')")
-    assert bag(changed, "created_at", ITEM_TOTAL) == {(MARCH, 7): 1, ("", 10): 1} and spark.table(name).count() == 100_001
+    assert bag(
+        changed, "created_at", ITEM_TOTAL
+    ) == {(MARCH, 7): 1, ("", 10): 1} and spark.table(name).count() == 100_001
 
     reopened = CuratedRefresher(spark, root).curated
     maintain.backfill_period(reopened, items(spark), campaigns(spark), MARCH, "2025-03-01T12", name)
@@ -166,7 +172,9 @@ def test_times_down_to_the_second_need_only_a_partition_per_day(spark, root, dat
 
 
 def test_a_time_too_long_for_a_folder_name_is_shortened_not_fatal(spark, root):
-    rows = [progress("u1", created_at="x" * 300), progress("u2", created_at="x" * 301), progress("u3", created_at=":" * 90)]
+    rows = [
+        progress("u1", created_at="x" * 300), progress("u2", created_at="x" * 301), progress("u3", created_at=":" * 90)
+    ]
     refresher = CuratedRefresher(spark, root)
     refresher.initialize(items(spark, *rows), campaigns(spark, campaign()))
     refresher.apply(feed(spark, record(1, rows[0] | {ITEM_TOTAL: 1})))
@@ -189,7 +197,9 @@ def test_added_columns_leave_old_files_alone(spark, root, database):
         table.append(objects(spark, *rows, *later), f"{database}.t", added)
     found = spark.table(f"{database}.t")
     assert found.columns == [*CURATED_COLUMNS, "boost", "kind"] and first in table.curated.head.folders
-    assert bag(found, "user_id", "boost", "kind") == Counter([("old", None, None), ("new", 2.0, "tv"), ("odd", None, None)])
+    assert bag(found, "user_id", "boost", "kind") == Counter(
+        [("old", None, None), ("new", 2.0, "tv"), ("odd", None, None)]
+    )
     assert bag(table.quarantine.read(), "body") == {("{",): 1}
 
 

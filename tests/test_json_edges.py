@@ -30,7 +30,8 @@ from tests.samples import (
 
 def test_a_crawl_returns_every_path_and_reports_those_without_a_column(spark, root, database):
     wide = json.dumps({"title": "wide", "map": {f"k{n}": n for n in range(25_000)}})
-    rows = [("campaign_info/1", 0, wide), ("user_campaign/1", 0, '{"Note": 1, "note": 2}'), ("user_campaign/2", 0, '{"Note": 3}')]
+    rows = [("campaign_info/1", 0, wide), ("user_campaign/1", 0, '{"Note": 1, "note": 2}')]
+    rows.append(("user_campaign/2", 0, '{"Note": 3}'))
     crawler = Crawler(spark, root)
     assert bag(crawler.crawl(objects(spark, *rows), database), "table_name") == {
         ("campaign_info",): 25_002,
@@ -44,10 +45,14 @@ def test_a_crawl_returns_every_path_and_reports_those_without_a_column(spark, ro
 
 
 def test_the_discovered_columns_are_counted_through_the_catalog(spark, root):
-    rows = [("user_campaign/1", 0, '{"a": 1, "b": [true]}'), ("user_campaign/2", 0, '{"a": 2.5}'), ("campaign_info/1", 0, '{"c": null}')]
-    objects(spark, *rows).write.parquet(f"{root}/raw_objects.parquet")
+    rows = [("user_campaign/1", 0, '{"a": 1, "b": [true]}'), ("user_campaign/2", 0, '{"a": 2.5}')]
+    objects(spark, *rows, ("campaign_info/1", 0, '{"c": null}')).write.parquet(f"{root}/raw_objects.parquet")
     assert bag(building_blocks.discovered_columns(spark, root)) == Counter(
-        [("user_campaign", "a", "double", 2), ("user_campaign", "b", "array<boolean>", 1), ("campaign_info", "c", "string", 0)]
+        [
+            ("user_campaign", "a", "double", 2),
+            ("user_campaign", "b", "array<boolean>", 1),
+            ("campaign_info", "c", "string", 0),
+        ]
     )
 
 
@@ -90,7 +95,9 @@ def test_a_loosely_typed_table_gives_only_whole_numbers(spark):
 def test_catching_up_accounts_for_items_that_share_an_object_key(spark, root):
     landed = [progress("u1", "102"), progress("u2"), progress("u2", created_at=APRIL)]
     items(spark, *landed).write.parquet(f"{root}/user_campaign.parquet")
-    export = [progress("u1", "101"), landed[0], progress("u2", created_at=APRIL, total=1), progress("u3", created_at=None)]
+    export = [
+        progress("u1", "101"), landed[0], progress("u2", created_at=APRIL, total=1), progress("u3", created_at=None)
+    ]
     items(spark, *export).write.parquet(f"{root}/progress_items.parquet")
     assert bag(building_blocks.raw_zone_catch_up(spark, root)) == Counter(
         [

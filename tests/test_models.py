@@ -57,7 +57,9 @@ def test_failure_predictions_depend_neither_on_later_verdicts_nor_on_row_order(s
         return F.when(is_answer, tried.withField(state, F.lit("VALIDATED"))).otherwise(tried)
 
     blinded = export.withColumn("progress_details", F.transform("progress_details", blind)).repartition(5)
-    first, second = (dicts(models.predict_failure(rows, defined, insights.TRAINING_CUTOFF)) for rows in (export, blinded))
+    first, second = (
+        dicts(models.predict_failure(rows, defined, insights.TRAINING_CUTOFF)) for rows in (export, blinded)
+    )
     assert any(row["label"] for row in first) and not any(row["label"] for row in second)
     assert Counter(tuple((row | {"label": 0}).values()) for row in first) == Counter(tuple(r.values()) for r in second)
 

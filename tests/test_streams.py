@@ -155,7 +155,9 @@ def test_a_micro_batch_reads_no_stored_history(spark, root):
     # Deliberately corrupted: reading any earlier input or output would now fail.
     for file in [*Path(root, "feed").rglob("*.parquet"), *Path(root, "output").rglob("*.parquet")]:
         file.write_bytes(b"gone")
-    deliver(feed(spark, record(1, progress("old"), arrival_no=3), record(4, progress("old"), at=9 * DAY)), f"{root}/feed")
+    deliver(
+        feed(spark, record(1, progress("old"), arrival_no=3), record(4, progress("old"), at=9 * DAY)), f"{root}/feed"
+    )
     job.run(f"{root}/feed", f"{root}/checkpoint")
     assert bag(job.table.read_folders(job.table.head.added), "user_id", "facts") == {("old", 2): 1}
 

@@ -38,7 +38,9 @@ def test_versions_end_with_the_next_write_or_delete(life):
 
 
 def test_a_change_at_the_instant_itself_is_not_yet_in_force(spark, life):
-    assert bag(history.table_as_of(items(spark), life, PROGRESS, START + DAY), "total_task_rewards_earned") == rows((25,))
+    assert bag(
+        history.table_as_of(items(spark), life, PROGRESS, START + DAY), "total_task_rewards_earned"
+    ) == rows((25,))
 
 
 def test_a_day_shows_its_last_state_and_nothing_while_deleted(spark, life):
@@ -49,7 +51,9 @@ def test_a_day_shows_its_last_state_and_nothing_while_deleted(spark, life):
 
 def test_a_repeated_task_stands_for_its_last_try(spark, life):
     events = history.task_events(items(spark), life).where("seq = 2")
-    assert bag(events, "task_id", "old_state", "new_state") == rows(("t1", "PENDING", "VALIDATED"), ("t2", None, "VALIDATED"))
+    assert bag(events, "task_id", "old_state", "new_state") == rows(
+        ("t1", "PENDING", "VALIDATED"), ("t2", None, "VALIDATED")
+    )
 
 
 def test_anomalies_depend_on_the_export(spark, life):
@@ -63,7 +67,9 @@ def test_transitions_and_the_ledger_count_a_delete(spark, life):
         ("INPROGRESS", "COMPLETED", 3600), ("COMPLETED", "(deleted)", 23 * 3600), ("(deleted)", "INPROGRESS", 86_400)
     )
     export = items(spark, progress(), progress(campaign="102", total=100))
-    assert bag(history.reward_ledger(export, life), "seq", "amount", "balance") == rows((2, 15, 125), (3, -25, 100), (4, 5, 105))
+    assert bag(
+        history.reward_ledger(export, life), "seq", "amount", "balance"
+    ) == rows((2, 15, 125), (3, -25, 100), (4, 5, 105))
 
 
 def test_a_revision_applies_from_its_own_second(spark):
@@ -76,7 +82,9 @@ def test_a_revision_applies_from_its_own_second(spark):
 
 
 def test_collisions_and_stale_objects_go_by_arrival(spark):
-    records = feed(spark, record(5, progress(campaign="102"), arrival_no=1), record(4, progress(campaign="101"), arrival_no=2))
+    records = feed(
+        spark, record(5, progress(campaign="102"), arrival_no=1), record(4, progress(campaign="101"), arrival_no=2)
+    )
     assert bag(audits.key_collisions(records), "winner_campaign_id", "lost_campaign_ids") == rows(("101", "102"))
     assert bag(audits.stale_objects(records), "landed_seq", "newest_seq", "versions_behind") == rows((4, 5, 1))
 
@@ -84,7 +92,9 @@ def test_collisions_and_stale_objects_go_by_arrival(spark):
 def test_reconciling_names_each_kind_of_difference(spark):
     source = items(spark, progress("same"), progress("missing"), progress("twice"), progress("differs"))
     raw = [progress("same"), progress("left"), progress("twice"), progress("twice", created_at=APRIL)]
-    assert bag(audits.reconcile(source, items(spark, *raw, progress("differs", total=None))), "user_id", "finding") == rows(
+    assert bag(
+        audits.reconcile(source, items(spark, *raw, progress("differs", total=None))), "user_id", "finding"
+    ) == rows(
         ("missing", "missing"), ("left", "leftover"), ("twice", "duplicated"), ("differs", "differs")
     )
 
@@ -93,7 +103,9 @@ def test_a_wrong_total_an_excess_reward_and_a_second_too_late(spark):
     deadline = "2025-03-02T10:00:00Z"
     tasks = [task("t1", reward=20), task("t2", reward=30), task("t3", reward=0, validated_at="2025-03-02T10:00:01Z")]
     item = items(spark, progress(tasks=tasks, total=20), progress("empty", tasks=[], total=0))
-    defined = campaigns(spark, campaign(offers=[offer("t1", 20, deadline), offer("t2", 10, deadline), offer("t3", 5, deadline)]))
+    defined = campaigns(
+        spark, campaign(offers=[offer("t1", 20, deadline), offer("t2", 10, deadline), offer("t3", 5, deadline)])
+    )
     assert bag(audits.total_mismatches(item), "user_id", "task_sum", "difference") == rows(("u1", 50, -30))
     assert bag(audits.rule_violations(item, defined), "task_id", "excess_reward", "seconds_late") == rows(
         ("t2", 20, 0), ("t3", 0, 1)
@@ -101,7 +113,8 @@ def test_a_wrong_total_an_excess_reward_and_a_second_too_late(spark):
 
 
 def test_a_deadline_at_the_campaign_s_end_is_no_problem(spark):
-    offers = [offer("t1", deadline="2025-09-30T23:59:59Z"), offer("t1", deadline="2025-10-01T00:00:00Z"), offer("", deadline="")]
+    offers = [offer("t1", deadline="2025-09-30T23:59:59Z"), offer("t1", deadline="2025-10-01T00:00:00Z")]
+    offers.append(offer("", deadline=""))
     assert bag(audits.definition_problems(campaigns(spark, campaign(offers=offers))), "problem", "occurrences") == rows(
         ("repeated_task", 1), ("deadline_after_end", 1), ("missing_task_id", 1), ("bad_time", 1)
     )
@@ -118,7 +131,9 @@ def played(spark):
 
 
 def test_scorecard_and_funnel(played):
-    scores = bag(reports.scorecard(*played), "campaign_id", "user_count", "failed_rows", "reward_paid", "completion_rate")
+    scores = bag(
+        reports.scorecard(*played), "campaign_id", "user_count", "failed_rows", "reward_paid", "completion_rate"
+    )
     assert scores == rows(("101", 3, 3, 40, 1 / 3), ("102", 0, 0, 0, None))
     funnel = reports.task_funnel(*played).where("campaign_id = '101'")
     assert bag(funnel, "step_no", "tried_users", "validated_users", "through_users") == rows((1, 3, 1, 1), (2, 2, 2, 1))
