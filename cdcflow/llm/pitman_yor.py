@@ -7,7 +7,7 @@ The sampler is a blocked Gibbs sampler that needs no restaurant in one place. A
 draw of the parent's distribution make the seatings of all (context, word) pairs independent of each other, so the
 pairs are spread over shards by their hash and a frequent context overloads none. Each sweep sums the tables per
 word, redraws the parent's seating and those variables, and then reseats every pair. Predictive probabilities are
-averaged over the sweeps after the burn-in. The driver sees three totals per bucket of words and sweep.
+averaged over the sweeps after the burn-in. Only three totals per sweep are collected.
 """
 
 from __future__ import annotations

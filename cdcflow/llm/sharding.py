@@ -2,7 +2,7 @@
 
 Linked nodes start out spread evenly. In each pass a node asks to join the shard that has most of its neighbours,
 and quotas between each pair of shards admit the best requests that leave no shard above its capacity. Nodes without
-links are placed last, where they level the shards. Only totals per shard reach the driver.
+links are placed last, where they level the shards. Only totals per shard are collected.
 """
 
 from __future__ import annotations
@@ -110,7 +110,7 @@ def propagate_labels(
     No move takes a shard above ``1 + slack`` times the mean size, so a group of linked nodes that doesn't fit is
     split. Shards differ from the mean by at most that, or by about the largest node. Ties are settled by hashes,
     the same way in every run. Loops, repeated edges and edges with a null or unknown end are ignored. It stops
-    after ``passes`` passes, or when nothing can move. The driver handles up to 512 totals per pair of shards.
+    after ``passes`` passes, or when nothing can move. Up to 512 totals per pair of shards are collected.
     """
     ends = edges.where(F.col("a") != F.col("b")).select("a", "b")
     arcs = Interim(ends.union(ends.select("b", "a")).toDF("node", "neighbour").distinct()).rows

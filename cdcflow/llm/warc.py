@@ -255,7 +255,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     captures = records.where(F.col("type").isin(*CAPTURE_TYPES)).dropDuplicates(["record_id"])
     described = F.struct("record_id", "target_uri", "date", "payload_bytes", "payload_digest")
     originals = captures.select(F.col("record_id").alias("wanted"), described.alias("original"))
-    # A response looks for itself and finds nothing, which keeps the many null references off one task.
+    # A response looks for itself and finds nothing, which keeps the many null keys off one task.
     wanted = F.coalesce("refers_to", F.concat("record_id", F.lit(" ")))
     responses = captures.select(
         F.col("record_id").alias("capture_id"), record.alias("response"), wanted.alias("wanted")
