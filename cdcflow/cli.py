@@ -81,7 +81,7 @@ def _started(refresher: CuratedRefresher, progress: str | None, campaigns: str |
     if bool(progress) != bool(campaigns):
         raise ValueError("Give both --progress and --campaigns to start from exports, or neither to start empty")
     if progress:
-        refresher.initialize(*_exports(refresher.curated.spark, progress, campaigns))
+        refresher.initialize(*_exports(refresher.spark, progress, campaigns))
     return refresher
 
 

@@ -39,7 +39,7 @@ logger = logging.getLogger(__name__)
 
 UNREADABLE = "unreadable"
 
-# The catalog and the driver hold a table's schema, so it has the most frequent paths up to these bounds.
+# A table's schema is held in memory and in the catalog, so it has the most frequent paths up to these bounds.
 MAX_SCHEMA_PATHS = 2_000
 MAX_SCHEMA_DEPTH = 32
 LOOKBACK = timedelta(days=7)

@@ -37,7 +37,7 @@ Grain = Literal["created_at", "day", "month"]
 TASK_FIELDS = tuple(field.column for field in PROGRESS.list_field.fields)
 
 _PARTITION_COLUMNS = {"created_at": CURATED_PARTITION, "day": "created_day", "month": "created_month"}
-_FOLDER_FIGURES = schema_of(load="string", value="string", row_count="bigint", reward_sum="bigint")
+_FOLDER_FIGURES = schema_of(written_in="string", value="string", row_count="bigint", reward_sum="bigint")
 
 TYPED_MAPPING = (
     Mapping("user_id", "string", "user_id", "string"),
@@ -188,12 +188,12 @@ class CuratedTable(StoredTable):
         for load in self.loads():
             if load not in measured:
                 rows = self.read_folders([folder for folder in folders if load_of(folder) == load])
-                partitions = rows.groupBy(F.lit(load).alias("load"), F.col(self.partition_by).alias("value"))
+                partitions = rows.groupBy(F.lit(load).alias("written_in"), F.col(self.partition_by).alias("value"))
                 sizes = partitions.agg(F.count("*").alias("row_count"), total("reward_earned").alias("reward_sum"))
                 measured.add(load)
                 known.append(sizes, loads=sorted(measured.intersection(self.loads())))
         known.tidy()
-        current = {"load": list(map(load_of, folders)), "value": list(map(partition_value, folders))}
+        current = {"written_in": list(map(load_of, folders)), "value": list(map(partition_value, folders))}
         current = self.spark.createDataFrame(pa.table(current, pa.schema(dict.fromkeys(current, pa.string()))))
         sizes = join_on(known.read(), current, current.columns, "left_semi", match_nulls=True)
         sums = sizes.agg(*[total(name).alias(name) for name in ("row_count", "reward_sum")]).collect()[0]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +14,7 @@ from cdcflow.campaigns import CURATED_PARTITION
 from cdcflow.operators.joins import join_on
 from cdcflow.plans.curate import CuratedTable, Grain, task_rows
 from cdcflow.plans.replicas import MONTH, Mirror, Replica, Rules, is_live
+from cdcflow.session import together
 from cdcflow.sources.bookmarks import FileBookmark, rows_after
 from cdcflow.sources.catalog import publish_table
 from cdcflow.sources.feed import BATCH_SCHEMA, spread_for_parsing
@@ -52,6 +53,7 @@ class CuratedRefresher:
         grain: Grain | None = None,
         measured: bool = False,
     ):
+        self.spark = spark
         self.mirror = Mirror(spark, root, rules)
         self.curated = CuratedTable(spark, f"{root}/curated", grain, measured)
         self.audiences = StoredTable(spark, f"{root}/audiences", _AUDIENCE)
@@ -68,12 +70,16 @@ class CuratedRefresher:
             return
         with self.curated.runs.record("build") as run:
             run.step("copy tables")
-            self.mirror.progress.replace(progress)
-            self.mirror.campaigns.replace(campaigns)
-            copied = self.mirror.progress.versions()
-            self.audiences.replace(self._audiences_of(copied))
+            copies = self.mirror.progress, self.mirror.campaigns
+            together(self.spark, partial(copies[0].replace, progress), partial(copies[1].replace, campaigns))
             run.step("transform")
-            self.curated.replace(task_rows(copied, self.mirror.campaigns.live()), **self._covering())
+            progress, campaigns = (copy.versions() for copy in copies)
+            folders, _ = together(
+                self.spark,
+                partial(self.curated.stage, task_rows(progress, campaigns)),
+                partial(self.audiences.replace, self._audiences_of(progress)),
+            )
+            self.curated.commit(self.curated.head, [], folders, **self._covering())
             self._publish(run)
 
     def refresh(self, records: DataFrame, until: datetime | None = None) -> None:
@@ -150,13 +156,16 @@ class CuratedRefresher:
         return join_on(after, _deadlines(before), after.columns, "left_anti", match_nulls=True).select("campaign_id")
 
     def _affected_places(self) -> list[tuple[str | None, str]]:
-        """Each partition where a changed item was or now is, or a revised campaign has users, with its months."""
-        progress, touched = self.mirror.progress, []
+        """Each partition where a changed item was or now is, or a revised campaign has users, with its months.
+
+        The changed items are added to ``audiences`` meanwhile.
+        """
+        progress, touched, steps = self.mirror.progress, [], []
         old, new = self._split(progress)
         if new:
             changed = progress.read_folders(new)
-            self.audiences.append(self._audiences_of(changed))
-            touched.append(self.audiences.read_folders(self.audiences.head.added))
+            touched.append(self._audiences_of(changed))
+            steps.append(partial(self.audiences.append, touched[0]))
             if self.rules != "raw":
                 months = set(map(partition_value, new))
                 near = [folder for folder in old if self.rules == "faithful" or partition_value(folder) in months]
@@ -174,7 +183,7 @@ class CuratedRefresher:
                 join_on(self.audiences.read().where("partition = 'unknown'"), places, ["partition"], "left_semi")
                 .select(*_PLACE)
             )
-        return list(map(tuple, places.distinct().collect()))
+        return list(map(tuple, together(self.spark, places.distinct().collect, *steps)[0]))
 
     def _publish(self, run: Run) -> None:
         if self.table_name:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +23,7 @@ from cdcflow.operators.changes import (
 from cdcflow.operators.joins import join_on
 from cdcflow.plans.capture import decode_feed
 from cdcflow.plans.feed_log import quarantine_table
-from cdcflow.session import cached
+from cdcflow.session import cached, together
 from cdcflow.sources.files import write_partitioned
 from cdcflow.sources.tables import KeyedTable
 from cdcflow.specs import TableSpec, schema_of
@@ -65,18 +66,18 @@ class Replica(KeyedTable):
         version = ["seq", *ARRIVAL_ORDER] if rules == "faithful" else ARRIVAL_ORDER
         super().__init__(spark, root, schema, keys, version, partition_by=MONTH if spec is PROGRESS else None)
 
-    def apply(self, decoded: DataFrame, batch: str | None = None, lowest_seq: int | None = None) -> None:
-        """Store the part of a decoded feed that concerns this table.
+    def updates(self, decoded: DataFrame, lowest_seq: int | None = None) -> DataFrame:
+        """The part of a decoded feed that this table has to store.
 
-        Given its ``lowest_seq``, a faithful copy doesn't store again the changes that it already has.
+        Given the feed's ``lowest_seq``, a faithful copy leaves out the changes that it already has.
         """
         if self.rules != "faithful":
-            self.upsert(self.latest(writes_in(decoded, self.spec).withColumns(self._derived)), batch)
-            return
-        updates = changes_in(decoded, self.spec)
-        if self.has_increments:
-            updates = not_yet_stored(updates, self.versions(), ["seq"], lowest_seq)
-        self.upsert(updates, batch)
+            return self.latest(writes_in(decoded, self.spec).withColumns(self._derived))
+        changes = changes_in(decoded, self.spec)
+        return not_yet_stored(changes, self.versions(), ["seq"], lowest_seq) if self.has_increments else changes
+
+    def apply(self, decoded: DataFrame) -> None:
+        self.upsert(self.updates(decoded))
 
     def live(self, *also: str) -> DataFrame:
         """The current items, each with the ``seq`` of its last write, or null if it was never changed."""
@@ -124,11 +125,11 @@ class Mirror:
         with cached(relevant.withColumn("new_image", F.when(is_bad, F.col("new_image")))) as decoded:
             counts = [F.count_if(is_bad), *[F.count_if(is_from(spec) & ~is_bad) for spec in SOURCE_TABLES]]
             lowest_seq, bad, *changed = decoded.agg(F.min("seq"), *counts).collect()[0]
+            writes = [partial(self.quarantine.upsert, decoded.where(is_bad), batch)] if bad else []
             for replica, count in zip((self.progress, self.campaigns), changed, strict=True):
                 if count:
-                    replica.apply(decoded, batch, lowest_seq)
-            if bad:
-                self.quarantine.upsert(decoded.where(is_bad), batch)
+                    writes.append(partial(replica.upsert, replica.updates(decoded, lowest_seq), batch))
+            together(feed.sparkSession, *writes)
 
     def tidy(self) -> None:
         for table in (self.progress, self.campaigns, self.quarantine):
