@@ -4,5 +4,8 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with the job, so executors need not have this package installed.
+from cdcflow import session
+
+# Task code travels with the job, together with what its modules import, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(session)

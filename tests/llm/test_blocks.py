@@ -1,7 +1,11 @@
+import subprocess
+import sys
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from cdcflow.llm import arrays, blocks
 from tests.llm.corpus import words_of
@@ -18,6 +22,11 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     assert len(set(zip(words, hashes.tolist(), strict=True))) == len(set(words)) == len(set(hashes.tolist()))
 
 
+def test_task_code_loads_where_the_package_is_not_installed(root):
+    load = "import pickle, sys; sys.modules['cdcflow'] = None; pickle.loads(sys.stdin.buffer.read())"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps([arrays, blocks]), cwd=root, check=True)
+
+
 def test_slices_hold_the_limit_or_one_row():
     batch = pa.record_batch({"text": ["aaaa", None, "bb", "c" * 20, "d"]})
     assert [part.num_rows for part in arrays.slices([batch], "text", 6)] == [3, 1, 1]
