@@ -286,14 +286,15 @@ class QualityRules:
 
 
 def _language_norms(measures: DataFrame, min_deviation: float) -> DataFrame:
-    """The median and deviation of log10 perplexity per language, from a histogram of its distinct texts."""
+    """The median and deviation of log10 perplexity per language, over its distinct texts.
+
+    The values are binned, so each task sends a small histogram per language however many texts it has.
+    """
     texts = measures.select("lang", "row_hash", F.round(F.log10("perplexity") * _BINS_PER_DECADE).alias("bin"))
-    histogram = texts.distinct().groupBy("lang", "bin").count()
-    language = Window.partitionBy("lang")
-    shares = histogram.withColumn("share", F.sum("count").over(language.orderBy("bin")) / F.sum("count").over(language))
-    low, median, high = (F.min(F.when(F.col("share") >= q, F.col("bin"))) / _BINS_PER_DECADE for q in (0.25, 0.5, 0.75))
+    quartiles = texts.distinct().groupBy("lang").agg(F.percentile("bin", [0.25, 0.5, 0.75]).alias("quartiles"))
+    low, median, high = (F.col("quartiles")[place] / _BINS_PER_DECADE for place in range(3))
     deviation = F.greatest((high - low) / 1.349, F.lit(min_deviation))
-    return shares.groupBy("lang").agg(median.alias("median"), deviation.alias("deviation"))
+    return quartiles.select("lang", median.alias("median"), deviation.alias("deviation"))
 
 
 def _judge(docs: DataFrame, rules: QualityRules) -> DataFrame:
