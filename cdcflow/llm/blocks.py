@@ -226,6 +226,18 @@ def visit(blocks: DataFrame, work: Callable[..., Columns], schema: str, *mails:
     return blocks.groupBy("block").cogroup(reduce(DataFrame.union, kinds).groupBy("receiver")).applyInArrow(run, schema)
 
 
+def visit_with_rows(
+    blocks: DataFrame, rows: DataFrame, work: Callable[[Block, pa.Table], Columns], schema: str
+) -> DataFrame:
+    """Call ``work(block, its_rows)`` once per block that ``rows`` name in their ``block`` column."""
+    types = _arrow_schema(schema)
+
+    def run(block: pa.Table, own: pa.Table) -> pa.Table:
+        return pa.table(work(_unpack(block["body"][0]), own), schema=types) if own.num_rows else types.empty_table()
+
+    return blocks.groupBy("block").cogroup(rows.groupBy("block")).applyInArrow(run, schema)
+
+
 def count_keys(
     blocks: DataFrame, keys_of: Callable[[Block], tuple[np.ndarray, np.ndarray]], buckets: int, enough: int
 ) -> tuple[Interim, Mail]:

@@ -6,7 +6,8 @@ anchor form a *segment*. Anchors are counted over the whole corpus; one that occ
 segments go to their anchor's bucket, which sorts their suffixes, takes the common prefix of each with the next, and
 scans those lengths with a stack (Abouelhoda, Kurtz and Ohlebusch, 2004). Each interval that the scan closes is a
 string that can't be extended to the right, with all its occurrences. It is reported if they don't all follow the
-same byte. A repeat longer than a segment is found as overlapping pieces, which are chained afterwards.
+same byte. A repeat longer than a segment is found as overlapping pieces. Those with the same occurrences are chained,
+and each chain is extended along the texts until its occurrences differ on both sides.
 
 A block sends equal segments once. The windows of a very frequent anchor are sent one by one, by their own hashes,
 so no bucket grows with the frequency of a phrase.
@@ -14,7 +15,8 @@ so no bucket grows with the frequency of a phrase.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -33,6 +35,9 @@ _TILE = 1 << 15
 _SEGMENTS_AT_ONCE = 20_000
 _PIECE = [("segment", "u4"), ("column", "u1"), ("length", "u2"), ("first_id", "i8")]
 _Received = tuple[np.ndarray, np.ndarray]
+_FIRST_STEP, _LONGEST_STEP = 128, 1 << 18
+_PASSAGE = ["company", "begin", "end"]
+_PASSAGE_SCHEMA = "company long, begin long, end long"
 
 
 @dataclass(frozen=True)
@@ -209,8 +214,21 @@ def _scan_bucket(
     return blocks.send(bucket, receivers[order], replies.take(order))
 
 
+def _store(docs: DataFrame, search: RepeatSearch) -> tuple[DataFrame, int]:
+    """The texts as stored blocks, and the number of buckets that their size calls for."""
+
+    def build(rows: pa.RecordBatch) -> tuple[Block, int]:
+        text, offsets = arrays.flat_bytes(rows["text"])
+        return {"text": text, "offsets": offsets, **blocks.id_fields(rows["doc_id"])}, len(text)
+
+    texts = docs.select(doc_id(), text_or_empty().cast("binary").alias("text"))
+    stored, size = blocks.store_blocks(texts, build, "text", search.block_bytes)
+    return stored.rows, blocks.bucket_count(size, search.bucket_bytes)
+
+
 def _find(
-    docs: DataFrame,
+    stored: DataFrame,
+    buckets: int,
     search: RepeatSearch,
     reply_type: np.dtype,
     report: Callable[[int, Block, np.ndarray, np.ndarray, np.ndarray], Columns],
@@ -218,10 +236,6 @@ def _find(
 ) -> DataFrame:
     """Call ``report(number, block, texts, starts, pieces)`` with every occurrence of every piece in each block."""
 
-    def build(rows: pa.RecordBatch) -> tuple[Block, int]:
-        text, offsets = arrays.flat_bytes(rows["text"])
-        return {"text": text, "offsets": offsets, **blocks.id_fields(rows["doc_id"])}, len(text)
-
     def anchor_counts(block: Block) -> tuple[np.ndarray, np.ndarray]:
         return np.unique(_anchored_runs(block, search)[0], return_counts=True)
 
@@ -237,14 +251,11 @@ def _find(
         starts = origins[places] + pieces["column"]
         return report(number, block, np.searchsorted(block["offsets"], starts, "right") - 1, starts, pieces)
 
-    texts = docs.select(doc_id(), text_or_empty().cast("binary").alias("text"))
-    stored, size = blocks.store_blocks(texts, build, "text", search.block_bytes)
-    buckets = blocks.bucket_count(size, search.bucket_bytes)
-    _, counts = blocks.count_keys(stored.rows, anchor_counts, buckets, search.hot_anchor)
-    segments = Mail(blocks.visit(stored.rows, send_segments, PARCEL_SCHEMA, counts), search.segment_type)
+    _, counts = blocks.count_keys(stored, anchor_counts, buckets, search.hot_anchor)
+    segments = Mail(blocks.visit(stored, send_segments, PARCEL_SCHEMA, counts), search.segment_type)
     scan = partial(_scan_bucket, search=search, reply_type=reply_type)
     pieces = Mail(Interim(blocks.by_bucket(segments, scan, PARCEL_SCHEMA)).rows, reply_type)
-    return blocks.visit(stored.rows, locate, schema, counts, pieces)
+    return blocks.visit(stored, locate, schema, counts, pieces)
 
 
 def _cut_later_copies(number: int, block: Block, texts: np.ndarray, starts: np.ndarray, pieces: np.ndarray) -> Columns:
@@ -274,7 +285,7 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     - Other columns are ignored.
     """
     schema = "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
-    return _find(docs, search, np.dtype(_PIECE), _cut_later_copies, schema)
+    return _find(*_store(docs, search), search, np.dtype(_PIECE), _cut_later_copies, schema)
 
 
 def _occurrences(number: int, block: Block, texts: np.ndarray, starts: np.ndarray, pieces: np.ndarray) -> Columns:
@@ -288,34 +299,102 @@ def _occurrences(number: int, block: Block, texts: np.ndarray, starts: np.ndarra
     }
 
 
-def repeat_groups(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
-    """Every occurrence of the repeated passages: ``group_id``, ``length``, ``n_occurrences``, ``doc_id``, ``start``.
+def _companies(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each piece as a passage of its *company*, and the members of each company.
 
-    A group lists all occurrences of its passage, within a document too, and the groups cover every repeated
-    window. A passage extends as far as its occurrences stay the same. Where part of it also occurs elsewhere, that
-    part is a group of its own, and may divide the rest. Odd rows are treated as in :func:`remove_repeats`.
+    A company is a set of occurrences, each at a ``shift`` from the first. All pieces of one repeat have the same,
+    so a passage is just a ``begin`` and an ``end`` in that first text.
     """
-    schema = "piece long, block long, row long, doc_id long, start long, length long"
-    found = Interim(_find(docs, search, np.dtype([*_PIECE, ("piece", "i8")]), _occurrences, schema)).rows
-    firsts = found.groupBy("piece").agg(F.min(F.struct("block", "row", "start"))["start"].alias("lead"))
-    placed = join_on(found, firsts, ["piece"]).withColumn("shift", F.col("start") - F.col("lead"))
-    # Pieces of one passage have the same occurrences, each as far from the first one.
-    sets = placed.groupBy("piece").agg(
+    firsts = found.groupBy("piece").agg(F.min(F.struct("block", "row", "start"))["start"].alias("begin"))
+    placed = join_on(found, firsts, ["piece"]).withColumn("shift", F.col("start") - F.col("begin"))
+    pieces = placed.groupBy("piece", "begin", (F.col("begin") + F.col("length")).alias("end")).agg(
         F.bit_xor(F.xxhash64("block", "row", "shift")).alias("company"), F.count("*").alias("n_occurrences")
     )
-    occurrence = ["company", "n_occurrences", "block", "row", "doc_id", "shift"]
-    along = Window.partitionBy(*occurrence).orderBy("lead", "length")
-    reached = F.max(F.col("lead") + F.col("length")).over(along.rowsBetween(Window.unboundedPreceding, -1))
-    chained = (
-        join_on(placed, sets, ["piece"])
-        .withColumn("opens", F.when(F.coalesce(reached < F.col("lead"), F.lit(True)), F.col("lead")))
-        .withColumn("from", F.max("opens").over(along))
+    pieces = Interim(pieces).rows
+    one_each = pieces.groupBy("company", "n_occurrences").agg(F.min("piece").alias("piece"))
+    members = join_on(placed, one_each, ["piece"]).select("company", "n_occurrences", "block", "row", "doc_id", "shift")
+    return pieces.select(*_PASSAGE), Interim(members).rows
+
+
+def _chain(passages: DataFrame) -> DataFrame:
+    """Merge the passages of a company that overlap or touch. They all lie in one text, which bounds the window."""
+    along = Window.partitionBy("company").orderBy("begin", "end")
+    reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.coalesce(reached < F.col("begin"), F.lit(True)), F.col("begin"))
+    chains = passages.withColumn("opens", opens).withColumn("begin", F.max("opens").over(along))
+    return chains.groupBy("company", "begin").agg(F.max("end").alias("end"), F.bool_and("may_grow").alias("may_grow"))
+
+
+def _common_prefix(strings: Sequence[bytes]) -> bytes:
+    """What all of the strings start with, which is what the first and the last in order have in common."""
+    low, high = min(strings), max(strings)
+    size = min(len(low), len(high))
+    differing = (int.from_bytes(low[:size]) ^ int.from_bytes(high[:size])).bit_length()
+    return low[: size - (differing + 7) // 8]
+
+
+def _margins(block: Block, occurrences: pa.Table, step: int) -> Columns:
+    """Up to ``step`` bytes that all of a passage's occurrences in this block have ``before`` it and ``after`` it."""
+    text, offsets, places = block["text"].tobytes(), block["offsets"].tolist(), defaultdict(list)
+    for *passage, row, shift in zip(*(occurrences[name].to_pylist() for name in [*_PASSAGE, "row", "shift"])):
+        places[tuple(passage)].append((offsets[row], offsets[row] + shift, offsets[row + 1]))
+    found = {name: [passage[place] for passage in places] for place, name in enumerate(_PASSAGE)}
+    before, after = [], []
+    for (_, begin, end), own in places.items():
+        before.append(_common_prefix([text[max(at + begin - step, low) : at + begin][::-1] for low, at, _ in own]))
+        after.append(_common_prefix([text[at + end : min(at + end + step, high)] for _, at, high in own]))
+    return found | {"before": before, "after": after}
+
+
+def _grow(rows: pa.RecordBatch, step: int) -> Columns:
+    before, after = (
+        np.array([len(_common_prefix(extremes)) for extremes in rows[side].to_pylist()], np.int64)
+        for side in ("before", "after")
+    )
+    begin, end = rows["begin"].to_numpy() - before, rows["end"].to_numpy() + after
+    return {"company": rows["company"], "begin": begin, "end": end, "may_grow": np.maximum(before, after) == step}
+
+
+def _extend(passages: DataFrame, members: DataFrame, stored: DataFrame, step: int) -> DataFrame:
+    """Extend each passage by up to ``step`` bytes on both sides, as far as all of its occurrences agree.
+
+    Only the smallest and the largest margin matter, so a passage in every block still meets as two per task.
+    """
+    occurrences = join_on(members.select("company", "block", "row", "shift"), passages.select(*_PASSAGE), ["company"])
+    schema = f"{_PASSAGE_SCHEMA}, before binary, after binary"
+    margins = blocks.visit_with_rows(stored, occurrences, partial(_margins, step=step), schema)
+    extremes = margins.groupBy(*_PASSAGE).agg(
+        *[F.array(F.min(side), F.max(side)).alias(side) for side in ("before", "after")]
     )
-    passages = chained.groupBy(*occurrence, "from").agg(F.max(F.col("lead") + F.col("length")).alias("to"))
-    return passages.select(
-        F.xxhash64("company", "from").alias("group_id"),
-        (F.col("to") - F.col("from")).alias("length"),
+    return blocks.map_batches(extremes, partial(map, partial(_grow, step=step)), f"{_PASSAGE_SCHEMA}, may_grow boolean")
+
+
+def repeat_groups(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
+    """Every occurrence of the maximal repeats: ``group_id``, ``length``, ``n_occurrences``, ``doc_id``, ``start``.
+
+    A group lists all occurrences of its passage, within a document too, and the passage is maximal: they differ in
+    the byte before it and in the byte after it, or one of them meets the edge of its text. Every repeated window of
+    ``min_bytes`` lies in the group that has exactly its occurrences, however long that passage is, and also where
+    part of it recurs elsewhere. A long repeat made up entirely of more frequent windows may be left to their groups,
+    since near copies have a number of those that grows with the square of the copies.
+
+    Odd rows are treated as in :func:`remove_repeats`.
+    """
+    stored, buckets = _store(docs, search)
+    schema = "piece long, block long, row long, doc_id long, start long, length long"
+    found = Interim(_find(stored, buckets, search, np.dtype([*_PIECE, ("piece", "i8")]), _occurrences, schema))
+    pieces, members = _companies(found.rows)
+    found.discard()
+
+    passages, step = Interim(_chain(pieces.withColumn("may_grow", F.lit(True)))), _FIRST_STEP
+    while not (growing := passages.rows.where("may_grow")).isEmpty():
+        extended = _extend(growing, members, stored, step).unionByName(passages.rows.where("NOT may_grow"))
+        before, passages, step = passages, Interim(_chain(extended)), min(8 * step, _LONGEST_STEP)
+        before.discard()
+    return join_on(members, passages.rows, ["company"]).select(
+        F.xxhash64("company", "begin").alias("group_id"),
+        (F.col("end") - F.col("begin")).alias("length"),
         "n_occurrences",
         "doc_id",
-        (F.col("from") + F.col("shift")).alias("start"),
+        (F.col("begin") + F.col("shift")).alias("start"),
     )

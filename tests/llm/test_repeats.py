@@ -56,18 +56,37 @@ def test_the_stack_scan_finds_every_interval_of_banana():
     assert prefix_intervals(np.array([0, 1, 3, 0, 0, 2, 0])).tolist() == [[3, 1, 3], [1, 0, 3], [2, 4, 6]]
 
 
+def groups_of(spark, texts, search):
+    """The places of each group, by its id, its count of occurrences and its passage."""
+    groups = defaultdict(set)
+    for row in repeat_groups(documents(spark, [(n, text.decode()) for n, text in texts.items()]), search).collect():
+        passage = texts[row.doc_id][row.start :][: row.length]
+        assert (row.doc_id, row.start) not in groups[row.group_id, row.n_occurrences, passage]
+        groups[row.group_id, row.n_occurrences, passage].add((row.doc_id, row.start))
+    return groups
+
+
+def extended(texts, places, length):
+    """The places and length of a repeat once it has been extended, byte by byte, as far as its occurrences agree."""
+
+    def agree(offset):
+        found = {texts[n][start + offset] if 0 <= start + offset < len(texts[n]) else None for n, start in places}
+        return len(found) == 1 and None not in found
+
+    left = 0
+    while agree(-left - 1):
+        left += 1
+    while agree(length):
+        length += 1
+    return frozenset((n, start - left) for n, start in places), left + length
+
+
 def test_groups_list_all_occurrences_and_cover_every_repeated_window(spark):
     rng = random.Random(9)
     passage = prose(rng, 70)
     planted = {1000 + n: f"{'#' * n}{n}{passage}{n}" for n in range(4)} | {1004: f"<{passage}>[{passage}]"}
     texts = {n: text.encode() for n, text in [*corpus()[:60], *planted.items()]}
-    docs = documents(spark, [(n, text.decode()) for n, text in texts.items()])
-    groups, reached = defaultdict(set), defaultdict(set)
-    for row in repeat_groups(docs, RepeatSearch(block_bytes=5000, bucket_bytes=9000)).collect():
-        groups[
-            row.group_id, row.n_occurrences, texts[row.doc_id][row.start :][: row.length]
-        ].add((row.doc_id, row.start))
-        reached[row.doc_id].update(range(row.start, row.start + row.length))
+    groups = groups_of(spark, texts, RepeatSearch(block_bytes=5000, bucket_bytes=9000))
 
     places = defaultdict(list)
     for n, text in texts.items():
@@ -76,10 +95,24 @@ def test_groups_list_all_occurrences_and_cover_every_repeated_window(spark):
     for (_, count, text), found in groups.items():
         assert found == {(n, start) for n, start in places[text[:50]] if texts[n].startswith(text, start)}
         assert count == len(found) > 1
-    assert all({start, start + 49} <= reached[n] for own in places.values() if len(own) > 1 for n, start in own)
+    reported = {(frozenset(found), len(text)) for (_, _, text), found in groups.items()}
+    assert len(reported) == len(groups)
+    assert all(extended(texts, *group) == group for group in reported)
+    assert {extended(texts, own, 50) for own in places.values() if len(own) > 1} <= reported
     assert [(count, text) for (_, count, text), own in groups.items() if min(own)[0] >= 1000] == [(6, passage.encode())]
 
 
+def test_a_repeat_stays_whole_where_parts_of_it_recur_elsewhere(spark):
+    rng = random.Random(3)
+    start, middle, end = (prose(rng, count) for count in (40, 700, 60))
+    whole = f"{start}+{prose(rng, 30)}+{middle}+{prose(rng, 30)}+{end}"
+    texts = [whole, f"({whole})", f"[{start}]", f"<{middle}>", f"={end}="]
+    groups = groups_of(spark, dict(enumerate(map(str.encode, texts))), RepeatSearch(block_bytes=3000))
+    found = sorted((text.decode(), sorted(n for n, _ in own)) for (_, _, text), own in groups.items())
+    assert found == sorted([(whole, [0, 1]), (start, [0, 1, 2]), (middle, [0, 1, 3]), (end, [0, 1, 4])])
+
+
 def test_no_rows_and_no_repeats(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
     assert [row.kept for row in remove_repeats(documents(spark, [(1, None)])).collect()] == [b""]
+    assert repeat_groups(documents(spark, [(1, None), (None, "short")])).isEmpty()
