@@ -5,7 +5,7 @@ from __future__ import annotations
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cdcflow.functions.counts import total
@@ -16,16 +16,48 @@ _TILE_SIDE = 256
 _STEPS_PER_CYCLE = 12
 
 
+def _limits(ranked: DataFrame, one_in: int | None) -> DataFrame:
+    """Each group's ``size``, and as its ``limit`` the ``rank`` from which members propose no pairs.
+
+    The members so ``spared`` are fewer than the group must share with a partner: its busiest one, or under one in
+    ``one_in``. Members are counted by degree first, so a large group is only a few rows here.
+    """
+    size, busiest = F.count("*").alias("size"), F.max("rank").alias("busiest")
+    only_busiest = F.struct(F.col("busiest").alias("rank"), F.lit(1).cast("long").alias("spared"))
+    if one_in is None:
+        return ranked.groupBy("group").agg(size, busiest).select("group", "size", only_busiest.alias("limit"))
+    group = Window.partitionBy("group")
+    levels = ranked.groupBy("group", "degree").agg(size, busiest, F.min("rank").alias("rank"))
+    levels = levels.withColumns(
+        {"spared": F.sum("size").over(group.orderBy(F.desc("degree"))), "size": F.sum("size").over(group)}
+    )
+    lowest = F.min(F.when(F.col("spared") * one_in < F.col("size"), F.struct("rank", "spared")))
+    groups = levels.groupBy("group", "size").agg(F.max("busiest").alias("busiest"), lowest.alias("lowest"))
+    return groups.select("group", "size", F.coalesce("lowest", only_busiest).alias("limit"))
+
+
+def _proposed_pairs(proposing: DataFrame) -> DataFrame:
+    """A row per member and pair of its groups. A busy member's pairs are cut into tiles, which spread over tasks."""
+    blocks = F.ceil(F.col("degree") / _TILE_SIDE)
+    own, each = F.pmod(F.xxhash64("group"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
+
+    def side(name: str, row: Column, column: Column) -> DataFrame:
+        details = [F.col("group").alias(name), *[F.col(part).alias(f"{part}_{name}") for part in ("size", "limit")]]
+        return proposing.select("member", row.alias("row"), column.alias("column"), *details)
+
+    return side("a", own, each).join(side("b", each, own), ["member", "row", "column"]).where(F.col("a") < F.col("b"))
+
+
 def overlapping_groups(memberships: DataFrame, one_in: int | None = None) -> DataFrame:
     """The pairs of groups ``a < b`` with at least two members in common, from distinct ``(group, member)`` rows.
 
     Returns ``size_a``, ``size_b`` and the exact number ``shared``. Such a pair must share someone besides
     each group's busiest member, so those members propose no pairs and are only looked up afterwards: one
-    who is in every group costs no more than their rows. What other busy members propose is cut into
-    tiles of bounded size, which spread over tasks.
+    who is in every group costs no more than their rows.
 
-    With ``one_in``, only pairs that share at least one in that many of their members are returned. Groups whose
-    sizes rule that out are never paired, and a pair that is short by more than one member isn't looked up.
+    With ``one_in``, only pairs that share at least one in that many of their members are returned. That spares
+    almost one in that many members of each group, so only the rarer ones propose pairs. Groups whose sizes rule a
+    link out are never paired, and a pair that the spared members can't bring up to it isn't looked up.
     """
 
     def is_close(shared: Column) -> Column:
@@ -33,39 +65,25 @@ def overlapping_groups(memberships: DataFrame, one_in: int | None = None) -> Dat
 
     degrees = memberships.groupBy("member").agg(F.count("*").alias("degree"))
     ranked = join_on(memberships, degrees, ["member"]).withColumn("rank", F.struct("degree", "member"))
-    groups = ranked.groupBy("group").agg(F.count("*").alias("size"), F.max("rank").alias("busiest"))
-    proposing = materialize(
-        join_on(ranked.where(F.col("degree") > 1), groups, ["group"])
-        .where(F.col("rank") != F.col("busiest"))
-        .drop("rank")
-    )
-
-    blocks = F.ceil(F.col("degree") / _TILE_SIDE)
-    own, each = F.pmod(F.xxhash64("group"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
-
-    def side(name: str, row: Column, column: Column) -> DataFrame:
-        details = [
-            F.col("group").alias(name),
-            F.col("size").alias(f"size_{name}"),
-            F.col("busiest").alias(f"busiest_{name}"),
-        ]
-        return proposing.select("member", row.alias("row"), column.alias("column"), *details)
-
-    pairs = side("a", own, each).join(side("b", each, own), ["member", "row", "column"]).where(F.col("a") < F.col("b"))
-    pairs = pairs.where(is_close(F.least("size_a", "size_b")))
-    counted = pairs.groupBy("a", "b", "size_a", "size_b", "busiest_a", "busiest_b").count()
-    counted = counted.where(is_close(F.col("count") + 1))
-
-    # The busier of the two busiest members can't be in the other group, so one lookup settles the rest.
-    lookups = counted.withColumns(
-        {
-            "member": F.least("busiest_a", "busiest_b")["member"],
-            "group": F.when(F.col("busiest_a") < F.col("busiest_b"), F.col("b")).otherwise(F.col("a")),
-        }
-    )
-    checked = join_on(lookups, memberships.withColumn("found", F.lit(1)), ["member", "group"], "left")
+    limited = join_on(ranked.where(F.col("degree") > 1), _limits(ranked, one_in), ["group"])
+    limited = materialize(limited.withColumn("proposes", F.col("rank") < F.col("limit.rank")).drop("rank"))
+
+    pair, lower = ["a", "b", "size_a", "size_b"], F.least("limit_a", "limit_b")
+    proposed = _proposed_pairs(limited.where("proposes")).where(is_close(F.least("size_a", "size_b")))
+    counted = proposed.groupBy(*pair, "limit_a", "limit_b").count().where(is_close(F.col("count") + lower["spared"]))
+
+    # All shared members below the lower limit are counted, so the rest are among those whom that limit spares.
+    a_is_lower = F.col("limit_a") < F.col("limit_b")
+    own, other = (F.when(a_is_lower, F.col(first)).otherwise(F.col(second)) for first, second in ("ab", "ba"))
+    lookups, found = counted.withColumns({"own": own, "group": other}), memberships.withColumn("found", F.lit(1))
+    if one_in is None:
+        checked = join_on(lookups.withColumn("member", lower["rank"]["member"]), found, ["member", "group"], "left")
+    else:
+        spared = limited.where(~F.col("proposes")).select(F.col("group").alias("own"), "member")
+        checked = join_on(join_on(lookups, spared, ["own"]), found, ["member", "group"], "left")
+        checked = checked.groupBy(*pair, "count").agg(F.sum("found").alias("found"))
     shared = F.col("count") + F.coalesce("found", F.lit(0))
-    return checked.where((shared >= 2) & is_close(shared)).select("a", "b", "size_a", "size_b", shared.alias("shared"))
+    return checked.where((shared >= 2) & is_close(shared)).select(*pair, shared.alias("shared"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -28,6 +28,25 @@ def test_overlaps_are_exact_with_members_of_very_many_groups(spark):
     assert bag(overlapping_groups(frame(spark, "group string, member string", sorted(memberships)))) == expected
 
 
+@pytest.mark.parametrize("one_in", [3, 10])
+def test_close_overlaps_are_exact_although_only_rare_members_propose_them(spark, one_in):
+    chance = random.Random(4)
+    members = {
+        f"g{n:02}": {f"u{int(400 * chance.random() ** 3)}" for _ in range(chance.choice([2, 5, 30, 150, 900]))}
+        for n in range(90)
+    }
+    # A pair exactly on the threshold, which shares nothing but the larger group's busiest members.
+    members |= {"large": {"v0", "v1", *(f"w{n}" for n in range(2 * one_in - 2))}, "small": {"v0", "v1"}}
+    expected = Counter(
+        (a, b, len(members[a]), len(members[b]), shared)
+        for a, b in combinations(sorted(members), 2)
+        if (shared := len(members[a] & members[b])) >= 2 and shared * one_in >= len(members[a] | members[b])
+    )
+    rows = [(group, member) for group, own in members.items() for member in own]
+    assert ("large", "small", 2 * one_in, 2, 2) in expected and len(expected) > 100
+    assert bag(overlapping_groups(frame(spark, "group string, member string", rows), one_in)) == expected
+
+
 def test_components_follow_long_chains_and_ignore_loops(spark):
     chain = random.Random(5).sample(range(100, 400), 120)
     edges = [*pairwise(chain), *[(50, leaf) for leaf in range(1, 20)], (2, 1), (2, 1), (77, 77)]
