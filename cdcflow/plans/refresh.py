@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 from functools import partial, reduce
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from cdcflow.campaigns import CURATED_PARTITION
 from cdcflow.operators.joins import join_on
 from cdcflow.plans.curate import CuratedTable, Grain, task_rows
-from cdcflow.plans.replicas import MONTH, Mirror, Replica, Rules, is_live
+from cdcflow.plans.replicas import MONTH, Mirror, Replica, Rules, is_live, upserts
 from cdcflow.session import together
 from cdcflow.sources.bookmarks import FileBookmark, rows_after
 from cdcflow.sources.catalog import publish_table
@@ -29,10 +29,11 @@ _AUDIENCE = schema_of(**dict.fromkeys(["campaign_id", *_PLACE], "string"))
 _NEVER_SHORTENED = 80
 
 
-def _deadlines(campaigns: DataFrame) -> DataFrame:
-    """All that task rows take from a campaign."""
-    tasks = F.col("campaign_tasks")
-    return campaigns.select("campaign_id", tasks["task_id"].alias("ids"), tasks["task_deadline"].alias("deadlines"))
+class _Pending(NamedTuple):
+    """The ``rows`` of a replica that the curated table doesn't reflect yet, and the folders that it does."""
+
+    rows: DataFrame
+    reflected: list[str]
 
 
 class CuratedRefresher:
@@ -111,9 +112,10 @@ class CuratedRefresher:
 
     def _apply(self, run: Run, feed: DataFrame, batch: str | None = None, **notes: Any) -> None:
         run.step("apply changes")
-        self.mirror.apply(feed, batch)
+        with self.mirror.updates(feed, batch) as updates:
+            pending = [self._pending(copy, updates.get(copy)) for copy in (self.mirror.progress, self.mirror.campaigns)]
+            places, *_ = together(self.spark, partial(self._affected_places, *pending), *upserts(updates, batch))
         run.step("transform")
-        places = self._affected_places()
         partitions = {partition for partition, _ in places}
         progress = self.mirror.progress.live_in({month for _, month in places}, self._is_in(partitions))
         rows = task_rows(progress, self.mirror.campaigns.live())
@@ -142,38 +144,51 @@ class CuratedRefresher:
     def _audiences_of(self, progress: DataFrame) -> DataFrame:
         return progress.where(is_live()).select("campaign_id", self._partition().alias("partition"), MONTH).distinct()
 
-    def _split(self, replica: Replica) -> tuple[list[str], list[str]]:
-        """A replica's folders: those that the curated table already reflects, and the others."""
+    def _pending(self, replica: Replica, updates: DataFrame | None) -> _Pending | None:
+        """This run's ``updates`` with those that an interrupted run stored, or None if there are neither."""
         covered, folders = set(self.curated.head.notes.get("covered", [])), replica.head.folders
-        return [f for f in folders if load_of(f) in covered], [f for f in folders if load_of(f) not in covered]
-
-    def _revised_campaigns(self) -> DataFrame:
+        left_over = [folder for folder in folders if load_of(folder) not in covered]
+        parts = [replica.read_folders(left_over)] if left_over else []
+        if updates is not None:
+            parts.append(replica.as_stored(updates))
+        reflected = [folder for folder in folders if load_of(folder) in covered]
+        return _Pending(reduce(DataFrame.unionByName, parts), reflected) if parts else None
+
+    def _revised_campaigns(self, pending: _Pending) -> DataFrame:
         """The ids of the campaigns whose tasks or deadlines may differ from those in the curated table."""
-        campaigns = self.mirror.campaigns
-        old, new = map(campaigns.read_folders, self._split(campaigns))
-        before = campaigns.latest(join_on(old, new.select("campaign_id").distinct(), ["campaign_id"], "left_semi"))
-        after = _deadlines(campaigns.latest(new))
-        return join_on(after, _deadlines(before), after.columns, "left_anti", match_nulls=True).select("campaign_id")
-
-    def _affected_places(self) -> list[tuple[str | None, str]]:
+        campaigns, tasks = self.mirror.campaigns, F.col("campaign_tasks")
+        old = campaigns.read_folders(pending.reflected).withColumn("is_new", F.lit(False))
+        versions = old.unionByName(pending.rows.withColumn("is_new", F.lit(True)))
+        # All that task rows take from a campaign.
+        offers = F.struct(tasks["task_id"].alias("ids"), tasks["task_deadline"].alias("deadlines"))
+        version = F.struct(*campaigns.version)
+        before, after = F.max_by(offers, F.when(~F.col("is_new"), version)), F.max_by(offers, version)
+        compared = versions.groupBy("campaign_id").agg(before.eqNullSafe(after).alias("is_same"))
+        return compared.where(~F.col("is_same")).select("campaign_id")
+
+    def _former_versions(self, pending: _Pending) -> DataFrame:
+        """What the curated table has of the changed items. Equal object keys share a month, so only those are read."""
+        progress, folders = self.mirror.progress, pending.reflected
+        if self.rules == "objects":
+            months = {month for (month,) in pending.rows.select(MONTH).distinct().collect()}
+            folders = [folder for folder in folders if partition_value(folder) in months]
+        keys = pending.rows.select(*progress.keys).distinct()
+        return join_on(progress.read_folders(folders), keys, progress.keys, "left_semi")
+
+    def _affected_places(self, progress: _Pending | None, campaigns: _Pending | None) -> list[tuple[str | None, str]]:
         """Each partition where a changed item was or now is, or a revised campaign has users, with its months.
 
-        The changed items are added to ``audiences`` meanwhile.
+        This needs none of the run's writes, so it goes on beside them, and adds the changed items to ``audiences``.
         """
-        progress, touched, steps = self.mirror.progress, [], []
-        old, new = self._split(progress)
-        if new:
-            changed = progress.read_folders(new)
-            touched.append(self._audiences_of(changed))
+        touched, steps = [], []
+        if progress:
+            touched.append(self._audiences_of(progress.rows))
             steps.append(partial(self.audiences.append, touched[0]))
             if self.rules != "raw":
-                months = set(map(partition_value, new))
-                near = [folder for folder in old if self.rules == "faithful" or partition_value(folder) in months]
-                keys = changed.select(*progress.keys).distinct()
-                before = join_on(progress.read_folders(near), keys, keys.columns, "left_semi")
-                touched.append(self._audiences_of(before))
-        if self._split(self.mirror.campaigns)[1]:
-            touched.append(join_on(self.audiences.read(), self._revised_campaigns(), ["campaign_id"], "left_semi"))
+                touched.append(self._audiences_of(self._former_versions(progress)))
+        if campaigns:
+            revised = self._revised_campaigns(campaigns)
+            touched.append(join_on(self.audiences.read(), revised, ["campaign_id"], "left_semi"))
         if not touched:
             return []
         places = reduce(DataFrame.union, [rows.select(*_PLACE) for rows in touched])

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import partial
-from typing import Literal
+from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,10 +73,14 @@ class Replica(KeyedTable):
         Given the feed's ``lowest_seq``, a faithful copy leaves out the changes that it already has.
         """
         if self.rules != "faithful":
-            return self.latest(writes_in(decoded, self.spec).withColumns(self._derived))
+            return writes_in(decoded, self.spec).withColumns(self._derived)
         changes = changes_in(decoded, self.spec)
         return not_yet_stored(changes, self.versions(), ["seq"], lowest_seq) if self.has_increments else changes
 
+    def upsert(self, rows: DataFrame, batch: str | None = None, **notes: Any) -> None:
+        """Store updates. A faithful copy keeps every change, to know it again; the others only each key's last."""
+        super().upsert(rows if self.rules == "faithful" else self.latest(self.as_stored(rows)), batch, **notes)
+
     def apply(self, decoded: DataFrame) -> None:
         self.upsert(self.updates(decoded))
 
@@ -100,6 +105,10 @@ class Replica(KeyedTable):
             current = self.latest(current.unionByName(rivals.withColumn("deleted", F.lit(True)), True))
         return current.where(is_live()).select(*self.spec.columns)
 
+    def as_stored(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the columns that they have once they are stored."""
+        return self._padded(rows).withColumns(self._derived)
+
     def stage(self, rows: DataFrame) -> list[str]:
         return super().stage(rows.withColumns(self._derived))
 
@@ -110,6 +119,11 @@ class Replica(KeyedTable):
             super()._write(rows, path)
 
 
+def upserts(updates: dict[KeyedTable, DataFrame], batch: str | None) -> list[Callable[[], None]]:
+    """A step per table that stores its updates. The steps are independent of each other."""
+    return [partial(table.upsert, rows, batch) for table, rows in updates.items()]
+
+
 class Mirror:
     """Copies of both source tables under one folder, with what could not be applied to them in ``quarantine``."""
 
@@ -118,18 +132,27 @@ class Mirror:
         self.campaigns = Replica(spark, f"{root}/{CAMPAIGN.name}", CAMPAIGN, rules)
         self.quarantine = quarantine_table(spark, f"{root}/quarantine")
 
-    def apply(self, feed: DataFrame, batch: str | None = None) -> None:
-        """Apply change batches or records, with or without ``seq``. A table that they don't concern isn't touched."""
+    @contextmanager
+    def updates(self, feed: DataFrame, batch: str | None = None) -> Iterator[dict[KeyedTable, DataFrame]]:
+        """The rows that each table has to store of a feed, which is decoded once and cached for the block.
+
+        A table is left out if the feed doesn't concern it, or if it has stored this ``batch`` already.
+        """
         is_bad = F.col("fault").isNotNull()
         relevant = decode_feed(feed).where(is_bad | is_write_or_delete(SOURCE_TABLES))
         with cached(relevant.withColumn("new_image", F.when(is_bad, F.col("new_image")))) as decoded:
             counts = [F.count_if(is_bad), *[F.count_if(is_from(spec) & ~is_bad) for spec in SOURCE_TABLES]]
             lowest_seq, bad, *changed = decoded.agg(F.min("seq"), *counts).collect()[0]
-            writes = [partial(self.quarantine.upsert, decoded.where(is_bad), batch)] if bad else []
+            found = {self.quarantine: decoded.where(is_bad)} if bad else {}
             for replica, count in zip((self.progress, self.campaigns), changed, strict=True):
                 if count:
-                    writes.append(partial(replica.upsert, replica.updates(decoded, lowest_seq), batch))
-            together(feed.sparkSession, *writes)
+                    found[replica] = replica.updates(decoded, lowest_seq)
+            yield {table: rows for table, rows in found.items() if not table.has_batch(batch)}
+
+    def apply(self, feed: DataFrame, batch: str | None = None) -> None:
+        """Apply change batches or records, with or without ``seq``. A table that they don't concern isn't touched."""
+        with self.updates(feed, batch) as updates:
+            together(feed.sparkSession, *upserts(updates, batch))
 
     def tidy(self) -> None:
         for table in (self.progress, self.campaigns, self.quarantine):

@@ -89,7 +89,7 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at the same time, so that small Spark jobs share the cores. All end before any fails.
 
-    At most one of them may change session settings.
+    No two of them may change the same session setting.
     """
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]

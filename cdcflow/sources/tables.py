@@ -173,9 +173,13 @@ class StoredTable:
     def _notes_after_folding(self, kept: Sequence[str]) -> dict[str, Any]:
         return {}
 
+    def has_batch(self, batch: str | None) -> bool:
+        """Whether ``batch`` names the last one that was stored."""
+        return batch is not None and self.head.notes.get("batch") == batch
+
     def append_once(self, rows: DataFrame, batch: str, **notes: Any) -> None:
         """Append a stream's batch unless an earlier attempt already did."""
-        if self.head.notes.get("batch") != batch:
+        if not self.has_batch(batch):
             self.append(rows, batch=batch, **notes)
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[str | None], **notes: Any) -> None:
