@@ -7,7 +7,8 @@ a size bound that holds for any corpus: 80^3 entries of 16 bytes.
 
 A model memorises what it has learned from: noise would look normal to it, and much copied text too predictable. So
 there are two, and each scores the half of the corpus that the other has learned from. The halves are cut by a
-min-hash, which keeps a text together with its copies and with most of its near copies.
+min-hash. One text stands for each group of exact and near copies, in the models and in the bands, so that no group
+can set the norm. The others are scored like any text, in the half of the text they copy.
 
 Text that is far more predictable than its language usually is, is a list, a table or spam; text that is far less
 predictable is noise or in another language. Both are rejected.
@@ -32,6 +33,7 @@ from cdcflow.llm import arrays
 from cdcflow.llm.blocks import Columns, Interim, map_batches, map_slices
 from cdcflow.llm.rows import named, row_key, text_or_empty, without
 from cdcflow.operators.joins import join_on
+from cdcflow.session import session_settings
 
 MAX_ORDER = 3
 HALVES = 2
@@ -43,12 +45,14 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _SHORT_WORD = 4
 _WINDOW = 5
+_SKETCH = 16
 _SLICE_BYTES = 1 << 20
 _BINS_PER_DECADE = 2000
 _MEASURES = (
     "doc_id long, row_hash long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-    "n_repeat_words long, perplexity double"
+    "n_repeat_words long, half long, sketch array<long>"
 )
+_SMALL_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
 
 
 def _byte_kinds(*kinds: bytes) -> np.ndarray:
@@ -252,8 +256,14 @@ def _repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def _measure(rows: pa.RecordBatch, shared: Broadcast) -> Columns:
-    models = [KneserNey(order, words, *starmap(SortedHashes, tables)) for order, words, *tables in shared.value]
+def _sketches(hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each text's smallest distinct window hashes: a sample of its windows, which a near copy mostly shares."""
+    windows = arrays.window_hashes(hashes, _WINDOW).view(np.int64)
+    spans = zip(offsets[:-1].tolist(), np.maximum(offsets[1:] - _WINDOW + 1, offsets[:-1]).tolist(), strict=True)
+    return pa.array([np.unique(windows[start:end])[:_SKETCH] for start, end in spans], pa.list_(pa.int64()))
+
+
+def _measure(rows: pa.RecordBatch) -> Columns:
     data, offsets = arrays.flat_bytes(rows["text"])
     hashes, word_offsets = arrays.word_hashes(data, offsets)
     starts_character = ~arrays.is_between(data, 0x80, 0xBF)
@@ -263,10 +273,53 @@ def _measure(rows: pa.RecordBatch, shared: Broadcast) -> Columns:
         "n_symbols": arrays.sums(_SYMBOLS.take(data), offsets),
         "n_dup_lines": [_repeated_lines(text) for text in rows["text"].cast(pa.binary()).to_pylist()],
         "n_repeat_words": _repeated_words(hashes, word_offsets),
-        "perplexity": perplexities(models, data, offsets, half_of(hashes, word_offsets)),
+        "half": half_of(hashes, word_offsets),
+        "sketch": _sketches(hashes, word_offsets),
     }
 
 
+def _roles(measures: DataFrame) -> DataFrame:
+    """For each distinct text, whether it ``is_copy``, its ``half``, and whether it has ``base_failed``.
+
+    Texts are ordered by hash, those that pass the base rules first. A text is a copy if earlier ones of its language
+    have at least half of its sketch, and then it joins the half where most of those are. A single min-hash would not
+    do: in a large group, hundreds of near copies have their smallest window where they were edited.
+    """
+    texts = Interim(measures.select("row_hash", "lang", "base_failed", "half", "sketch").dropDuplicates(["row_hash"]))
+    own = F.struct("base_failed", "row_hash", "half").alias("own")
+    windows = texts.rows.select(own, "lang", F.explode("sketch").alias("window"))
+    windows = windows.select("own", F.xxhash64("lang", "window").alias("window"))
+    firsts = windows.groupBy("window").agg(F.min("own").alias("first"), F.count("*").alias("texts"))
+    firsts = Interim(firsts.where("texts > 1"))
+    borrowed = join_on(windows, firsts.rows, ["window"]).where("first != own").groupBy("own.row_hash")
+    borrowed = borrowed.agg(F.count("*").alias("borrowed"), F.mode("first.half", True).alias("their_half"))
+    is_copy = F.coalesce(2 * F.col("borrowed") >= F.size("sketch"), F.lit(False))
+    half = F.when(is_copy, F.col("their_half")).otherwise(F.col("half"))
+    roles = join_on(texts.rows, borrowed, ["row_hash"], "left")
+    roles = Interim(roles.select("row_hash", "base_failed", is_copy.alias("is_copy"), half.alias("half")))
+    texts.discard()
+    firsts.discard()
+    return roles.rows
+
+
+def _score(rows: pa.RecordBatch, shared: Broadcast) -> Columns:
+    models = [KneserNey(order, words, *starmap(SortedHashes, tables)) for order, words, *tables in shared.value]
+    found = perplexities(models, *arrays.flat_bytes(rows["text"]), rows["half"].to_numpy())
+    return {name: rows[name] for name in ("row_hash", "lang", "base_failed", "is_copy")} | {"perplexity": found}
+
+
+def _scores(texts: DataFrame, roles: DataFrame, order: int) -> DataFrame:
+    """The perplexity of each distinct text, under models that have learned from no copy."""
+    with session_settings(texts.sparkSession, _SMALL_FILES):
+        distinct = Interim(join_on(texts.drop("doc_id").dropDuplicates(["row_hash"]), roles, ["row_hash"]))
+    models = fit_kneser_ney(distinct.rows.where("NOT is_copy"), order)
+    score = partial(_score, shared=texts.sparkSession.sparkContext.broadcast(list(map(astuple, models))))
+    schema = "row_hash long, lang string, base_failed boolean, is_copy boolean, perplexity double"
+    scores = Interim(map_slices(distinct.rows, score, schema, "text", _SLICE_BYTES))
+    distinct.discard()
+    return scores.rows
+
+
 @dataclass(frozen=True)
 class QualityRules:
     """The base rules, the model's ``order``, and how far a perplexity may lie ``below`` and ``above`` the median.
@@ -285,26 +338,27 @@ class QualityRules:
     steady_words: int = 100
 
 
-def _language_norms(measures: DataFrame, min_deviation: float) -> DataFrame:
-    """The median and deviation of log10 perplexity per language, over its distinct texts.
+def _language_norms(scores: DataFrame, min_deviation: float) -> DataFrame:
+    """The median and deviation of log10 perplexity per language.
 
     The values are binned, so each task sends a small histogram per language however many texts it has.
     """
-    texts = measures.select("lang", "row_hash", F.round(F.log10("perplexity") * _BINS_PER_DECADE).alias("bin"))
-    quartiles = texts.distinct().groupBy("lang").agg(F.percentile("bin", [0.25, 0.5, 0.75]).alias("quartiles"))
+    texts = scores.select("lang", F.round(F.log10("perplexity") * _BINS_PER_DECADE).alias("bin"))
+    quartiles = texts.groupBy("lang").agg(F.percentile("bin", [0.25, 0.5, 0.75]).alias("quartiles"))
     low, median, high = (F.col("quartiles")[place] / _BINS_PER_DECADE for place in range(3))
     deviation = F.greatest((high - low) / 1.349, F.lit(min_deviation))
     return quartiles.select("lang", median.alias("median"), deviation.alias("deviation"))
 
 
 def _judge(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(list(map(astuple, fit_kneser_ney(docs, rules.order))))
     texts = docs.select(*named(row_key("lang", "text")), text_or_empty("lang"), text_or_empty())
-    measures = Interim(map_slices(texts, partial(_measure, shared=shared), _MEASURES, "text", _SLICE_BYTES)).rows
+    measures = Interim(map_slices(texts, _measure, _MEASURES, "text", _SLICE_BYTES)).rows
     repeats = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     measures = measures.withColumn("base_failed", (F.col("n_words") < rules.min_words) | repeats)
 
-    norms = Interim(_language_norms(measures.where(~F.col("base_failed")), rules.min_deviation)).rows
+    scores = _scores(texts, _roles(measures), rules.order)
+    norms = Interim(_language_norms(scores.where("NOT base_failed AND NOT is_copy"), rules.min_deviation)).rows
+    measures = join_on(measures.drop("half", "sketch"), scores.drop("lang", "base_failed", "is_copy"), ["row_hash"])
     step = F.col("deviation") * F.sqrt(F.greatest(rules.steady_words / (F.col("n_words") + 1), F.lit(1)))
     banded = join_on(measures, norms, ["lang"], "left").withColumns(
         {
@@ -323,7 +377,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     (of ``#*$%&|<>``), ``n_dup_lines`` (lines with a word that equal an earlier line) and ``n_repeat_words`` (words
     in five-word windows found twice or more). ``base_failed`` marks too few words or too many repeated ones.
     A document is ``kept`` if it passes those rules and its ``perplexity`` is within its language's band, ends
-    included. The bands come from all distinct texts that pass the base rules.
+    included. The bands come from the texts that pass the base rules; a group of exact or near copies counts once.
 
     - A null text is empty, and fails the base rules. A null language is the empty one. A language with no passing
       text has null bands. Texts may have any length.

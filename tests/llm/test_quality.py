@@ -98,6 +98,22 @@ def test_base_rules_and_both_bands(spark):
     assert kept.columns == docs.columns and bag(kept, "doc_id") == bag(verdicts.where("kept"), "doc_id")
 
 
+def test_a_large_group_of_near_copies_counts_as_one_text(spark):
+    rng = random.Random(5)
+    rows = [(n, prose(rng, 200), "en" if n < 60 else "es") for n in range(600)]
+    # Deliberately corrupted for the test: a table, and a third of all rows as near copies of one text.
+    rows += [(600, " | ".join(f"cell{rng.randrange(10**6)}" for _ in range(100)), "en")]
+    original = prose(rng, 80)
+    copies = [(1000 + n, edited(rng, original, 2), "en") for n in range(300)]
+    one, many = (
+        {row.doc_id: row for row in quality.judge_quality(documents(spark, rows + added)).collect()}
+        for added in (copies[:1], copies)
+    )
+    assert [n for n, row in many.items() if not row.kept] == [600] and len(many) == 901
+    for name in ("perplexity", "min_perplexity", "max_perplexity"):
+        assert [many[n][name] for n in range(600)] == pytest.approx([one[n][name] for n in range(600)], rel=0.05)
+
+
 def test_verdicts_agree_with_labels_that_the_model_never_saw(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     judged = perplexity_quality(spark, data_dir).where("NOT base_failed")
