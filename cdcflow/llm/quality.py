@@ -1,17 +1,19 @@
-"""Quality rules: simple counts, then perplexity under a modified Kneser-Ney model of the corpus itself.
+"""Quality rules: simple counts, then perplexity under modified Kneser-Ney models of the corpus itself.
 
-The model is a class-based word n-gram model (Chen and Goodman, 1998). The corpus's most frequent short words, its
+The first is a class-based word n-gram model (Chen and Goodman, 1998). The corpus's most frequent short words, its
 function words, stand for themselves; every other word stands for its shape: how it starts, how it ends and how long
 it is. With under 80 symbols, every n-gram of every document is counted and nothing is pruned, and yet the model has
-a size bound that holds for any corpus: 80^3 entries of 16 bytes.
+a size bound that holds for any corpus: 80^3 entries of 16 bytes. It sees a text's form but not its words, so a second
+model, :mod:`cdcflow.llm.word_model`, has the n-grams of all words of each language.
 
 A model memorises what it has learned from: noise would look normal to it, and much copied text too predictable. So
-there are two, and each scores the half of the corpus that the other has learned from. The halves are cut by a
+each is fitted twice, and scores the half of the corpus that it has not learned from. The halves are cut by a
 min-hash. One text stands for each group of exact and near copies, in the models and in the bands, so that no group
 can set the norm. The others are scored like any text, in the half of the text they copy.
 
-Text that is far more predictable than its language usually is, is a list, a table or spam; text that is far less
-predictable is noise or in another language. Both are rejected.
+Text whose form is far more predictable than is usual in its language is a list, a table or spam; text whose form or
+words are far less predictable is noise or in another language. Both are rejected. Predictable words alone are no
+fault, as good text may quote a passage that others have too.
 """
 
 from __future__ import annotations
@@ -32,15 +34,13 @@ from pyspark.sql import functions as F
 from cdcflow.llm import arrays
 from cdcflow.llm.blocks import Columns, Interim, map_batches, map_slices
 from cdcflow.llm.rows import named, row_key, text_or_empty, without
+from cdcflow.llm.word_model import FALLBACK_DISCOUNTS, HALVES, discounts, store_words, word_perplexities
 from cdcflow.operators.joins import join_on
 from cdcflow.session import session_settings
 
 MAX_ORDER = 3
-HALVES = 2
 # Symbols are the frequent words, then 60 shapes, and the marks before and after a text.
 FREQUENT_WORDS, BEGIN, END = 16, 254, 255
-# The discounts for counts of 1, 2 and more, where the counts of counts are too sparse to estimate them.
-FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _SHORT_WORD = 4
@@ -139,15 +139,6 @@ def _adjusted_counts(top: DataFrame, highest: int) -> DataFrame:
     return reduce(DataFrame.unionByName, levels)
 
 
-def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
-    """What modified Kneser-Ney takes from counts of 1, 2 and more, given how many n-grams have counts 1 to 4."""
-    if min(n1, n2, n3, n4) == 0:
-        return FALLBACK_DISCOUNTS
-    y = n1 / (n1 + 2 * n2)
-    estimated = (1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3)
-    return estimated if min(estimated) > 0 else FALLBACK_DISCOUNTS
-
-
 def _estimate(counts: DataFrame, highest: int) -> DataFrame:
     """Each n-gram's interpolated probability ``p``, and the weight ``backoff`` that its context leaves to others."""
     rare = counts.groupBy("order").agg(*[F.count_if(F.col("count") == times) for times in (1, 2, 3, 4)])
@@ -309,15 +300,18 @@ def _score(rows: pa.RecordBatch, shared: Broadcast) -> Columns:
 
 
 def _scores(texts: DataFrame, roles: DataFrame, order: int) -> DataFrame:
-    """The perplexity of each distinct text, under models that have learned from no copy."""
+    """Both perplexities of each distinct text, under models that have learned from no copy."""
     with session_settings(texts.sparkSession, _SMALL_FILES):
         distinct = Interim(join_on(texts.drop("doc_id").dropDuplicates(["row_hash"]), roles, ["row_hash"]))
     models = fit_kneser_ney(distinct.rows.where("NOT is_copy"), order)
     score = partial(_score, shared=texts.sparkSession.sparkContext.broadcast(list(map(astuple, models))))
     schema = "row_hash long, lang string, base_failed boolean, is_copy boolean, perplexity double"
     scores = Interim(map_slices(distinct.rows, score, schema, "text", _SLICE_BYTES))
+    stored, size = store_words(distinct.rows)
     distinct.discard()
-    return scores.rows
+    by_words = word_perplexities(stored.rows, size, order)
+    stored.discard()
+    return join_on(scores.rows, by_words, ["row_hash"])
 
 
 @dataclass(frozen=True)
@@ -339,15 +333,17 @@ class QualityRules:
 
 
 def _language_norms(scores: DataFrame, min_deviation: float) -> DataFrame:
-    """The median and deviation of log10 perplexity per language.
+    """The median and deviation of both log10 perplexities per language.
 
     The values are binned, so each task sends a small histogram per language however many texts it has.
     """
-    texts = scores.select("lang", F.round(F.log10("perplexity") * _BINS_PER_DECADE).alias("bin"))
-    quartiles = texts.groupBy("lang").agg(F.percentile("bin", [0.25, 0.5, 0.75]).alias("quartiles"))
-    low, median, high = (F.col("quartiles")[place] / _BINS_PER_DECADE for place in range(3))
-    deviation = F.greatest((high - low) / 1.349, F.lit(min_deviation))
-    return quartiles.select("lang", median.alias("median"), deviation.alias("deviation"))
+    norms = []
+    for prefix in ("", "word_"):
+        quartiles = F.percentile(F.round(F.log10(f"{prefix}perplexity") * _BINS_PER_DECADE), [0.25, 0.5, 0.75])
+        low, median, high = (quartiles[place] / _BINS_PER_DECADE for place in range(3))
+        deviation = F.greatest((high - low) / 1.349, F.lit(min_deviation))
+        norms += median.alias(f"{prefix}median"), deviation.alias(f"{prefix}deviation")
+    return scores.groupBy("lang").agg(*norms)
 
 
 def _judge(docs: DataFrame, rules: QualityRules) -> DataFrame:
@@ -359,15 +355,18 @@ def _judge(docs: DataFrame, rules: QualityRules) -> DataFrame:
     scores = _scores(texts, _roles(measures), rules.order)
     norms = Interim(_language_norms(scores.where("NOT base_failed AND NOT is_copy"), rules.min_deviation)).rows
     measures = join_on(measures.drop("half", "sketch"), scores.drop("lang", "base_failed", "is_copy"), ["row_hash"])
-    step = F.col("deviation") * F.sqrt(F.greatest(rules.steady_words / (F.col("n_words") + 1), F.lit(1)))
+    widening = F.sqrt(F.greatest(rules.steady_words / (F.col("n_words") + 1), F.lit(1)))
+    step, word_step = F.col("deviation") * widening, F.col("word_deviation") * widening
     banded = join_on(measures, norms, ["lang"], "left").withColumns(
         {
             "min_perplexity": F.pow(10, F.col("median") - rules.below * step),
             "max_perplexity": F.pow(10, F.col("median") + rules.above * step),
+            "max_word_perplexity": F.pow(10, F.col("word_median") + rules.above * word_step),
         }
     )
     in_band = F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity"))
-    return banded.withColumn("kept", ~F.col("base_failed") & in_band).drop("median", "deviation")
+    in_band &= F.col("word_perplexity") <= F.col("max_word_perplexity")
+    return banded.withColumn("kept", ~F.col("base_failed") & in_band)
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -376,8 +375,9 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     Words are runs of anything but ASCII white space. The counts are ``n_words``, ``word_chars``, ``n_symbols``
     (of ``#*$%&|<>``), ``n_dup_lines`` (lines with a word that equal an earlier line) and ``n_repeat_words`` (words
     in five-word windows found twice or more). ``base_failed`` marks too few words or too many repeated ones.
-    A document is ``kept`` if it passes those rules and its ``perplexity`` is within its language's band, ends
-    included. The bands come from the texts that pass the base rules; a group of exact or near copies counts once.
+    A document is ``kept`` if it passes those rules, its ``perplexity`` is within its language's band, ends included,
+    and its ``word_perplexity`` is at most ``max_word_perplexity``. The bands come from the texts that pass the base
+    rules; a group of exact or near copies counts once.
 
     - A null text is empty, and fails the base rules. A null language is the empty one. A language with no passing
       text has null bands. Texts may have any length.
@@ -385,7 +385,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     - Other columns are ignored.
     """
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    bands = ["lang", "perplexity", "min_perplexity", "max_perplexity"]
+    bands = ["lang", "perplexity", "min_perplexity", "max_perplexity", "word_perplexity", "max_word_perplexity"]
     return _judge(docs, rules).select("doc_id", *counts, "base_failed", "kept", *bands)
 
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cdcflow.llm import quality
+from cdcflow.llm import quality, word_model
 from cdcflow.llm.arrays import flat_bytes, word_hashes
 from cdcflow.llm.queries import perplexity_quality, read_table
 from tests.llm.corpus import bag, documents, edited, odd_rows, prose, words_of
@@ -23,7 +23,7 @@ def base_figures(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
-def textbook_kneser_ney(sequences, highest):
+def textbook_kneser_ney(sequences, highest, symbols=256):
     counts = {highest: Counter(gram for own in sequences for gram in own)}
     for order in range(highest - 1, 0, -1):
         counts[order] = Counter()
@@ -38,7 +38,7 @@ def textbook_kneser_ney(sequences, highest):
 
     def probability(gram):
         if not gram:
-            return 1 / 256
+            return 1 / symbols
         seen, discount = followers.get(gram[:-1]), taken[len(gram)]
         if not seen:
             return probability(gram[1:])
@@ -68,6 +68,44 @@ def test_the_model_is_modified_kneser_ney(spark, order):
         assert (10 ** model.log_probabilities(np.arange(256, dtype=np.uint32) | context << 8)).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("order", [1, 3])
+def test_the_word_model_is_modified_kneser_ney_across_blocks_and_buckets(spark, order):
+    rng = random.Random(2)
+    rows = [(n, "en", prose(rng, n % 40 * 2), rng.randrange(2), n % 7 == 3) for n in range(120)]
+    texts = spark.createDataFrame(rows, "row_hash long, lang string, text string, half long, is_copy boolean")
+    stored, size = word_model.store_words(texts, block_bytes=2000)
+    found = dict(word_model.word_perplexities(stored.rows, size, order, bucket_words=900).collect())
+
+    def grams(text):
+        padded = [*[quality.BEGIN] * (order - 1), *words_of(text), quality.END]
+        return [tuple(padded[n : n + order]) for n in range(len(padded) - order + 1)]
+
+    for half in (0, 1):
+        learned = [grams(text) for _, _, text, own, is_copy in rows if own != half and not is_copy]
+        probability = textbook_kneser_ney(learned, order, word_model.SPELLINGS)
+        for n, _, text, *_ in (row for row in rows if row[3] == half):
+            assert found[n] == pytest.approx(10 ** -np.mean([math.log10(probability(gram)) for gram in grams(text)]))
+
+
+def test_noise_and_foreign_words_of_the_usual_shapes_are_rejected(spark):
+    rng = random.Random(6)
+    vocabulary = words_of(prose(rng, 600))
+    texts = [" ".join(rng.choices(vocabulary, k=200)) for _ in range(162)]
+
+    # Deliberately corrupted for the test: the inner letters of long words are replaced, which keeps their shapes.
+    def respelled(text, letter):
+        return " ".join(w[:2] + letter() * (len(w.encode()) - 3) + w[-1] if is_long(w) else w for w in text.split())
+
+    def is_long(word):
+        return len(word) > 4 and (word[:2] + word[-1]).isascii()
+
+    rows = [(n, text, "en") for n, text in enumerate(texts[:80])]
+    rows += [(100 + n, respelled(text, lambda: "x"), "other") for n, text in enumerate(texts[80:160])]
+    rows += [(200, respelled(texts[160], lambda: rng.choice("cgjwy")), "en")]
+    rows += [(201, respelled(texts[161], lambda: "x"), "en")]
+    assert bag(quality.judge_quality(documents(spark, rows)).where("NOT kept"), "doc_id") == {(200,): 1, (201,): 1}
+
+
 def test_discounts_follow_the_counts_of_counts():
     assert quality.discounts(100, 50, 30, 20) == pytest.approx((0.5, 1.1, 5 / 3))
     assert quality.discounts(5, 0, 1, 1) == quality.FALLBACK_DISCOUNTS
