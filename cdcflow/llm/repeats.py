@@ -6,8 +6,8 @@ anchor form a *segment*. Anchors are counted over the whole corpus; one that occ
 segments go to their anchor's bucket, which sorts their suffixes, takes the common prefix of each with the next, and
 scans those lengths with a stack (Abouelhoda, Kurtz and Ohlebusch, 2004). Each interval that the scan closes is a
 string that can't be extended to the right, with all its occurrences. It is reported if they don't all follow the
-same byte. A repeat longer than a segment is found as overlapping pieces. Those with the same occurrences are chained,
-and each chain is extended along the texts until its occurrences differ on both sides.
+same byte. A repeat longer than a segment is found as overlapping pieces, which is enough to remove it. To list it
+whole, the suffixes where pieces start are read on, step by step, and sorted and scanned again for as long as any agree.
 
 A block sends equal segments once. The windows of a very frequent anchor are sent one by one, by their own hashes,
 so no bucket grows with the frequency of a phrase.
@@ -15,15 +15,17 @@ so no bucket grows with the frequency of a phrase.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from hashlib import blake2b
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cdcflow.llm import arrays, blocks
@@ -36,8 +38,10 @@ _SEGMENTS_AT_ONCE = 20_000
 _PIECE = [("segment", "u4"), ("column", "u1"), ("length", "u2"), ("first_id", "i8")]
 _Received = tuple[np.ndarray, np.ndarray]
 _FIRST_STEP, _LONGEST_STEP = 128, 1 << 18
-_PASSAGE = ["company", "begin", "end"]
-_PASSAGE_SCHEMA = "company long, begin long, end long"
+_PLACE = ["block", "row", "doc_id", "start", "before"]
+_PLACE_SCHEMA = "block long, row long, doc_id long, start long, before long"
+# What comes before the first byte of a text. It differs from everything, itself included.
+_EDGE = -1
 
 
 @dataclass(frozen=True)
@@ -187,14 +191,12 @@ def _maximal_repeats(segments: np.ndarray, search: RepeatSearch) -> dict[str, np
     members, repeat = arrays.ranges(start, stop - start), np.repeat(np.arange(len(start)), stop - start)
     members, repeat = members[~is_twin[members]], repeat[~is_twin[members]]
     first_ids = np.minimum.reduceat(segments["first_id"][row[members]], arrays.run_offsets(repeat)[:-1])
-    piece = arrays.hash_spans(suffixes.ravel(), start * (width + 2), start * (width + 2) + length)
     return {
         "row": row[members],
         "segment": segments["segment"][row[members]],
         "column": column[members],
         "length": length[repeat],
         "first_id": first_ids[repeat],
-        "piece": piece.view(np.int64)[repeat],
     }
 
 
@@ -288,113 +290,97 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     return _find(*_store(docs, search), search, np.dtype(_PIECE), _cut_later_copies, schema)
 
 
-def _occurrences(number: int, block: Block, texts: np.ndarray, starts: np.ndarray, pieces: np.ndarray) -> Columns:
+def _openings(
+    number: int, block: Block, texts: np.ndarray, starts: np.ndarray, pieces: np.ndarray, width: int
+) -> Columns:
+    """Each place where a piece starts, with the byte ``before`` it and the hash of its first window as ``passage``."""
+    starts, one = np.unique(starts, return_index=True)
+    texts, origins = texts[one], block["offsets"][texts[one]]
     return {
-        "piece": pieces["piece"].copy(),
+        "passage": arrays.hash_spans(block["text"], starts, starts + width).view(np.int64),
         "block": np.full(len(texts), number),
         "row": texts,
         "doc_id": blocks.id_column(block, texts),
-        "start": starts - block["offsets"][texts],
-        "length": pieces["length"].copy(),
+        "start": starts - origins,
+        "before": np.where(starts > origins, block["text"][starts - 1].astype(np.int64), _EDGE),
     }
 
 
-def _companies(found: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each piece as a passage of its *company*, and the members of each company.
+def _read_on(block: Block, places: pa.Table, depth: int, step: int) -> Columns:
+    """The places with up to ``step`` bytes that come ``after`` their first ``depth``."""
+    text, offsets, rows = block["text"].tobytes(), block["offsets"], places["row"].to_numpy()
+    starts = offsets[rows] + places["start"].to_numpy() + depth
+    spans = zip(starts.tolist(), np.minimum(starts + step, offsets[rows + 1]).tolist(), strict=True)
+    return {name: places[name] for name in ["passage", *_PLACE]} | {"after": [text[start:end] for start, end in spans]}
 
-    A company is a set of occurrences, each at a ``shift`` from the first. All pieces of one repeat have the same,
-    so a passage is just a ``begin`` and an ``end`` in that first text.
-    """
-    firsts = found.groupBy("piece").agg(F.min(F.struct("block", "row", "start"))["start"].alias("begin"))
-    placed = join_on(found, firsts, ["piece"]).withColumn("shift", F.col("start") - F.col("begin"))
-    pieces = placed.groupBy("piece", "begin", (F.col("begin") + F.col("length")).alias("end")).agg(
-        F.bit_xor(F.xxhash64("block", "row", "shift")).alias("company"), F.count("*").alias("n_occurrences")
-    )
-    pieces = Interim(pieces).rows
-    one_each = pieces.groupBy("company", "n_occurrences").agg(F.min("piece").alias("piece"))
-    members = join_on(placed, one_each, ["piece"]).select("company", "n_occurrences", "block", "row", "doc_id", "shift")
-    return pieces.select(*_PASSAGE), Interim(members).rows
-
-
-def _chain(passages: DataFrame) -> DataFrame:
-    """Merge the passages of a company that overlap or touch. They all lie in one text, which bounds the window."""
-    along = Window.partitionBy("company").orderBy("begin", "end")
-    reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(F.coalesce(reached < F.col("begin"), F.lit(True)), F.col("begin"))
-    chains = passages.withColumn("opens", opens).withColumn("begin", F.max("opens").over(along))
-    return chains.groupBy("company", "begin").agg(F.max("end").alias("end"), F.bool_and("may_grow").alias("may_grow"))
-
-
-def _common_prefix(strings: Sequence[bytes]) -> bytes:
-    """What all of the strings start with, which is what the first and the last in order have in common."""
-    low, high = min(strings), max(strings)
-    size = min(len(low), len(high))
-    differing = (int.from_bytes(low[:size]) ^ int.from_bytes(high[:size])).bit_length()
-    return low[: size - (differing + 7) // 8]
-
-
-def _margins(block: Block, occurrences: pa.Table, step: int) -> Columns:
-    """Up to ``step`` bytes that all of a passage's occurrences in this block have ``before`` it and ``after`` it."""
-    text, offsets, places = block["text"].tobytes(), block["offsets"].tolist(), defaultdict(list)
-    for *passage, row, shift in zip(*(occurrences[name].to_pylist() for name in [*_PASSAGE, "row", "shift"])):
-        places[tuple(passage)].append((offsets[row], offsets[row] + shift, offsets[row + 1]))
-    found = {name: [passage[place] for passage in places] for place, name in enumerate(_PASSAGE)}
-    before, after = [], []
-    for (_, begin, end), own in places.items():
-        before.append(_common_prefix([text[max(at + begin - step, low) : at + begin][::-1] for low, at, _ in own]))
-        after.append(_common_prefix([text[at + end : min(at + end + step, high)] for _, at, high in own]))
-    return found | {"before": before, "after": after}
-
-
-def _grow(rows: pa.RecordBatch, step: int) -> Columns:
-    before, after = (
-        np.array([len(_common_prefix(extremes)) for extremes in rows[side].to_pylist()], np.int64)
-        for side in ("before", "after")
-    )
-    begin, end = rows["begin"].to_numpy() - before, rows["end"].to_numpy() + after
-    return {"company": rows["company"], "begin": begin, "end": end, "may_grow": np.maximum(before, after) == step}
+
+def _common_length(first: bytes, second: bytes) -> int:
+    size = min(len(first), len(second))
+    differing = (int.from_bytes(first[:size]) ^ int.from_bytes(second[:size])).bit_length()
+    return size - (differing + 7) // 8
 
 
-def _extend(passages: DataFrame, members: DataFrame, stored: DataFrame, step: int) -> DataFrame:
-    """Extend each passage by up to ``step`` bytes on both sides, as far as all of its occurrences agree.
+def _branch(places: pa.Table, depth: int, step: int) -> pa.Table:
+    """Split the places of each ``passage`` of ``depth`` bytes into all the longer passages that some of them share.
 
-    Only the smallest and the largest margin matter, so a passage in every block still meets as two per task.
+    Places that all follow the same byte are in no maximal repeat that starts there, and nor is any subset of them.
+    A passage that fills the whole step ``is_open``; the others are maximal.
     """
-    occurrences = join_on(members.select("company", "block", "row", "shift"), passages.select(*_PASSAGE), ["company"])
-    schema = f"{_PASSAGE_SCHEMA}, before binary, after binary"
-    margins = blocks.visit_with_rows(stored, occurrences, partial(_margins, step=step), schema)
-    extremes = margins.groupBy(*_PASSAGE).agg(
-        *[F.array(F.min(side), F.max(side)).alias(side) for side in ("before", "after")]
-    )
-    return blocks.map_batches(extremes, partial(map, partial(_grow, step=step)), f"{_PASSAGE_SCHEMA}, may_grow boolean")
+    places = places.take(pc.sort_indices(places, [("passage", "ascending"), ("after", "ascending")]))
+    passages, after, before = places["passage"].to_pylist(), places["after"].to_pylist(), places["before"].to_numpy()
+    neighbours = pairwise(zip(passages, after, strict=True))
+    common = [depth + _common_length(first, second) if a == b else 0 for (a, first), (b, second) in neighbours]
+    intervals = prefix_intervals(np.array([0, *common, 0]))
+    turns = arrays.offsets_of((before[1:] != before[:-1]) | (before[1:] == _EDGE))
+    length, start, stop = intervals[turns[intervals[:, 2] - 1] > turns[intervals[:, 1]]].T
+    longer = [
+        blake2b(after[n][: size - depth], digest_size=8, key=passages[n].to_bytes(8, signed=True)).digest()
+        for n, size in zip(start.tolist(), length.tolist(), strict=True)
+    ]
+    found = {
+        "passage": np.frombuffer(b"".join(longer), np.int64),
+        "length": length,
+        "n_occurrences": stop - start,
+        "is_open": length == depth + step,
+    }
+    members = places.select(_PLACE).take(arrays.ranges(start, stop - start))
+    return pa.table({name: members[name] for name in _PLACE} | {k: v.repeat(stop - start) for k, v in found.items()})
+
+
+def _extend(places: DataFrame, stored: DataFrame, depth: int, step: int, buckets: int) -> DataFrame:
+    """Follow every ``passage`` of ``depth`` bytes for ``step`` more."""
+    read = partial(_read_on, depth=depth, step=step)
+    suffixes = blocks.visit_with_rows(stored, places, read, f"passage long, {_PLACE_SCHEMA}, after binary")
+    by_bucket = suffixes.withColumn("bucket", F.pmod("passage", F.lit(buckets))).groupBy("bucket")
+    schema = f"{_PLACE_SCHEMA}, passage long, length long, n_occurrences long, is_open boolean"
+    return by_bucket.applyInArrow(lambda rows: _branch(rows, depth, step), schema)
 
 
 def repeat_groups(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
     """Every occurrence of the maximal repeats: ``group_id``, ``length``, ``n_occurrences``, ``doc_id``, ``start``.
 
     A group lists all occurrences of its passage, within a document too, and the passage is maximal: they differ in
-    the byte before it and in the byte after it, or one of them meets the edge of its text. Every repeated window of
-    ``min_bytes`` lies in the group that has exactly its occurrences, however long that passage is, and also where
-    part of it recurs elsewhere. A long repeat made up entirely of more frequent windows may be left to their groups,
-    since near copies have a number of those that grows with the square of the copies.
+    the byte before it and in the byte after it, or one of them meets the edge of its text. Every such passage of
+    ``min_bytes`` or more has a group, however long it is, and also where all its parts recur elsewhere. So the result
+    grows at least with the square of a group of near copies, and of a run of one byte. A task's memory follows the
+    occurrences of the repeats that start with one window.
 
     Odd rows are treated as in :func:`remove_repeats`.
     """
     stored, buckets = _store(docs, search)
-    schema = "piece long, block long, row long, doc_id long, start long, length long"
-    found = Interim(_find(stored, buckets, search, np.dtype([*_PIECE, ("piece", "i8")]), _occurrences, schema))
-    pieces, members = _companies(found.rows)
-    found.discard()
-
-    passages, step = Interim(_chain(pieces.withColumn("may_grow", F.lit(True)))), _FIRST_STEP
-    while not (growing := passages.rows.where("may_grow")).isEmpty():
-        extended = _extend(growing, members, stored, step).unionByName(passages.rows.where("NOT may_grow"))
-        before, passages, step = passages, Interim(_chain(extended)), min(8 * step, _LONGEST_STEP)
-        before.discard()
-    return join_on(members, passages.rows, ["company"]).select(
-        F.xxhash64("company", "begin").alias("group_id"),
-        (F.col("end") - F.col("begin")).alias("length"),
-        "n_occurrences",
-        "doc_id",
-        (F.col("begin") + F.col("shift")).alias("start"),
-    )
+    openings = partial(_openings, width=search.min_bytes)
+    found = Interim(_find(stored, buckets, search, np.dtype(_PIECE), openings, f"passage long, {_PLACE_SCHEMA}")).rows
+    differs = (F.min("before") != F.max("before")) | (F.min("before") == _EDGE)
+    starting = found.groupBy("passage").agg(differs.alias("differs")).where("differs")
+    places, closed = Interim(join_on(found, starting, ["passage"], "left_semi")).rows, []
+    depth, step = search.min_bytes, _FIRST_STEP
+
+    while (count := places.count()) or not closed:
+        buckets = blocks.bucket_count(count * step, search.bucket_bytes)
+        passages = Interim(_extend(places.select("passage", *_PLACE), stored, depth, step, buckets)).rows
+        closed.append(passages.where("NOT is_open"))
+        places, depth = passages.where("is_open"), depth + step
+        largest = places.agg(F.max("n_occurrences")).collect()[0][0] or 1
+        step = max(min(4 * step, _LONGEST_STEP, search.bucket_bytes // largest), _FIRST_STEP)
+    groups = reduce(DataFrame.union, closed)
+    return groups.select(F.col("passage").alias("group_id"), "length", "n_occurrences", "doc_id", "start")

@@ -2,6 +2,8 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
+from os.path import commonprefix
 
 import numpy as np
 import pytest
@@ -112,6 +114,33 @@ def test_a_repeat_stays_whole_where_parts_of_it_recur_elsewhere(spark):
     assert found == sorted([(whole, [0, 1]), (start, [0, 1, 2]), (middle, [0, 1, 3]), (end, [0, 1, 4])])
 
 
+def maximal_repeats(texts, width):
+    """Every maximal repeat, as the longest match at two places that differ in the byte before."""
+    places = defaultdict(list)
+    for n, text in texts.items():
+        for start in range(len(text) - width + 1):
+            places[text[start : start + width]].append((n, start))
+    passages = {
+        commonprefix([texts[a][i:], texts[b][j:]])
+        for own in places.values()
+        for (a, i), (b, j) in combinations(own, 2)
+        if i == 0 or j == 0 or texts[a][i - 1] != texts[b][j - 1]
+    }
+    return {text: {(n, at) for n, at in places[text[:width]] if texts[n].startswith(text, at)} for text in passages}
+
+
+def test_groups_are_all_maximal_repeats_also_those_made_of_more_frequent_windows(spark):
+    rng = random.Random(5)
+    x, y, z = (prose(rng, count) for count in (30, 150, 30))
+    planted = {1000: x + y + z, 1001: x + y + z, 1002: x + y, 1003: y + z, 1004: "ab" * 150}
+    texts = {n: text.encode() for n, text in [*corpus()[:60], *planted.items()]}
+    groups = groups_of(spark, texts, RepeatSearch(block_bytes=5000, bucket_bytes=9000, hot_anchor=20))
+    found = {text: own for (_, _, text), own in groups.items()}
+    assert found.get(texts[1000]) == {(1000, 0), (1001, 0)}
+    assert found == maximal_repeats(texts, 50)
+    assert len({group_id for group_id, _, _ in groups}) == len(groups) == len(found)
+
+
 def test_no_rows_and_no_repeats(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
     assert [row.kept for row in remove_repeats(documents(spark, [(1, None)])).collect()] == [b""]
