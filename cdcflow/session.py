@@ -26,6 +26,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SCRATCH_PROPERTY = "cdcflow.scratch"
+
 
 def build_session(app_name: str, master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Get or start a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -49,13 +51,36 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def interim_path(spark: SparkSession) -> str:
+    """A place in the shared folder that nothing has used yet."""
+    folder = spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY) or shared_folder(spark)
+    return f"{folder}/interim-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep a block's interim tables in a new folder, and remove that when the block ends.
+
+    Whatever must outlive the block has to be written to a place of its own within it.
+    """
+    context, folder = spark.sparkContext, interim_path(spark)
+    outer = context.getLocalProperty(_SCRATCH_PROPERTY)
+    context.setLocalProperty(_SCRATCH_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCRATCH_PROPERTY, outer)
+        made = context._jvm.org.apache.hadoop.fs.Path(folder)
+        made.getFileSystem(context._jsc.hadoopConfiguration()).delete(made, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder, and read it from there.
 
     This cuts the lineage, survives lost executors and gives the planner the result's true size.
     """
     spark = df.sparkSession
-    path = f"{shared_folder(spark)}/interim-{uuid.uuid4().hex}"
+    path = interim_path(spark)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
