@@ -11,7 +11,6 @@ Blocks are stored before use, so a task that is run again sends exactly the same
 from __future__ import annotations
 
 import pickle
-import uuid
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from typing import NamedTuple
@@ -20,13 +19,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cdcflow.llm.arrays import binary_column, flat_bytes, offsets_of, run_offsets, slices, totals_by
-from cdcflow.session import session_settings, shared_folder
+from cdcflow.session import interim_path, scratch, session_settings
 
 BLOCK_SCHEMA = "block long, weight long, body binary"
 PARCEL_SCHEMA = "receiver long, sender long, size long, is_squeezed boolean, body binary"
@@ -45,11 +44,14 @@ Columns = dict[str, object]
 class Interim:
     """A result computed once into a new table in the shared folder. The shuffle files behind it are freed."""
 
-    def __init__(self, df: DataFrame):
-        self._spark = df.sparkSession
-        self._path = f"{shared_folder(self._spark)}/interim-{uuid.uuid4().hex}"
+    def __init__(self, df: DataFrame, *partition_by: str, **options: str):
+        self._spark, self._path = df.sparkSession, interim_path(df.sparkSession)
+        self._write(df, *partition_by, **options)
+
+    def _write(self, df: DataFrame, *partition_by: str, **options: str) -> None:
+        writer = df.write.options(**(_LARGE_ROWS if "body" in df.columns else {}), **options)
         with session_settings(self._spark, _FREE_SHUFFLES):
-            df.write.options(**(_LARGE_ROWS if "body" in df.columns else {})).parquet(self._path)
+            writer.partitionBy(*partition_by).parquet(self._path)
         self.rows = self._spark.read.schema(df.schema).parquet(self._path)
 
     def discard(self) -> None:
@@ -59,6 +61,15 @@ class Interim:
         path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
+class Outcome(Interim):
+    """The result of ``compute``, stored. All interim tables that it made on the way are removed."""
+
+    def __init__(self, spark: SparkSession, compute: Callable[[], DataFrame]):
+        self._spark, self._path = spark, interim_path(spark)
+        with scratch(spark):
+            self._write(compute())
+
+
 class Mail(NamedTuple):
     """Parcels, and the type of the records in them."""
 

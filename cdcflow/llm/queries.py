@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from cdcflow.llm.blocks import Interim
 from cdcflow.llm.boilerplate import drop_boilerplate
 from cdcflow.llm.bpe import decode_tokens, encode_texts, read_ranks
+from cdcflow.llm.collocations import mine_collocations
 from cdcflow.llm.decontamination import find_contamination
 from cdcflow.llm.near_duplicates import near_duplicate_groups
+from cdcflow.llm.packing import pack_documents
 from cdcflow.llm.pitman_yor import score_documents
 from cdcflow.llm.quality import judge_quality
 from cdcflow.llm.repeats import remove_repeats
 from cdcflow.llm.sharding import shard_documents
+from cdcflow.llm.token_ids import read_tokenizer
 from cdcflow.llm.warc import assemble_captures, read_warc, write_warc
 from cdcflow.operators.joins import join_on
 from cdcflow.session import Workspace
@@ -108,3 +111,15 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_on(captures, sources, ["source_id"]).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", refers_to, "n_requests"
     )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each piece of each tokenised document with its place in a sequence of 1,024 tokens, and a digest of its ids."""
+    pieces = pack_documents(read_table(spark, data_dir, "documents"), read_tokenizer())
+    digest = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations of two to four words."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))
