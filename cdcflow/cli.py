@@ -18,13 +18,14 @@ from cdcflow import queries
 from cdcflow.campaigns import CAMPAIGN, PROGRESS
 from cdcflow.operators.changes import fail_on_faults
 from cdcflow.plans import capture as capturing
-from cdcflow.plans import curate, evolve, maintain, reports, workflows
-from cdcflow.plans.crawl import Crawler, Intake
+from cdcflow.plans import curate, evolve, feed_log, maintain, repairs, reports, workflows
+from cdcflow.plans.crawl import MAX_SCHEMA_DEPTH, MAX_SCHEMA_PATHS, Crawler, Intake
 from cdcflow.plans.curate import Grain
 from cdcflow.plans.erasure import Erasure
 from cdcflow.plans.load import SourceTable
+from cdcflow.plans.mirror import Mirror, TableNames, stored_settings
 from cdcflow.plans.refresh import CuratedRefresher
-from cdcflow.plans.replicas import Mirror, Rules
+from cdcflow.plans.replicas import RawFormat, Rules
 from cdcflow.session import build_session
 from cdcflow.sources.bookmarks import FileBookmark
 from cdcflow.sources.catalog import publish_table
@@ -65,6 +66,17 @@ def _existing_curated(spark: SparkSession, location: str) -> curate.CuratedTable
     return table
 
 
+def _raw_tables(database: str | None) -> TableNames | None:
+    return TableNames.within(database) if database else None
+
+
+def _existing_mirror(spark: SparkSession, location: str, database: str | None = None) -> Mirror:
+    settings = stored_settings(spark, location)
+    if settings is None:
+        raise FileNotFoundError(f"There are no raw tables at {location}")
+    return Mirror(spark, location, *settings, _raw_tables(database))
+
+
 def _publish(stored: StoredTable, table: str | None) -> None:
     if table:
         publish_table(stored, table)
@@ -94,18 +106,30 @@ def load(
 
 
 def capture(
-    spark: SparkSession, feed: str, raw_zone: str, on_error: Literal["quarantine", "stop-batch", "fail"] = "quarantine"
+    spark: SparkSession,
+    feed: str,
+    raw_zone: str,
+    on_error: Literal["quarantine", "stop-batch", "fail"] = "quarantine",
+    database: str | None = None,
+    buckets: int | None = None,
 ) -> None:
-    """Land the new files of change batches in the raw zone. A bad record is set aside, stops its batch, or fails."""
+    """Land the new files of change batches in the raw zone, and register its two tables in DATABASE.
+
+    A bad record is set aside, stops its batch, or fails the run. A new zone spreads its users over BUCKETS.
+    """
+    zone = capturing.RawZone(spark, raw_zone, _raw_tables(database), buckets)
     with FileBookmark(spark, f"{raw_zone}/files_read").unread(feed, BATCH_SCHEMA) as batches:
-        if batches is None:
-            return
-        if on_error == "quarantine":
-            capturing.capture_batches(batches, raw_zone)
-        elif on_error == "stop-batch":
-            capturing.capture_batches_strictly(batches, raw_zone, f"{raw_zone}/report").groupBy("status").count().show()
-        else:
-            capturing.RawZone(spark, raw_zone).land(fail_on_faults(capturing.decode_batches(batches)))
+        if batches is not None and on_error == "stop-batch":
+            capturing.capture_batches_strictly(batches, zone, f"{raw_zone}/report").groupBy("status").count().show()
+        elif batches is not None:
+            zone.land(fail_on_faults(feed_log.decode_batches(batches)) if on_error == "fail" else batches)
+    zone.publish()
+
+
+def lookup(spark: SparkSession, raw_zone: str, users: str, output: str | None = None) -> None:
+    """Show, or store as Parquet, the current items of the USERS, a table of user_id. Opens only their buckets."""
+    found = _existing_mirror(spark, raw_zone).progress.lookup(spark.read.parquet(users))
+    _deliver(found.select(*PROGRESS.columns), output)
 
 
 def mirror(spark: SparkSession, feed: str, root: str, batches: bool = False) -> None:
@@ -117,9 +141,17 @@ def mirror(spark: SparkSession, feed: str, root: str, batches: bool = False) ->
             copies.tidy()
 
 
-def crawl(spark: SparkSession, objects: str, output: str, database: str, object_format: ObjectFormat = "files") -> None:
-    """Discover the schema of raw JSON objects and register one table per folder in DATABASE."""
-    Crawler(spark, output).crawl(_objects(spark, objects, object_format), database)
+def crawl(
+    spark: SparkSession,
+    objects: str,
+    output: str,
+    database: str,
+    object_format: ObjectFormat = "files",
+    max_paths: int = MAX_SCHEMA_PATHS,
+    max_depth: int = MAX_SCHEMA_DEPTH,
+) -> None:
+    """Discover the schema of raw JSON objects, parsing only new ones, and register one table per folder in DATABASE."""
+    Crawler(spark, output, max_paths, max_depth).crawl(_objects(spark, objects, object_format), database)
 
 
 def intake(
@@ -151,17 +183,26 @@ def append_objects(
 
 
 def objects_to_table(
-    spark: SparkSession, objects: str, root: str, table: str, object_format: ObjectFormat = "files"
+    spark: SparkSession,
+    objects: str,
+    root: str,
+    table: str,
+    object_format: ObjectFormat = "files",
+    grain: Grain | None = None,
+    keep_missing: bool = False,
+    traced: bool = False,
 ) -> None:
-    """Go from raw JSON objects to the registered curated TABLE."""
-    workflows.objects_to_curated(_objects(spark, objects, object_format), root, table)
+    """Bring the registered curated TABLE up to date with the raw JSON objects that are new, rewritten or gone.
+
+    With --traced, a new table says in each row which runs last read its objects.
+    """
+    refresher = workflows.data_path(spark, root, table, grain=grain, traced=traced)
+    refresher.refresh_objects(_objects(spark, objects, object_format), remove_missing=not keep_missing)
 
 
-def feed_to_table(spark: SparkSession, feed: str, root: str, table: str) -> None:
-    """Go from the new files of change batches through the raw zone to a rebuilt and registered curated TABLE."""
-    with FileBookmark(spark, f"{root}/raw/files_read").unread(feed, BATCH_SCHEMA) as batches:
-        if batches is not None:
-            workflows.feed_to_curated(batches, root, table)
+def feed_to_table(spark: SparkSession, feed: str, root: str, table: str, grain: Grain | None = None) -> None:
+    """Land the new files of change batches in the raw zone, and rewrite what they affect of the curated TABLE."""
+    workflows.data_path(spark, root, table, grain=grain).refresh_from(feed)
 
 
 def puts_to_table(spark: SparkSession, progress_puts: str, campaign_puts: str, root: str, table: str) -> None:
@@ -186,12 +227,16 @@ def refresh(
     measured: bool = False,
     progress: str | None = None,
     campaigns: str | None = None,
+    raw_format: RawFormat = "parquet",
+    database: str | None = None,
+    buckets: int | None = None,
 ) -> None:
     """Apply a feed's new files of change records, or of --batches; with UNTIL, what was received before then.
 
-    The first run may start from two exports.
+    The first run may start from two exports. The raw tables are registered in DATABASE.
     """
-    refresher = _started(CuratedRefresher(spark, root, table, rules, grain, measured), progress, campaigns)
+    raw = {"raw_format": raw_format, "raw_tables": _raw_tables(database), "buckets": buckets}
+    refresher = _started(CuratedRefresher(spark, root, table, rules, grain, measured, **raw), progress, campaigns)
     schema = BATCH_SCHEMA if batches else RECORD_SCHEMA
     if until:
         refresher.refresh(read_table_or_folder(spark, feed, schema), _instant(until))
@@ -200,17 +245,54 @@ def refresh(
 
 
 def backfill(
-    spark: SparkSession, curated: str, progress: str, campaigns: str, start: str, end: str, table: str | None = None
+    spark: SparkSession,
+    curated: str,
+    progress: str,
+    start: str,
+    end: str,
+    campaigns: str | None = None,
+    table: str | None = None,
+    database: str | None = None,
 ) -> None:
-    """Rebuild the curated partitions from START up to END from exports of the source tables."""
-    stored = _existing_curated(spark, curated)
-    maintain.backfill_period(stored, *_exports(spark, progress, campaigns), start, end, table)
+    """Rebuild the period from START up to END from an export of the progress, also in the table's raw tables.
+
+    A table that has none, as after transform, needs an export of the CAMPAIGNS too.
+    """
+    stored, export = _existing_curated(spark, curated), read_table_or_folder(spark, progress, PROGRESS.schema)
+    if refresher := CuratedRefresher.of(stored, table, _raw_tables(database)):
+        refresher.backfill(export, start, end)
+    elif campaigns:
+        maintain.backfill_period(stored, *_exports(spark, progress, campaigns), start, end, table)
+    else:
+        raise ValueError(f"The table at {curated} keeps no campaigns of its own, so give --campaigns")
 
 
-def purge(spark: SparkSession, curated: str, feed: str, table: str | None = None) -> None:
-    """Remove from the curated table the items that the change records show as deleted."""
+def purge(spark: SparkSession, curated: str, feed: str, table: str | None = None, database: str | None = None) -> None:
+    """Remove the items that the change records show as deleted from the curated table and its raw tables."""
+    stored = _existing_curated(spark, curated)
     deleted = maintain.deleted_items(read_table_or_folder(spark, feed, RECORD_SCHEMA))
-    maintain.purge_items(_existing_curated(spark, curated), deleted, table)
+    if refresher := CuratedRefresher.of(stored, table, _raw_tables(database)):
+        refresher.purge(deleted)
+    else:
+        maintain.purge_items(stored, deleted, table)
+
+
+def resync(
+    spark: SparkSession,
+    root: str,
+    progress: str,
+    as_of: int | None = None,
+    table: str | None = None,
+    database: str | None = None,
+    output: str | None = None,
+) -> None:
+    """Heal the faithful tables under ROOT from an export that reflects the changes up to the seq AS_OF.
+
+    Without AS_OF the export is older than all changes applied so far. Shows or stores what was done to each item.
+    """
+    _existing_curated(spark, f"{root}/curated")
+    refresher = CuratedRefresher(spark, root, table, "faithful", raw_tables=_raw_tables(database))
+    _deliver(refresher.resync(read_table_or_folder(spark, progress, PROGRESS.schema), as_of), output)
 
 
 def erase(
@@ -221,18 +303,22 @@ def erase(
     raw_zone: str | None = None,
     curated: str | None = None,
     table: str | None = None,
+    database: str | None = None,
 ) -> None:
-    """Erase the USERS, a table of user_id, from stored tables. Prints the old folders that must still be deleted."""
-    erasure = Erasure(spark, requests)
+    """Erase the USERS, a table of user_id, from stored tables and keep them out. Prints the folders left to delete."""
+    erasure, left = Erasure(spark, requests), []
     erasure.request(spark.read.parquet(users))
-    left = erasure.erase(_existing_curated(spark, curated), table) if curated else []
+    if curated:
+        left += erasure.erase(_existing_curated(spark, curated), table, _raw_tables(database))
     for location, schema in ((change_log, RECORD_SCHEMA), (raw_zone, PROGRESS.schema)):
-        if location:
+        if location and stored_settings(spark, location):
+            left += repairs.erase(_existing_mirror(spark, location, database), spark.read.parquet(users))
+        elif location:
             stored = StoredTable(spark, location, schema)
             if not stored.exists or any("/" in folder for folder in stored.head.folders):
-                raise ValueError(f"There is no unpartitioned stored table at {location}")
+                raise ValueError(f"There is neither a raw zone nor an unpartitioned stored table at {location}")
             left += erasure.erase(stored)
-    for folder in left:
+    for folder in dict.fromkeys(left):
         print(folder)
 
 
@@ -274,11 +360,37 @@ def unused(spark: SparkSession, curated: str) -> None:
 
 
 def stream_capture(
-    spark: SparkSession, feed: str, raw_zone: str, checkpoint: str, batches: bool = False, interval: str | None = None
+    spark: SparkSession,
+    feed: str,
+    raw_zone: str,
+    checkpoint: str,
+    batches: bool = False,
+    interval: str | None = None,
+    database: str | None = None,
+) -> None:
+    """Keep the raw zone, and its tables in DATABASE, current from a folder that gains change records or --batches."""
+    schema = BATCH_SCHEMA if batches else RECORD_SCHEMA
+    tables.capture_records(spark, feed, raw_zone, checkpoint, interval, schema, _raw_tables(database))
+
+
+def stream_to_catalog(
+    spark: SparkSession,
+    feed: str,
+    root: str,
+    table: str,
+    progress_table: str,
+    campaign_table: str,
+    progress: str | None = None,
+    campaigns: str | None = None,
+    interval: str | None = None,
+    batches: bool = False,
+    grain: Grain | None = None,
+    buckets: int | None = None,
 ) -> None:
-    """Keep the raw zone current from a folder that gains change records, or with --batches change batches."""
-    run = tables.capture_batch_stream if batches else tables.capture_records
-    run(spark, feed, raw_zone, checkpoint, interval)
+    """Run the whole data path as a stream, with both JSON raw tables and the curated TABLE registered throughout."""
+    raw = {"raw_format": "json", "raw_tables": TableNames(progress_table, campaign_table), "buckets": buckets}
+    refresher = _started(CuratedRefresher(spark, root, table, "raw", grain, **raw), progress, campaigns)
+    tables.maintain_curated(feed, refresher, f"{root}/checkpoint", interval, BATCH_SCHEMA if batches else RECORD_SCHEMA)
 
 
 def stream_curated(
@@ -295,7 +407,7 @@ def stream_curated(
 ) -> None:
     """Keep the curated table equal to the source tables, deletes included, as change records or --batches arrive."""
     refresher = _started(CuratedRefresher(spark, root, table, "faithful", grain), progress, campaigns)
-    tables.maintain_curated(spark, feed, refresher, checkpoint, interval, BATCH_SCHEMA if batches else RECORD_SCHEMA)
+    tables.maintain_curated(feed, refresher, checkpoint, interval, BATCH_SCHEMA if batches else RECORD_SCHEMA)
 
 
 def stream_task_log(
@@ -345,6 +457,7 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None = No
 COMMANDS: tuple[Callable[..., None], ...] = (
     load,
     capture,
+    lookup,
     mirror,
     crawl,
     intake,
@@ -356,6 +469,7 @@ COMMANDS: tuple[Callable[..., None], ...] = (
     refresh,
     backfill,
     purge,
+    resync,
     erase,
     repartition,
     export,
@@ -363,6 +477,7 @@ COMMANDS: tuple[Callable[..., None], ...] = (
     runs,
     unused,
     stream_capture,
+    stream_to_catalog,
     stream_curated,
     stream_task_log,
     stream_totals,
@@ -385,7 +500,8 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         return
     kinds = (parameter.annotation, *get_args(parameter.annotation))
     choices = next((get_args(kind) for kind in kinds if get_origin(kind) is Literal), None)
-    parser.add_argument(flag, choices=choices, required=parameter.default is parameter.empty, default=parameter.default)
+    kind, is_required = int if int in kinds else str, parameter.default is parameter.empty
+    parser.add_argument(flag, type=kind, choices=choices, required=is_required, default=parameter.default)
 
 
 def build_parser() -> argparse.ArgumentParser:

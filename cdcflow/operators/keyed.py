@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cdcflow.functions.names import named
+from cdcflow.operators.joins import join_on
 
 
 def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, place: str) -> DataFrame:
@@ -25,16 +26,25 @@ def first_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
 
 
 def latest_by_key(df: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """Last write wins: each key's row with the highest ``version``. A null version is the oldest."""
-    return first_by_key(df, keys, [F.desc_nulls_last(column) for column in version])
+    """Last write wins: each key's row with the highest ``version``. A null version is the oldest.
+
+    On a stream this is an aggregation for update mode. Spark's state keeps each key's winner without a time limit,
+    so an older row loses however late it comes.
+    """
+    if not df.isStreaming:
+        return first_by_key(df, keys, [F.desc_nulls_last(column) for column in version])
+    winner = F.max_by(F.struct(*[named(name) for name in df.columns if name not in keys]), F.struct(*version))
+    return df.groupBy(*keys).agg(winner.alias("_winner")).select(*keys, "_winner.*").select(*map(named, df.columns))
 
 
 def keyed_upsert(base: DataFrame, updates: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """``base`` with each key's latest update replacing or adding the row whole.
+    """``base`` with each key's latest update replacing or adding the row whole. A null key is a key like any other.
 
-    Columns that ``base`` lacks, such as the version, are null in the rows it keeps.
+    Columns that ``base`` lacks, such as the version, are null in the rows it keeps. The base only passes an anti-join
+    on the updated keys, so it isn't shuffled at all if Spark finds those few enough to broadcast.
     """
-    return latest_by_key(updates.unionByName(base, allowMissingColumns=True), keys, version)
+    kept = join_on(base, updates.select(*keys).distinct(), keys, "left_anti", match_nulls=True)
+    return latest_by_key(updates, keys, version).unionByName(kept, allowMissingColumns=True)
 
 
 def with_key_fault(df: DataFrame, keys: Sequence[str]) -> DataFrame:

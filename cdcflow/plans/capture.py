@@ -4,30 +4,21 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cdcflow.campaigns import CAMPAIGN, PROGRESS, SOURCE_TABLES
 from cdcflow.functions.counts import list_total
-from cdcflow.functions.identity import object_key, raw_table_name
-from cdcflow.functions.json_text import parse_plain_item, with_attribute_names
-from cdcflow.operators.changes import ARRIVAL_ORDER, decode_records, is_write
+from cdcflow.operators.changes import is_write
 from cdcflow.operators.joins import join_on
-from cdcflow.operators.reshape import conform_items, with_pinned
+from cdcflow.plans.feed_log import decode_batches
+from cdcflow.plans.mirror import Mirror, TableNames
+from cdcflow.plans.replicas import ORIGIN
 from cdcflow.session import cached
-from cdcflow.sources.catalog import publish_folders
-from cdcflow.sources.feed import BATCH_SCHEMA, snapshot_place, unpack_batches
+from cdcflow.sources.feed import BATCH_SCHEMA
 from cdcflow.sources.tables import KeyedTable
 from cdcflow.specs import TableSpec, schema_of
 
-QUARANTINE = "quarantine"
-
-_ORIGIN = schema_of(object_key="string", arrival_no="bigint", record_pos="int")
-_REJECTED = schema_of(
-    fault="string", attribute_path="string", event_name="string", source_arn="string", seq="bigint", text="string"
-)
-_ATTRIBUTES = {field.name: field for spec in SOURCE_TABLES for field in spec.attribute_schema}
-_ZONE_SCHEMA = schema_of(_ORIGIN, _ATTRIBUTES.values(), _REJECTED, dataset="string")
 _REPORT_SCHEMA = schema_of(
     BATCH_SCHEMA,
     status="string",
@@ -40,78 +31,30 @@ _REPORT_SCHEMA = schema_of(
 _REWARD_FIELD = {PROGRESS.name: "reward_earned", CAMPAIGN.name: "reward_amount"}
 
 
-def _as_zone_rows(df: DataFrame, dataset: Column, key: Column, **rejected: Column) -> DataFrame:
-    """Lay the item structs of all tables side by side. JSON omits nulls, so each line has only its own."""
-    renamed = df.withColumns({spec.name: with_attribute_names(F.col(spec.name), spec) for spec in SOURCE_TABLES})
-
-    def attribute(name: str) -> Column:
-        owners = [spec for spec in SOURCE_TABLES if name in spec.attribute_schema.names]
-        return F.coalesce(*[F.col(spec.name)[name] for spec in owners]).alias(name)
-
-    attributes = map(attribute, _ATTRIBUTES)
-    details = [F.when(dataset == QUARANTINE, value).alias(name) for name, value in rejected.items()]
-    return renamed.select(
-        dataset.alias("dataset"), key.alias("object_key"), "arrival_no", "record_pos", *attributes, *details
-    )
-
-
-class RawZone:
-    """The latest copy of every item as JSON Lines: one dataset per table, and one of quarantined input.
+class RawZone(Mirror):
+    """The latest copy of every item as JSON Lines, one dataset per table.
 
-    An object's key is made of its table's ``object_keys``. The last arrival for a key wins whole,
-    whatever its ``seq``, and deletes are not applied. All datasets are filled in one pass over the input
-    and committed together, and landing the same input again changes nothing. Landing adds files and rewrites none.
-
-    The keys of ("a_b", "c") and ("a", "b_c") are the same text. With ``exact_keys`` they are two objects anyway.
+    An object's key is made of its table's ``object_keys``. The last arrival for a key wins whole, whatever its
+    ``seq``, and deletes are not applied. Landing reads nothing that is stored and rewrites no file, and landing the
+    same input again changes nothing. With ``names``, both tables stay registered as they change.
     """
 
-    def __init__(self, spark: SparkSession, root: str, exact_keys: bool = False):
-        keys = ["object_key", "userID"] if exact_keys else ["object_key"]
-        self.table = KeyedTable(
-            spark, root, _ZONE_SCHEMA, keys, ARRIVAL_ORDER, file_format="json", partition_by="dataset"
-        )
+    def __init__(self, spark: SparkSession, root: str, names: TableNames | None = None, buckets: int | None = None):
+        super().__init__(spark, root, "objects", "json", names, buckets)
 
-    def land(self, decoded: DataFrame, batch: str | None = None) -> None:
-        """Land decoded records that have an ``arrival_no`` and a ``record_pos`` within it, once per ``batch``."""
-        is_bad = F.col("fault").isNotNull()
-        place = F.concat_ws("/", F.lit(QUARANTINE), "source_table", "arrival_no", "record_pos")
-        kept = decoded.where(is_bad | is_write(SOURCE_TABLES)).withColumn(
-            "key",
-            F.when(is_bad, place).otherwise(
-                F.coalesce(*[object_key(spec, F.col(spec.name)) for spec in SOURCE_TABLES])
-            ),
-        )
-        rows = _as_zone_rows(
-            kept,
-            F.coalesce(raw_table_name("key", SOURCE_TABLES), F.lit(QUARANTINE)),
-            F.col("key"),
-            text=F.col("new_image"),
-            **{name: F.col(name) for name in _REJECTED.names if name != "text"},
-        )
-        self.table.merge(rows, batch)
-
-    def replace_with_objects(self, objects: DataFrame) -> None:
-        """Make the zone a copy of a raw zone that has one plain JSON object per file.
-
-        Objects outside the tables' folders are ignored, and unreadable ones are quarantined. Of several versions
-        of an object, as an intake table has, the last modified counts. Any change captured later beats the copy.
-        """
-        table_name = raw_table_name("object_key", SOURCE_TABLES)
-        items = {spec.name: F.when(table_name == spec.name, parse_plain_item("body", spec)) for spec in SOURCE_TABLES}
-        parsed = with_pinned(objects.where(table_name.isNotNull()), **items).withColumns(
-            {"arrival_no": snapshot_place(F.col("modified_at")), "record_pos": F.lit(0)}
-        )
-        dataset = F.coalesce(*[F.when(F.col(name).isNotNull(), name) for name in items], F.lit(QUARANTINE))
-        rows = _as_zone_rows(parsed, dataset, F.col("object_key"), fault=F.lit("bad_json"), text=F.col("body"))
-        self.table.replace(self.table.latest(rows))
+    def land(self, feed: DataFrame, batch: str | None = None) -> None:
+        """Land change batches, change records or decoded records, once per ``batch``."""
+        self.apply(feed, batch)
+        self.tidy()
+        self.publish()
 
     def objects(self, spec: TableSpec) -> DataFrame:
         """A table's current items, with each one's object key and place in the feed."""
-        return conform_items(self.table.read([spec.name]), spec, keep=_ORIGIN.names)
+        return (self.progress if spec is PROGRESS else self.campaigns).live(*ORIGIN).select(*ORIGIN, *spec.columns)
 
     def quarantined(self) -> DataFrame:
         """What could not be landed, with its ``fault`` and its ``text`` as delivered."""
-        return self.table.read([QUARANTINE]).select(*_ORIGIN.names, *_REJECTED.names)
+        return self.quarantine.read().withColumnRenamed("new_image", "text")
 
     def summary(self) -> DataFrame:
         """One line per object of either table, with the length and reward sum of its task list."""
@@ -119,7 +62,7 @@ class RawZone:
         def lines(spec: TableSpec) -> DataFrame:
             tasks = F.col(spec.list_field.column)
             return self.objects(spec).select(
-                *_ORIGIN.names,
+                *ORIGIN,
                 "user_id" if "user_id" in spec.columns else F.lit(None).cast("string").alias("user_id"),
                 "campaign_id",
                 "updated_at",
@@ -129,45 +72,15 @@ class RawZone:
 
         return reduce(DataFrame.unionByName, map(lines, SOURCE_TABLES))
 
-    def register(self, database: str) -> dict[str, str]:
-        """Publish each table's dataset in ``database``, and return the full names by raw table name."""
-        self.table.compact()
-        names = {spec.name: f"{database}.{spec.name}" for spec in SOURCE_TABLES}
-        for spec in SOURCE_TABLES:
-            schema = schema_of(_ORIGIN, spec.attribute_schema)
-            publish_folders(self.table.spark, names[spec.name], self.table.single_location(spec.name), "json", schema)
-        return names
-
-
-def decode_batches(batches: DataFrame) -> DataFrame:
-    """The records of all batches, decoded. An unreadable payload is one row with the fault ``bad_payload``."""
-    unreadable = F.col("record_count").isNull()
-    return decode_records(unpack_batches(batches), SOURCE_TABLES).withColumns(
-        {
-            "arrival_no": F.col("batch_id"),
-            "fault": F.when(unreadable, "bad_payload").otherwise(F.col("fault")),
-            "new_image": F.when(unreadable, F.col("unreadable_payload")).otherwise(F.col("new_image")),
-        }
-    )
-
-
-def decode_feed(feed: DataFrame) -> DataFrame:
-    """Change batches or change records, with or without ``seq``, decoded. A decoded feed is left as it is."""
-    if "fault" in feed.columns:
-        return feed
-    if "seq" not in feed.columns and "payload" not in feed.columns:
-        feed = feed.withColumn("seq", F.lit(None).cast("bigint"))
-    return decode_batches(feed) if "payload" in feed.columns else decode_records(feed, SOURCE_TABLES)
-
-
-def capture_batches(batches: DataFrame, zone_root: str, exact_keys: bool = False) -> RawZone:
+
+def capture_batches(batches: DataFrame, zone_root: str, names: TableNames | None = None) -> RawZone:
     """Land change batches in the raw zone, setting bad payloads and records aside and going on."""
-    zone = RawZone(batches.sparkSession, zone_root, exact_keys)
-    zone.land(decode_batches(batches))
+    zone = RawZone(batches.sparkSession, zone_root, names)
+    zone.land(batches)
     return zone
 
 
-def capture_batches_strictly(batches: DataFrame, zone_root: str, report_root: str) -> DataFrame:
+def capture_batches_strictly(batches: DataFrame, zone: RawZone | str, report_root: str) -> DataFrame:
     """Land each batch only up to its first bad record, and return one line per batch on how it went.
 
     The report is kept in ``report_root`` together with the payload of every failed or unreadable batch,
@@ -178,7 +91,7 @@ def capture_batches_strictly(batches: DataFrame, zone_root: str, report_root: st
     first_bad = F.min(F.when(F.col("fault").isNotNull(), position)).over(Window.partitionBy("batch_id"))
     judged = decode_batches(batches).withColumn("failed_pos", first_bad)
     with cached(judged.where(failed_pos.isNull() | (position <= failed_pos))) as reached:
-        RawZone(spark, zone_root).land(reached)
+        (RawZone(spark, zone) if isinstance(zone, str) else zone).land(reached)
         lines = reached.groupBy("batch_id", "record_count", "failed_pos").agg(
             F.count_if(is_write(SOURCE_TABLES)).cast("int").alias("written_count")
         )

@@ -6,7 +6,8 @@ import logging
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -25,42 +26,53 @@ from cdcflow.campaigns import SOURCE_TABLES
 from cdcflow.functions import json_trees
 from cdcflow.functions.counts import total
 from cdcflow.functions.identity import raw_table_name
-from cdcflow.functions.json_text import is_json_object, record_to_json
+from cdcflow.functions.json_text import is_json_object
+from cdcflow.functions.names import sql_text
 from cdcflow.operators.joins import join_on
-from cdcflow.operators.keyed import top_per_key
-from cdcflow.session import materialize
-from cdcflow.sources.bookmarks import is_after, rows_after
-from cdcflow.sources.catalog import JSON_TEXT_SUFFIX, publish_folders
+from cdcflow.operators.keyed import latest_by_key, top_per_key
+from cdcflow.session import materialize, scratch, together
+from cdcflow.sources.bookmarks import ENTRY_SCHEMA, unread_objects
+from cdcflow.sources.catalog import JSON_TEXT_SUFFIX, publish_table
 from cdcflow.sources.raw_objects import OBJECT_SCHEMA
-from cdcflow.sources.tables import Commit, SplitTable, StoredTable
+from cdcflow.sources.tables import Commit, KeyedTable, StoredTable
 from cdcflow.specs import schema_of
 
 logger = logging.getLogger(__name__)
 
-UNREADABLE = "unreadable"
-
-# A table's schema is held in memory and in the catalog, so it has the most frequent paths up to these bounds.
+# A table's schema is held in memory and in the catalog, so by default it has the most frequent paths up to these.
 MAX_SCHEMA_PATHS = 2_000
 MAX_SCHEMA_DEPTH = 32
-LOOKBACK = timedelta(days=7)
+OVERFLOW = "_overflow"
 
 _SCALARS = {"string": StringType(), "boolean": BooleanType(), "bigint": LongType(), "double": DoubleType()}
+_TEXTS = ArrayType(StringType())
+_PATH_COUNTS = schema_of(table_name="string", steps=_TEXTS, kinds=_TEXTS, count="bigint")
+_FIELDS = schema_of(table_name="string", field_path="string", field_type="string", object_count="bigint")
+
+
+def count_paths(shapes: DataFrame, earlier: DataFrame) -> DataFrame:
+    """How many objects have each path with each set of kinds: the ``earlier`` counts plus those of ``shapes``.
+
+    ``shapes`` has a row per object, with a ``sign`` of 1 if it came and -1 if it went.
+    """
+    counted = shapes.groupBy("table_name", "shape").agg(F.sum("sign").alias("count"))
+    paths = counted.select("table_name", F.inline(F.from_json("shape", json_trees.PLAIN_SHAPE)), "count")
+    merged = paths.union(earlier).groupBy("table_name", "steps", "kinds").agg(F.sum("count").alias("count"))
+    return merged.where(F.col("count") != 0)
 
 
-def discover_fields(documents: DataFrame) -> DataFrame:
-    """Every path in the JSON ``body`` column of each ``table_name``, with its type and how many objects fill it.
+def discover_fields(path_counts: DataFrame) -> DataFrame:
+    """Every counted path of each ``table_name``, with its type and how many objects fill it.
 
-    All objects count. Integers mixed with other numbers are ``double``. Any other mix, or only nulls,
-    gives ``string``, and paths below a string are left out. ``steps`` holds the parts of ``field_path``.
+    Integers mixed with other numbers are ``double``. Any other mix, or only nulls, gives ``string``, and paths
+    below a string are left out. ``steps`` holds the parts of ``field_path``.
     """
-    shapes = documents.withColumn("shape", json_trees.plain_shape(F.col("body"))).groupBy("table_name", "shape").count()
-    paths = shapes.select("table_name", "count", F.inline(F.from_json("shape", json_trees.PLAIN_SHAPE)))
     kinds = F.array_sort(F.array_distinct(F.flatten(F.collect_set("kinds"))))
     field_type = (
         F.when(F.size(kinds) == 1, kinds[0]).when(kinds == F.lit(["bigint", "double"]), "double").otherwise("string")
     )
     fields = materialize(
-        paths.groupBy("table_name", F.array_join("steps", "").alias("field_path")).agg(
+        path_counts.groupBy("table_name", F.array_join("steps", "").alias("field_path")).agg(
             field_type.alias("field_type"),
             total(F.when(F.size("kinds") > 0, F.col("count"))).alias("object_count"),
             F.min("steps").alias("steps"),
@@ -112,61 +124,106 @@ def schema_from_fields(fields: Iterable[Row]) -> StructType:
     return struct_at(())
 
 
+def _of_known_tables(objects: DataFrame) -> DataFrame:
+    named = objects.withColumn("table_name", raw_table_name("object_key", SOURCE_TABLES))
+    return named.where(F.col("table_name").isNotNull())
+
+
 class Crawler:
-    """Gathers raw objects into one JSON Lines dataset per folder and registers each with the schema it finds.
+    """Gathers raw objects into one dataset per folder and registers each with the schema that all of them have.
 
-    A schema can't have every path: not very many or very deep ones, nor two that differ only in case. Nothing is
-    lost by that. Each table has a twin named ``<table>_json`` with every whole ``body`` as text, and the paths that
-    only the twin has are logged and kept in ``left_out``.
+    A crawl parses only the objects that are new or rewritten. Their paths are added to the stored counts, and those
+    of the versions that they replace, or that have vanished, are taken off, so it ends as a first crawl would.
+
+    A schema has at most ``max_paths`` paths of up to ``max_depth`` steps, and no two that differ only in case.
+    Nothing is lost by that. The other paths are listed in ``left_out``, and the attributes that hold them are in
+    the variant column ``_overflow``. Each table also has a twin named ``<table>_json`` with every ``body`` as text.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.lines = SplitTable(spark, root, schema_of(body="string", table_name="string"), "text", "table_name")
-        described = schema_of(table_name="string", field_path="string", field_type="string", object_count="bigint")
-        self.left_out = StoredTable(spark, f"{root}/left_out", described)
+    def __init__(
+        self, spark: SparkSession, root: str, max_paths: int = MAX_SCHEMA_PATHS, max_depth: int = MAX_SCHEMA_DEPTH
+    ):
+        self.spark, self.max_paths, self.max_depth = spark, max_paths, max_depth
+        stored = schema_of(ENTRY_SCHEMA, body="string", shape="string", table_name="string")
+        self.objects = KeyedTable(spark, root, stored, ["object_key"], ["run_no"], partition_by="table_name")
+        self.left_out = StoredTable(spark, f"{root}/left_out", _FIELDS)
+        # The objects' commit names the current folders of these two, so all three change in one step.
+        self._counts = StoredTable(spark, f"{root}/path_counts", _PATH_COUNTS)
+        self._fields = StoredTable(spark, f"{root}/fields", schema_of(_FIELDS, steps=_TEXTS))
 
     def crawl(self, objects: DataFrame, database: str) -> DataFrame:
-        """Register or update the tables in ``database``, and return all their fields."""
-        table_name, readable = raw_table_name("object_key", SOURCE_TABLES), F.col("readable")
-        checked = objects.where(table_name.isNotNull()).withColumn("readable", is_json_object(F.col("body")))
-        # In valid JSON a raw line break can only be spacing between tokens.
-        line = F.when(readable, F.translate("body", "\r\n", "  ")).otherwise(
-            record_to_json(F.struct("object_key", "body"))
-        )
-        self.lines.replace(
-            checked.select(line.alias("body"), F.when(readable, table_name).otherwise(UNREADABLE).alias("table_name"))
-        )
+        """Register or update the tables in ``database`` from all objects of a zone, and return all their fields."""
+        stored = self.objects.read()
+        with unread_objects(_of_known_tables(objects), stored if self.objects.exists else None, True) as fresh:
+            if fresh is not None:
+                self._take_in(_of_known_tables(fresh))
+        fields = self._fields.read_folders(self.objects.head.notes["fields"])
+        self._register(fields, database)
+        return fields.drop("steps")
 
-        fields = materialize(discover_fields(self.lines.read(spec.name for spec in SOURCE_TABLES)))
-        shallow = fields.where(F.size("steps") <= MAX_SCHEMA_DEPTH)
+    def _take_in(self, fresh: DataFrame) -> None:
+        base = self.objects.head
+        parsed = fresh.withColumns({"shape": json_trees.plain_shape(F.col("body")), "run_no": F.lit(base.version + 1)})
+        added = self.objects.stage(latest_by_key(parsed, ["object_key"], ["modified_at"]))
+        came = self.objects.read_folders(added)
+        went = join_on(self.objects.versions(), came.select("object_key"), ["object_key"], "left_semi")
+        shapes = came.withColumn("sign", F.lit(1)).union(self.objects.latest(went).withColumn("sign", F.lit(-1)))
+        counts = self._counts.stage(count_paths(shapes, self._counts.read_folders(base.notes.get("counts", []))))
+        with scratch(self.spark):
+            fields = self._fields.stage(discover_fields(self._counts.read_folders(counts)))
+        has_versions = self.objects.has_increments or not went.isEmpty()
+        self.objects.commit(base, base.folders, added, increments=int(has_versions), counts=counts, fields=fields)
+        self.objects.tidy()
+
+    def _register(self, fields: DataFrame, database: str) -> None:
+        possible = fields.where((F.size("steps") <= self.max_depth) & (F.lower(F.col("steps")[0]) != OVERFLOW))
         frequency = [F.desc("object_count"), F.size("steps"), "field_path"]
-        found = top_per_key(shallow, ["table_name"], frequency, MAX_SCHEMA_PATHS, "place").collect()
-        is_registered, registered = F.lit(False), 0
+        frequent = top_per_key(possible, ["table_name"], frequency, self.max_paths, "place")
+        found, missing = together(self.spark, frequent.collect, fields.count)
+        schemas, is_registered = {}, F.lit(False)
         for spec in SOURCE_TABLES:
             own = [field for field in found if field.table_name == spec.name]
-            schema, folder = schema_from_fields(own) or spec.attribute_schema, self.lines.single_location(spec.name)
-            publish_folders(self.spark, f"{database}.{spec.name}", folder, "json", schema)
-            twin = f"{database}.{spec.name}{JSON_TEXT_SUFFIX}"
-            publish_folders(self.spark, twin, folder, "text", schema_of(body="string"))
-            paths = sorted({field.field_path for field in own} & set(schema_paths(schema)))
+            schemas[spec.name] = schema_from_fields(own) or spec.attribute_schema
+            paths = sorted({field.field_path for field in own} & set(schema_paths(schemas[spec.name])))
             is_registered |= (F.col("table_name") == spec.name) & F.col("field_path").isin(paths)
-            registered += len(paths)
-        missing = fields.count() - registered
+            missing -= len(paths)
+
+        incomplete = {}
         if missing:
-            logger.warning("%d paths have no column; read them from the %s tables", missing, JSON_TEXT_SUFFIX)
-            self.left_out.replace(fields.where(~is_registered))
+            logger.warning("%d paths have no column; read them from %s", missing, OVERFLOW)
+            left_out, attribute = fields.where(~is_registered), F.col("steps")[0]
+            self.left_out.replace(left_out)
+            column = F.when(attribute.isin([name for schema in schemas.values() for name in schema.names]), attribute)
+            incomplete = dict(left_out.groupBy("table_name").agg(F.collect_set(column)).collect())
         elif self.left_out.head.folders:
             self.left_out.commit(self.left_out.head, [], [])
-        return fields.drop("steps")
+        views = {name + JSON_TEXT_SUFFIX: partial(self._bodies, name) for name in schemas}
+        views |= {name: partial(self._typed, name, schema, incomplete.get(name)) for name, schema in schemas.items()}
+        steps = [partial(publish_table, self.objects, f"{database}.{name}", view) for name, view in views.items()]
+        together(self.spark, *steps)
+
+    def _bodies(self, table_name: str, files: str) -> str:
+        """SQL for the current, readable objects of a table."""
+        rows = f"SELECT * FROM {files} WHERE table_name = '{table_name}'"
+        if self.objects.has_increments:
+            place = "row_number() OVER (PARTITION BY object_key ORDER BY run_no DESC)"
+            rows = f"SELECT * FROM (SELECT *, {place} AS place FROM ({rows})) WHERE place = 1"
+        return f"SELECT body FROM ({rows}) WHERE shape IS NOT NULL"
+
+    def _typed(self, table_name: str, schema: StructType, incomplete: list[str] | None, files: str) -> str:
+        """SQL for those objects in columns. If any path has none, the overflow has all but the complete columns."""
+        bodies = self._bodies(table_name, files)
+        parsed = f"SELECT body, from_json(body, {sql_text(schema.toDDL())}) AS item FROM ({bodies})"
+        if incomplete is None:
+            return f"SELECT item.* FROM ({parsed})"
+        complete = ", ".join(sql_text(name) for name in schema.names if name not in incomplete)
+        attributes = "CAST(try_parse_json(body) AS map<string, variant>)"
+        others = f"map_filter({attributes}, (name, value) -> NOT array_contains(array({complete}), name))"
+        return f"SELECT item.*, to_variant_object({others}) AS {OVERFLOW} FROM ({parsed})"
 
     def unreadable(self) -> DataFrame:
-        """The key and body of each object that the last crawl could not read."""
-        return (
-            self.lines.read([UNREADABLE])
-            .select(F.from_json("body", "object_key string, body string").alias("o"))
-            .select("o.*")
-        )
+        """The key and body of each object of the zone that isn't one JSON object."""
+        return self.objects.read().where("shape IS NULL AND modified_at IS NOT NULL").select("object_key", "body")
 
 
 @dataclass(frozen=True)
@@ -175,49 +232,35 @@ class PendingScan:
 
     base: Commit
     folders: list[str]
-    bookmark: list | None
 
 
 class Intake:
     """An append-only table of raw objects in which each run adds only what no committed run has read.
 
-    Rows and bookmark are committed together, so a run that stops early leaves no trace. An object that
-    is rewritten gets a later modification time and is taken in again. One that lands late, with a time up to
-    ``lookback`` before the bookmark, is found too: that stretch is compared with what the table has.
+    The table's own keys and times are the bookmark, so a run that stops early leaves no trace. An object is found
+    however late it lands and however old its time, and one that is rewritten is taken in again.
     """
 
-    def __init__(self, spark: SparkSession, root: str, lookback: timedelta = LOOKBACK):
-        self.lookback = lookback
+    def __init__(self, spark: SparkSession, root: str):
         schema = schema_of(OBJECT_SCHEMA, run_no="int", table_name="string", body_bytes="bigint", parsed="boolean")
         self.table = StoredTable(spark, root, schema)
 
     def prepare(self, objects: DataFrame, until: datetime | None = None) -> PendingScan:
         base = self.table.head
-        known = objects.withColumn("table_name", raw_table_name("object_key", SOURCE_TABLES)).where(
-            F.col("table_name").isNotNull()
-        )
-        committed = base.notes.get("bookmark")
-        fresh, bookmark = rows_after(known, "modified_at", "object_key", committed, until)
-        if committed is not None:
-            since = F.col("modified_at") >= F.timestamp_micros(F.lit(committed[0])) - F.lit(self.lookback)
-            identity = ["object_key", "modified_at"]
-            passed = known.where(since & ~is_after("modified_at", "object_key", committed))
-            late = join_on(passed, self.table.read().where(since).select(*identity), identity, "left_anti")
-            if bookmark == committed and late.isEmpty():
-                return PendingScan(base, [], bookmark)
-            fresh = fresh.unionByName(late)
-        described = fresh.withColumns(
-            {
-                "run_no": F.lit(base.version + 1),
-                "body_bytes": F.octet_length("body").cast("bigint"),
-                "parsed": is_json_object(F.col("body")),
-            }
-        )
-        return PendingScan(base, self.table.stage(described), bookmark)
+        visible = _of_known_tables(objects if until is None else objects.where(F.col("modified_at") < F.lit(until)))
+        read = latest_by_key(self.table.read().select(*ENTRY_SCHEMA.names), ["object_key"], ["run_no", "modified_at"])
+        described = {
+            "run_no": F.lit(base.notes.get("run_no", 0) + 1),
+            "body_bytes": F.octet_length("body").cast("bigint"),
+            "parsed": is_json_object(F.col("body")),
+        }
+        with unread_objects(visible, read if base.folders else None) as fresh:
+            return PendingScan(base, [] if fresh is None else self.table.stage(fresh.withColumns(described)))
 
     def commit(self, scan: PendingScan) -> None:
-        self.table.commit(scan.base, scan.base.folders, scan.folders, bookmark=scan.bookmark)
+        self.table.commit(scan.base, scan.base.folders, scan.folders, run_no=scan.base.notes.get("run_no", 0) + 1)
+        self.table.tidy()
 
     def run(self, objects: DataFrame, until: datetime | None = None) -> None:
-        """Take in the objects modified since the last committed run and before ``until``."""
+        """Take in the objects that no committed run has read and that were modified before ``until``."""
         self.commit(self.prepare(objects, until))

@@ -27,7 +27,7 @@ from cdcflow.operators.reshape import (
     with_pinned,
 )
 from cdcflow.sources.catalog import JSON_TEXT_SUFFIX, publish_table
-from cdcflow.sources.files import fit_for_folder, partition_value, read_files, write_partitioned
+from cdcflow.sources.files import partition_value, read_files, write_partitioned
 from cdcflow.sources.run_log import Run, RunLog
 from cdcflow.sources.tables import Commit, StoredTable, load_of
 from cdcflow.specs import TableSpec, schema_of
@@ -58,19 +58,19 @@ def task_rows(
     task_fields: Sequence[str] = TASK_FIELDS,
     offer_fields: Sequence[str] = ("task_deadline",),
     how: str = "inner",
+    campaign_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Pair each task that a user tried with the campaign's definition of it.
 
     Ids match exactly and nulls never do; a task listed twice multiplies, and one without a definition
     drops unless ``how`` is ``left``. A row has all other columns of ``progress``, ``task_id``, the
-    ``task_fields`` of the user's task and the ``offer_fields`` of the campaign's. Only those fields are
-    read. Works with a stream of progress too.
+    ``task_fields`` of the user's task and the ``offer_fields`` of the campaign's, then any
+    ``campaign_columns``. Only those are read. Works with a stream of progress too.
     """
     task_fields = ["task_id", *(name for name in task_fields if name != "task_id")]
     tried = flatten_structs(explode_rows(progress, "progress_details", fields=task_fields))
-    defined = explode_rows(
-        campaigns.select("campaign_id", "campaign_tasks"), "campaign_tasks", fields=["task_id", *offer_fields]
-    )
+    used = campaigns.select("campaign_id", "campaign_tasks", *campaign_columns)
+    defined = explode_rows(used, "campaign_tasks", fields=["task_id", *offer_fields])
     offered = prefix_columns(flatten_structs(defined), "right_")
     joined = composite_key_join(
         tried,
@@ -80,8 +80,10 @@ def task_rows(
         how,
     )
     types = dict(joined.dtypes)
-    kept = [*tried.columns, *(f"right_campaign_tasks.{name}" for name in offer_fields)]
-    return apply_mapping(joined, [Mapping(name, types[name], name.rpartition(".")[2], types[name]) for name in kept])
+    kept = {name: name.rpartition(".")[2] for name in tried.columns}
+    kept |= {f"right_campaign_tasks.{name}": name for name in offer_fields}
+    kept |= {f"right_{name}": name for name in campaign_columns}
+    return apply_mapping(joined, [Mapping(name, types[name], target, types[name]) for name, target in kept.items()])
 
 
 def flat_campaign_tasks(campaigns: DataFrame, prefix: str = "right_") -> DataFrame:
@@ -141,7 +143,7 @@ class CuratedTable(StoredTable):
 
     The ``grain`` is fixed by the first commit. Lists of partitions are held in memory and in the catalog, so times
     that go down to the second need ``day`` or ``month``; those add a column, and keep ``created_at`` exactly. As a
-    partition column, an empty ``created_at`` reads back as null, and one too long to name a folder is shortened.
+    partition column, an empty ``created_at`` reads back as null; any other comes back whole, however long.
 
     Every job that changes the table logs its outcome in ``runs``. If the table is ``measured``, which is also
     remembered, each entry has its rows, partitions and reward sum; that takes one more read of what the run wrote.
@@ -168,14 +170,15 @@ class CuratedTable(StoredTable):
     def partition_of(self) -> Column:
         """The partition that a row with this ``created_at`` belongs to."""
         if self.grain == "created_at":
-            return fit_for_folder(F.col(CURATED_PARTITION), CURATED_PARTITION)
+            return super().partition_of()
         return (day_of if self.grain == "day" else month_of)(CURATED_PARTITION)
 
     def stage(self, rows: DataFrame) -> list[str]:
         missing = {
             name: F.lit(None).cast(kind) for name, kind in self.added_columns.items() if name not in rows.columns
         }
-        return super().stage(rows.withColumns(missing | {self.partition_by: self.partition_of()}))
+        derived = {} if self.grain == "created_at" else {self.partition_by: self.partition_of()}
+        return super().stage(rows.withColumns(missing | derived))
 
     def commit(self, base: Commit, kept: Sequence[str], added: Sequence[str], **notes: Any) -> None:
         layout = {"grain": self.grain, "measured": self.measured, "added_columns": self.added_columns}
@@ -188,7 +191,7 @@ class CuratedTable(StoredTable):
         for load in self.loads():
             if load not in measured:
                 rows = self.read_folders([folder for folder in folders if load_of(folder) == load])
-                partitions = rows.groupBy(F.lit(load).alias("written_in"), F.col(self.partition_by).alias("value"))
+                partitions = rows.groupBy(F.lit(load).alias("written_in"), self.partition_of().alias("value"))
                 sizes = partitions.agg(F.count("*").alias("row_count"), total("reward_earned").alias("reward_sum"))
                 measured.add(load)
                 known.append(sizes, loads=sorted(measured.intersection(self.loads())))

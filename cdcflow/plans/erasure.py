@@ -2,62 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from cdcflow.campaigns import PROGRESS
-from cdcflow.functions.images import parse_image
-from cdcflow.operators.joins import join_on
-from cdcflow.operators.reshape import with_pinned
+from cdcflow.plans.mirror import TableNames
+from cdcflow.plans.refresh import CuratedRefresher
+from cdcflow.plans.suppression import ErasureRequests
 from cdcflow.sources.catalog import publish_table
-from cdcflow.sources.tables import KeyedTable, StoredTable
-from cdcflow.specs import schema_of
-
-_USER = PROGRESS.key_fields[0]
-
-
-def _user_in_image() -> Column:
-    return parse_image(F.col("new_image"), (_USER,))[_USER.attribute]["S"]
-
+from cdcflow.sources.tables import StoredTable
 
-class Erasure:
-    """The users who asked to be erased, kept under ``root``.
 
-    A row is a user's if its ``user_id`` is theirs, or if its ``new_image`` is a JSON object that names them, whatever
-    else is wrong with the record.
-    """
+class Erasure(ErasureRequests):
+    """Erasure requests that can be carried out on any stored table with a ``user_id``."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.requests = KeyedTable(spark, root, schema_of(user_id="string"), ["user_id"], ["user_id"])
-
-    def request(self, users: DataFrame) -> None:
-        self.requests.merge(users.select("user_id").where(F.col("user_id").isNotNull()))
-
-    def flag(self, rows: DataFrame) -> DataFrame:
-        """Add ``is_requested``, which marks the rows of those users."""
-        owners, users = ["user_id"], self.requests.read()
-        if "new_image" in rows.columns:
-            rows, owners = with_pinned(rows, _image_user=_user_in_image()), ["user_id", "_image_user"]
-        for owner in owners:
-            marked = users.select(F.col("user_id").alias(owner), F.lit(True).alias(f"_{owner}"))
-            rows = join_on(rows, marked, [owner], "left")
-        marks = [f"_{owner}" for owner in owners]
-        return rows.withColumn("is_requested", F.coalesce(*marks, F.lit(False))).drop("_image_user", *marks)
-
-    def admit(self, rows: DataFrame) -> DataFrame:
-        """The rows that may be stored. Pass every later append through this."""
-        return self.flag(rows).where(~F.col("is_requested")).drop("is_requested")
-
-    def erase(self, table: StoredTable, table_name: str | None = None) -> list[str]:
+    def erase(
+        self, table: StoredTable, table_name: str | None = None, raw_tables: TableNames | None = None
+    ) -> list[str]:
         """Rewrite the parts of ``table`` that have such rows, and return the old folders that are left to delete.
 
+        A curated table that a refresher keeps is erased together with its raw tables, so no refresh undoes it.
+
         Old versions still hold the erased rows. Those that this very ``table`` object wrote are deleted here. The
         library never deletes what an earlier run wrote, so the erasure is complete only once the caller has.
         """
+        refresher = CuratedRefresher.of(table, table_name, raw_tables)
+        left = refresher.erase(self.requests.read()) if refresher else []
         stored = table.read_folders(table.head.folders)
         found = self.flag(stored).where("is_requested")
         if table.partition_by:
-            partitions = [value for (value,) in found.select(table.partition_by).distinct().collect()]
+            partitions = [value for (value,) in found.select(table.partition_of()).distinct().collect()]
             if partitions:
                 table.replace_partitions(self.admit(table.read_folders(table.folders_of(partitions))), partitions)
         elif not found.isEmpty():
@@ -65,4 +35,5 @@ class Erasure:
         if table_name:
             publish_table(table, table_name)
         table.discard_own_unused()
-        return table.unused_folders(keep_versions=1)
+        elsewhere = [folder for folder in left if not folder.startswith(table.location())]
+        return elsewhere + table.unused_folders(keep_versions=1)

@@ -1,4 +1,4 @@
-"""A curated table that is only appended to, and gains columns as the source gains attributes."""
+"""A curated table that is appended to, and gains columns as the source gains attributes."""
 
 from __future__ import annotations
 
@@ -13,13 +13,15 @@ from pyspark.sql.types import StructField, StructType, VariantType
 from cdcflow.campaigns import CAMPAIGN, CURATED_COLUMNS, PROGRESS, SOURCE_TABLES
 from cdcflow.functions.identity import raw_table_name
 from cdcflow.functions.json_text import exactly, is_json_object, parse_plain_item
+from cdcflow.operators.joins import join_on
 from cdcflow.operators.reshape import with_pinned
 from cdcflow.plans.curate import CuratedTable, task_rows
-from cdcflow.sources.bookmarks import rows_after
+from cdcflow.session import materialize
+from cdcflow.sources.bookmarks import ENTRY_SCHEMA, unread_objects
 from cdcflow.sources.catalog import publish_table
 from cdcflow.sources.raw_objects import OBJECT_SCHEMA
 from cdcflow.sources.tables import KeyedTable
-from cdcflow.specs import TableSpec
+from cdcflow.specs import TableSpec, schema_of
 
 # The JSON types, as Spark names them in a variant, that a column of each type takes.
 _JSON_TYPES = {
@@ -28,6 +30,8 @@ _JSON_TYPES = {
     "bigint": ["BIGINT"],
     "double": ["BIGINT", "DECIMAL", "DOUBLE"],
 }
+# What tells a progress object's rows from others in the curated table. A campaign object has only the second.
+_ORIGIN = ["user_id", "campaign_id", "created_at"]
 
 
 class Attribute(NamedTuple):
@@ -47,21 +51,43 @@ class Attribute(NamedTuple):
         return exactly(value, _JSON_TYPES[self.type], self.type)
 
 
+def _is_in(spec: TableSpec) -> Column:
+    return F.col("object_key").startswith(spec.raw_folder)
+
+
 def _items(objects: DataFrame, spec: TableSpec, attributes: Sequence[Attribute] = ()) -> DataFrame:
-    own = objects.where(F.col("object_key").startswith(spec.raw_folder))
     added = {attribute.column: attribute.value(F.col("body")) for attribute in attributes}
-    return with_pinned(own.select("body"), item=parse_plain_item("body", spec), **added).select("item.*", *added)
+    own = objects.where(_is_in(spec)).select("body")
+    return with_pinned(own, item=parse_plain_item("body", spec), **added).select("item.*", *added)
+
+
+def _entries(objects: DataFrame, run_no: int) -> DataFrame:
+    """What is remembered of each object that was read."""
+    parsed = with_pinned(objects, item=parse_plain_item("body", PROGRESS)).select("object_key", "modified_at", "item.*")
+    return parsed.withColumns({"run_no": F.lit(run_no), "created_at": F.nullif("created_at", F.lit(""))})
+
+
+def _outdated(read: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The origins of the stored rows whose object was rewritten, or whose campaign is new or was rewritten."""
+    rewritten = join_on(read, fresh.select("object_key"), ["object_key"], "left_semi")
+    revised = rewritten.union(fresh).where(_is_in(CAMPAIGN)).select("campaign_id")
+    outdated = rewritten.union(join_on(read, revised, ["campaign_id"], "left_semi"))
+    return outdated.where(_is_in(PROGRESS)).select(*_ORIGIN).distinct()
 
 
 class GrowingTable:
-    """Task rows of raw objects, appended run by run. Files once written are never rewritten.
+    """Task rows of raw objects, appended run by run. Neither new objects nor new columns rewrite a file.
 
-    Objects that belong to no table or aren't a JSON object are kept in ``quarantine``.
+    A rewritten object replaces its old rows, and a new or rewritten campaign those of its users; only their
+    partitions are written again. Objects that belong to no table or aren't a JSON object are kept in ``quarantine``.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.curated = CuratedTable(spark, f"{root}/curated")
         self.quarantine = KeyedTable(spark, f"{root}/quarantine", OBJECT_SCHEMA, ["object_key"], ["modified_at"])
+        # The curated table's commit names this one's folders, so rows and bookmark change in one step.
+        entry = schema_of(ENTRY_SCHEMA, **dict.fromkeys(_ORIGIN, "string"))
+        self._read = KeyedTable(spark, f"{root}/objects_read", entry, ["object_key"], ["run_no", "modified_at"])
 
     def attributes(self, added: Sequence[Attribute] = ()) -> list[Attribute]:
         """The table's added attributes, then those of ``added`` that it doesn't have yet."""
@@ -75,17 +101,38 @@ class GrowingTable:
     def append(
         self, objects: DataFrame, table_name: str, added: Sequence[Attribute] = (), until: datetime | None = None
     ) -> None:
-        """Add the columns, and the progress modified since the last run and before ``until``, against all campaigns."""
+        """Add the columns, and the unread progress that was modified before ``until``, against all campaigns."""
         table = self.curated
         with table.runs.record("append") as run:
             run.step("transform")
-            attributes, committed = self.attributes(added), table.head.notes.get("bookmark")
+            attributes, base = self.attributes(added), table.head
             table.use_added_columns({attribute.column: attribute.type for attribute in attributes})
-            fresh, bookmark = rows_after(objects, "modified_at", "object_key", committed, until)
-            if bookmark != committed or attributes != self.attributes():
-                is_item = raw_table_name("object_key", SOURCE_TABLES).isNotNull() & is_json_object(F.col("body"))
-                self.quarantine.merge(fresh.where(~is_item))
-                rows = task_rows(_items(fresh, PROGRESS, attributes), _items(objects, CAMPAIGN))
-                table.append(rows, bookmark=bookmark, attributes=attributes)
+            if until is not None:
+                objects = objects.where(_is_in(CAMPAIGN) | (F.col("modified_at") < F.lit(until)))
+            read = self._read.latest(self._read.read_folders(base.notes["read"])) if table.exists else None
+            with unread_objects(objects, read) as fresh:
+                if fresh is not None:
+                    self._store(objects, fresh, read, attributes)
+                elif attributes != self.attributes():
+                    table.commit(base, base.folders, [], attributes=attributes)
             run.step("register output")
             publish_table(table, table_name)
+
+    def _store(self, objects: DataFrame, fresh: DataFrame, read: DataFrame | None, attributes: list[Attribute]) -> None:
+        table, base = self.curated, self.curated.head
+        is_item = raw_table_name("object_key", SOURCE_TABLES).isNotNull() & is_json_object(F.col("body"))
+        self.quarantine.merge(fresh.where(~is_item))
+        entries, replaced, added = self._read.stage(_entries(fresh, base.version + 1)), [], []
+        if read is not None:
+            new = self._read.read_folders(entries)
+            outdated = materialize(_outdated(read, new))
+            again = join_on(read, outdated, _ORIGIN, "left_semi", match_nulls=True)
+            versions = ["object_key", "modified_at"]
+            replaced = table.folders_of(key for (key,) in outdated.select(table.partition_of()).distinct().collect())
+            if replaced:
+                added = table.stage(join_on(table.read_folders(replaced), outdated, _ORIGIN, "left_anti", True))
+            if not outdated.isEmpty():
+                fresh = join_on(objects, self._read.latest(again.union(new)).select(*versions), versions, "left_semi")
+        added += table.stage(task_rows(_items(fresh, PROGRESS, attributes), _items(objects, CAMPAIGN)))
+        kept = sorted(set(base.folders).difference(replaced))
+        table.commit(base, kept, added, read=base.notes.get("read", []) + entries, attributes=attributes)

@@ -29,6 +29,27 @@ RECORDS, UNREADABLE = "records", "unreadable"
 _STORED_RECORD = schema_of(RECORD_SCHEMA, source_table="string")
 
 
+def decode_batches(batches: DataFrame) -> DataFrame:
+    """The records of all batches, decoded. An unreadable payload is one row with the fault ``bad_payload``."""
+    unreadable = F.col("record_count").isNull()
+    return decode_records(unpack_batches(batches), SOURCE_TABLES).withColumns(
+        {
+            "arrival_no": F.col("batch_id"),
+            "fault": F.when(unreadable, "bad_payload").otherwise(F.col("fault")),
+            "new_image": F.when(unreadable, F.col("unreadable_payload")).otherwise(F.col("new_image")),
+        }
+    )
+
+
+def decode_feed(feed: DataFrame) -> DataFrame:
+    """Change batches or change records, with or without ``seq``, decoded. A decoded feed is left as it is."""
+    if "fault" in feed.columns:
+        return feed
+    if "seq" not in feed.columns and "payload" not in feed.columns:
+        feed = feed.withColumn("seq", F.lit(None).cast("bigint"))
+    return decode_batches(feed) if "payload" in feed.columns else decode_records(feed, SOURCE_TABLES)
+
+
 def unpack_to_table(batches: DataFrame, root: str) -> SplitTable:
     """Store one row per record in the partition ``records``, and each bad payload in ``unreadable``."""
     rows = unpack_batches(batches).where(~F.col("record_count").eqNullSafe(0))
@@ -64,9 +85,12 @@ def daily_route_counts(routed: DataFrame) -> DataFrame:
 
 
 def quarantine_table(spark: SparkSession, root: str) -> KeyedTable:
-    """Bad records as delivered, each with its fault, so that they can be mended and replayed."""
-    schema = schema_of(_STORED_RECORD, record_pos="int", fault="string", attribute_path="string")
-    return KeyedTable(spark, root, schema, [*ARRIVAL_ORDER, "source_table"], ["received_at"])
+    """Bad records as delivered, each with its fault, so that they can be mended and replayed.
+
+    An unreadable payload or raw object is there too, with its text as ``new_image``.
+    """
+    schema = schema_of(_STORED_RECORD, record_pos="int", fault="string", attribute_path="string", object_key="string")
+    return KeyedTable(spark, root, schema, [*ARRIVAL_ORDER, "source_table", "object_key"], ["received_at"])
 
 
 def bad_records(records: DataFrame) -> DataFrame:

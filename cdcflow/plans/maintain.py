@@ -1,6 +1,8 @@
 """Repairs and clean-ups of a stored curated table. Each commits once, when its output is complete.
 
-Backfills and purges are logged in the table's ``runs``, and publish ``table_name`` only if they succeed.
+Backfills and purges are logged in the table's ``runs``, and publish ``table_name`` only if they succeed. If a
+refresher keeps the table, they repair its raw tables too, so that no refresh undoes them. The refresher's own
+``backfill`` and ``purge`` do the same without reading the curated files.
 """
 
 from __future__ import annotations
@@ -13,8 +15,10 @@ from cdcflow.functions.times import month_of
 from cdcflow.operators.changes import changes
 from cdcflow.operators.joins import join_on
 from cdcflow.operators.keyed import latest_by_key
+from cdcflow.plans import repairs
 from cdcflow.plans.curate import CuratedTable, task_rows
-from cdcflow.session import materialize
+from cdcflow.plans.refresh import CuratedRefresher
+from cdcflow.session import materialize, scratch
 from cdcflow.sources.catalog import publish_table
 from cdcflow.sources.tables import StoredTable
 from cdcflow.specs import schema_of
@@ -31,9 +35,11 @@ def backfill_period(
 
     A partition that ends up without rows leaves the table. One without rows of the period is not touched.
     """
-    created = F.col(CURATED_PARTITION)
-    in_period = F.coalesce((created >= start) & (created < end) & (created != ""), F.lit(False))
+    in_period = repairs.in_period(start, end)
     with table.runs.record("backfill") as run:
+        if refresher := CuratedRefresher.of(table):
+            run.step("replace items")
+            repairs.backfill(refresher.mirror, progress, start, end)
         run.step("transform")
         rows = task_rows(progress.where(in_period), campaigns)
         if table.grain == "created_at":
@@ -50,15 +56,18 @@ def backfill_period(
 
 
 def deleted_items(records: DataFrame) -> DataFrame:
-    """The keys of the progress items whose last change is a delete."""
-    return latest_by_key(changes(records, PROGRESS), ITEM_KEY, ["seq"]).where("deleted").select(*ITEM_KEY)
+    """The keys of the progress items whose last change is a delete, with that delete's ``seq``."""
+    return latest_by_key(changes(records, PROGRESS), ITEM_KEY, ["seq"]).where("deleted").select(*ITEM_KEY, "seq")
 
 
 def purge_items(table: CuratedTable, keys: DataFrame, table_name: str | None = None) -> list[str | None]:
-    """Remove all rows that match ``keys`` in its columns, rewriting only the partitions that hold any; return those."""
-    with table.runs.record("purge") as run:
+    """Remove all rows of the items in ``keys``, rewriting only the partitions that hold any; return those."""
+    with table.runs.record("purge") as run, scratch(table.spark):
         run.step("remove rows")
-        keys = materialize(keys)
+        deletes = materialize(keys)
+        if refresher := CuratedRefresher.of(table):
+            repairs.purge(refresher.mirror, deletes)
+        keys = deletes.drop("seq")
         partitions = _partitions_of(table, join_on(table.read(), keys, keys.columns, "left_semi"))
         if partitions:
             table.replace_partitions(join_on(table.read(partitions), keys, keys.columns, "left_anti"), partitions)

@@ -12,37 +12,43 @@ from pyspark.sql.types import StructType
 
 from cdcflow.campaigns import CURATED_PARTITION
 from cdcflow.operators.joins import join_on
+from cdcflow.plans import repairs
 from cdcflow.plans.curate import CuratedTable, Grain, task_rows
-from cdcflow.plans.replicas import MONTH, Mirror, Replica, Rules, is_live, upserts
-from cdcflow.session import together
-from cdcflow.sources.bookmarks import FileBookmark, rows_after
+from cdcflow.plans.layout import mixed_parts, sharing_keys, stored_month
+from cdcflow.plans.mirror import Mirror, TableNames, stored_settings
+from cdcflow.plans.replicas import RawFormat, Replica, Rules, is_live
+from cdcflow.session import materialize, scratch, together
+from cdcflow.sources.bookmarks import FileBookmark, ObjectBookmark, rows_after
 from cdcflow.sources.catalog import publish_table
 from cdcflow.sources.feed import BATCH_SCHEMA, spread_for_parsing
-from cdcflow.sources.files import partition_value
+from cdcflow.sources.files import partition_value, shortened_folders
 from cdcflow.sources.run_log import Run
 from cdcflow.sources.tables import StoredTable, load_of
 from cdcflow.specs import schema_of
 
-_PLACE = ["partition", MONTH]
+_PLACE = ["partition", "stored_month"]
 _AUDIENCE = schema_of(**dict.fromkeys(["campaign_id", *_PLACE], "string"))
-# No value of this many bytes or fewer is too long for a folder's name.
-_NEVER_SHORTENED = 80
+_TRACE = {"progress_run": "int", "campaign_run": "int"}
 
 
 class _Pending(NamedTuple):
-    """The ``rows`` of a replica that the curated table doesn't reflect yet, and the folders that it does."""
+    """The ``folders`` of a replica that the curated table doesn't reflect yet, their ``rows``, and the others."""
 
+    folders: list[str]
     rows: DataFrame
     reflected: list[str]
 
 
 class CuratedRefresher:
-    """The curated table with replicas of its two inputs, all under one folder.
+    """The curated table in ``<root>/curated``, with copies of its two inputs in ``<root>/raw``.
 
-    Applying changes rewrites only the partitions that they affect, and always leaves what a full rebuild
-    would. The table's commit comes last and records what it covers, so any run can simply be retried.
-    ``audiences`` lists the partitions in which each campaign ever had users, so a revised campaign needs no scan
-    of the progress. Every run is logged in the table's ``runs``.
+    Every job, be it a refresh or a repair, changes the copies first. The table then catches up: it rewrites only the
+    partitions that the new rows affect, and always ends as a full rebuild would. Its commit comes last and records
+    what it covers, so any run can simply be retried, and is logged in the table's ``runs``. ``audiences`` lists the
+    partitions in which each campaign ever had users, so a revised campaign needs no scan of the progress.
+
+    With ``raw_format`` JSON the copies are a raw zone, and with ``raw_tables`` they stay registered too. A table
+    that is ``traced`` from its start says in each row which runs last read its two raw objects.
     """
 
     def __init__(
@@ -53,46 +59,58 @@ class CuratedRefresher:
         rules: Rules = "raw",
         grain: Grain | None = None,
         measured: bool = False,
+        *,
+        raw_format: RawFormat = "parquet",
+        raw_tables: TableNames | None = None,
+        buckets: int | None = None,
+        traced: bool = False,
     ):
         self.spark = spark
-        self.mirror = Mirror(spark, root, rules)
+        self.mirror = Mirror(spark, f"{root}/raw", rules, raw_format, raw_tables, buckets)
         self.curated = CuratedTable(spark, f"{root}/curated", grain, measured)
         self.audiences = StoredTable(spark, f"{root}/audiences", _AUDIENCE)
-        self.files = FileBookmark(spark, f"{root}/files_read")
+        self.files = FileBookmark(spark, f"{root}/raw/files_read")
+        self.objects = ObjectBookmark(spark, f"{root}/raw/objects_read")
         self.table_name = table_name
-        self.rules = rules
-        kept_by = self.curated.head.notes.get("rules", rules)
-        if kept_by != rules:
-            raise ValueError(f"The table at {root} is kept by {kept_by} rules, and different rules don't mix")
+        if traced:
+            self.curated.use_added_columns(self.curated.added_columns | _TRACE)
+
+    @classmethod
+    def of(
+        cls, table: StoredTable, table_name: str | None = None, raw_tables: TableNames | None = None
+    ) -> CuratedRefresher | None:
+        """The refresher that keeps a table, or None if the table is built in another way."""
+        root = table.root.location.removesuffix("/curated")
+        settings = stored_settings(table.spark, f"{root}/raw") if "covered" in table.head.notes else None
+        if settings is None:
+            return None
+        return cls(table.spark, root, table_name, settings[0], raw_format=settings[1], raw_tables=raw_tables)
+
+    # Taking in changes
 
     def initialize(self, progress: DataFrame, campaigns: DataFrame) -> None:
         """Build everything from a snapshot of each table, unless an earlier run already has."""
-        if self.curated.exists:
-            return
-        with self.curated.runs.record("build") as run:
-            run.step("copy tables")
-            copies = self.mirror.progress, self.mirror.campaigns
-            together(self.spark, partial(copies[0].replace, progress), partial(copies[1].replace, campaigns))
-            run.step("transform")
-            progress, campaigns = (copy.versions() for copy in copies)
-            folders, _ = together(
-                self.spark,
-                partial(self.curated.stage, task_rows(progress, campaigns)),
-                partial(self.audiences.replace, self._audiences_of(progress)),
-            )
-            self.curated.commit(self.curated.head, [], folders, **self._covering())
-            self._publish(run)
-
-    def refresh(self, records: DataFrame, until: datetime | None = None) -> None:
-        """Apply the records or batches received since the last committed refresh and before ``until``."""
+        if not self.curated.exists:
+            with self.curated.runs.record("build") as run:
+                run.step("copy tables")
+                self.mirror.restore(progress, campaigns)
+                self.catch_up(run)
+
+    def refresh(self, records: DataFrame, until: datetime | None = None, overwrite: bool = False) -> None:
+        """Apply the records or batches received since the last committed refresh and before ``until``.
+
+        With ``overwrite`` they replace what earlier runs stored, even where that has a higher ``arrival_no``.
+        """
         with self.curated.runs.record("refresh") as run:
             run.step("find changes")
             committed = self.curated.head.notes.get("bookmark")
             order = "batch_id" if "payload" in records.columns else "arrival_no"
             fresh, bookmark = rows_after(records, "received_at", order, committed, until)
+            notes = {"run_no": self._next_run()} if overwrite else {}
             if bookmark != committed:
-                self._apply(run, fresh, bookmark=bookmark)
-            self._publish(run)
+                run.step("apply changes")
+                self.mirror.apply(fresh, **notes)
+            self.catch_up(run, bookmark=bookmark, **notes)
 
     def refresh_from(self, feed: str, schema: StructType = BATCH_SCHEMA) -> int:
         """Apply the files of a feed that no committed run has read, however late, and return how many rows they had."""
@@ -100,59 +118,140 @@ class CuratedRefresher:
             run.step("find changes")
             with self.files.unread(feed, schema) as fresh:
                 if fresh is not None:
-                    self._apply(run, spread_for_parsing(fresh, schema.names[0]))
-            self._publish(run)
+                    run.step("apply changes")
+                    self.mirror.apply(spread_for_parsing(fresh, schema.names[0]))
+                self.catch_up(run)
             return 0 if fresh is None else fresh.count()
 
+    def refresh_objects(self, objects: DataFrame, remove_missing: bool = False) -> None:
+        """Follow a raw zone whose objects are overwritten in place, parsing only the new and rewritten ones.
+
+        An object counts as rewritten if its modification time has changed, even to an earlier one. With
+        ``remove_missing``, one that is no longer in the zone loses its rows too. Needs the objects rules.
+        """
+        with self.curated.runs.record("refresh") as run:
+            run.step("find objects")
+            with self.objects.unread_objects(objects, remove_missing) as fresh:
+                if fresh is not None:
+                    run.step("read objects")
+                    self.mirror.apply_objects(fresh, self._next_run())
+                self.catch_up(run, run_no=self._next_run())
+
     def apply(self, feed: DataFrame, batch: str | None = None) -> None:
         """Apply change records or batches, setting bad ones aside."""
         with self.curated.runs.record("refresh") as run:
-            self._apply(run, feed, batch)
-            self._publish(run)
-
-    def _apply(self, run: Run, feed: DataFrame, batch: str | None = None, **notes: Any) -> None:
-        run.step("apply changes")
-        with self.mirror.updates(feed, batch) as updates:
-            pending = [self._pending(copy, updates.get(copy)) for copy in (self.mirror.progress, self.mirror.campaigns)]
-            places, *_ = together(self.spark, partial(self._affected_places, *pending), *upserts(updates, batch))
+            run.step("apply changes")
+            self.mirror.apply(feed, batch)
+            self.catch_up(run)
+
+    def _next_run(self) -> int:
+        return self.curated.head.notes.get("run_no", 0) + 1
+
+    # Repairs, each as :mod:`cdcflow.plans.repairs` describes it
+
+    def backfill(self, export: DataFrame, start: str, end: str) -> None:
+        """Replace the progress created from ``start`` up to but excluding ``end``, as text, by that of an export."""
+        with self.curated.runs.record("backfill") as run:
+            run.step("replace items")
+            repairs.backfill(self.mirror, export, start, end)
+            self.catch_up(run)
+
+    def purge(self, deletes: DataFrame) -> None:
+        """Remove the items with these keys, and hold back their writes up to each one's ``seq`` from now on."""
+        with self.curated.runs.record("purge") as run, scratch(self.spark):
+            run.step("remove items")
+            repairs.purge(self.mirror, materialize(deletes))
+            self.catch_up(run)
+
+    def erase(self, users: DataFrame) -> list[str]:
+        """Erase the users in a table of ``user_id`` for good, and return the earlier runs' folders left to delete."""
+        with self.curated.runs.record("erase") as run, scratch(self.spark):
+            run.step("remove items")
+            users = materialize(users.select("user_id").distinct())
+            repairs.withdraw(self.mirror, users)
+            self.catch_up(run)
+            run.step("rewrite files")
+            left = repairs.scrub(self.mirror, users)
+            self._note()
+            self.publish()
+            self.curated.discard_own_unused()
+            return left + self.curated.unused_folders(keep_versions=1)
+
+    def resync(self, export: DataFrame, as_of: int | None = None) -> DataFrame:
+        """Heal the tables from an export of the progress as of that ``seq``, and return each key's ``action``."""
+        with self.curated.runs.record("resync") as run:
+            run.step("compare items")
+            actions = repairs.resync(self.mirror, export, as_of)
+            self.catch_up(run)
+            return actions
+
+    # From the copies to the curated table
+
+    def catch_up(self, run: Run, **notes: Any) -> None:
+        """Carry all that the copies have gained, from whichever job, into the table and the catalog."""
         run.step("transform")
-        partitions = {partition for partition, _ in places}
-        progress = self.mirror.progress.live_in({month for _, month in places}, self._is_in(partitions))
-        rows = task_rows(progress, self.mirror.campaigns.live())
-        self.curated.replace_partitions(rows, partitions, **self._covering(), **notes)
+        if "covered" in self.curated.head.notes:
+            self._rebuild_affected(**notes)
+        else:
+            self._build(**notes)
         self.audiences.tidy(DataFrame.distinct)
-        covered = self._covering()
         self.mirror.tidy()
-        if self._covering() != covered:
-            self.curated.replace_partitions(rows, [], **self._covering())
+        self._note(**notes)
+        run.step("register output")
+        self.publish()
+
+    def publish(self) -> None:
+        """Point all given names at what is committed."""
+        steps = [partial(publish_table, self.curated, self.table_name)] if self.table_name else []
+        together(self.spark, self.mirror.publish, *steps)
 
     def _covering(self) -> dict[str, Any]:
-        return {"rules": self.rules, "covered": self.mirror.progress.loads() + self.mirror.campaigns.loads()}
+        return {"covered": self.mirror.progress.loads() + self.mirror.campaigns.loads()}
 
-    def _partition(self) -> Column:
-        return F.nullif(self.curated.partition_of(), F.lit(""))
+    def _note(self, **notes: Any) -> None:
+        """Commit that the table as it stands covers the copies, unless it says so already."""
+        head, notes = self.curated.head, self._covering() | notes
+        if any(head.notes.get(name) != value for name, value in notes.items()):
+            self.curated.commit(head, head.folders, [], **notes)
+
+    def _task_rows(self, progress: DataFrame) -> DataFrame:
+        campaigns = self.mirror.campaigns.live("run_no").withColumnRenamed("run_no", "campaign_run")
+        progress = progress.withColumnRenamed("run_no", "progress_run")
+        return task_rows(progress, campaigns, campaign_columns=["campaign_run"])
+
+    def _build(self, **notes: Any) -> None:
+        progress = self.mirror.progress
+        folders, _ = together(
+            self.spark,
+            partial(self.curated.stage, self._task_rows(progress.live("run_no"))),
+            partial(self.audiences.replace, self._audiences_of(progress.versions(progress.parts()).where(is_live()))),
+        )
+        self.curated.commit(self.curated.head, [], folders, **self._covering(), **notes)
+
+    def _rebuild_affected(self, **notes: Any) -> None:
+        places = self._affected_places(self._pending(self.mirror.progress), self._pending(self.mirror.campaigns))
+        if places:
+            partitions, months = map(set, zip(*places, strict=True))
+            rows = self._task_rows(self.mirror.progress.live_in(months, self._is_in(partitions), "run_no"))
+            self.curated.replace_partitions(rows, partitions, **self._covering(), **notes)
 
     def _is_in(self, partitions: set[str | None]) -> Column:
         """Whether an item belongs to one of these partitions, in a form that reaches the scan where it can."""
         values = sorted(partitions - {None})
-        if self.curated.grain != "created_at" or any(len(value.encode()) > _NEVER_SHORTENED for value in values):
-            value = self.curated.partition_of()
-        else:
-            value = F.col(CURATED_PARTITION)
+        is_plain = self.curated.grain == "created_at" and not shortened_folders(values)
+        value = F.col(CURATED_PARTITION) if is_plain else self.curated.partition_of()
         return value.isin([*values, ""]) | value.isNull() if None in partitions else value.isin(values)
 
     def _audiences_of(self, progress: DataFrame) -> DataFrame:
-        return progress.where(is_live()).select("campaign_id", self._partition().alias("partition"), MONTH).distinct()
-
-    def _pending(self, replica: Replica, updates: DataFrame | None) -> _Pending | None:
-        """This run's ``updates`` with those that an interrupted run stored, or None if there are neither."""
-        covered, folders = set(self.curated.head.notes.get("covered", [])), replica.head.folders
-        left_over = [folder for folder in folders if load_of(folder) not in covered]
-        parts = [replica.read_folders(left_over)] if left_over else []
-        if updates is not None:
-            parts.append(replica.as_stored(updates))
+        partition = F.nullif(self.curated.partition_of(), F.lit("")).alias("partition")
+        return progress.select("campaign_id", partition, stored_month()).distinct()
+
+    def _pending(self, replica: Replica) -> _Pending | None:
+        covered = set(self.curated.head.notes["covered"])
+        folders = replica.folders_of(replica.parts() if replica.partition_by else None)
+        new = [folder for folder in folders if load_of(folder) not in covered]
         reflected = [folder for folder in folders if load_of(folder) in covered]
-        return _Pending(reduce(DataFrame.unionByName, parts), reflected) if parts else None
+        return _Pending(new, replica.read_folders(new), reflected) if new else None
 
     def _revised_campaigns(self, pending: _Pending) -> DataFrame:
         """The ids of the campaigns whose tasks or deadlines may differ from those in the curated table."""
@@ -160,47 +259,42 @@ class CuratedRefresher:
         old = campaigns.read_folders(pending.reflected).withColumn("is_new", F.lit(False))
         versions = old.unionByName(pending.rows.withColumn("is_new", F.lit(True)))
         # All that task rows take from a campaign.
-        offers = F.struct(tasks["task_id"].alias("ids"), tasks["task_deadline"].alias("deadlines"))
+        trace = ["run_no"] if "campaign_run" in self.curated.added_columns else []
+        offers = F.struct("campaign_id", tasks["task_id"].alias("ids"), tasks["task_deadline"].alias("ends"), *trace)
         version = F.struct(*campaigns.version)
         before, after = F.max_by(offers, F.when(~F.col("is_new"), version)), F.max_by(offers, version)
-        compared = versions.groupBy("campaign_id").agg(before.eqNullSafe(after).alias("is_same"))
-        return compared.where(~F.col("is_same")).select("campaign_id")
-
-    def _former_versions(self, pending: _Pending) -> DataFrame:
-        """What the curated table has of the changed items. Equal object keys share a month, so only those are read."""
-        progress, folders = self.mirror.progress, pending.reflected
-        if self.rules == "objects":
-            months = {month for (month,) in pending.rows.select(MONTH).distinct().collect()}
-            folders = [folder for folder in folders if partition_value(folder) in months]
-        keys = pending.rows.select(*progress.keys).distinct()
-        return join_on(progress.read_folders(folders), keys, progress.keys, "left_semi")
+        is_revised = ~before.eqNullSafe(after)
+        if not set(self.curated.head.notes["covered"]).issubset(self._covering()["covered"]):
+            # Another job has folded loads since, so the versions that the table reflects may be gone.
+            is_revised = F.bool_or("is_new")
+        ids = F.when(is_revised, F.array(before["campaign_id"], after["campaign_id"])).alias("ids")
+        return versions.groupBy(*campaigns.keys).agg(ids).select(F.explode("ids").alias("campaign_id"))
+
+    def _former_versions(self, pending: _Pending, mixed: set[str]) -> DataFrame:
+        """What the table has of changed objects whose key doesn't tell their ``created_at``."""
+        progress, parts = self.mirror.progress, sharing_keys(mixed, map(partition_value, pending.folders))
+        stored = progress.read_folders([folder for folder in pending.reflected if partition_value(folder) in parts])
+        return join_on(stored, pending.rows.select(*progress.keys), progress.keys, "left_semi", match_nulls=True)
 
     def _affected_places(self, progress: _Pending | None, campaigns: _Pending | None) -> list[tuple[str | None, str]]:
         """Each partition where a changed item was or now is, or a revised campaign has users, with its months.
 
-        This needs none of the run's writes, so it goes on beside them, and adds the changed items to ``audiences``.
+        An item that has left a partition has a marker there. The changed items are added to ``audiences`` meanwhile.
         """
-        touched, steps = [], []
+        touched, steps, mixed = [], [], mixed_parts(self.mirror.progress.parts())
         if progress:
             touched.append(self._audiences_of(progress.rows))
-            steps.append(partial(self.audiences.append, touched[0]))
-            if self.rules != "raw":
-                touched.append(self._audiences_of(self._former_versions(progress)))
+            steps.append(partial(self.audiences.append, self._audiences_of(progress.rows.where(is_live()))))
+            if mixed:
+                touched.append(self._audiences_of(self._former_versions(progress, mixed)))
         if campaigns:
             revised = self._revised_campaigns(campaigns)
             touched.append(join_on(self.audiences.read(), revised, ["campaign_id"], "left_semi"))
         if not touched:
             return []
         places = reduce(DataFrame.union, [rows.select(*_PLACE) for rows in touched])
-        if self.curated.grain != "created_at":
-            # The one partition of all invalid times can draw on any month.
-            places = places.union(
-                join_on(self.audiences.read().where("partition = 'unknown'"), places, ["partition"], "left_semi")
-                .select(*_PLACE)
-            )
+        if mixed:
+            # A partition can then draw on any month.
+            drawn_on = join_on(self.audiences.read(), places.select("partition"), ["partition"], "left_semi", True)
+            places = places.union(drawn_on.select(*_PLACE))
         return list(map(tuple, together(self.spark, places.distinct().collect, *steps)[0]))
-
-    def _publish(self, run: Run) -> None:
-        if self.table_name:
-            run.step("register output")
-            publish_table(self.curated, self.table_name)

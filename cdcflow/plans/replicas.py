@@ -1,32 +1,30 @@
-"""Stored copies of the source tables that follow their change feed."""
+"""A stored copy of a source table. Changes and repairs are only ever appended, and readers pick the newest version.
+
+What must go is cancelled by a *marker*: a row with its key and ``created_at``, marked ``deleted``. A marker or a
+repaired item takes the version of the row it replaces plus a ``revision``. So it beats that row, also when the feed
+is played again, and loses to any later change.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
-from functools import partial
+import uuid
+from collections.abc import Callable, Collection, Sequence
 from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cdcflow.campaigns import CAMPAIGN, CURATED_PARTITION, PROGRESS, SOURCE_TABLES
+from cdcflow.campaigns import PROGRESS
 from cdcflow.functions.identity import object_key
-from cdcflow.functions.times import month_of
-from cdcflow.operators.changes import (
-    ARRIVAL_ORDER,
-    changes_in,
-    is_from,
-    is_write_or_delete,
-    not_yet_stored,
-    writes_in,
-)
+from cdcflow.operators.changes import ARRIVAL_ORDER, changes_in, not_yet_stored, writes_in
 from cdcflow.operators.joins import join_on
-from cdcflow.plans.capture import decode_feed
-from cdcflow.plans.feed_log import quarantine_table
-from cdcflow.session import cached, together
+from cdcflow.operators.keyed import latest_by_key
+from cdcflow.plans.layout import INDEX, PART, SEEN, Layout, Part, default_buckets, mixed_parts
+from cdcflow.session import cached
+from cdcflow.sources.catalog import publish_table
 from cdcflow.sources.files import write_partitioned
-from cdcflow.sources.tables import KeyedTable
+from cdcflow.sources.tables import Commit, KeyedTable
 from cdcflow.specs import TableSpec, schema_of
 
 # How a copy follows the feed:
@@ -36,124 +34,250 @@ from cdcflow.specs import TableSpec, schema_of
 #   raw       The raw zone's view: one item per user and created_at, the last arrival wins, and deletes are ignored.
 #   objects   The same by the text of the object key, in which two such pairs can coincide.
 Rules = Literal["faithful", "raw", "objects"]
+RawFormat = Literal["parquet", "json"]
 
-MONTH = "stored_month"
+ORIGIN = ["object_key", *ARRIVAL_ORDER]
+
+_PLACE = ["run_no", "seq", *ARRIVAL_ORDER]
+_BOOKKEEPING = schema_of(
+    arrival_no="bigint", record_pos="int", seq="bigint", run_no="int", revision="int", deleted="boolean"
+)
 
 
 def is_live() -> Column:
     return ~F.col("deleted").eqNullSafe(True)
 
 
-def stored_month() -> Column:
-    """The month of ``created_at``, or of its part after the last underscore, so that equal object keys share one."""
-    return month_of(F.substring_index(CURATED_PARTITION, "_", -1))
+def _renamed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """``rows`` under the names, at every depth, of a schema with the same shape."""
+    return rows.select(*[F.col(old).cast(new.dataType).alias(new.name) for old, new in zip(rows.columns, schema)])
 
 
 class Replica(KeyedTable):
     """A copy of a source table. The order of the portions applied to it doesn't matter, nor whether one comes twice.
 
-    A deleted key stays as a marker, so that a late write can't revive it. Progress is stored by month and sorted
-    by ``created_at``, so reading a few days opens only their months and skips most of those.
+    As JSON it has the source's attribute names and each item's object key. Progress is partitioned as
+    :mod:`cdcflow.plans.layout` says. The first commit fixes the rules, the format and the number of ``buckets``.
+    A copy that is only ever read whole is cheaper to keep with ``partitioned`` off.
     """
 
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec, rules: Rules = "faithful"):
-        self.spec, self.rules = spec, rules
-        self._derived = {"object_key": object_key(spec)} if rules == "objects" else {}
-        if spec is PROGRESS:
-            self._derived[MONTH] = stored_month()
-        placed = schema_of(spec.schema, seq="bigint", arrival_no="bigint", record_pos="int", deleted="boolean")
-        schema = schema_of(placed, **dict.fromkeys(self._derived, "string"))
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        spec: TableSpec,
+        rules: Rules = "faithful",
+        file_format: RawFormat = "parquet",
+        buckets: int | None = None,
+        partitioned: bool = True,
+    ):
         keys = {"faithful": spec.keys, "raw": spec.object_keys, "objects": ["object_key"]}[rules]
-        version = ["seq", *ARRIVAL_ORDER] if rules == "faithful" else ARRIVAL_ORDER
-        super().__init__(spark, root, schema, keys, version, partition_by=MONTH if spec is PROGRESS else None)
-
-    def updates(self, decoded: DataFrame, lowest_seq: int | None = None) -> DataFrame:
-        """The part of a decoded feed that this table has to store.
-
-        Given the feed's ``lowest_seq``, a faithful copy leaves out the changes that it already has.
+        super().__init__(spark, root, spec.schema, keys, [*_PLACE, "revision"])
+        notes = self.head.notes
+        if notes.get("rules", rules) != rules:
+            raise ValueError(f"The table at {root} is kept by {notes['rules']} rules, and different rules don't mix")
+        self.spec, self.rules, self.file_format = spec, rules, notes.get("format", file_format)
+        self.layout = Layout(notes.get("buckets", buckets or default_buckets(spark)), rules == "objects")
+        self.partition_by = notes.get("partition_by", PART if spec is PROGRESS and partitioned else None)
+        self.is_indexed = bool(self.partition_by) and rules == "faithful"
+
+        key = schema_of(object_key="string") if rules == "objects" or self.file_format == "json" else []
+        part = schema_of(**{PART: "string"}) if self.partition_by else []
+        item = spec.attribute_schema if self.file_format == "json" else spec.schema
+        self.schema, self._file_schema = (schema_of(key, own, _BOOKKEEPING, part) for own in (spec.schema, item))
+        self._identity = list(dict.fromkeys([*keys, *spec.keys, "created_at"]))
+
+    @property
+    def file_schema(self) -> StructType:
+        return self._file_schema
+
+    # Reading
+
+    def parts(self, months: Collection[str] | None = None) -> set[str]:
+        """The partitions that hold items, of all months or only of those named."""
+        parts = {name for name in self.partitions() if not name.startswith((INDEX, SEEN))}
+        return parts if months is None else {name for name in parts if Part.of(name).month in months}
+
+    def parts_of_users(self, buckets: Collection[str]) -> set[str]:
+        """The partitions that can hold items of the users in these buckets."""
+        parts = self.parts()
+        return {name for name in parts if Part.of(name).bucket in buckets} | mixed_parts(parts)
+
+    def _rankings(self, names: dict[str, str]) -> list[str]:
+        """Window functions in SQL, over columns with these ``names``, that are 1 in turn for the current rows.
+
+        The feed leaves one row per key. An export may give a raw-zone key several items, which stay together.
         """
-        if self.rules != "faithful":
-            return writes_in(decoded, self.spec).withColumns(self._derived)
-        changes = changes_in(decoded, self.spec)
-        return not_yet_stored(changes, self.versions(), ["seq"], lowest_seq) if self.has_increments else changes
+        keys = [names[key] for key in self.keys]
+        if self.is_indexed:
+            # Every created_at that an item has left keeps its marker, so each can be read on its own.
+            created_at = f"if({PART} LIKE '{INDEX}%', NULL, {names['created_at']})"
+            keys += [PART, created_at, f"if({PART} = '{SEEN}', seq, NULL)"]
+        order = ", ".join(f"{column} DESC NULLS LAST" for column in self.version)
+        if self.is_indexed or not self.partition_by:
+            return [f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"]
+        exported = [f"if(arrival_no IS NULL OR revision IS NOT NULL, {names[key]}, NULL)" for key in self.spec.keys]
+        return [
+            f"rank() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})",
+            f"row_number() OVER (PARTITION BY {', '.join(keys + exported)} ORDER BY revision)",
+        ]
+
+    def latest(self, rows: DataFrame) -> DataFrame:
+        for ranking in self._rankings({name: name for name in self.schema.names}):
+            rows = rows.selectExpr("*", f"{ranking} AS _place").where("_place = 1").drop("_place")
+        return rows
+
+    def current(self, parts: set[str], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The newest rows and markers in ``parts`` that ``narrow`` keeps, going by key, user or ``created_at``.
+
+        Wherever all versions of a row agree in those, only the kept ones are shuffled.
+        """
+        mixed = mixed_parts(parts)
+        rows = narrow(self.versions(parts - mixed))
+        rows = self.latest(rows) if self.has_increments else rows
+        return rows.union(narrow(self.read(mixed))) if mixed else rows
 
-    def upsert(self, rows: DataFrame, batch: str | None = None, **notes: Any) -> None:
-        """Store updates. A faithful copy keeps every change, to know it again; the others only each key's last."""
-        super().upsert(rows if self.rules == "faithful" else self.latest(self.as_stored(rows)), batch, **notes)
+    def live(self, *also: str) -> DataFrame:
+        """The current items, each with the ``seq`` of its last write if the copy is faithful and it has one."""
+        rows = self.read(self.parts() if self.partition_by else None)
+        return rows.where(is_live()).select(*self.spec.columns, "seq", *also)
+
+    def live_in(self, months: Collection[str], condition: Column, *also: str) -> DataFrame:
+        """The current items that meet a condition on ``created_at``. Only the given ``months`` are opened."""
+        rows = self.current(self.parts(months), lambda stored: stored.where(condition))
+        return rows.where(is_live()).select(*self.spec.columns, *also)
+
+    def lookup(self, users: DataFrame) -> DataFrame:
+        """The current items, as stored, of the users in a table of ``user_id``. Only their buckets are opened."""
+        ids, parts = users.select("user_id").distinct(), self.parts_of_users(self.layout.buckets_of(users))
+        return self.current(parts, lambda stored: join_on(stored, ids, ["user_id"], "left_semi")).where(is_live())
+
+    def index(self, buckets: Collection[str] | None = None) -> DataFrame:
+        """Every stored index entry of these buckets, superseded ones included."""
+        return self.versions(f"{INDEX}.{n}" for n in (range(self.layout.buckets) if buckets is None else buckets))
+
+    def publish(self, name: str) -> None:
+        """Register the current items as a view over the files as they are. A filter on the key prunes through it."""
+        names = dict(zip(self.schema.names, self.file_schema.names, strict=True))
+        shown = ", ".join(names[column] for column in (*ORIGIN, *self.spec.columns) if column in names)
+
+        def view(files: str) -> str:
+            rows = f"SELECT * FROM {files}"
+            if self.partition_by:
+                rows += f" WHERE {PART} NOT LIKE '{INDEX}%' AND {self.layout.invariant(names['user_id'])}"
+            for ranking in self._rankings(names) if self.has_increments else []:
+                rows = f"SELECT * EXCEPT (_place) FROM (SELECT *, {ranking} AS _place FROM ({rows})) WHERE _place = 1"
+            return f"SELECT {shown} FROM ({rows}) WHERE deleted IS NOT TRUE"
+
+        publish_table(self, name, view)
+
+    # Changing
+
+    def updates(self, decoded: DataFrame) -> DataFrame:
+        """The part of a decoded feed that this table has to store."""
+        if self.rules != "faithful":
+            return writes_in(decoded, self.spec).select(*self.spec.columns, "seq", *ARRIVAL_ORDER)
+        changes = changes_in(decoded, self.spec).select(*self.spec.columns, "seq", *ARRIVAL_ORDER, "deleted")
+        synced_to = self.head.notes.get("synced_to")
+        return changes if synced_to is None else changes.where(F.col("seq") > synced_to)
 
     def apply(self, decoded: DataFrame) -> None:
         self.upsert(self.updates(decoded))
 
-    def live(self, *also: str) -> DataFrame:
-        """The current items, each with the ``seq`` of its last write, or null if it was never changed."""
-        return self.read().where(is_live()).select(*self.spec.columns, "seq", *also)
+    def upsert(self, rows: DataFrame, batch: str | None = None, run_no: int | None = None) -> None:
+        """Store :meth:`updates` once per ``batch``. Those of a higher ``run_no`` win, whenever they arrived."""
+        if self.has_batch(batch):
+            return
+        if self.is_indexed:
+            with cached(self.padded(rows).drop(PART)) as changes:
+                self._add(self._indexed_changes(changes), batch)
+        elif self.rules == "faithful":
+            # Every change is kept, to know it again.
+            self._add(join_on(rows, self.versions().select("seq"), ["seq"], "left_anti"), batch, increments=1)
+        else:
+            run_no = run_no or self.head.notes.get("run_no")
+            placed = self.as_stored(rows.drop("seq").withColumn("run_no", F.lit(run_no).cast("int")))
+            self._add(latest_by_key(placed, self.keys, ARRIVAL_ORDER), batch, run_no=run_no)
+
+    def _indexed_changes(self, changes: DataFrame) -> DataFrame:
+        """What to store of some changes: those that beat the index, and a marker wherever an item has left."""
+        lowest_seq, buckets = changes.agg(F.min("seq"), F.collect_set(self.layout.user_bucket())).collect()[0]
+        entries = join_on(self.index(buckets), changes.select(*self.keys).distinct(), self.keys, "left_semi")
+        entries = latest_by_key(entries, self.keys, self.version)
+        unseen = not_yet_stored(changes, self.versions([SEEN]), ["seq"], lowest_seq)
+
+        former = entries.select(*self.keys, F.struct(*changes.columns).alias("former"))
+        compared = join_on(latest_by_key(unseen, self.keys, self.version), former, self.keys, "left")
+        former = F.col("former")
+        is_newer = F.struct(*self.version) > F.struct(*[former[column].alias(column) for column in self.version])
+        was_live = former.isNotNull() & ~former["deleted"].eqNullSafe(True)
+        has_left = was_live & (F.col("deleted") | ~former["created_at"].eqNullSafe(F.col("created_at")))
+        marker = former.withField("deleted", F.lit(True)).withField("revision", F.lit(self._revision()))
+        change = F.struct(*changes.columns)
+        both = F.when(has_left, F.array(change, marker)).otherwise(F.array(change))
+        rows = compared.where(is_newer).select(F.inline(both))
+        seen = unseen.where(F.col("seq").isNotNull()).select("seq", F.lit(SEEN).alias(PART))
+        return self.as_stored(rows).union(self.padded(seen))
+
+    def overwrite(self, objects: DataFrame, run_no: int) -> None:
+        """Store raw objects, as items or as ``deleted``, over whatever earlier runs stored under their keys."""
+        rows = latest_by_key(objects, ["object_key"], ["modified_at"])
+        self._add(rows.withColumns({"run_no": F.lit(run_no), "revision": F.lit(self._revision())}), run_no=run_no)
+
+    def revise(self, current: DataFrame, wanted: DataFrame, **notes: Any) -> None:
+        """Replace some ``current`` rows by the ``wanted`` items, in one commit.
+
+        ``current`` must have all newest rows and markers of its keys, and of those of ``wanted``.
+        """
+        revision, places = self._revision(), current.select(*self.keys, *_PLACE).distinct()
+        markers = current.where(is_live()).select(*self._identity, *_PLACE, F.lit(True).alias("deleted"))
+        items = self._with_object_key(wanted).drop(*_BOOKKEEPING.names, PART)
+        items = join_on(items, places, self.keys, "left", match_nulls=True).withColumn("revision", F.lit(revision + 1))
+        self._add(items.unionByName(markers.withColumn("revision", F.lit(revision)), True), **notes)
 
-    def live_in(self, months: Iterable[str], condition: Column) -> DataFrame:
-        """The current items that meet a condition on ``created_at``, which only those ``months`` can.
+    def replace(self, rows: DataFrame, **notes: Any) -> None:
+        super().replace(self.as_stored(rows), **notes)
 
-        Task lists are read from those months only. Under faithful rules a newer version of an item may be in any
-        month, so keys and versions are read from all.
-        """
-        months = set(months)
-        current = self.versions(months).where(condition)
-        if self.has_increments and self.rules == "raw":
-            current = self.latest(current)
-        elif self.has_increments:
-            others = self.versions(None if self.rules == "faithful" else months)
-            others = others.where(~F.coalesce(condition, F.lit(False))).select(*self.keys, *self.version)
-            rivals = join_on(others, current.select(*self.keys).distinct(), self.keys, "left_semi")
-            current = self.latest(current.unionByName(rivals.withColumn("deleted", F.lit(True)), True))
-        return current.where(is_live()).select(*self.spec.columns)
+    def _revision(self) -> int:
+        """Higher than all stored, as is the number after it."""
+        return 2 * self.head.version + 1
 
-    def as_stored(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the columns that they have once they are stored."""
-        return self._padded(rows).withColumns(self._derived)
+    def _add(self, rows: DataFrame, batch: str | None = None, **notes: Any) -> None:
+        notes = {"increments": int(bool(self.head.folders))} | notes
+        self.append_once(self.as_stored(rows), batch or uuid.uuid4().hex, **notes)
+
+    # Files
 
-    def stage(self, rows: DataFrame) -> list[str]:
-        return super().stage(rows.withColumns(self._derived))
+    def _with_object_key(self, rows: DataFrame) -> DataFrame:
+        is_missing = "object_key" in self.schema.names and "object_key" not in rows.columns
+        return rows.withColumn("object_key", object_key(self.spec)) if is_missing else rows
+
+    def as_stored(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with all stored columns, and with their index entries. A delete from the feed has only that."""
+        padded = self.padded(self._with_object_key(rows))
+        if PART in rows.columns or not self.partition_by:
+            return padded
+        if not self.is_indexed:
+            return padded.withColumn(PART, self.layout.item_part())
+        item_part = F.when(is_live() | F.col("revision").isNotNull(), self.layout.item_part())
+        spread = padded.withColumn(PART, F.explode(F.array(item_part, self.layout.index_part())))
+        wide = set(self.schema.names).difference(self._identity, _BOOKKEEPING.names, [PART])
+        narrowed = {name: F.when(~F.col(PART).startswith(INDEX), F.col(name)) for name in wide}
+        return spread.where(F.col(PART).isNotNull()).withColumns(narrowed)
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        rows = super().read_folders(folders)
+        return _renamed(rows, self.schema) if self.file_format == "json" else rows
 
     def _write(self, rows: DataFrame, path: str) -> None:
+        is_json = self.file_format == "json"
+        rows = _renamed(rows, self.file_schema) if is_json else rows
         if self.partition_by:
-            write_partitioned(rows, path, self.file_format, self.partition_by, sort_by=CURATED_PARTITION)
+            # Sorted Parquet lets a read of a few days skip most of their month.
+            write_partitioned(rows, path, self.file_format, PART, sort_by=None if is_json else "created_at")
         else:
             super()._write(rows, path)
 
-
-def upserts(updates: dict[KeyedTable, DataFrame], batch: str | None) -> list[Callable[[], None]]:
-    """A step per table that stores its updates. The steps are independent of each other."""
-    return [partial(table.upsert, rows, batch) for table, rows in updates.items()]
-
-
-class Mirror:
-    """Copies of both source tables under one folder, with what could not be applied to them in ``quarantine``."""
-
-    def __init__(self, spark: SparkSession, root: str, rules: Rules = "faithful"):
-        self.progress = Replica(spark, f"{root}/{PROGRESS.name}", PROGRESS, rules)
-        self.campaigns = Replica(spark, f"{root}/{CAMPAIGN.name}", CAMPAIGN, rules)
-        self.quarantine = quarantine_table(spark, f"{root}/quarantine")
-
-    @contextmanager
-    def updates(self, feed: DataFrame, batch: str | None = None) -> Iterator[dict[KeyedTable, DataFrame]]:
-        """The rows that each table has to store of a feed, which is decoded once and cached for the block.
-
-        A table is left out if the feed doesn't concern it, or if it has stored this ``batch`` already.
-        """
-        is_bad = F.col("fault").isNotNull()
-        relevant = decode_feed(feed).where(is_bad | is_write_or_delete(SOURCE_TABLES))
-        with cached(relevant.withColumn("new_image", F.when(is_bad, F.col("new_image")))) as decoded:
-            counts = [F.count_if(is_bad), *[F.count_if(is_from(spec) & ~is_bad) for spec in SOURCE_TABLES]]
-            lowest_seq, bad, *changed = decoded.agg(F.min("seq"), *counts).collect()[0]
-            found = {self.quarantine: decoded.where(is_bad)} if bad else {}
-            for replica, count in zip((self.progress, self.campaigns), changed, strict=True):
-                if count:
-                    found[replica] = replica.updates(decoded, lowest_seq)
-            yield {table: rows for table, rows in found.items() if not table.has_batch(batch)}
-
-    def apply(self, feed: DataFrame, batch: str | None = None) -> None:
-        """Apply change batches or records, with or without ``seq``. A table that they don't concern isn't touched."""
-        with self.updates(feed, batch) as updates:
-            together(feed.sparkSession, *upserts(updates, batch))
-
-    def tidy(self) -> None:
-        for table in (self.progress, self.campaigns, self.quarantine):
-            table.tidy()
+    def commit(self, base: Commit, kept: Sequence[str], added: Sequence[str], **notes: Any) -> None:
+        fixed = {"rules": self.rules, "format": self.file_format, "buckets": self.layout.buckets}
+        super().commit(base, kept, added, partition_by=self.partition_by, **fixed | notes)

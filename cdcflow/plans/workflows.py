@@ -1,8 +1,8 @@
-"""Whole runs that end in a catalogued curated table.
+"""Whole runs that end in a catalogued curated table, by way of a raw zone of JSON.
 
 Steps run in order and an error stops the rest, so the table is registered only after a successful
-transform. Each run is logged in ``runs`` under its folder, and repeating one gives the same table.
-The raw tables are registered in the same database as the curated table.
+transform. Each run is logged, and repeating one gives the same table. A later run adds files to the raw zone and
+rewrites only the curated partitions that it affects. The raw tables are registered beside the curated table.
 """
 
 from __future__ import annotations
@@ -13,47 +13,49 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cdcflow.campaigns import CAMPAIGN, PROGRESS
 from cdcflow.operators.ordered import range_number
-from cdcflow.plans.capture import RawZone, capture_batches
-from cdcflow.plans.curate import CuratedTable, build_curated, run_log
+from cdcflow.plans.curate import Grain, run_log
 from cdcflow.plans.load import SourceTable, feed_table
+from cdcflow.plans.mirror import TableNames
+from cdcflow.plans.refresh import CuratedRefresher
+from cdcflow.plans.replicas import Rules
 from cdcflow.sources.feed import pack_batches
-from cdcflow.sources.run_log import Run
 
 
-def _curate(spark: SparkSession, run: Run, zone: RawZone, root: str, table_name: str) -> DataFrame:
-    run.step("register raw tables")
-    names = zone.register(table_name.rpartition(".")[0] or spark.catalog.currentDatabase())
-    progress, campaigns = spark.table(names[PROGRESS.name]), spark.table(names[CAMPAIGN.name])
-    build_curated(run, progress, campaigns, CuratedTable(spark, f"{root}/curated"), table_name)
-    return spark.table(table_name)
+def data_path(
+    spark: SparkSession,
+    root: str,
+    table_name: str,
+    rules: Rules = "objects",
+    grain: Grain | None = None,
+    traced: bool = False,
+) -> CuratedRefresher:
+    """A raw zone and its curated table under ``root``, all registered in the database of ``table_name``."""
+    names = TableNames.within(table_name.rpartition(".")[0])
+    return CuratedRefresher(spark, root, table_name, rules, grain, raw_format="json", raw_tables=names, traced=traced)
 
 
 def objects_to_curated(objects: DataFrame, root: str, table_name: str) -> DataFrame:
-    """From a raw zone of one JSON object per file."""
-    spark = objects.sparkSession
-    with run_log(spark, root).record("objects_to_curated") as run:
-        run.step("read raw objects")
-        zone = RawZone(spark, f"{root}/raw")
-        zone.replace_with_objects(objects)
-        return _curate(spark, run, zone, root, table_name)
+    """From all objects of a raw zone that has one JSON object per file. Those that have vanished lose their rows."""
+    data_path(objects.sparkSession, root, table_name).refresh_objects(objects, remove_missing=True)
+    return objects.sparkSession.table(table_name)
 
 
 def feed_to_curated(batches: DataFrame, root: str, table_name: str) -> DataFrame:
     """From change batches, which add to whatever earlier runs have landed under ``root``."""
-    spark = batches.sparkSession
-    with run_log(spark, root).record("feed_to_curated") as run:
-        run.step("capture")
-        return _curate(spark, run, capture_batches(batches, f"{root}/raw"), root, table_name)
+    data_path(batches.sparkSession, root, table_name).apply(batches)
+    return batches.sparkSession.table(table_name)
 
 
 def puts_to_curated(progress_puts: DataFrame, campaign_puts: DataFrame, root: str, table_name: str) -> DataFrame:
     """From bulk loads, by way of the keyed source tables and the change feed of each.
 
     The tables are loaded only after their changes are captured, so a run that stops in between emits
-    the same changes again.
+    the same changes again. Items whose object keys are the same text, as those of ("a_b", "c") and ("a", "b_c")
+    are, stay two items.
     """
     spark = progress_puts.sparkSession
     tables = [SourceTable(spark, f"{root}/source/{spec.name}", spec) for spec in (PROGRESS, CAMPAIGN)]
+    refresher = data_path(spark, root, table_name, "raw")
     with run_log(spark, root).record("puts_to_curated") as run:
         run.step("emit changes")
         loads = [(table, table.in_order(puts)) for table, puts in zip(tables, (progress_puts, campaign_puts))]
@@ -63,8 +65,9 @@ def puts_to_curated(progress_puts: DataFrame, campaign_puts: DataFrame, root: st
             feed.append(pack_batches(table.changes_from(load), range_number(load.puts, "seq")))
             emitted.append(feed.read_folders(feed.head.added))
         run.step("capture")
-        zone = capture_batches(reduce(DataFrame.unionByName, emitted), f"{root}/raw", exact_keys=True)
+        refresher.mirror.apply(reduce(DataFrame.unionByName, emitted))
         run.step("load")
         for table, load in loads:
             table.load(load)
-        return _curate(spark, run, zone, root, table_name)
+        refresher.catch_up(run)
+    return spark.table(table_name)

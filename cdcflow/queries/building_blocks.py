@@ -45,9 +45,13 @@ def json_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discovered_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns of the tables that a crawl registers, and how many rows read by name have a value in each."""
+    """The columns of the tables that a crawl registers, and how many rows read by name have a value in each.
+
+    A path that the schema has no room for is listed too, with the number of objects that fill it.
+    """
     space = Workspace(spark, "discover")
-    Crawler(spark, space.path("lines")).crawl(load_for_parsing(spark, data_dir, "raw_objects"), space.database)
+    crawler = Crawler(spark, space.path("lines"))
+    crawler.crawl(load_for_parsing(spark, data_dir, "raw_objects"), space.database)
 
     def describe(name: str) -> DataFrame:
         table = spark.table(space.table(name))
@@ -63,7 +67,7 @@ def discovered_columns(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(name).alias("table_name"), F.inline("columns")
         )
 
-    return reduce(DataFrame.union, [describe(spec.name) for spec in SOURCE_TABLES])
+    return reduce(DataFrame.union, [*(describe(spec.name) for spec in SOURCE_TABLES), crawler.left_out.read()])
 
 
 def table_by_name(spark: SparkSession, data_dir: str) -> DataFrame:

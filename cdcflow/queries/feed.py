@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcflow.campaigns import CAMPAIGN, ITEM_KEY, PROGRESS
-from cdcflow.operators.changes import with_source_table, writes
-from cdcflow.operators.reshape import item_rows
-from cdcflow.plans import capture, feed_log
+from cdcflow.operators.changes import is_delete, with_source_table, writes
+from cdcflow.operators.reshape import conform_items, item_rows
+from cdcflow.plans import capture, feed_log, repairs
 from cdcflow.plans.crawl import Crawler, Intake
-from cdcflow.session import Workspace
+from cdcflow.plans.mirror import TableNames
+from cdcflow.session import Workspace, materialize
 from cdcflow.sources.datasets import load_for_parsing
+from cdcflow.sources.feed import unpack_batches
 from cdcflow.specs import TableSpec
 
 
@@ -68,6 +71,36 @@ def replay_stopped_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone.summary().withColumnRenamed("arrival_no", "batch_id")
 
 
+def _leaving_users(batches: DataFrame) -> DataFrame:
+    """The users who deleted progress in these batches."""
+    return materialize(with_source_table(unpack_batches(batches)).where(is_delete(PROGRESS)).select("user_id"))
+
+
+def look_up_user_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All that the raw zone holds on the users who deleted progress, one row per task.
+
+    Answers a request for access to one's data. Only those users' buckets of the zone are opened.
+    """
+    batches = _batches(spark, data_dir)
+    found = capture.capture_batches(batches, Workspace(spark, "lookup").root).progress.lookup(_leaving_users(batches))
+    return item_rows(found.select("object_key", *PROGRESS.columns), PROGRESS)
+
+
+def erase_from_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capture the batches up to May, erase the users who deleted progress in them, and capture the rest.
+
+    Lists the progress objects through the table's name, which works throughout. No later write brings a user back.
+    """
+    space, batches = Workspace(spark, "forget"), _batches(spark, data_dir)
+    names = TableNames.within(space.database)
+    is_early = F.col("received_at") < datetime(2025, 6, 1, tzinfo=timezone.utc)
+    zone = capture.capture_batches(batches.where(is_early), space.path("raw"), names)
+    repairs.erase(zone, _leaving_users(batches.where(is_early)))
+    zone.land(batches.where(~is_early))
+    objects = conform_items(spark.table(names.progress), PROGRESS, keep=["object_key", "arrival_no"])
+    return objects.select("object_key", F.col("arrival_no").alias("batch_id"), *PROGRESS.scalar_columns)
+
+
 def route_change_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the feed into one output per route, and count the records per day and route.
 
@@ -138,6 +171,19 @@ def crawl_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return Crawler(spark, space.path("lines")).crawl(load_for_parsing(spark, data_dir, "raw_objects"), space.database)
 
 
+def raw_schema_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw tables' fields after each of three crawls: up to June, up to August, and of all objects.
+
+    Each crawl parses only the objects that are new to it, so following a zone's schema costs what it has gained.
+    """
+    space, objects, seen = Workspace(spark, "crawl"), load_for_parsing(spark, data_dir, "raw_objects"), []
+    cuts = [F.col("modified_at") < datetime(2025, month, 1, tzinfo=timezone.utc) for month in (6, 8)]
+    for crawl_no, is_visible in enumerate([*cuts, F.lit(True)], start=1):
+        fields = Crawler(spark, space.path("objects")).crawl(objects.where(is_visible), space.database)
+        seen.append(fields.select(F.lit(crawl_no).alias("crawl_no"), "*"))
+    return reduce(DataFrame.union, seen)
+
+
 def bookmarked_raw_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take in the raw objects in four runs: up to June, up to August, the rest, and nothing new.
 

@@ -4,11 +4,13 @@ from cdcflow.queries.common_sql import (
     CAMPAIGN,
     ITEM,
     OFFER,
+    PROGRESS_KEY,
     RECORDS,
     TASK,
     WITH_BATCH_FEED,
     WITH_FEED,
     json_object,
+    latest,
     unrolled,
     zone_objects,
 )
@@ -86,10 +88,12 @@ _OBJECTS = f"""objects AS (
     SELECT *, split_part(object_key, '/', 2) AS table_name, {json_object("body")} AS document FROM raw_objects
     WHERE starts_with(object_key, 'raw_data/user_campaign/') OR starts_with(object_key, 'raw_data/campaign_info/'))"""
 
-CRAWL_RAW_ZONE = f"""WITH RECURSIVE {_OBJECTS},
+
+def _fields_before(day: str) -> str:
+    return f"""WITH RECURSIVE {_OBJECTS},
 walk AS (
     SELECT table_name, object_key, e.key AS field_path, []::VARCHAR[] AS above, e.value AS content
-    FROM objects, json_each(document) e
+    FROM objects, json_each(document) e WHERE make_timestamp(epoch_us(modified_at)) < TIMESTAMP '{day}'
     UNION ALL
     SELECT table_name, object_key, field_path || CASE WHEN json_type(content) = 'ARRAY' THEN '[]' ELSE '.' || e.key END,
            list_append(above, field_path), e.value
@@ -110,6 +114,29 @@ SELECT table_name, field_path, field_type, object_count FROM fields f
 WHERE NOT EXISTS (FROM fields s
     WHERE s.table_name = f.table_name AND s.field_type = 'string' AND list_contains(f.above, s.field_path))"""
 
+
+CRAWL_RAW_ZONE = _fields_before("infinity")
+
+RAW_SCHEMA_HISTORY = " UNION ALL ".join(
+    f"SELECT {crawl_no} AS crawl_no, * FROM ({_fields_before(day)})"
+    for crawl_no, day in enumerate(["2025-06-01", "2025-08-01", "infinity"], start=1)
+)
+
+_LEAVING = """leaving AS (
+    SELECT user_id, make_timestamp(epoch_us(received_at)) AS received_at
+    FROM records JOIN change_batches USING (batch_id)
+    WHERE event_name = 'REMOVE' AND source_table = 'user_Campaign' AND campaign_id IS NOT NULL)"""
+
+LOOK_UP_USER_OBJECTS = f"""{WITH_BATCH_FEED},
+{_LEAVING},
+found AS (FROM {latest("progress_writes", PROGRESS_KEY, "arrival_no DESC")} SEMI JOIN leaving USING (user_id))
+SELECT {PROGRESS_KEY} AS object_key, {ITEM}, pos, {TASK} FROM {unrolled("found", "progress_details", outer=True)}"""
+
+ERASE_FROM_RAW_ZONE = f"""{WITH_BATCH_FEED},
+{_LEAVING},
+admitted AS (FROM progress_writes ANTI JOIN (FROM leaving WHERE received_at < '2025-06-01') USING (user_id))
+SELECT {PROGRESS_KEY} AS object_key, batch_id, {ITEM} FROM {latest("admitted", PROGRESS_KEY, "arrival_no DESC")}"""
+
 BOOKMARKED_RAW_SCAN = f"""WITH {_OBJECTS}
 SELECT object_key,
        CASE WHEN epoch_us(modified_at) < epoch_us(TIMESTAMP '2025-06-01') THEN 1

@@ -35,7 +35,7 @@ def merge_changes_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The feed goes in as two portions, the newer changes first, since the order makes no difference.
     """
-    replica = Replica(spark, Workspace(spark, "merge").root, PROGRESS)
+    replica = Replica(spark, Workspace(spark, "merge").root, PROGRESS, partitioned=False)
     replica.replace(load(spark, data_dir, "progress_items"))
     records = _records(spark, data_dir)
     (middle,) = records.approxQuantile("seq", [0.5], 0.01) or [0]

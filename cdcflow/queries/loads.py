@@ -10,7 +10,8 @@ from cdcflow.functions.counts import list_total
 from cdcflow.operators.ordered import range_number
 from cdcflow.operators.reshape import item_rows
 from cdcflow.plans import load as loading
-from cdcflow.plans.replicas import Mirror, Replica
+from cdcflow.plans.mirror import Mirror
+from cdcflow.plans.replicas import Replica
 from cdcflow.session import Workspace, materialize
 from cdcflow.sources.datasets import load, load_for_parsing
 from cdcflow.sources.feed import LIVE_FROM

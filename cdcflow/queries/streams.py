@@ -7,18 +7,26 @@ checkpoint, and returns what the job has stored by the end.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime, timezone
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cdcflow.campaigns import ITEM_KEY
+from cdcflow.campaigns import CAMPAIGN, ITEM_KEY, PROGRESS
+from cdcflow.functions.counts import list_total, total
+from cdcflow.operators.changes import with_source_table
+from cdcflow.operators.reshape import conform_items
 from cdcflow.plans.capture import RawZone
 from cdcflow.plans.refresh import CuratedRefresher
-from cdcflow.session import Workspace
+from cdcflow.plans.workflows import data_path
+from cdcflow.session import Workspace, materialize
 from cdcflow.sources.datasets import SCHEMAS, load, load_for_parsing
+from cdcflow.sources.feed import BATCH_SCHEMA
 from cdcflow.streaming import tables
 from cdcflow.streaming.activity import CampaignTotals, ReviewTimes, StalledItems, UserSessions
 from cdcflow.streaming.delivery import CleanFeed, FeedHealth, LateSplit
-from cdcflow.streaming.feed import replay
+from cdcflow.streaming.feed import deliver, read_feed_stream, replay, running
 
 
 def _replay(space: Workspace, data_dir: str, run: Callable[[str, str], None], table: str = "change_records") -> None:
@@ -49,7 +57,7 @@ def stream_capture_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     _replay(
         space,
         data_dir,
-        lambda feed, checkpoint: tables.capture_batch_stream(spark, feed, space.path("raw"), checkpoint),
+        lambda feed, checkpoint: tables.capture_records(spark, feed, space.path("raw"), checkpoint, None, BATCH_SCHEMA),
         "change_batches",
     )
     return RawZone(spark, space.path("raw")).summary().withColumnRenamed("arrival_no", "batch_id")
@@ -60,10 +68,60 @@ def stream_curated_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace(spark, "stream")
     refresher = CuratedRefresher(spark, space.path("tables"), rules="faithful")
     refresher.initialize(load(spark, data_dir, "progress_items"), load(spark, data_dir, "campaign_info"))
-    _replay(space, data_dir, lambda feed, checkpoint: tables.maintain_curated(spark, feed, refresher, checkpoint))
+    _replay(space, data_dir, lambda feed, checkpoint: tables.maintain_curated(feed, refresher, checkpoint))
     return refresher.curated.read()
 
 
+def _readings(space: Workspace) -> DataFrame:
+    """Each campaign's figures in both raw tables and the curated table, as they are now under their names."""
+
+    def figures(name: str, rows: DataFrame, reward: Column, deadline: Column) -> DataFrame:
+        return rows.groupBy(F.lit(name).alias("table_name"), "campaign_id").agg(
+            F.count("*").alias("row_count"),
+            total(reward).alias("reward_sum"),
+            F.max("updated_at").alias("last_updated_at"),
+            F.max(deadline.cast("string")).alias("last_deadline"),
+        )
+
+    progress, campaigns = (conform_items(space.spark.table(space.table(s.name)), s) for s in (PROGRESS, CAMPAIGN))
+    tasks, offers = F.col("progress_details"), F.col("campaign_tasks")
+    readings = (
+        figures(PROGRESS.name, progress, list_total(tasks["reward_earned"]), F.lit(None)),
+        figures(CAMPAIGN.name, campaigns, list_total(offers["reward_amount"]), F.array_max(offers["task_deadline"])),
+        figures("curated", space.spark.table(space.table("curated")), F.col("reward_earned"), F.col("task_deadline")),
+    )
+    return reduce(DataFrame.union, readings)
+
+
+def stream_feed_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole data path as a stream, with its three tables read by name after each delivery while it runs.
+
+    The deliveries are July, the first of August and the rest. The stream is stopped and resumed before the last.
+    """
+    space, records, seen = Workspace(spark, "stream"), load_for_parsing(spark, data_dir, "change_records"), []
+    first, second = (F.col("received_at") < datetime(2025, 8, day, tzinfo=timezone.utc) for day in (1, 2))
+    delivery_of = F.when(first, 1).when(second, 2).otherwise(3)
+    for deliveries in ((1, 2), (3,)):
+        refresher = data_path(spark, space.path("lake"), space.table("curated"), "raw")
+        refresher.initialize(load(spark, data_dir, "user_campaign"), load(spark, data_dir, "campaign_info"))
+        with running(tables.curated_writer(space.path("feed"), refresher), space.path("checkpoint")) as stream:
+            for delivery_no in deliveries:
+                deliver(records.where(delivery_of == delivery_no), space.path("feed"))
+                stream.processAllAvailable()
+                seen.append(materialize(_readings(space).select(F.lit(delivery_no).alias("delivery_no"), "*")))
+    return reduce(DataFrame.union, seen)
+
+
+def stream_latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last record to arrive for each source table and key, kept in Spark's state as the feed goes by."""
+    space, keys = Workspace(spark, "stream"), ["source_table", *ITEM_KEY]
+    records = with_source_table(read_feed_stream(spark, space.path("feed")))
+    described = records.select(*keys, "arrival_no", "seq", "event_name")
+    latest = tables.LatestRows(described, keys, ["arrival_no"], space.path("latest"))
+    _replay(space, data_dir, lambda _, checkpoint: latest.run(checkpoint))
+    return latest.table.read()
+
+
 def stream_attach_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of every progress write's task rows.
 

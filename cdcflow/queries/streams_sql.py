@@ -1,6 +1,6 @@
 """What the queries in :mod:`cdcflow.queries.streams` must return, stated over the whole feed in DuckDB SQL."""
 
-from cdcflow.queries import feed_sql, workflows_sql
+from cdcflow.queries import building_blocks_sql, feed_sql, workflows_sql
 from cdcflow.queries.common_sql import (
     CURATED,
     WITH_FEED,
@@ -19,6 +19,33 @@ STREAM_CAPTURE_BATCHES = feed_sql.CAPTURE_RAW_ZONE
 
 STREAM_CURATED_UPSERTS = workflows_sql.REFRESH_FAITHFUL_TABLE
 
+STREAM_LATEST_BY_KEY = building_blocks_sql.LAST_RECORD_PER_KEY
+
+
+def _readings(delivery_no: int, before: str) -> str:
+    def current(table: str, writes: str, keys: str) -> str:
+        versions = f"(FROM {writes} WHERE received_at < TIMESTAMP '{before}' UNION ALL BY NAME FROM {table})"
+        return latest(versions, keys, "arrival_no DESC NULLS LAST")
+
+    progress = current("user_campaign", "progress_writes", "user_id, created_at")
+    campaigns = current("campaign_info", "campaign_writes", "campaign_id")
+    return f"""
+SELECT {delivery_no} AS delivery_no, table_name, campaign_id, count(*) AS row_count,
+       coalesce(sum(reward), 0)::BIGINT AS reward_sum, max(updated_at) AS last_updated_at,
+       max(deadline) AS last_deadline
+FROM (SELECT 'curated' AS table_name, campaign_id, updated_at, reward_earned AS reward, task_deadline AS deadline
+      FROM {task_rows(progress, campaigns)}
+      UNION ALL SELECT 'user_campaign', campaign_id, updated_at,
+                       list_sum([e.reward_earned FOR e IN progress_details]), NULL FROM {progress}
+      UNION ALL SELECT 'campaign_info', campaign_id, updated_at, list_sum([e.reward_amount FOR e IN campaign_tasks]),
+                       list_max([e.task_deadline FOR e IN campaign_tasks]) FROM {campaigns})
+GROUP BY table_name, campaign_id"""
+
+
+STREAM_FEED_TO_CATALOG = WITH_FEED + " UNION ALL ".join(
+    _readings(delivery_no, day) for delivery_no, day in enumerate(["2025-08-01", "2025-08-02", "infinity"], start=1)
+)
+
 STREAM_ATTACH_DEADLINES = f"{WITH_FEED}\nSELECT arrival_no, {CURATED} FROM {task_rows('progress_writes')}"
 
 STREAM_DROP_REDELIVERIES = f"""{WITH_RECORDS}

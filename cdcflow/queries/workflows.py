@@ -8,9 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdcflow.campaigns import CURATED_PARTITION, CURATED_SCHEMA, PROGRESS
-from cdcflow.functions.counts import total
-from cdcflow.operators.changes import is_delete, with_source_table
+from cdcflow.campaigns import CURATED_PARTITION, CURATED_SCHEMA, ITEM_KEY, ITEM_STATE, PROGRESS
+from cdcflow.functions.counts import or_zero, total
+from cdcflow.operators.changes import is_delete, route_by_table, with_source_table
+from cdcflow.operators.joins import join_on
 from cdcflow.operators.keyed import multiset_delta
 from cdcflow.plans import curate, evolve, maintain, reports, workflows
 from cdcflow.plans.erasure import Erasure
@@ -133,7 +134,7 @@ def scheduled_feed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     for run_no in range(1, 5):
         if run_no < 4:
             deliver(batches.where(first_seen == run_no), space.path("feed"))
-        read = CuratedRefresher(spark, space.path("lake"), name, rules="objects").refresh_from(space.path("feed"))
+        read = workflows.data_path(spark, space.path("lake"), name).refresh_from(space.path("feed"))
         partitions = spark.table(name).groupBy(F.lit(run_no).alias("run_no"), CURATED_PARTITION)
         sizes = partitions.agg(
             F.lit(read).cast("bigint").alias("batches_read"),
@@ -251,6 +252,46 @@ def erase_user_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def keep_repairs_through_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill April, refresh through July, purge deleted items, erase some users, and refresh with the rest.
+
+    Each repair changes the JSON raw tables too and leaves a record, so neither the last refresh nor a late write
+    undoes it. The users erased are those who let a campaign expire without trying a task.
+    """
+    space = Workspace(spark, "repairs")
+    export, records = load(spark, data_dir, "progress_items"), load_for_parsing(spark, data_dir, "change_records")
+    refresher = workflows.data_path(spark, space.root, space.table("task_progress"), "raw")
+    refresher.initialize(load(spark, data_dir, "user_campaign"), load(spark, data_dir, "campaign_info"))
+    refresher.backfill(export, "2025-04", "2025-05")
+    refresher.refresh(records, datetime(2025, 8, 1, tzinfo=timezone.utc), overwrite=True)
+    refresher.purge(maintain.deleted_items(records))
+    refresher.erase(export.where((F.col(ITEM_STATE) == "EXPIRED") & (F.array_size("progress_details") == 0)))
+    refresher.refresh(records, overwrite=True)
+    return spark.table(space.table("task_progress"))
+
+
+def resync_after_feed_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the feed from the older export, so that June is missing, then heal the tables from the newer export.
+
+    One row per item, with what the resync did to it and its curated rows and rewards before and after. Items that
+    the feed has changed are newer than either export, and are left alone.
+    """
+    space, records = Workspace(spark, "resync"), load_for_parsing(spark, data_dir, "change_records")
+    refresher = CuratedRefresher(spark, space.root, space.table("task_progress"), rules="faithful")
+    refresher.initialize(load(spark, data_dir, "progress_backup"), load(spark, data_dir, "campaign_info"))
+    refresher.apply(route_by_table(records, [PROGRESS])[PROGRESS.name])
+
+    def sizes(moment: str) -> DataFrame:
+        items = spark.table(space.table("task_progress")).groupBy(*ITEM_KEY)
+        return items.agg(F.count("*").alias(f"rows_{moment}"), total("reward_earned").alias(f"reward_{moment}"))
+
+    before = materialize(sizes("before"))
+    actions = refresher.resync(load(spark, data_dir, "progress_items"))
+    compared = join_on(join_on(actions, before, ITEM_KEY, "left"), sizes("after"), ITEM_KEY, "left")
+    figures = [f"{name}_{moment}" for name in ("rows", "reward") for moment in ("before", "after")]
+    return compared.select(*actions.columns, *[or_zero(name).alias(name) for name in figures])
+
+
 def repartition_curated_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the curated table's many CSV folders into Parquet partitioned by month.
 

@@ -161,6 +161,53 @@ SELECT store, campaign_id, count(*) FILTER (theirs AND is_early) AS erased_rows,
 FROM (SELECT *, coalesce(user_id IN (FROM requests) OR image_user IN (FROM requests), false) AS theirs FROM stored)
 GROUP BY ALL"""
 
+
+def _overwritten(stored: str, writes: str, keys: str) -> str:
+    untouched = f"FROM {stored} ANTI JOIN {writes} USING ({keys})"
+    return f"(FROM {latest(writes, keys, 'arrival_no DESC')} UNION ALL BY NAME {untouched})"
+
+
+KEEP_REPAIRS_THROUGH_REFRESH = f"""{WITH_FEED},
+deletes AS (FROM {latest("progress_changes", "user_id, campaign_id", "seq DESC")} WHERE deleted),
+requests AS (FROM progress_items WHERE user_campaign_progress_state = 'EXPIRED' AND len(progress_details) = 0),
+early_progress AS (FROM progress_writes WHERE received_at < '2025-08-01'),
+late_progress AS (
+    FROM progress_writes w ANTI JOIN requests USING (user_id)
+    ANTI JOIN deletes d ON d.user_id = w.user_id AND d.campaign_id = w.campaign_id AND w.seq <= d.seq
+    WHERE received_at >= '2025-08-01'),
+early_campaigns AS (FROM campaign_writes WHERE received_at < '2025-08-01'),
+late_campaigns AS (FROM campaign_writes WHERE received_at >= '2025-08-01'),
+backfilled AS (FROM user_campaign WHERE NOT starts_with(created_at, '2025-04')
+               UNION ALL FROM progress_items WHERE starts_with(created_at, '2025-04')),
+refreshed AS {_overwritten("backfilled", "early_progress", "user_id, created_at")},
+repaired AS (FROM refreshed ANTI JOIN deletes USING (user_id, campaign_id) ANTI JOIN requests USING (user_id)),
+progress AS {_overwritten("repaired", "late_progress", "user_id, created_at")},
+revised AS {_overwritten("campaign_info", "early_campaigns", "campaign_id")},
+campaigns AS {_overwritten("revised", "late_campaigns", "campaign_id")}
+SELECT {STORED} FROM {task_rows("progress", "campaigns")}"""
+
+
+def _item_sizes(export: str) -> str:
+    rows = task_rows(merged(export, "progress_changes", "user_id, campaign_id"))
+    return f"(SELECT user_id, campaign_id, count(*) AS size, sum(reward_earned) AS reward FROM {rows} GROUP BY ALL)"
+
+
+RESYNC_AFTER_FEED_GAP = f"""{WITH_FEED},
+sides AS (
+    SELECT user_id, campaign_id, 'change' AS side, NULL AS item FROM progress_changes
+    UNION ALL SELECT user_id, campaign_id, 'backup', to_json(t)::VARCHAR FROM progress_backup t
+    UNION ALL SELECT user_id, campaign_id, 'export', to_json(t)::VARCHAR FROM progress_items t),
+actions AS (
+    SELECT user_id, campaign_id,
+           CASE WHEN bool_or(side = 'change') THEN 'newer' WHEN bool_and(side = 'export') THEN 'added'
+                WHEN bool_and(side = 'backup') THEN 'removed' WHEN min(item) <> max(item) THEN 'replaced'
+                ELSE 'unchanged' END AS action
+    FROM sides GROUP BY ALL)
+SELECT user_id, campaign_id, action, coalesce(b.size, 0) AS rows_before, coalesce(a.size, 0) AS rows_after,
+       coalesce(b.reward, 0)::BIGINT AS reward_before, coalesce(a.reward, 0)::BIGINT AS reward_after
+FROM actions LEFT JOIN {_item_sizes("progress_backup")} b USING (user_id, campaign_id)
+LEFT JOIN {_item_sizes("progress_items")} a USING (user_id, campaign_id)"""
+
 REPARTITION_CURATED_BY_MONTH = f"SELECT *, {month('created_at')} AS created_month FROM ({TASK_PROGRESS_ETL})"
 
 EXPORT_CURATED_FOLDER = f"SELECT {SOURCE_NAMES} FROM ({TASK_PROGRESS_ETL})"

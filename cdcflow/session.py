@@ -97,10 +97,10 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    """Apply SQL settings for the length of a block. One that another thread has already applied is left to it."""
+    before = {key: old for key, value in settings.items() if (old := spark.conf.get(key, None)) != value}
+    for key in before:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
@@ -114,7 +114,7 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at the same time, so that small Spark jobs share the cores. All end before any fails.
 
-    No two of them may change the same session setting.
+    No two of them may give a session setting different values.
     """
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]

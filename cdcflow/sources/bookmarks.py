@@ -1,4 +1,4 @@
-"""Reading only the rows or files that arrived since the last committed run."""
+"""Reading only the rows, objects or files that arrived since the last committed run."""
 
 from __future__ import annotations
 
@@ -6,17 +6,22 @@ import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
-from urllib.parse import unquote
+from functools import reduce
+from operator import or_
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cdcflow.sources.feed import read_table_or_folder
-from cdcflow.sources.tables import StoredTable
+from cdcflow.operators.joins import join_on
+from cdcflow.session import materialize, scratch
+from cdcflow.sources.tables import KeyedTable, StoredTable
 from cdcflow.specs import schema_of
 
+ENTRY_SCHEMA = schema_of(object_key="string", modified_at="timestamp", run_no="int")
+
+_VERSION = ["object_key", "modified_at"]
+
 
 def is_after(arrived_at: str, tie_break: str, bookmark: list) -> Column:
     time, start = F.col(arrived_at), F.timestamp_micros(F.lit(bookmark[0]))
@@ -45,30 +50,82 @@ def rows_after(
     return df.where((time <= end) & ((time < end) | (tie <= last[1]))), list(last)
 
 
-class FileBookmark:
-    """The Parquet files of a feed that committed runs have read, so that a late file is found whatever its times.
+def _unread_versions(objects: DataFrame, read: DataFrame, with_missing: bool) -> DataFrame:
+    listed = objects.groupBy("object_key").agg(F.max("modified_at").alias("modified_at"))
+    unread = join_on(listed, read.select(*_VERSION), _VERSION, "left_anti", match_nulls=True)
+    if not with_missing:
+        return unread
+    present = read.where(F.col("modified_at").isNotNull()).select("object_key")
+    return unread.unionByName(join_on(present, listed, ["object_key"], "left_anti"), allowMissingColumns=True)
+
+
+def _time_spans(versions: DataFrame) -> list[Column]:
+    """Conditions that together cover the modification times: one per doubling of the age, so at most 65."""
+    time = F.col("modified_at")
+    micros = F.unix_micros(time)
+    age = F.floor(F.log2(F.greatest(F.unix_micros(F.current_timestamp()) - micros, F.lit(1))))
+    spans = versions.groupBy(time.isNull(), age).agg(F.min(micros), F.max(micros)).collect()
+    return [
+        time.isNull() if is_null else time.between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+        for is_null, _, first, last in spans
+    ]
+
+
+@contextmanager
+def unread_objects(objects: DataFrame, read: DataFrame | None, with_missing: bool = False) -> Iterator[DataFrame | None]:
+    """The objects whose key and modification time aren't in ``read``, or None if there are none.
 
-    Files must not be rewritten. Their names are no more than Spark lists for any scan of the feed.
+    ``read`` has the version of each key that was read last, and is None before the first run. Any other time counts
+    as a rewrite, however old it is. Only keys and times are compared, in Spark, and the times found then reach the
+    scan, so most objects that were read before aren't opened. ``with_missing`` adds each key that has vanished, as
+    a row of nulls. The rows can be read until the block ends.
     """
+    if read is None:
+        yield objects
+        return
+    with scratch(objects.sparkSession):
+        versions = materialize(_unread_versions(objects, read, with_missing))
+        spans = _time_spans(versions)
+        candidates = objects.where(reduce(or_, spans, F.lit(False)))
+        fresh = join_on(candidates, versions, _VERSION, "left_semi", match_nulls=True)
+        if with_missing:
+            fresh = fresh.unionByName(versions.where(F.col("modified_at").isNull()), allowMissingColumns=True)
+        yield fresh if spans else None
+
+
+class ObjectBookmark:
+    """The key and modification time of every object that committed runs have read."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.table = StoredTable(spark, root, schema_of(file="string"))
+        self.table = KeyedTable(spark, root, ENTRY_SCHEMA, ["object_key"], ["run_no", "modified_at"])
 
     @contextmanager
-    def unread(self, feed: str, schema: StructType) -> Iterator[DataFrame | None]:
-        """The rows of the new files, or None if there are none. They count as read once the block ends well.
+    def unread_objects(self, objects: DataFrame, with_missing: bool = False) -> Iterator[DataFrame | None]:
+        """:func:`unread_objects`, which count as read once the block ends well.
 
-        A run that stops after its output is written gets the same rows again, so it must be safe to repeat.
+        A run that stops after its output is written gets the same objects again, so it must be safe to repeat.
         """
-        listed = set(read_table_or_folder(self.spark, feed, schema).inputFiles())
-        files = sorted(listed.difference(self.table.read().toArrow()["file"].to_pylist()))
-        yield self.spark.read.schema(schema).parquet(*map(_literal_path, files)) if files else None
-        if files:
-            self.table.append(self.spark.createDataFrame(pa.table({"file": files})).coalesce(1))
-            self.table.tidy()
+        with unread_objects(objects, self.table.read() if self.table.exists else None, with_missing) as fresh:
+            yield fresh
+            if fresh is not None:
+                self.table.merge(fresh.select(*_VERSION, F.lit(self.table.head.version + 1).alias("run_no")))
+
+
+class FileBookmark(ObjectBookmark):
+    """The Parquet files of a feed that committed runs have read, so that a late file is found whatever its times."""
+
+    @contextmanager
+    def unread(self, feed: str, schema: StructType) -> Iterator[DataFrame | None]:
+        """The rows of the new and rewritten files, or None if there are none. Only their names are collected."""
+        stored = StoredTable(self.spark, feed, schema)
+        folders = list(map(stored.location, stored.head.folders)) if stored.exists else [feed]
+        listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folders)
+        with self.unread_objects(listed.select("path", "modificationTime").toDF(*_VERSION)) as fresh:
+            paths = [] if fresh is None else fresh.select("object_key").toArrow()[0].to_pylist()
+            yield self.spark.read.schema(schema).parquet(*map(_literal_path, paths)) if paths else None
 
 
-def _literal_path(uri: str) -> str:
+def _literal_path(path: str) -> str:
     """A listed file as a path that is read as it stands, not as a pattern."""
-    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+import zlib
+from collections.abc import Callable, Iterable
+from functools import partial
 from itertools import islice
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from cdcflow.functions.names import quoted, sql_text
-from cdcflow.sources.files import NULL_PARTITION, READ_OPTIONS, partition_value
+from cdcflow.sources.files import NULL_PARTITION, READ_OPTIONS, SHORTENED, WHOLE_VALUES, partition_value
 from cdcflow.sources.tables import StoredTable, load_of
 from cdcflow.specs import schema_of
 
@@ -21,6 +23,9 @@ _SLOTS = ("__blue", "__green")
 _STATE_PROPERTY = "cdcflow.state"
 _PARTITIONS_PER_STATEMENT = 500
 
+# Gives the SQL of a published name from the name of the table that lists its files.
+View = Callable[[str], str]
+
 
 def _identifier(name: str) -> str:
     return ".".join(map(quoted, name.split(".")))
@@ -64,7 +69,7 @@ def backing_table(spark: SparkSession, name: str) -> str | None:
         return None
     definition = spark.sql(f"SHOW CREATE TABLE {_identifier(name)}").collect()[0][0]
     for slot in _SLOTS:
-        if definition.rstrip().endswith(f"{slot}`"):
+        if quoted(name.rpartition(".")[2] + slot).lower() in definition.lower():
             return name + slot
     raise ValueError(f"{name} exists and was not published by this library")
 
@@ -80,8 +85,27 @@ def _drop(spark: SparkSession, name: str) -> None:
         spark.sql(f"DROP TABLE {_identifier(name)}")
 
 
-def _switch(spark: SparkSession, name: str, live: str | None, schema: StructType) -> None:
-    selection = f"SELECT {', '.join(map(quoted, schema.names))} FROM {_identifier(_idle_table(name, live))}"
+def _all_rows(schema: StructType, files: str) -> str:
+    return f"SELECT {', '.join(map(quoted, schema.names))} FROM {files}"
+
+
+def _whole_rows(table: StoredTable, files: str) -> str:
+    """A table's rows with the values of shortened partitions restored, as ``with_whole_values`` does."""
+    rows, writes = _all_rows(table.schema, files), table.writes_with_long_values(table.head.folders)
+    if not writes:
+        return rows
+    key = quoted(table.partition_by)
+    is_shortened = f"({key} RLIKE {sql_text(SHORTENED)})"
+    values = " UNION ".join(f"SELECT DISTINCT * FROM parquet.{quoted(f'{path}/{WHOLE_VALUES}')}" for path in writes)
+    restored = ", ".join("_whole_value" if name == table.partition_by else quoted(name) for name in table.schema.names)
+    return (
+        f"{rows} WHERE {is_shortened} IS NOT TRUE UNION ALL "
+        f"SELECT {restored} FROM {files} LEFT JOIN ({values}) ON {key} = _folder_key WHERE {is_shortened}"
+    )
+
+
+def _switch(spark: SparkSession, name: str, live: str | None, view: View) -> None:
+    selection = view(_identifier(_idle_table(name, live)))
     spark.sql(f"{'ALTER' if live else 'CREATE'} VIEW {_identifier(name)} AS {selection}")
 
 
@@ -94,7 +118,7 @@ def publish_folders(spark: SparkSession, name: str, path: str, file_format: str,
     live = backing_table(spark, name)
     _drop(spark, _idle_table(name, live))
     _create_table(spark, _idle_table(name, live), path, file_format, schema)
-    _switch(spark, name, live, schema)
+    _switch(spark, name, live, partial(_all_rows, schema))
 
 
 def _state_of(spark: SparkSession, name: str | None) -> dict:
@@ -116,26 +140,29 @@ def _alter_partitions(spark: SparkSession, name: str, action: str, separator: st
         spark.sql(f"ALTER TABLE {_identifier(name)} {action} {separator.join(part)}")
 
 
-def publish_table(table: StoredTable, name: str) -> None:
+def publish_table(table: StoredTable, name: str, view: View | None = None) -> None:
     """Point ``name`` at a table's latest commit, in one step as :func:`publish_folders` does.
 
     Filters on the partition column prune through the view. The catalog is sent only the partitions that changed
     since the idle table was last live, and nothing at all if the name is up to date. Where appends have left a
-    partition several folders, each is a sub-partition that the view hides.
+    partition several folders, each is a sub-partition that the view hides. A ``view`` of the caller's own can pick
+    among stored versions, so that publishing never needs a rewrite.
     """
     spark, head = table.spark, table.head
-    if not table.partition_by:
+    if not (table.partition_by or view):
         publish_folders(spark, name, table.single_location(), table.file_format, table.schema)
         return
-    by_load = len(table.partitions()) < len(head.folders)
-    layout = [table.location(), table.schema.simpleString(), by_load]
-    live = backing_table(spark, name)
-    if _state_of(spark, live) == {"layout": layout, "version": head.version}:
+    by_load = view is not None or len(table.partitions()) < len(head.folders)
+    columns = list(filter(None, [by_load and "load", table.partition_by]))
+    layout = [table.location(), table.file_schema.simpleString(), by_load]
+    live, view = backing_table(spark, name), view or partial(_whole_rows, table)
+    wanted = {"layout": layout, "version": head.version, "view": zlib.crc32(view(name).encode())}
+    if _state_of(spark, live) == wanted:
         return
 
     def partition(folder: str) -> str:
-        load = f"load = {sql_text(load_of(folder).removeprefix('load='))}, " if by_load else ""
-        return f"PARTITION ({load}{quoted(table.partition_by)} = {sql_text(partition_value(folder) or NULL_PARTITION)})"
+        values = [sql_text(partition_value(level) or NULL_PARTITION) for level in folder.split("/")[-len(columns) :]]
+        return f"PARTITION ({', '.join(f'{quoted(column)} = {value}' for column, value in zip(columns, values))})"
 
     idle, listed = _idle_table(name, live), set()
     state = _state_of(spark, idle)
@@ -144,14 +171,13 @@ def publish_table(table: StoredTable, name: str) -> None:
         _set_state(spark, idle)
     else:
         _drop(spark, idle)
-        schema = schema_of(table.schema, load="string") if by_load else table.schema
-        columns = ["load", table.partition_by] if by_load else [table.partition_by]
+        schema = schema_of(table.file_schema, load="string") if by_load else table.file_schema
         _create_table(spark, idle, table.location(), table.file_format, schema, *columns, **table.read_options)
     _alter_partitions(spark, idle, "DROP", ", ", map(partition, sorted(listed.difference(head.folders))))
     added = [f"{partition(f)} LOCATION {sql_text(table.location(f))}" for f in head.folders if f not in listed]
     _alter_partitions(spark, idle, "ADD", " ", added)
-    _set_state(spark, idle, layout=layout, version=head.version)
-    _switch(spark, name, live, table.schema)
+    _set_state(spark, idle, **wanted)
+    _switch(spark, name, live, view)
 
 
 def listed_partitions(spark: SparkSession, table_name: str) -> list[str | None]:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
-from cdcflow.functions.names import quoted
+from cdcflow.functions.names import named, quoted
 from cdcflow.session import session_settings
+from cdcflow.sources.folders import Folder
 
 # Spark's name for the one partition that null and empty values share.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -18,6 +21,11 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _NAME_BYTES = 255
 _ESCAPED_IN_NAMES = r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]"""
 
+# A value too long for a name gives its folder a shortened key, which ends like this. The value is kept in this
+# subfolder, which readers of the rows skip, as a table of _folder_key and _whole_value.
+SHORTENED = "~[0-9a-f]{64}$"
+WHOLE_VALUES = "_whole_values"
+
 # CSV follows RFC 4180.
 _CSV = {"header": "true", "escape": '"', "lineSep": "\n"}
 READ_OPTIONS = {
@@ -67,12 +75,18 @@ def write_partitioned(
 ) -> None:
     """Write one folder per value of ``partition_by``, with few files in each.
 
-    Rebalancing gathers a small partition in one task and spreads a large one over many.
+    Rebalancing gathers a small partition in one task and spreads a large one over many. A value that is too long
+    to name a folder is stored beside the folders, from where :func:`read_files` restores it.
     """
-    rebalanced = df.hint("rebalance", partition_by)
+    value = named(partition_by)
+    key = fit_for_folder(value, partition_by) if df.schema[partition_by].dataType == StringType() else value
+    rebalanced = df.withColumn(partition_by, key).hint("rebalance", partition_by)
     with session_settings(df.sparkSession, _KEEP_CORES_BUSY):
         ordered = rebalanced.sortWithinPartitions(partition_by, sort_by) if sort_by else rebalanced
         write_files(ordered, path, file_format, partition_by, append)
+    if shortened_folders(Folder(df.sparkSession, path).names()):
+        values = df.where(key != value).select(key.alias("_folder_key"), value.alias("_whole_value"))
+        write_files(values.distinct(), f"{path}/{WHOLE_VALUES}", "parquet", append=True)
 
 
 def read_files(
@@ -83,18 +97,41 @@ def read_files(
     # Spark would list partition folders with one task each; one task per core does the same sooner.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
     with session_settings(spark, listing):
-        return reader.load(paths).selectExpr(*map(quoted, schema.names))
+        rows = reader.load(paths).selectExpr(*map(quoted, schema.names))
+    shortened = shortened_folders(Folder(spark, paths).names()) if isinstance(paths, str) else []
+    return with_whole_values(rows, unquote(shortened[0].split("=")[0]), [paths]) if shortened else rows
 
 
 def fit_for_folder(value: Column, column: str) -> Column:
-    """``value``, or if a partition folder of ``column`` can't have that long a name, its start and its digest."""
+    """The key of a value's partition folder: the value, or if no name can be that long, its start and its digest.
+
+    A value that itself ends like a shortened key is shortened too, so no two values share a key.
+    """
     room = _NAME_BYTES - len(column) - 1
     size = F.octet_length(value)
     is_too_long = (size * 3 > room) & (size + 2 * F.regexp_count(value, F.lit(_ESCAPED_IN_NAMES)) > room)
-    return F.when(is_too_long, F.concat(F.left(value, F.lit(32)), F.lit("~"), F.sha2(value, 256))).otherwise(value)
+    shortened = F.concat(F.left(value, F.lit(32)), F.lit("~"), F.sha2(value, 256))
+    return F.when(is_too_long | (value.contains("~") & value.rlike(SHORTENED)), shortened).otherwise(value)
+
+
+def shortened_folders(folders: Iterable[str]) -> list[str]:
+    return [folder for folder in folders if re.search(SHORTENED, folder)]
+
+
+def with_whole_values(rows: DataFrame, partition_by: str, writes: Sequence[str]) -> DataFrame:
+    """Rows read from the folders of some ``writes``, with each shortened key replaced by its value.
+
+    Only those partitions are joined, and a filter on the column still prunes all others.
+    """
+    key, paths = named(partition_by), [f"{path}/{WHOLE_VALUES}" for path in writes]
+    is_shortened = key.rlike(SHORTENED).eqNullSafe(True)
+    values = rows.sparkSession.read.parquet(*paths).distinct()
+    restored = rows.where(is_shortened).join(values, key == F.col("_folder_key"), "left")
+    restored = restored.withColumn(partition_by, F.coalesce("_whole_value", key)).drop(*values.columns)
+    return rows.where(~is_shortened).union(restored)
 
 
 def partition_value(folder: str) -> str | None:
-    """The value that a partition folder such as ``day=2025-03-09T17%3A05`` stands for."""
+    """The key that a partition folder such as ``day=2025-03-09T17%3A05`` stands for."""
     value = unquote(folder.rsplit("/", 1)[-1].split("=", 1)[1])
     return None if value == NULL_PARTITION else value

@@ -18,13 +18,21 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from cdcflow.functions.names import quoted
+from cdcflow.functions.names import named, quoted
 from cdcflow.operators.keyed import latest_by_key
-from cdcflow.sources.files import partition_value, read_files, write_files, write_partitioned
+from cdcflow.sources.files import (
+    fit_for_folder,
+    partition_value,
+    read_files,
+    shortened_folders,
+    with_whole_values,
+    write_files,
+    write_partitioned,
+)
 from cdcflow.sources.folders import Folder
 
 # How many increments a table gathers before ``tidy`` folds some of them into one.
@@ -86,6 +94,18 @@ class StoredTable:
     def exists(self) -> bool:
         return self.head.version > 0
 
+    @property
+    def file_schema(self) -> StructType:
+        """The columns as the files name them."""
+        return self.schema
+
+    def partition_of(self) -> Column:
+        """The key of the partition that a row belongs to."""
+        return fit_for_folder(named(self.partition_by), self.partition_by)
+
+    def writes_with_long_values(self, folders: Iterable[str]) -> list[str]:
+        return sorted({self.location(load_of(folder)) for folder in shortened_folders(folders)})
+
     def location(self, folder: str = "") -> str:
         return self.root.path(f"data/{folder}".rstrip("/"))
 
@@ -98,9 +118,9 @@ class StoredTable:
         wanted = {value or None for value in partitions}
         return [folder for folder in self.head.folders if partition_value(folder) in wanted]
 
-    def single_location(self, *partition: str | None) -> str:
-        """The one folder that holds the whole table or the given partition, as the catalog needs it."""
-        folders = self.folders_of(partition or None)
+    def single_location(self) -> str:
+        """The one folder that holds the whole table, as the catalog needs it."""
+        folders = self.head.folders
         if len(folders) > 1:
             raise ValueError(f"The table at {self.root.location} has increments; rewrite it before publishing")
         return self.location(folders[0]) if folders else Folder(self.spark, self.root.path("empty")).make()
@@ -113,9 +133,11 @@ class StoredTable:
         if not folders:
             return empty_frame(self.spark, self.schema)
         paths = [self.location(folder) for folder in folders]
-        return read_files(
-            self.spark, paths, self.file_format, self.schema, basePath=self.location(), **self.read_options
+        rows = read_files(
+            self.spark, paths, self.file_format, self.file_schema, basePath=self.location(), **self.read_options
         )
+        writes = self.writes_with_long_values(folders)
+        return with_whole_values(rows, self.partition_by, writes) if writes else rows
 
     def stage(self, rows: DataFrame) -> list[str]:
         """Write rows to new folders, which are no part of the table until they are committed."""
@@ -281,11 +303,11 @@ class KeyedTable(SplitTable):
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows``, which must have each key once, the whole table. Columns that they lack are null."""
-        super().replace(self._padded(rows), increments=0, **notes)
+        super().replace(self.padded(rows), increments=0, **notes)
 
     def merge(self, rows: DataFrame, batch: str | None = None, **notes: Any) -> None:
         """Apply ``rows``, in which keys may repeat, once per ``batch``."""
-        latest = self.latest(self._padded(rows))
+        latest = self.latest(self.padded(rows))
         if self.head.folders:
             self.upsert(latest, batch, **notes)
             self.tidy()
@@ -294,7 +316,7 @@ class KeyedTable(SplitTable):
 
     def upsert(self, rows: DataFrame, batch: str | None = None, **notes: Any) -> None:
         """Store ``rows`` as an increment as they are, once per ``batch``."""
-        self.append_once(self._padded(rows), batch or uuid.uuid4().hex, increments=1, **notes)
+        self.append_once(self.padded(rows), batch or uuid.uuid4().hex, increments=1, **notes)
 
     def compact(self) -> None:
         if self.has_increments:
@@ -306,7 +328,7 @@ class KeyedTable(SplitTable):
     def _notes_after_folding(self, kept: Sequence[str]) -> dict[str, Any]:
         return {"increments": int(bool(kept))}
 
-    def _padded(self, rows: DataFrame) -> DataFrame:
+    def padded(self, rows: DataFrame) -> DataFrame:
         missing = [column for column in self.schema if column.name not in rows.columns]
         padded = rows.withColumns({column.name: F.lit(None).cast(column.dataType) for column in missing})
         return padded.selectExpr(*map(quoted, self.schema.names))

@@ -13,7 +13,7 @@ from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from cdcflow.operators.changes import first_deliveries
@@ -36,11 +36,11 @@ def run_streams(stages: Sequence[tuple[DataStreamWriter, str]], interval: str |
     They run in turn until each has caught up, or all together every ``interval`` until one of them fails.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with ExitStack() as running:
+    with ExitStack() as started:
         queries = []
         for writer, checkpoint in stages:
             queries.append(writer.option("checkpointLocation", checkpoint).trigger(**trigger).start())
-            running.callback(queries[-1].stop)
+            started.callback(queries[-1].stop)
             if not interval:
                 queries[-1].awaitTermination()
         while interval and not any(query.awaitTermination(1) for query in queries):
@@ -51,6 +51,16 @@ def run_stream(writer: DataStreamWriter, checkpoint: str, interval: str | None =
     run_streams([(writer, checkpoint)], interval)
 
 
+@contextmanager
+def running(writer: DataStreamWriter, checkpoint: str, interval: str = "0.2 seconds") -> Iterator[StreamingQuery]:
+    """Keep a streaming query running beside a block, and stop it when the block ends."""
+    query = writer.option("checkpointLocation", checkpoint).trigger(processingTime=interval).start()
+    try:
+        yield query
+    finally:
+        query.stop()
+
+
 def batch_writer(stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> DataStreamWriter:
     """A writer that calls ``handle`` with each micro-batch and a name for it.
 

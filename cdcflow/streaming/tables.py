@@ -6,44 +6,50 @@ It resumes from ``checkpoint`` without loss or duplicates, and drops nothing for
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from cdcflow.campaigns import CURATED_SCHEMA, PROGRESS, SOURCE_TABLES
-from cdcflow.operators.changes import decode_records, writes
-from cdcflow.plans.capture import RawZone, decode_batches
+from cdcflow.campaigns import CURATED_SCHEMA, PROGRESS
+from cdcflow.operators.changes import writes
+from cdcflow.operators.keyed import latest_by_key
+from cdcflow.plans.capture import RawZone
 from cdcflow.plans.curate import task_rows
+from cdcflow.plans.mirror import TableNames
 from cdcflow.plans.refresh import CuratedRefresher
-from cdcflow.sources.feed import BATCH_SCHEMA, RECORD_SCHEMA
+from cdcflow.sources.feed import RECORD_SCHEMA
 from cdcflow.sources.folders import Folder
+from cdcflow.sources.tables import KeyedTable
 from cdcflow.specs import schema_of
-from cdcflow.streaming.feed import read_feed_stream, run_batches, run_stream
+from cdcflow.streaming.feed import batch_writer, read_feed_stream, run_batches, run_stream
 
 TASK_LOG_SCHEMA = schema_of(schema_of(arrival_no="bigint"), CURATED_SCHEMA)
 
 
 def capture_records(
-    spark: SparkSession, feed: str, zone_root: str, checkpoint: str, interval: str | None = None
+    spark: SparkSession,
+    feed: str,
+    zone_root: str,
+    checkpoint: str,
+    interval: str | None = None,
+    schema: StructType = RECORD_SCHEMA,
+    names: TableNames | None = None,
 ) -> None:
-    """Land a feed of change records in the raw zone."""
-    decoded = decode_records(read_feed_stream(spark, feed), SOURCE_TABLES)
-    run_batches(decoded, RawZone(spark, zone_root).land, checkpoint, interval)
+    """Land a feed of records or batches in the raw zone. With ``names``, its tables can be queried all the while."""
+    zone = RawZone(spark, zone_root, names)
+    zone.publish()
+    run_batches(read_feed_stream(spark, feed, schema), zone.land, checkpoint, interval)
 
 
-def capture_batch_stream(
-    spark: SparkSession, feed: str, zone_root: str, checkpoint: str, interval: str | None = None
-) -> None:
-    """Land a feed of change batches in the raw zone."""
-    run_batches(
-        decode_batches(read_feed_stream(spark, feed, BATCH_SCHEMA)),
-        RawZone(spark, zone_root).land,
-        checkpoint,
-        interval,
-    )
+def curated_writer(feed: str, refresher: CuratedRefresher, schema: StructType = RECORD_SCHEMA) -> DataStreamWriter:
+    """A stream that runs a refresh for every micro-batch. The refresher's names are registered before the first."""
+    refresher.publish()
+    return batch_writer(read_feed_stream(refresher.spark, feed, schema), refresher.apply)
 
 
 def maintain_curated(
-    spark: SparkSession,
     feed: str,
     refresher: CuratedRefresher,
     checkpoint: str,
@@ -51,7 +57,26 @@ def maintain_curated(
     schema: StructType = RECORD_SCHEMA,
 ) -> None:
     """Update the curated table after every micro-batch of records or batches, rewriting only what it affects."""
-    run_batches(read_feed_stream(spark, feed, schema), refresher.apply, checkpoint, interval)
+    run_stream(curated_writer(feed, refresher, schema), checkpoint, interval)
+
+
+class LatestRows:
+    """Each key's row with the highest ``version`` in any stream, kept in a ``table`` under ``root``.
+
+    Spark's state holds the winners, and a micro-batch stores only those of its own keys.
+    """
+
+    def __init__(self, stream: DataFrame, keys: Sequence[str], version: Sequence[str], root: str):
+        self.winners = latest_by_key(stream, keys, version)
+        self.table = KeyedTable(stream.sparkSession, root, stream.schema, keys, version)
+
+    def run(self, checkpoint: str, interval: str | None = None) -> None:
+        run_batches(self.winners, self._store, checkpoint, interval, "update")
+
+    def _store(self, winners: DataFrame, batch: str) -> None:
+        # Spark saves the state only if it is made to compute it, so a repeated batch is written again.
+        self.table.upsert(winners)
+        self.table.tidy()
 
 
 def log_task_rows(campaigns: DataFrame, feed: str, log_root: str, checkpoint: str, interval: str | None = None) -> None:

@@ -2,13 +2,16 @@
 
 import json
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cdcflow.campaigns import CAMPAIGN, CURATED_COLUMNS, PROGRESS
+from cdcflow.session import session_settings
 from cdcflow.sources.feed import BATCH_SCHEMA, RECORD_SCHEMA
 from cdcflow.sources.raw_objects import OBJECT_SCHEMA
 from cdcflow.specs import Records
@@ -199,3 +202,27 @@ def final_plan(df):
     """The physical plan as it ran, after adaptive execution."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def plan_in_full(df):
+    """:func:`final_plan` with no list of filters or files cut short."""
+    with session_settings(df.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+        return final_plan(df)
+
+
+@contextmanager
+def unreadable(files):
+    """Deliberately corrupt some files for a block, so that a job that opens one fails or loses its rows."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(b"?" * len(content))
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+
+def data_files(root):
+    return {file for file in Path(root).rglob("part-*") if file.is_file()}

@@ -67,11 +67,11 @@ def test_a_diff_beats_the_seed_and_a_change_beats_both(spark, root):
 
 def test_a_change_beats_copied_objects_of_which_the_latest_version_counts(spark, root):
     key, zone = f"user_campaign/u1_{MARCH}.json", RawZone(spark, root)
-    zone.replace_with_objects(objects(spark, *[(key, n, json.dumps(plain(progress(total=n)))) for n in (2, 1)]))
+    zone.apply_objects(objects(spark, *[(key, n, json.dumps(plain(progress(total=n)))) for n in (2, 1)]), 1)
     assert totals(zone) == {(2,): 1}
-    copied = zone.table.head.folders
+    copied = zone.progress.head.folders
     assert totals(capture_batches(batches(spark, batch(1, record(1, progress(total=3)))), root)) == {(3,): 1}
-    assert set(copied) < set(zone.table.head.folders), "landing a record rewrites no file"
+    assert set(copied) < set(zone.progress.head.folders), "landing a record rewrites no file"
 
 
 def test_a_later_load_wins_however_it_is_numbered(spark, root, database):
@@ -115,10 +115,10 @@ def test_a_file_that_lands_late_is_read_and_no_file_twice(spark, root):
     deliver(
         batches(spark, batch(1, record(2, progress("u2"))) | {"received_at": START - timedelta(99)}), f"{root}/feed"
     )
-    late = capture().table
-    assert bag(late.read_folders(late.head.added), "userID") == {("u2",): 1}
+    late = capture().progress
+    assert bag(late.read_folders(late.head.added), "user_id") == {("u2",): 1}
     version = late.head.version
-    assert capture().table.head.version == version
+    assert capture().progress.head.version == version
 
 
 def test_intake_finds_an_object_that_lands_with_an_earlier_time(spark, root):
@@ -171,14 +171,14 @@ def test_times_down_to_the_second_need_only_a_partition_per_day(spark, root, dat
         CuratedRefresher(spark, root, grain="month")
 
 
-def test_a_time_too_long_for_a_folder_name_is_shortened_not_fatal(spark, root):
+def test_a_time_too_long_for_a_folder_name_survives_a_refresh(spark, root):
     rows = [
         progress("u1", created_at="x" * 300), progress("u2", created_at="x" * 301), progress("u3", created_at=":" * 90)
     ]
     refresher = CuratedRefresher(spark, root)
     refresher.initialize(items(spark, *rows), campaigns(spark, campaign()))
     refresher.apply(feed(spark, record(1, rows[0] | {ITEM_TOTAL: 1})))
-    assert bag(refresher.curated.read(), "user_id", ITEM_TOTAL) == Counter([("u1", 1), ("u2", 10), ("u3", 10)])
+    assert bag(refresher.curated.read()) == curated_by_hand([rows[0] | {ITEM_TOTAL: 1}, *rows[1:]], [campaign()])
     assert len(refresher.curated.partitions()) == 3
 
 

@@ -89,6 +89,32 @@ def test_capture_can_be_told_to_fail_on_a_bad_record(spark, root, run):
     assert RawZone(spark, f"{root}/zone").objects(PROGRESS).count() == 1
 
 
+def test_the_zone_that_capture_writes_is_registered_looked_up_and_erased(spark, root, database, run, capsys):
+    batches(spark, batch(1, record(1, progress("u1")), record(2, progress("u2")))).write.parquet(f"{root}/feed/first")
+    items(spark, progress("u1")).write.parquet(f"{root}/users")
+    run(f"capture --feed ~/feed --raw-zone ~/zone --database {database} --buckets 2")
+    run("lookup --raw-zone ~/zone --users ~/users --output ~/found")
+    assert bag(spark.read.parquet(f"{root}/found"), "user_id") == {("u1",): 1}
+    run(f"erase --users ~/users --requests ~/requests --raw-zone ~/zone --database {database}")
+    assert "/zone/user_campaign/data/load=" in capsys.readouterr().out
+    batches(spark, batch(2, record(3, progress("u1")))).write.parquet(f"{root}/feed/second")
+    run(f"capture --feed ~/feed --raw-zone ~/zone --database {database}")
+    assert bag(spark.table(f"{database}.user_campaign"), "userID") == {("u2",): 1}
+
+
+def test_the_whole_path_runs_as_a_stream_and_a_faithful_table_is_resynced(spark, root, database, run):
+    feed(spark, record(1, progress("u1")), record(2, campaign())).write.parquet(f"{root}/feed/first")
+    names = f"--table {database}.t --progress-table {database}.p --campaign-table {database}.c"
+    run(f"stream-to-catalog --feed ~/feed --root ~/lake {names}")
+    assert [spark.table(f"{database}.{name}").count() for name in "tpc"] == [1, 1, 1]
+
+    items(spark, progress("u2")).write.parquet(f"{root}/export")
+    run("refresh --feed ~/feed --root ~/exact --rules faithful")
+    run(f"resync --root ~/exact --progress ~/export --as-of 5 --table {database}.exact --output ~/actions")
+    assert bag(spark.read.parquet(f"{root}/actions"), "action") == {("added",): 1, ("removed",): 1}
+    assert bag(spark.table(f"{database}.exact"), "user_id") == {("u2",): 1}
+
+
 def test_every_query_is_listed_with_a_description(run, capsys):
     with pytest.raises(SystemExit):
         run("--list-queries")

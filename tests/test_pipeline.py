@@ -103,8 +103,8 @@ def test_the_raw_zone_holds_plain_json_and_a_rerun_changes_nothing(spark, root):
     )
     for _ in range(2):
         zone = capture_batches(delivered, root)
-        zone.table.compact()
-        (line,) = spark.read.text(zone.table.single_location(PROGRESS.name)).collect()
+        zone.progress.compact()
+        (line,) = spark.read.text(list(map(zone.progress.location, zone.progress.head.folders))).collect()
         origin = {"object_key": f"raw_data/user_campaign/u1_{MARCH}.json", "arrival_no": 1, "record_pos": 0}
         assert json.loads(line.value) == origin | plain(item)
         faults = bag(zone.quarantined(), "arrival_no", "record_pos", "fault", "attribute_path")

@@ -9,6 +9,7 @@ from cdcflow import queries
 from cdcflow.campaigns import PROGRESS
 from cdcflow.operators.changes import decode_records
 from cdcflow.operators.joins import join_on
+from cdcflow.operators.keyed import keyed_upsert
 from cdcflow.operators.ordered import range_number, scan_in_order
 from cdcflow.plans.replicas import Replica
 from cdcflow.session import session_settings, shared_folder
@@ -68,7 +69,16 @@ def test_a_refresh_reads_task_lists_only_for_the_partitions_it_rebuilds(spark, r
         plan = final_plan(replica.live_in(["2025-03"], F.col("created_at").isin(MARCH)))
     wide_scans = [line for line in plan.splitlines() if re.search("ReadSchema: .*progress_details", line)]
     assert len(wide_scans) == 1 and f"EqualTo(created_at,{MARCH})" in wide_scans[0]
-    assert "stored_month=2025-03" in wide_scans[0] and "stored_month=2025-04" not in wide_scans[0]
+    assert "part=2025-03" in wide_scans[0] and "part=2025-04" not in plan
+
+
+def test_a_small_upsert_does_not_shuffle_the_base(spark, root):
+    spark.range(0, 50_000, 1, 8).selectExpr("id AS key", "md5(string(id)) AS payload").write.parquet(f"{root}/base")
+    updates = spark.range(3).selectExpr("id % 2 AS key", "id AS version")
+    upserted = keyed_upsert(spark.read.parquet(f"{root}/base"), updates, ["key"], ["version"])
+    above_the_base = re.search(r"BroadcastHashJoin[^\n]*LeftAnti(.*?)FileScan", final_plan(upserted), re.DOTALL)
+    assert not re.search("Exchange|Sort", above_the_base.group(1))
+    assert upserted.count() == 50_000 and upserted.where("payload IS NULL").count() == 2
 
 
 @pytest.fixture

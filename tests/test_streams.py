@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cdcflow.operators.keyed import latest_by_key
 from cdcflow.plans import activity
 from cdcflow.plans.capture import RawZone
 from cdcflow.plans.refresh import CuratedRefresher
@@ -15,7 +16,7 @@ from cdcflow.sources.folders import Folder
 from cdcflow.streaming import tables
 from cdcflow.streaming.activity import CampaignTotals, ReviewTimes, StalledItems, UserSessions
 from cdcflow.streaming.delivery import CleanFeed, FeedHealth, LateSplit
-from cdcflow.streaming.feed import deliver
+from cdcflow.streaming.feed import deliver, read_feed_stream
 from tests.samples import APRIL, START, bag, campaign, campaigns, curated_by_hand, feed, items, progress, record, task
 
 MINUTE, HOUR, DAY = timedelta(minutes=1), timedelta(hours=1), timedelta(days=1)
@@ -67,7 +68,7 @@ def test_capture_keeps_the_last_arrival(spark, root, play):
 
 def test_the_curated_table_retracts_and_catches_up(spark, root, play):
     def start(folder, checkpoint):
-        tables.maintain_curated(spark, folder, CuratedRefresher(spark, f"{root}/t", rules="faithful"), checkpoint)
+        tables.maintain_curated(folder, CuratedRefresher(spark, f"{root}/t", rules="faithful"), checkpoint)
 
     moved, early = progress("u1", created_at=APRIL), progress("u2", "102")
     first = [record(1, progress("u1")), record(2, early), record(3, campaign("101"))]
@@ -76,6 +77,17 @@ def test_the_curated_table_retracts_and_catches_up(spark, root, play):
     assert bag(CuratedRefresher(spark, f"{root}/t", rules="faithful").curated.read()) == expected
 
 
+def test_last_write_wins_on_a_stream_as_in_a_batch(spark, root, play):
+    def job():
+        return tables.LatestRows(read_feed_stream(spark, f"{root}/feed"), ["user_id"], ["seq"], f"{root}/latest")
+
+    first = [record(5, progress("u1")), record(None, progress("u2"), arrival_no=2), record(1, campaign())]
+    second = [record(4, progress("u1"), arrival_no=6), record(-1, progress("u2")), record(8, campaign())]
+    play(lambda _, checkpoint: job().run(checkpoint), first, second)
+    assert bag(job().table.read()) == bag(latest_by_key(feed(spark, *first, *second), ["user_id"], ["seq"]))
+    assert bag(job().table.read(), "seq") == {(5,): 1, (-1,): 1, (8,): 1}
+
+
 def test_the_task_log_has_each_delivery_once(spark, root):
     for records in ([record(1, progress())], [record(1, progress(), arrival_no=2), record(3, progress(campaign="x"))]):
         deliver(feed(spark, *records), f"{root}/feed")

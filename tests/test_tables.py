@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -15,7 +16,7 @@ from cdcflow.sources.raw_objects import read_object_files
 from cdcflow.sources.run_log import RunLog
 from cdcflow.sources.tables import MAX_INCREMENTS, KeyedTable, StoredTable
 from cdcflow.specs import schema_of
-from tests.samples import AWKWARD_TEXTS, MARCH, bag, frame
+from tests.samples import AWKWARD_TEXTS, MARCH, bag, frame, plan_in_full
 
 SCHEMA = schema_of(text="string", day="string", number="int")
 AWKWARD_DAYS = [MARCH, "2025-03-09", "007", "a/b=c", "50% off", "%3A", " it's ", "q\\\"", "*?[x]{y}", "${x}", "é"]
@@ -38,6 +39,20 @@ def test_values_survive_storage_and_the_catalog(spark, root, database, file_form
     assert set(listed_partitions(spark, backing_table(spark, f"{database}.t"))) == {None, "day", *AWKWARD_DAYS}
 
 
+def test_partition_values_of_any_length_come_back_whole_from_every_writer(spark, root, database):
+    days = ["x" * 300, "x" * 300 + "y", ":" * 90, "🙂" * 70, 'a,"b"\n' * 15_000, "like a key~" + "0" * 64, "short", None]
+    values = [("text", day, n) for n, day in enumerate(days)]
+    table = StoredTable(spark, f"{root}/table", SCHEMA, "csv", "day")
+    for some in (values[:3], values[2:]):
+        write_partitioned(rows(spark, *some), f"{root}/plain", "csv", "day", append=True)
+        table.append(rows(spark, *some))
+        publish_table(table, f"{database}.t")
+    for stored in (read_files(spark, f"{root}/plain", "csv", SCHEMA), table.read(), spark.table(f"{database}.t")):
+        assert bag(stored) == Counter([*values, values[2]])
+        assert bag(stored.where(F.col("day") == days[1]), "number") == {(1,): 1}
+        assert re.search(r"PartitionFilters: \[[^\n]*= short", plan_in_full(stored.where("day = 'short'")))
+
+
 def test_random_awkward_text_survives_csv_in_every_position(spark, root):
     chance, alphabet = (
         random.Random(1), ['"', '"', ",", "\\", "\n", "\r", " ", "\t", "#", "a", "\0", "\ufeff", "\u2028"]
