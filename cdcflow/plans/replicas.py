@@ -50,7 +50,8 @@ def is_live() -> Column:
 
 def _renamed(rows: DataFrame, schema: StructType) -> DataFrame:
     """``rows`` under the names, at every depth, of a schema with the same shape."""
-    return rows.select(*[F.col(old).cast(new.dataType).alias(new.name) for old, new in zip(rows.columns, schema)])
+    pairs = zip(rows.columns, schema, strict=True)
+    return rows.selectExpr(*[f"CAST({old} AS {new.dataType.simpleString()}) AS {new.name}" for old, new in pairs])
 
 
 class Replica(KeyedTable):

@@ -329,6 +329,7 @@ class KeyedTable(SplitTable):
         return {"increments": int(bool(kept))}
 
     def padded(self, rows: DataFrame) -> DataFrame:
-        missing = [column for column in self.schema if column.name not in rows.columns]
-        padded = rows.withColumns({column.name: F.lit(None).cast(column.dataType) for column in missing})
-        return padded.selectExpr(*map(quoted, self.schema.names))
+        """``rows`` with exactly the table's columns; those that they lack are null."""
+        present = set(rows.columns)
+        nulls = {column.name: f"CAST(NULL AS {column.dataType.simpleString()}) AS " for column in self.schema}
+        return rows.selectExpr(*[("" if name in present else null) + quoted(name) for name, null in nulls.items()])
