@@ -88,6 +88,25 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return found[order], places[encoded.indices.to_numpy()]
 
 
+def leading_order(keys: np.ndarray) -> np.ndarray:
+    """The order of 64-bit keys by their leading bits, and then by position. It is several times quicker than argsort.
+
+    The positions take the place of as many low bits as they need. Of hashes, hardly any two differ only in those.
+    """
+    positions = np.uint64((1 << len(keys).bit_length()) - 1)
+    packed = keys & ~positions
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    packed &= positions
+    return packed.view(np.int64)
+
+
+def find_sorted(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place for each key among sorted keys, of which there is at least one, and whether it is really there."""
+    places = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    return places, known[places] == keys
+
+
 def totals_by(places: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
     """The sum of the whole-number ``weights`` at each of ``size`` places."""
     return np.bincount(places, weights, size).astype(np.int64)

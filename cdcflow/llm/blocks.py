@@ -11,6 +11,7 @@ Blocks are stored before use, so a task that is run again sends exactly the same
 from __future__ import annotations
 
 import pickle
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from typing import NamedTuple
@@ -29,13 +30,15 @@ from cdcflow.session import interim_path, scratch, session_settings
 
 BLOCK_SCHEMA = "block long, weight long, body binary"
 PARCEL_SCHEMA = "receiver long, sender long, size long, is_squeezed boolean, body binary"
+LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.enable.dictionary#body": "false"}
 
 # Parcels with fewer records than this, on average, gain too little from being compressed one by one.
 _SQUEEZE_FROM = 128
 _TALLY = np.dtype([("key", "u4"), ("count", "u4")])
 _TOTAL = np.dtype([("count", "u4")])
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-_LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.enable.dictionary#body": "false"}
+# A table whose partitions the catalog doesn't manage stays readable without its entry there.
+_SELF_CONTAINED = {"spark.sql.hive.manageFilesourcePartitions": "false"}
 
 Block = dict[str, np.ndarray]
 Columns = dict[str, object]
@@ -49,15 +52,15 @@ class Interim:
         self._write(df, *partition_by, **options)
 
     def _write(self, df: DataFrame, *partition_by: str, **options: str) -> None:
-        writer = df.write.options(**(_LARGE_ROWS if "body" in df.columns else {}), **options)
+        writer = df.write.options(**(LARGE_ROWS if "body" in df.columns else {}), **options)
         with session_settings(self._spark, _FREE_SHUFFLES):
             writer.partitionBy(*partition_by).parquet(self._path)
         self.rows = self._spark.read.schema(df.schema).parquet(self._path)
 
-    def discard(self) -> None:
-        """Remove the table that this object wrote, once nothing will read it again."""
+    def discard(self, partition: str = "") -> None:
+        """Remove the table that this object wrote, or one of its partitions, once nothing will read it again."""
         context = self._spark.sparkContext
-        path = context._jvm.org.apache.hadoop.fs.Path(self._path)
+        path = context._jvm.org.apache.hadoop.fs.Path(f"{self._path}/{partition}")
         path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
@@ -70,6 +73,26 @@ class Outcome(Interim):
             self._write(compute())
 
 
+class Bucketed(Interim):
+    """A table bucketed by ``block``, so that a visit shuffles only the mail and the blocks stay where they are.
+
+    Its ``parts`` are written in turn, and each frees its shuffle files before the next begins.
+    """
+
+    def __init__(self, parts: list[DataFrame], buckets: int, partition_by: str):
+        self._spark, name = parts[0].sparkSession, f"interim_{uuid.uuid4().hex}"
+        self._path = interim_path(self._spark)
+        buckets = max(1, min(buckets, int(self._spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))))
+        with session_settings(self._spark, _FREE_SHUFFLES | _SELF_CONTAINED):
+            try:
+                for part in parts:
+                    writer = part.write.options(path=self._path, **LARGE_ROWS).bucketBy(buckets, "block")
+                    writer.saveAsTable(name, "parquet", "append", partition_by)
+                self.rows = self._spark.table(name)
+            finally:
+                self._spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 class Mail(NamedTuple):
     """Parcels, and the type of the records in them."""
 
@@ -77,7 +100,7 @@ class Mail(NamedTuple):
     dtype: np.dtype
 
 
-def _arrow_schema(schema: str | StructType) -> pa.Schema:
+def arrow_schema(schema: str | StructType) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
 
@@ -85,7 +108,7 @@ def map_batches(
     df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields columns by name, which are cast to ``schema``."""
-    types = _arrow_schema(schema)
+    types = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
@@ -135,18 +158,29 @@ def _unpack(body: pa.Scalar) -> Block:
     return {name: _expand(squeezed, np.empty(size, dtype)) for name, (dtype, size, squeezed) in fields.items()}
 
 
-def store_blocks(
+def build_blocks(
     df: DataFrame, build: Callable[[pa.RecordBatch], tuple[Block, int]], column: str, limit: int
-) -> tuple[Interim, int]:
-    """Store a block per slice of ``df``. ``build`` gives the block and its weight; the total weight is returned."""
+) -> DataFrame:
+    """A block per slice of ``df``, which must be stored before use. ``build`` gives the block and its weight."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         first = TaskContext.get().partitionId() << 32
         for number, rows in enumerate(slices(batches, column, limit), first):
             yield pack(number, *build(rows))
 
-    blocks = Interim(map_batches(df, work, BLOCK_SCHEMA))
-    return blocks, blocks.rows.agg(F.sum("weight")).collect()[0][0] or 0
+    return map_batches(df, work, BLOCK_SCHEMA)
+
+
+def total_weight(blocks: DataFrame) -> int:
+    return blocks.agg(F.sum("weight")).collect()[0][0] or 0
+
+
+def store_blocks(
+    df: DataFrame, build: Callable[[pa.RecordBatch], tuple[Block, int]], column: str, limit: int
+) -> tuple[Interim, int]:
+    """Store :func:`build_blocks`, and return their total weight too."""
+    blocks = Interim(build_blocks(df, build, column, limit))
+    return blocks, total_weight(blocks.rows)
 
 
 def id_fields(ids: pa.Array) -> Block:
@@ -158,6 +192,12 @@ def id_column(block: Block, rows: np.ndarray | slice = slice(None)) -> pa.Array:
     return pa.array(block["ids"][rows], mask=block["no_id"][rows])
 
 
+def numbered_ids(number: int, block: Block) -> Columns:
+    """The ``doc_id`` of each ``row`` of a block."""
+    count = len(block["ids"])
+    return {"block": np.full(count, number), "row": np.arange(count), "doc_id": id_column(block)}
+
+
 def map_blocks(blocks: DataFrame, work: Callable[[int, Block], Columns], schema: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -216,7 +256,7 @@ def receive(parcels: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]
 
 def by_bucket(mail: Mail, work: Callable[[int, np.ndarray, np.ndarray], Columns], schema: str) -> DataFrame:
     """Call ``work(bucket, records, senders)`` once per bucket."""
-    dtype, types = mail.dtype, _arrow_schema(schema)
+    dtype, types = mail.dtype, arrow_schema(schema)
 
     def run(key: tuple[pa.Scalar], parcels: pa.Table) -> pa.Table:
         return pa.table(work(key[0].as_py(), *receive(parcels, dtype)), schema=types)
@@ -225,14 +265,18 @@ def by_bucket(mail: Mail, work: Callable[[int, np.ndarray, np.ndarray], Columns]
 
 
 def visit(blocks: DataFrame, work: Callable[..., Columns], schema: str, *mails: Mail) -> DataFrame:
-    """Call ``work(number, block, *received)`` once per block, with its ``(records, senders)`` from each mail."""
-    dtypes, types = [mail.dtype for mail in mails], _arrow_schema(schema)
+    """Call ``work(number, block, *received)`` once per block, with its ``(records, senders)`` from each mail.
+
+    A receiver without a block gets an empty one.
+    """
+    dtypes, types = [mail.dtype for mail in mails], arrow_schema(schema)
     columns = StructType.fromDDL(PARCEL_SCHEMA).names
     kinds = [mail.parcels.select(*columns, F.lit(kind).alias("kind")) for kind, mail in enumerate(mails)]
 
     def run(key: tuple[pa.Scalar], block: pa.Table, parcels: pa.Table) -> pa.Table:
         received = [receive(parcels.filter(pc.field("kind") == kind), dtype) for kind, dtype in enumerate(dtypes)]
-        return pa.table(work(key[0].as_py(), _unpack(block["body"][0]), *received), schema=types)
+        own = _unpack(block["body"][0]) if block.num_rows else {}
+        return pa.table(work(key[0].as_py(), own, *received), schema=types)
 
     return blocks.groupBy("block").cogroup(reduce(DataFrame.union, kinds).groupBy("receiver")).applyInArrow(run, schema)
 
@@ -241,7 +285,7 @@ def visit_with_rows(
     blocks: DataFrame, rows: DataFrame, work: Callable[[Block, pa.Table], Columns], schema: str
 ) -> DataFrame:
     """Call ``work(block, its_rows)`` once per block that ``rows`` name in their ``block`` column."""
-    types = _arrow_schema(schema)
+    types = arrow_schema(schema)
 
     def run(block: pa.Table, own: pa.Table) -> pa.Table:
         return pa.table(work(_unpack(block["body"][0]), own), schema=types) if own.num_rows else types.empty_table()

@@ -1,245 +1,69 @@
-"""Quality rules: simple counts, then perplexity under modified Kneser-Ney models of the corpus itself.
+"""Quality rules: simple counts, then perplexity under two modified Kneser-Ney models of the corpus itself.
 
-The first is a class-based word n-gram model (Chen and Goodman, 1998). The corpus's most frequent short words, its
-function words, stand for themselves; every other word stands for its shape: how it starts, how it ends and how long
-it is. With under 80 symbols, every n-gram of every document is counted and nothing is pruned, and yet the model has
-a size bound that holds for any corpus: 80^3 entries of 16 bytes. It sees a text's form but not its words, so a second
-model, :mod:`cdcflow.llm.word_model`, has the n-grams of all words of each language.
+:mod:`cdcflow.llm.word_model` has the n-grams of all words of each language, and :mod:`cdcflow.llm.class_model` those
+of their shapes. Text that is far more predictable than is usual in its language is a list, a table, spam or
+stitched from stock passages; text that is far less predictable is noise or in another language. Both are rejected.
 
 A model memorises what it has learned from: noise would look normal to it, and much copied text too predictable. So
 each is fitted twice, and scores the half of the corpus that it has not learned from. The halves are cut by a
 min-hash. One text stands for each group of exact and near copies, in the models and in the bands, so that no group
 can set the norm. The others are scored like any text, in the half of the text they copy.
 
-Text whose form is far more predictable than is usual in its language is a list, a table or spam; text whose form or
-words are far less predictable is noise or in another language. Both are rejected. Predictable words alone are no
-fault, as good text may quote a passage that others have too.
+The texts are read once and never shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
-from itertools import starmap
-from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cdcflow.llm import arrays
-from cdcflow.llm.blocks import Columns, Interim, map_batches, map_slices
+from cdcflow.llm import arrays, blocks
+from cdcflow.llm.blocks import PARCEL_SCHEMA, Block, Columns, Interim, Mail, Outcome
+from cdcflow.llm.class_model import KneserNey, fit_kneser_ney, frequent_words
 from cdcflow.llm.rows import named, row_key, text_or_empty, without
-from cdcflow.llm.word_model import FALLBACK_DISCOUNTS, HALVES, discounts, store_words, word_perplexities
+from cdcflow.llm.word_blocks import Texts, Words, store_words
+from cdcflow.llm.word_model import BLOCK_BYTES, WordModel
 from cdcflow.operators.joins import join_on
-from cdcflow.session import session_settings
+from cdcflow.operators.keyed import first_by_key
 
-MAX_ORDER = 3
-# Symbols are the frequent words, then 60 shapes, and the marks before and after a text.
-FREQUENT_WORDS, BEGIN, END = 16, 254, 255
+HALVES = 2
 
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
-_SHORT_WORD = 4
 _WINDOW = 5
 _SKETCH = 16
-_SLICE_BYTES = 1 << 20
 _BINS_PER_DECADE = 2000
+_PLACE = ["block", "row"]
+_PERPLEXITIES = ("perplexity", "word_perplexity")
+_ROLE = np.dtype([("half", "u1"), ("is_copy", "?")])
 _MEASURES = (
-    "doc_id long, row_hash long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-    "n_repeat_words long, half long, sketch array<long>"
+    "block long, row long, doc_id long, row_hash long, lang string, n_words long, word_chars long, n_symbols long, "
+    "n_dup_lines long, n_repeat_words long, sketch array<long>"
 )
-_SMALL_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
-
-
-def _byte_kinds(*kinds: bytes) -> np.ndarray:
-    """For each byte, the number of the first of ``kinds`` that has it, or else the next number."""
-    return np.array([next((n for n, kind in enumerate(kinds) if byte in kind), len(kinds)) for byte in range(256)])
-
-
-# Bytes beyond ASCII count as small letters.
-_SMALL = ascii_lowercase.encode() + bytes(range(128, 256))
-_CAPITALS, _DIGITS = ascii_uppercase.encode(), digits.encode()
-_OPENINGS, _ENDINGS = _byte_kinds(_SMALL, _CAPITALS, _DIGITS), _byte_kinds(_SMALL + _CAPITALS + _DIGITS, b".!?", b",;:")
-
-
-def _spell(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Short words as numbers, with their lengths."""
-    return arrays.low_bytes(arrays.eight_bytes(data)[starts], ends - starts).astype(np.int64) * 8 + (ends - starts)
-
-
-def _short_words(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The words that can be function words: short ones that don't end in a sign."""
-    starts, ends, _ = arrays.spans(arrays.in_words(data), offsets)
-    is_short = (ends - starts <= _SHORT_WORD) & (_ENDINGS[data[ends - 1]] == 0)
-    return _spell(data, starts[is_short], ends[is_short])
-
-
-def word_symbols(data: np.ndarray, offsets: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The symbol of each word of the texts, and the texts' offsets among them."""
-    starts, ends, word_offsets = arrays.spans(arrays.in_words(data), offsets)
-    lengths, opening = ends - starts, _OPENINGS[data[starts]]
-    is_shouted = (opening == 1) & (lengths > 1) & (_OPENINGS[data.take(starts + 1, mode="clip")] == 1)
-    shapes = (np.where(is_shouted, 4, opening) * 4 + _ENDINGS[data[ends - 1]]) * 3 + np.minimum((lengths - 1) // 4, 2)
-    symbols, short = FREQUENT_WORDS + shapes, np.flatnonzero(lengths <= _SHORT_WORD)
-    own = pc.index_in(_spell(data, starts[short], ends[short]), pa.array(frequent)).fill_null(-1).to_numpy()
-    symbols[short[own >= 0]] = own[own >= 0]
-    return symbols, word_offsets
-
-
-def _grams(symbols: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each symbol and each text's end with the symbols before it, packed into one number; and the texts' offsets."""
-    closed, offsets = np.insert(symbols, offsets[1:], END).astype(np.uint32), offsets + np.arange(len(offsets))
-    grams, before = closed.copy(), closed
-    for distance in range(1, order):
-        before = np.roll(before, 1)
-        before[offsets[:-1]] = BEGIN
-        grams |= before << np.uint32(8 * distance)
-    return grams, offsets
-
-
-def half_of(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Each text's half, by the smallest hash among its windows of words."""
-    starts, texts = arrays.window_starts(offsets, _WINDOW)
-    runs, halves = arrays.run_offsets(texts)[:-1], np.zeros(len(offsets) - 1, np.int64)
-    halves[texts[runs]] = np.minimum.reduceat(arrays.window_hashes(hashes, _WINDOW)[starts], runs) % np.uint64(HALVES)
-    return halves
-
-
-def _count(docs: DataFrame, grams_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """The ``count`` of each ``gram`` in all texts. A task sends each of its grams once."""
-
-    def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        grams, counts = np.empty(0, np.int64), np.empty(0, np.int64)
-        for rows in arrays.slices(batches, "text", _SLICE_BYTES):
-            found, times = np.unique(grams_of(*arrays.flat_bytes(rows["text"])), return_counts=True)
-            grams, places = np.unique(np.append(grams, found), return_inverse=True)
-            counts = arrays.totals_by(places, np.append(counts, times), len(grams))
-        yield {"gram": grams, "count": counts}
-
-    partial_counts = map_batches(docs.select(text_or_empty()), count_in_task, "gram long, count long")
-    return partial_counts.groupBy("gram").agg(F.sum("count").alias("count"))
-
-
-def _suffix(order: int) -> Column:
-    return F.col("gram") % (1 << 8 * order)
-
-
-def _adjusted_counts(top: DataFrame, highest: int) -> DataFrame:
-    """The counts of all orders. A shorter n-gram counts its distinct left extensions, unless it begins a text."""
-    levels = [top.withColumn("order", F.lit(highest))]
-    for order in range(highest - 1, 0, -1):
-        begins = F.shiftright(_suffix(order), 8 * (order - 1)) == BEGIN
-        shorter = levels[-1].groupBy(_suffix(order).alias("gram"))
-        levels.append(shorter.agg(F.sum(F.when(begins, F.col("count")).otherwise(1)).alias("count")))
-        levels[-1] = levels[-1].withColumn("order", F.lit(order))
-    return reduce(DataFrame.unionByName, levels)
-
-
-def _estimate(counts: DataFrame, highest: int) -> DataFrame:
-    """Each n-gram's interpolated probability ``p``, and the weight ``backoff`` that its context leaves to others."""
-    rare = counts.groupBy("order").agg(*[F.count_if(F.col("count") == times) for times in (1, 2, 3, 4)])
-    taken = {order: discounts(*counts_of_counts) for order, *counts_of_counts in rare.collect()}
-    # A context has at most 256 continuations.
-    context, levels = Window.partitionBy(F.shiftright("gram", 8)), []
-    for order in range(1, highest + 1):
-        discount = F.lit(list(taken.get(order, FALLBACK_DISCOUNTS)))[F.least("count", F.lit(3)).cast("int") - 1]
-        total = F.sum("count").over(context)
-        level = counts.where(F.col("order") == order).withColumns(
-            {"own": (F.col("count") - discount) / total, "backoff": F.sum(discount).over(context) / total}
-        )
-        if levels:
-            shorter = levels[-1].select(F.col("gram").alias("suffix"), F.col("p").alias("lower"))
-            level = level.withColumn("suffix", _suffix(order - 1)).join(shorter, "suffix")
-        else:
-            level = level.withColumn("lower", F.lit(1 / 256))
-        levels.append(level.select("order", "gram", F.expr("own + backoff * lower").alias("p"), "backoff"))
-    return reduce(DataFrame.union, levels)
-
-
-def _hash(order: np.ndarray | int, grams: np.ndarray) -> np.ndarray:
-    return arrays.mix(grams.astype(np.uint64) << np.uint64(8) | np.asarray(order, np.uint64))
 
 
 @dataclass(frozen=True)
-class SortedHashes:
-    """Values under 64-bit hashes, found by binary search."""
-
-    hashes: np.ndarray
-    values: np.ndarray
-
-    @classmethod
-    def of(cls, hashes: np.ndarray, values: np.ndarray) -> SortedHashes:
-        hashes, first = np.unique(hashes, return_index=True)
-        return cls(hashes, values[first])
-
-    def get(self, hashes: np.ndarray, default: np.ndarray | float) -> np.ndarray:
-        if len(self.hashes) == 0:
-            return np.broadcast_to(default, len(hashes))
-        places = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[places] == hashes, self.values[places], default)
+class QualityRules:
+    """The base rules, the model's ``order``, and how far a perplexity may lie ``below`` and ``above`` the median.
 
+    The median is that of the language. Distances are in standard deviations of the log10 perplexity, estimated
+    from the quartiles and at least ``min_deviation``. The band widens for texts under ``steady_words``, whose
+    perplexity varies more by chance. Good text may quote a passage that others have too, so the word model's lower
+    end is further down: at ``min_word_share`` of the median's logarithm.
+    """
 
-@dataclass(frozen=True)
-class KneserNey:
-    """The frequent words, log10 probabilities by n-gram, and log10 back-off weights by context."""
-
-    order: int
-    frequent: np.ndarray
-    probabilities: SortedHashes
-    backoffs: SortedHashes
-
-    def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """For each packed n-gram, the log10 probability of its last symbol after the others."""
-        scores = np.log10(1 / 256)
-        for order in range(1, self.order + 1):
-            suffixes = grams & np.uint32((1 << 8 * order) - 1)
-            unseen = scores + self.backoffs.get(_hash(order, suffixes >> np.uint32(8)), 0.0)
-            scores = self.probabilities.get(_hash(order, suffixes), unseen)
-        return scores
-
-
-def perplexities(models: Sequence[KneserNey], data: np.ndarray, offsets: np.ndarray, halves: np.ndarray) -> np.ndarray:
-    """Each text's perplexity under the model of the half that it is not in."""
-    grams, offsets = _grams(*word_symbols(data, offsets, models[0].frequent), models[0].order)
-    found, places = arrays.distinct(grams)
-    scores = np.stack([model.log_probabilities(found) for model in models])
-    totals = arrays.sums(scores[np.repeat(1 - halves, np.diff(offsets)), places], offsets, np.float64)
-    return 10 ** (-totals / np.diff(offsets))
-
-
-def fit_kneser_ney(docs: DataFrame, order: int) -> list[KneserNey]:
-    """Count and smooth the n-grams of ``text`` in Spark, for each half. No documents give the uniform model."""
-    if not 1 <= order <= MAX_ORDER:
-        raise ValueError(f"The order must be from 1 to {MAX_ORDER}, which bounds the model's size")
-    ranked = _count(docs, _short_words).orderBy(F.desc("count"), "gram").limit(FREQUENT_WORDS)
-    frequent = np.array([row["gram"] for row in ranked.collect()], np.int64)
-
-    def grams_by_half(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        grams, gram_offsets = _grams(*word_symbols(data, offsets, frequent), order)
-        return grams * HALVES + np.repeat(half_of(*arrays.word_hashes(data, offsets)), np.diff(gram_offsets))
-
-    counted, models = Interim(_count(docs, grams_by_half)).rows, []
-    for half in range(HALVES):
-        top = counted.where(F.col("gram") % HALVES == half).withColumn("gram", F.floor(F.col("gram") / HALVES))
-        table = _estimate(Interim(_adjusted_counts(top, order)).rows, order).toArrow()
-        length, gram, p, backoff = (table[name].to_numpy() for name in ("order", "gram", "p", "backoff"))
-        backoffs = SortedHashes.of(_hash(length, gram >> 8), np.log10(backoff))
-        models.append(KneserNey(order, frequent, SortedHashes.of(_hash(length, gram), np.log10(p)), backoffs))
-    return models
-
-
-def _repeated_words(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Per text, the words inside windows that it has more than once."""
-    starts, texts = arrays.window_starts(offsets, _WINDOW)
-    windows = arrays.window_hashes(hashes, _WINDOW)[starts] + texts.astype(np.uint64) * arrays.GOLDEN
-    order = np.argsort(windows)
-    times = np.diff(arrays.run_offsets(windows[order]))
-    repeated = starts[order[np.repeat(times > 1, times)]]
-    return arrays.sums(arrays.covered(repeated, repeated + _WINDOW, len(hashes)), offsets)
+    min_words: int = 10
+    max_repeat_percent: int = 20
+    order: int = 3
+    below: float = 6.0
+    above: float = 8.0
+    min_deviation: float = 0.02
+    steady_words: int = 100
+    min_word_share: float = 0.2
 
 
 def _repeated_lines(text: bytes) -> int:
@@ -247,89 +71,108 @@ def _repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def _sketches(hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """Each text's smallest distinct window hashes: a sample of its windows, which a near copy mostly shares."""
-    windows = arrays.window_hashes(hashes, _WINDOW).view(np.int64)
-    spans = zip(offsets[:-1].tolist(), np.maximum(offsets[1:] - _WINDOW + 1, offsets[:-1]).tolist(), strict=True)
-    return pa.array([np.unique(windows[start:end])[:_SKETCH] for start, end in spans], pa.list_(pa.int64()))
-
-
-def _measure(rows: pa.RecordBatch) -> Columns:
+def _count_characters(rows: pa.RecordBatch) -> Block:
+    """What a block must remember of its rows, since its words don't tell."""
     data, offsets = arrays.flat_bytes(rows["text"])
-    hashes, word_offsets = arrays.word_hashes(data, offsets)
     starts_character = ~arrays.is_between(data, 0x80, 0xBF)
-    return {name: rows[name] for name in ("doc_id", "row_hash", "lang")} | {
-        "n_words": np.diff(word_offsets),
-        "word_chars": arrays.sums(arrays.in_words(data) & starts_character, offsets),
-        "n_symbols": arrays.sums(_SYMBOLS.take(data), offsets),
-        "n_dup_lines": [_repeated_lines(text) for text in rows["text"].cast(pa.binary()).to_pylist()],
-        "n_repeat_words": _repeated_words(hashes, word_offsets),
-        "half": half_of(hashes, word_offsets),
-        "sketch": _sketches(hashes, word_offsets),
+    return blocks.id_fields(rows["doc_id"]) | {
+        "row_hash": rows["row_hash"].to_numpy(),
+        "word_chars": arrays.sums(arrays.in_words(data) & starts_character, offsets, np.int32),
+        "n_symbols": arrays.sums(_SYMBOLS[data], offsets, np.int32),
+        "n_dup_lines": np.array([_repeated_lines(text) for text in rows["text"].cast(pa.binary()).to_pylist()]),
     }
 
 
-def _roles(measures: DataFrame) -> DataFrame:
-    """For each distinct text, whether it ``is_copy``, its ``half``, and whether it has ``base_failed``.
+def _measure(number: int, block: Block) -> Columns:
+    """Each text's counts, and its smallest distinct window hashes: a sample that a near copy mostly shares."""
+    _, _, codes, offsets = Words.of(block)
+    windows = arrays.window_hashes(arrays.mix(codes), _WINDOW).view(np.int64)
+    is_repeated, sketches = np.zeros(len(codes), bool), []
+    for start, end in zip(offsets[:-1].tolist(), np.maximum(offsets[1:] - _WINDOW + 1, offsets[:-1]).tolist()):
+        own = np.sort(windows[start:end])
+        again = own[1:] == own[:-1]
+        if again.any():
+            is_repeated[start:end] = arrays.find_sorted(own[1:][again], windows[start:end])[1]
+            own = np.delete(own, np.flatnonzero(again))
+        sketches.append(own[:_SKETCH])
+    repeated = np.flatnonzero(is_repeated)
+    return {
+        **blocks.numbered_ids(number, block),
+        **{name: block[name] for name in ("row_hash", "word_chars", "n_symbols", "n_dup_lines")},
+        "lang": arrays.binary_column(block["names"], block["bounds"]).view(pa.large_string()),
+        "n_words": np.diff(offsets),
+        "n_repeat_words": arrays.sums(arrays.covered(repeated, repeated + _WINDOW, len(codes)), offsets),
+        "sketch": pa.array(sketches, pa.list_(pa.int64())),
+    }
+
+
+def _with_roles(stored: DataFrame, rules: QualityRules) -> DataFrame:
+    """Each row's counts, whether it has ``base_failed``, whether it ``is_copy``, and its ``half``.
 
     Texts are ordered by hash, those that pass the base rules first. A text is a copy if earlier ones of its language
     have at least half of its sketch, and then it joins the half where most of those are. A single min-hash would not
-    do: in a large group, hundreds of near copies have their smallest window where they were edited.
+    do: in a large group, hundreds of near copies have their smallest window where they were edited. Of rows with
+    the same text, all but one are copies too.
     """
-    texts = Interim(measures.select("row_hash", "lang", "base_failed", "half", "sketch").dropDuplicates(["row_hash"]))
-    own = F.struct("base_failed", "row_hash", "half").alias("own")
-    windows = texts.rows.select(own, "lang", F.explode("sketch").alias("window"))
-    windows = windows.select("own", F.xxhash64("lang", "window").alias("window"))
+    repeats = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    measures = Interim(blocks.map_blocks(stored, _measure, _MEASURES)).rows
+    measures = measures.withColumn("base_failed", (F.col("n_words") < rules.min_words) | repeats)
+    half = F.pmod(F.coalesce(F.get("sketch", 0), F.lit(0)), F.lit(HALVES))
+    texts = measures.select("row_hash", F.struct(*_PLACE).alias("place"), "lang", "base_failed", "sketch")
+    texts = Interim(first_by_key(texts, ["row_hash"], ["place"]).withColumn("half", half)).rows
+
+    windows = texts.select(F.struct("base_failed", "row_hash", "half").alias("own"), "lang", F.explode("sketch"))
+    windows = windows.select("own", F.xxhash64("lang", "col").alias("window"))
     firsts = windows.groupBy("window").agg(F.min("own").alias("first"), F.count("*").alias("texts"))
-    firsts = Interim(firsts.where("texts > 1"))
-    borrowed = join_on(windows, firsts.rows, ["window"]).where("first != own").groupBy("own.row_hash")
-    borrowed = borrowed.agg(F.count("*").alias("borrowed"), F.mode("first.half", True).alias("their_half"))
+    borrowed = join_on(windows, Interim(firsts.where("texts > 1")).rows, ["window"]).where("first != own")
+    borrowed = borrowed.groupBy("own.row_hash").agg(
+        F.count("*").alias("borrowed"), F.mode("first.half", True).alias("their_half")
+    )
     is_copy = F.coalesce(2 * F.col("borrowed") >= F.size("sketch"), F.lit(False))
-    half = F.when(is_copy, F.col("their_half")).otherwise(F.col("half"))
-    roles = join_on(texts.rows, borrowed, ["row_hash"], "left")
-    roles = Interim(roles.select("row_hash", "base_failed", is_copy.alias("is_copy"), half.alias("half")))
-    texts.discard()
-    firsts.discard()
-    return roles.rows
-
-
-def _score(rows: pa.RecordBatch, shared: Broadcast) -> Columns:
-    models = [KneserNey(order, words, *starmap(SortedHashes, tables)) for order, words, *tables in shared.value]
-    found = perplexities(models, *arrays.flat_bytes(rows["text"]), rows["half"].to_numpy())
-    return {name: rows[name] for name in ("row_hash", "lang", "base_failed", "is_copy")} | {"perplexity": found}
-
-
-def _scores(texts: DataFrame, roles: DataFrame, order: int) -> DataFrame:
-    """Both perplexities of each distinct text, under models that have learned from no copy."""
-    with session_settings(texts.sparkSession, _SMALL_FILES):
-        distinct = Interim(join_on(texts.drop("doc_id").dropDuplicates(["row_hash"]), roles, ["row_hash"]))
-    models = fit_kneser_ney(distinct.rows.where("NOT is_copy"), order)
-    score = partial(_score, shared=texts.sparkSession.sparkContext.broadcast(list(map(astuple, models))))
-    schema = "row_hash long, lang string, base_failed boolean, is_copy boolean, perplexity double"
-    scores = Interim(map_slices(distinct.rows, score, schema, "text", _SLICE_BYTES))
-    stored, size = store_words(distinct.rows)
-    distinct.discard()
-    by_words = word_perplexities(stored.rows, size, order)
-    stored.discard()
-    return join_on(scores.rows, by_words, ["row_hash"])
+    roles = join_on(texts, borrowed, ["row_hash"], "left").select(
+        "row_hash",
+        F.when(~is_copy, F.col("place")).alias("original"),
+        F.when(is_copy, F.col("their_half")).otherwise(F.col("half")).alias("half"),
+    )
+    placed = join_on(measures.drop("sketch"), roles, ["row_hash"])
+    return placed.withColumn("is_copy", ~F.col("original").eqNullSafe(F.struct(*_PLACE))).drop("original")
 
 
-@dataclass(frozen=True)
-class QualityRules:
-    """The base rules, the model's ``order``, and how far a perplexity may lie ``below`` and ``above`` the median.
+def _mail_roles(measures: DataFrame) -> Mail:
+    def send(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("row")
+        roles = blocks.records(_ROLE, **{name: rows[name].to_numpy() for name in _ROLE.names})
+        return pa.table(blocks.send(0, rows["block"].to_numpy(), roles), schema=types)
 
-    The median is that of the language. Distances are in standard deviations of the log10 perplexity, estimated
-    from the quartiles and at least ``min_deviation``. The band widens for texts under ``steady_words``, whose
-    perplexity varies more by chance.
-    """
+    types = blocks.arrow_schema(PARCEL_SCHEMA)
+    by_block = measures.select(*_PLACE, *_ROLE.names).groupBy("block")
+    return Mail(Interim(by_block.applyInArrow(send, PARCEL_SCHEMA)).rows, _ROLE)
+
+
+def _score_classes(number: int, words: Words, model: KneserNey) -> Columns:
+    return {"block": np.full(len(words.rows), number), "row": words.rows, "perplexity": model.perplexities(words)}
 
-    min_words: int = 10
-    max_repeat_percent: int = 20
-    order: int = 3
-    below: float = 6.0
-    above: float = 8.0
-    min_deviation: float = 0.02
-    steady_words: int = 100
+
+def _score_half(texts: Texts, half: int, frequent: np.ndarray, order: int) -> DataFrame:
+    """Both perplexities of one half's texts, under models of the other half without its copies."""
+    scored = replace(texts, choose=lambda roles: roles["half"] == half)
+    learned = replace(texts, choose=lambda roles: (roles["half"] != half) & ~roles["is_copy"])
+    score = partial(_score_classes, model=fit_kneser_ney(learned, frequent, order))
+    by_classes = Interim(scored.visit(score, "block long, row long, perplexity double")).rows
+    model = WordModel.fit(learned, order)
+    by_words = model.perplexities(scored)
+    model.discard()
+    return by_classes.join(by_words, _PLACE)
+
+
+def _scored(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    rows = docs.select(*named(row_key("lang", "text")), text_or_empty("lang"), text_or_empty())
+    stored, texts = store_words(rows, BLOCK_BYTES, _count_characters)
+    measures = Outcome(docs.sparkSession, partial(_with_roles, stored.rows, rules)).rows
+    texts = replace(texts, size=texts.size // HALVES, roles=_mail_roles(measures))
+    frequent = frequent_words(replace(texts, choose=lambda roles: ~roles["is_copy"]))
+    halves = [_score_half(texts, half, frequent, rules.order) for half in range(HALVES)]
+    return measures.join(reduce(DataFrame.union, halves), _PLACE)
 
 
 def _language_norms(scores: DataFrame, min_deviation: float) -> DataFrame:
@@ -346,27 +189,25 @@ def _language_norms(scores: DataFrame, min_deviation: float) -> DataFrame:
     return scores.groupBy("lang").agg(*norms)
 
 
-def _judge(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    texts = docs.select(*named(row_key("lang", "text")), text_or_empty("lang"), text_or_empty())
-    measures = Interim(map_slices(texts, _measure, _MEASURES, "text", _SLICE_BYTES)).rows
-    repeats = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    measures = measures.withColumn("base_failed", (F.col("n_words") < rules.min_words) | repeats)
+def is_in_bands() -> Column:
+    """Whether both perplexities lie within their bands, ends included."""
+    return F.expr(" AND ".join(f"{name} BETWEEN min_{name} AND max_{name}" for name in _PERPLEXITIES))
 
-    scores = _scores(texts, _roles(measures), rules.order)
-    norms = Interim(_language_norms(scores.where("NOT base_failed AND NOT is_copy"), rules.min_deviation)).rows
-    measures = join_on(measures.drop("half", "sketch"), scores.drop("lang", "base_failed", "is_copy"), ["row_hash"])
+
+def _judge(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    measures = Outcome(docs.sparkSession, partial(_scored, docs, rules)).rows
+    norms = Interim(_language_norms(measures.where("NOT base_failed AND NOT is_copy"), rules.min_deviation)).rows
     widening = F.sqrt(F.greatest(rules.steady_words / (F.col("n_words") + 1), F.lit(1)))
     step, word_step = F.col("deviation") * widening, F.col("word_deviation") * widening
     banded = join_on(measures, norms, ["lang"], "left").withColumns(
         {
             "min_perplexity": F.pow(10, F.col("median") - rules.below * step),
             "max_perplexity": F.pow(10, F.col("median") + rules.above * step),
+            "min_word_perplexity": F.pow(10, F.col("word_median") * rules.min_word_share),
             "max_word_perplexity": F.pow(10, F.col("word_median") + rules.above * word_step),
         }
     )
-    in_band = F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity"))
-    in_band &= F.col("word_perplexity") <= F.col("max_word_perplexity")
-    return banded.withColumn("kept", ~F.col("base_failed") & in_band)
+    return banded.withColumn("kept", ~F.col("base_failed") & is_in_bands())
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -375,18 +216,19 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     Words are runs of anything but ASCII white space. The counts are ``n_words``, ``word_chars``, ``n_symbols``
     (of ``#*$%&|<>``), ``n_dup_lines`` (lines with a word that equal an earlier line) and ``n_repeat_words`` (words
     in five-word windows found twice or more). ``base_failed`` marks too few words or too many repeated ones.
-    A document is ``kept`` if it passes those rules, its ``perplexity`` is within its language's band, ends included,
-    and its ``word_perplexity`` is at most ``max_word_perplexity``. The bands come from the texts that pass the base
-    rules; a group of exact or near copies counts once.
+    A document is ``kept`` if it passes those rules, and both its ``perplexity`` by word classes and its
+    ``word_perplexity`` are within its language's bands. The bands come from the texts that pass the base rules,
+    without those that ``is_copy`` marks.
 
+    - A perplexity that ties with the end of its band is inside.
     - A null text is empty, and fails the base rules. A null language is the empty one. A language with no passing
       text has null bands. Texts may have any length.
     - Every input row gives one output row, also with a null or repeated ``doc_id``; no rows give no rows.
     - Other columns are ignored.
     """
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    bands = ["lang", "perplexity", "min_perplexity", "max_perplexity", "word_perplexity", "max_word_perplexity"]
-    return _judge(docs, rules).select("doc_id", *counts, "base_failed", "kept", *bands)
+    bands = [prefix + name for name in _PERPLEXITIES for prefix in ("", "min_", "max_")]
+    return _judge(docs, rules).select("doc_id", *counts, "base_failed", "kept", "lang", *bands, "is_copy")
 
 
 def keep_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

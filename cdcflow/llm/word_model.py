@@ -1,31 +1,45 @@
-"""Perplexity under a modified Kneser-Ney model of all words, one for each language and half of the corpus.
+"""A modified Kneser-Ney model of all words of each language, stored as shards of sorted hash arrays.
 
-Nothing is pruned, so the model grows with the corpus and is never in one place. Blocks of texts send their n-grams
-to buckets, one length at a time from the longest, and get the totals back. The first block to have an n-gram passes
-it on: to its suffix, which counts its distinct left extensions, and to its context. So a frequent word reaches its
-bucket once per block. After the last length each block has all the counts that its own texts need.
+Nothing is pruned, so the model grows with the corpus and is never in one place. To fit it, blocks of texts send
+their n-grams to buckets, one length at a time from the longest, and each bucket stores its totals as a shard. The
+first block to have an n-gram passes it on: to its suffix, which counts its distinct left extensions, and to its
+context. So a frequent word reaches its bucket once per block. To score texts, blocks send their n-grams to the
+shards, which find them by binary search. Neither blocks nor shards are ever shuffled.
 """
 
 from __future__ import annotations
 
-from functools import partial
+import json
+from dataclasses import dataclass, field
+from functools import partial, reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcflow.llm import arrays, blocks
-from cdcflow.llm.blocks import PARCEL_SCHEMA, Block, Columns, Interim, Mail
+from cdcflow.llm.blocks import PARCEL_SCHEMA, Block, Bucketed, Columns, Interim, Mail
+from cdcflow.llm.rows import doc_id, text_or_empty
+from cdcflow.llm.word_blocks import WAVES, Texts, Words, store_words
 
-HALVES = 2
 # The discounts for counts of 1, 2 and more, where the counts of counts are too sparse to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # The vocabulary is open: below the shortest n-grams, each of so many spellings is equally likely.
 SPELLINGS = 2**32
+BLOCK_BYTES, BUCKET_WORDS = 7 << 20, 1_000_000
 
+# Within its shard an n-gram is known by this many bits, so about one unseen n-gram in a million passes as seen.
+_KEY_BITS = 40
 _BEGIN, _END = np.uint64(1), np.uint64(2)
+_COUNT = [("count", "f4")]
+# As a context: the counts of what follows, and how much the discounts take from them.
+_AS_CONTEXT = [("total", "f4"), ("left", "f4")]
+_KEY, _PASSED_ON = np.dtype([("key", "u8")]), np.dtype(_COUNT)
+_COUNTED = f"{PARCEL_SCHEMA}, block long, rare array<long>, kind string"
+_SCORES = "block long, row long, word_perplexity double"
 _Received = tuple[np.ndarray, np.ndarray]
 
 
@@ -38,126 +52,205 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
     return estimated if min(estimated) > 0 else FALLBACK_DISCOUNTS
 
 
-class _Level(NamedTuple):
-    """The n-grams of one ``length`` in a model of the given ``order``."""
+def _tally(length: int, order: int) -> np.dtype:
+    return np.dtype(_COUNT if length == order else _COUNT + _AS_CONTEXT)
 
-    length: int
-    order: int
 
-    @property
-    def tally(self) -> tuple[str, str, tuple[int, int]]:
-        """Per half, an n-gram's count. As a context: its followers' total, and how many count 1, 2 and more."""
-        return "tally", "u8" if self.length < 2 else "u4", (HALVES, 1 if self.length == self.order else 5)
+class _Grams(NamedTuple):
+    """Distinct n-grams in the order of their ``hashes``, a position where each ``ends``, and each position's one."""
 
-    @property
-    def asked(self) -> np.dtype:
-        return np.dtype([("key", "u8"), self.tally])
+    hashes: np.ndarray
+    ends: np.ndarray
+    places: np.ndarray
 
-    @property
-    def answered(self) -> np.dtype:
-        return np.dtype([("is_first", "?"), self.tally])
-
-
-def _build(rows: pa.RecordBatch) -> tuple[Block, int]:
-    words, offsets = arrays.word_hashes(*arrays.flat_bytes(rows["text"]))
-    marks = np.tile([_BEGIN, _END], rows.num_rows)
-    vocabulary, places = arrays.distinct(np.insert(words, np.repeat(offsets, 2)[1:-1], marks))
-    names, name_offsets = arrays.flat_bytes(rows["lang"])
-    block = {
-        "vocabulary": vocabulary,
-        "words": places,
-        "offsets": offsets + 2 * np.arange(len(offsets)),
-        "lang": arrays.hash_spans(names, name_offsets[:-1], name_offsets[1:]),
+
+class _Marked:
+    """Texts with a mark before and after each."""
+
+    def __init__(self, words: Words):
+        self.offsets = words.offsets + 2 * np.arange(len(words.offsets))
+        marks = np.tile([_BEGIN, _END], len(words.rows))
+        self._before = np.insert(words.codes, np.repeat(words.offsets, 2)[1:-1], marks)
+        self._hashes = [np.repeat(words.langs, np.diff(self.offsets))]
+
+    def _sorted(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        while len(self._hashes) <= length:
+            self._hashes.append(arrays.mix(self._hashes[-1] + self._before))
+            self._before = np.roll(self._before, 1)
+            self._before[self.offsets[:-1]] = _BEGIN
+        order = arrays.leading_order(self._hashes[length])
+        hashes = self._hashes[length].take(order)
+        runs = arrays.run_offsets(hashes)
+        return hashes.take(runs[:-1]), order, runs
+
+    def hashes(self, length: int) -> np.ndarray:
+        return self._sorted(length)[0]
+
+    def grams(self, length: int) -> _Grams:
+        hashes, order, runs = self._sorted(length)
+        steps, places = np.zeros(len(order), np.int32), np.empty(len(order), np.int32)
+        steps[runs[1:-1]] = 1
+        places[order] = np.cumsum(steps, dtype=np.int32)
+        return _Grams(hashes, order.take(runs[:-1]), places)
+
+
+def _send(number: int, hashes: np.ndarray, buckets: int, dtype: np.dtype, **tally: np.ndarray) -> Columns:
+    keys = hashes * np.uint64(buckets) >> np.uint64(64 - _KEY_BITS)
+    return blocks.send(number, blocks.bucket_of(hashes, buckets), blocks.records(dtype, key=keys, **tally))
+
+
+def _count(number: int, words: Words, length: int, buckets: int, dtype: np.dtype) -> Columns:
+    texts = _Marked(words)
+    grams = texts.grams(length)
+    counts = np.bincount(np.delete(grams.places, texts.offsets[:-1]), minlength=len(grams.hashes))
+    return _send(number, grams.hashes, buckets, dtype, count=counts)
+
+
+def _pass_on(
+    number: int, words: Words, firsts: _Received, length: int, buckets: int, dtype: np.dtype, taken: np.ndarray
+) -> Columns:
+    """Add the longer n-grams that this block had first to their suffixes and their contexts."""
+    texts, own = _Marked(words), np.flatnonzero(firsts[0]["count"])
+    grams, counts, ends = texts.grams(length), firsts[0]["count"][own], texts.grams(length + 1).ends[own]
+    # Nothing can precede an n-gram that begins a text, so it keeps its plain count.
+    extensions = np.where(arrays.ranges(0, np.diff(texts.offsets))[ends] < length, counts, 1)
+    size, contexts = len(grams.hashes), grams.places[ends - 1]
+    tally = {
+        "count": np.bincount(grams.places[ends], extensions, size),
+        "total": np.bincount(contexts, counts, size),
+        "left": np.bincount(contexts, taken[np.minimum(counts, 3).astype(np.int8)], size),
     }
-    return block | {name: rows[name].to_numpy(False) for name in ("row_hash", "half", "is_copy")}, len(places)
-
-
-def _grams(block: Block, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted keys of a block's distinct n-grams, and which of them ends at each position."""
-    keys, before = np.repeat(block["lang"], np.diff(block["offsets"])), block["vocabulary"][block["words"]]
-    for _ in range(length):
-        keys, before = keys * arrays.GOLDEN + before, np.roll(before, 1)
-        before[block["offsets"][:-1]] = _BEGIN
-    return np.unique(arrays.mix(keys), return_inverse=True) if length > 1 else arrays.distinct(arrays.mix(keys))
-
-
-def _ask(number: int, block: Block, *longer: _Received, level: _Level, buckets: int) -> Columns:
-    (keys, places), texts = _grams(block, level.length), arrays.owners(block["offsets"])
-    position, tally = arrays.ranges(0, np.diff(block["offsets"])), np.zeros((len(keys), *level.tally[2]), np.int64)
-    if not longer:
-        learned = (position > 0) & ~block["is_copy"][texts]
-        cells = places[learned] * HALVES + block["half"][texts[learned]]
-        tally[:, :, 0] = np.bincount(cells, minlength=len(keys) * HALVES).reshape(-1, HALVES)
-    else:
-        answers, at = longer[0][0], np.empty(len(longer[0][0]), np.int64)
-        at[_grams(block, level.length + 1)[1]] = np.arange(len(places))
-        for half in range(HALVES):
-            own = np.flatnonzero(answers["is_first"] & (answers["tally"][:, half, 0] > 0))
-            ends, counts = at[own], answers["tally"][own, half, 0].astype(np.int64)
-            # Nothing can precede an n-gram that begins a text, so it keeps its plain count.
-            extensions = np.where(position[ends] < level.length, counts, 1)
-            tally[:, half, 0] = arrays.totals_by(places[ends], extensions, len(keys))
-            for column, values in enumerate((counts, counts == 1, counts == 2, counts > 2), 1):
-                tally[:, half, column] = arrays.totals_by(places[ends - 1], values, len(keys))
-    asked = blocks.records(level.asked, key=keys * np.uint64(buckets) >> np.uint64(16), tally=tally)
-    return blocks.send(number, blocks.bucket_of(keys, buckets), asked)
-
-
-def _answer(bucket: int, asked: np.ndarray, senders: np.ndarray, level: _Level) -> Columns:
-    """The totals of each n-gram. The first parcel also says how many n-grams of each half have counts 1 to 4."""
-    order = np.argsort(asked["key"], kind="stable")
-    runs, places = arrays.run_offsets(asked["key"][order]), np.empty(len(asked), np.int64)
-    places[order] = arrays.owners(runs)
-    totals = np.add.reduceat(asked["tally"][order], runs[:-1], dtype=level.tally[1])
-    is_first = order[runs[:-1]][places] == np.arange(len(asked))
-    parcels = blocks.send(bucket, senders, blocks.records(level.answered, is_first=is_first, tally=totals[places]))
-    rare = [int((totals[:, half, 0] == times).sum()) for half in range(HALVES) for times in (1, 2, 3, 4)]
-    return parcels | {"rare": [rare, *[None] * (len(parcels["receiver"]) - 1)]}
-
-
-def _discounts_by_half(answers: DataFrame) -> np.ndarray:
-    rare = answers.agg(*[F.sum(F.col("rare")[place]) for place in range(4 * HALVES)]).collect()[0]
-    return np.array([(0, *discounts(*(n or 0 for n in rare[4 * half : 4 * half + 4]))) for half in range(HALVES)])
-
-
-def _score(number: int, block: Block, *received: _Received, taken: list[np.ndarray]) -> Columns:
-    sizes = np.diff(block["offsets"]) - 1
-    ends, other = arrays.ranges(block["offsets"][:-1] + 1, sizes), np.repeat(1 - block["half"], sizes)
-    probability, shorter = np.full(len(ends), 1 / SPELLINGS), _grams(block, 0)[1]
-    for length in range(1, len(received)):
-        places, contexts = _grams(block, length)[1], received[length - 1][0]["tally"]
-        count, context = received[length][0]["tally"][places[ends], other, 0], (shorter[ends - 1], other)
-        total, left = contexts[:, :, 1][context], (contexts[:, :, 2:] * taken[length][:, 1:]).sum(axis=2)[context]
-        own = count - taken[length][other, np.minimum(count, 3)]
-        probability = np.where(total > 0, (own + left * probability) / np.maximum(total, 1), probability)
-        shorter = places
+    return _send(number, grams.hashes, buckets, dtype, **tally)
+
+
+def _build_shard(bucket: int, asked: np.ndarray, senders: np.ndarray) -> Columns:
+    """The bucket's shard with its counts of counts, then parcels that give each n-gram's count to its first block."""
+    spare = 64 - _KEY_BITS
+    order = np.argsort(asked["key"]) if len(asked) >> spare else arrays.leading_order(asked["key"] << np.uint64(spare))
+    asked, passed_on = asked.take(order), np.zeros(len(asked), _PASSED_ON)
+    runs = arrays.run_offsets(asked["key"])
+    places = arrays.owners(runs)
+    totals = {name: np.bincount(places, asked[name]).astype(np.float32) for name in asked.dtype.names[1:]}
+    passed_on["count"][order[runs[:-1]]] = totals["count"]
+
+    shard = blocks.pack(bucket, totals | {"gaps": np.diff(asked["key"][runs[:-1]], prepend=np.uint64(0))})
+    shard |= {"rare": [[int((totals["count"] == times).sum()) for times in (1, 2, 3, 4)]], "kind": ["shard"]}
+    parcels = pa.table(blocks.send(bucket, senders, passed_on)).to_pydict()
+    count = len(parcels["sender"])
+    parcels |= {"block": parcels["sender"], "rare": [None] * count, "kind": ["parcel"] * count}
+    return {name: shard.get(name, [None]) + values for name, values in parcels.items()}
+
+
+def _ask(number: int, words: Words, length: int, buckets: int) -> Columns:
+    return _send(number, _Marked(words).hashes(length), buckets, _KEY)
+
+
+def _look_up(bucket: int, shard: Block, asked: _Received, dtype: np.dtype) -> Columns:
+    keys, found = asked[0]["key"], np.zeros(len(asked[0]), dtype)
+    if shard:
+        places, is_known = arrays.find_sorted(np.cumsum(shard["gaps"]), keys)
+        for name in dtype.names:
+            found[name] = shard[name].take(places) * is_known
+    return blocks.send(bucket, asked[1], found)
+
+
+def _score(number: int, words: Words, *received: _Received, taken: list[np.ndarray]) -> Columns:
+    texts, sizes = _Marked(words), np.diff(words.offsets) + 1
+    ends, probability = arrays.ranges(texts.offsets[:-1] + 1, sizes), np.full(sizes.sum(), 1 / SPELLINGS)
+    tallies = (found.take(texts.grams(length).places) for length, (found, _) in enumerate(received))
+    for discount, (shorter, longer) in zip(taken[1:], pairwise(tallies), strict=True):
+        context, count = shorter.take(ends - 1), longer["count"][ends]
+        kept = count - discount[np.minimum(count, 3).astype(np.int8)] + context["left"] * probability
+        probability = np.where(context["total"] > 0, np.minimum(kept / np.maximum(context["total"], 1), 1), probability)
     totals = arrays.sums(np.log10(probability), arrays.offsets_of(sizes), np.float64)
-    return {"row_hash": block["row_hash"], "word_perplexity": 10 ** (-totals / sizes)}
+    return {"block": np.full(len(sizes), number), "row": words.rows, "word_perplexity": 10 ** (-totals / sizes)}
 
 
-def store_words(texts: DataFrame, block_bytes: int = 4 << 20) -> tuple[Interim, int]:
-    """Blocks of ``(row_hash, lang, text, half, is_copy)`` rows, and the number of their words and end marks."""
-    return blocks.store_blocks(texts.select("row_hash", "lang", "text", "half", "is_copy"), _build, "text", block_bytes)
+@dataclass
+class WordModel:
+    """For each n-gram length from 0, a table of ``buckets`` shards and what the discounts take from counts 0 to 3.
 
+    The discounts are estimated over all languages. A language that the model has never seen gets the uniform choice.
+    """
 
-def word_perplexities(stored: DataFrame, size: int, order: int, bucket_words: int = 1_000_000) -> DataFrame:
-    """The ``word_perplexity`` of each stored ``row_hash``, under its language's model of the half it is not in.
+    buckets: int
+    shards: list[DataFrame] = field(default_factory=list)
+    taken: list[np.ndarray] = field(default_factory=list)
+    tables: list[Interim] = field(default_factory=list)
 
-    Copies are scored, but not learned from. The discounts are estimated over all languages.
-    """
-    buckets, tables, mails = blocks.bucket_count(size, bucket_words), [], []
-    for length in range(order, -1, -1):
-        level = _Level(length, order)
-        ask = partial(_ask, level=level, buckets=buckets)
-        if mails:
-            asked = Mail(blocks.visit(stored, ask, PARCEL_SCHEMA, mails[0]), level.asked)
-        else:
-            asked = Mail(blocks.map_blocks(stored, ask, PARCEL_SCHEMA), level.asked)
-        answers = blocks.by_bucket(asked, partial(_answer, level=level), f"{PARCEL_SCHEMA}, rare array<long>")
-        tables.insert(0, Interim(answers))
-        mails.insert(0, Mail(tables[0].rows, level.answered))
-    score = partial(_score, taken=[_discounts_by_half(table.rows) for table in tables])
-    scores = Interim(blocks.visit(stored, score, "row_hash long, word_perplexity double", *mails))
-    for table in tables:
-        table.discard()
-    return scores.rows
+    @property
+    def is_large(self) -> bool:
+        """Whether working in parts, which changes no result, saves enough disk to be worth the further jobs."""
+        return self.buckets >= 4 * WAVES
+
+    @classmethod
+    def fit(cls, texts: Texts, order: int, bucket_words: int = BUCKET_WORDS) -> WordModel:
+        model, firsts = cls(blocks.bucket_count(texts.size, bucket_words)), []
+        for length in range(order, -1, -1):
+            dtype = np.dtype(_KEY.descr + _tally(length, order).descr)
+            count = partial(_pass_on, taken=model.taken[0]) if firsts else _count
+            send = partial(count, length=length, buckets=model.buckets, dtype=dtype)
+            sent = texts.visit(send, PARCEL_SCHEMA, *firsts)
+            # The second pass needs the most room, so it takes a third of the buckets at a time.
+            parts = 3 if length == order - 1 and model.is_large else 1
+            mails = [Mail(sent.where(F.col("receiver") % parts == part), dtype) for part in range(parts)]
+            table = Bucketed([blocks.by_bucket(mail, _build_shard, _COUNTED) for mail in mails], model.buckets, "kind")
+            if firsts:
+                model.tables[-1].discard("kind=parcel")
+            shards, firsts = table.rows.where("kind = 'shard'"), [Mail(table.rows.where("kind = 'parcel'"), _PASSED_ON)]
+            rare = shards.agg(*[F.sum(F.col("rare")[place]) for place in range(4)]).first() if length else [0] * 4
+            model.shards.insert(0, shards.select("block", "body"))
+            model.taken.insert(0, np.array([0, *discounts(*(count or 0 for count in rare))]))
+            model.tables.append(table)
+        return model
+
+    def perplexities(self, texts: Texts) -> DataFrame:
+        """The ``word_perplexity`` of each text, by its ``block`` and ``row``. Many texts are scored in waves."""
+        order, scores = len(self.shards) - 1, []
+        for wave in texts.waves() if self.is_large else [texts]:
+            answers = []
+            for length, shards in enumerate(self.shards):
+                asked = Mail(wave.visit(partial(_ask, length=length, buckets=self.buckets), PARCEL_SCHEMA), _KEY)
+                dtype = _tally(length, order)
+                answers.append(Mail(blocks.visit(shards, partial(_look_up, dtype=dtype), PARCEL_SCHEMA, asked), dtype))
+            scores.append(Interim(wave.visit(partial(_score, taken=self.taken), _SCORES, *answers)).rows)
+        return reduce(DataFrame.union, scores)
+
+    def score(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+        """The ``word_perplexity`` of each ``(doc_id, lang, text)`` row. Null texts and languages are empty."""
+        texts = docs.select(doc_id(), text_or_empty("lang"), text_or_empty())
+        stored, words = store_words(texts, block_bytes, lambda rows: blocks.id_fields(rows["doc_id"]))
+        ids = blocks.map_blocks(stored.rows, blocks.numbered_ids, "block long, row long, doc_id long")
+        scores = Interim(ids.join(self.perplexities(words), ["block", "row"]).select("doc_id", "word_perplexity"))
+        stored.discard()
+        return scores.rows
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder, one Parquet row per shard."""
+        levels = [shards.withColumn("length", F.lit(length)) for length, shards in enumerate(self.shards)]
+        writer = reduce(DataFrame.union, levels).write.options(**blocks.LARGE_ROWS)
+        writer.partitionBy("length").parquet(f"{path}/shards")
+        settings = F.lit(json.dumps({"buckets": self.buckets, "taken": np.array(self.taken).tolist()}))
+        levels[0].sparkSession.range(1, numPartitions=1).select(settings).write.text(f"{path}/settings")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> WordModel:
+        settings = json.loads(spark.read.text(f"{path}/settings").first()[0])
+        shards = spark.read.parquet(f"{path}/shards")
+        levels = [shards.where(F.col("length") == length) for length in range(len(settings["taken"]))]
+        return cls(settings["buckets"], levels, list(np.array(settings["taken"])))
+
+    def discard(self) -> None:
+        """Remove the tables that fitting this model wrote."""
+        for table in self.tables:
+            table.discard()
+
+
+def fit_word_model(
+    docs: DataFrame, order: int = 3, block_bytes: int = BLOCK_BYTES, bucket_words: int = BUCKET_WORDS
+) -> WordModel:
+    """A model of all ``(lang, text)`` rows, to score other text with. The two sizes change only the cost."""
+    stored, words = store_words(docs.select(text_or_empty("lang"), text_or_empty()), block_bytes)
+    model = WordModel.fit(words, order, bucket_words)
+    stored.discard()
+    return model

@@ -7,9 +7,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cdcflow.llm import quality, word_model
-from cdcflow.llm.arrays import flat_bytes, word_hashes
-from cdcflow.llm.queries import perplexity_quality, read_table
+from cdcflow.llm import class_model, quality, word_model
+from cdcflow.llm.queries import jaccard_groups, perplexity_quality, read_table
+from cdcflow.llm.word_blocks import Words, store_words, word_block
 from tests.llm.corpus import bag, documents, edited, odd_rows, prose, words_of
 
 
@@ -28,11 +28,11 @@ def textbook_kneser_ney(sequences, highest, symbols=256):
     for order in range(highest - 1, 0, -1):
         counts[order] = Counter()
         for gram, count in counts[order + 1].items():
-            counts[order][gram[1:]] += count if gram[1] == quality.BEGIN else 1
+            counts[order][gram[1:]] += count if gram[1] == class_model.BEGIN else 1
     taken, followers = {}, defaultdict(dict)
     for order, own in counts.items():
         rare = Counter(own.values())
-        taken[order] = (0, *quality.discounts(rare[1], rare[2], rare[3], rare[4]))
+        taken[order] = (0, *word_model.discounts(rare[1], rare[2], rare[3], rare[4]))
         for gram, count in own.items():
             followers[gram[:-1]][gram[-1]] = count
 
@@ -52,42 +52,45 @@ def textbook_kneser_ney(sequences, highest, symbols=256):
 def test_the_model_is_modified_kneser_ney(spark, order):
     rng = random.Random(1)
     texts, unseen = [prose(rng, rng.randrange(80)) for _ in range(60)], [prose(rng, 50), "12 SHOUT | (x)", ""]
-    model, _ = models = quality.fit_kneser_ney(documents(spark, list(enumerate(texts))), order)
+    _, learned = store_words(documents(spark, list(enumerate(texts[2:]))).select("lang", "text"), 2000)
+    model = class_model.fit_kneser_ney(learned, class_model.frequent_words(learned), order)
+
+    def as_words(*some):
+        return Words.of(word_block(pa.record_batch({"text": some, "lang": [""] * len(some)})))
 
     def grams(text):
-        symbols, _ = quality.word_symbols(*flat_bytes(pa.array([text])), model.frequent)
-        padded = [*[quality.BEGIN] * (order - 1), *symbols.tolist(), quality.END]
+        symbols = class_model.word_symbols(as_words(text).codes, model.frequent)
+        padded = [*[class_model.BEGIN] * (order - 1), *symbols.tolist(), class_model.END]
         return [tuple(padded[n : n + order]) for n in range(len(symbols) + 1)]
 
-    halves = quality.half_of(*word_hashes(*flat_bytes(pa.array(texts))))
-    probability = textbook_kneser_ney([grams(text) for text, half in zip(texts, halves) if half == 0], order)
+    probability = textbook_kneser_ney(list(map(grams, texts[2:])), order)
     expected = [10 ** -np.mean([math.log10(probability(gram)) for gram in grams(text)]) for text in texts[:3] + unseen]
-    found = quality.perplexities(models, *flat_bytes(pa.array(texts[:3] + unseen)), np.ones(6, int))
-    assert found == pytest.approx(expected)
-    for context in (0, 1 << 8 | 2, 250 << 8 | 251, quality.BEGIN << 8 | quality.BEGIN):
+    assert model.perplexities(as_words(*texts[:3], *unseen)) == pytest.approx(expected)
+    for context in (0, 1 << 8 | 2, 250 << 8 | 251, class_model.BEGIN << 8 | class_model.BEGIN):
         assert (10 ** model.log_probabilities(np.arange(256, dtype=np.uint32) | context << 8)).sum() == pytest.approx(1)
 
 
 @pytest.mark.parametrize("order", [1, 3])
-def test_the_word_model_is_modified_kneser_ney_across_blocks_and_buckets(spark, order):
+def test_the_stored_word_model_is_modified_kneser_ney_across_blocks_buckets_and_waves(spark, root, order):
     rng = random.Random(2)
-    rows = [(n, "en", prose(rng, n % 40 * 2), rng.randrange(2), n % 7 == 3) for n in range(120)]
-    texts = spark.createDataFrame(rows, "row_hash long, lang string, text string, half long, is_copy boolean")
-    stored, size = word_model.store_words(texts, block_bytes=2000)
-    found = dict(word_model.word_perplexities(stored.rows, size, order, bucket_words=900).collect())
+    rows = [(n, prose(rng, n % 40 * 2), "en") for n in range(120)]
+    model = word_model.fit_word_model(documents(spark, rows[:70]), order, block_bytes=2000, bucket_words=220 // order)
+    model.save(f"{root}/model")
+    model.discard()
+    scored = word_model.WordModel.load(spark, f"{root}/model").score(documents(spark, [*rows, (-1, "a", "new")]), 2000)
+    found = dict(scored.collect())
 
     def grams(text):
-        padded = [*[quality.BEGIN] * (order - 1), *words_of(text), quality.END]
+        padded = [*[class_model.BEGIN] * (order - 1), *words_of(text), class_model.END]
         return [tuple(padded[n : n + order]) for n in range(len(padded) - order + 1)]
 
-    for half in (0, 1):
-        learned = [grams(text) for _, _, text, own, is_copy in rows if own != half and not is_copy]
-        probability = textbook_kneser_ney(learned, order, word_model.SPELLINGS)
-        for n, _, text, *_ in (row for row in rows if row[3] == half):
-            assert found[n] == pytest.approx(10 ** -np.mean([math.log10(probability(gram)) for gram in grams(text)]))
+    probability = textbook_kneser_ney([grams(text) for _, text, _ in rows[:70]], order, word_model.SPELLINGS)
+    for n, text, _ in rows:
+        assert found[n] == pytest.approx(10 ** -np.mean([math.log10(probability(gram)) for gram in grams(text)]))
+    assert found[-1] == pytest.approx(word_model.SPELLINGS)
 
 
-def test_noise_and_foreign_words_of_the_usual_shapes_are_rejected(spark):
+def test_noise_foreign_words_and_stock_passages_of_the_usual_shapes_are_rejected(spark):
     rng = random.Random(6)
     vocabulary = words_of(prose(rng, 600))
     texts = [" ".join(rng.choices(vocabulary, k=200)) for _ in range(162)]
@@ -103,12 +106,24 @@ def test_noise_and_foreign_words_of_the_usual_shapes_are_rejected(spark):
     rows += [(100 + n, respelled(text, lambda: "x"), "other") for n, text in enumerate(texts[80:160])]
     rows += [(200, respelled(texts[160], lambda: rng.choice("cgjwy")), "en")]
     rows += [(201, respelled(texts[161], lambda: "x"), "en")]
-    assert bag(quality.judge_quality(documents(spark, rows)).where("NOT kept"), "doc_id") == {(200,): 1, (201,): 1}
+    stock = " ".join(rng.choices(vocabulary, k=50))
+    rows += [(300 + n, f"{text} {stock}", "stock") for n, text in enumerate(texts[:40])] + [(202, stock, "stock")]
+    rejected = quality.judge_quality(documents(spark, rows)).where("NOT kept")
+    assert bag(rejected, "doc_id", F.expr("word_perplexity < min_word_perplexity")) == Counter(
+        [(200, False), (201, False), (202, True)]
+    )
+
+
+def test_a_tie_with_the_end_of_a_band_is_inside(spark):
+    columns = [prefix + name for name in ("perplexity", "word_perplexity") for prefix in ("min_", "", "max_")]
+    rows = [(2, 2, 3, 2, 3, 3), (2, 3, 3, 2, 2, 3), (2, 1, 3, 2, 2, 3), (2, 2, 3, 2, 4, 3)]
+    found = spark.createDataFrame(rows, columns).select(quality.is_in_bands()).collect()
+    assert [inside for (inside,) in found] == [True, True, False, False]
 
 
 def test_discounts_follow_the_counts_of_counts():
-    assert quality.discounts(100, 50, 30, 20) == pytest.approx((0.5, 1.1, 5 / 3))
-    assert quality.discounts(5, 0, 1, 1) == quality.FALLBACK_DISCOUNTS
+    assert word_model.discounts(100, 50, 30, 20) == pytest.approx((0.5, 1.1, 5 / 3))
+    assert word_model.discounts(5, 0, 1, 1) == word_model.FALLBACK_DISCOUNTS
 
 
 def test_base_rules_and_both_bands(spark):
@@ -152,13 +167,18 @@ def test_a_large_group_of_near_copies_counts_as_one_text(spark):
         assert [many[n][name] for n in range(600)] == pytest.approx([one[n][name] for n in range(600)], rel=0.05)
 
 
-def test_verdicts_agree_with_labels_that_the_model_never_saw(spark, data_root):
+def test_verdicts_agree_with_unseen_labels_and_copies_with_the_exact_join(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     judged = perplexity_quality(spark, data_dir).where("NOT base_failed")
     labelled = judged.join(read_table(spark, data_dir, "labels"), "doc_id")
     kept = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.99 and kept[0] < 0.2
 
+    groups = judged.join(jaccard_groups(spark, data_dir), "doc_id").groupBy("component_id", "lang")
+    sizes = groups.agg(F.count("*") - 1, F.count_if("is_copy")).collect()
+    copies, found = sum(row[2] for row in sizes), sum(min(row[2:]) for row in sizes)
+    assert copies > 20 and found >= 0.99 * copies
+
 
 def test_no_rows(spark):
     assert quality.judge_quality(documents(spark, [])).isEmpty()
