@@ -4,10 +4,16 @@ A line is boilerplate on a host if too large a share of that host's pages contai
 on another host. Hosts and lines are only ever counted, with partial sums before each shuffle. A host has at most its
 mean lines per page, divided by the ratio, boilerplate lines, however many pages it has. So they travel as one list
 per host, which Spark broadcasts if all lists are small; otherwise it can split the partition of a hot host.
+
+The body of a much copied article is frequent too, but it is no boilerplate, and taking it out would leave fragments
+that no longer look alike. So near copies count as one page. They are told by their paragraphs, the long lines, which
+an edit seldom changes at both ends.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +22,7 @@ from cdcflow.llm.rows import fresh_name, look_up, once, text_or_empty
 from cdcflow.operators.joins import join_on
 
 _BLANKS = " \t\r\x0b\x0c"
+_PARAGRAPH_BYTES, _END_BYTES = 100, 24
 
 
 def _line_hash(line: Column) -> Column:
@@ -24,17 +31,49 @@ def _line_hash(line: Column) -> Column:
     return F.when(trimmed != "", F.xxhash64(trimmed))
 
 
-def _boilerplate_by_host(docs: DataFrame, host: str, max_ratio: float, min_pages: int) -> DataFrame:
-    """Each ``host`` with the sorted hashes of its boilerplate ``lines``."""
-    pages = docs.select(text_or_empty(host).alias("host"), text_or_empty()).withColumn("page", F.xxhash64("text"))
-    # Every page is given a blank line, so that the count of blank lines is the host's count of pages.
-    lines = pages.select("host", "page", F.explode(F.split(F.concat("text", F.lit("\n")), "\n")).alias("line"))
-    counts = lines.groupBy("host", _line_hash(F.col("line")).alias("line")).agg(F.count_distinct("page").alias("pages"))
+def _pages(docs: DataFrame, host: str) -> DataFrame:
+    """Each row's ``host``, ``page`` hash, ``size``, line hashes, and its ``paragraphs`` by size and both ends."""
+
+    def paragraph(line: Column) -> Column:
+        data = line.cast("binary")
+        ends = [F.xxhash64(F.substring(data, start, _END_BYTES)) for start in (1, -_END_BYTES)]
+        return F.struct(F.octet_length(line).alias("size"), ends[0].alias("opening"), ends[1].alias("closing"))
+
+    texts = docs.select(text_or_empty(host).alias("host"), text_or_empty()).withColumn("all", F.split("text", "\n"))
+    long_lines = F.filter("all", lambda line: F.octet_length(line) >= _PARAGRAPH_BYTES)
+    return texts.select(
+        "host",
+        F.xxhash64("text").alias("page"),
+        F.octet_length("text").alias("size"),
+        F.transform("all", _line_hash).alias("lines"),
+        F.transform(long_lines, paragraph).alias("paragraphs"),
+    )
+
+
+def _frequent_by_host(pages: DataFrame, hashes: Column, max_ratio: float, min_pages: int) -> DataFrame:
+    """Each ``host`` with the sorted ``frequent`` ones among its pages' ``hashes``."""
+    # Every page is given a null, as of a blank line, so that the count of nulls is the host's count of pages.
+    listed = pages.select("host", "page", F.explode(F.array_append(hashes, F.lit(None).cast("long"))).alias("hash"))
+    counts = listed.groupBy("host", "hash").agg(F.count_distinct("page").alias("pages"))
     counts = Interim(counts.where(F.col("pages") >= min_pages)).rows
-    hosts = counts.where(F.col("line").isNull()).select("host", F.col("pages").alias("host_pages"))
-    ratios = join_on(counts.where(F.col("line").isNotNull()), hosts, ["host"])
+    hosts = counts.where(F.col("hash").isNull()).select("host", F.col("pages").alias("host_pages"))
+    ratios = join_on(counts.where(F.col("hash").isNotNull()), hosts, ["host"])
     frequent = ratios.where(F.col("pages") / F.col("host_pages") > max_ratio)
-    return frequent.groupBy("host").agg(F.sort_array(F.collect_list("line")).alias("lines"))
+    return Interim(frequent.groupBy("host").agg(F.sort_array(F.collect_list("hash")).alias("frequent"))).rows
+
+
+def _boilerplate_by_host(docs: DataFrame, host: str, max_ratio: float, min_pages: int, copy_share: float) -> DataFrame:
+    def add_if_frequent(size: Column, paragraph: Column) -> Column:
+        opening, closing = (_is_among(paragraph[end], F.col("frequent")) for end in ("opening", "closing"))
+        return F.when(opening | closing, size + paragraph["size"]).otherwise(size)
+
+    pages, find = Interim(_pages(docs, host)), partial(_frequent_by_host, max_ratio=max_ratio, min_pages=min_pages)
+    ends = find(pages.rows, F.concat("paragraphs.opening", "paragraphs.closing"))
+    shared = F.when(F.col("frequent").isNotNull(), F.aggregate("paragraphs", F.lit(0), add_if_frequent))
+    page = F.when(shared > copy_share * F.col("size"), 0).otherwise(F.col("page"))
+    lines = find(join_on(pages.rows, ends, ["host"], "left").withColumn("page", page), F.col("lines"))
+    pages.discard()
+    return lines
 
 
 def _is_among(value: Column, ordered: Column) -> Column:
@@ -54,22 +93,24 @@ def drop_boilerplate(
     max_ratio: float = 0.02,
     min_pages: int = 5,
     count_as: str = "n_dropped_lines",
+    copy_share: float = 2 / 3,
 ) -> DataFrame:
     """``docs`` with the boilerplate lines taken out of ``text``, and their number in the column ``count_as``.
 
     A line goes from every page of a host if more than ``max_ratio`` of the host's pages, and at least
     ``min_pages``, contain it. Lines end at ``\\n`` and are compared without their outer blanks, by a 64-bit hash.
 
-    - Rows with the same host and text are one page, so a much copied article isn't taken for boilerplate. A line
-      counts once per page, and is dropped wherever the page repeats it. A ratio equal to ``max_ratio`` stays.
+    - Rows with the same host and text are one page. So are all of a host's near copies: the pages with more than
+      ``copy_share`` of their bytes in paragraphs that begin or end as frequent ones do. 1 turns that off.
+    - A line counts once per page, and is dropped wherever the page repeats it. A ratio equal to ``max_ratio`` stays.
     - Blank lines always stay. A null text stays null and counts as an empty page. A page of nothing but
       boilerplate becomes empty. A null host is the empty host. Texts may have any length.
     - Every input row comes back once, also with a null or repeated ``doc_id``; no rows give no rows.
     - Other columns pass through. One named like ``count_as`` is replaced.
     """
-    lists = Interim(_boilerplate_by_host(docs, host, max_ratio, min_pages)).rows
+    lists = _boilerplate_by_host(docs, host, max_ratio, min_pages, copy_share)
     joined, found = look_up(docs, {"host": F.coalesce(F.col(host).cast("string"), F.lit(""))}, lists)
-    text, boilerplate, kept = F.col("text").cast("string"), F.col(found)["lines"], fresh_name("kept")
+    text, boilerplate, kept = F.col("text").cast("string"), F.col(found)["frequent"], fresh_name("kept")
 
     def is_content(line: Column) -> Column:
         return boilerplate.isNull() | once(_line_hash(line), lambda hashed: ~_is_among(hashed, boilerplate))

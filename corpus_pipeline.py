@@ -10,10 +10,12 @@ any other, texts may have any length, no rows give no rows, and extra columns pa
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdcflow.llm.blocks import Interim
+from cdcflow.llm.blocks import Outcome
 from cdcflow.llm.boilerplate import drop_boilerplate
 from cdcflow.llm.bpe import decode_tokens, encode_texts, read_ranks
 from cdcflow.llm.decontamination import drop_contaminated
@@ -24,31 +26,49 @@ from cdcflow.llm.rows import fresh_name, text_or_empty
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents that pass the base rules and lie in their language's perplexity band."""
+    """Keep the documents that pass the base rules and lie in their language's perplexity bands.
+
+    A tie with a rule's limit or a band's end stays. A null or empty text goes, and repeated rows share one verdict.
+    """
     return keep_quality(docs)
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take out each source's boilerplate lines and correct ``n_chars``. A document that had nothing else goes."""
+    """Take out each source's boilerplate lines, and correct ``n_chars`` if there is such a column.
+
+    A line that ties with the ratio stays. A document that had nothing but boilerplate goes; one that came null or
+    empty passes. Exact and near copies count as one page, so they reach the next stage whole.
+    """
     dropped = fresh_name("dropped")
     cleaned = drop_boilerplate(docs, count_as=dropped)
     is_changed = F.col(dropped) > 0
-    n_chars = F.when(is_changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return cleaned.where(~is_changed | F.col("text").rlike(r"\S")).withColumn("n_chars", n_chars).drop(dropped)
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        cleaned = cleaned.withColumn("n_chars", F.when(is_changed, length).otherwise(F.col("n_chars")))
+    return cleaned.where(~is_changed | F.col("text").rlike(r"\S")).drop(dropped)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id from each group of exact and near copies."""
+    """Keep the document with the smallest id from each group of exact and near copies.
+
+    A tie with the similarity threshold links, and of repeated rows one stays. Texts without words link with nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the ``benchmark`` table."""
+    """Drop the documents that hold an item of the ``benchmark`` table.
+
+    A tie with the number of words needed is a leak. A null or empty text is clean, and repeated rows go together.
+    """
     return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode each document, and say whether its ids decode to the text again."""
+    """Encode each document, and say whether its ids decode to the text again.
+
+    A null or empty text has no tokens, and a repeated row gives a row again. Extra columns end here.
+    """
     ranks, kept = read_ranks(), ["doc_id", "lang", "source"]
     digested = docs.withColumn("text_sha256", F.sha2(text_or_empty(), 256))
     decoded = decode_tokens(encode_texts(digested, ranks, [*kept, "text_sha256"]), ranks)
@@ -65,10 +85,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table in the folder ``sf_dir``."""
+    """Apply all stages to the ``documents`` table in the folder ``sf_dir``. Only the result stays stored."""
     docs, previous = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        written = Interim(stage(spark, docs, sf_dir))
+        written = Outcome(spark, partial(stage, spark, docs, sf_dir))
         if previous is not None:
             previous.discard()
         docs, previous = written.rows, written

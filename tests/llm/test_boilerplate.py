@@ -2,7 +2,7 @@ import random
 from collections import Counter, defaultdict
 
 from cdcflow.llm.boilerplate import drop_boilerplate
-from tests.llm.corpus import bag, documents, has_python, odd_rows, prose
+from tests.llm.corpus import bag, documents, edited, has_python, odd_rows, prose
 
 
 def brute_force(rows, max_ratio, min_pages):
@@ -45,5 +45,13 @@ def test_a_tie_with_the_ratio_stays_and_copies_are_one_page(spark):
     assert [texts[n] for n in (0, 2, 10)] == ["page 0\nhalf", "page 2", "A much copied article"]
 
 
+def test_near_copies_keep_their_body_and_lose_the_footer(spark):
+    rng = random.Random(7)
+    article, footer = prose(rng, 400), prose(rng, 30).replace("\n", " ")
+    bodies = [article, *(edited(rng, article, 6) for _ in range(29)), *(prose(rng, 100) for _ in range(200))]
+    cleaned = drop_boilerplate(documents(spark, [(n, f"{body}\n{footer}", "en", "a") for n, body in enumerate(bodies)]))
+    assert bag(cleaned, "doc_id", "text") == Counter(enumerate(bodies))
+
+
 def test_no_rows(spark):
     assert drop_boilerplate(documents(spark, [])).isEmpty()

@@ -1,7 +1,9 @@
 import random
+from pathlib import Path
 
 import corpus_pipeline
 from cdcflow.llm.blocks import Interim
+from cdcflow.session import shared_folder
 from tests.llm.corpus import documents, edited, odd_rows, prose
 
 
@@ -12,6 +14,7 @@ def test_every_stage_s_decisions_take_effect(spark, root):
     rows += [(100, rows[0][1], "en", "mirror"), (101, edited(rng, rows[2][1], 2), "en", "mirror")]
     rows += [(102, f"{prose(rng, 100)} {question} {prose(rng, 100)}", "en", "site")]
     rows += [(103, " | ".join(f"cell{n}" for n in range(200)), "en", "site"), *odd_rows(rng)]
+    rows += [(1000 + n, edited(rng, rows[4][1], 2), "en", "site") for n in range(29)]
     spark.createDataFrame([(1, question)], "item_id long, text string").write.parquet(f"{root}/benchmark.parquet")
 
     docs, left = documents(spark, rows), {}
@@ -23,12 +26,16 @@ def test_every_stage_s_decisions_take_effect(spark, root):
     assert [sorted(set(own) - set(range(60))) for own in ids.values()] == [[100, 101, 102]] * 2 + [[102], [], []]
     assert sorted(ids["bpe"]) == list(range(60))
     assert all(footer not in row.text and row.n_chars == len(row.text) for row in left["line_dedup"])
+    assert [row.text for row in left["decontamination"] if row.doc_id == 4] == [rows[4][1]]
     assert all(row.round_trips and row.n_tokens > 0 for row in left["bpe"])
     odd = [row.doc_id for row in left["bpe"] if row.doc_id not in range(200)]
     assert sorted(odd, key=str) == [-5, 907, 921, 921, None]
 
 
-def test_no_rows(spark, root):
+def test_no_rows_give_no_rows_and_only_the_result_stays_stored(spark, root):
     documents(spark, []).write.parquet(f"{root}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{root}/benchmark.parquet")
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.iterdir())
     assert corpus_pipeline.run(spark, root).isEmpty()
+    assert len(set(shared.iterdir()) - before) == 1
