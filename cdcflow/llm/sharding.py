@@ -1,12 +1,14 @@
 """Sharding by balanced label propagation (Ugander and Backstrom, 2013).
 
 Linked nodes start out spread evenly. In each pass a node asks to join the shard that has most of its neighbours,
-and quotas between each pair of shards admit the best requests that leave no shard above its capacity. Nodes without
-links are placed last, where they level the shards. Only totals per shard are collected.
+and quotas between each pair of shards admit the best requests that leave no shard above its capacity. Once the
+shards are full, single moves stall; the small groups of linked nodes that are then still split move as one node
+each. Nodes without links are placed last, where they level the shards. Only totals per shard are collected.
 """
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
 from collections.abc import Sequence
 from itertools import accumulate
@@ -16,8 +18,11 @@ from pyspark.sql import functions as F
 
 from cdcflow.llm.blocks import Interim
 from cdcflow.llm.rows import doc_id, text_or_empty
+from cdcflow.operators.graphs import connected_components
 from cdcflow.operators.joins import join_on
 
+logger = logging.getLogger(__name__)
+
 # A request's rank is its gain, up to the last tier, and then one of several lots, so that quotas can cut finely.
 _TIERS, _LOTS = 8, 64
 _RANGES_PER_PARTITION = 16
@@ -102,35 +107,65 @@ def admit(
     return {(source, target): rank for target, kept in arrivals.items() for rank, source, _ in kept}, after
 
 
+def cut_edges(placed: DataFrame, edges: DataFrame) -> DataFrame:
+    """The ``(a, b)`` edges whose ends lie in different shards of a ``(node, shard)`` table."""
+    for end in ("a", "b"):
+        edges = join_on(edges, placed.select(F.col("node").alias(end), F.col("shard").alias(f"shard_{end}")), [end])
+    return edges.where("shard_a != shard_b").select("a", "b")
+
+
+def _reunite(placed: DataFrame, edges: DataFrame, shards: int, max_size: float) -> DataFrame:
+    """Take out the connected groups of up to ``max_size`` that are split, and pour them back whole."""
+    members = join_on(placed, connected_components(edges), ["node"], "left")
+    members = members.withColumn("component", F.coalesce("component", "node"))
+    groups = members.groupBy(F.col("component").alias("node"))
+    groups = groups.agg(F.sum("size").alias("size"), (F.min("shard") < F.max("shard")).alias("is_split"))
+    split = Interim(groups.where(F.col("is_split") & (F.col("size") <= max_size))).rows
+    amount = split.agg(F.sum("size")).collect()[0][0]
+    if not amount:
+        return placed
+    staying = join_on(members, split.select(F.col("node").alias("component")), ["component"], "left_anti")
+    homes = _pour(split, _loads(staying, shards), amount).selectExpr("node AS component", "shard AS home")
+    moved = join_on(members, homes, ["component"], "left")
+    return Interim(moved.select("node", "size", F.coalesce("home", "shard").alias("shard"))).rows
+
+
 def propagate_labels(
-    nodes: DataFrame, edges: DataFrame, shards: int = 16, slack: float = 0.01, passes: int = 10
+    nodes: DataFrame, edges: DataFrame, shards: int = 16, slack: float = 0.01, passes: int = 10, max_group: float = 0.1
 ) -> DataFrame:
     """A ``shard`` for each distinct ``(node, size)``, such that few of the undirected ``(a, b)`` edges are cut.
 
-    No move takes a shard above ``1 + slack`` times the mean size, so a group of linked nodes that doesn't fit is
-    split. Shards differ from the mean by at most that, or by about the largest node. Ties are settled by hashes,
-    the same way in every run. Loops, repeated edges and edges with a null or unknown end are ignored. It stops
-    after ``passes`` passes, or when nothing can move. Up to 512 totals per pair of shards are collected.
+    A connected group of up to ``max_group`` of the mean shard is never split. No single move takes a shard above
+    ``1 + slack`` times the mean, so a larger one may be. Shards differ from the mean by at most that, or by about the
+    largest node or reunited group. Ties are settled by hashes, the same way in every run. Loops, repeated edges and
+    edges with a null or unknown end are ignored. It stops after ``passes`` passes, or when nothing can move, and
+    logs how many edges are left cut; :func:`cut_edges` lists them. Up to 512 totals per pair of shards are collected.
     """
     ends = edges.where(F.col("a") != F.col("b")).select("a", "b")
     arcs = Interim(ends.union(ends.select("b", "a")).toDF("node", "neighbour").distinct()).rows
     flags = arcs.select("node", F.lit(True).alias("is_linked")).distinct()
     nodes = Interim(join_on(nodes.select("node", "size"), flags, ["node"], "left")).rows
     amounts = defaultdict(int, nodes.groupBy("is_linked").agg(F.sum("size")).collect())
-    capacity = (1 + slack) * sum(amounts.values()) / shards
+    mean = sum(amounts.values()) / shards
 
     placed = Interim(_pour(nodes.where("is_linked"), [0] * shards, amounts[True])).rows
     loads = _loads(placed, shards)
     for _ in range(passes):
         requests = Interim(_requests(placed, arcs)).rows
         cells = requests.groupBy("rank", "shard", "target").agg(F.sum("size")).collect()
-        cutoffs, loads = admit(cells, loads, capacity)
+        cutoffs, loads = admit(cells, loads, (1 + slack) * mean)
         if not cutoffs:
             break
         lowest = [cutoffs.get(divmod(pair, shards), _TIERS * _LOTS) for pair in range(shards * shards)]
         admitted = requests.where(F.col("rank") >= F.lit(lowest)[F.col("shard") * shards + F.col("target")])
         moved = join_on(placed, admitted.select("node", "target"), ["node"], "left")
         placed = Interim(moved.select("node", "size", F.coalesce("target", "shard").alias("shard"))).rows
+
+    links = arcs.where("node < neighbour").toDF("a", "b")
+    if not cut_edges(placed, links).isEmpty():
+        placed = _reunite(placed, links, shards, max_group * mean)
+        loads = _loads(placed, shards)
+        logger.info("%d edges are left cut", cut_edges(placed, links).count())
     return placed.union(_pour(nodes.where(F.col("is_linked").isNull()), loads, amounts[None]))
 
 

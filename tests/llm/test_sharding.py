@@ -1,8 +1,11 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
 
-from cdcflow.llm.sharding import admit, propagate_labels, shard_documents
+import pytest
+
+from cdcflow.llm.sharding import admit, cut_edges, propagate_labels, shard_documents
 from tests.llm.corpus import documents, odd_rows, prose
 
 
@@ -45,6 +48,27 @@ def test_propagation_cuts_few_edges_of_clustered_nodes(spark):
     assert sum(shard[a] != shard[b] for a, b in edges) < 0.15 * len(edges)
 
 
+@pytest.mark.parametrize("groups", [400, 4000])
+def test_no_small_group_is_split_even_if_every_document_is_in_one(spark, groups):
+    rng = random.Random(groups)
+    texts = [f"{n} {prose(rng, rng.randrange(20, 60))}" for n in range(groups)]
+    homes, loads = defaultdict(set), Counter()
+    for row in shard_documents(documents(spark, list(enumerate(texts * 5)))).collect():
+        homes[row.text_crc32].add(row.shard)
+        loads[row.shard] += row.size
+    assert [len(own) for own in homes.values()] == [1] * groups
+    mean, largest = loads.total() / 16, 5 * max(len(text.encode()) + 1 for text in texts)
+    assert len(loads) == 16 and all(abs(load - mean) <= 0.01 * mean + largest for load in loads.values())
+
+
+def test_the_cut_of_a_tiny_graph_is_the_best_there_is(spark):
+    edges = [*combinations(range(5), 2), *combinations(range(5, 10), 2), (4, 5)]
+    best = min(sum((a in side) != (b in side) for a, b in edges) for n in (4, 5) for side in combinations(range(10), n))
+    links = spark.createDataFrame(edges, "a long, b long")
+    placed = propagate_labels(spark.range(10).selectExpr("id AS node", "1L AS size"), links, shards=2, slack=0.2)
+    assert cut_edges(placed, links).count() == best
+
+
 def test_one_very_long_text_and_no_rows(spark):
     (row,) = shard_documents(documents(spark, [(1, "x" * 10**6)])).collect()
     assert (row.size, row.slot) == (10**6 + 1, 0)
