@@ -1,29 +1,35 @@
 """Benchmark decontamination that also finds a question asked again with other numbers, names or units.
 
-Both sides are read as lower-case words without punctuation, and as a *template* in which numbers, units and names
-are typed placeholders. Windows of words and of templates are hash-joined. A template match counts only if its slots
-are consistent: wherever the benchmark item repeats a value, the document repeats one too.
+Both sides are read as lower-case words without punctuation, and as a *template* in which each number, unit and name
+is one typed placeholder, however many words it has. Windows of words and of templates are hash-joined. A template
+match counts only if its slots are consistent: wherever the benchmark item repeats a value, the document repeats one
+too. Words that many items share, such as an instruction, tell none of them apart and stay out of the join.
 
-Nearly no window of a corpus matches, so a Bloom filter of fixed size keeps them out of the join. It never loses a
-match; a very large benchmark only lets more windows through.
+Nearly no window of a corpus matches, so a Bloom filter of fixed size keeps them out of the join too. It never loses
+a match; a very large benchmark only lets more windows through.
 """
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cdcflow.llm import arrays
 from cdcflow.llm.blocks import Columns, Interim, map_slices
+from cdcflow.llm.bloom import BloomFilter
 from cdcflow.llm.rows import named, row_key, text_or_empty, without
 from cdcflow.operators.joins import join_on
+from cdcflow.operators.reshape import prefix_columns
+
+logger = logging.getLogger(__name__)
 
 # English numerals.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
@@ -38,23 +44,38 @@ OPENING_WORDS = """a after all an and as at before but by calculate compute each
 in it of on she so the then there they this to we what when where which who why with you"""
 
 _NUMBER, _UNIT, _NAME = (np.uint64(kind * int(arrays.GOLDEN) % 2**64) for kind in (1, 2, 3))
-_FILTER_BITS = 26
+# What may stand between the words of one value, as in "Mary Ann", "twenty-five", "O'Neil", "1/2" and "9:30".
+_JOINS_WORDS = np.isin(np.arange(256), list(b" -'/:"))
 _SLICE_BYTES = 1 << 20
-_WINDOWS = "doc_id long, row_hash long, n_words long, position long, hash long, words array<long>"
-_DOCUMENT = ["doc_id", "row_hash"]
+_WINDOWS = (
+    "doc_id long, row_hash long, template long, is_template boolean, position long, first long, last long, "
+    "hash long, values array<long>"
+)
+_DOCUMENT, _ITEM = ["doc_id", "row_hash"], ["item_doc_id", "item_row_hash"]
 
 
 @dataclass(frozen=True)
 class Matching:
-    """Windows have ``window`` words, of which a template needs ``min_literals`` that aren't placeholders.
+    """Windows have ``window`` words or placeholders, of which a template needs ``min_literals`` that are words.
 
-    A document leaks an item if matching windows cover ``min_words`` of the item's words, or all of a shorter
-    item's. An item shorter than a window is one window; under ``min_literals`` words it identifies nothing.
+    An item's *own* words are those in no window that more than ``max_sharing`` different templates have; if that
+    leaves none, all of them. A document leaks an item if matching windows cover ``min_words`` of its own words, or
+    all of fewer. An item shorter than a window is one window; under ``min_literals`` words it identifies nothing.
     """
 
     window: int = 8
     min_literals: int = 4
     min_words: int = 13
+    max_sharing: int = 10
+
+
+class _View(NamedTuple):
+    """Texts as the ``tokens`` to match, the ``values`` that they stand for, and the word each one ``starts`` at."""
+
+    tokens: np.ndarray
+    values: np.ndarray
+    starts: np.ndarray
+    offsets: np.ndarray
 
 
 def _hashes_of(words: str) -> pa.Array:
@@ -74,11 +95,18 @@ def _in_words(data: np.ndarray) -> np.ndarray:
     return mask
 
 
-def _canonicalise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of the lower-case words, the same with placeholders, and each text's offsets among them."""
+def _word_spans(data: np.ndarray, mask: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words as :func:`arrays.spans` gives them, with a cut wherever a letter follows a digit, as in "5km"."""
+    after_digits = np.flatnonzero(arrays.is_between(data[:-1], ord("0"), ord("9"))) + 1
+    starts, ends, _ = arrays.spans(mask, np.append(offsets, after_digits[data[after_digits] > ord("9")]))
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
+def _canonicalise(texts: pa.Array) -> tuple[_View, _View]:
+    """The texts as lower-case words, and as templates."""
     data, offsets = arrays.flat_bytes(texts)
     mask = _in_words(data)
-    starts, ends, word_offsets = arrays.spans(mask, offsets)
+    starts, ends, offsets = _word_spans(data, mask, offsets)
     written = arrays.binary_column(data[mask], arrays.offsets_of(ends - starts)).view(pa.large_string())
     lowered, bounds = arrays.flat_bytes(pc.utf8_lower(written))
     words = arrays.hash_spans(lowered, bounds[:-1], bounds[1:])
@@ -90,102 +118,124 @@ def _canonicalise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     second_differs = data.take(starts + 1, mode="clip") != lowered.take(bounds[:-1] + 1, mode="clip")
     is_capital = (first != lowered[bounds[:-1]]) | ((first >= 0xC0) & second_differs)
     is_number = arrays.is_between(first, ord("0"), ord("9")) | is_among(NUMBER_WORDS)
+    # As in "one hundred and five".
+    between = np.flatnonzero(is_number[:-2] & is_number[2:])
+    follows_scale = np.isin(words[between], _hashes_of("hundred thousand million"))
+    is_number[between + 1] |= follows_scale & np.isin(words[between + 1], _hashes_of("and"))
     template = words.copy()
     template[is_capital & ~is_among(OPENING_WORDS)] = _NAME
     template[is_among(UNIT_WORDS)] = _UNIT
     template[is_number] = _NUMBER
-    return words, template, word_offsets
-
-
-def _filter_bits(hashes: np.ndarray) -> list[np.ndarray]:
-    return [(hashes >> np.uint64(shift)).astype(np.int64) & ((1 << _FILTER_BITS) - 1) for shift in (0, 32)]
-
 
-def _may_match(hashes: np.ndarray, bloom: np.ndarray) -> np.ndarray:
-    passing = np.arange(len(hashes))
-    for probe in range(2):
-        bits = _filter_bits(hashes[passing])[probe]
-        passing = passing[(bloom[bits >> 6] >> (bits & 63)) & 1 == 1]
-    return passing
+    opens = np.ones(len(words) + 1, bool)
+    again = np.flatnonzero((template[1:] == template[:-1]) & (template[1:] != words[1:]))
+    opens[again + 1] = (starts[again + 1] - ends[again] > 1) | ~_JOINS_WORDS[data.take(ends[again], mode="clip")]
+    opens[offsets] = True
+    slots = np.flatnonzero(opens)
+    values, slot_offsets = arrays.sums(words, slots, np.uint64), np.searchsorted(slots, offsets)
+    return _View(words, words, np.arange(len(opens)), offsets), _View(template[slots[:-1]], values, slots, slot_offsets)
 
 
-def _windows(rows: pa.RecordBatch, matching: Matching, widths: list[int], bloom: Broadcast | None) -> Columns:
+def _windows_of(view: _View, width: int, matching: Matching, bloom: BloomFilter | None) -> pa.Table:
     """The windows of documents that pass ``bloom``, or without one, the windows that stand for benchmark items."""
-    words, template, offsets = _canonicalise(rows["text"])
-    n_words, slots = np.diff(offsets), arrays.offsets_of(words != template)
-    parts = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))]
-    for width in widths:
-        for view in (words, template):
-            hashes = arrays.window_hashes(view, width)
-            starts = np.arange(len(hashes)) if bloom is None else _may_match(hashes, bloom.value)
-            texts = np.searchsorted(offsets, starts, "right") - 1
-            wanted = starts + width <= offsets[texts + 1]
-            if bloom is None:
-                wanted &= np.minimum(n_words[texts], matching.window) == width
-            if view is template:
-                n_slots = slots[starts + width] - slots[starts]
-                wanted &= (n_slots > 0) & (width - n_slots >= matching.min_literals)
-            parts.append((starts[wanted], np.full(wanted.sum(), width), hashes[starts[wanted]]))
-    starts, sizes, hashes = map(np.concatenate, zip(*parts, strict=True))
-    texts = np.searchsorted(offsets, starts, "right") - 1
-    return {name: rows[name].take(texts) for name in _DOCUMENT} | {
-        "n_words": n_words[texts],
-        "position": starts - offsets[texts],
-        "hash": hashes.view(np.int64),
-        "words": arrays.list_column(words[arrays.ranges(starts, sizes)].view(np.int64), arrays.offsets_of(sizes)),
+    hashes, is_template = arrays.window_hashes(view.tokens, width), view.tokens is not view.values
+    starts = np.arange(len(hashes)) if bloom is None else bloom.passing(hashes)
+    texts = np.searchsorted(view.offsets, starts, "right") - 1
+    wanted, places = starts + width <= view.offsets[texts + 1], starts[:, None] + np.arange(width)
+    if bloom is None:
+        wanted &= np.minimum(np.diff(view.offsets)[texts], matching.window) == width
+    if is_template:
+        literals = (view.tokens[places] == view.values[places]).sum(axis=1)
+        wanted &= (literals < width) & (literals >= matching.min_literals)
+    starts, texts = starts[wanted], texts[wanted]
+    first_word = view.starts[view.offsets[texts]]
+    values = view.values[places[wanted]].ravel().view(np.int64)
+    windows = {
+        "text": texts,
+        "is_template": np.full(len(starts), is_template),
+        "position": starts - view.offsets[texts],
+        "first": view.starts[starts] - first_word,
+        "last": view.starts[starts + width] - first_word - 1,
+        "hash": hashes[starts].view(np.int64),
+        "values": arrays.list_column(values, np.arange(len(starts) + 1) * width),
     }
+    return pa.table(windows)
 
 
-def _window_table(texts: DataFrame, matching: Matching, widths: list[int], bloom: Broadcast | None) -> DataFrame:
+def _windows(rows: pa.RecordBatch, matching: Matching, widths: list[int], bloom: BloomFilter | None) -> Columns:
+    _, template = views = _canonicalise(rows["text"])
+    found = pa.concat_tables(_windows_of(view, width, matching, bloom) for view in views for width in widths)
+    whole = pa.array(arrays.sums(arrays.mix(template.tokens), template.offsets, np.uint64).view(np.int64))
+    owners = {"doc_id": rows["doc_id"], "row_hash": rows["row_hash"], "template": whole}
+    columns = dict(zip(found.column_names, found.columns, strict=True))
+    return {name: column.take(columns["text"]) for name, column in owners.items()} | columns
+
+
+def _window_table(texts: DataFrame, matching: Matching, widths: list[int], bloom: BloomFilter | None) -> DataFrame:
     keyed = texts.select(*named(row_key("text")), F.make_valid_utf8(text_or_empty()).alias("text"))
     work = partial(_windows, matching=matching, widths=widths, bloom=bloom)
     return map_slices(keyed, work, _WINDOWS, "text", _SLICE_BYTES)
 
 
-def _bloom_filter(windows: DataFrame) -> np.ndarray:
-    """The 2^26 bits, 8 MB, that the windows' hashes set."""
-    halves = F.array("hash", F.shiftrightunsigned("hash", 32))
-    bits = windows.select(F.explode(halves).alias("half")).select(F.pmod("half", F.lit(1 << _FILTER_BITS)).alias("bit"))
-    cells = bits.groupBy(F.shiftright("bit", 6).alias("cell")).agg(F.expr("bit_or(shiftleft(1L, bit % 64)) AS bits"))
-    table, bloom = cells.toArrow(), np.zeros(1 << _FILTER_BITS - 6, np.int64)
-    bloom[table["cell"].to_numpy()] = table["bits"].to_numpy()
-    return bloom
+def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    widths = list(range(min(matching.min_literals, matching.window), matching.window + 1))
+    return _window_table(benchmark.select(F.col("item_id").alias("doc_id"), "text"), matching, widths, None)
+
+
+def _without_windows(benchmark: DataFrame, windows: DataFrame) -> DataFrame:
+    return without(benchmark, {"row_hash": row_key("text")["row_hash"]}, windows.select("row_hash").distinct())
+
+
+def unmatchable_items(benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """The rows of ``benchmark`` that no document can leak, because they have under ``min_literals`` words."""
+    return _without_windows(benchmark, _item_windows(benchmark, matching))
+
+
+def _telling_windows(windows: DataFrame, max_sharing: int) -> DataFrame:
+    """The items' windows that have any of their ``own`` words, with those, and the item's number ``n_own``."""
+    sharing = windows.groupBy("hash").agg((F.count_distinct("template") > max_sharing).alias("is_common"))
+    words = join_on(windows, sharing, ["hash"]).repartition(*_DOCUMENT)
+    words = words.withColumn("word", F.explode(F.sequence("first", "last")))
+    item = Window.partitionBy(*_DOCUMENT)
+    words = words.withColumn("is_common", F.bool_or("is_common").over(Window.partitionBy(*_DOCUMENT, "word")))
+    own = words.withColumn("is_own", ~F.col("is_common") | F.bool_and("is_common").over(item)).where("is_own")
+    counted = own.withColumn("n_own", F.dense_rank().over(item.orderBy("word")))
+    counted = counted.withColumn("n_own", F.max("n_own").over(item))
+    return counted.groupBy(*windows.columns, "n_own").agg(F.collect_list("word").alias("own"))
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """A row per document and leaked item, with the item's ``matched_words``."""
-    items = benchmark.select(F.col("item_id").alias("doc_id"), "text")
-    possible = list(range(min(matching.min_literals, matching.window), matching.window + 1))
-    known = Interim(_window_table(items, matching, possible, None).distinct()).rows
-    widths = sorted(width for (width,) in known.select(F.size("words")).distinct().collect())
-    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(known))
-    passing = Interim(_window_table(docs, matching, widths, bloom).drop("n_words").distinct()).rows
-
-    known = known.toDF("item_id", "item_hash", "item_length", "item_position", "hash", "item_words")
-    pair = [*_DOCUMENT, "item_id", "item_hash", "item_length"]
+    windows = Interim(_item_windows(benchmark, matching).distinct()).rows
+    if too_short := _without_windows(benchmark, windows).count():
+        logger.warning("%d benchmark items are too short to be found; unmatchable_items lists them", too_short)
+    known = Interim(_telling_windows(windows, matching.max_sharing)).rows
+    widths = sorted(width for (width,) in known.select(F.size("values")).distinct().collect()) or [matching.window]
+    passing = _window_table(docs, matching, widths, BloomFilter(known)).select(*_DOCUMENT, "position", "hash", "values")
+
+    known = prefix_columns(known, "item_").withColumnRenamed("item_hash", "hash")
+    pair = [*_DOCUMENT, *_ITEM, "item_n_own"]
     aligned = (
-        join_on(passing, known, ["hash"])
+        join_on(Interim(passing.distinct()).rows, known, ["hash"])
         .repartition(*pair)
         .select(
             *pair,
-            (F.col("position") - F.col("item_position")).alias("shift"),
-            (F.col("words") == F.col("item_words")).alias("is_verbatim"),
-            "item_position",
-            F.posexplode(F.arrays_zip("words", "item_words")).alias("step", "both"),
+            F.struct("item_is_template", F.col("position") - F.col("item_position")).alias("shift"),
+            (F.col("values") == F.col("item_values")).alias("is_verbatim"),
+            F.inline(F.arrays_zip("values", "item_values", "item_own")),
         )
-        .withColumns({"word": F.col("both.words"), "item_word": F.col("both.item_words")})
     )
-    slot, alignment = Window.partitionBy(*pair, "shift", "item_word"), Window.partitionBy(*pair, "shift")
-    checked = aligned.withColumn("is_steady", F.min("word").over(slot) == F.max("word").over(slot))
+    slot, alignment = Window.partitionBy(*pair, "shift", "item_values"), Window.partitionBy(*pair, "shift")
+    checked = aligned.withColumn("is_steady", F.min("values").over(slot) == F.max("values").over(slot))
     checked = checked.withColumn("is_consistent", F.bool_and("is_steady").over(alignment))
     return (
         checked.where(F.col("is_verbatim") | F.col("is_consistent"))
         .groupBy(*pair)
         .agg(
-            F.count_distinct(F.col("item_position") + F.col("step")).alias("matched_words"),
+            F.count_distinct("item_own").alias("matched_words"),
             F.bool_or(~F.col("is_verbatim")).alias("reparameterised"),
         )
-        .where(F.col("matched_words") >= F.least("item_length", F.lit(matching.min_words)))
+        .where(F.col("matched_words") >= F.least("item_n_own", F.lit(matching.min_words)))
     )
 
 
@@ -193,18 +243,20 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     """For each ``(doc_id, text)`` row, whether it is ``contaminated`` by an ``(item_id, text)`` of ``benchmark``.
 
     Also returns the sorted ``item_ids``, the most ``matched_words`` of one item, and whether a match is
-    ``reparameterised``. Case, punctuation and spacing never matter. A number starts with a digit or is an English
-    numeral, and a name is any other capitalised word that isn't a usual sentence opener.
+    ``reparameterised``. In a copy, case, punctuation and spacing never matter. A number starts with a digit or is an
+    English numeral, and a name is any other capitalised word that isn't a usual sentence opener. Several in a row
+    are one value, unless punctuation parts them.
 
     - A null or empty text, on either side, matches nothing. An item with a null id contaminates but isn't listed.
-      Texts may have any length.
+      Texts may have any length. A tie with ``min_words`` is a leak. Items that are too short to be found are
+      counted in a warning, and :func:`unmatchable_items` returns them.
     - Every input row gives one output row, also with a null or repeated ``doc_id``. No documents give no rows,
       and an empty benchmark leaves all clean.
     - Other columns are ignored.
     """
     found = _leaks(docs, benchmark, matching).groupBy(*_DOCUMENT)
     found = found.agg(
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.sort_array(F.collect_set("item_doc_id")).alias("item_ids"),
         F.max("matched_words").alias("matched_words"),
         F.bool_or("reparameterised").alias("reparameterised"),
     )

@@ -1,9 +1,11 @@
 """The questions here are made up for the tests."""
 
 import random
+import re
 
-from cdcflow.llm.decontamination import drop_contaminated, find_contamination
-from tests.llm.corpus import bag, documents, odd_rows, prose
+from cdcflow.llm import decontamination
+from cdcflow.llm.decontamination import drop_contaminated, find_contamination, unmatchable_items
+from tests.llm.corpus import bag, documents, edited, odd_rows, prose
 
 QUESTION = "{0} walks {1} {4} to the market and buys {2} ripe pears there. {3} then carries all {5} pears back home."
 ITEM = QUESTION.format("Tom", 3, 12, "Tom", "km", 12)
@@ -43,6 +45,75 @@ def test_finds_copies_and_consistent_variants_and_nothing_else(spark):
     assert bag(clean, "doc_id", "text") == bag(documents(spark, expected), "doc_id", "text")
 
 
+def slots_of(text, as_template):
+    """Each token with its value and the numbers of its words, for ASCII text."""
+    slots, end = [], 0
+    for number, match in enumerate(re.finditer(r"[A-Za-z]*\d+(?:[.,]\d+)*|[A-Za-z]+", text)):
+        word = token = match.group().lower()
+        if as_template and (word[0].isdigit() or word in decontamination.NUMBER_WORDS.split()):
+            token = "<number>"
+        elif as_template and word in decontamination.UNIT_WORDS.split():
+            token = "<unit>"
+        elif as_template and match.group()[0].isupper() and word not in decontamination.OPENING_WORDS.split():
+            token = "<name>"
+        if not (slots and slots[-1][0] == token != word and text[end : match.start()] in list(" -'/:")):
+            slots.append((token, [], []))
+        slots[-1][1].append(word)
+        slots[-1][2].append(number)
+        end = match.end()
+    return slots
+
+
+def words_matched(item, text):
+    """How many of the item's words are in a matching window, trying every alignment of the two texts."""
+    covered = set()
+    for as_template in (False, True):
+        ours, theirs = slots_of(item, as_template), slots_of(text, as_template)
+        for shift in range(-len(ours), len(theirs)):
+            pairs = list(zip(ours[max(-shift, 0) :], theirs[max(shift, 0) :]))
+            windows = [pairs[n : n + 8] for n in range(len(pairs) - 7)]
+            windows = [own for own in windows if all(a[0] == b[0] for a, b in own)]
+            windows = [own for own in windows if sum(a[0][0] != "<" for a, _ in own) >= 4]
+            values = {(*a[1], "is", *b[1]): tuple(a[1]) for own in windows for a, b in own}
+            for own in windows:
+                if len(values) == len(set(values.values())) or all(a[1] == b[1] for a, b in own):
+                    covered.update(number for a, _ in own for number in a[2])
+    return len(covered)
+
+
+def test_values_of_several_words_are_found_and_all_equals_brute_force(spark):
+    rng = random.Random(9)
+    names = ["Mary Ann", "Jean-Luc O'Neil", "Ana Maria Lopez Garcia", "Bo"]
+    numbers = ["twenty-five", "two hundred six", "1,200", "3/4", "7"]
+
+    def variant(consistent):
+        name, count = rng.choice(names), rng.choice(numbers)
+        again = (name, count) if consistent else (rng.choice(names), rng.choice(numbers))
+        text = QUESTION.format(name, rng.choice(numbers), count, again[0], rng.choice(["km", "miles"]), again[1])
+        return text.replace("7 km", "7km")
+
+    texts = [variant(True) for _ in range(60)] + [edited(rng, variant(False), n % 3) for n in range(90)]
+    rows = [(n, f"Homework, Part Two: {text} Show your work.") for n, text in enumerate(texts)]
+    rows.append((-1, QUESTION.format("Tom", 3, "one hundred and five", "Tom", "km", "one hundred and five")))
+    found = find_contamination(documents(spark, rows), spark.createDataFrame([(1, ITEM)], BENCHMARK))
+    matched = dict(found.select("doc_id", "matched_words").collect())
+    assert [matched[n] for n in range(-1, 60)] == [21] * 61
+    expected = [count if (count := words_matched(ITEM, text)) >= 13 else 0 for _, text in rows[:-1]]
+    assert [matched[n] for n in range(150)] == expected and expected.count(0) > 20
+
+
+def test_a_shared_instruction_leaks_nothing_and_items_may_be_very_long_or_short(spark):
+    rng = random.Random(10)
+    instruction = "read the following question with care and then answer it in a single word without giving reasons"
+    items = [(n, f"{instruction} {prose(rng, 20)}") for n in range(300)] + [(300, prose(rng, 20_000)), (301, "a b c")]
+    rows = [(n, f"{prose(rng, 10)} {instruction} {prose(rng, 10)}") for n in range(100)]
+    rows += [(100, items[7][1]), (101, " ".join(items[300][1].split()[15_000:15_020]))]
+    benchmark = spark.createDataFrame(items, BENCHMARK)
+    found = find_contamination(documents(spark, rows), benchmark).where("contaminated")
+    assert {row.doc_id: row.item_ids for row in found.collect()} == {100: [7], 101: [300]}
+    assert bag(unmatchable_items(benchmark), "*") == {(301, "a b c"): 1}
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), spark.createDataFrame([(1, ITEM)], BENCHMARK)).isEmpty()
     assert drop_contaminated(documents(spark, [(1, ITEM)]), spark.createDataFrame([], BENCHMARK)).count() == 1
