@@ -15,7 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cdcflow.functions.counts import count_where, or_zero
+from cdcflow.llm.blocks import Interim
 from cdcflow.llm.rows import once, text_or_empty
+from cdcflow.operators.joins import join_on
 
 PART_TYPE = "struct<type:string,text:string,uri:string,width:int,height:int,seconds:double,pages:int>"
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
@@ -91,6 +94,15 @@ def _placeholder(kind: str, number: Column, n_tokens: Column) -> Column:
     return _visited(F.concat(F.lit(f"<|{kind}:"), number.cast("string"), F.lit("|>")), n_tokens)
 
 
+def _with_earlier_attachments(turns: DataFrame) -> DataFrame:
+    """Add how many attachments the ``earlier`` segments of a turn's conversation have. Only their totals meet."""
+    attachments = count_where(F.col("parts"), lambda part: _type_of(part) != "text")
+    totals = turns.where(attachments > 0).groupBy("conv_id", "segment").agg(F.sum(attachments).alias("own"))
+    so_far = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("segment"))
+    earlier = totals.select("conv_id", "segment", (F.sum("own").over(so_far) - F.col("own")).alias("earlier"))
+    return join_on(turns, Interim(earlier.where("earlier > 0")).rows, ["conv_id", "segment"], "left", match_nulls=True)
+
+
 def _placed_parts(turns: DataFrame, visitor: PartVisitor, segment_turns: int) -> DataFrame:
     """A row per part, with its ``piece`` of the formatted text and the offset of its body."""
     own = turns.select(
@@ -100,7 +112,8 @@ def _placed_parts(turns: DataFrame, visitor: PartVisitor, segment_turns: int) ->
         F.col("parts").cast(f"array<{PART_TYPE}>").alias("parts"),
     ).withColumn("segment", F.floor(F.col("turn") / segment_turns))
     segment = Window.partitionBy("conv_id", "segment")
-    numbered = own.withColumn("place", F.row_number().over(segment.orderBy("turn", "role", "parts")))
+    place = F.row_number().over(segment.orderBy("turn", "role", "parts"))
+    numbered = _with_earlier_attachments(own).withColumn("place", place)
     parts = numbered.select("*", F.array_size("parts").alias("count"), F.posexplode_outer("parts").alias("n", "part"))
     so_far = segment.orderBy("place", "n").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -110,7 +123,7 @@ def _placed_parts(turns: DataFrame, visitor: PartVisitor, segment_turns: int) ->
     return (
         parts.drop("parts")
         .withColumns({"is_text": _type_of(F.col("part")) == "text", "is_first": is_first})
-        .withColumn("number", F.count_if(~F.col("is_text")).over(so_far))
+        .withColumn("number", or_zero("earlier") + F.count_if(~F.col("is_text")).over(so_far))
         .withColumn("visited", visitor.visit(F.col("part"), F.col("number")))
         .withColumn("piece", F.concat(F.when(is_first, heading).otherwise("\n"), body, ending))
         .withColumn("end", F.sum(F.octet_length("piece")).over(so_far) - F.octet_length(ending))
@@ -126,7 +139,8 @@ def format_conversations(
     Returns a row per ``conv_id`` and ``segment`` of ``segment_turns`` turn numbers, so an ordinary conversation is
     one row and an endless one is spread over tasks. It has the ``formatted`` text, ``n_turns``, the expanded
     ``n_tokens`` with three for each turn's frame, ``loss_spans`` around the texts of ``loss_role``, and
-    ``attachments`` with the number, type, uri, span and tokens of each placeholder. Spans are UTF-8 byte offsets.
+    ``attachments`` with the number, type, uri, span and tokens of each placeholder. Numbers run on through the
+    segments, so their texts joined are the conversation's. Spans are UTF-8 byte offsets in their own row's text.
 
     - A null role or text is empty, a part without a type is text, and a turn without parts has an empty body. A
       part of an unknown type is kept as ``<|attachment:n|>``. Roles are URL-encoded. Texts may have any length.

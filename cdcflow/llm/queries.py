@@ -5,12 +5,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcflow.llm.blocks import Interim
 from cdcflow.llm.boilerplate import drop_boilerplate
 from cdcflow.llm.bpe import decode_tokens, encode_texts, read_ranks
+from cdcflow.llm.chat import format_conversations, masked_texts, parse_turns, text_parts
 from cdcflow.llm.collocations import mine_collocations
 from cdcflow.llm.decontamination import find_contamination
 from cdcflow.llm.near_duplicates import near_duplicate_groups
@@ -35,6 +36,41 @@ def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(read_table(spark, data_dir, "documents"))
 
 
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Per conversation of text turns, digests of the turns and the loss mask as read back from the formatted text."""
+    formatted = format_conversations(turns.withColumn("parts", text_parts(F.col("text"))))
+
+    def as_lines(turn: Column) -> Column:
+        return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
+
+    read_back = formatted.withColumn("turns", parse_turns(F.col("formatted"))).withColumn(
+        "texts",
+        F.struct(
+            F.col("segment").isNull(),
+            "segment",
+            F.array_join(F.transform("turns", as_lines), "").alias("turns"),
+            F.array_join(masked_texts(F.col("formatted"), F.col("loss_spans")), "").alias("loss"),
+        ),
+    )
+    # A digest needs its whole conversation, so the segments meet here.
+    whole = read_back.groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.sort_array(F.collect_list("texts")).alias("texts"),
+        F.sum(F.length("formatted")).alias("formatted_chars"),
+        F.sum("n_tokens").alias("n_tokens"),
+    )
+    loss = F.array_join("texts.loss", "")
+    return whole.select(
+        "conv_id",
+        "n_turns",
+        F.sha2(F.array_join("texts.turns", ""), 256).alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
+        "formatted_chars",
+        "n_tokens",
+    )
+
+
 def site_boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that are boilerplate at its source."""
     cleaned = drop_boilerplate(read_table(spark, data_dir, "documents"))
