@@ -87,7 +87,7 @@ def _hash_phrases(rows: pa.RecordBatch, length: int) -> Columns:
 
 
 def count_phrases(
-    docs: DataFrame, max_words: int, min_count: int, filter_bits: int = 26, block_bytes: int = 8 << 20
+    docs: DataFrame, max_words: int, min_count: int, filter_bits: int = 26, block_bytes: int = 4 << 20
 ) -> DataFrame:
     """Per ``lang``, every ``phrase`` of up to ``max_words`` words with ``min_count``, its ``length`` and ``count``.
 
@@ -101,7 +101,9 @@ def count_phrases(
     for length in range(max_words + 1):
         count = partial(_count_block, length=length, shorter=shorter) if length else _count_words
         partial_counts = blocks.map_blocks(stored.rows, count, "lang binary, phrase binary, count long")
-        phrases = partial_counts.groupBy(*[F.col(name).cast("string").alias(name) for name in ("lang", "phrase")])
+        as_text = partial_counts.withColumns({name: F.col(name).cast("string") for name in ("lang", "phrase")})
+        # The blocks have added up their own phrases, so a hash table before the shuffle would only cost memory.
+        phrases = as_text.repartition("lang", "phrase").groupBy("lang", "phrase")
         counted = phrases.agg(F.lit(length).alias("length"), F.sum("count").alias("count"))
         levels.append(Interim(counted.where(F.col("count") >= min_count)).rows)
         if 0 < length < max_words:
