@@ -143,7 +143,8 @@ def _squeeze(values: np.ndarray) -> bytes:
 
 def _expand(body: bytes | pa.Buffer, into: np.ndarray) -> np.ndarray:
     planes = np.frombuffer(pa.decompress(body, into.nbytes, "zstd"), np.uint8)
-    _as_bytes(into)[:] = planes.reshape(into.itemsize, len(into)).T
+    for target, plane in zip(_as_bytes(into).T, planes.reshape(into.itemsize, len(into)), strict=True):
+        target[:] = plane
     return into
 
 

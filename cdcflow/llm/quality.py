@@ -27,7 +27,7 @@ from cdcflow.llm.blocks import PARCEL_SCHEMA, Block, Columns, Interim, Mail, Out
 from cdcflow.llm.class_model import KneserNey, fit_kneser_ney, frequent_words
 from cdcflow.llm.rows import named, row_key, text_or_empty, without
 from cdcflow.llm.word_blocks import Texts, Words, store_words
-from cdcflow.llm.word_model import BLOCK_BYTES, WordModel
+from cdcflow.llm.word_model import BLOCK_BYTES, held_out_perplexities
 from cdcflow.operators.joins import join_on
 from cdcflow.operators.keyed import first_by_key
 
@@ -159,10 +159,7 @@ def _score_half(texts: Texts, half: int, frequent: np.ndarray, order: int) -> Da
     learned = replace(texts, choose=lambda roles: (roles["half"] != half) & ~roles["is_copy"])
     score = partial(_score_classes, model=fit_kneser_ney(learned, frequent, order))
     by_classes = Interim(scored.visit(score, "block long, row long, perplexity double")).rows
-    model = WordModel.fit(learned, order)
-    by_words = model.perplexities(scored)
-    model.discard()
-    return by_classes.join(by_words, _PLACE)
+    return by_classes.join(held_out_perplexities(learned, scored, order), _PLACE)
 
 
 def _scored(docs: DataFrame, rules: QualityRules) -> DataFrame:

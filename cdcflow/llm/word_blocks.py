@@ -20,7 +20,7 @@ from cdcflow.llm import arrays, blocks
 from cdcflow.llm.blocks import Block, Bucketed, Columns, Mail
 
 # Work that would fill the disks at once can go through the blocks in this many parts.
-WAVES = 8
+WAVES = 4
 SHAPE_MASK = np.uint64(0xFF)
 
 _HASH_MASK = np.uint64(2**64 - 2**24)
@@ -91,6 +91,7 @@ class Texts:
     size: int
     roles: Mail | None = None
     choose: Callable[[np.ndarray], np.ndarray] | None = None
+    wave: int | None = None
 
     def visit(self, work: Callable[..., Columns], schema: str, *mails: Mail) -> DataFrame:
         """Call ``work(number, words, *received)`` once per block, with what each mail has for it."""
@@ -101,17 +102,15 @@ class Texts:
                 return work(number, Words.of(block), *received)
             return work(number, Words.of(block, choose(received[0][0])), *received[1:])
 
-        mails = mails if choose is None else (self.roles, *mails)
-        return blocks.visit(self.blocks, run, schema, *mails) if mails else blocks.map_blocks(self.blocks, run, schema)
+        own, mails = self.blocks, mails if choose is None else (self.roles, *mails)
+        if self.wave is not None:
+            own = own.where(F.col("wave") == self.wave)
+            mails = [Mail(parcels.where(_wave_of("receiver") == self.wave), dtype) for parcels, dtype in mails]
+        return blocks.visit(own, run, schema, *mails) if mails else blocks.map_blocks(own, run, schema)
 
     def waves(self) -> list[Texts]:
         """The same texts in ``WAVES`` parts."""
-
-        def part(wave: int) -> Texts:
-            own = self.roles and self.roles._replace(parcels=self.roles.parcels.where(_wave_of("receiver") == wave))
-            return replace(self, blocks=self.blocks.where(F.col("wave") == wave), roles=own)
-
-        return list(map(part, range(WAVES)))
+        return [replace(self, wave=wave) for wave in range(WAVES)]
 
 
 def _wave_of(block: str) -> Column:

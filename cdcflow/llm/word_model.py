@@ -10,6 +10,7 @@ shards, which find them by binary search. Neither blocks nor shards are ever shu
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial, reduce
 from itertools import pairwise
@@ -33,6 +34,7 @@ BLOCK_BYTES, BUCKET_WORDS = 7 << 20, 1_000_000
 
 # Within its shard an n-gram is known by this many bits, so about one unseen n-gram in a million passes as seen.
 _KEY_BITS = 40
+_SHARDS_PER_TASK, _LARGE_FROM = 6, 32
 _BEGIN, _END = np.uint64(1), np.uint64(2)
 _COUNT = [("count", "f4")]
 # As a context: the counts of what follows, and how much the discounts take from them.
@@ -57,10 +59,9 @@ def _tally(length: int, order: int) -> np.dtype:
 
 
 class _Grams(NamedTuple):
-    """Distinct n-grams in the order of their ``hashes``, a position where each ``ends``, and each position's one."""
+    """Distinct n-grams in the order of their ``hashes``, and the ``places`` of those that end at each position."""
 
     hashes: np.ndarray
-    ends: np.ndarray
     places: np.ndarray
 
 
@@ -68,30 +69,44 @@ class _Marked:
     """Texts with a mark before and after each."""
 
     def __init__(self, words: Words):
+        self._words, self._hashes = words, []
         self.offsets = words.offsets + 2 * np.arange(len(words.offsets))
-        marks = np.tile([_BEGIN, _END], len(words.rows))
-        self._before = np.insert(words.codes, np.repeat(words.offsets, 2)[1:-1], marks)
-        self._hashes = [np.repeat(words.langs, np.diff(self.offsets))]
 
     def _sorted(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        while len(self._hashes) <= length:
-            self._hashes.append(arrays.mix(self._hashes[-1] + self._before))
+        """The hashes of all n-grams in order, where those end, and which differ from the one before."""
+        if not self._hashes:
+            marks = np.tile([_BEGIN, _END], len(self._words.rows))
+            self._before = np.insert(self._words.codes, np.repeat(self._words.offsets, 2)[1:-1], marks)
+            self._hashes.append(arrays.mix(np.repeat(self._words.langs, np.diff(self.offsets)) + self._before))
+        while len(self._hashes) < length:
             self._before = np.roll(self._before, 1)
             self._before[self.offsets[:-1]] = _BEGIN
-        order = arrays.leading_order(self._hashes[length])
-        hashes = self._hashes[length].take(order)
-        runs = arrays.run_offsets(hashes)
-        return hashes.take(runs[:-1]), order, runs
+            self._hashes.append(arrays.mix(self._hashes[-1] + self._before))
+        order = arrays.leading_order(self._hashes[length - 1])
+        hashes, is_new = self._hashes[length - 1].take(order), np.ones(len(order), bool)
+        is_new[1:] = hashes[1:] != hashes[:-1]
+        return hashes, order, is_new
 
     def hashes(self, length: int) -> np.ndarray:
-        return self._sorted(length)[0]
+        """The distinct n-grams in order. The empty one is just the language."""
+        if length == 0:
+            return np.unique(self._words.langs)
+        hashes, _, is_new = self._sorted(length)
+        return hashes.compress(is_new)
+
+    def ends(self, length: int) -> np.ndarray:
+        """A position where each of those ends."""
+        _, order, is_new = self._sorted(length)
+        return order.compress(is_new)
 
     def grams(self, length: int) -> _Grams:
-        hashes, order, runs = self._sorted(length)
-        steps, places = np.zeros(len(order), np.int32), np.empty(len(order), np.int32)
-        steps[runs[1:-1]] = 1
-        places[order] = np.cumsum(steps, dtype=np.int32)
-        return _Grams(hashes, order.take(runs[:-1]), places)
+        if length == 0:
+            langs, places = np.unique(self._words.langs, return_inverse=True)
+            return _Grams(langs, np.repeat(places, np.diff(self.offsets)))
+        hashes, order, is_new = self._sorted(length)
+        places = np.empty(len(order), np.int32)
+        places[order] = np.cumsum(is_new, dtype=np.int32) - 1
+        return _Grams(hashes.compress(is_new), places)
 
 
 def _send(number: int, hashes: np.ndarray, buckets: int, dtype: np.dtype, **tally: np.ndarray) -> Columns:
@@ -111,14 +126,15 @@ def _pass_on(
 ) -> Columns:
     """Add the longer n-grams that this block had first to their suffixes and their contexts."""
     texts, own = _Marked(words), np.flatnonzero(firsts[0]["count"])
-    grams, counts, ends = texts.grams(length), firsts[0]["count"][own], texts.grams(length + 1).ends[own]
+    grams, counts, ends = texts.grams(length), firsts[0]["count"][own], texts.ends(length + 1)[own]
     # Nothing can precede an n-gram that begins a text, so it keeps its plain count.
-    extensions = np.where(arrays.ranges(0, np.diff(texts.offsets))[ends] < length, counts, 1)
-    size, contexts = len(grams.hashes), grams.places[ends - 1]
+    begins = np.zeros(len(grams.places), bool)
+    begins[arrays.ranges(texts.offsets[:-1], np.minimum(np.diff(texts.offsets), length))] = True
+    size, contexts = len(grams.hashes), grams.places.take(ends - 1).astype(np.int64)
     tally = {
-        "count": np.bincount(grams.places[ends], extensions, size),
+        "count": np.bincount(grams.places.take(ends), np.where(begins.take(ends), counts, 1), size),
         "total": np.bincount(contexts, counts, size),
-        "left": np.bincount(contexts, taken[np.minimum(counts, 3).astype(np.int8)], size),
+        "left": np.bincount(contexts, taken.take(counts.astype(np.int64), mode="clip"), size),
     }
     return _send(number, grams.hashes, buckets, dtype, **tally)
 
@@ -156,64 +172,74 @@ def _look_up(bucket: int, shard: Block, asked: _Received, dtype: np.dtype) -> Co
 
 def _score(number: int, words: Words, *received: _Received, taken: list[np.ndarray]) -> Columns:
     texts, sizes = _Marked(words), np.diff(words.offsets) + 1
-    ends, probability = arrays.ranges(texts.offsets[:-1] + 1, sizes), np.full(sizes.sum(), 1 / SPELLINGS)
+    probability = np.full(texts.offsets[-1], 1 / SPELLINGS)
     tallies = (found.take(texts.grams(length).places) for length, (found, _) in enumerate(received))
     for discount, (shorter, longer) in zip(taken[1:], pairwise(tallies), strict=True):
-        context, count = shorter.take(ends - 1), longer["count"][ends]
-        kept = count - discount[np.minimum(count, 3).astype(np.int8)] + context["left"] * probability
-        probability = np.where(context["total"] > 0, np.minimum(kept / np.maximum(context["total"], 1), 1), probability)
-    totals = arrays.sums(np.log10(probability), arrays.offsets_of(sizes), np.float64)
+        count, total, left = longer["count"][1:], shorter["total"][:-1], shorter["left"][:-1]
+        kept = count - discount.take(count.astype(np.int64), mode="clip") + left * probability[1:]
+        probability[1:] = np.where(total > 0, np.minimum(kept / np.maximum(total, 1), 1), probability[1:])
+    probability[texts.offsets[:-1]] = 1
+    totals = arrays.sums(np.log10(probability), texts.offsets, np.float64)
     return {"block": np.full(len(sizes), number), "row": words.rows, "word_perplexity": 10 ** (-totals / sizes)}
 
 
 @dataclass
 class WordModel:
-    """For each n-gram length from 0, a table of ``buckets`` shards and what the discounts take from counts 0 to 3.
+    """For each n-gram length from 0, a table of shards and what the discounts take from counts 0 to 3.
 
     The discounts are estimated over all languages. A language that the model has never seen gets the uniform choice.
     """
 
+    order: int
     buckets: int
-    shards: list[DataFrame] = field(default_factory=list)
-    taken: list[np.ndarray] = field(default_factory=list)
-    tables: list[Interim] = field(default_factory=list)
+    shards: dict[int, DataFrame] = field(default_factory=dict)
+    taken: dict[int, np.ndarray] = field(default_factory=dict)
+    tables: dict[int, Interim] = field(default_factory=dict)
 
     @property
     def is_large(self) -> bool:
         """Whether working in parts, which changes no result, saves enough disk to be worth the further jobs."""
-        return self.buckets >= 4 * WAVES
-
-    @classmethod
-    def fit(cls, texts: Texts, order: int, bucket_words: int = BUCKET_WORDS) -> WordModel:
-        model, firsts = cls(blocks.bucket_count(texts.size, bucket_words)), []
-        for length in range(order, -1, -1):
-            dtype = np.dtype(_KEY.descr + _tally(length, order).descr)
-            count = partial(_pass_on, taken=model.taken[0]) if firsts else _count
-            send = partial(count, length=length, buckets=model.buckets, dtype=dtype)
-            sent = texts.visit(send, PARCEL_SCHEMA, *firsts)
-            # The second pass needs the most room, so it takes a third of the buckets at a time.
-            parts = 3 if length == order - 1 and model.is_large else 1
-            mails = [Mail(sent.where(F.col("receiver") % parts == part), dtype) for part in range(parts)]
-            table = Bucketed([blocks.by_bucket(mail, _build_shard, _COUNTED) for mail in mails], model.buckets, "kind")
-            if firsts:
-                model.tables[-1].discard("kind=parcel")
-            shards, firsts = table.rows.where("kind = 'shard'"), [Mail(table.rows.where("kind = 'parcel'"), _PASSED_ON)]
-            rare = shards.agg(*[F.sum(F.col("rare")[place]) for place in range(4)]).first() if length else [0] * 4
-            model.shards.insert(0, shards.select("block", "body"))
-            model.taken.insert(0, np.array([0, *discounts(*(count or 0 for count in rare))]))
-            model.tables.append(table)
-        return model
-
-    def perplexities(self, texts: Texts) -> DataFrame:
-        """The ``word_perplexity`` of each text, by its ``block`` and ``row``. Many texts are scored in waves."""
-        order, scores = len(self.shards) - 1, []
-        for wave in texts.waves() if self.is_large else [texts]:
-            answers = []
-            for length, shards in enumerate(self.shards):
-                asked = Mail(wave.visit(partial(_ask, length=length, buckets=self.buckets), PARCEL_SCHEMA), _KEY)
-                dtype = _tally(length, order)
-                answers.append(Mail(blocks.visit(shards, partial(_look_up, dtype=dtype), PARCEL_SCHEMA, asked), dtype))
-            scores.append(Interim(wave.visit(partial(_score, taken=self.taken), _SCORES, *answers)).rows)
+        return self.buckets >= _LARGE_FROM
+
+    def _buckets_of(self, length: int) -> int:
+        """There are far fewer words than pairs of them, and fewer languages still."""
+        return blocks.bucket_count(self.buckets, {0: 64, 1: 4}.get(length, 1))
+
+    def fit_level(self, texts: Texts, length: int) -> None:
+        """Store the shards of one length. Those of the next longer one must have been fitted."""
+        buckets, dtype = self._buckets_of(length), np.dtype(_KEY.descr + _tally(length, self.order).descr)
+        longer = self.tables.get(length + 1)
+        firsts = [Mail(longer.rows.where("kind = 'parcel'"), _PASSED_ON)] if longer else []
+        count = partial(_pass_on, taken=self.taken[length + 1]) if longer else _count
+        sent = texts.visit(partial(count, length=length, buckets=buckets, dtype=dtype), PARCEL_SCHEMA, *firsts)
+        # The second pass needs the most room, so it takes half of the buckets at a time.
+        parts = 2 if length == self.order - 1 and self.is_large else 1
+        mails = [Mail(sent.where(F.col("receiver") % parts == part), dtype) for part in range(parts)]
+        built = [blocks.by_bucket(mail, _build_shard, _COUNTED) for mail in mails]
+        self.tables[length] = Bucketed(built, blocks.bucket_count(buckets, _SHARDS_PER_TASK), "kind")
+        if longer:
+            longer.discard("kind=parcel")
+        shards = self.tables[length].rows.where("kind = 'shard'")
+        rare = shards.agg(*[F.sum(F.col("rare")[place]) for place in range(4)]).first() if length else [0] * 4
+        self.shards[length] = shards.select("block", "body")
+        self.taken[length] = np.array([0, *discounts(*(count or 0 for count in rare))])
+
+    def waves(self, texts: Texts) -> list[Texts]:
+        return texts.waves() if self.is_large else [texts]
+
+    def look_up(self, texts: Texts, length: int) -> DataFrame:
+        """Parcels with what the shards of one length know of the texts' n-grams."""
+        asked = Mail(texts.visit(partial(_ask, length=length, buckets=self._buckets_of(length)), PARCEL_SCHEMA), _KEY)
+        answer = partial(_look_up, dtype=_tally(length, self.order))
+        return blocks.visit(self.shards[length], answer, PARCEL_SCHEMA, asked)
+
+    def perplexities(self, texts: Texts, known: Mapping[int, DataFrame] | None = None) -> DataFrame:
+        """The ``word_perplexity`` of each text, by its ``block`` and ``row``. Some lengths may be ``known`` already."""
+        lengths, known, scores = range(self.order + 1), known or {}, []
+        score = partial(_score, taken=[self.taken[length] for length in lengths])
+        for wave in self.waves(texts):
+            answers = [Mail(known[n] if n in known else self.look_up(wave, n), _tally(n, self.order)) for n in lengths]
+            scores.append(Interim(wave.visit(score, _SCORES, *answers)).rows)
         return reduce(DataFrame.union, scores)
 
     def score(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -227,22 +253,23 @@ class WordModel:
 
     def save(self, path: str) -> None:
         """Write the model to a new folder, one Parquet row per shard."""
-        levels = [shards.withColumn("length", F.lit(length)) for length, shards in enumerate(self.shards)]
+        levels = [shards.withColumn("length", F.lit(length)) for length, shards in self.shards.items()]
         writer = reduce(DataFrame.union, levels).write.options(**blocks.LARGE_ROWS)
         writer.partitionBy("length").parquet(f"{path}/shards")
-        settings = F.lit(json.dumps({"buckets": self.buckets, "taken": np.array(self.taken).tolist()}))
+        taken = [self.taken[length].tolist() for length in range(self.order + 1)]
+        settings = F.lit(json.dumps({"buckets": self.buckets, "taken": taken}))
         levels[0].sparkSession.range(1, numPartitions=1).select(settings).write.text(f"{path}/settings")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> WordModel:
         settings = json.loads(spark.read.text(f"{path}/settings").first()[0])
-        shards = spark.read.parquet(f"{path}/shards")
-        levels = [shards.where(F.col("length") == length) for length in range(len(settings["taken"]))]
-        return cls(settings["buckets"], levels, list(np.array(settings["taken"])))
+        shards, taken = spark.read.parquet(f"{path}/shards"), dict(enumerate(np.array(settings["taken"])))
+        levels = {length: shards.where(F.col("length") == length) for length in taken}
+        return cls(max(taken), settings["buckets"], levels, taken)
 
     def discard(self) -> None:
         """Remove the tables that fitting this model wrote."""
-        for table in self.tables:
+        for table in self.tables.values():
             table.discard()
 
 
@@ -251,6 +278,25 @@ def fit_word_model(
 ) -> WordModel:
     """A model of all ``(lang, text)`` rows, to score other text with. The two sizes change only the cost."""
     stored, words = store_words(docs.select(text_or_empty("lang"), text_or_empty()), block_bytes)
-    model = WordModel.fit(words, order, bucket_words)
+    model = WordModel(order, blocks.bucket_count(words.size, bucket_words))
+    for length in range(order, -1, -1):
+        model.fit_level(words, length)
     stored.discard()
     return model
+
+
+def held_out_perplexities(learned: Texts, scored: Texts, order: int, bucket_words: int = BUCKET_WORDS) -> DataFrame:
+    """:meth:`WordModel.perplexities` of some texts under a model of others that is needed for nothing else.
+
+    The longest n-grams are half of the model, so they are looked up and removed before the rest is stored.
+    """
+    model = WordModel(order, blocks.bucket_count(learned.size, bucket_words))
+    model.fit_level(learned, order)
+    longest = [Interim(model.look_up(wave, order)) for wave in model.waves(scored)]
+    model.tables[order].discard("kind=shard")
+    for length in reversed(range(order)):
+        model.fit_level(learned, length)
+    scores = model.perplexities(scored, {order: reduce(DataFrame.union, [answers.rows for answers in longest])})
+    for stored in (model, *longest):
+        stored.discard()
+    return scores

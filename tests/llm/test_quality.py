@@ -87,7 +87,11 @@ def test_the_stored_word_model_is_modified_kneser_ney_across_blocks_buckets_and_
     probability = textbook_kneser_ney([grams(text) for _, text, _ in rows[:70]], order, word_model.SPELLINGS)
     for n, text, _ in rows:
         assert found[n] == pytest.approx(10 ** -np.mean([math.log10(probability(gram)) for gram in grams(text)]))
-    assert found[-1] == pytest.approx(word_model.SPELLINGS)
+    assert found.pop(-1) == pytest.approx(word_model.SPELLINGS)
+
+    learned, scored = (store_words(documents(spark, own).select("lang", "text"), 2000)[1] for own in (rows[:70], rows))
+    at_once = word_model.held_out_perplexities(learned, scored, order, 220 // order).collect()
+    assert sorted(row.word_perplexity for row in at_once) == pytest.approx(sorted(found.values()))
 
 
 def test_noise_foreign_words_and_stock_passages_of_the_usual_shapes_are_rejected(spark):
