@@ -70,7 +70,7 @@ def test_no_rows(spark):
 def test_placeholders_are_numbered_through_all_segments(spark):
     image = [("image", None, "made-up.png", 28, 28, None, None)]
     rows = [(conv, turn, "user", image) for conv in (1, None) for turn in (4095, 4096, 20_000, None)]
-    turns = spark.createDataFrame(rows, f"conv_id long, turn long, role string, parts array<{PART_TYPE}>")
+    turns = spark.createDataFrame(rows, TURNS)
     found = {(row.conv_id, row.segment): row.formatted for row in format_conversations(turns).collect()}
     assert found == {
         (conv, segment): f"<|im_start|>user\n<|image:{number}|><|im_end|>\n"

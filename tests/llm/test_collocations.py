@@ -55,7 +55,8 @@ def test_counts_and_ranks_equal_brute_force(spark):
     assert bag(counts, "lang", "phrase", "length", "count") == Counter(frequent)
     found = bag(rank_collocations(counts, mining), "*")
     assert found == brute_force(expected, mining)
-    assert {row[2] for row in found if row[0] == "ties"} == {"new york city", "old town hall", "old town", "la la la la"}
+    around_ties = {row[2] for row in found if row[0] == "ties"}
+    assert around_ties == {"new york city", "old town hall", "old town", "la la la la"}
 
 
 def test_products_beyond_64_bits_are_exact(spark):
