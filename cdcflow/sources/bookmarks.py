@@ -72,7 +72,9 @@ def _time_spans(versions: DataFrame) -> list[Column]:
 
 
 @contextmanager
-def unread_objects(objects: DataFrame, read: DataFrame | None, with_missing: bool = False) -> Iterator[DataFrame | None]:
+def unread_objects(
+    objects: DataFrame, read: DataFrame | None, with_missing: bool = False
+) -> Iterator[DataFrame | None]:
     """The objects whose key and modification time aren't in ``read``, or None if there are none.
 
     ``read`` has the version of each key that was read last, and is None before the first run. Any other time counts

@@ -22,6 +22,7 @@ from cdcflow.session import cached
 from cdcflow.sources.feed import RECORD_SCHEMA
 from cdcflow.sources.files import partition_value, read_files, write_files
 from cdcflow.sources.folders import Folder
+from cdcflow.streaming.seen import first_seen
 
 BatchHandler = Callable[[DataFrame, str], None]
 
@@ -98,7 +99,7 @@ def first_delivery_writer(records: DataFrame, handle: BatchHandler) -> DataStrea
     """
     identity = ["source_table", "seq"]
     is_told = F.col("source_table").isNotNull() & F.col("seq").isNotNull()
-    new = records.where(is_told).select(*identity).dropDuplicates().withColumn("_is_new", F.lit(True))
+    new = first_seen(records.where(is_told)).withColumn("_is_new", F.lit(True))
 
     def settle(batch: DataFrame, name: str) -> None:
         with computed(batch) as rows:

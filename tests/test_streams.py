@@ -112,6 +112,15 @@ def test_redeliveries_are_dropped_however_late(played):
     assert bag(job.set_aside(), "arrival_no") == {(3,): 1}
 
 
+def test_the_state_has_one_entry_per_range_of_changes(spark, root):
+    numbers = [-(2**63), -1, *range(500), 2**63 - 1]
+    deliver(feed(spark, *[record(seq, campaign()) for seq in numbers]), f"{root}/feed")
+    job = CleanFeed(spark, f"{root}/output")
+    job.run(f"{root}/feed", f"{root}/checkpoint")
+    assert bag(job.read(), "seq") == Counter(zip(numbers))
+    assert spark.read.format("statestore").load(f"{root}/checkpoint").count() == 4
+
+
 def test_the_clean_feed_can_feed_another_stream(spark, root):
     deliver(feed(spark, record(1, progress()), record(1, progress(), arrival_no=2)), f"{root}/feed")
     CleanFeed(spark, f"{root}/deduplicated").run(f"{root}/feed", f"{root}/first")
