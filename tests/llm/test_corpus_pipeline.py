@@ -3,7 +3,7 @@ from pathlib import Path
 
 import corpus_pipeline
 from cdcflow.llm.blocks import Interim
-from cdcflow.session import shared_folder
+from cdcflow.session import session_settings, shared_folder
 from tests.llm.corpus import documents, edited, odd_rows, prose
 
 
@@ -35,7 +35,8 @@ def test_every_stage_s_decisions_take_effect(spark, root):
 def test_no_rows_give_no_rows_and_only_the_result_stays_stored(spark, root):
     documents(spark, []).write.parquet(f"{root}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{root}/benchmark.parquet")
-    shared = Path(shared_folder(spark).removeprefix("file:"))
-    before = set(shared.iterdir())
-    assert corpus_pipeline.run(spark, root).isEmpty()
-    assert len(set(shared.iterdir()) - before) == 1
+    shared_folder(spark)
+    own = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": f"{root}/shared"}
+    with session_settings(spark, own):
+        assert corpus_pipeline.run(spark, root).isEmpty()
+    assert len(list(Path(root, "shared").iterdir())) == 1
