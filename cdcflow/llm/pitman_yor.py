@@ -1,18 +1,16 @@
-"""Scoring documents with a hierarchical Pitman-Yor bigram model of the corpus (Teh, 2006).
+"""Scoring documents with a hierarchical Pitman-Yor n-gram model of the corpus (Teh, 2006).
 
-Each word has a restaurant for the words that follow it. Every table opened there sends a customer to the parent
-restaurant that they all share, which in turn draws on a uniform choice among the known words and one unknown.
+Each context has a restaurant for the words that follow it. Every table opened there sends a customer to the parent
+restaurant, which all contexts that differ only in their first word share. The restaurant of the empty context draws
+on a uniform choice among the known words and one unknown.
 
-The sampler is a blocked Gibbs sampler that needs no restaurant in one place. A gamma variable per restaurant and a
-draw of the parent's distribution make the seatings of all (context, word) pairs independent of each other, so the
-pairs are spread over shards by their hash and a frequent context overloads none. Each sweep sums the tables per
-word, redraws the parent's seating and those variables, and then reseats every pair. Predictive probabilities are
-averaged over the sweeps after the burn-in. Only three totals per sweep are collected.
+Words are numbered and n-grams counted over the whole corpus. :mod:`cdcflow.llm.franchise` samples the seating by
+Gibbs sweeps, and answers each n-gram with its predictive probability, averaged over the sweeps after the burn-in.
+Only three totals per sweep are collected.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -22,8 +20,8 @@ from pyspark.sql import functions as F
 
 from cdcflow.llm import arrays, blocks
 from cdcflow.llm.blocks import BLOCK_SCHEMA, PARCEL_SCHEMA, Block, Columns, Interim, Mail
+from cdcflow.llm.franchise import SCORE, Franchise, PitmanYor
 from cdcflow.llm.rows import doc_id, text_or_empty
-from cdcflow.llm.seating import draw_tables
 
 # A word's id is its bucket, then its rank by frequency there. These two come first.
 _UNKNOWN, _BEGIN = 0, 1
@@ -32,10 +30,6 @@ _BASE_SMOOTHING = 0.1
 
 _WORD = np.dtype([("hash", "u8"), ("count", "u4")])
 _ENTRY = np.dtype([("rank", "u4"), ("count", "i8")])
-_PAIR = np.dtype([("context", "u8"), ("word", "u8"), ("count", "u4")])
-_SUMS = np.dtype([("rank", "u4"), ("customers", "i8"), ("tables", "i8"), ("sent_up", "i8")])
-_DRAWS = np.dtype([(name, "f4") for name in ("scale", "share", "own", "backoff", "customers")])
-_SCORE = np.dtype([("score", "f4")])
 _WITH_TOTALS = f"{PARCEL_SCHEMA}, totals array<double>"
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
@@ -44,31 +38,6 @@ _SCORES = (
 _Received = tuple[np.ndarray, np.ndarray]
 
 
-@dataclass(frozen=True)
-class PitmanYor:
-    """The priors of the context restaurants and of their parent, the sweeps to run, and the size of tasks."""
-
-    discount: float = 0.8
-    strength: float = 10.0
-    parent_discount: float = 0.6
-    parent_strength: float = 10.0
-    burn_in: int = 2
-    samples: int = 3
-    seed: int = 0
-    block_bytes: int = 6 << 20
-    shard_tokens: int = 2_500_000
-
-
-@dataclass(frozen=True)
-class _Parent:
-    """What a sweep leaves of the parent restaurant as a whole."""
-
-    base: float
-    customers: float
-    tables: float
-    shares: float
-
-
 def _tokenise(rows: pa.RecordBatch) -> tuple[Block, int]:
     data, offsets = arrays.flat_bytes(rows["text"])
     hashes, offsets = arrays.word_hashes(arrays.lower_ascii(data), offsets)
@@ -120,114 +89,33 @@ def _number_words(number: int, block: Block, received: _Received, mass: float) -
     return blocks.pack(number, block | numbered)
 
 
-def _block_pairs(block: Block, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A block's distinct pairs with their training counts, their shards, and each token's place among them."""
-    words, tokens = np.append(block["words"], _BEGIN).astype(np.uint64), block["tokens"].astype(np.int64)
-    contexts = np.roll(tokens, 1)
-    contexts[block["offsets"][:-1]] = len(words) - 1
-    found, places = np.unique(contexts << 32 | tokens, return_inverse=True)
-    context, word = words[found >> 32], words[found & 0xFFFFFFFF]
-    shard = blocks.bucket_of(arrays.mix(context * arrays.GOLDEN + word), shards)
-    order, moved = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable"), np.empty(len(found), np.int32)
-    moved[order] = np.arange(len(found))
-    counts = np.bincount(places[_trains(block)], minlength=len(found))
-    return blocks.records(_PAIR, context=context, word=word, count=counts).take(order), shard[order], moved[places]
-
-
-def _send_pairs(number: int, block: Block, shards: int) -> Columns:
-    pairs, receivers, _ = _block_pairs(block, shards)
-    return blocks.send(number, receivers, pairs)
+def _block_grams(block: Block, model: PitmanYor, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's distinct n-grams with their training counts, their shards, and each token's place among them."""
+    words = np.append(block["words"], _BEGIN).astype(np.uint64)
+    columns, places, contexts = [words], block["tokens"], block["tokens"].astype(np.int64)
+    for _ in range(model.order - 1):
+        contexts = np.roll(contexts, 1)
+        contexts[block["offsets"][:-1]] = len(words) - 1
+        found, places = np.unique(contexts << 32 | places, return_inverse=True)
+        columns = [words[found >> 32], *[column[found & 0xFFFFFFFF] for column in columns]]
+    shard = blocks.bucket_of(arrays.mix(columns[-2] * arrays.GOLDEN + columns[-1]), shards)
+    order, moved = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable"), np.empty(len(shard), np.int32)
+    moved[order] = np.arange(len(shard))
+    counts = np.bincount(places[_trains(block)], minlength=len(shard))
+    grams = blocks.records(model.gram_type, words=np.column_stack(columns), count=counts)
+    return grams.take(order), shard[order], moved[places]
 
 
-def _merge_pairs(pairs: np.ndarray) -> tuple[np.ndarray, ...]:
-    """A shard's words; the context, word and count of its distinct pairs; and each record's place among those."""
-    words, indices = arrays.distinct(np.concatenate([pairs["context"], pairs["word"]]))
-    found, places = np.unique(indices[: len(pairs)].astype(np.int64) << 32 | indices[len(pairs) :], return_inverse=True)
-    counts = arrays.totals_by(places, pairs["count"], len(found))
-    return words, (found >> 32).astype(np.int32), found.astype(np.int32), counts, places
+def _send_grams(number: int, block: Block, model: PitmanYor, shards: int) -> Columns:
+    grams, receivers, _ = _block_grams(block, model, shards)
+    return blocks.send(number, receivers, grams)
 
 
-def _open_shard(shard: int, pairs: np.ndarray, senders: np.ndarray, model: PitmanYor) -> Columns:
-    """The sampler's state. A pair seen once has one table for good, so it is kept only in the sums per word."""
-    words, context, word, counts, _ = _merge_pairs(pairs)
-    single, repeated = counts == 1, counts > 1
-    state = {
-        "words": words,
-        "customers": arrays.totals_by(context, counts, len(words)),
-        "single_tables": np.bincount(context[single], minlength=len(words)),
-        "single_sent_up": np.bincount(word[single], minlength=len(words)),
-        "context": context[repeated],
-        "word": word[repeated],
-        "counts": counts[repeated],
-        "tables": np.round(counts[repeated] ** model.discount).astype(np.int64),
-        "table_sums": np.zeros(repeated.sum(), np.int64),
-        "backoff_sums": np.zeros(len(words), np.float32),
-        "parent_sums": np.zeros(len(words), np.float32),
-    }
-    return blocks.pack(shard, state)
-
-
-def _send_sums(shard: int, state: Block) -> Columns:
-    size = len(state["words"])
-    sums = blocks.records(
-        _SUMS,
-        rank=state["words"].astype(np.uint32),
-        customers=state["customers"],
-        tables=state["single_tables"] + arrays.totals_by(state["context"], state["tables"], size),
-        sent_up=state["single_sent_up"] + arrays.totals_by(state["word"], state["tables"], size),
-    )
-    return blocks.send(shard, (state["words"] >> np.uint64(32)).astype(np.int64), sums)
-
-
-def _draw_words(
-    bucket: int, sums: np.ndarray, senders: np.ndarray, model: PitmanYor, sweep: int, parent_weight: float
+def _sum_scores(
+    number: int, block: Block, received: _Received, model: PitmanYor, shards: int, train_tokens: int
 ) -> Columns:
-    """Reseat the parent's customers, and draw each word's share of the parent and its own restaurant's scale."""
-    rng, places = np.random.default_rng([model.seed, sweep, 0, bucket]), sums["rank"].astype(np.int64)
-    customers, tables, sent_up = (arrays.totals_by(places, sums[name], 0) for name in _SUMS.names[1:])
-    parent_tables = draw_tables(sent_up, np.full(len(sent_up), parent_weight), model.parent_discount, rng)
-    own = sent_up - model.parent_discount * parent_tables
-    draws = blocks.records(
-        _DRAWS,
-        scale=model.discount * rng.gamma(model.strength / model.discount + tables),
-        share=rng.gamma(own),
-        own=own,
-        backoff=(model.strength + model.discount * tables) / (model.strength + customers),
-        customers=customers,
-    )
-    totals = sent_up.sum(), parent_tables.sum(), draws["share"].sum(dtype=np.float64)
-    return _with_totals(blocks.send(bucket, senders, draws.take(places)), *totals)
-
-
-def _reseat(shard: int, state: Block, received: _Received, model: PitmanYor, sweep: int, parent: _Parent) -> Columns:
-    """Add the present seating to the averages if it is a sample, and draw the next."""
-    draws, left_over = received[0], model.parent_strength + model.parent_discount * parent.tables
-    if sweep >= model.burn_in:
-        state["table_sums"] += state["tables"]
-        state["backoff_sums"] += draws["backoff"]
-        state["parent_sums"] += (draws["own"] + left_over * parent.base) / (model.parent_strength + parent.customers)
-    if sweep + 1 < model.burn_in + model.samples:
-        drawn = (draws["share"][state["word"]] + left_over * parent.base) / (parent.shares + left_over)
-        rng = np.random.default_rng([model.seed, sweep, 1, shard])
-        state["tables"] = draw_tables(state["counts"], draws["scale"][state["context"]] * drawn, model.discount, rng)
-    else:
-        state = {name: state[name] for name in state if name.endswith("_sums")} | {"all_customers": draws["customers"]}
-    return blocks.pack(shard, state)
-
-
-def _predict(shard: int, state: Block, received: _Received, model: PitmanYor) -> Columns:
-    """Answer each pair with the log10 of its averaged predictive probability."""
-    _, context, word, counts, places = _merge_pairs(received[0])
-    tables = np.minimum(counts, 1).astype(np.float64)
-    tables[counts > 1] = state["table_sums"] / model.samples
-    own = (counts - model.discount * tables) / (model.strength + state["all_customers"][context])
-    passed_up = state["backoff_sums"][context].astype(np.float64) * state["parent_sums"][word] / model.samples**2
-    return blocks.send(shard, received[1], blocks.records(_SCORE, score=np.log10(own + passed_up)[places]))
-
-
-def _sum_scores(number: int, block: Block, received: _Received, shards: int, train_tokens: int) -> Columns:
     n_tokens = np.diff(block["offsets"])
-    score = arrays.sums(received[0]["score"][_block_pairs(block, shards)[2]], block["offsets"], np.float64)
+    score = arrays.sums(received[0]["score"][_block_grams(block, model, shards)[2]], block["offsets"], np.float64)
     return {
         "doc_id": blocks.id_column(block),
         "held_out": ~block["trains"],
@@ -240,30 +128,14 @@ def _sum_scores(number: int, block: Block, received: _Received, shards: int, tra
     }
 
 
-def _sample(pairs: Mail, model: PitmanYor, vocabulary: int) -> Interim:
-    """Run the sweeps. Each one is stored, and replaces the one before."""
-    state = Interim(blocks.by_bucket(pairs, partial(_open_shard, model=model), BLOCK_SCHEMA))
-    rng, parent = np.random.default_rng(model.seed), _Parent(1 / (vocabulary + 1), 0, vocabulary, 0)
-    for sweep in range(model.burn_in + model.samples):
-        scale = model.parent_discount * rng.gamma(model.parent_strength / model.parent_discount + parent.tables)
-        sums = Mail(blocks.map_blocks(state.rows, _send_sums, PARCEL_SCHEMA), _SUMS)
-        draw = partial(_draw_words, model=model, sweep=sweep, parent_weight=scale * parent.base)
-        draws = Interim(blocks.by_bucket(sums, draw, _WITH_TOTALS))
-        parent = _Parent(parent.base, *_totals(draws, 3))
-        reseat = partial(_reseat, model=model, sweep=sweep, parent=parent)
-        before, state = state, Interim(blocks.visit(state.rows, reseat, BLOCK_SCHEMA, Mail(draws.rows, _DRAWS)))
-        before.discard()
-        draws.discard()
-    return state
-
-
 def score_documents(docs: DataFrame, model: PitmanYor = PitmanYor(), held_out: str = "held_out") -> DataFrame:
     """Learn from the ``(doc_id, text)`` rows whose ``held_out`` column is false, and score all rows.
 
     Tokens are the runs of anything but ASCII white space, with A to Z in lower case, and one end per text. Returns
     ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``, the model's log10 probability ``score``, its
-    ``perplexity``, and ``base_score`` from word counts plus 0.1 each, to compare with. Words are told apart by a
-    64-bit hash. Equal input and seed give equal scores.
+    ``perplexity``, and ``base_score`` from word counts plus 0.1 each, to compare with. Words and contexts are told apart
+    by 64-bit hashes. Equal input and seed give equal scores. From order 3 on, a task's memory also follows the
+    distinct n-grams that end in one pair of words.
 
     - A null or empty text is just the end. All unknown words share one probability. A task's memory follows the
       longest text. Without training rows every word is unknown, and scores are 0.
@@ -283,9 +155,8 @@ def score_documents(docs: DataFrame, model: PitmanYor = PitmanYor(), held_out: s
     hashed.discard()
     entries.discard()
 
-    pairs = Mail(blocks.map_blocks(numbered, partial(_send_pairs, shards=shards), PARCEL_SCHEMA), _PAIR)
-    averages = _sample(pairs, model, vocabulary)
-    scores = Interim(blocks.visit(averages.rows, partial(_predict, model=model), PARCEL_SCHEMA, pairs)).rows
-    averages.discard()
-    add_up = partial(_sum_scores, shards=shards, train_tokens=train_tokens)
-    return blocks.visit(numbered, add_up, _SCORES, Mail(scores, _SCORE))
+    send = partial(_send_grams, model=model, shards=shards)
+    grams = Mail(blocks.map_blocks(numbered, send, PARCEL_SCHEMA), model.gram_type)
+    scores = Franchise(grams, shards, vocabulary, model).scores()
+    add_up = partial(_sum_scores, model=model, shards=shards, train_tokens=train_tokens)
+    return blocks.visit(numbered, add_up, _SCORES, Mail(scores.rows, SCORE))

@@ -3,16 +3,26 @@
 All that a seating tells the model is how many tables serve each dish. Given the dish's weight ``x``, its ``c``
 customers sit at ``t`` tables with a probability proportional to ``S(c, t) * x^t``, where the generalised Stirling
 number ``S`` sums over the ways to seat them (Teh, 2006). So one draw reseats all of a dish's customers.
+
+For few customers ``S`` is tabulated. For many it is integrated at the few places that a rejection sampler looks at.
+Both ways draw from the same distribution, up to floating-point rounding.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
-from cdcflow.llm.arrays import run_offsets
+from cdcflow.llm.arrays import offsets_of, run_offsets
 
-EXACT_UP_TO = 512
+TABULATED_UP_TO = 512
 _CELLS_AT_ONCE = 1 << 20
+_CROWDED_AT_ONCE = 2048
+# The path of integration leaves the saddle point in this direction, in panels that double in length.
+_RAY = np.exp(0.625j * np.pi)
+_PANELS = np.append(0, 2.0 ** np.arange(-1, 10))
+_NODES, _NODE_WEIGHTS = np.polynomial.legendre.leggauss(16)
 
 
 def log_stirling(size: int, discount: float) -> np.ndarray:
@@ -27,22 +37,93 @@ def log_stirling(size: int, discount: float) -> np.ndarray:
     return table
 
 
-def _draw_crowded(customers: np.ndarray, weights: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
-    """Draws around the saddle-point estimate of the mean, for dishes with too many customers to tabulate."""
+def _saddle(customers: np.ndarray, tables: np.ndarray, discount: float) -> np.ndarray:
+    """The ``-log z`` at which the tables hold the customers on average, kept clear of the branch point at 0."""
+    low, high = -np.log(customers), np.full(len(customers), 4.0)
+    for _ in range(40):
+        middle = (low + high) / 2
+        z, rest = np.exp(-np.exp(middle)), _log_one_less(-np.exp(middle))
+        too_many = tables * discount * z * np.exp((discount - 1) * rest) > -np.expm1(discount * rest) * (customers + 1)
+        low, high = np.where(too_many, middle, low), np.where(too_many, high, middle)
+    return np.exp(low)
+
+
+def _log_one_less(logs: np.ndarray) -> np.ndarray:
+    """``log(1 - exp(logs))`` of real or complex numbers, without cancellation at either end."""
+    values = np.exp(logs)
+    is_small = np.abs(values) < 0.5
+    small = np.where(is_small, values, 0)
+    return np.where(is_small, 2 * np.arctanh(small / (small - 2)), np.log(-np.expm1(logs)))
+
+
+def log_seatings(customers: np.ndarray, tables: np.ndarray, discount: float) -> np.ndarray:
+    """``log(S(c, t) / c!)`` at a cost that doesn't depend on ``c``.
+
+    That is the coefficient of ``z^c`` in ``((1 - (1 - z)^d) / d)^t / t!``, found by Cauchy's integral over ``-log z``.
+    """
+    start = _saddle(customers, tables, discount)[:, None]
+    c, t = customers[:, None].astype(np.float64), tables[:, None].astype(np.float64)
+    spread = (c + 1) * (1 + (1 - discount) / np.expm1(start) - (c + 1) / t)
+    edges = np.minimum(_PANELS / np.sqrt(np.maximum(spread, start**-2)), np.pi / _RAY.imag)
+    halves = np.diff(edges)[:, :, None] / 2
+    path = start + _RAY * (edges[:, :-1, None] + halves * (1 + _NODES)).reshape(len(c), -1)
+    peak, powers = (t * _log_one_less(discount * _log_one_less(-at)) for at in (start, path))
+    turns = c * (path - start) - peak
+    # A constant adds nothing to the integral. Taking it off keeps the digits where one table seats nearly everyone.
+    is_flat = (peak > -0.01) & (c > 100 * t)
+    flat = np.expm1(np.where(is_flat, powers, 0)) * np.exp(np.where(is_flat, turns, 0))
+    values = np.where(is_flat, flat, np.exp(powers + turns)) * _RAY
+    area = (values.imag * (halves * _NODE_WEIGHTS).reshape(len(c), -1)).sum(axis=1) / np.pi
+    orders = np.array([math.lgamma(count + 1) for count in tables.tolist()])
+    return (peak + c * start)[:, 0] + np.log(area) - tables * np.log(discount) - orders
+
+
+def _likely_tables(customers: np.ndarray, weights: np.ndarray, discount: float) -> tuple[np.ndarray, np.ndarray]:
+    """Saddle-point estimates of the mean and the standard deviation. They affect the speed of a draw only."""
     low, high = np.full(len(customers), -80.0), np.zeros(len(customers))
-    for _ in range(50):
+    for _ in range(60):
         middle = (low + high) / 2
         too_many = weights * -np.expm1(middle) * np.exp(middle * (discount - 1)) > customers
         low, high = np.where(too_many, middle, low), np.where(too_many, high, middle)
     further = weights / discount * -np.expm1(low * discount)
-    return 1 + rng.binomial(customers - 1, np.clip(further / customers, 0, 1))
+    variance = further - customers / (1 + (1 - discount) * np.expm1(-low))
+    centre = np.clip(np.round(further), 1, customers - 1)
+    return centre.astype(np.int64), np.ceil(np.sqrt(np.maximum(variance, 1))).astype(np.int64)
+
+
+def _draw_crowded(customers: np.ndarray, weights: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
+    """Draw by rejection. The log odds are concave in ``t``, so a line through two neighbours lies above them all."""
+
+    def log_odds(tables: np.ndarray, dishes: np.ndarray | slice = slice(None)) -> np.ndarray:
+        return log_seatings(customers[dishes], tables, discount) + tables * np.log(weights[dishes])
+
+    centre, deviation = _likely_tables(customers, weights, discount)
+    firsts, lasts = np.stack([np.ones_like(centre), centre + 1]), np.stack([centre, customers])
+    anchors = np.clip(np.stack([centre - deviation, centre + deviation]), 1, customers - 1)
+    heights = np.stack([log_odds(side) for side in anchors])
+    slopes = np.stack([log_odds(side + 1) for side in anchors]) - heights
+    tops, decay = np.where(slopes > 0, lasts, firsts), np.maximum(np.abs(slopes), 1e-300)
+    covered = -np.expm1(-decay * (lasts - firsts + 1))
+    masses = heights + slopes * (tops - anchors) + np.log(covered / -np.expm1(-decay))
+    upper_share = np.exp(masses[1] - np.logaddexp(*masses))
+
+    tables, waiting = np.empty_like(centre), np.arange(len(centre))
+    while len(waiting):
+        side, place, verdict = rng.random((3, len(waiting)))
+        line = (side < upper_share[waiting]).astype(np.int64), waiting
+        steps = np.minimum(-np.log1p(-place * covered[line]) / decay[line], (lasts - firsts)[line]).astype(np.int64)
+        tables[waiting] = tops[line] + np.where(slopes[line] > 0, -steps, steps)
+        bound = heights[line] + slopes[line] * (tables[waiting] - anchors[line])
+        waiting = waiting[np.log1p(-verdict) > log_odds(tables[waiting], waiting) - bound]
+    return tables
 
 
 def draw_tables(customers: np.ndarray, weights: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
-    """The number of tables of each dish. The draw is exact for up to ``EXACT_UP_TO`` customers."""
+    """The number of tables of each dish, whatever the number of its customers."""
     tables, weights = np.minimum(customers, 1), np.maximum(weights.astype(np.float64), 1e-300)
-    crowded = customers > EXACT_UP_TO
-    tables[crowded] = _draw_crowded(customers[crowded], weights[crowded], discount, rng)
+    crowded = customers > TABULATED_UP_TO
+    for part in filter(len, np.array_split(np.flatnonzero(crowded), crowded.sum() // _CROWDED_AT_ONCE + 1)):
+        tables[part] = _draw_crowded(customers[part], weights[part], discount, rng)
 
     dishes = np.flatnonzero((customers > 1) & ~crowded)
     dishes = dishes[np.argsort(customers[dishes].astype(np.uint16), kind="stable")]
@@ -54,3 +135,23 @@ def draw_tables(customers: np.ndarray, weights: np.ndarray, discount: float, rng
             cumulative = np.cumsum(np.exp(odds - odds.max(axis=0)), axis=0)
             tables[part] = 1 + (cumulative < rng.random(len(part)) * cumulative[-1]).sum(axis=0)
     return tables
+
+
+def draw_unseated(weights: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
+    """The mass of each dish's empty tables: a stable variable, tilted by ``exp(-mass)``, whose mean is its weight.
+
+    It is summed from pieces that Kanter's formula gives with few rejections, so the time follows the weights' sum.
+    """
+    pieces = np.ceil(weights / discount).astype(np.int64)
+    offsets, masses = offsets_of(pieces), np.zeros(len(weights))
+    scales = (weights / discount / np.maximum(pieces, 1)) ** (1 / discount)
+    for first in range(0, offsets[-1], _CELLS_AT_ONCE):
+        waiting = np.searchsorted(offsets, np.arange(first, min(first + _CELLS_AT_ONCE, offsets[-1])), "right") - 1
+        while len(waiting):
+            angle, (wait, limit) = np.pi * (1 - rng.random(len(waiting))), rng.standard_exponential((2, len(waiting)))
+            stable = np.sin(discount * angle) / np.sin(angle) ** (1 / discount)
+            stable *= scales[waiting] * (np.sin((1 - discount) * angle) / wait) ** (1 / discount - 1)
+            accepted = stable < limit
+            np.add.at(masses, waiting[accepted], stable[accepted])
+            waiting = waiting[~accepted]
+    return masses

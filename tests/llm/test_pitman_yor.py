@@ -38,11 +38,41 @@ def test_tables_are_drawn_from_the_restaurant_s_distribution():
 def test_crowded_dishes_continue_the_exact_draws(weight):
     exact, crowded = (
         seating.draw_tables(np.full(3000, count), np.full(3000, weight), 0.8, np.random.default_rng(1)).mean()
-        for count in (seating.EXACT_UP_TO, seating.EXACT_UP_TO + 1)
+        for count in (seating.TABULATED_UP_TO, seating.TABULATED_UP_TO + 1)
     )
     assert crowded == pytest.approx(exact, rel=0.05)
 
 
+@pytest.mark.parametrize("discount", [0.05, 0.6, 0.8, 0.97])
+def test_integrated_stirling_numbers_are_those_of_the_recurrence(discount):
+    table = seating.log_stirling(2000, discount)
+    for customers in (seating.TABULATED_UP_TO + 1, 2000):
+        found = seating.log_seatings(np.full(customers, customers), np.arange(1, customers + 1), discount)
+        assert found + math.lgamma(customers + 1) == pytest.approx(table[customers, 1 : customers + 1], abs=1e-6)
+
+
+def test_integrated_stirling_numbers_hold_for_a_billion_customers():
+    # At a discount of one half they have a closed form.
+    c, tables = 10**9, [1, 2, 50, 30_000, 10**6, 10**8, 10**9 - 3, 10**9]
+    gamma = math.lgamma
+    exact = [gamma(2 * c - t) - gamma(t) - gamma(c - t + 1) - (c - t) * math.log(4) - gamma(c + 1) for t in tables]
+    assert seating.log_seatings(np.full(len(tables), c), np.array(tables), 0.5) == pytest.approx(exact, abs=1e-4)
+
+
+@pytest.mark.parametrize("weight", [0.01, 3.0, 60.0, 200.0, 5000.0, 1e6])
+def test_crowded_dishes_are_drawn_from_the_whole_distribution(weight):
+    odds = seating.log_stirling(700, 0.8)[700] + np.arange(701) * math.log(weight)
+    drawn = seating.draw_tables(np.full(4000, 700), np.full(4000, weight), 0.8, np.random.default_rng(2))
+    exact = np.cumsum(np.exp(odds - np.logaddexp.reduce(odds)))
+    assert np.cumsum(np.bincount(drawn, minlength=701)) / len(drawn) == pytest.approx(exact, abs=0.025)
+
+
+@pytest.mark.parametrize("weight", [0.0, 0.3, 12.5])
+def test_the_mass_of_empty_tables_has_the_tilted_stable_law(weight):
+    masses = seating.draw_unseated(np.full(100_000, weight), 0.6, np.random.default_rng(3))
+    assert (masses.mean(), masses.var()) == pytest.approx((weight, 0.4 * weight), rel=0.05)
+
+
 def chain(rng, length):
     """Text in which a word has only two likely successors."""
     words = [rng.randrange(40)]
@@ -91,3 +121,28 @@ def test_no_rows_and_nothing_to_learn_from(spark):
     assert score_documents(documents(spark, []).withColumn("held_out", F.lit(False)), model).isEmpty()
     (row,) = score_documents(documents(spark, [(1, "a b")]).withColumn("held_out", F.lit(True)), model).collect()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score, row.score) == (3, 0, 0, 0, 0)
+
+
+def test_a_longer_context_learns_what_one_word_cannot_tell(spark):
+    rng = random.Random(4)
+
+    def sums():
+        words = [rng.randrange(7), rng.randrange(7)]
+        while len(words) < 100:
+            words.append((words[-1] + words[-2]) % 7 if rng.random() < 0.9 else rng.randrange(7))
+        return " ".join(map(str, words))
+
+    rows = [(n, sums()) for n in range(200)] + odd_rows(rng)
+    docs = documents(spark, rows).withColumn("held_out", F.col("doc_id") % 10 == 0)
+    perplexity = {}
+    for order in (2, 3):
+        scored = score_documents(docs, PitmanYor(order, block_bytes=20_000, shard_tokens=15_000, **QUICK)).collect()
+        assert len(scored) == len(rows) and all(-math.inf < row.score < 0 for row in scored)
+        perplexity[order] = np.mean([row.perplexity for row in scored if row.held_out and row.n_tokens == 101])
+    assert perplexity[3] < 2 and perplexity[2] > 6
+
+
+@pytest.mark.parametrize("setting", [{"order": 1}, {"samples": 0}, {"discount": 1.0}, {"parent_strength": 0.0}])
+def test_impossible_settings_are_refused(setting):
+    with pytest.raises(ValueError):
+        PitmanYor(**setting)
