@@ -18,7 +18,7 @@ from cdcflow.llm.near_duplicates import near_duplicate_groups
 from cdcflow.llm.packing import pack_documents
 from cdcflow.llm.pitman_yor import score_documents
 from cdcflow.llm.quality import judge_quality
-from cdcflow.llm.repeats import remove_repeats
+from cdcflow.llm.repeats import remove_repeats, repeat_groups
 from cdcflow.llm.sharding import shard_documents
 from cdcflow.llm.token_ids import read_tokenizer
 from cdcflow.llm.warc import assemble_captures, read_warc, write_warc
@@ -112,6 +112,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def maximal_repeat_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every maximal repeat of 50 bytes or more with its parent, and each place under the longest that starts there."""
+    return repeat_groups(read_table(spark, data_dir, "documents"))
+
+
 def pitman_yor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log probability under a model of nine tenths of the documents."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0

@@ -38,8 +38,8 @@ _SEGMENTS_AT_ONCE = 20_000
 _PIECE = [("segment", "u4"), ("column", "u1"), ("length", "u2"), ("first_id", "i8")]
 _Received = tuple[np.ndarray, np.ndarray]
 _FIRST_STEP, _LONGEST_STEP = 128, 1 << 18
-_PLACE = ["block", "row", "doc_id", "start", "before"]
-_PLACE_SCHEMA = "block long, row long, doc_id long, start long, before long"
+_PLACE = ["block", "row", "doc_id", "start", "before", "parent_id"]
+_PLACE_SCHEMA = "block long, row long, doc_id long, start long, before long, parent_id long"
 # What comes before the first byte of a text. It differs from everything, itself included.
 _EDGE = -1
 
@@ -303,6 +303,7 @@ def _openings(
         "doc_id": blocks.id_column(block, texts),
         "start": starts - origins,
         "before": np.where(starts > origins, block["text"][starts - 1].astype(np.int64), _EDGE),
+        "parent_id": pa.nulls(len(texts), pa.int64()),
     }
 
 
@@ -320,11 +321,25 @@ def _common_length(first: bytes, second: bytes) -> int:
     return size - (differing + 7) // 8
 
 
+def _nest(start: np.ndarray, stop: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of nested intervals, children first: the parent of each, and the innermost around each position. None is -1."""
+    parents, innermost, orphans = np.full(len(start), -1), np.full(size, -1), []
+    for interval, (first, end) in enumerate(zip(start.tolist(), stop.tolist(), strict=True)):
+        while orphans and start[orphans[-1]] >= first:
+            child = orphans.pop()
+            parents[child] = innermost[stop[child] : end] = interval
+            end = start[child]
+        innermost[first:end] = interval
+        orphans.append(interval)
+    return parents, innermost
+
+
 def _branch(places: pa.Table, depth: int, step: int) -> pa.Table:
     """Split the places of each ``passage`` of ``depth`` bytes into all the longer passages that some of them share.
 
     Places that all follow the same byte are in no maximal repeat that starts there, and nor is any subset of them.
-    A passage that fills the whole step ``is_open``; the others are maximal.
+    A passage that fills the whole step ``is_open``; the others are maximal. Each place is listed with its longest
+    passage only, and a passage that is the longest of none gets a row without a place.
     """
     places = places.take(pc.sort_indices(places, [("passage", "ascending"), ("after", "ascending")]))
     passages, after, before = places["passage"].to_pylist(), places["after"].to_pylist(), places["before"].to_numpy()
@@ -337,14 +352,19 @@ def _branch(places: pa.Table, depth: int, step: int) -> pa.Table:
         blake2b(after[n][: size - depth], digest_size=8, key=passages[n].to_bytes(8, signed=True)).digest()
         for n, size in zip(start.tolist(), length.tolist(), strict=True)
     ]
-    found = {
-        "passage": np.frombuffer(b"".join(longer), np.int64),
+    ids, (parents, innermost) = np.frombuffer(b"".join(longer), np.int64), _nest(start, stop, len(passages))
+    members, bare = np.flatnonzero(innermost >= 0), np.setdiff1d(np.arange(len(start)), innermost)
+    inherited = places["parent_id"].take(start).combine_chunks()
+    groups = {
+        "parent_id": pc.if_else(parents < 0, inherited, ids[parents]),
+        "passage": ids,
         "length": length,
         "n_occurrences": stop - start,
         "is_open": length == depth + step,
     }
-    members = places.select(_PLACE).take(arrays.ranges(start, stop - start))
-    return pa.table({name: members[name] for name in _PLACE} | {k: v.repeat(stop - start) for k, v in found.items()})
+    listed = places.drop("parent_id").take(pa.concat_arrays([pa.array(members), pa.nulls(len(bare), pa.int64())]))
+    found = pa.table(groups).take(np.append(innermost[members], bare))
+    return pa.table({name: listed[name] for name in _PLACE[:-1]} | {name: found[name] for name in groups})
 
 
 def _extend(places: DataFrame, stored: DataFrame, depth: int, step: int, buckets: int) -> DataFrame:
@@ -357,15 +377,20 @@ def _extend(places: DataFrame, stored: DataFrame, depth: int, step: int, buckets
 
 
 def repeat_groups(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
-    """Every occurrence of the maximal repeats: ``group_id``, ``length``, ``n_occurrences``, ``doc_id``, ``start``.
+    """The maximal repeats as a tree: ``group_id``, ``parent_id``, ``length``, ``n_occurrences``, ``doc_id``, ``start``.
+
+    A group stands for all occurrences of its passage, within a document too, and the passage is maximal: they differ
+    in the byte before it and in the byte after it, or one of them meets the edge of its text. Every such passage of
+    ``min_bytes`` or more has a group, however long it is, and also where all its parts recur elsewhere. Its parent is
+    the longest such passage that it begins with, or null. A place is listed once, in the longest group that starts
+    there, and occurs in all that group's ancestors too. A group with no place of its own has one row with a null
+    ``start``. So there are fewer than two rows per place, however many near copies a text has.
 
-    A group lists all occurrences of its passage, within a document too, and the passage is maximal: they differ in
-    the byte before it and in the byte after it, or one of them meets the edge of its text. Every such passage of
-    ``min_bytes`` or more has a group, however long it is, and also where all its parts recur elsewhere. So the result
-    grows at least with the square of a group of near copies, and of a run of one byte. A task's memory follows the
-    occurrences of the repeats that start with one window.
+    A task's memory follows the occurrences of the repeats that start with one window. The time grows with the square
+    of a run of one byte or phrase, since each place in it is read to the run's end.
 
-    Odd rows are treated as in :func:`remove_repeats`.
+    - A null text is empty, and no rows give no rows. Other columns are ignored.
+    - Every input row has places of its own, so repeated rows repeat each other. A null id is listed as null.
     """
     stored, buckets = _store(docs, search)
     openings = partial(_openings, width=search.min_bytes)
@@ -383,4 +408,4 @@ def repeat_groups(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Dat
         largest = places.agg(F.max("n_occurrences")).collect()[0][0] or 1
         step = max(min(4 * step, _LONGEST_STEP, search.bucket_bytes // largest), _FIRST_STEP)
     groups = reduce(DataFrame.union, closed)
-    return groups.select(F.col("passage").alias("group_id"), "length", "n_occurrences", "doc_id", "start")
+    return groups.select(F.col("passage").alias("group_id"), "parent_id", "length", "n_occurrences", "doc_id", "start")

@@ -58,13 +58,28 @@ def test_the_stack_scan_finds_every_interval_of_banana():
     assert prefix_intervals(np.array([0, 1, 3, 0, 0, 2, 0])).tolist() == [[3, 1, 3], [1, 0, 3], [2, 4, 6]]
 
 
+def occurrences(tree):
+    """Each place of the tree's rows with its own group and with every ancestor, as ``(group, doc_id, start)``."""
+    by_id = {row.group_id: row for row in tree}
+    assert len({row[:4] for row in tree}) == len(by_id)
+    for row in tree:
+        group = None if row.start is None else row
+        while group is not None:
+            yield by_id[group.group_id], row.doc_id, row.start
+            assert group.parent_id is None or by_id[group.parent_id].length < group.length
+            group = by_id.get(group.parent_id)
+
+
 def groups_of(spark, texts, search):
     """The places of each group, by its id, its count of occurrences and its passage."""
     groups = defaultdict(set)
-    for row in repeat_groups(documents(spark, [(n, text.decode()) for n, text in texts.items()]), search).collect():
-        passage = texts[row.doc_id][row.start :][: row.length]
-        assert (row.doc_id, row.start) not in groups[row.group_id, row.n_occurrences, passage]
-        groups[row.group_id, row.n_occurrences, passage].add((row.doc_id, row.start))
+    tree = repeat_groups(documents(spark, [(n, text.decode()) for n, text in texts.items()]), search).collect()
+    places = [(row.doc_id, row.start) for row in tree if row.start is not None]
+    assert len(set(places)) == len(places) > len(tree) / 2
+    for group, doc_id, start in occurrences(tree):
+        passage = texts[doc_id][start:][: group.length]
+        assert (doc_id, start) not in groups[group.group_id, group.n_occurrences, passage]
+        groups[group.group_id, group.n_occurrences, passage].add((doc_id, start))
     return groups
 
 
@@ -141,6 +156,29 @@ def test_groups_are_all_maximal_repeats_also_those_made_of_more_frequent_windows
     assert len({group_id for group_id, _, _ in groups}) == len(groups) == len(found)
 
 
+def test_the_tree_of_near_copies_is_far_smaller_than_their_occurrences(spark):
+    rng = random.Random(6)
+    base = prose(rng, 300)
+    rows = [(n, edited(rng, base, 2)) for n in range(200)]
+    tree = repeat_groups(documents(spark, rows)).toPandas()
+    assert len(tree) < sum(len(text.split()) for _, text in rows)
+    assert tree.drop_duplicates("group_id").n_occurrences.sum() > 20 * len(tree)
+
+
+def test_groups_of_odd_rows(spark):
+    rng = random.Random(8)
+    twice, long = prose(rng, 60), prose(rng, 30_000)
+    rows = [(1, twice), (1, twice), (None, twice), (2, None), (3, ""), (4, "\0" * 400), (5, long), (6, long)]
+    found = defaultdict(Counter)
+    for group, doc_id, start in occurrences(repeat_groups(documents(spark, rows)).collect()):
+        found[group.group_id, group.length][doc_id, start] += 1
+    expected = [(size, {(4, start): 1 for start in range(401 - size)}) for size in range(50, 400)]
+    expected += [(len(twice.encode()), {(1, 0): 2, (None, 0): 1}), (len(long.encode()), {(5, 0): 1, (6, 0): 1})]
+    assert Counter((size, frozenset(own.items())) for (_, size), own in found.items()) == Counter(
+        (size, frozenset(own.items())) for size, own in expected
+    )
+
+
 def test_no_rows_and_no_repeats(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
     assert [row.kept for row in remove_repeats(documents(spark, [(1, None)])).collect()] == [b""]
