@@ -302,6 +302,10 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     """Every link between two different texts, as the smallest ids ``a < b`` that have them.
 
     Unlike the groups, this result grows with the square of a group of near copies.
+
+    - Texts link as in :func:`near_duplicate_groups`, ties included; null texts and those without words never do.
+    - Repeated rows count once. Two different texts with one id give ``a = b``, and a null id counts as the largest.
+    - No rows give no rows. Other columns are ignored.
     """
     sets = _sets(docs, similarity).where("can_link")
     ranked = _rank_alone(sets)
@@ -309,4 +313,5 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     links = _all_links(_lookups(ranked, similarity), ranked, similarity)
     for end in ("a", "b"):
         links = join_on(links, ids.select(F.col("node").alias(end), F.col("id").alias(f"id_{end}")), [end])
-    return links.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"))
+    larger = F.when(F.col("id_a").isNotNull() & F.col("id_b").isNotNull(), F.greatest("id_a", "id_b"))
+    return links.select(F.least("id_a", "id_b").alias("a"), larger.alias("b"))

@@ -75,6 +75,13 @@ def test_pairs_equal_brute_force(spark):
     assert bag(similar_pairs(documents(spark, rows), SMALL_TASKS), "a", "b") == expected
 
 
+def test_pairs_of_odd_rows(spark):
+    rng = random.Random(2)
+    rows, text = odd_rows(rng), prose(rng, 100)
+    rows += [(1, text), (1, f"{text} more"), (None, text.upper().replace("É", "é").replace("Ö", "ö"))]
+    assert bag(similar_pairs(documents(spark, rows)), "a", "b") == {(903, 904): 1, (1, 1): 1, (1, None): 2}
+
+
 def test_one_document_of_each_group_stays(spark):
     rng = random.Random(1)
     text, other = prose(rng, 200), prose(rng, 200)
