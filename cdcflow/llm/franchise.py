@@ -81,20 +81,46 @@ class _Menu(NamedTuple):
     counts: np.ndarray
 
 
+def distinct_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct pairs of two columns of places, and each row's place among them."""
+    low_bits, row_bits = int(seconds.max()).bit_length(), len(firsts).bit_length()
+    pairs = firsts.astype(np.int64)
+    pairs <<= low_bits
+    pairs |= seconds
+    if int(firsts.max()).bit_length() + low_bits + row_bits < 64:
+        # Sorting the pairs with their row numbers packed below them is several times quicker than argsort.
+        pairs <<= row_bits
+        pairs |= np.arange(len(pairs), dtype=np.int32)
+        pairs.sort()
+        rows = pairs.astype(np.int32) & (1 << row_bits) - 1
+        pairs >>= row_bits
+    else:
+        rows = np.argsort(pairs)
+        pairs = pairs[rows]
+    is_new, places = np.append(True, pairs[1:] != pairs[:-1]), np.empty(len(pairs), np.int32)
+    places[rows], found = np.cumsum(is_new, dtype=np.int32) - 1, pairs.compress(is_new)
+    return found >> low_bits, found & (1 << low_bits) - 1, places
+
+
 def _merge_grams(grams: np.ndarray) -> tuple[_Menu, np.ndarray]:
     """The dishes of a shard's n-grams, and each n-gram's place in the last level."""
     words, columns = arrays.distinct(grams["words"].T.ravel())
     *contexts, places = columns.reshape(-1, len(grams))
-    keys, parents, counts = [np.ones(len(words), np.uint64)], [], []
+    keys, above, sizes, parents, counts = [np.ones(1, np.uint64)], np.zeros(len(words), np.int32), [], [], []
     for context in reversed(contexts):
-        found, places = np.unique(context.astype(np.int64) << 32 | places, return_inverse=True)
-        parents.append(found.astype(np.int32))
-        keys.append(arrays.mix(keys[-1][parents[-1]] * arrays.GOLDEN + words[found >> 32]))
-        counts.append(arrays.totals_by(places, grams["count"], len(found)))
+        first, parent, places = distinct_pairs(context, places)
+        # In this order the dishes of a restaurant are neighbours.
+        runs = arrays.run_offsets(first, above[parent])
+        keys.append(arrays.mix(keys[-1][above[parent[runs[:-1]]]] * arrays.GOLDEN + words[first[runs[:-1]]]))
+        sizes.append(np.diff(runs))
+        above = np.arange(len(runs) - 1, dtype=np.int32).repeat(sizes[-1])
+        parents.append(parent)
+        counts.append(arrays.totals_by(places, grams["count"], len(parent)))
     offsets = arrays.offsets_of([len(level) for level in parents])
     for parent, first in zip(parents, [offsets[-1], *offsets[:-2]], strict=True):
         parent += first
-    keys, restaurant = arrays.distinct(np.concatenate(keys[1:]))
+    keys, restaurants = np.unique(np.concatenate(keys[1:]), return_inverse=True)
+    restaurant = restaurants.repeat(np.concatenate(sizes))
     return _Menu(words, keys, offsets, restaurant, np.concatenate(parents), np.concatenate(counts)), places
 
 

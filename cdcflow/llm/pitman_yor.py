@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cdcflow.llm import arrays, blocks
 from cdcflow.llm.blocks import BLOCK_SCHEMA, PARCEL_SCHEMA, Block, Columns, Interim, Mail
-from cdcflow.llm.franchise import SCORE, Franchise, PitmanYor
+from cdcflow.llm.franchise import SCORE, Franchise, PitmanYor, distinct_pairs
 from cdcflow.llm.rows import doc_id, text_or_empty
 
 # A word's id is its bucket, then its rank by frequency there. These two come first.
@@ -89,33 +89,35 @@ def _number_words(number: int, block: Block, received: _Received, mass: float) -
     return blocks.pack(number, block | numbered)
 
 
-def _block_grams(block: Block, model: PitmanYor, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A block's distinct n-grams with their training counts, their shards, and each token's place among them."""
+def _block_grams(block: Block, order: int, shards: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """The words and the shard of each of a block's distinct n-grams, and each token's place among them."""
     words = np.append(block["words"], _BEGIN).astype(np.uint64)
-    columns, places, contexts = [words], block["tokens"], block["tokens"].astype(np.int64)
-    for _ in range(model.order - 1):
+    columns, places, contexts = [words], block["tokens"], block["tokens"]
+    for _ in range(order - 1):
         contexts = np.roll(contexts, 1)
         contexts[block["offsets"][:-1]] = len(words) - 1
-        found, places = np.unique(contexts << 32 | places, return_inverse=True)
-        columns = [words[found >> 32], *[column[found & 0xFFFFFFFF] for column in columns]]
+        first, rest, places = distinct_pairs(contexts, places)
+        columns = [words[first], *[column[rest] for column in columns]]
     shard = blocks.bucket_of(arrays.mix(columns[-2] * arrays.GOLDEN + columns[-1]), shards)
-    order, moved = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable"), np.empty(len(shard), np.int32)
-    moved[order] = np.arange(len(shard))
-    counts = np.bincount(places[_trains(block)], minlength=len(shard))
-    grams = blocks.records(model.gram_type, words=np.column_stack(columns), count=counts)
-    return grams.take(order), shard[order], moved[places]
+    return columns, shard.astype(np.min_scalar_type(shards)), places
 
 
 def _send_grams(number: int, block: Block, model: PitmanYor, shards: int) -> Columns:
-    grams, receivers, _ = _block_grams(block, model, shards)
-    return blocks.send(number, receivers, grams)
+    columns, shard, places = _block_grams(block, model.order, shards)
+    by_shard, grams = np.argsort(shard, kind="stable"), np.empty(len(shard), model.gram_type)
+    for position, column in enumerate(columns):
+        grams["words"][:, position] = column[by_shard]
+    grams["count"] = np.bincount(places[_trains(block)], minlength=len(shard))[by_shard]
+    return blocks.send(number, shard[by_shard], grams)
 
 
 def _sum_scores(
     number: int, block: Block, received: _Received, model: PitmanYor, shards: int, train_tokens: int
 ) -> Columns:
-    n_tokens = np.diff(block["offsets"])
-    score = arrays.sums(received[0]["score"][_block_grams(block, model, shards)[2]], block["offsets"], np.float64)
+    _, shard, places = _block_grams(block, model.order, shards)
+    n_tokens, answers = np.diff(block["offsets"]), np.empty(len(shard), np.float32)
+    answers[np.argsort(shard, kind="stable")] = received[0]["score"]
+    score = arrays.sums(answers[places], block["offsets"], np.float64)
     return {
         "doc_id": blocks.id_column(block),
         "held_out": ~block["trains"],
@@ -133,8 +135,8 @@ def score_documents(docs: DataFrame, model: PitmanYor = PitmanYor(), held_out: s
 
     Tokens are the runs of anything but ASCII white space, with A to Z in lower case, and one end per text. Returns
     ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``, the model's log10 probability ``score``, its
-    ``perplexity``, and ``base_score`` from word counts plus 0.1 each, to compare with. Words and contexts are told apart
-    by 64-bit hashes. Equal input and seed give equal scores. From order 3 on, a task's memory also follows the
+    ``perplexity``, and ``base_score`` from word counts plus 0.1 each, to compare with. Words and contexts are told
+    apart by 64-bit hashes. Equal input and seed give equal scores. From order 3 on, a task's memory also follows the
     distinct n-grams that end in one pair of words.
 
     - A null or empty text is just the end. All unknown words share one probability. A task's memory follows the

@@ -121,3 +121,11 @@ def test_averaged_predictions_are_those_of_a_plain_gibbs_sampler(in_memory, orde
     assert set(shards) == {0, 1}
     assert found.reshape(len(contexts), -1).sum(axis=1) == pytest.approx(1, abs=1e-5)
     assert found == pytest.approx(plain_gibbs(list(counts.elements()), probes, model, 3000), abs=0.015)
+
+
+@pytest.mark.parametrize("largest", [1, 50, 2**31 - 1])
+def test_distinct_pairs_are_the_same_for_small_and_large_places(largest):
+    pairs = np.random.default_rng(0).integers(largest, size=(300, 2), dtype=np.int32).repeat(2, axis=0)
+    firsts, seconds, places = franchise.distinct_pairs(*pairs.T)
+    found = np.column_stack([firsts, seconds])
+    assert found.tolist() == np.unique(pairs, axis=0).tolist() and (found[places] == pairs).all()
