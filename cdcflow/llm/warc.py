@@ -10,9 +10,8 @@ import gzip
 import hashlib
 import io
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,7 +31,9 @@ _FIELDS = [field.split()[0] for field in RECORD_SCHEMA.split(", ")]
 
 # The digits that Spark counts with in base 32, and those of RFC 4648.
 _SPARK_BASE32, _RFC_BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
-_RECORDS_PER_BATCH = 1024
+# A batch of parsed records ends at either limit, so a run of large pages can't fill a task's memory.
+_BATCH_RECORDS, _BATCH_BYTES = 1024, 16 << 20
+_PAYLOAD = _FIELDS.index("payload")
 _CRLF = "\r\n"
 
 
@@ -194,9 +195,22 @@ def parse_archive(content: bytes) -> Iterator[tuple]:
         yield None, None, None, None, [], None, None, b"", 0, None, "broken compression"
 
 
+def batch_records(records: Iterable[tuple], limit: int = _BATCH_BYTES) -> Iterator[list[tuple]]:
+    """Cut records into batches whose payloads hold at most ``limit`` bytes, or a single record."""
+    batch, size = [], 0
+    for record in records:
+        if batch and (len(batch) == _BATCH_RECORDS or size + len(record[_PAYLOAD]) > limit):
+            yield batch
+            batch, size = [], 0
+        batch.append(record)
+        size += len(record[_PAYLOAD])
+    if batch:
+        yield batch
+
+
 def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     records = (record for batch in batches for file in batch["content"] for record in parse_archive(file.as_py()))
-    while part := list(islice(records, _RECORDS_PER_BATCH)):
+    for part in batch_records(records):
         yield dict(zip(_FIELDS, map(list, zip(*part, strict=True)), strict=True))
 
 

@@ -7,7 +7,7 @@ from collections import Counter
 from pathlib import Path
 
 from cdcflow.llm.queries import warc_round_trip
-from cdcflow.llm.warc import assemble_captures, parse_archive, read_warc, write_warc
+from cdcflow.llm.warc import assemble_captures, batch_records, parse_archive, read_warc, write_warc
 from tests.llm.corpus import bag
 
 PAGES = "page_id long, url string, html string, digest string"
@@ -83,6 +83,15 @@ def test_damage_is_reported_and_reading_goes_on():
     ][-1] == "broken compression"
 
 
+def test_batches_are_cut_by_bytes_and_a_larger_record_stands_alone():
+    sizes = [40, 60, 1, 500, 0, 100, 100]
+    archive = b"".join(record("resource", n, block=b"x" * size) for n, size in enumerate(sizes))
+    batches = list(batch_records(parse_archive(archive), limit=100))
+    assert [[row[8] for row in batch] for batch in batches] == [[40, 60], [1], [500], [0, 100], [100]]
+    assert [row for batch in batches for row in batch] == list(parse_archive(archive))
+    assert [len(batch) for batch in batch_records(parse_archive(record("resource", "a") * 1025))] == [1024, 1]
+
+
 def test_no_rows(spark, root):
     spark.createDataFrame([], PAGES).write.parquet(f"{root}/pages.parquet")
     assert warc_round_trip(spark, root).isEmpty()
