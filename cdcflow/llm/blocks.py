@@ -3,7 +3,8 @@
 A Spark row per key would cost several times the corpus in shuffle files. So documents are packed into *blocks* of
 a few megabytes. A block pre-aggregates its keys and sends them as one row, a *parcel*, to each *bucket* of the key
 space. Spark groups the parcels by bucket; the answers come back the same way and are cogrouped with their blocks.
-A key that fills a third of the corpus still reaches its bucket only once per block.
+A key that fills a third of the corpus still reaches its bucket only once per block. Where there are too many
+receivers to send each a parcel of its own, the records share rows and go by :mod:`cdcflow.llm.routes`.
 
 Blocks are stored before use, so a task that is run again sends exactly the same parcels.
 """
@@ -13,19 +14,20 @@ from __future__ import annotations
 import pickle
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cdcflow.llm.arrays import binary_column, flat_bytes, offsets_of, run_offsets, slices, totals_by
+from cdcflow.llm.routes import Route
 from cdcflow.session import interim_path, scratch, session_settings
 
 BLOCK_SCHEMA = "block long, weight long, body binary"
@@ -34,6 +36,8 @@ LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.enable.dictionary
 
 # Parcels with fewer records than this, on average, gain too little from being compressed one by one.
 _SQUEEZE_FROM = 128
+# A task gathers this many bytes of records before it sorts them by relay.
+_GATHER_BYTES = 32 << 20
 _TALLY = np.dtype([("key", "u4"), ("count", "u4")])
 _TOTAL = np.dtype([("count", "u4")])
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -42,6 +46,7 @@ _SELF_CONTAINED = {"spark.sql.hive.manageFilesourcePartitions": "false"}
 
 Block = dict[str, np.ndarray]
 Columns = dict[str, object]
+Received = tuple[np.ndarray, np.ndarray]
 
 
 class Interim:
@@ -94,10 +99,17 @@ class Bucketed(Interim):
 
 
 class Mail(NamedTuple):
-    """Parcels, and the type of the records in them."""
+    """Parcels, the type of the records in them, and roughly how many receivers they ``spread`` over.
+
+    The spread chooses the route, and so changes only the cost.
+    """
 
     parcels: DataFrame
     dtype: np.dtype
+    spread: int = 1
+
+    def where(self, condition: Column) -> Mail:
+        return self._replace(parcels=self.parcels.where(condition))
 
 
 def arrow_schema(schema: str | StructType) -> pa.Schema:
@@ -240,7 +252,7 @@ def send(sender: int, receivers: np.ndarray, contents: np.ndarray) -> Columns:
     }
 
 
-def receive(parcels: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+def receive(parcels: pa.Table, dtype: np.dtype) -> Received:
     """The records in ``parcels`` and their senders, ordered by sender and then as they were sent."""
     parcels = parcels.sort_by([("is_squeezed", "ascending"), ("sender", "ascending")])
     sizes, plain = parcels["size"].to_numpy(), parcels.num_rows - (pc.sum(parcels["is_squeezed"]).as_py() or 0)
@@ -255,14 +267,67 @@ def receive(parcels: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]
     return contents, senders
 
 
+def letter_type(dtype: np.dtype) -> np.dtype:
+    """A *letter* is a record with both ends of its way, so that it can share a parcel with those of others."""
+    return np.dtype([("receiver", "i8"), ("sender", "i8"), ("record", dtype)])
+
+
+def as_letters(parcels: pa.Table, dtype: np.dtype) -> np.ndarray:
+    numbered = parcels.drop_columns("sender").append_column("sender", pa.array(np.arange(parcels.num_rows)))
+    contents, rows = receive(numbered, dtype)
+    ends = {end: parcels[end].to_numpy()[rows] for end in ("receiver", "sender")}
+    return records(letter_type(dtype), **ends, record=contents)
+
+
+def forward(letters: np.ndarray, route: Route, hop: int) -> Columns:
+    """Parcels of letters for their next stops. The letters between two ends stay together and in order."""
+    stops = route.stops(letters["sender"], letters["receiver"], hop)
+    order = np.lexsort((letters["sender"], stops))
+    return send(0, stops[order], letters.take(order))
+
+
+def _post(batches: Iterator[pa.RecordBatch], dtype: np.dtype, route: Route) -> Iterator[Columns]:
+    held = []
+    for batch in batches:
+        held.append(as_letters(pa.table(batch), dtype))
+        if sum(letters.nbytes for letters in held) >= _GATHER_BYTES:
+            yield forward(np.concatenate(held), route, 1)
+            held = []
+    if held:
+        yield forward(np.concatenate(held), route, 1)
+
+
+def _relay(stop: int, letters: np.ndarray, senders: np.ndarray, route: Route, hop: int) -> Columns:
+    return forward(letters, route, hop)
+
+
+def open_letters(parcels: pa.Table, dtype: np.dtype) -> Received:
+    """:func:`receive` for parcels that have come through relays."""
+    letters, _ = receive(parcels, letter_type(dtype))
+    order = np.argsort(letters["sender"], kind="stable")
+    return letters["record"].take(order), letters["sender"][order]
+
+
+def _last_hop(mail: Mail) -> tuple[DataFrame, Callable[[pa.Table], Received]]:
+    """The mail as rows for its receivers, and the function that opens those of one receiver."""
+    parcels, route = mail.parcels.select(*StructType.fromDDL(PARCEL_SCHEMA).names), Route.over(mail.spread)
+    if route.hops == 1:
+        return parcels, partial(receive, dtype=mail.dtype)
+    parcels = map_batches(parcels, partial(_post, dtype=mail.dtype, route=route), PARCEL_SCHEMA)
+    for hop in range(2, route.hops + 1):
+        relay = partial(_relay, route=route, hop=hop)
+        parcels = by_bucket(Mail(parcels, letter_type(mail.dtype)), relay, PARCEL_SCHEMA)
+    return parcels, partial(open_letters, dtype=mail.dtype)
+
+
 def by_bucket(mail: Mail, work: Callable[[int, np.ndarray, np.ndarray], Columns], schema: str) -> DataFrame:
     """Call ``work(bucket, records, senders)`` once per bucket."""
-    dtype, types = mail.dtype, arrow_schema(schema)
+    (arriving, opener), types = _last_hop(mail), arrow_schema(schema)
 
     def run(key: tuple[pa.Scalar], parcels: pa.Table) -> pa.Table:
-        return pa.table(work(key[0].as_py(), *receive(parcels, dtype)), schema=types)
+        return pa.table(work(key[0].as_py(), *opener(parcels)), schema=types)
 
-    return mail.parcels.groupBy("receiver").applyInArrow(run, schema)
+    return arriving.groupBy("receiver").applyInArrow(run, schema)
 
 
 def visit(blocks: DataFrame, work: Callable[..., Columns], schema: str, *mails: Mail) -> DataFrame:
@@ -270,12 +335,11 @@ def visit(blocks: DataFrame, work: Callable[..., Columns], schema: str, *mails:
 
     A receiver without a block gets an empty one.
     """
-    dtypes, types = [mail.dtype for mail in mails], arrow_schema(schema)
-    columns = StructType.fromDDL(PARCEL_SCHEMA).names
-    kinds = [mail.parcels.select(*columns, F.lit(kind).alias("kind")) for kind, mail in enumerate(mails)]
+    (arriving, openers), types = zip(*map(_last_hop, mails), strict=True), arrow_schema(schema)
+    kinds = [parcels.withColumn("kind", F.lit(kind)) for kind, parcels in enumerate(arriving)]
 
     def run(key: tuple[pa.Scalar], block: pa.Table, parcels: pa.Table) -> pa.Table:
-        received = [receive(parcels.filter(pc.field("kind") == kind), dtype) for kind, dtype in enumerate(dtypes)]
+        received = [opener(parcels.filter(pc.field("kind") == kind)) for kind, opener in enumerate(openers)]
         own = _unpack(block["body"][0]) if block.num_rows else {}
         return pa.table(work(key[0].as_py(), own, *received), schema=types)
 
@@ -313,5 +377,5 @@ def count_keys(
         totals = np.minimum(totals_by(places, asked["count"], len(keys)), enough)
         return send(bucket, senders, records(_TOTAL, count=totals[places]))
 
-    answers = Interim(by_bucket(Mail(map_blocks(blocks, ask, PARCEL_SCHEMA), _TALLY), answer, PARCEL_SCHEMA))
-    return answers, Mail(answers.rows, _TOTAL)
+    answers = Interim(by_bucket(Mail(map_blocks(blocks, ask, PARCEL_SCHEMA), _TALLY, buckets), answer, PARCEL_SCHEMA))
+    return answers, Mail(answers.rows, _TOTAL, buckets)

@@ -331,8 +331,9 @@ class Franchise:
         self._steps, self._rng = count(1), default_rng(model.seed)
         self._opened = self._state = Interim(blocks.by_bucket(grams, _open_shard, BLOCK_SCHEMA))
         send = partial(_send_contexts, buckets=shards)
-        self._contexts = Mail(blocks.map_blocks(self._opened.rows, send, PARCEL_SCHEMA), _CONTEXT)
-        self._update(_first_seating, Mail(blocks.by_bucket(self._contexts, _assign_roles, PARCEL_SCHEMA), _ROLE))
+        self._contexts = Mail(blocks.map_blocks(self._opened.rows, send, PARCEL_SCHEMA), _CONTEXT, shards)
+        roles = Mail(blocks.by_bucket(self._contexts, _assign_roles, PARCEL_SCHEMA), _ROLE, shards)
+        self._update(_first_seating, roles)
         self._root_scale, self._root_mass = self._draw_root_scale(vocabulary), None
 
     def _update(self, change: Callable[..., None], *mails: Mail) -> None:
@@ -363,8 +364,8 @@ class Franchise:
             drawn = draw(model, default_rng([model.seed, step, bucket]), *sums)
             return blocks.send(bucket, senders, blocks.records(_DRAW, value=drawn[places]))
 
-        asked = Mail(blocks.map_blocks(self._state.rows, ask, PARCEL_SCHEMA), dtype)
-        return Mail(blocks.by_bucket(asked, answer, PARCEL_SCHEMA), _DRAW)
+        asked = Mail(blocks.map_blocks(self._state.rows, ask, PARCEL_SCHEMA), dtype, buckets)
+        return Mail(blocks.by_bucket(asked, answer, PARCEL_SCHEMA), _DRAW, buckets)
 
     def _draw_root_scale(self, tables: int) -> float:
         discount = self._model.parent_discount
@@ -376,7 +377,7 @@ class Franchise:
         discount, strength = model.parent_discount, model.parent_strength
         if self._root_mass:
             self._root_scale *= (self._rng.gamma(strength + customers) / self._root_mass) ** discount
-        sent = Mail(blocks.map_blocks(self._state.rows, _send_up, PARCEL_SCHEMA), _SENT_UP)
+        sent = Mail(blocks.map_blocks(self._state.rows, _send_up, PARCEL_SCHEMA), _SENT_UP, self._buckets)
         seat = partial(_seat_root, model=model, step=next(self._steps), weight=self._root_scale * base)
         seated = Interim(blocks.by_bucket(sent, seat, BLOCK_SCHEMA))
         tables = blocks.total_weight(seated.rows)
@@ -392,7 +393,7 @@ class Franchise:
             draws = blocks.records(_WORD_DRAW, share=masses(bucket, own) / mass, predicted=predicted)
             return blocks.send(bucket, own["senders"], draws.take(own["ranks"]))
 
-        return seated, Mail(blocks.map_blocks(seated.rows, answer, PARCEL_SCHEMA), _WORD_DRAW)
+        return seated, Mail(blocks.map_blocks(seated.rows, answer, PARCEL_SCHEMA), _WORD_DRAW, self._buckets)
 
     def _sweep(self, is_sample: bool, is_last: bool) -> None:
         seated, words = self._reseat_root()
@@ -414,10 +415,10 @@ class Franchise:
         for sweep in range(sweeps):
             self._sweep(sweep >= model.burn_in, sweep + 1 == sweeps)
         state, send = self._state.rows, partial(_send_seats, model=model, buckets=self._buckets)
-        sampled = Mail(blocks.map_blocks(state, send, PARCEL_SCHEMA), model.seats_type(("key", "u8")))
+        sampled = Mail(blocks.map_blocks(state, send, PARCEL_SCHEMA), model.seats_type(("key", "u8")), self._buckets)
         add_up = partial(_count_seats, model=model)
         seats = Interim(blocks.visit(state.limit(0), add_up, PARCEL_SCHEMA, self._contexts, sampled))
-        mails = self._grams, Mail(seats.rows, model.seats_type())
+        mails = self._grams, Mail(seats.rows, model.seats_type(), self._buckets)
         scores = Interim(blocks.visit(state, partial(_predict, model=model), PARCEL_SCHEMA, *mails))
         for table in (self._opened, self._state, seats):
             table.discard()

@@ -162,8 +162,8 @@ def _lookups(ranked: DataFrame, similarity: Similarity) -> DataFrame:
     stored, size = blocks.store_blocks(sets, _set_block, "tokens", similarity.block_tokens)
     buckets = blocks.bucket_count(size, 2 * similarity.block_tokens)
     send = partial(_send_keys, percent=similarity.percent, buckets=buckets)
-    listed = Mail(blocks.map_blocks(stored.rows, send, PARCEL_SCHEMA), _LISTED)
-    lists = Mail(blocks.by_bucket(listed, _describe_lists, PARCEL_SCHEMA), _LIST)
+    listed = Mail(blocks.map_blocks(stored.rows, send, PARCEL_SCHEMA), _LISTED, buckets)
+    lists = Mail(blocks.by_bucket(listed, _describe_lists, PARCEL_SCHEMA), _LIST, buckets)
     schema = "a long, own_rank long, budget long, key long, top long, cost long"
     lookups = Interim(blocks.visit(stored.rows, partial(_choose_lookups, percent=similarity.percent), schema, lists))
     stored.discard()

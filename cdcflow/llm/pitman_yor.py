@@ -149,16 +149,16 @@ def score_documents(docs: DataFrame, model: PitmanYor = PitmanYor(), held_out: s
     hashed, tokens = blocks.store_blocks(texts, _tokenise, "text", model.block_bytes)
     shards = blocks.bucket_count(tokens, model.shard_tokens)
 
-    words = Mail(blocks.map_blocks(hashed.rows, partial(_send_words, buckets=shards), PARCEL_SCHEMA), _WORD)
+    words = Mail(blocks.map_blocks(hashed.rows, partial(_send_words, buckets=shards), PARCEL_SCHEMA), _WORD, shards)
     entries = Interim(blocks.by_bucket(words, _rank_words, _WITH_TOTALS))
     train_tokens, vocabulary = map(int, _totals(entries, 2))
     number = partial(_number_words, mass=train_tokens + _BASE_SMOOTHING * (vocabulary + 1))
-    numbered = Interim(blocks.visit(hashed.rows, number, BLOCK_SCHEMA, Mail(entries.rows, _ENTRY))).rows
+    numbered = Interim(blocks.visit(hashed.rows, number, BLOCK_SCHEMA, Mail(entries.rows, _ENTRY, shards))).rows
     hashed.discard()
     entries.discard()
 
     send = partial(_send_grams, model=model, shards=shards)
-    grams = Mail(blocks.map_blocks(numbered, send, PARCEL_SCHEMA), model.gram_type)
+    grams = Mail(blocks.map_blocks(numbered, send, PARCEL_SCHEMA), model.gram_type, shards)
     scores = Franchise(grams, shards, vocabulary, model).scores()
     add_up = partial(_sum_scores, model=model, shards=shards, train_tokens=train_tokens)
-    return blocks.visit(numbered, add_up, _SCORES, Mail(scores.rows, SCORE))
+    return blocks.visit(numbered, add_up, _SCORES, Mail(scores.rows, SCORE, shards))

@@ -254,9 +254,9 @@ def _find(
         return report(number, block, np.searchsorted(block["offsets"], starts, "right") - 1, starts, pieces)
 
     _, counts = blocks.count_keys(stored, anchor_counts, buckets, search.hot_anchor)
-    segments = Mail(blocks.visit(stored, send_segments, PARCEL_SCHEMA, counts), search.segment_type)
+    segments = Mail(blocks.visit(stored, send_segments, PARCEL_SCHEMA, counts), search.segment_type, buckets)
     scan = partial(_scan_bucket, search=search, reply_type=reply_type)
-    pieces = Mail(Interim(blocks.by_bucket(segments, scan, PARCEL_SCHEMA)).rows, reply_type)
+    pieces = Mail(Interim(blocks.by_bucket(segments, scan, PARCEL_SCHEMA)).rows, reply_type, buckets)
     return blocks.visit(stored, locate, schema, counts, pieces)
 
 

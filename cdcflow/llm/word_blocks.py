@@ -105,7 +105,7 @@ class Texts:
         own, mails = self.blocks, mails if choose is None else (self.roles, *mails)
         if self.wave is not None:
             own = own.where(F.col("wave") == self.wave)
-            mails = [Mail(parcels.where(_wave_of("receiver") == self.wave), dtype) for parcels, dtype in mails]
+            mails = [mail.where(_wave_of("receiver") == self.wave) for mail in mails]
         return blocks.visit(own, run, schema, *mails) if mails else blocks.map_blocks(own, run, schema)
 
     def waves(self) -> list[Texts]:

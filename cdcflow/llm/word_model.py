@@ -209,12 +209,12 @@ class WordModel:
         """Store the shards of one length. Those of the next longer one must have been fitted."""
         buckets, dtype = self._buckets_of(length), np.dtype(_KEY.descr + _tally(length, self.order).descr)
         longer = self.tables.get(length + 1)
-        firsts = [Mail(longer.rows.where("kind = 'parcel'"), _PASSED_ON)] if longer else []
+        firsts = [Mail(longer.rows.where("kind = 'parcel'"), _PASSED_ON, self.buckets)] if longer else []
         count = partial(_pass_on, taken=self.taken[length + 1]) if longer else _count
         sent = texts.visit(partial(count, length=length, buckets=buckets, dtype=dtype), PARCEL_SCHEMA, *firsts)
         # The second pass needs the most room, so it takes half of the buckets at a time.
         parts = 2 if length == self.order - 1 and self.is_large else 1
-        mails = [Mail(sent.where(F.col("receiver") % parts == part), dtype) for part in range(parts)]
+        mails = [Mail(sent, dtype, buckets).where(F.col("receiver") % parts == part) for part in range(parts)]
         built = [blocks.by_bucket(mail, _build_shard, _COUNTED) for mail in mails]
         self.tables[length] = Bucketed(built, blocks.bucket_count(buckets, _SHARDS_PER_TASK), "kind")
         if longer:
@@ -229,7 +229,8 @@ class WordModel:
 
     def look_up(self, texts: Texts, length: int) -> DataFrame:
         """Parcels with what the shards of one length know of the texts' n-grams."""
-        asked = Mail(texts.visit(partial(_ask, length=length, buckets=self._buckets_of(length)), PARCEL_SCHEMA), _KEY)
+        buckets = self._buckets_of(length)
+        asked = Mail(texts.visit(partial(_ask, length=length, buckets=buckets), PARCEL_SCHEMA), _KEY, buckets)
         answer = partial(_look_up, dtype=_tally(length, self.order))
         return blocks.visit(self.shards[length], answer, PARCEL_SCHEMA, asked)
 
@@ -238,7 +239,8 @@ class WordModel:
         lengths, known, scores = range(self.order + 1), known or {}, []
         score = partial(_score, taken=[self.taken[length] for length in lengths])
         for wave in self.waves(texts):
-            answers = [Mail(known[n] if n in known else self.look_up(wave, n), _tally(n, self.order)) for n in lengths]
+            found = {n: known[n] if n in known else self.look_up(wave, n) for n in lengths}
+            answers = [Mail(parcels, _tally(n, self.order), self.buckets) for n, parcels in found.items()]
             scores.append(Interim(wave.visit(score, _SCORES, *answers)).rows)
         return reduce(DataFrame.union, scores)
 
