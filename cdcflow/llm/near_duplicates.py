@@ -144,12 +144,13 @@ def _choose_lookups(number: int, block: Block, received: _Received, percent: int
     tops = np.maximum(lists["top"], _tops(places, block["rank"][indexed], len(keys)))[asked]
     owners = probes.owners
     costs = lists["count"][asked] * (tops > block["rank"][owners])
-    chosen = probes.allocate(costs) & (costs > 0)
+    allowances = probes.allocate(costs)
+    chosen = (allowances >= 0) & (costs > 0)
     owners = owners[chosen]
     return {
         "a": block["node"][owners],
         "own_rank": block["rank"][owners],
-        "budget": difference_budget(np.diff(block["offsets"]), block["unique"], percent)[owners],
+        "allowance": allowances[chosen],
         "key": probes.keys[chosen].view(np.int64),
         "top": tops[chosen],
         "cost": costs[chosen],
@@ -164,7 +165,7 @@ def _lookups(ranked: DataFrame, similarity: Similarity) -> DataFrame:
     send = partial(_send_keys, percent=similarity.percent, buckets=buckets)
     listed = Mail(blocks.map_blocks(stored.rows, send, PARCEL_SCHEMA), _LISTED, buckets)
     lists = Mail(blocks.by_bucket(listed, _describe_lists, PARCEL_SCHEMA), _LIST, buckets)
-    schema = "a long, own_rank long, budget long, key long, top long, cost long"
+    schema = "a long, own_rank long, allowance long, key long, top long, cost long"
     lookups = Interim(blocks.visit(stored.rows, partial(_choose_lookups, percent=similarity.percent), schema, lists))
     stored.discard()
     return lookups.rows
@@ -213,7 +214,7 @@ def _all_links(lookups: DataFrame, ranked: DataFrame, similarity: Similarity) ->
     )
     wanted = join_on(index, Interim(lookups.select("key").distinct()).rows, ["key"], "left_semi")
     tiles = wanted.groupBy("key", "rank", "tile").agg(F.min("unique").alias("unique"))
-    found = join_on(lookups, tiles, ["key"]).where("rank > own_rank AND unique <= budget")
+    found = join_on(lookups, tiles, ["key"]).where("rank > own_rank AND unique <= allowance")
     return _verify(found.select("a", "rank", "tile").distinct(), ranked, ranked, ["rank", "tile"], similarity.percent)
 
 

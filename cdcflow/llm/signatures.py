@@ -6,7 +6,8 @@ subset per segment. A set is indexed under each subset, and under each subset wi
 To find all sets that differ from it in at most ``budget`` tokens, a set spends ``budget + 1`` units on segments. One
 unit finds the sets with an equal subset there. Two also find those whose subset differs in one token. A set that is
 found nowhere differs in at least as many tokens as units were spent, which is too many. The units go where the
-index lists are shortest.
+index lists are shortest. Each unique token of a partner is a difference too, so it takes one unit less to find: the
+dearest units, with the longest lists, serve only the partners that have hardly any.
 
 Everything here works on a block of sets: ``tokens`` with ``offsets``, and the number of each set's ``unique`` tokens,
 which no other set has and which are left out of ``tokens``.
@@ -103,12 +104,16 @@ class Probes:
         return self.signatures.owners[self.option // 2]
 
     def allocate(self, costs: np.ndarray) -> np.ndarray:
-        """Which keys to look up, given the length of each one's list: those of each set's cheapest options."""
+        """Spend each set's units on its cheapest options, given the length of each key's list.
+
+        Returns, per key, the most unique tokens of a partner that it is needed for, or -1 if it isn't looked up.
+        """
         offsets = self.signatures.offsets * 2
         prices = np.bincount(self.option, costs, offsets[-1])
         # A second unit costs at least as much as its first, and the sort is stable, so it is never taken alone.
         prices[1::2] += prices[::2]
         order = np.lexsort([prices, arrays.owners(offsets)])
-        taken = np.zeros(len(prices), bool)
-        taken[order[arrays.ranges(offsets[:-1], self.units)]] = True
-        return taken[self.option]
+        taken = order[arrays.ranges(offsets[:-1], self.units)]
+        allowances = np.full(len(prices), -1)
+        allowances[taken] = np.repeat(self.units - 1, self.units) - arrays.ranges(0, self.units)
+        return allowances[self.option]

@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -52,12 +52,25 @@ def test_any_allocation_finds_every_partner():
     unique = np.array([rng.integers(len(own) // 12 + 1) for own in sets])
     block = {"tokens": np.concatenate(sets), "offsets": arrays.offsets_of(list(map(len, sets))), "unique": unique}
     probes, (keys, owners) = Probes.of(block, 80), postings(block, 80)
-    chosen = probes.allocate(rng.integers(0, 9, len(probes.keys)) ** 3)
-    asked = [set(probes.keys[chosen & (probes.owners == n)].tolist()) for n in range(len(sets))]
+    allowances, askers = probes.allocate(rng.integers(0, 9, len(probes.keys)) ** 3), probes.owners
+
+    def asked(n, partner):
+        return set(probes.keys[(askers == n) & (allowances >= unique[partner])].tolist())
+
     listed = [set(keys[owners == n].tolist()) for n in range(len(sets))]
     full = [{*own.tolist(), *((n, extra) for extra in range(unique[n]))} for n, own in enumerate(sets)]
     links = [(a, b) for a, b in combinations(range(len(sets)), 2) if is_link(full[a], full[b])]
-    assert len(links) > 500 and all(asked[a] & listed[b] and asked[b] & listed[a] for a, b in links)
+    assert len(links) > 500 and all(asked(a, b) & listed[b] and asked(b, a) & listed[a] for a, b in links)
+
+
+def test_the_longest_lists_serve_only_partners_with_few_unique_tokens():
+    block = {"tokens": arrays.mix(np.arange(1, 101, dtype=np.uint64)), "offsets": np.array([0, 100])}
+    probes = Probes.of(block | {"unique": np.array([5])}, 80)
+    costs = probes.option + 1
+    allowances = probes.allocate(costs)
+    assert allowances.max() == 100 // 4 - 5
+    spent = [costs[allowances >= unique].sum() for unique in range(22)]
+    assert all(more > less for more, less in pairwise(spent)) and spent[-1] == 0
 
 
 @pytest.mark.parametrize("similarity", [SMALL_TASKS, Similarity(pivot_passes=0)])
