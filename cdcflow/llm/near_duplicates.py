@@ -4,9 +4,9 @@ Equal texts are joined once. Shingles are counted over the whole corpus; one tha
 difference, and a text with too many of those has no partner. The rest are indexed and looked up by
 :mod:`cdcflow.llm.signatures`, and every candidate is verified on the sets themselves.
 
-Groups need not cost all their pairs. In a first pass each text is verified against just one of its candidates, the
-most central, which joins up most of a group. The last pass is complete, but a text looks only at larger groups than
-its own. So each pair from different groups is considered once, and no pair within a group at all.
+Groups need not cost all their pairs. In a first pass each text is verified against just two of its candidates, the
+highest in rank and the most typical, which joins up most of a group. The last pass is complete, but a text looks only
+at larger groups than its own. So each pair from different groups is considered once, and no pair within a group at all.
 """
 
 from __future__ import annotations
@@ -139,7 +139,10 @@ def _describe_lists(bucket: int, listed: np.ndarray, senders: np.ndarray) -> Col
 
 
 def _choose_lookups(number: int, block: Block, received: _Received, percent: int) -> Columns:
-    """The allocated lookups that can find a higher rank. Other lists cost a set nothing."""
+    """The allocated lookups that can find a higher rank. Other lists cost a set nothing.
+
+    A set's ``company`` is the mean length of the lists it is in. Among near copies, the least edited has the most.
+    """
     (probes, keys, asked, places, indexed), lists = _keys(block, percent), received[0]
     tops = np.maximum(lists["top"], _tops(places, block["rank"][indexed], len(keys)))[asked]
     owners = probes.owners
@@ -147,8 +150,10 @@ def _choose_lookups(number: int, block: Block, received: _Received, percent: int
     allowances = probes.allocate(costs)
     chosen = (allowances >= 0) & (costs > 0)
     owners = owners[chosen]
+    company = np.bincount(indexed, lists["count"][places]) / np.bincount(indexed)
     return {
         "a": block["node"][owners],
+        "company": company[owners],
         "own_rank": block["rank"][owners],
         "allowance": allowances[chosen],
         "key": probes.keys[chosen].view(np.int64),
@@ -165,7 +170,7 @@ def _lookups(ranked: DataFrame, similarity: Similarity) -> DataFrame:
     send = partial(_send_keys, percent=similarity.percent, buckets=buckets)
     listed = Mail(blocks.map_blocks(stored.rows, send, PARCEL_SCHEMA), _LISTED, buckets)
     lists = Mail(blocks.by_bucket(listed, _describe_lists, PARCEL_SCHEMA), _LIST, buckets)
-    schema = "a long, own_rank long, allowance long, key long, top long, cost long"
+    schema = "a long, company double, own_rank long, allowance long, key long, top long, cost long"
     lookups = Interim(blocks.visit(stored.rows, partial(_choose_lookups, percent=similarity.percent), schema, lists))
     stored.discard()
     return lookups.rows
@@ -197,10 +202,13 @@ def _verify(candidates: DataFrame, sets: DataFrame, partners: DataFrame, keys: l
 
 
 def _pivot_links(lookups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Verify each set against the one that heads most of its lists."""
+    """Verify each set against the one that heads most of its lists, and the most typical on its long ones."""
     votes = lookups.groupBy("a", "top").count()
     pivots = votes.groupBy("a").agg((F.max(F.struct("count", "top"))["top"] % (1 << _NODE_BITS)).alias("node"))
-    return _verify(pivots, sets, sets, ["node"], percent)
+    crowded = lookups.where(F.col("cost") > _CHEAP_LOOKUPS)
+    typical = crowded.groupBy("key").agg(F.max(F.struct("company", "a")).alias("typical"))
+    centres = join_on(crowded, typical, ["key"]).groupBy("a").agg(F.max("typical")["a"].alias("node"))
+    return _verify(pivots.union(centres.where("a != node")), sets, sets, ["node"], percent)
 
 
 def _all_links(lookups: DataFrame, ranked: DataFrame, similarity: Similarity) -> DataFrame:

@@ -5,7 +5,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from cdcflow.llm import arrays
+from cdcflow.llm import arrays, near_duplicates
 from cdcflow.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from cdcflow.llm.signatures import Probes, postings
 from tests.llm.corpus import bag, documents, edited, lower_words, odd_rows, prose
@@ -80,6 +80,29 @@ def test_groups_equal_brute_force(spark, similarity):
     assert bag(found, "doc_id", "n_shingles", "component_id") == Counter(brute_force_groups(rows))
 
 
+def test_a_crowd_at_the_threshold_is_joined_through_its_most_typical_text(spark, monkeypatch):
+    rng = random.Random(4)
+
+    def copy(edits):
+        places = rng.sample(range(5, 145), edits)
+        return " ".join(f"e{rng.random()}" if place in places else f"w{place}" for place in range(150))
+
+    # Made up for the test: few copies with two edits link with each other, but all do with that with one. The twins
+    # have no shingle of their own and so rank highest, although they are far from the rest.
+    far = copy(6)
+    rows = list(enumerate([far, far.upper(), copy(1), *[copy(2) for _ in range(500)]]))
+    complete_pass, looking = near_duplicates._all_links, []
+
+    def counted_pass(lookups, *others):
+        looking.append(lookups.select("a").distinct().count())
+        return complete_pass(lookups, *others)
+
+    monkeypatch.setattr(near_duplicates, "_all_links", counted_pass)
+    found = near_duplicate_groups(documents(spark, rows), Similarity(pivot_passes=1))
+    assert bag(found, "doc_id", "n_shingles", "component_id") == Counter(brute_force_groups(rows))
+    assert looking[0] < 10
+
+
 def test_pairs_equal_brute_force(spark):
     rows = [row for row in corpus() if row[0] is not None and 0 <= row[0] < 900]
     first = {text: doc_id for doc_id, text in reversed(rows)}
