@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cdcflow.llm import arrays, blocks
-from cdcflow.llm.blocks import PARCEL_SCHEMA, Block, Columns, Interim, Mail
+from cdcflow.llm.blocks import PARCEL_SCHEMA, Block, Bucketed, Columns, Interim, Mail
 from cdcflow.llm.rows import doc_id, text_or_empty
 from cdcflow.operators.joins import join_on
 
@@ -38,6 +38,8 @@ _SEGMENTS_AT_ONCE = 20_000
 _PIECE = [("segment", "u4"), ("column", "u1"), ("length", "u2"), ("first_id", "i8")]
 _Received = tuple[np.ndarray, np.ndarray]
 _FIRST_STEP, _LONGEST_STEP = 128, 1 << 18
+# From this length on, a step is first compared by the hashes of this many chunks.
+_HASHED_STEP, _CHUNKS = 256, 8
 _PLACE = ["block", "row", "doc_id", "start", "before", "parent_id"]
 _PLACE_SCHEMA = "block long, row long, doc_id long, start long, before long, parent_id long"
 # What comes before the first byte of a text. It differs from everything, itself included.
@@ -216,16 +218,17 @@ def _scan_bucket(
     return blocks.send(bucket, receivers[order], replies.take(order))
 
 
-def _store(docs: DataFrame, search: RepeatSearch) -> tuple[DataFrame, int]:
-    """The texts as stored blocks, and the number of buckets that their size calls for."""
-
+def _text_blocks(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     def build(rows: pa.RecordBatch) -> tuple[Block, int]:
         text, offsets = arrays.flat_bytes(rows["text"])
         return {"text": text, "offsets": offsets, **blocks.id_fields(rows["doc_id"])}, len(text)
 
     texts = docs.select(doc_id(), text_or_empty().cast("binary").alias("text"))
-    stored, size = blocks.store_blocks(texts, build, "text", search.block_bytes)
-    return stored.rows, blocks.bucket_count(size, search.bucket_bytes)
+    return blocks.build_blocks(texts, build, "text", search.block_bytes)
+
+
+def _buckets_for(stored: DataFrame, search: RepeatSearch) -> int:
+    return blocks.bucket_count(blocks.total_weight(stored), search.bucket_bytes)
 
 
 def _find(
@@ -287,7 +290,8 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     - Other columns are ignored.
     """
     schema = "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
-    return _find(*_store(docs, search), search, np.dtype(_PIECE), _cut_later_copies, schema)
+    stored = Interim(_text_blocks(docs, search)).rows
+    return _find(stored, _buckets_for(stored, search), search, np.dtype(_PIECE), _cut_later_copies, schema)
 
 
 def _openings(
@@ -307,12 +311,55 @@ def _openings(
     }
 
 
-def _read_on(block: Block, places: pa.Table, depth: int, step: int) -> Columns:
-    """The places with up to ``step`` bytes that come ``after`` their first ``depth``."""
-    text, offsets, rows = block["text"].tobytes(), block["offsets"], places["row"].to_numpy()
+def _step_spans(block: Block, places: pa.Table, depth: int, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the up to ``step`` bytes after each place's first ``depth`` start and end."""
+    offsets, rows = block["offsets"], places["row"].to_numpy()
     starts = offsets[rows] + places["start"].to_numpy() + depth
-    spans = zip(starts.tolist(), np.minimum(starts + step, offsets[rows + 1]).tolist(), strict=True)
-    return {name: places[name] for name in ["passage", *_PLACE]} | {"after": [text[start:end] for start, end in spans]}
+    return starts, np.minimum(starts + step, offsets[rows + 1])
+
+
+def _read_on(block: Block, places: pa.Table, depth: int, step: int) -> Columns:
+    """The places with the bytes of the step that come ``after`` their passage: all, or those shared out to them."""
+    text, (starts, ends) = block["text"].tobytes(), _step_spans(block, places, depth, step)
+    if "shared" in places.column_names:
+        starts, ends = starts + places["shared"].to_numpy(), np.minimum(starts + places["needed"].to_numpy(), ends)
+    after = [text[start:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
+    return {name: places[name] for name in places.column_names} | {"after": after}
+
+
+def _hash_chunks(block: Block, places: pa.Table, depth: int, step: int, chunk: int) -> Columns:
+    """The places with the ``hashes`` of the step's chunks."""
+    starts, ends = _step_spans(block, places, depth, step)
+    bounds = np.minimum(starts[:, None] + chunk * np.arange(_CHUNKS + 1), ends[:, None])
+    # Places overlap, so they are hashed in parts that cover no more bytes than the block has.
+    parts = np.array_split(bounds, blocks.bucket_count(int((ends - starts).sum()), len(block["text"])))
+    hashes = np.concatenate([arrays.hash_spans(block["text"], at[:, :-1].ravel(), at[:, 1:].ravel()) for at in parts])
+    column = arrays.binary_column(hashes.view(np.uint8), 8 * _CHUNKS * np.arange(len(starts) + 1))
+    return {name: places[name] for name in places.column_names} | {"hashes": column}
+
+
+def _share_out(places: pa.Table, chunk: int) -> pa.Table:
+    """Give the places a ``rank`` by their hashes, and say which bytes each has to send.
+
+    Those that it has ``shared`` with the place before are sent already, and none is ``needed`` beyond the first chunk
+    that it shares with nobody.
+    """
+    places = places.sort_by([(name, "ascending") for name in ("passage", "hashes", "block", "row", "start")])
+    hashes = np.frombuffer(arrays.flat_bytes(places["hashes"])[0], np.uint64).reshape(-1, _CHUNKS)
+    passages = places["passage"].to_numpy()
+    is_equal = (hashes[1:] == hashes[:-1]) & (passages[1:] == passages[:-1])[:, None]
+    common = chunk * np.pad(np.logical_and.accumulate(is_equal, axis=1).sum(axis=1), 1)
+    needed = np.maximum(common[:-1], common[1:]) + chunk
+    shares = {"rank": np.arange(len(passages)), "shared": common[:-1], "needed": needed}
+    return pa.table({name: places[name] for name in ["passage", *_PLACE]} | shares)
+
+
+def _restored(places: pa.Table) -> pa.Table:
+    """The places with the bytes that each has ``shared`` with the one before put back in front of its own."""
+    places, after = places.sort_by("rank"), [b""]
+    for shared, own in zip(places["shared"].to_pylist(), places["after"].to_pylist(), strict=True):
+        after.append(after[-1][:shared] + own)
+    return places.select(["passage", *_PLACE]).append_column("after", pa.array(after[1:], pa.large_binary()))
 
 
 def _common_length(first: bytes, second: bytes) -> int:
@@ -368,12 +415,21 @@ def _branch(places: pa.Table, depth: int, step: int) -> pa.Table:
 
 
 def _extend(places: DataFrame, stored: DataFrame, depth: int, step: int, buckets: int) -> DataFrame:
-    """Follow every ``passage`` of ``depth`` bytes for ``step`` more."""
+    """Follow every ``passage`` of ``depth`` bytes for ``step`` more. Of a long step, common bytes are sent once."""
+
+    def by_passage(rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod("passage", F.lit(buckets))).groupBy("bucket").applyInArrow(work, schema)
+
+    columns, is_hashed, chunk = f"passage long, {_PLACE_SCHEMA}", step >= _HASHED_STEP, -(-step // _CHUNKS)
+    if is_hashed:
+        hash_chunks = partial(_hash_chunks, depth=depth, step=step, chunk=chunk)
+        hashed = blocks.visit_with_rows(stored, places, hash_chunks, f"{columns}, hashes binary")
+        columns += ", rank long, shared long"
+        places = by_passage(hashed, lambda rows: _share_out(rows, chunk), f"{columns}, needed long")
     read = partial(_read_on, depth=depth, step=step)
-    suffixes = blocks.visit_with_rows(stored, places, read, f"passage long, {_PLACE_SCHEMA}, after binary")
-    by_bucket = suffixes.withColumn("bucket", F.pmod("passage", F.lit(buckets))).groupBy("bucket")
+    suffixes = blocks.visit_with_rows(stored, places, read, f"{columns}, after binary")
     schema = f"{_PLACE_SCHEMA}, passage long, length long, n_occurrences long, is_open boolean"
-    return by_bucket.applyInArrow(lambda rows: _branch(rows, depth, step), schema)
+    return by_passage(suffixes, lambda rows: _branch(_restored(rows) if is_hashed else rows, depth, step), schema)
 
 
 def repeat_groups(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
@@ -392,8 +448,10 @@ def repeat_groups(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Dat
     - A null text is empty, and no rows give no rows. Other columns are ignored.
     - Every input row has places of its own, so repeated rows repeat each other. A null id is listed as null.
     """
-    stored, buckets = _store(docs, search)
-    openings = partial(_openings, width=search.min_bytes)
+    # Every step visits the blocks again, so they are stored where the places can come to them.
+    tasks = max(docs.rdd.getNumPartitions(), docs.sparkSession.sparkContext.defaultParallelism)
+    stored = Bucketed([_text_blocks(docs, search)], tasks).rows
+    openings, buckets = partial(_openings, width=search.min_bytes), _buckets_for(stored, search)
     found = Interim(_find(stored, buckets, search, np.dtype(_PIECE), openings, f"passage long, {_PLACE_SCHEMA}")).rows
     differs = (F.min("before") != F.max("before")) | (F.min("before") == _EDGE)
     starting = found.groupBy("passage").agg(differs.alias("differs")).where("differs")

@@ -1,44 +1,31 @@
 """Streams about users' progress: campaign totals, sessions, stalled items and review times.
 
-Each is two streaming queries. The first parses the images, drops redeliveries and writes the few facts that the job
-needs. The second folds those into Spark's keyed state and stores the entries that changed, so a micro-batch reads
-nothing but its own records. A record may be any amount late and still change an old result, so there is no
-watermark; instead no state entry grows with the age of the stream or the heat of an item.
+Each is a chain of streaming queries. The first parses the images, once, and writes the few facts that the job needs.
+Where redeliveries would count, the next drops them. The last folds the facts into Spark's keyed state and stores the
+entries that changed, so a micro-batch reads nothing but its own records; only the campaign totals also look up what
+their items added before. A record may be any amount late and still change an old result, so there is no watermark;
+instead no state entry grows with the age of the stream or the heat of an item.
 """
 
 from __future__ import annotations
 
-import sys
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from cdcflow.campaigns import COMPLETED_STATES, IN_PROGRESS, ITEM_KEY, ITEM_STATE, ITEM_TOTAL, PROGRESS
 from cdcflow.functions.counts import or_zero, total
 from cdcflow.operators.changes import change_deliveries, writes
-from cdcflow.operators.keyed import latest_by_key
+from cdcflow.operators.joins import join_on
 from cdcflow.plans import activity
+from cdcflow.session import cached
 from cdcflow.sources.folders import Folder
 from cdcflow.sources.tables import KeyedTable, StoredTable, empty_frame
 from cdcflow.specs import schema_of
-from cdcflow.streaming.feed import (
-    batch_writer,
-    computed,
-    deliver_split,
-    first_delivery_writer,
-    read_feed_stream,
-    run_streams,
-)
-
-# Executors get the state function with the task and need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from cdcflow.streaming.feed import batch_writer, deliver_split, first_delivery_writer, read_feed_stream, run_streams
 
 _ITEM = schema_of(user_id="string", campaign_id="string")
 _MEASURE_NAMES = ["item_count", "completed_count", "reward_total"]
@@ -59,8 +46,8 @@ class FactStream(ABC):
         self.root = root
 
     @abstractmethod
-    def fact_writer(self, records: DataFrame) -> DataStreamWriter:
-        """A writer that passes the facts of a stream of records to :meth:`add_facts`."""
+    def fact_writers(self, records: DataFrame) -> dict[str, DataStreamWriter]:
+        """Writers, by name and in order, that pass the facts of a stream of records to :meth:`add_facts`."""
 
     @abstractmethod
     def state_writer(self, facts: DataFrame) -> DataStreamWriter:
@@ -73,24 +60,19 @@ class FactStream(ABC):
     def add_facts(self, facts: DataFrame, batch: str) -> None:
         deliver_split(facts.select(*self.fact_schema.names), F.lit("facts"), self.root, batch)
 
-    def run(self, feed: str, checkpoint: str, interval: str | None = None) -> None:
-        facts = read_feed_stream(self.spark, f"{self.root}/facts", self.fact_schema)
-        stages = [
-            (self.fact_writer(read_feed_stream(self.spark, feed)), f"{checkpoint}/facts"),
-            (self.state_writer(facts), f"{checkpoint}/state"),
-        ]
-        run_streams(stages, interval)
+    def without_repeats(self, deliveries: DataFrame) -> dict[str, DataStreamWriter]:
+        """Writers that add the facts of each change once. Dropping repeats reads them twice, so they are stored."""
+
+        def store(facts: DataFrame, batch: str) -> None:
+            deliver_split(facts, F.lit("parsed"), self.root, batch)
 
+        parsed = read_feed_stream(self.spark, f"{self.root}/parsed", deliveries.schema)
+        return {"parsed": batch_writer(deliveries, store), "facts": first_delivery_writer(parsed, self.add_facts)}
 
-def _replace_contribution(key: tuple, versions: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep an item's newest version, and emit how that changes its campaign's totals."""
-    seq, *before = state.get if state.exists else (None, 0, 0, 0)
-    newest, *after = max(row for part in versions for row in part[["seq", *_MEASURE_NAMES]].to_numpy().tolist())
-    if seq is None or newest > seq:
-        state.update((newest, *after))
-        if after != before:
-            changes = [new - old for new, old in zip(after, before, strict=True)]
-            yield pd.DataFrame([[key[1], *changes]], columns=["campaign_id", *_MEASURE_NAMES])
+    def run(self, feed: str, checkpoint: str, interval: str | None = None) -> None:
+        facts = read_feed_stream(self.spark, f"{self.root}/facts", self.fact_schema)
+        writers = self.fact_writers(read_feed_stream(self.spark, feed)) | {"state": self.state_writer(facts)}
+        run_streams([(writer, f"{checkpoint}/{name}") for name, writer in writers.items()], interval)
 
 
 def _contributions(items: DataFrame, *kept: str) -> DataFrame:
@@ -112,8 +94,8 @@ def _summed(changes: DataFrame) -> DataFrame:
 class CampaignTotals(FactStream):
     """Live items, completed items and rewards per campaign.
 
-    The state holds each item's newest contribution. When that changes, the difference is added to the stored
-    totals, so a large campaign is never summed again. A hot item reaches the state once per micro-batch.
+    The table ``items`` holds each item's newest contribution. When that changes, the difference is added to the stored
+    totals, so a large campaign is never summed again. A micro-batch scans that narrow table for its own items.
     """
 
     fact_schema = schema_of(_ITEM, schema_of(seq="bigint"), _MEASURES)
@@ -121,6 +103,7 @@ class CampaignTotals(FactStream):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.totals = StoredTable(spark, f"{root}/totals", schema_of([_ITEM["campaign_id"]], _MEASURES))
+        self.items = KeyedTable(spark, f"{root}/items", self.fact_schema, ITEM_KEY, ["seq", *_MEASURE_NAMES])
 
     def initialize(self, export: DataFrame) -> None:
         """Start from the table's state before the feed, unless an earlier run already has."""
@@ -128,23 +111,27 @@ class CampaignTotals(FactStream):
             items = export.withColumns({"seq": F.lit(_BEFORE_THE_FEED), "deleted": F.lit(False)})
             self.add_facts(_contributions(items, "seq"), "export")
 
-    def fact_writer(self, records: DataFrame) -> DataStreamWriter:
-        return first_delivery_writer(
-            _contributions(change_deliveries(records, PROGRESS), *_DELIVERY),
-            lambda facts, batch: self.add_facts(latest_by_key(facts, ITEM_KEY, ["seq"]), batch),
-        )
+    def fact_writers(self, records: DataFrame) -> dict[str, DataStreamWriter]:
+        return self.without_repeats(_contributions(change_deliveries(records, PROGRESS), *_DELIVERY))
 
     def state_writer(self, facts: DataFrame) -> DataStreamWriter:
-        kept = schema_of(schema_of(seq="bigint"), _MEASURES)
-        changes = facts.groupBy(*ITEM_KEY).applyInPandasWithState(
-            _replace_contribution, self.totals.schema, kept, "append", GroupStateTimeout.NoTimeout
-        )
-        return batch_writer(changes, self._add)
-
-    def _add(self, changes: DataFrame, batch: str) -> None:
-        with computed(_summed(changes)) as sums:
-            self.totals.append_once(sums, batch)
+        return batch_writer(facts, self._add)
+
+    def _winners(self, facts: DataFrame) -> DataFrame:
+        """Each item's newest fact, if it beats the ``former`` one that the totals reflect."""
+        stored = join_on(self.items.versions(), facts.select(*ITEM_KEY), ITEM_KEY, "left_semi", match_nulls=True)
+        former = self.items.latest(stored).select(*ITEM_KEY, F.struct("seq", *_MEASURE_NAMES).alias("former"))
+        compared = join_on(self.items.latest(facts), former, ITEM_KEY, "left", match_nulls=True)
+        return compared.where(F.col("former.seq").isNull() | (F.col("seq") > F.col("former.seq")))
+
+    def _add(self, facts: DataFrame, batch: str) -> None:
+        # The items are committed last, so a batch that is offered again finds the same differences.
+        with cached(self._winners(facts)) as winners:
+            changes = {name: F.col(name) - or_zero(F.col("former")[name]) for name in _MEASURE_NAMES}
+            self.totals.append_once(_summed(winners.withColumns(changes)), batch)
+            self.items.upsert(winners, batch)
         self.totals.tidy(_summed)
+        self.items.tidy()
 
     def read(self) -> DataFrame:
         return _summed(self.totals.read()).where(F.col("item_count") > 0)
@@ -180,9 +167,8 @@ class UserSessions(GroupedStream):
     keys = ["user_id", "slot", "campaign_id"]
     fact_schema = schema_of(_ITEM, changed_at="timestamp")
 
-    def fact_writer(self, records: DataFrame) -> DataStreamWriter:
-        written = writes(records, PROGRESS).select(*_DELIVERY, *self.fact_schema.names)
-        return first_delivery_writer(written, self.add_facts)
+    def fact_writers(self, records: DataFrame) -> dict[str, DataStreamWriter]:
+        return self.without_repeats(writes(records, PROGRESS).select(*_DELIVERY, *self.fact_schema.names))
 
     def groups(self, facts: DataFrame) -> DataFrame:
         return activity.session_slots(facts)
@@ -197,10 +183,10 @@ class StalledItems(GroupedStream):
     keys = [*ITEM_KEY, "stretch"]
     fact_schema = schema_of(_ITEM, seq="bigint", changed_at="timestamp", in_progress="boolean")
 
-    def fact_writer(self, records: DataFrame) -> DataStreamWriter:
+    def fact_writers(self, records: DataFrame) -> dict[str, DataStreamWriter]:
         in_progress = F.col(ITEM_STATE).eqNullSafe(IN_PROGRESS).alias("in_progress")
         steps = change_deliveries(records, PROGRESS).select(*_DELIVERY, *ITEM_KEY, "changed_at", in_progress)
-        return first_delivery_writer(steps, self.add_facts)
+        return self.without_repeats(steps)
 
     def groups(self, facts: DataFrame) -> DataFrame:
         return activity.change_stretches(facts)
@@ -217,8 +203,8 @@ class ReviewTimes(GroupedStream):
         _ITEM, task_id="string", state="string", seq="bigint", arrival_no="bigint", changed_at="timestamp"
     )
 
-    def fact_writer(self, records: DataFrame) -> DataStreamWriter:
-        return batch_writer(activity.task_sightings(writes(records, PROGRESS)), self.add_facts)
+    def fact_writers(self, records: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"facts": batch_writer(activity.task_sightings(writes(records, PROGRESS)), self.add_facts)}
 
     def groups(self, facts: DataFrame) -> DataFrame:
         return activity.sighting_stretches(facts)

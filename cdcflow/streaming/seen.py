@@ -1,44 +1,22 @@
-"""Remembering which changes a stream has delivered, at about a bit for each."""
+"""Remembering which changes a stream has delivered, whether their numbers are dense or far apart."""
 
 from __future__ import annotations
 
-import sys
-import zlib
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-# Executors get the state function with the task and need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _RANGE_BITS = 16
+_HALF_RANGE = 1 << (_RANGE_BITS - 1)
 
 
-def _mark(key: tuple, deliveries: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (source_table, number), size = key, 1 << _RANGE_BITS
-    stored = zlib.decompress(state.get[0]) if state.exists else bytes(size // 8)
-    before = np.unpackbits(np.frombuffer(stored, np.uint8))
-    after = before.copy()
-    for part in deliveries:
-        after[part["seq"].to_numpy() % size] = 1
-    new = np.flatnonzero(after != before)
-    if len(new):
-        state.update((zlib.compress(np.packbits(after).tobytes()),))
-        yield pd.DataFrame({"source_table": source_table, "seq": new + int(number) * size})
-
-
-def first_seen(records: DataFrame) -> DataFrame:
-    """Each ``(source_table, seq)`` of a stream once, in the micro-batch that first has it. Neither may be null.
+def deliveries_so_far(records: DataFrame) -> DataFrame:
+    """The ``(source_table, seq)`` of every delivery so far, in the ranges of ``seq`` that a micro-batch touches.
 
-    Spark's state has one compressed bitmap per table and 65,536 numbers, which shrinks again as it fills up. It never
-    expires, so a repeat is known however late it comes.
+    This is an aggregation for update mode, and neither column may be null. Spark's state has one entry per table and
+    65,536 numbers, with two bytes for each delivery. It never expires, so a repeat is known however late it comes.
     """
-    ranges = records.select("source_table", "seq", F.shiftright("seq", _RANGE_BITS).alias("range"))
-    return ranges.groupBy("source_table", "range").applyInPandasWithState(
-        _mark, "source_table string, seq bigint", "bitmap binary", "append", GroupStateTimeout.NoTimeout
-    )
+    place = (F.pmod("seq", F.lit(1 << _RANGE_BITS)) - _HALF_RANGE).cast("smallint")
+    ranges = records.groupBy("source_table", F.shiftright("seq", _RANGE_BITS).alias("range"))
+    places = ranges.agg(F.collect_list(place).alias("places")).withColumn("place", F.explode("places"))
+    middle = F.shiftleft("range", _RANGE_BITS) + _HALF_RANGE
+    return places.select("source_table", (middle + F.col("place")).alias("seq"))
