@@ -31,11 +31,11 @@ from pyspark.sql import functions as F
 from cdcflow.llm import arrays, blocks
 from cdcflow.llm.blocks import PARCEL_SCHEMA, Block, Bucketed, Columns, Interim, Mail
 from cdcflow.llm.rows import doc_id, text_or_empty
-from cdcflow.operators.joins import join_on
 
 _TILE = 1 << 15
 _SEGMENTS_AT_ONCE = 20_000
-_PIECE = [("segment", "u4"), ("column", "u1"), ("length", "u2"), ("first_id", "i8")]
+_START = [("segment", "u4"), ("column", "u1")]
+_PIECE = [*_START, ("length", "u2"), ("first_id", "i8")]
 _Received = tuple[np.ndarray, np.ndarray]
 _FIRST_STEP, _LONGEST_STEP = 128, 1 << 18
 # From this length on, a step is first compared by the hashes of this many chunks.
@@ -60,10 +60,10 @@ class RepeatSearch:
         """How far into its window an anchor can start. A segment is laid out with its anchor in this column."""
         return min(30, self.min_bytes * 3 // 5)
 
-    @property
-    def segment_type(self) -> np.dtype:
+    def segment_type(self, look_back: bool) -> np.dtype:
         """``first`` and ``last`` are the columns where its first and last windows start."""
         layout = [("first", "u1"), ("last", "u1"), ("text", "u1", self.reach + self.min_bytes)]
+        layout += [("before", "i2")] if look_back else []
         return np.dtype([("key", "u4"), ("segment", "u4"), ("copies", "u4"), ("first_id", "i8"), *layout])
 
 
@@ -101,10 +101,16 @@ def _anchored_runs(block: Block, search: RepeatSearch) -> tuple[np.ndarray, ...]
     return arrays.mix(_substring_hashes(view, positions, length)), positions, firsts, lasts
 
 
-def _segments(block: Block, counts: np.ndarray, search: RepeatSearch, buckets: int) -> tuple[np.ndarray, ...]:
+def _byte_before(block: Block, texts: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    return np.where(starts > block["offsets"][texts], block["text"][starts - 1].astype(np.int16), _EDGE)
+
+
+def _segments(
+    block: Block, counts: np.ndarray, search: RepeatSearch, buckets: int, look_back: bool
+) -> tuple[np.ndarray, ...]:
     """A block's distinct segments with repeated anchors, their buckets, and the places where each occurs.
 
-    The places are those of column 0, ordered by segment.
+    The places are those of column 0, ordered by segment. With ``look_back``, a segment includes the byte ``before`` it.
     """
     keys, anchors, firsts, lasts = _anchored_runs(block, search)
     counts = counts[np.unique(keys, return_inverse=True)[1]]
@@ -119,12 +125,16 @@ def _segments(block: Block, counts: np.ndarray, search: RepeatSearch, buckets: i
     text = sliding_window_view(np.concatenate([margin, block["text"], margin]), width)[origins + width]
     text *= (columns >= firsts[:, None]) & (columns < lasts[:, None] + search.min_bytes)
     described = [keys.astype(">u8").view(np.uint8).reshape(-1, 8), firsts.astype(np.uint8), lasts.astype(np.uint8)]
-    identities = np.column_stack([*described, text]).view(f"S{width + 10}").ravel()
+    texts = np.searchsorted(block["offsets"], origins + firsts, "right") - 1
+    before = _byte_before(block, texts, origins + firsts)
+    described += [text, before.view(np.uint8).reshape(-1, 2)] if look_back else [text]
+    identities = np.column_stack(described)
+    identities = identities.view(f"S{identities.shape[1]}").ravel()
     order = np.argsort(identities)
     groups = arrays.run_offsets(identities[order])
-    one, ids = order[groups[:-1]], block["ids"][np.searchsorted(block["offsets"], origins + firsts, "right") - 1]
+    one, ids = order[groups[:-1]], block["ids"][texts]
     segments = blocks.records(
-        search.segment_type,
+        search.segment_type(look_back),
         key=blocks.short_keys(keys[one], buckets),
         segment=np.arange(len(one)),
         copies=np.diff(groups),
@@ -132,6 +142,7 @@ def _segments(block: Block, counts: np.ndarray, search: RepeatSearch, buckets: i
         first=firsts[one],
         last=lasts[one],
         text=text[one],
+        before=before[one],
     )
     return segments, blocks.bucket_of(keys[one], buckets), origins[order]
 
@@ -188,6 +199,9 @@ def _maximal_repeats(segments: np.ndarray, search: RepeatSearch) -> dict[str, np
     intervals = prefix_intervals(np.concatenate([[0], np.where(common >= search.min_bytes, common, 0), [0]]))
 
     at_edge, before = column == segments["first"][row], segments["text"][row, column - 1]
+    if "before" in segments.dtype.names:
+        before = np.where(at_edge, segments["before"][row], before)
+        at_edge = before == _EDGE
     turns = arrays.offsets_of((before[1:] != before[:-1]) | at_edge[1:] | at_edge[:-1])
     length, start, stop = intervals[turns[intervals[:, 2] - 1] > turns[intervals[:, 1]]].T
     members, repeat = arrays.ranges(start, stop - start), np.repeat(np.arange(len(start)), stop - start)
@@ -238,18 +252,22 @@ def _find(
     reply_type: np.dtype,
     report: Callable[[int, Block, np.ndarray, np.ndarray, np.ndarray], Columns],
     schema: str,
+    look_back: bool = False,
 ) -> DataFrame:
-    """Call ``report(number, block, texts, starts, pieces)`` with every occurrence of every piece in each block."""
+    """Call ``report(number, block, texts, starts, pieces)`` with every occurrence of every piece in each block.
+
+    With ``look_back`` the pieces are only those that begin a maximal repeat, and none that merely continues one.
+    """
 
     def anchor_counts(block: Block) -> tuple[np.ndarray, np.ndarray]:
         return np.unique(_anchored_runs(block, search)[0], return_counts=True)
 
     def send_segments(number: int, block: Block, counted: _Received) -> Columns:
-        segments, receivers, _ = _segments(block, counted[0]["count"], search, buckets)
+        segments, receivers, _ = _segments(block, counted[0]["count"], search, buckets, look_back)
         return blocks.send(number, receivers, segments)
 
     def locate(number: int, block: Block, counted: _Received, replied: _Received) -> Columns:
-        (segments, _, origins), pieces = _segments(block, counted[0]["count"], search, buckets), replied[0]
+        (segments, _, origins), pieces = _segments(block, counted[0]["count"], search, buckets, look_back), replied[0]
         copies = segments["copies"][pieces["segment"]].astype(np.int64)
         places = arrays.ranges(arrays.offsets_of(segments["copies"])[pieces["segment"]], copies)
         pieces = pieces.repeat(copies)
@@ -257,7 +275,7 @@ def _find(
         return report(number, block, np.searchsorted(block["offsets"], starts, "right") - 1, starts, pieces)
 
     _, counts = blocks.count_keys(stored, anchor_counts, buckets, search.hot_anchor)
-    segments = Mail(blocks.visit(stored, send_segments, PARCEL_SCHEMA, counts), search.segment_type, buckets)
+    segments = Mail(blocks.visit(stored, send_segments, PARCEL_SCHEMA, counts), search.segment_type(look_back), buckets)
     scan = partial(_scan_bucket, search=search, reply_type=reply_type)
     pieces = Mail(Interim(blocks.by_bucket(segments, scan, PARCEL_SCHEMA)).rows, reply_type, buckets)
     return blocks.visit(stored, locate, schema, counts, pieces)
@@ -306,7 +324,7 @@ def _openings(
         "row": texts,
         "doc_id": blocks.id_column(block, texts),
         "start": starts - origins,
-        "before": np.where(starts > origins, block["text"][starts - 1].astype(np.int64), _EDGE),
+        "before": _byte_before(block, texts, starts),
         "parent_id": pa.nulls(len(texts), pa.int64()),
     }
 
@@ -320,6 +338,8 @@ def _step_spans(block: Block, places: pa.Table, depth: int, step: int) -> tuple[
 
 def _read_on(block: Block, places: pa.Table, depth: int, step: int) -> Columns:
     """The places with the bytes of the step that come ``after`` their passage: all, or those shared out to them."""
+    # Side by side, the equal bytes of one passage's places compress in the shuffle.
+    places = places.sort_by("passage")
     text, (starts, ends) = block["text"].tobytes(), _step_spans(block, places, depth, step)
     if "shared" in places.column_names:
         starts, ends = starts + places["shared"].to_numpy(), np.minimum(starts + places["needed"].to_numpy(), ends)
@@ -452,15 +472,14 @@ def repeat_groups(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Dat
     tasks = max(docs.rdd.getNumPartitions(), docs.sparkSession.sparkContext.defaultParallelism)
     stored = Bucketed([_text_blocks(docs, search)], tasks).rows
     openings, buckets = partial(_openings, width=search.min_bytes), _buckets_for(stored, search)
-    found = Interim(_find(stored, buckets, search, np.dtype(_PIECE), openings, f"passage long, {_PLACE_SCHEMA}")).rows
-    differs = (F.min("before") != F.max("before")) | (F.min("before") == _EDGE)
-    starting = found.groupBy("passage").agg(differs.alias("differs")).where("differs")
-    places, closed = Interim(join_on(found, starting, ["passage"], "left_semi")).rows, []
+    found = _find(stored, buckets, search, np.dtype(_START), openings, f"passage long, {_PLACE_SCHEMA}", look_back=True)
+    places, closed = Interim(found, compression="zstd").rows, []
     depth, step = search.min_bytes, _FIRST_STEP
 
     while (count := places.count()) or not closed:
         buckets = blocks.bucket_count(count * step, search.bucket_bytes)
-        passages = Interim(_extend(places.select("passage", *_PLACE), stored, depth, step, buckets)).rows
+        extended = _extend(places.select("passage", *_PLACE), stored, depth, step, buckets)
+        passages = Interim(extended, compression="zstd").rows
         closed.append(passages.where("NOT is_open"))
         places, depth = passages.where("is_open"), depth + step
         largest = places.agg(F.max("n_occurrences")).collect()[0][0] or 1

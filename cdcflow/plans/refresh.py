@@ -48,7 +48,9 @@ class CuratedRefresher:
     partitions in which each campaign ever had users, so a revised campaign needs no scan of the progress.
 
     With ``raw_format`` JSON the copies are a raw zone, and with ``raw_tables`` they stay registered too. A table
-    that is ``traced`` from its start says in each row which runs last read its two raw objects.
+    that is ``traced`` from its start says in each row which runs last read its two raw objects. Changes that are
+    spread over all users rewrite nearly every partition, so a ``compression`` such as gzip for the JSON and CSV files
+    saves most of what such jobs write. The tables remember it.
     """
 
     def __init__(
@@ -64,6 +66,7 @@ class CuratedRefresher:
         raw_tables: TableNames | None = None,
         buckets: int | None = None,
         traced: bool = False,
+        compression: str | None = None,
     ):
         self.spark = spark
         self.mirror = Mirror(spark, f"{root}/raw", rules, raw_format, raw_tables, buckets)
@@ -72,6 +75,8 @@ class CuratedRefresher:
         self.files = FileBookmark(spark, f"{root}/raw/files_read")
         self.objects = ObjectBookmark(spark, f"{root}/raw/objects_read")
         self.table_name = table_name
+        for table in (self.mirror.progress, self.mirror.campaigns, self.curated):
+            table.compression = compression
         if traced:
             self.curated.use_added_columns(self.curated.added_columns | _TRACE)
 

@@ -275,7 +275,8 @@ class Replica(KeyedTable):
         rows = _renamed(rows, self.file_schema) if is_json else rows
         if self.partition_by:
             # Sorted Parquet lets a read of a few days skip most of their month.
-            write_partitioned(rows, path, self.file_format, PART, sort_by=None if is_json else "created_at")
+            sort_by = None if is_json else "created_at"
+            write_partitioned(rows, path, self.file_format, PART, sort_by=sort_by, **self._codec())
         else:
             super()._write(rows, path)
 

@@ -28,10 +28,12 @@ def data_path(
     rules: Rules = "objects",
     grain: Grain | None = None,
     traced: bool = False,
+    compression: str | None = None,
 ) -> CuratedRefresher:
     """A raw zone and its curated table under ``root``, all registered in the database of ``table_name``."""
     names = TableNames.within(table_name.rpartition(".")[0])
-    return CuratedRefresher(spark, root, table_name, rules, grain, raw_format="json", raw_tables=names, traced=traced)
+    storage = {"raw_format": "json", "raw_tables": names, "compression": compression}
+    return CuratedRefresher(spark, root, table_name, rules, grain, traced=traced, **storage)
 
 
 def objects_to_curated(objects: DataFrame, root: str, table_name: str) -> DataFrame:

@@ -16,9 +16,18 @@ from cdcflow.queries import building_blocks, feed, history, insights, loads, rep
 MODULES = (workflows, feed, loads, history, reports, insights, streams, building_blocks)
 
 
+def _repeat_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The listing of repeated passages in ``documents``, if its optional subpackage is there."""
+    try:
+        from cdcflow.llm.queries import maximal_repeat_tree
+    except ImportError:
+        return {}
+    return {maximal_repeat_tree.__name__: maximal_repeat_tree}
+
+
 def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every query, under its function's name."""
-    return {
+    return _repeat_queries() | {
         name: function
         for module in MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)

@@ -256,11 +256,12 @@ def keep_repairs_through_refresh(spark: SparkSession, data_dir: str) -> DataFram
     """Backfill April, refresh through July, purge deleted items, erase some users, and refresh with the rest.
 
     Each repair changes the JSON raw tables too and leaves a record, so neither the last refresh nor a late write
-    undoes it. The users erased are those who let a campaign expire without trying a task.
+    undoes it. The users erased are those who let a campaign expire without trying a task. Five jobs in turn rewrite
+    most of the curated table, so its CSV and the raw JSON are kept compressed.
     """
     space = Workspace(spark, "repairs")
     export, records = load(spark, data_dir, "progress_items"), load_for_parsing(spark, data_dir, "change_records")
-    refresher = workflows.data_path(spark, space.root, space.table("task_progress"), "raw")
+    refresher = workflows.data_path(spark, space.root, space.table("task_progress"), "raw", compression="gzip")
     refresher.initialize(load(spark, data_dir, "user_campaign"), load(spark, data_dir, "campaign_info"))
     refresher.backfill(export, "2025-04", "2025-05")
     refresher.refresh(records, datetime(2025, 8, 1, tzinfo=timezone.utc), overwrite=True)
