@@ -25,7 +25,15 @@ from cdcflow.session import cached
 from cdcflow.sources.folders import Folder
 from cdcflow.sources.tables import KeyedTable, StoredTable, empty_frame
 from cdcflow.specs import schema_of
-from cdcflow.streaming.feed import batch_writer, deliver_split, first_delivery_writer, read_feed_stream, run_streams
+from cdcflow.streaming.feed import (
+    batch_writer,
+    deliver_split,
+    first_delivery_writer,
+    read_feed,
+    read_feed_stream,
+    run_streams,
+)
+from cdcflow.streaming.seen import RangeBits, kept_ranges
 
 _ITEM = schema_of(user_id="string", campaign_id="string")
 _MEASURE_NAMES = ["item_count", "completed_count", "reward_total"]
@@ -44,6 +52,7 @@ class FactStream(ABC):
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self.range_bits: RangeBits = {}
 
     @abstractmethod
     def fact_writers(self, records: DataFrame) -> dict[str, DataStreamWriter]:
@@ -67,9 +76,11 @@ class FactStream(ABC):
             deliver_split(facts, F.lit("parsed"), self.root, batch)
 
         parsed = read_feed_stream(self.spark, f"{self.root}/parsed", deliveries.schema)
-        return {"parsed": batch_writer(deliveries, store), "facts": first_delivery_writer(parsed, self.add_facts)}
+        firsts = first_delivery_writer(parsed, self.add_facts, self.range_bits)
+        return {"parsed": batch_writer(deliveries, store), "facts": firsts}
 
     def run(self, feed: str, checkpoint: str, interval: str | None = None) -> None:
+        self.range_bits = kept_ranges(read_feed(self.spark, feed), checkpoint)
         facts = read_feed_stream(self.spark, f"{self.root}/facts", self.fact_schema)
         writers = self.fact_writers(read_feed_stream(self.spark, feed)) | {"state": self.state_writer(facts)}
         run_streams([(writer, f"{checkpoint}/{name}") for name, writer in writers.items()], interval)
@@ -120,8 +131,12 @@ class CampaignTotals(FactStream):
     def _winners(self, facts: DataFrame) -> DataFrame:
         """Each item's newest fact, if it beats the ``former`` one that the totals reflect."""
         stored = join_on(self.items.versions(), facts.select(*ITEM_KEY), ITEM_KEY, "left_semi", match_nulls=True)
-        former = self.items.latest(stored).select(*ITEM_KEY, F.struct("seq", *_MEASURE_NAMES).alias("former"))
-        compared = join_on(self.items.latest(facts), former, ITEM_KEY, "left", match_nulls=True)
+        version = F.struct("seq", *_MEASURE_NAMES)
+        sides = facts.select(*ITEM_KEY, version.alias("newest")).unionByName(
+            stored.select(*ITEM_KEY, version.alias("former")), allowMissingColumns=True
+        )
+        paired = sides.groupBy(*ITEM_KEY).agg(*[F.max(side).alias(side) for side in ("newest", "former")])
+        compared = paired.select(*ITEM_KEY, "newest.*", "former")
         return compared.where(F.col("former.seq").isNull() | (F.col("seq") > F.col("former.seq")))
 
     def _add(self, facts: DataFrame, batch: str) -> None:

@@ -2,21 +2,66 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_RANGE_BITS = 16
+from cdcflow.operators.changes import with_source_table
+from cdcflow.sources.folders import Folder
+
+# For each source table, the number of low bits of ``seq`` that one range spans.
+RangeBits = Mapping[str, int]
+
+_RANGE_BITS, _MOST_BITS = 16, 62
 _HALF_RANGE = 1 << (_RANGE_BITS - 1)
+_DELIVERIES_PER_RANGE = 2048
+_QUANTILES, _MOST_TABLES = 32, 64
+_NOTE = "seq_ranges.json"
+
+
+def fit_ranges(records: DataFrame) -> RangeBits:
+    """Wider ranges for the tables whose numbers lie far apart, so that the fullest get some 2,000 deliveries.
+
+    A table that has too few records to tell, or is dense anywhere, is left out and keeps ranges of 65,536 numbers.
+    """
+    steps = [step / _QUANTILES for step in range(_QUANTILES + 1)]
+    tables = with_source_table(records).groupBy("source_table")
+    spreads = tables.agg(F.count("seq").alias("size"), F.percentile_approx("seq", steps, 1000))
+    large = spreads.where(F.col("source_table").isNotNull() & (F.col("size") >= _DELIVERIES_PER_RANGE))
+    bits = {}
+    for table, size, quantiles in large.orderBy(F.desc("size")).limit(_MOST_TABLES).collect():
+        narrowest = min(high - low for low, high in pairwise(quantiles))
+        bits[table] = (narrowest * _QUANTILES * _DELIVERIES_PER_RANGE // size).bit_length() - 1
+    return {table: min(count, _MOST_BITS) for table, count in bits.items() if count > _RANGE_BITS}
+
+
+def kept_ranges(records: DataFrame, checkpoint: str) -> RangeBits:
+    """The ranges of a checkpoint's state. A new checkpoint gets those that fit ``records``, and keeps them for good."""
+    folder = Folder(records.sparkSession, checkpoint)
+    folder.make()
+    if not folder.has(_NOTE):
+        folder.create_text(_NOTE, json.dumps({} if folder.names() else fit_ranges(records)))
+    return json.loads(folder.read_text(_NOTE))
 
 
-def deliveries_so_far(records: DataFrame) -> DataFrame:
+def deliveries_so_far(records: DataFrame, bits: RangeBits | None = None) -> DataFrame:
     """The ``(source_table, seq)`` of every delivery so far, in the ranges of ``seq`` that a micro-batch touches.
 
     This is an aggregation for update mode, and neither column may be null. Spark's state has one entry per table and
-    65,536 numbers, with two bytes for each delivery. It never expires, so a repeat is known however late it comes.
+    65,536 numbers, with two bytes for each delivery; or with ``bits`` one per wider range, with eight. The widths
+    change only the cost. The state never expires, so a repeat is known however late it comes.
     """
+    if bits:
+        by_table = [F.when(F.col("source_table") == table, count) for table, count in bits.items()]
+        wide = F.call_function("shiftright", F.col("seq"), F.coalesce(*by_table, F.lit(_RANGE_BITS)))
+        numbers = records.groupBy("source_table", wide.alias("range")).agg(F.collect_list("seq").alias("numbers"))
+        return numbers.select("source_table", F.explode("numbers").alias("seq"))
     place = (F.pmod("seq", F.lit(1 << _RANGE_BITS)) - _HALF_RANGE).cast("smallint")
     ranges = records.groupBy("source_table", F.shiftright("seq", _RANGE_BITS).alias("range"))
     places = ranges.agg(F.collect_list(place).alias("places")).withColumn("place", F.explode("places"))
-    middle = F.shiftleft("range", _RANGE_BITS) + _HALF_RANGE
-    return places.select("source_table", (middle + F.col("place")).alias("seq"))
+    # Spark may regroup a sum, which would then overflow in the lowest range.
+    seq = F.shiftleft("range", _RANGE_BITS).bitwiseOR(F.col("place") + _HALF_RANGE)
+    return places.select("source_table", seq.alias("seq"))
