@@ -41,3 +41,9 @@ def test_a_checkpoint_keeps_the_ranges_that_it_began_with(spark, tmp_path):
 def test_totals_of_a_sparse_feed(spark, root):
     assert state_entries(spark, root, CampaignTotals) == 2
     assert bag(CampaignTotals(spark, f"{root}/output").read()) == {("101", COUNT, 0, COUNT + 4): 1}
+
+
+def test_stalls_of_a_sparse_feed(spark, root):
+    assert state_entries(spark, root, StalledItems) == 2
+    expected = Counter((f"u{n}", START + LATER if n == 1 else None) for n in range(COUNT))
+    assert bag(StalledItems(spark, f"{root}/output").read(), "user_id", "resumed_at") == expected
