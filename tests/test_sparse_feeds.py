@@ -47,3 +47,9 @@ def test_stalls_of_a_sparse_feed(spark, root):
     assert state_entries(spark, root, StalledItems) == 2
     expected = Counter((f"u{n}", START + LATER if n == 1 else None) for n in range(COUNT))
     assert bag(StalledItems(spark, f"{root}/output").read(), "user_id", "resumed_at") == expected
+
+
+def test_sessions_of_a_sparse_feed(spark, root):
+    assert state_entries(spark, root, UserSessions) == 2
+    expected = Counter([*[(f"u{n}", START, 1) for n in range(COUNT)], ("u1", START + LATER, 1)])
+    assert bag(UserSessions(spark, f"{root}/output").read(), "user_id", "session_start", "write_count") == expected
