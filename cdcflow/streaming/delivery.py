@@ -23,6 +23,7 @@ from cdcflow.streaming.feed import (
     run_batches,
     run_stream,
 )
+from cdcflow.streaming.seen import kept_ranges
 
 _SOURCED_RECORD = schema_of(RECORD_SCHEMA, source_table="string")
 _MARKED_RECORD = schema_of(RECORD_SCHEMA, high_mark="timestamp")
@@ -41,7 +42,8 @@ class CleanFeed:
 
     def run(self, feed: str, checkpoint: str, interval: str | None = None) -> None:
         records = with_source_table(read_feed_stream(self.spark, feed))
-        run_stream(first_delivery_writer(records, self._deliver), checkpoint, interval)
+        bits = kept_ranges(read_feed(self.spark, feed), checkpoint)
+        run_stream(first_delivery_writer(records, self._deliver, bits), checkpoint, interval)
 
     def _deliver(self, records: DataFrame, batch: str) -> None:
         deliver_split(records, F.when(F.col("source_table").isNull(), "no_source").otherwise("clean"), self.root, batch)

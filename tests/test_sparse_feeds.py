@@ -53,3 +53,8 @@ def test_sessions_of_a_sparse_feed(spark, root):
     assert state_entries(spark, root, UserSessions) == 2
     expected = Counter([*[(f"u{n}", START, 1) for n in range(COUNT)], ("u1", START + LATER, 1)])
     assert bag(UserSessions(spark, f"{root}/output").read(), "user_id", "session_start", "write_count") == expected
+
+
+def test_the_clean_copy_of_a_sparse_feed(spark, root):
+    assert state_entries(spark, root, CleanFeed, state="") == 2
+    assert bag(CleanFeed(spark, f"{root}/output").read(), "arrival_no") == Counter(zip([*range(COUNT), COUNT + 1]))
