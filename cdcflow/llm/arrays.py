@@ -13,6 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+# Steps that pass over an array several times take this many bytes at once, which stay in the processor's cache.
+_TILE_BYTES = 1 << 17
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -49,6 +51,12 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterat
             start = stop
 
 
+def tiles(values: np.ndarray) -> Iterator[slice]:
+    """Consecutive slices that cover a flat array, each small enough for the processor's cache."""
+    step = max(_TILE_BYTES // values.itemsize, 1)
+    return (slice(start, start + step) for start in range(0, len(values), step))
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
@@ -141,12 +149,16 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, with the finaliser of SplitMix64."""
-    values = values ^ (values >> np.uint64(30))
-    values *= np.uint64(0xBF58476D1CE4E5B9)
-    values ^= values >> np.uint64(27)
-    values *= np.uint64(0x94D049BB133111EB)
-    values ^= values >> np.uint64(31)
-    return values
+    mixed = np.array(values, order="C")
+    flat = mixed.reshape(-1)
+    for tile in tiles(flat):
+        part = flat[tile]
+        part ^= part >> np.uint64(30)
+        part *= np.uint64(0xBF58476D1CE4E5B9)
+        part ^= part >> np.uint64(27)
+        part *= np.uint64(0x94D049BB133111EB)
+        part ^= part >> np.uint64(31)
+    return mixed
 
 
 def eight_bytes(data: np.ndarray) -> np.ndarray:
