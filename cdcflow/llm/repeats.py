@@ -40,6 +40,7 @@ _Received = tuple[np.ndarray, np.ndarray]
 _FIRST_STEP, _LONGEST_STEP = 128, 1 << 18
 # From this length on, a step is first compared by the hashes of this many chunks.
 _HASHED_STEP, _CHUNKS = 256, 8
+_SKETCH_BYTES = 24
 _PLACE = ["block", "row", "doc_id", "start", "before", "parent_id"]
 _PLACE_SCHEMA = "block long, row long, doc_id long, start long, before long, parent_id long"
 # What comes before the first byte of a text. It differs from everything, itself included.
@@ -241,6 +242,30 @@ def _text_blocks(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     return blocks.build_blocks(texts, build, "text", search.block_bytes)
 
 
+def _sketched(rows: pa.RecordBatch) -> Columns:
+    """The rows with the smallest hash of a short substring of each text, which most of its near copies share."""
+    text, offsets = arrays.flat_bytes(rows["text"])
+    view, sketches = arrays.eight_bytes(text), np.zeros(rows.num_rows, np.uint64)
+    hashes = np.full(len(text), np.iinfo(np.uint64).max)
+    count = max(len(text) - _SKETCH_BYTES + 1, 0)
+    for start in range(0, count, _TILE):
+        tile = slice(start, min(start + _TILE, count))
+        hashes[tile] = _substring_hashes(view, tile, _SKETCH_BYTES)
+    long = np.flatnonzero(np.diff(offsets) > _SKETCH_BYTES)
+    if len(long):
+        bounds = np.column_stack([offsets[long], offsets[long + 1] - _SKETCH_BYTES + 1])
+        sketches[long] = np.minimum.reduceat(hashes, bounds.ravel())[::2]
+    return {"doc_id": rows["doc_id"], "text": rows["text"], "sketch": sketches.view(np.int64)}
+
+
+def _alike_together(docs: DataFrame, search: RepeatSearch, tasks: int) -> DataFrame:
+    """The texts, with near copies side by side. A large group of them is spread over neighbouring tasks."""
+    texts = docs.select(doc_id(), text_or_empty().cast("binary").alias("text"))
+    sketched = blocks.map_slices(texts, _sketched, "doc_id long, text binary, sketch long", "text", search.block_bytes)
+    order = ["sketch", F.xxhash64("doc_id", "text")]
+    return sketched.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+
+
 def _buckets_for(stored: DataFrame, search: RepeatSearch) -> int:
     return blocks.bucket_count(blocks.total_weight(stored), search.bucket_bytes)
 
@@ -349,6 +374,7 @@ def _read_on(block: Block, places: pa.Table, depth: int, step: int) -> Columns:
 
 def _hash_chunks(block: Block, places: pa.Table, depth: int, step: int, chunk: int) -> Columns:
     """The places with the ``hashes`` of the step's chunks."""
+    places = places.sort_by("passage")
     starts, ends = _step_spans(block, places, depth, step)
     bounds = np.minimum(starts[:, None] + chunk * np.arange(_CHUNKS + 1), ends[:, None])
     # Places overlap, so they are hashed in parts that cover no more bytes than the block has.
@@ -462,6 +488,9 @@ def repeat_groups(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Dat
     there, and occurs in all that group's ancestors too. A group with no place of its own has one row with a null
     ``start``. So there are fewer than two rows per place, however many near copies a text has.
 
+    Near copies have a place at almost every word. So the texts are shuffled once to bring those into the same blocks,
+    where their equal segments are sent once and their equal bytes compress in every later shuffle.
+
     A task's memory follows the occurrences of the repeats that start with one window. The time grows with the square
     of a run of one byte or phrase, since each place in it is read to the run's end.
 
@@ -470,7 +499,7 @@ def repeat_groups(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Dat
     """
     # Every step visits the blocks again, so they are stored where the places can come to them.
     tasks = max(docs.rdd.getNumPartitions(), docs.sparkSession.sparkContext.defaultParallelism)
-    stored = Bucketed([_text_blocks(docs, search)], tasks).rows
+    stored = Bucketed([_text_blocks(_alike_together(docs, search, tasks), search)], tasks).rows
     openings, buckets = partial(_openings, width=search.min_bytes), _buckets_for(stored, search)
     found = _find(stored, buckets, search, np.dtype(_START), openings, f"passage long, {_PLACE_SCHEMA}", look_back=True)
     places, closed = Interim(found, compression="zstd").rows, []

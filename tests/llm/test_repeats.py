@@ -8,6 +8,7 @@ from os.path import commonprefix
 import numpy as np
 import pytest
 
+from cdcflow.llm import blocks
 from cdcflow.llm.repeats import RepeatSearch, prefix_intervals, remove_repeats, repeat_groups
 from tests.llm.corpus import documents, edited, odd_rows, prose
 
@@ -165,6 +166,16 @@ def test_the_tree_of_near_copies_is_far_smaller_than_their_occurrences(spark):
     assert tree.drop_duplicates("group_id").n_occurrences.sum() > 20 * len(tree)
 
 
+def test_scattered_near_copies_are_read_on_in_few_blocks(spark, monkeypatch):
+    rng, visit, asked = random.Random(4), blocks.visit_with_rows, []
+    base = prose(rng, 200)
+    rows = [(n, prose(rng, 200) if n % 20 else edited(rng, base, 1)) for n in range(600)]
+    monkeypatch.setattr(blocks, "visit_with_rows", lambda *given: asked.append(given[1]) or visit(*given))
+    repeat_groups(documents(spark, rows), RepeatSearch(block_bytes=60_000))
+    places = Counter(row.block for row in asked[0].collect())
+    assert sum(count for _, count in places.most_common(3)) > 0.7 * places.total() > 0
+
+
 def test_groups_of_odd_rows(spark):
     rng = random.Random(8)
     twice, long = prose(rng, 60), prose(rng, 30_000)
