@@ -7,6 +7,7 @@ from functools import reduce
 from operator import and_
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cdcflow.functions.names import named
 
@@ -20,6 +21,7 @@ def composite_key_join(
     right_keys: Sequence[str],
     how: str = "inner",
     match_nulls: bool = False,
+    hashed_keys: int | None = None,
 ) -> DataFrame:
     """Join on several keys that are named differently on each side. Repeated keys multiply.
 
@@ -27,13 +29,19 @@ def composite_key_join(
     adaptive execution splits the shuffle partitions of hot keys. It splits only a join whose two
     shuffles serve nothing else. Null-safe equality hashes the keys in a form of its own, so the join
     never shares a shuffle with an aggregation before or after it, and stays splittable.
+
+    With ``hashed_keys`` only so many leading keys place the rows. Rows that differ only in the others then stay side
+    by side and compress in a shuffle, but each is compared with all that share its leading keys: those must be few.
     """
     pairs = [(named(a), named(b)) for a, b in zip(left_keys, right_keys, strict=True)]
+    hashed = pairs[:hashed_keys]
+    # Spark would take an equality for one more key to hash.
+    same = [a.between(b, b) | (F.lit(match_nulls) & a.isNull() & b.isNull()) for a, b in pairs[len(hashed) :]]
     if not match_nulls:
         if how not in _LEFT_DRIVEN:
-            return left.join(right, [a == b for a, b in pairs], how)
+            return left.join(right, [a == b for a, b in hashed] + same, how)
         right = right.where(reduce(and_, [b.isNotNull() for _, b in pairs]))
-    return left.join(right, [a.eqNullSafe(b) for a, b in pairs], how)
+    return left.join(right, [a.eqNullSafe(b) for a, b in hashed] + same, how)
 
 
 def join_on(

@@ -78,6 +78,8 @@ def task_rows(
         ["campaign_id", "progress_details.task_id"],
         ["right_campaign_id", "right_campaign_tasks.task_id"],
         how,
+        # A campaign has few tasks, and an item's rows repeat most of their values.
+        hashed_keys=1,
     )
     types = dict(joined.dtypes)
     kept = {name: name.rpartition(".")[2] for name in tried.columns}
