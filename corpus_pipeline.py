@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdcflow.llm.blocks import Outcome
+from cdcflow.llm.blocks import Interim, Outcome
 from cdcflow.llm.boilerplate import drop_boilerplate
 from cdcflow.llm.bpe import decode_tokens, encode_texts, read_ranks
 from cdcflow.llm.decontamination import drop_contaminated
@@ -71,7 +71,9 @@ def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """
     ranks, kept = read_ranks(), ["doc_id", "lang", "source"]
     digested = docs.withColumn("text_sha256", F.sha2(text_or_empty(), 256))
-    decoded = decode_tokens(encode_texts(digested, ranks, [*kept, "text_sha256"]), ranks)
+    # Both steps in one task would take two Python workers per core, which the executors keep for all later jobs.
+    encoded = Interim(encode_texts(digested, ranks, [*kept, "text_sha256"])).rows
+    decoded = decode_tokens(encoded, ranks)
     return decoded.select(*kept, "n_tokens", "token_ids", F.expr("sha2(decoded, 256) = text_sha256 AS round_trips"))
 
 

@@ -40,3 +40,10 @@ def test_no_rows_give_no_rows_and_only_the_result_stays_stored(spark, root):
     with session_settings(spark, own):
         assert corpus_pipeline.run(spark, root).isEmpty()
     assert len(list(Path(root, "shared").iterdir())) == 1
+
+
+def test_tokenising_takes_one_python_worker_per_task(spark, root, capsys):
+    tokenised = corpus_pipeline.tokenise(spark, documents(spark, [(1, "A short text."), (2, None)]), root)
+    tokenised.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    assert sorted((row.doc_id, row.round_trips) for row in tokenised.collect()) == [(1, True), (2, True)]
