@@ -170,9 +170,14 @@ def test_scattered_near_copies_are_read_on_in_few_blocks(spark, monkeypatch):
     rng, visit, asked = random.Random(4), blocks.visit_with_rows, []
     base = prose(rng, 200)
     rows = [(n, prose(rng, 200) if n % 20 else edited(rng, base, 1)) for n in range(600)]
-    monkeypatch.setattr(blocks, "visit_with_rows", lambda *given: asked.append(given[1]) or visit(*given))
+
+    def counting(stored, places, *rest):
+        asked.append(Counter(row.block for row in places.collect()))
+        return visit(stored, places, *rest)
+
+    monkeypatch.setattr(blocks, "visit_with_rows", counting)
     repeat_groups(documents(spark, rows), RepeatSearch(block_bytes=60_000))
-    places = Counter(row.block for row in asked[0].collect())
+    places = asked[0]
     assert sum(count for _, count in places.most_common(3)) > 0.7 * places.total() > 0
 
 
