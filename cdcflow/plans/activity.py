@@ -47,7 +47,7 @@ def sessions(slots: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     )
 
 
-def _stretch() -> Column:
+def stretch() -> Column:
     return F.floor(F.col("seq") / STRETCH).alias("stretch")
 
 
@@ -57,7 +57,7 @@ def change_stretches(steps: DataFrame, longer_than: int = WEEK) -> DataFrame:
     Those are the ones marked ``in_progress`` that no other in the stretch followed within ``longer_than`` seconds.
     """
     ordered = F.sort_array(F.collect_list(F.struct("seq", "changed_at", "in_progress")))
-    grouped = steps.groupBy(*ITEM_KEY, _stretch()).agg(ordered.alias("steps"), F.count("*").alias("facts"))
+    grouped = steps.groupBy(*ITEM_KEY, stretch()).agg(ordered.alias("steps"), F.count("*").alias("facts"))
     own = F.col("steps")
 
     def link(step: Column, place: Column) -> Column:
@@ -97,7 +97,7 @@ def task_sightings(written: DataFrame) -> DataFrame:
 def sighting_stretches(sightings: DataFrame) -> DataFrame:
     """Per task and stretch of ``seq``: the first ``pending`` sighting, and the ``verdicts``."""
     sighting, is_pending = F.struct("seq", "arrival_no", "state", "changed_at"), F.col("state") == PENDING
-    return sightings.groupBy(*TASK_KEY, _stretch()).agg(
+    return sightings.groupBy(*TASK_KEY, stretch()).agg(
         F.min(F.when(is_pending, sighting)).alias("pending"),
         F.collect_list(F.when(~is_pending, sighting)).alias("verdicts"),
         F.count("*").alias("facts"),

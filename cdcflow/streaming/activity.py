@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -33,7 +33,7 @@ from cdcflow.streaming.feed import (
     read_feed_stream,
     run_streams,
 )
-from cdcflow.streaming.seen import RangeBits, kept_ranges
+from cdcflow.streaming.seen import RangeBits, kept_ranges, widening
 
 _ITEM = schema_of(user_id="string", campaign_id="string")
 _MEASURE_NAMES = ["item_count", "completed_count", "reward_total"]
@@ -42,12 +42,16 @@ _DELIVERY = ["source_table", "seq", "arrival_no"]
 
 # Stands for the seq of an exported item, which any change supersedes.
 _BEFORE_THE_FEED = -(2**63)
+# The items of a range of seq are dealt over this many state entries, so that a late record rewrites only a small one.
+_LANES = 16
 
 
 class FactStream(ABC):
     """A stored result that follows the feed by way of the feed folder ``facts`` under ``root``."""
 
     fact_schema: StructType
+    # Names the last query's checkpoint. State of another layout has another name, and is rebuilt from the facts.
+    state_name = "state"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -82,7 +86,7 @@ class FactStream(ABC):
     def run(self, feed: str, checkpoint: str, interval: str | None = None) -> None:
         self.range_bits = kept_ranges(read_feed(self.spark, feed), checkpoint)
         facts = read_feed_stream(self.spark, f"{self.root}/facts", self.fact_schema)
-        writers = self.fact_writers(read_feed_stream(self.spark, feed)) | {"state": self.state_writer(facts)}
+        writers = self.fact_writers(read_feed_stream(self.spark, feed)) | {self.state_name: self.state_writer(facts)}
         run_streams([(writer, f"{checkpoint}/{name}") for name, writer in writers.items()], interval)
 
 
@@ -176,6 +180,33 @@ class GroupedStream(FactStream):
         self.table.tidy()
 
 
+class StretchStream(GroupedStream):
+    """Groups that each lie within one item and stretch of ``seq``.
+
+    Most have a single fact, so a state entry for each would cost a lookup and a write per record. An entry instead
+    holds the facts of many items in a range of ``seq``, from which the groups that got a new fact are formed again.
+    """
+
+    state_name = "ranges"
+
+    def state_writer(self, facts: DataFrame) -> DataStreamWriter:
+        item, stretch = F.xxhash64(*ITEM_KEY), activity.stretch()
+        span = F.shiftright(stretch, widening(self.range_bits, PROGRESS.source_name))
+        lane = F.when(stretch.isNull(), item).otherwise(F.pmod(item, F.lit(_LANES)))
+        # In a stream this is the time of the micro-batch, which stays the same when that is offered again.
+        batch_time = F.current_timestamp()
+        entries = facts.withColumn("added_at", batch_time).groupBy(span.alias("range"), lane.alias("lane"))
+        held = entries.agg(F.collect_list(F.struct(*facts.columns, "added_at")).alias("held"))
+        touched = held.select("range", "lane", F.inline("held")).withColumn("is_new", F.col("added_at") == batch_time)
+        return batch_writer(touched.drop("added_at"), self._regroup, "update")
+
+    def _regroup(self, touched: DataFrame, batch: str) -> None:
+        # Groups whose hashes collide are at worst stored again unchanged.
+        group = Window.partitionBy(F.xxhash64(*self.keys), "range", "lane")
+        marked = touched.withColumn("stretch", activity.stretch()).withColumn("has_grown", F.max("is_new").over(group))
+        self._store(self.groups(marked.where("has_grown")), batch)
+
+
 class UserSessions(GroupedStream):
     """The ``sessions`` of progress writes, open ones included. A late write can join two sessions."""
 
@@ -192,7 +223,7 @@ class UserSessions(GroupedStream):
         return activity.sessions(self.table.read())
 
 
-class StalledItems(GroupedStream):
+class StalledItems(StretchStream):
     """Alerts for items in progress that saw no change for over a week. A late record withdraws an alert."""
 
     keys = [*ITEM_KEY, "stretch"]
@@ -210,7 +241,7 @@ class StalledItems(GroupedStream):
         return activity.stalls(self.table.read())
 
 
-class ReviewTimes(GroupedStream):
+class ReviewTimes(StretchStream):
     """The ``review_times`` of the feed. A verdict that arrives before its pending record still matches."""
 
     keys = [*activity.TASK_KEY, "stretch"]

@@ -47,6 +47,11 @@ def kept_ranges(records: DataFrame, checkpoint: str) -> RangeBits:
     return json.loads(folder.read_text(_NOTE))
 
 
+def widening(bits: RangeBits, table: str) -> int:
+    """By how many bits a table's ranges are wider than those of a dense table."""
+    return bits.get(table, _RANGE_BITS) - _RANGE_BITS
+
+
 def deliveries_so_far(records: DataFrame, bits: RangeBits | None = None) -> DataFrame:
     """The ``(source_table, seq)`` of every delivery so far, in the ranges of ``seq`` that a micro-batch touches.
 

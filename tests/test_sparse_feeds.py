@@ -2,12 +2,13 @@
 
 from collections import Counter
 from datetime import timedelta
+from pathlib import Path
 
-from cdcflow.streaming.activity import CampaignTotals, StalledItems, UserSessions
+from cdcflow.streaming.activity import CampaignTotals, ReviewTimes, StalledItems, UserSessions
 from cdcflow.streaming.delivery import CleanFeed
 from cdcflow.streaming.feed import deliver
 from cdcflow.streaming.seen import fit_ranges, kept_ranges
-from tests.samples import START, bag, campaign, feed, progress, record
+from tests.samples import START, bag, campaign, feed, progress, record, task
 
 COUNT, GAP, LATER = 2500, 10**7, timedelta(days=8)
 
@@ -49,6 +50,30 @@ def test_stalls_of_a_sparse_feed(spark, root):
     assert bag(StalledItems(spark, f"{root}/output").read(), "user_id", "resumed_at") == expected
 
 
+def state_sizes(spark, root):
+    """The number of entries of every query in the job that has keyed state."""
+    queries = [state.parent for state in Path(root, "checkpoint").glob("*/state")]
+    return [spark.read.format("statestore").load(str(query)).count() for query in queries]
+
+
+def test_stalls_share_state_entries_and_store_only_what_changed(spark, root):
+    state_entries(spark, root, StalledItems)
+    assert max(state_sizes(spark, root)) <= 32
+    table = StalledItems(spark, f"{root}/output").table
+    assert bag(table.read_folders(table.head.added), "user_id", "facts") == {("u1", 2): 1}
+
+
+def test_review_times_share_state_entries(spark, root):
+    pending = [record(n * GAP, progress(f"u{n}", tasks=[task("t", "PENDING")]), arrival_no=n) for n in range(COUNT)]
+    verdict = record(GAP + 1, progress("u1", tasks=[task("t", "FAILED")]), at=timedelta(hours=1), arrival_no=COUNT)
+    job = ReviewTimes(spark, f"{root}/output")
+    for records in (pending, [verdict]):
+        deliver(feed(spark, *records), f"{root}/feed")
+        job.run(f"{root}/feed", f"{root}/checkpoint")
+    assert max(state_sizes(spark, root)) <= 32
+    assert bag(job.read(), "verdict", "review_seconds") == {("FAILED", 3600): 1, (None, None): COUNT - 1}
+
+
 def test_sessions_of_a_sparse_feed(spark, root):
     assert state_entries(spark, root, UserSessions) == 2
     expected = Counter([*[(f"u{n}", START, 1) for n in range(COUNT)], ("u1", START + LATER, 1)])
