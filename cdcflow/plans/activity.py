@@ -1,7 +1,7 @@
 """Patterns in users' activity over time: sessions, silences and how long verdicts take.
 
 Each comes in two steps. The first is an aggregation into groups of bounded size that any late record can still
-join, so it works on a stream, with Spark's keyed state. The second links each key's few groups.
+join, so it works on a stream. The second links each key's few groups.
 """
 
 from __future__ import annotations
@@ -29,8 +29,15 @@ def session_slots(written: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     )
 
 
+def merged_slots(slots: DataFrame) -> DataFrame:
+    """The :func:`session_slots` of several sets of writes, as those of all the writes together."""
+    return slots.groupBy("user_id", "slot", "campaign_id").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("facts").alias("facts")
+    )
+
+
 def sessions(slots: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
-    """Each user's sessions, where more than ``gap`` seconds of silence starts a new one."""
+    """Each user's sessions, where more than ``gap`` seconds of silence starts a new one. A slot may come in parts."""
     spans = slots.groupBy("user_id", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
     in_order = Window.partitionBy("user_id").orderBy("slot")
     continues = ~more_than_apart(F.lag("last").over(in_order), "first", gap)

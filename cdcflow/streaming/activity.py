@@ -1,10 +1,10 @@
 """Streams about users' progress: campaign totals, sessions, stalled items and review times.
 
 Each is a chain of streaming queries. The first parses the images, once, and writes the few facts that the job needs.
-Where redeliveries would count, the next drops them. The last folds the facts into Spark's keyed state and stores the
-entries that changed, so a micro-batch reads nothing but its own records; only the campaign totals also look up what
-their items added before. A record may be any amount late and still change an old result, so there is no watermark;
-instead no state entry grows with the age of the stream or the heat of an item.
+Where redeliveries would count, the next drops them. The last stores what the facts add to the result, by way of Spark's
+keyed state where they don't simply add up. So a micro-batch reads nothing but its own records; only the campaign totals
+also look up what their items added before. A record may be any amount late and still change an old result, so there is
+no watermark; instead no state entry grows with the age of the stream or the heat of an item.
 """
 
 from __future__ import annotations
@@ -64,7 +64,7 @@ class FactStream(ABC):
 
     @abstractmethod
     def state_writer(self, facts: DataFrame) -> DataStreamWriter:
-        """A writer that folds a stream of facts into state, and stores what changed."""
+        """A writer that folds a stream of facts into the stored result."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -156,39 +156,55 @@ class CampaignTotals(FactStream):
         return _summed(self.totals.read()).where(F.col("item_count") > 0)
 
 
-class GroupedStream(FactStream):
-    """A result made of ``groups``, an aggregation by ``keys`` that counts its ``facts``."""
+class UserSessions(FactStream):
+    """The ``sessions`` of progress writes, open ones included. A late write can join two sessions.
 
-    keys: list[str]
+    The parts of a slot add up, so each micro-batch appends those of its own writes and looks up nothing.
+    """
+
+    fact_schema = schema_of(_ITEM, changed_at="timestamp")
+    state_name = "slots"
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        # A group's count only grows, so it also tells which of its stored rows is the newest.
-        schema = self.groups(empty_frame(spark, self.fact_schema)).schema
-        self.table = KeyedTable(spark, f"{root}/groups", schema, self.keys, ["facts"])
+        schema = activity.session_slots(empty_frame(spark, self.fact_schema)).schema
+        self.table = StoredTable(spark, f"{root}/slots", schema)
 
-    @abstractmethod
-    def groups(self, facts: DataFrame) -> DataFrame:
-        """The aggregation, of a table or a stream."""
+    def fact_writers(self, records: DataFrame) -> dict[str, DataStreamWriter]:
+        return self.without_repeats(writes(records, PROGRESS).select(*_DELIVERY, *self.fact_schema.names))
 
     def state_writer(self, facts: DataFrame) -> DataStreamWriter:
-        return batch_writer(self.groups(facts), self._store, "update")
+        return batch_writer(facts, self._add)
 
-    def _store(self, groups: DataFrame, batch: str) -> None:
-        # Spark saves the state only if it is made to compute it, so a repeated batch is written again.
-        self.table.upsert(groups)
-        self.table.tidy()
+    def _add(self, facts: DataFrame, batch: str) -> None:
+        self.table.append_once(activity.session_slots(facts), batch)
+        self.table.tidy(activity.merged_slots)
+
+    def read(self) -> DataFrame:
+        return activity.sessions(self.table.read())
 
 
-class StretchStream(GroupedStream):
-    """Groups that each lie within one item and stretch of ``seq``.
+class GroupedStream(FactStream):
+    """A result made of ``groups``, an aggregation by ``keys`` that counts its ``facts``.
 
-    Most have a single fact, so a state entry for each would cost a lookup and a write per record. An entry instead
-    holds the facts of many items in a range of ``seq``, from which the groups that got a new fact are formed again.
+    A group lies within one item and stretch of ``seq``. Most have a single fact, so a state entry for each would cost
+    a lookup and a write per record. An entry instead holds the facts of many items in a range of ``seq``, from which
+    the groups that got a new fact are formed again.
     """
 
+    keys: list[str]
     state_name = "ranges"
 
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        # A group's count only grows, so it also tells which of its stored rows is the newest.
+        schema = self.groups(empty_frame(spark, self.fact_schema)).schema
+        self.table = KeyedTable(spark, f"{root}/groups", schema, self.keys, ["facts"])
+
+    @abstractmethod
+    def groups(self, facts: DataFrame) -> DataFrame:
+        """The aggregation, of a table or a stream."""
+
     def state_writer(self, facts: DataFrame) -> DataStreamWriter:
         item, stretch = F.xxhash64(*ITEM_KEY), activity.stretch()
         span = F.shiftright(stretch, widening(self.range_bits, PROGRESS.source_name))
@@ -206,24 +222,13 @@ class StretchStream(GroupedStream):
         marked = touched.withColumn("stretch", activity.stretch()).withColumn("has_grown", F.max("is_new").over(group))
         self._store(self.groups(marked.where("has_grown")), batch)
 
-
-class UserSessions(GroupedStream):
-    """The ``sessions`` of progress writes, open ones included. A late write can join two sessions."""
-
-    keys = ["user_id", "slot", "campaign_id"]
-    fact_schema = schema_of(_ITEM, changed_at="timestamp")
-
-    def fact_writers(self, records: DataFrame) -> dict[str, DataStreamWriter]:
-        return self.without_repeats(writes(records, PROGRESS).select(*_DELIVERY, *self.fact_schema.names))
-
-    def groups(self, facts: DataFrame) -> DataFrame:
-        return activity.session_slots(facts)
-
-    def read(self) -> DataFrame:
-        return activity.sessions(self.table.read())
+    def _store(self, groups: DataFrame, batch: str) -> None:
+        # Spark saves the state only if it is made to compute it, so a repeated batch is written again.
+        self.table.upsert(groups)
+        self.table.tidy()
 
 
-class StalledItems(StretchStream):
+class StalledItems(GroupedStream):
     """Alerts for items in progress that saw no change for over a week. A late record withdraws an alert."""
 
     keys = [*ITEM_KEY, "stretch"]
@@ -241,7 +246,7 @@ class StalledItems(StretchStream):
         return activity.stalls(self.table.read())
 
 
-class ReviewTimes(StretchStream):
+class ReviewTimes(GroupedStream):
     """The ``review_times`` of the feed. A verdict that arrives before its pending record still matches."""
 
     keys = [*activity.TASK_KEY, "stretch"]

@@ -4,6 +4,9 @@ from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 
+import pytest
+
+from cdcflow.sources import tables
 from cdcflow.streaming.activity import CampaignTotals, ReviewTimes, StalledItems, UserSessions
 from cdcflow.streaming.delivery import CleanFeed
 from cdcflow.streaming.feed import deliver
@@ -80,6 +83,22 @@ def test_sessions_of_a_sparse_feed(spark, root):
     assert bag(UserSessions(spark, f"{root}/output").read(), "user_id", "session_start", "write_count") == expected
 
 
+def test_sessions_need_no_state_entry_per_write(spark, root):
+    state_entries(spark, root, UserSessions)
+    assert state_sizes(spark, root) == [2]
+
+
+@pytest.mark.parametrize("increments", [1, tables.MAX_INCREMENTS])
+def test_a_slot_adds_up_across_micro_batches(spark, root, monkeypatch, increments):
+    monkeypatch.setattr(tables, "MAX_INCREMENTS", increments)
+    job = UserSessions(spark, f"{root}/output")
+    for minutes in ([2], [1, 2, 3]):
+        records = [record(n, progress(), at=timedelta(minutes=n), arrival_no=10 * len(minutes) + n) for n in minutes]
+        deliver(feed(spark, *records), f"{root}/feed")
+        job.run(f"{root}/feed", f"{root}/checkpoint")
+    assert bag(job.read()) == {("u1", START + timedelta(minutes=1), START + timedelta(minutes=3), 3, 1): 1}
+
+
 def test_the_clean_copy_of_a_sparse_feed(spark, root):
     assert state_entries(spark, root, CleanFeed, state="") == 2
     assert bag(CleanFeed(spark, f"{root}/output").read(), "arrival_no") == Counter(zip([*range(COUNT), COUNT + 1]))
