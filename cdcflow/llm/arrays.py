@@ -96,14 +96,18 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return found[order], places[encoded.indices.to_numpy()]
 
 
-def leading_order(keys: np.ndarray) -> np.ndarray:
+def leading_order(keys: np.ndarray, chosen: np.ndarray | None = None) -> np.ndarray:
     """The order of 64-bit keys by their leading bits, and then by position. It is several times quicker than argsort.
 
     The positions take the place of as many low bits as they need. Of hashes, hardly any two differ only in those.
+    A mask of ``chosen`` keys leaves out the others, and changes nothing in the order of the rest.
     """
     positions = np.uint64((1 << len(keys).bit_length()) - 1)
-    packed = keys & ~positions
-    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed = np.arange(len(keys), dtype=np.uint64)
+    for tile in tiles(keys):
+        packed[tile] |= keys[tile] & ~positions
+    if chosen is not None:
+        packed = packed.compress(chosen)
     packed.sort()
     packed &= positions
     return packed.view(np.int64)
@@ -172,7 +176,13 @@ def low_bytes(values: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of each span, whatever its length."""
-    view, lengths = eight_bytes(data), ends - starts
+    view, hashes = eight_bytes(data), np.empty(len(starts), np.uint64)
+    for tile in tiles(hashes):
+        hashes[tile] = _hash_tile(view, starts[tile], ends[tile] - starts[tile])
+    return hashes
+
+
+def _hash_tile(view: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     hashes = mix(low_bytes(view[starts], lengths) - lengths.astype(np.uint64) * GOLDEN)
     long = np.flatnonzero(lengths > 8)
     counts = (lengths[long] - 1) // 8
@@ -198,7 +208,10 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """At each position with ``width`` values to go, a hash of those values in order."""
     count = max(len(hashes) - width + 1, 0)
     combined = np.full(count, width, np.uint64)
-    for step in range(width):
-        combined *= GOLDEN
-        combined += hashes[step : step + count]
-    return mix(combined)
+    for tile in tiles(combined):
+        part = combined[tile]
+        for step in range(width):
+            part *= GOLDEN
+            part += hashes[step : step + count][tile]
+        part[:] = mix(part)
+    return combined

@@ -34,8 +34,9 @@ def word_symbols(codes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return symbols
 
 
-def _grams(symbols: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+def _grams(words: Words, frequent: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """Each symbol and each text's end with the symbols before it, packed into one number; and the texts' offsets."""
+    symbols, offsets = word_symbols(words.vocabulary, frequent).take(words.numbers), words.offsets
     closed, offsets = np.insert(symbols, offsets[1:], END).astype(np.uint32), offsets + np.arange(len(offsets))
     grams, before = closed.copy(), closed
     for distance in range(1, order):
@@ -54,9 +55,13 @@ def _count(texts: Texts, grams_of: Callable[[Words], np.ndarray]) -> DataFrame:
     return texts.visit(count, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))
 
 
+def _short_and_plain(words: Words) -> np.ndarray:
+    return words.vocabulary.take(words.numbers.compress(is_short_and_plain(words.vocabulary).take(words.numbers)))
+
+
 def frequent_words(texts: Texts) -> np.ndarray:
     """The codes of the function words."""
-    counted = _count(texts, lambda words: words.codes[is_short_and_plain(words.codes)])
+    counted = _count(texts, _short_and_plain)
     ranked = counted.orderBy(F.desc("count"), "gram").limit(FREQUENT_WORDS)
     return np.array([row["gram"] for row in ranked.collect()], np.int64).view(np.uint64)
 
@@ -139,7 +144,7 @@ class KneserNey:
         return scores
 
     def perplexities(self, words: Words) -> np.ndarray:
-        grams, offsets = _grams(word_symbols(words.codes, self.frequent), words.offsets, self.order)
+        grams, offsets = _grams(words, self.frequent, self.order)
         found, places = arrays.distinct(grams)
         return 10 ** (-arrays.sums(self.log_probabilities(found)[places], offsets, np.float64) / np.diff(offsets))
 
@@ -148,7 +153,7 @@ def fit_kneser_ney(texts: Texts, frequent: np.ndarray, order: int) -> KneserNey:
     """Count and smooth the n-grams of the texts' symbols in Spark. No texts give the uniform model."""
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 1 to {MAX_ORDER}, which bounds the model's size")
-    top = _count(texts, lambda words: _grams(word_symbols(words.codes, frequent), words.offsets, order)[0])
+    top = _count(texts, lambda words: _grams(words, frequent, order)[0])
     table = _estimate(Interim(_adjusted_counts(Interim(top).rows, order)).rows, order).toArrow()
     length, gram, p, backoff = (table[name].to_numpy() for name in ("order", "gram", "p", "backoff"))
     backoffs = SortedHashes.of(_hash(length, gram >> 8), np.log10(backoff))

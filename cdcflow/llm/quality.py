@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from functools import partial, reduce
+from string import whitespace
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cdcflow.llm import arrays, blocks
-from cdcflow.llm.blocks import PARCEL_SCHEMA, Block, Columns, Interim, Mail, Outcome
+from cdcflow.llm.blocks import PARCEL_SCHEMA, Block, Columns, Interim, Mail, Outcome, Received
 from cdcflow.llm.class_model import KneserNey, fit_kneser_ney, frequent_words
 from cdcflow.llm.rows import named, row_key, text_or_empty, without
 from cdcflow.llm.word_blocks import Texts, Words, store_words
@@ -33,7 +34,9 @@ from cdcflow.operators.keyed import first_by_key
 
 HALVES = 2
 
-_SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
+_SYMBOLS = b"#*$%&|<>"
+# White space, and the bytes that continue a character in UTF-8.
+_UNCOUNTED = whitespace.encode() + bytes(range(0x80, 0xC0))
 _WINDOW = 5
 _SKETCH = 16
 _BINS_PER_DECADE = 2000
@@ -73,21 +76,20 @@ def _repeated_lines(text: bytes) -> int:
 
 def _count_characters(rows: pa.RecordBatch) -> Block:
     """What a block must remember of its rows, since its words don't tell."""
-    data, offsets = arrays.flat_bytes(rows["text"])
-    starts_character = ~arrays.is_between(data, 0x80, 0xBF)
+    texts = rows["text"].cast(pa.binary()).to_pylist()
     return blocks.id_fields(rows["doc_id"]) | {
         "row_hash": rows["row_hash"].to_numpy(),
-        "word_chars": arrays.sums(arrays.in_words(data) & starts_character, offsets, np.int32),
-        "n_symbols": arrays.sums(_SYMBOLS[data], offsets, np.int32),
-        "n_dup_lines": np.array([_repeated_lines(text) for text in rows["text"].cast(pa.binary()).to_pylist()]),
+        "word_chars": np.array([len(text.translate(None, _UNCOUNTED)) for text in texts], np.int32),
+        "n_symbols": np.array([len(text) - len(text.translate(None, _SYMBOLS)) for text in texts], np.int32),
+        "n_dup_lines": np.array([_repeated_lines(text) for text in texts]),
     }
 
 
 def _measure(number: int, block: Block) -> Columns:
     """Each text's counts, and its smallest distinct window hashes: a sample that a near copy mostly shares."""
-    _, _, codes, offsets = Words.of(block)
-    windows = arrays.window_hashes(arrays.mix(codes), _WINDOW).view(np.int64)
-    is_repeated, sketches = np.zeros(len(codes), bool), []
+    words, offsets = arrays.mix(block["vocabulary"]).take(block["words"]), block["offsets"]
+    windows = arrays.window_hashes(words, _WINDOW).view(np.int64)
+    is_repeated, sketches = np.zeros(len(words), bool), []
     for start, end in zip(offsets[:-1].tolist(), np.maximum(offsets[1:] - _WINDOW + 1, offsets[:-1]).tolist()):
         own = np.sort(windows[start:end])
         again = own[1:] == own[:-1]
@@ -95,13 +97,15 @@ def _measure(number: int, block: Block) -> Columns:
             is_repeated[start:end] = arrays.find_sorted(own[1:][again], windows[start:end])[1]
             own = np.delete(own, np.flatnonzero(again))
         sketches.append(own[:_SKETCH])
-    repeated = np.flatnonzero(is_repeated)
+    is_covered = is_repeated.copy()
+    for step in range(1, _WINDOW):
+        is_covered[step:] |= is_repeated[:-step]
     return {
         **blocks.numbered_ids(number, block),
         **{name: block[name] for name in ("row_hash", "word_chars", "n_symbols", "n_dup_lines")},
         "lang": arrays.binary_column(block["names"], block["bounds"]).view(pa.large_string()),
         "n_words": np.diff(offsets),
-        "n_repeat_words": arrays.sums(arrays.covered(repeated, repeated + _WINDOW, len(codes)), offsets),
+        "n_repeat_words": arrays.sums(is_covered, offsets),
         "sketch": pa.array(sketches, pa.list_(pa.int64())),
     }
 
@@ -149,17 +153,19 @@ def _mail_roles(measures: DataFrame) -> Mail:
     return Mail(Interim(by_block.applyInArrow(send, PARCEL_SCHEMA)).rows, _ROLE)
 
 
-def _score_classes(number: int, words: Words, model: KneserNey) -> Columns:
-    return {"block": np.full(len(words.rows), number), "row": words.rows, "perplexity": model.perplexities(words)}
+def _score_classes(number: int, block: Block, roles: Received, models: list[KneserNey]) -> Columns:
+    """Each text's perplexity under the class model for its half."""
+    halves = roles[0]["half"]
+    scores = np.empty(len(halves))
+    for half, model in enumerate(models):
+        scores[halves == half] = model.perplexities(Words.of(block, halves == half))
+    return {"block": np.full(len(halves), number), "row": np.arange(len(halves)), "perplexity": scores}
 
 
-def _score_half(texts: Texts, half: int, frequent: np.ndarray, order: int) -> DataFrame:
-    """Both perplexities of one half's texts, under models of the other half without its copies."""
-    scored = replace(texts, choose=lambda roles: roles["half"] == half)
+def _fold(texts: Texts, half: int) -> tuple[Texts, Texts]:
+    """The texts to learn from, which are the other half without its copies, and the half's own texts to score."""
     learned = replace(texts, choose=lambda roles: (roles["half"] != half) & ~roles["is_copy"])
-    score = partial(_score_classes, model=fit_kneser_ney(learned, frequent, order))
-    by_classes = Interim(scored.visit(score, "block long, row long, perplexity double")).rows
-    return by_classes.join(held_out_perplexities(learned, scored, order), _PLACE)
+    return learned, replace(texts, choose=lambda roles: roles["half"] == half)
 
 
 def _scored(docs: DataFrame, rules: QualityRules) -> DataFrame:
@@ -168,8 +174,12 @@ def _scored(docs: DataFrame, rules: QualityRules) -> DataFrame:
     measures = Outcome(docs.sparkSession, partial(_with_roles, stored.rows, rules)).rows
     texts = replace(texts, size=texts.size // HALVES, roles=_mail_roles(measures))
     frequent = frequent_words(replace(texts, choose=lambda roles: ~roles["is_copy"]))
-    halves = [_score_half(texts, half, frequent, rules.order) for half in range(HALVES)]
-    return measures.join(reduce(DataFrame.union, halves), _PLACE)
+    folds = [_fold(texts, half) for half in range(HALVES)]
+    models = [fit_kneser_ney(learned, frequent, rules.order) for learned, _ in folds]
+    score = partial(_score_classes, models=models)
+    by_classes = blocks.visit(texts.blocks, score, "block long, row long, perplexity double", texts.roles)
+    by_words = reduce(DataFrame.union, [held_out_perplexities(*fold, rules.order) for fold in folds])
+    return measures.join(by_classes, _PLACE).join(by_words, _PLACE)
 
 
 def _language_norms(scores: DataFrame, min_deviation: float) -> DataFrame:

@@ -20,7 +20,7 @@ from cdcflow.llm import arrays, blocks
 from cdcflow.llm.blocks import Block, Bucketed, Columns, Mail
 
 # Work that would fill the disks at once can go through the blocks in this many parts.
-WAVES = 4
+WAVES = 3
 SHAPE_MASK = np.uint64(0xFF)
 
 _HASH_MASK = np.uint64(2**64 - 2**24)
@@ -64,20 +64,28 @@ def word_block(rows: pa.RecordBatch) -> Block:
 
 
 class Words(NamedTuple):
-    """Some texts of a block: their ``rows`` in it, a hash of each one's language, and their words' codes."""
+    """Some texts of a block: their ``rows`` in it, a hash of each one's language, and their words.
+
+    A word is given by its place in the block's ``vocabulary`` of codes.
+    """
 
     rows: np.ndarray
     langs: np.ndarray
-    codes: np.ndarray
+    vocabulary: np.ndarray
+    numbers: np.ndarray
     offsets: np.ndarray
 
+    @property
+    def codes(self) -> np.ndarray:
+        return self.vocabulary.take(self.numbers)
+
     @classmethod
     def of(cls, block: Block, chosen: np.ndarray | bool = True) -> Words:
         sizes, bounds = np.diff(block["offsets"]), block["bounds"]
         chosen = np.broadcast_to(chosen, len(sizes))
         rows, words = np.flatnonzero(chosen), block["words"][np.repeat(chosen, sizes)]
         langs = arrays.hash_spans(block["names"], bounds[rows], bounds[rows + 1])
-        return cls(rows, langs, block["vocabulary"].take(words), arrays.offsets_of(sizes[rows]))
+        return cls(rows, langs, block["vocabulary"], words, arrays.offsets_of(sizes[rows]))
 
 
 @dataclass(frozen=True)
@@ -127,5 +135,7 @@ def store_words(
         return block | (describe(rows) if describe else {}), len(block["words"]) + rows.num_rows
 
     built = blocks.build_blocks(texts, build, "text", block_bytes).withColumn("wave", _wave_of("block"))
-    stored = Bucketed([built], texts.rdd.getNumPartitions(), "wave")
+    # Blocks are about half as large as their texts, so two splits share a bucket where that keeps all cores busy.
+    splits, cores = texts.rdd.getNumPartitions(), texts.sparkSession.sparkContext.defaultParallelism
+    stored = Bucketed([built], max(min(splits, 2 * cores), splits // 2), "wave")
     return stored, Texts(stored.rows, blocks.total_weight(stored.rows))

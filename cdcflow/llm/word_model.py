@@ -10,7 +10,7 @@ shards, which find them by binary search. Neither blocks nor shards are ever shu
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import partial, reduce
 from itertools import pairwise
@@ -35,6 +35,7 @@ BLOCK_BYTES, BUCKET_WORDS = 7 << 20, 1_000_000
 # Within its shard an n-gram is known by this many bits, so about one unseen n-gram in a million passes as seen.
 _KEY_BITS = 40
 _SHARDS_PER_TASK, _LARGE_FROM = 6, 32
+_CELLS_PER_POSITION = 8
 _BEGIN, _END = np.uint64(1), np.uint64(2)
 _COUNT = [("count", "f4")]
 # As a context: the counts of what follows, and how much the discounts take from them.
@@ -43,6 +44,8 @@ _KEY, _PASSED_ON = np.dtype([("key", "u8")]), np.dtype(_COUNT)
 _COUNTED = f"{PARCEL_SCHEMA}, block long, rare array<long>, kind string"
 _SCORES = "block long, row long, word_perplexity double"
 _Received = tuple[np.ndarray, np.ndarray]
+# Tells by their hashes which n-grams a pass is about.
+_Choice = Callable[[np.ndarray], np.ndarray] | None
 
 
 def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
@@ -65,46 +68,94 @@ class _Grams(NamedTuple):
     places: np.ndarray
 
 
+def _is_new(ordered: np.ndarray) -> np.ndarray:
+    is_new = np.ones(len(ordered), bool)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    return is_new
+
+
+def _in_order(hashes: np.ndarray, chosen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All hashes or the chosen ones in order, their positions, and which differ from the one before."""
+    order = arrays.leading_order(hashes, chosen)
+    ordered = hashes.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order.take(np.argsort(ordered, kind="stable"))
+        ordered = hashes.take(order)
+    return ordered, order, _is_new(ordered)
+
+
 class _Marked:
     """Texts with a mark before and after each."""
 
     def __init__(self, words: Words):
-        self._words, self._hashes = words, []
+        self._words, self._length = words, 0
         self.offsets = words.offsets + 2 * np.arange(len(words.offsets))
 
-    def _sorted(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The hashes of all n-grams in order, where those end, and which differ from the one before."""
-        if not self._hashes:
-            marks = np.tile([_BEGIN, _END], len(self._words.rows))
-            self._before = np.insert(self._words.codes, np.repeat(self._words.offsets, 2)[1:-1], marks)
-            self._hashes.append(arrays.mix(np.repeat(self._words.langs, np.diff(self.offsets)) + self._before))
-        while len(self._hashes) < length:
-            self._before = np.roll(self._before, 1)
-            self._before[self.offsets[:-1]] = _BEGIN
-            self._hashes.append(arrays.mix(self._hashes[-1] + self._before))
-        order = arrays.leading_order(self._hashes[length - 1])
-        hashes, is_new = self._hashes[length - 1].take(order), np.ones(len(order), bool)
-        is_new[1:] = hashes[1:] != hashes[:-1]
-        return hashes, order, is_new
+    def _with_marks(self, words: np.ndarray, begin: int, end: int) -> np.ndarray:
+        return np.insert(words, np.repeat(self._words.offsets, 2)[1:-1], np.tile([begin, end], len(self._words.rows)))
+
+    def _extended(self, length: int) -> np.ndarray:
+        """The hash of the n-gram that ends at each position. Those of shorter n-grams are extended in place."""
+        if not 0 < self._length <= length:
+            self._codes = self._with_marks(self._words.codes, _BEGIN, _END)
+            self._hashes, self._length = np.repeat(self._words.langs, np.diff(self.offsets)), 0
+        for distance in range(self._length, length):
+            openings = arrays.ranges(self.offsets[:-1], np.minimum(np.diff(self.offsets), distance))
+            padded = self._hashes[openings] + _BEGIN
+            shifted, before = self._hashes[distance:], self._codes[: -distance or None]
+            for tile in arrays.tiles(shifted):
+                shifted[tile] = arrays.mix(shifted[tile] + before[tile])
+            self._hashes[openings] = arrays.mix(padded)
+        self._length = length
+        return self._hashes
+
+    def _sorted(self, length: int, choose: _Choice = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The hashes of the n-grams in order, where those end, and which differ from the one before."""
+        hashes = self._extended(length)
+        return _in_order(hashes, choose(hashes) if choose else None)
+
+    def _single_words(self) -> _Grams | None:
+        """The 1-grams, by a table of all words in all languages; none if sorting every position would be cheaper."""
+        langs, own = np.unique(self._words.langs, return_inverse=True)
+        codes = np.append(self._words.vocabulary, [_BEGIN, _END])
+        if len(langs) * len(codes) > _CELLS_PER_POSITION * self.offsets[-1]:
+            return None
+        cells = np.repeat(own * len(codes), np.diff(self.offsets))
+        cells += self._with_marks(self._words.numbers, len(codes) - 2, len(codes) - 1)
+        is_used = np.zeros(len(langs) * len(codes), bool)
+        is_used[cells] = True
+        used, places = np.flatnonzero(is_used), np.empty(len(is_used), np.int32)
+        lang, word = np.divmod(used, len(codes))
+        hashes, order, is_new = _in_order(arrays.mix(langs.take(lang) + codes.take(word)))
+        places[used.take(order)] = np.cumsum(is_new, dtype=np.int32) - 1
+        return _Grams(hashes.compress(is_new), places.take(cells))
 
     def hashes(self, length: int) -> np.ndarray:
         """The distinct n-grams in order. The empty one is just the language."""
-        if length == 0:
-            return np.unique(self._words.langs)
-        hashes, _, is_new = self._sorted(length)
-        return hashes.compress(is_new)
+        if length < 2:
+            return self.grams(1).hashes if length else np.unique(self._words.langs)
+        hashes = np.sort(self._extended(length))
+        return hashes.compress(_is_new(hashes))
 
     def ends(self, length: int) -> np.ndarray:
         """A position where each of those ends."""
+        if length == 1:
+            hashes, places = self.grams(1)
+            ends = np.empty(len(hashes), np.int64)
+            ends[places] = np.arange(len(places))
+            return ends
         _, order, is_new = self._sorted(length)
         return order.compress(is_new)
 
-    def grams(self, length: int) -> _Grams:
+    def grams(self, length: int, choose: _Choice = None) -> _Grams:
+        """The n-grams, or only the chosen ones. All others then have the place after the last."""
         if length == 0:
             langs, places = np.unique(self._words.langs, return_inverse=True)
             return _Grams(langs, np.repeat(places, np.diff(self.offsets)))
-        hashes, order, is_new = self._sorted(length)
-        places = np.empty(len(order), np.int32)
+        if length == 1 and not choose and (words := self._single_words()):
+            return words
+        hashes, order, is_new = self._sorted(length, choose)
+        places = np.full(self.offsets[-1], np.count_nonzero(is_new), np.int32)
         places[order] = np.cumsum(is_new, dtype=np.int32) - 1
         return _Grams(hashes.compress(is_new), places)
 
@@ -114,6 +165,13 @@ def _send(number: int, hashes: np.ndarray, buckets: int, dtype: np.dtype, **tall
     return blocks.send(number, blocks.bucket_of(hashes, buckets), blocks.records(dtype, key=keys, **tally))
 
 
+def _is_in_part(hashes: np.ndarray, buckets: int, part: int, parts: int) -> np.ndarray:
+    is_own, chosen = np.arange(buckets) % parts == part, np.empty(len(hashes), bool)
+    for tile in arrays.tiles(hashes):
+        chosen[tile] = is_own.take(blocks.bucket_of(hashes[tile], buckets))
+    return chosen
+
+
 def _count(number: int, words: Words, length: int, buckets: int, dtype: np.dtype) -> Columns:
     texts = _Marked(words)
     grams = texts.grams(length)
@@ -122,19 +180,31 @@ def _count(number: int, words: Words, length: int, buckets: int, dtype: np.dtype
 
 
 def _pass_on(
-    number: int, words: Words, firsts: _Received, length: int, buckets: int, dtype: np.dtype, taken: np.ndarray
+    number: int,
+    words: Words,
+    firsts: _Received,
+    length: int,
+    buckets: int,
+    dtype: np.dtype,
+    taken: np.ndarray,
+    choose: _Choice = None,
 ) -> Columns:
     """Add the longer n-grams that this block had first to their suffixes and their contexts."""
-    texts, own = _Marked(words), np.flatnonzero(firsts[0]["count"])
-    grams, counts, ends = texts.grams(length), firsts[0]["count"][own], texts.ends(length + 1)[own]
+    texts = _Marked(words)
+    grams, counts = texts.grams(length, choose), np.zeros(texts.offsets[-1], np.float32)
+    counts[texts.ends(length + 1)] = firsts[0]["count"]
     # Nothing can precede an n-gram that begins a text, so it keeps its plain count.
-    begins = np.zeros(len(grams.places), bool)
-    begins[arrays.ranges(texts.offsets[:-1], np.minimum(np.diff(texts.offsets), length))] = True
-    size, contexts = len(grams.hashes), grams.places.take(ends - 1).astype(np.int64)
+    begins = arrays.ranges(texts.offsets[:-1], np.minimum(np.diff(texts.offsets), length))
+    extensions = np.minimum(counts, 1)
+    extensions[begins] = counts[begins]
+    size = len(grams.hashes)
+    is_first, is_chosen = counts > 0, grams.places < size
+    ends, before = np.flatnonzero(is_first & is_chosen), np.flatnonzero(is_first[1:] & is_chosen[:-1])
+    contexts, following = grams.places.take(before).astype(np.int64), counts[1:].take(before)
     tally = {
-        "count": np.bincount(grams.places.take(ends), np.where(begins.take(ends), counts, 1), size),
-        "total": np.bincount(contexts, counts, size),
-        "left": np.bincount(contexts, taken.take(counts.astype(np.int64), mode="clip"), size),
+        "count": np.bincount(grams.places.take(ends), extensions.take(ends), size),
+        "total": np.bincount(contexts, following, size),
+        "left": np.bincount(contexts, taken.take(following.astype(np.int64), mode="clip"), size),
     }
     return _send(number, grams.hashes, buckets, dtype, **tally)
 
@@ -175,9 +245,11 @@ def _score(number: int, words: Words, *received: _Received, taken: list[np.ndarr
     probability = np.full(texts.offsets[-1], 1 / SPELLINGS)
     tallies = (found.take(texts.grams(length).places) for length, (found, _) in enumerate(received))
     for discount, (shorter, longer) in zip(taken[1:], pairwise(tallies), strict=True):
-        count, total, left = longer["count"][1:], shorter["total"][:-1], shorter["left"][:-1]
-        kept = count - discount.take(count.astype(np.int64), mode="clip") + left * probability[1:]
-        probability[1:] = np.where(total > 0, np.minimum(kept / np.maximum(total, 1), 1), probability[1:])
+        columns = longer["count"][1:], shorter["total"][:-1], shorter["left"][:-1], probability[1:]
+        for tile in arrays.tiles(probability):
+            count, total, left, lower = (column[tile] for column in columns)
+            kept = count - discount.take(np.minimum(count, 3).astype(np.int64)) + left * lower
+            np.copyto(lower, np.minimum(kept / np.maximum(total, 1), 1), where=total > 0)
     probability[texts.offsets[:-1]] = 1
     totals = arrays.sums(np.log10(probability), texts.offsets, np.float64)
     return {"block": np.full(len(sizes), number), "row": words.rows, "word_perplexity": 10 ** (-totals / sizes)}
@@ -211,10 +283,12 @@ class WordModel:
         longer = self.tables.get(length + 1)
         firsts = [Mail(longer.rows.where("kind = 'parcel'"), _PASSED_ON, self.buckets)] if longer else []
         count = partial(_pass_on, taken=self.taken[length + 1]) if longer else _count
-        sent = texts.visit(partial(count, length=length, buckets=buckets, dtype=dtype), PARCEL_SCHEMA, *firsts)
+        passes = [partial(count, length=length, buckets=buckets, dtype=dtype)]
         # The second pass needs the most room, so it takes half of the buckets at a time.
-        parts = 2 if length == self.order - 1 and self.is_large else 1
-        mails = [Mail(sent, dtype, buckets).where(F.col("receiver") % parts == part) for part in range(parts)]
+        if 0 < length == self.order - 1 and self.is_large:
+            halves = [partial(_is_in_part, buckets=buckets, part=part, parts=2) for part in range(2)]
+            passes = [partial(passes[0], choose=half) for half in halves]
+        mails = [Mail(texts.visit(work, PARCEL_SCHEMA, *firsts), dtype, buckets) for work in passes]
         built = [blocks.by_bucket(mail, _build_shard, _COUNTED) for mail in mails]
         self.tables[length] = Bucketed(built, blocks.bucket_count(buckets, _SHARDS_PER_TASK), "kind")
         if longer:
@@ -298,7 +372,10 @@ def held_out_perplexities(learned: Texts, scored: Texts, order: int, bucket_word
     model.tables[order].discard("kind=shard")
     for length in reversed(range(order)):
         model.fit_level(learned, length)
-    scores = model.perplexities(scored, {order: reduce(DataFrame.union, [answers.rows for answers in longest])})
-    for stored in (model, *longest):
+    # The answers about languages take no room, so they need no waves.
+    languages = Interim(model.look_up(scored, 0))
+    known = {0: languages.rows, order: reduce(DataFrame.union, [answers.rows for answers in longest])}
+    scores = model.perplexities(scored, known)
+    for stored in (model, languages, *longest):
         stored.discard()
     return scores

@@ -1,3 +1,4 @@
+import gc
 import subprocess
 import sys
 
@@ -44,3 +45,16 @@ def test_small_and_squeezed_parcels_arrive_in_the_order_of_their_senders():
     contents, senders = blocks.receive(parcels, RECORD)
     assert contents.tolist() == [record for sender in sorted(sent) for record in sent[sender].tolist()]
     assert senders.tolist() == [sender for sender in sorted(sent) for _ in sent[sender]]
+
+
+def test_a_worker_leaves_its_modules_out_of_garbage_collection(spark):
+    def thaw(batches):
+        gc.unfreeze()
+        yield from batches
+
+    def count_objects(batches):
+        return [{"objects": [len(gc.get_objects())]} for _ in batches]
+
+    rows = spark.range(16, numPartitions=16)
+    rows.mapInArrow(thaw, rows.schema).collect()
+    assert max(row.objects for row in blocks.map_batches(rows, count_objects, "objects long").collect()) < 12_000

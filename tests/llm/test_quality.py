@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -94,6 +95,26 @@ def test_the_stored_word_model_is_modified_kneser_ney_across_blocks_buckets_and_
     assert sorted(row.word_perplexity for row in at_once) == pytest.approx(sorted(found.values()))
 
 
+def test_a_pass_over_some_buckets_makes_only_their_parcels():
+    rng = random.Random(7)
+    texts = [prose(rng, n) for n in range(60)]
+    words = Words.of(word_block(pa.record_batch({"text": texts, "lang": ["en", "es"] * 30})))
+    firsts = np.ones(len(word_model._Marked(words).hashes(3)), [("count", "f4")])
+    tally = np.dtype([("key", "u8"), ("count", "f4"), ("total", "f4"), ("left", "f4")])
+
+    def parcels(choose):
+        sent = word_model._pass_on(0, words, (firsts, None), 2, 5, tally, np.array([0, 0.5, 1, 1.5]), choose)
+        return pa.table(sent).to_pylist()
+
+    for part in range(2):
+        assert parcels(partial(word_model._is_in_part, buckets=5, part=part, parts=2)) == parcels(None)[part::2]
+
+
+def test_hashes_that_differ_only_in_their_last_bits_are_in_order():
+    ordered, order, is_new = word_model._in_order(np.array([3, 2, 3, 2**63, 1], np.uint64))
+    assert (ordered[is_new].tolist(), order.tolist()) == ([1, 2, 3, 2**63], [4, 1, 0, 2, 3])
+
+
 def test_noise_foreign_words_and_stock_passages_of_the_usual_shapes_are_rejected(spark):
     rng = random.Random(6)
     vocabulary = words_of(prose(rng, 600))
