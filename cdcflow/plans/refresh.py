@@ -173,10 +173,10 @@ class CuratedRefresher:
         with self.curated.runs.record("erase") as run, scratch(self.spark):
             run.step("remove items")
             users = materialize(users.select("user_id").distinct())
-            repairs.withdraw(self.mirror, users)
+            parts = repairs.withdraw(self.mirror, users)
             self.catch_up(run)
             run.step("rewrite files")
-            left = repairs.scrub(self.mirror, users)
+            left = repairs.scrub(self.mirror, users, parts)
             self._note()
             self.publish()
             self.curated.discard_own_unused()

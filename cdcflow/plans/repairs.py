@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cdcflow.campaigns import CURATED_PARTITION, ITEM_KEY, PROGRESS
 from cdcflow.operators.joins import join_on
-from cdcflow.plans.layout import PART, Part, sharing_keys
+from cdcflow.plans.layout import PART, Part, mixed_parts, sharing_keys
 from cdcflow.plans.mirror import Mirror
 from cdcflow.plans.replicas import Replica, is_live
 from cdcflow.session import cached, materialize, scratch
@@ -41,19 +43,26 @@ def backfill(mirror: Mirror, export: DataFrame, start: str, end: str) -> None:
         replica.revise(current, join_on(wanted, still_gone, ITEM_KEY, "left_anti"))
 
 
-def remove(replica: Replica, keys: DataFrame) -> None:
-    """Cancel the items that match ``keys``: a table of ``user_id``, with or without ``campaign_id``.
+def remove(replica: Replica, keys: DataFrame) -> set[str]:
+    """Cancel the items that match ``keys``, a table of ``user_id`` with or without ``campaign_id``; return their parts.
 
-    Only those users' buckets are read. Other items under the same raw-zone key stay, and no item that the cancelled
-    one had overwritten comes back.
+    Only those users' buckets are read, once. Other items under the same raw-zone key stay, and no item that the
+    cancelled one had overwritten comes back.
     """
+    items = join_on(replica.lookup(keys), keys.distinct().withColumn("is_cancelled", F.lit(True)), keys.columns, "left")
+    is_revised = F.bool_or("is_cancelled").over(Window.partitionBy(*replica.keys))
     with scratch(replica.spark):
-        found = materialize(join_on(replica.lookup(keys), keys, keys.columns, "left_semi").select(*replica.keys, PART))
-        parts = sharing_keys(replica.parts(), [name for (name,) in found.select(PART).distinct().collect()])
+        current = materialize(items.withColumn("is_revised", is_revised).where("is_revised"))
+        parts = sharing_keys(replica.parts(), [name for (name,) in current.select(PART).distinct().collect()])
+        if mixed := mixed_parts(parts):
+            # Only here can a key also hold the items of users who weren't looked up.
+            found = current.select(*replica.keys)
+            rows = replica.current(mixed, lambda rows: join_on(rows, found, replica.keys, "left_semi", True))
+            others = join_on(rows.where(is_live()), keys.select("user_id"), ["user_id"], "left_anti")
+            current = current.unionByName(materialize(others), allowMissingColumns=True)
         if parts:
-            rows = replica.current(parts, lambda rows: join_on(rows, found.drop(PART), replica.keys, "left_semi", True))
-            current = materialize(rows.where(is_live()))
-            replica.revise(current, join_on(current, keys, keys.columns, "left_anti"))
+            replica.revise(current, current.where(F.col("is_cancelled").isNull()))
+        return parts
 
 
 def purge(mirror: Mirror, deletes: DataFrame) -> None:
@@ -62,23 +71,28 @@ def purge(mirror: Mirror, deletes: DataFrame) -> None:
     remove(mirror.progress, deletes.drop("seq"))
 
 
-def withdraw(mirror: Mirror, users: DataFrame) -> None:
-    """The first step of an erasure: keep these users out for good, and cancel their items."""
+def withdraw(mirror: Mirror, users: DataFrame) -> set[str]:
+    """The first step of an erasure: keep these users out for good, cancel their items, and return those parts."""
     mirror.erased.request(users)
-    remove(mirror.progress, users.select("user_id"))
+    return remove(mirror.progress, users.select("user_id"))
 
 
-def scrub(mirror: Mirror, users: DataFrame) -> list[str]:
+def scrub(mirror: Mirror, users: DataFrame, withdrawn_from: Collection[str] = ()) -> list[str]:
     """The second step: rewrite what still has a trace of withdrawn users, and return the folders left to delete.
 
+    The parts that they were ``withdrawn_from`` are sure to have one, so only the others are searched.
+
     Old versions that this very ``mirror`` wrote are deleted here. The library never deletes what an earlier run
     wrote, so the erasure is complete only once the caller has.
     """
     replica, erased, rejects, purged = mirror.progress, mirror.erased, mirror.quarantine, mirror.purged.deletes
     buckets = replica.layout.buckets_of(users)
     near = replica.parts_of_users(buckets) | {name for name in replica.partitions() if Part.of(name).bucket in buckets}
-    holding = erased.flag(replica.versions(near)).where("is_requested").select(PART).distinct().collect()
-    parts = sharing_keys(near, [name for (name,) in holding])
+    holding = list(withdrawn_from)
+    if unsure := near.difference(holding):
+        traces = erased.flag(replica.versions(unsure)).where("is_requested")
+        holding += [name for (name,) in traces.select(PART).distinct().collect()]
+    parts = sharing_keys(near, holding)
     if parts:
         replica.replace_partitions(erased.admit(replica.read(parts)), parts)
     if not erased.mentioning(rejects.versions(), rejects.keys).isEmpty():
@@ -94,8 +108,7 @@ def scrub(mirror: Mirror, users: DataFrame) -> list[str]:
 
 def erase(mirror: Mirror, users: DataFrame) -> list[str]:
     """Erase the users in a table of ``user_id`` from the copies and their quarantine; see :func:`scrub`."""
-    withdraw(mirror, users)
-    return scrub(mirror, users)
+    return scrub(mirror, users, withdraw(mirror, users))
 
 
 def _compared(replica: Replica, export: DataFrame, is_newer: Column) -> DataFrame:
