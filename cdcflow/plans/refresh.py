curated_run_history: let a retried refresh go on where it failed

Symptom: A refresh that failed after storing its changes read, decoded and stored them all again on the retry, and every later job read both copies.
Evidence: On ten times sf0.1 the retry scanned 459,393 change records twice more, took 51 CPU seconds to decode them and appended 80,734 duplicate raw rows.
Fix: A refresh notes how far it has stored the feed, and its retry starts there; it starts over if its bounds or the raw tables have changed since.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1992 -> 1652 s, shuffle 2.32 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 23.35 -> 13.46 GB, longest task 38 -> 36 s, peak JVM execution memory of a task 357 -> 281 MB; at 6 GB of input CPU 13010 -> 7666 s, shuffle 16.68 -> 14.38 GB, spill 2.28 -> 1.15 GB, read 103.83 -> 61.85 GB, longest task 95 -> 118 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 2160 -> 1624 s, shuffle 2.27 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 23.06 -> 13.19 GB, longest task 43 -> 38 s, peak JVM execution memory of a task 357 -> 281 MB.

@@ -104,17 +104,23 @@ class CuratedRefresher:
     def refresh(self, records: DataFrame, until: datetime | None = None, overwrite: bool = False) -> None:
         """Apply the records or batches received since the last committed refresh and before ``until``.
 
-        With ``overwrite`` they replace what earlier runs stored, even where that has a higher ``arrival_no``.
+        With ``overwrite`` they replace what earlier runs stored, even where that has a higher ``arrival_no``. A retry
+        goes on after the changes that the failed run has stored, unless another job has altered the copies since.
         """
         with self.curated.runs.record("refresh") as run:
             run.step("find changes")
             committed = self.curated.head.notes.get("bookmark")
-            order = "batch_id" if "payload" in records.columns else "arrival_no"
-            fresh, bookmark = rows_after(records, "received_at", order, committed, until)
             notes = {"run_no": self._next_run()} if overwrite else {}
-            if bookmark != committed:
+            attempt = {"after": committed, "until": str(until), **notes}
+            applied = StoredTable(self.spark, self.curated.root.path("applied"), schema_of())
+            is_retry = applied.head.notes.get("attempt") == attempt | self._covering()
+            start = applied.head.notes["bookmark"] if is_retry else committed
+            order = "batch_id" if "payload" in records.columns else "arrival_no"
+            fresh, bookmark = rows_after(records, "received_at", order, start, until)
+            if bookmark != start:
                 run.step("apply changes")
                 self.mirror.apply(fresh, **notes)
+                applied.commit(applied.head, [], [], attempt=attempt | self._covering(), bookmark=bookmark)
             self.catch_up(run, bookmark=bookmark, **notes)
 
     def refresh_from(self, feed: str, schema: StructType = BATCH_SCHEMA) -> int:

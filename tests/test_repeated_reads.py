@@ -1,12 +1,27 @@
 """The jobs that keep the curated table don't read or compute a thing twice. All users are made up for the tests."""
 
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 
 from cdcflow.plans import repairs
 from cdcflow.plans.mirror import Mirror
-from tests.samples import APRIL, MAY, bag, campaign, campaigns, feed, frame, items, progress, record
+from cdcflow.plans.refresh import CuratedRefresher
+from tests.samples import (
+    APRIL,
+    MAY,
+    START,
+    bag,
+    campaign,
+    campaigns,
+    curated_by_hand,
+    feed,
+    frame,
+    items,
+    progress,
+    record,
+)
 
 KEYS = "user_id string, campaign_id string"
 
@@ -65,3 +80,40 @@ def test_removing_copes_with_null_repeated_and_no_keys(spark, root, rules):
     repairs.remove(replica, frame(spark, KEYS, gone))
     left = [("u1", "102"), ("u2", "101"), ("a", "101"), (None, "101"), ("u3", None), ("u4", "101")]
     assert bag(replica.live(), "user_id", "campaign_id") == Counter(left)
+
+
+def fail_a_refresh(spark, root, *records, **options):
+    def give_out(rows):
+        raise OSError("no space left")
+
+    failing = CuratedRefresher(spark, root, buckets=1)
+    failing.curated.stage = give_out
+    with pytest.raises(OSError, match="no space left"):
+        failing.refresh(feed(spark, *records), **options)
+
+
+def test_a_retry_stores_only_what_the_failed_refresh_has_not(spark, root):
+    written = [progress("u1"), progress("u2", created_at=""), progress("u1", total=99)]
+    first = record(1, written[0])
+    # A redelivery, and a write without a user.
+    odd = first | {"arrival_no": 2}, record(4, progress(None))
+    records = [first, *odd, record(3, written[1]), record(5, campaign())]
+    fail_a_refresh(spark, root, *records)
+    fail_a_refresh(spark, root, *records)
+    refresher = CuratedRefresher(spark, root)
+    refresher.refresh(feed(spark, *records, record(6, written[2])))
+    assert bag(refresher.mirror.progress.versions(), "arrival_no") == {(2,): 1, (3,): 1, (6,): 1}
+    assert bag(refresher.mirror.quarantine.versions(), "arrival_no") == {(4,): 1}
+    assert bag(refresher.curated.read()) == curated_by_hand(written[1:], [campaign()])
+    assert refresher.curated.head.notes["bookmark"][1] == 6
+
+
+def test_a_retry_starts_over_if_the_copies_or_its_bounds_have_changed(spark, root):
+    records = record(1, progress("u1")), record(2, progress("u2"), at=timedelta(days=2))
+    fail_a_refresh(spark, root, *records)
+    refresher = CuratedRefresher(spark, root)
+    refresher.mirror.restore(items(spark), campaigns(spark, campaign()))
+    fail_a_refresh(spark, root, *records)
+    refresher.refresh(feed(spark, *records), until=START + timedelta(days=1))
+    assert bag(refresher.curated.read(), "user_id") == {("u1",): 1, ("u2",): 1}
+    assert refresher.curated.head.notes["bookmark"][1] == 1
