@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from functools import reduce
@@ -73,17 +73,22 @@ def _time_spans(versions: DataFrame) -> list[Column]:
 
 @contextmanager
 def unread_objects(
-    objects: DataFrame, read: DataFrame | None, with_missing: bool = False
+    objects: DataFrame,
+    read: DataFrame | None,
+    with_missing: bool = False,
+    remember: Callable[[DataFrame], None] = lambda versions: None,
 ) -> Iterator[DataFrame | None]:
     """The objects whose key and modification time aren't in ``read``, or None if there are none.
 
     ``read`` has the version of each key that was read last, and is None before the first run. Any other time counts
     as a rewrite, however old it is. Only keys and times are compared, in Spark, and the times found then reach the
     scan, so most objects that were read before aren't opened. ``with_missing`` adds each key that has vanished, as
-    a row of nulls. The rows can be read until the block ends.
+    a row of nulls. The rows can be read until the block ends. If there are any and it ends well, ``remember`` gets
+    their keys and times as the comparison found them, so the zone isn't searched for them again.
     """
     if read is None:
         yield objects
+        remember(objects.select(*_VERSION))
         return
     with scratch(objects.sparkSession):
         versions = materialize(_unread_versions(objects, read, with_missing))
@@ -93,6 +98,8 @@ def unread_objects(
         if with_missing:
             fresh = fresh.unionByName(versions.where(F.col("modified_at").isNull()), allowMissingColumns=True)
         yield fresh if spans else None
+        if spans:
+            remember(versions)
 
 
 class ObjectBookmark:
@@ -108,10 +115,12 @@ class ObjectBookmark:
 
         A run that stops after its output is written gets the same objects again, so it must be safe to repeat.
         """
-        with unread_objects(objects, self.table.read() if self.table.exists else None, with_missing) as fresh:
+        read = self.table.read() if self.table.exists else None
+        with unread_objects(objects, read, with_missing, self._remember) as fresh:
             yield fresh
-            if fresh is not None:
-                self.table.merge(fresh.select(*_VERSION, F.lit(self.table.head.version + 1).alias("run_no")))
+
+    def _remember(self, versions: DataFrame) -> None:
+        self.table.merge(versions.withColumn("run_no", F.lit(self.table.head.version + 1)))
 
 
 class FileBookmark(ObjectBookmark):

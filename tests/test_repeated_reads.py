@@ -8,6 +8,8 @@ import pytest
 from cdcflow.plans import repairs
 from cdcflow.plans.mirror import Mirror
 from cdcflow.plans.refresh import CuratedRefresher
+from cdcflow.sources.bookmarks import ObjectBookmark
+from cdcflow.sources.raw_objects import OBJECT_SCHEMA
 from tests.samples import (
     APRIL,
     MAY,
@@ -19,6 +21,7 @@ from tests.samples import (
     feed,
     frame,
     items,
+    objects,
     progress,
     record,
 )
@@ -117,3 +120,36 @@ def test_a_retry_starts_over_if_the_copies_or_its_bounds_have_changed(spark, roo
     refresher.refresh(feed(spark, *records), until=START + timedelta(days=1))
     assert bag(refresher.curated.read(), "user_id") == {("u1",): 1, ("u2",): 1}
     assert refresher.curated.head.notes["bookmark"][1] == 1
+
+
+def test_a_bookmark_is_committed_without_searching_the_zone_again(spark, root, monkeypatch):
+    bookmark, scanned = ObjectBookmark(spark, f"{root}/read"), []
+    with bookmark.unread_objects(objects(spark, ("a", 1, "{}"))):
+        pass
+    objects(spark, ("a", 1, "{}"), ("b", 2, "{}")).write.parquet(f"{root}/zone")
+    zone, stage = spark.read.parquet(f"{root}/zone"), bookmark.table.stage
+    monkeypatch.setattr(bookmark.table, "stage", lambda rows: scanned.extend(rows.inputFiles()) or stage(rows))
+    with bookmark.unread_objects(zone) as fresh:
+        assert bag(fresh, "object_key") == {("raw_data/b",): 1}
+    assert scanned and set(scanned).isdisjoint(zone.inputFiles())
+    assert bag(bookmark.table.read(), "object_key", "run_no") == {("raw_data/a", 1): 1, ("raw_data/b", 2): 1}
+
+
+def test_a_bookmark_copes_with_null_repeated_and_vanished_objects_and_failed_runs(spark, root):
+    bookmark, earlier = ObjectBookmark(spark, root), START - timedelta(days=1)
+
+    def unread(*versions, **options):
+        zone = frame(spark, OBJECT_SCHEMA, [(*version, None) for version in versions])
+        with bookmark.unread_objects(zone, **options) as fresh:
+            return None if fresh is None else bag(fresh, "object_key")
+
+    assert unread() == {}
+    with pytest.raises(OSError), bookmark.unread_objects(frame(spark, OBJECT_SCHEMA, [("twice", START, None)])):
+        raise OSError("no space left")
+    odd = [("untimed", None), ("twice", START), ("twice", START), ("twice", earlier), (None, START)]
+    assert unread(*odd) == {("untimed",): 1, ("twice",): 2, (None,): 1}
+    assert bookmark.table.versions().count() == 3
+    assert unread(*odd) is None
+    assert unread(odd[0], with_missing=True) == {("twice",): 1, (None,): 1}
+    assert unread(odd[0], with_missing=True) is None
+    assert unread(("twice", START)) == {("twice",): 1}
